@@ -1,0 +1,82 @@
+"""Named tables in the session's catalog."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from millrace.sources.files import Files
+
+
+def quote_name(name: str) -> str:
+    """A name as a SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def quote_text(text: str) -> str:
+    """A text as a SQL literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+class Database:
+    """A catalog database that is created on first use.
+
+    Its tables are external, so a session with an empty catalog finds their rows again.
+    """
+
+    def __init__(self, spark: SparkSession, name: str, location: str):
+        self.spark = spark
+        self.name = name
+        self.location = location
+
+    def qualified(self, table: str) -> str:
+        """The name by which SQL finds a table of this database."""
+        return f"{quote_name(self.name)}.{quote_name(table)}"
+
+    def create(self) -> None:
+        """Create the database if it is missing."""
+        name, location = quote_name(self.name), quote_text(self.location)
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {location}")
+
+    def read(self, table: str) -> DataFrame:
+        """A table or view of this database."""
+        return self.spark.table(self.qualified(table))
+
+    def expose(
+        self,
+        table: str,
+        path: str,
+        file_format: str = "parquet",
+        schema: StructType | None = None,
+        options: Mapping[str, str] | None = None,
+    ) -> DataFrame:
+        """Name the files at ``path`` as a table without copying them, unless the name exists."""
+        self.create()
+        name = self.qualified(table)
+        if self.spark.catalog.tableExists(name):
+            self.spark.catalog.refreshTable(name)
+        else:
+            path = Files(self.spark).absolute(path)
+            self.spark.catalog.createTable(name, path, file_format, schema, **(options or {}))
+        return self.read(table)
+
+    def define_view(self, view: str, query: str) -> DataFrame:
+        """Create a view, or point it at a new query."""
+        self.create()
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(view)} AS {query}")
+        return self.read(view)
+
+    def replace(self, table: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
+        """Create the table if it is missing, replace its contents, and read it back."""
+        return self._insert(table, rows, file_format, overwrite=True)
+
+    def append(self, table: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
+        """Create the table if it is missing, add the rows by column name, and read it back."""
+        return self._insert(table, rows, file_format, overwrite=False)
+
+    def _insert(self, table: str, rows: DataFrame, file_format: str, overwrite: bool) -> DataFrame:
+        path = f"{self.location}/{table}"
+        Files(self.spark).make_folder(path)
+        columns = self.expose(table, path, file_format, rows.schema.toNullable()).columns
+        rows.select(*columns).write.insertInto(self.qualified(table), overwrite)
+        return self.read(table)

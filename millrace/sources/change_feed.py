@@ -1,0 +1,85 @@
+"""The stored change feed of a versioned table."""
+
+from collections.abc import Callable
+from functools import reduce
+from itertools import takewhile
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from millrace.functions.times import moment, utc_now
+from millrace.operators.changes import row_changes
+from millrace.operators.joins import null_safe_join
+from millrace.operators.merge import DELETED
+from millrace.sources.files import BatchFolder
+from millrace.sources.versioned import Snapshot, VersionedTable
+
+
+class ChangeFeed:
+    """The changes that each merge made to a table with unique keys, one folder per version.
+
+    Rows carry ``commit_version``, ``commit_time`` and ``captured_at``. With ``net``, writes that
+    leave a row as it was are left out. ``reshape`` is applied before changes are stored.
+    """
+
+    def __init__(
+        self,
+        table: VersionedTable,
+        path: str,
+        net: bool = False,
+        reshape: Callable[[DataFrame], DataFrame] | None = None,
+    ):
+        self.table = table
+        self.net = net
+        self.reshape = reshape
+        self._folder = BatchFolder(table.spark, path, "commit_version")
+
+    def capture(self) -> None:
+        """Store the changes of all versions since the last capture, in a single pass."""
+        done = max(self._folder.numbers(), default=None)
+        new = list(takewhile(lambda s: done is None or s.version > done, self.table.snapshots()))
+        if not new:
+            return
+        if any(snapshot.operation != "merge" for snapshot in new):
+            raise ValueError(f"the table at {self.table.root} was changed other than by a merge")
+        batches = (_images(self.table.read_written(snapshot), snapshot) for snapshot in new)
+        images = reduce(DataFrame.unionByName, batches)
+        if done is not None:
+            keys = self.table.keys
+            before = null_safe_join(self.table.read(done), images.select(*keys), keys, "left_semi")
+            images = images.unionByName(_earlier_images(before))
+        self._folder.add_all(self._changes(images))
+
+    def read(self) -> DataFrame:
+        """The changes captured so far."""
+        return self._folder.read(self._schema())
+
+    def stream(self) -> DataFrame:
+        """The captured changes as a stream."""
+        return self._folder.stream(self._schema())
+
+    def _schema(self) -> StructType:
+        return self._changes(_earlier_images(self.table.read())).schema
+
+    def _changes(self, images: DataFrame) -> DataFrame:
+        changes = (
+            row_changes(images, self.table.keys, "_commit", self.net)
+            .select("*", "_commit.*", moment(utc_now()).alias("captured_at"))
+            .where("commit_version IS NOT NULL")
+            .drop("_commit")
+        )
+        return self.reshape(changes) if self.reshape else changes
+
+
+def _images(rows: DataFrame, snapshot: Snapshot) -> DataFrame:
+    commit = F.struct(
+        F.lit(snapshot.version).cast("int").alias("commit_version"),
+        F.lit(snapshot.committed_at).cast("timestamp_ntz").alias("commit_time"),
+    )
+    return rows.withColumn("_commit", commit)
+
+
+def _earlier_images(rows: DataFrame) -> DataFrame:
+    """Stored rows as images without a version, which sort before all others."""
+    return _images(rows.withColumn(DELETED, F.lit(False)), Snapshot())

@@ -1,0 +1,113 @@
+"""Output folders: exports that can be read back exactly, reports, and partition overwrites."""
+
+import math
+import re
+import uuid
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from millrace.functions.times import ISO_TIMES
+from millrace.session import materialize
+
+MAX_REPORT_ROWS_PER_FILE = 5_000_000
+
+# Allowances for a Parquet file: a fixed-width value or a text's length, and a column's metadata.
+_BYTES_PER_VALUE = 8
+_FOOTER_BYTES_PER_COLUMN = 512
+
+_CSV = {
+    "header": "true",
+    "escape": "\\",
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    **ISO_TIMES,
+}
+FORMAT_OPTIONS = {"csv": _CSV, "json": ISO_TIMES, "orc": {}, "parquet": {}}
+
+# The characters that Spark escapes in the name of a partition folder.
+_ESCAPED_IN_PATHS = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
+
+
+def export(
+    rows: DataFrame,
+    path: str,
+    file_format: str = "parquet",
+    partition_by: Sequence[str] = (),
+    **options,
+) -> None:
+    """Overwrite a folder. Rows are rebalanced so that no partition is left to one task."""
+    if partition_by:
+        rows = rows.hint("rebalance", *partition_by)
+    settings = {"partitionOverwriteMode": "static", **FORMAT_OPTIONS[file_format], **options}
+    rows.write.save(path, file_format, "overwrite", list(partition_by), **settings)
+
+
+def read_export(
+    spark: SparkSession,
+    path: str | list[str],
+    schema: StructType,
+    file_format: str = "parquet",
+    **options,
+) -> DataFrame:
+    """Read back what ``export`` wrote, value for value and in the schema's column order."""
+    settings = {**FORMAT_OPTIONS[file_format], **options}
+    if file_format == "csv":
+        # A bare empty field is always null. With a null marker that occurs nowhere, a quoted
+        # empty field stays empty text.
+        settings.update(multiLine="true", nullValue=uuid.uuid4().hex)
+    return spark.read.load(path, file_format, schema, **settings).select(*schema.names)
+
+
+def overwrite_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Replace the partitions of a Parquet folder that ``rows`` fall in, and touch no others."""
+    export(rows, path, partition_by=partition_by, partitionOverwriteMode="dynamic")
+
+
+def overwrite_named_partition(
+    rows: DataFrame, path: str, partition_by: Sequence[str], named: Mapping[str, object]
+) -> None:
+    """Replace everything under the ``named`` leading partition values with ``rows``, even none."""
+    if list(named) != list(partition_by[: len(named)]):
+        raise ValueError(f"{list(named)} are not the leading columns of {list(partition_by)}")
+    folder = "/".join(_partition_folder(name, value) for name, value in named.items())
+    export(rows.drop(*named), f"{path}/{folder}", partition_by=partition_by[len(named) :])
+
+
+def export_sorted(rows: DataFrame, path: str, order: Sequence[Column | str]) -> None:
+    """Overwrite a sorted CSV report with a header. The rows are read twice.
+
+    A report is a single file. Only one that is too long for one task is cut into files that follow
+    each other in order.
+    """
+    files = math.ceil(rows.count() / MAX_REPORT_ROWS_PER_FILE)
+    parts = rows.repartitionByRange(files, *order) if files > 1 else rows.coalesce(1)
+    export(parts.sortWithinPartitions(*order), path, "csv")
+
+
+def write_report(rows: DataFrame, path: str, order: Sequence[Column | str]) -> DataFrame:
+    """Compute rows once, write them with ``export_sorted``, and return them."""
+    report = materialize(rows)
+    export_sorted(report, path, order)
+    return report
+
+
+def rows_per_file(rows: DataFrame, max_bytes: int) -> int:
+    """How many of these flat rows a Parquet file of ``max_bytes`` is sure to hold.
+
+    Spark limits files by rows, so this reckons with the widest row and no compression.
+    """
+    texts = [name for name, kind in rows.dtypes if kind in ("string", "binary")]
+    text_bytes = sum((F.zeroifnull(F.octet_length(name)) for name in texts), F.lit(0))
+    widest = (rows.agg(F.max(text_bytes)).first()[0] or 0) + _BYTES_PER_VALUE * len(rows.columns)
+    return max(1, (max_bytes - _FOOTER_BYTES_PER_COLUMN * len(rows.columns)) // widest)
+
+
+def _partition_folder(name: str, value: object) -> str:
+    if value is None or value == "":
+        return f"{name}=__HIVE_DEFAULT_PARTITION__"
+    escaped = _ESCAPED_IN_PATHS.sub(lambda match: f"%{ord(match[0]):02X}", str(value))
+    return f"{name}={escaped}"

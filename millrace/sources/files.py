@@ -1,0 +1,165 @@
+"""Small operations on whichever Hadoop file system a path names. None of them deletes."""
+
+import json
+import posixpath
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+
+class Files:
+    """Listing, moving and small documents, for any scheme that the session can read."""
+
+    def __init__(self, spark: SparkSession):
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._configuration = spark._jsc.hadoopConfiguration()
+
+    def _open(self, path: str):
+        target = self._path(path)
+        return target.getFileSystem(self._configuration), target
+
+    def absolute(self, path: str) -> str:
+        """A path with its scheme and from the root, which means the same to every reader."""
+        system, target = self._open(path)
+        return system.makeQualified(target).toString()
+
+    def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at ``path``."""
+        system, target = self._open(path)
+        return system.exists(target)
+
+    def make_folder(self, path: str) -> None:
+        """Create a folder and its parents, unless they exist."""
+        system, target = self._open(path)
+        system.mkdirs(target)
+
+    def names(self, folder: str) -> list[str]:
+        """The sorted names in a folder, without those that Spark treats as hidden."""
+        system, target = self._open(folder)
+        if not system.exists(target):
+            return []
+        found = (status.getPath().getName() for status in system.listStatus(target))
+        return sorted(name for name in found if not name.startswith(("_", ".")))
+
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files below a folder."""
+        system, target = self._open(path)
+        return system.getContentSummary(target).getLength()
+
+    def move(self, source: str, destination: str) -> None:
+        """Rename a file or folder. Refuses to replace anything."""
+        system, target = self._open(destination)
+        if system.exists(target):
+            raise FileExistsError(destination)
+        system.mkdirs(target.getParent())
+        if not system.rename(self._path(source), target):
+            raise OSError(f"could not move {source} to {destination}")
+
+    def read_json(self, path: str) -> dict:
+        """A small JSON document."""
+        system, target = self._open(path)
+        stream = system.open(target)
+        try:
+            return json.loads(stream.readAllBytes())
+        finally:
+            stream.close()
+
+    def create_json(self, path: str, document: dict) -> None:
+        """Write a new JSON document under a hidden name and rename it, so that it appears whole."""
+        draft = posixpath.join(posixpath.dirname(path), f"_draft-{uuid.uuid4().hex}")
+        system, target = self._open(draft)
+        stream = system.create(target, False)
+        try:
+            stream.write(json.dumps(document, indent=1).encode())
+        finally:
+            stream.close()
+        self.move(draft, path)
+
+
+class Journal:
+    """Numbered JSON documents in a folder, of which the last is current. One writer at a time."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._files = Files(spark)
+        self._folder = folder
+        self._length = 0
+
+    def _entry(self, index: int) -> str:
+        return f"{self._folder}/{index:010d}.json"
+
+    def __len__(self) -> int:
+        # Entries have no gaps, so probing in growing steps finds the end without a listing.
+        while self._files.exists(self._entry(self._length)):
+            step = 1
+            while self._files.exists(self._entry(self._length + 2 * step - 1)):
+                step *= 2
+            self._length += step
+        return self._length
+
+    def __getitem__(self, index: int) -> dict:
+        return self._files.read_json(self._entry(index))
+
+    def latest(self) -> dict | None:
+        """The current document, if there is one."""
+        length = len(self)
+        return self[length - 1] if length else None
+
+    def append(self, document: dict, index: int | None = None) -> None:
+        """Add a document. With ``index``, fail if another writer has taken that place."""
+        self._files.create_json(self._entry(len(self) if index is None else index), document)
+
+
+class BatchFolder:
+    """A Parquet table that grows by whole batches, each in a subfolder ``<column>=<number>``.
+
+    A batch is written aside and then renamed into place. Readers, streams included, never see
+    part of one, and adding a batch that is already there does nothing.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, column: str = "batch"):
+        self.spark = spark
+        self.path = path
+        self.column = column
+        self._files = Files(spark)
+
+    def _draft(self) -> str:
+        return f"{self.path}.drafts/{uuid.uuid4().hex}"
+
+    def location(self, number: int) -> str:
+        """The folder of one batch."""
+        return f"{self.path}/{self.column}={number}"
+
+    def numbers(self) -> list[int]:
+        """The batches present, in order."""
+        return sorted(int(name.partition("=")[2]) for name in self._files.names(self.path))
+
+    def add(self, rows: DataFrame, number: int) -> None:
+        """Store ``rows`` as one batch."""
+        if not self._files.exists(self.location(number)):
+            draft = self._draft()
+            rows.write.parquet(draft)
+            self._files.move(draft, self.location(number))
+
+    def add_all(self, rows: DataFrame) -> None:
+        """Store rows that carry their batch numbers in one pass, and reveal them in order."""
+        draft = BatchFolder(self.spark, self._draft(), self.column)
+        rows.write.partitionBy(self.column).parquet(draft.path)
+        for number in sorted(set(draft.numbers()) - set(self.numbers())):
+            self._files.move(draft.location(number), self.location(number))
+
+    def read(self, schema: StructType | str) -> DataFrame:
+        """The given columns of all batches so far; no rows before the first."""
+        return self._load(self.spark.read, schema)
+
+    def stream(self, schema: StructType | str) -> DataFrame:
+        """The given columns of all batches, present and future, as a stream."""
+        return self._load(self.spark.readStream, schema)
+
+    def _load(self, reader, schema: StructType | str) -> DataFrame:
+        self._files.make_folder(self.path)
+        wanted = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        stored = StructType(list(wanted))
+        if self.column not in wanted.names:
+            stored.add(self.column, "long")
+        return reader.schema(stored).parquet(self.path).select(*wanted.names)

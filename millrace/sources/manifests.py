@@ -1,0 +1,44 @@
+"""Exports to a shared folder, each with a manifest that says which files belong to it."""
+
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from millrace.sources.exports import read_export
+from millrace.sources.files import Files, Journal
+
+
+def unload(rows: DataFrame, folder: str, name: str, single_file: bool = False) -> None:
+    """Export rows as CSV with every value in quotes, and then write the manifest of ``name``.
+
+    A new manifest replaces the earlier export of that name in one step, so a reader gets all of
+    the old files or all of the new. ``single_file`` is for exports that one task can write.
+    """
+    spark = rows.sparkSession
+    lines = rows.select(F.concat_ws(",", *map(_quoted, rows.columns)))
+    export = f"{name}-{uuid.uuid4().hex}"
+    (lines.repartition(1) if single_file else lines).write.text(f"{folder}/{export}")
+    files = [f"{export}/{part}" for part in Files(spark).names(f"{folder}/{export}")]
+    Journal(spark, f"{folder}/manifests/{name}").append({"columns": rows.columns, "files": files})
+
+
+def listed_files(spark: SparkSession, folder: str) -> list[str]:
+    """The files in the current manifest of every export in the folder."""
+    manifests = (
+        Journal(spark, f"{folder}/manifests/{name}").latest()
+        for name in Files(spark).names(f"{folder}/manifests")
+    )
+    return [f"{folder}/{file}" for manifest in manifests if manifest for file in manifest["files"]]
+
+
+def reload(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """The rows of the listed files. Whatever else lies in the folder is ignored."""
+    return read_export(spark, listed_files(spark, folder), schema, "csv", header="false")
+
+
+def _quoted(name: str) -> Column:
+    # Spark's quoteAll would write null as "", the same as empty text. Here null stays bare.
+    escaped = F.regexp_replace(F.col(name).cast("string"), r'["\\]', r"\\$0")
+    return F.coalesce(F.concat(F.lit('"'), escaped, F.lit('"')), F.lit(""))

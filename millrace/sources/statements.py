@@ -1,0 +1,82 @@
+"""SQL-style statements for versioned tables. Each commits whole or not at all."""
+
+from collections.abc import Mapping, Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from millrace.operators.merge import DELETED, updated, with_defaults
+from millrace.sources.files import BatchFolder
+from millrace.sources.versioned import Run, VersionedTable
+
+
+def insert(
+    table: VersionedTable,
+    batches: Sequence[DataFrame],
+    defaults: Mapping[str, object] | None = None,
+    run: Run | None = None,
+) -> None:
+    """Insert rows by column name. A column that a batch leaves out takes its default, or null."""
+    schema = table.read().schema
+    complete = (with_defaults(rows, schema, defaults or {}) for rows in batches)
+    table.append(reduce(DataFrame.unionByName, complete), run)
+
+
+def update(
+    table: VersionedTable,
+    assignments: Mapping[str, Column],
+    where: Column | None = None,
+    run: Run | None = None,
+) -> None:
+    """Assign to all rows, or to those for which ``where`` is true; only those are written."""
+    if set(assignments) & set(table.keys):
+        raise ValueError("a key column can't be updated")
+    if where is None:
+        table.overwrite(updated(table.read(), assignments), run)
+    else:
+        table.merge(updated(_matching(table, where), assignments), run)
+
+
+def delete(table: VersionedTable, where: Column, run: Run | None = None) -> None:
+    """Remove the rows for which ``where`` is true. A row stays if it is unknown."""
+    doomed = _matching(table, where).select(*table.keys, F.lit(True).alias(DELETED))
+    table.merge(doomed, run, deleted=DELETED)
+
+
+def alter(
+    table: VersionedTable,
+    add: Mapping[str, str] | None = None,
+    rename: Mapping[str, str] | None = None,
+    retype: Mapping[str, str] | None = None,
+    drop: Sequence[str] = (),
+    run: Run | None = None,
+) -> None:
+    """Add missing columns, then rename, retype and drop columns, in one rewrite without a shuffle."""
+    rows = table.read()
+    missing = {name: to for name, to in (add or {}).items() if name not in rows.columns}
+    altered = (
+        rows.withColumns({name: F.lit(None).cast(to) for name, to in missing.items()})
+        .withColumnsRenamed(dict(rename or {}))
+        .withColumns({name: F.col(name).cast(to) for name, to in (retype or {}).items()})
+        .drop(*drop)
+    )
+    table.overwrite(altered, run)
+
+
+def copy_into(table: VersionedTable, stage: BatchFolder) -> None:
+    """Append the staged batches that the table hasn't loaded yet, in one commit.
+
+    A missing table takes the schema of the staged files. Columns match by name, ignoring case.
+    """
+    last = table.snapshot()
+    runs = {number: Run(f"staged {number}") for number in stage.numbers()}
+    new = {stage.location(number): run for number, run in runs.items() if not last.has_run(run)}
+    if new:
+        table.append(table.spark.read.parquet(*new, mergeSchema=True), *new.values())
+
+
+def _matching(table: VersionedTable, where: Column) -> DataFrame:
+    if not (table.keys and table.unique):
+        raise ValueError(f"the table at {table.root} needs unique keys to address single rows")
+    return table.read().where(where)

@@ -1,0 +1,121 @@
+"""Delivering tables to outside stores.
+
+Executors write their own partitions through the store's Spark connector, which has to be on the
+class path. Addresses and credentials come only from the caller's ``options``.
+"""
+
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
+
+from pyspark.sql import DataFrame, SparkSession
+
+from millrace.sources.versioned import VersionedTable
+
+
+class Store(ABC):
+    """Somewhere that holds tables by name."""
+
+    @abstractmethod
+    def overwrite(self, table: str, rows: DataFrame) -> None:
+        """Replace the table's contents."""
+
+    @abstractmethod
+    def append(self, table: str, rows: DataFrame) -> None:
+        """Add rows to the table."""
+
+    @abstractmethod
+    def upsert(self, table: str, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Replace or insert rows by their keys, which are unique and not null."""
+
+    @abstractmethod
+    def read(self, spark: SparkSession, table: str, keys: Sequence[str] = ()) -> DataFrame:
+        """What the table holds now. ``keys`` are those by which it is upserted, if any."""
+
+
+@dataclass
+class FolderStore(Store):
+    """Versioned Parquet tables in a folder, such as another team's bucket."""
+
+    root: str
+
+    def _table(self, spark: SparkSession, table: str, keys: Sequence[str] = ()) -> VersionedTable:
+        return VersionedTable(spark, f"{self.root}/{table}", keys)
+
+    def overwrite(self, table, rows):
+        self._table(rows.sparkSession, table).overwrite(rows)
+
+    def append(self, table, rows):
+        self._table(rows.sparkSession, table).append(rows)
+
+    def upsert(self, table, rows, keys):
+        self._table(rows.sparkSession, table, keys).merge(rows)
+
+    def read(self, spark, table, keys=()):
+        return self._table(spark, table, keys).read()
+
+
+@dataclass
+class ConnectorStore(Store):
+    """A document store or keyed store, in which writing an existing key replaces its row.
+
+    ``table_option`` is the connector's option for the table or collection, and ``key_option`` its
+    option for the identifying fields, if the store doesn't know them itself.
+    """
+
+    connector: str
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    table_option: str = "table"
+    key_option: str | None = None
+
+    def _save(self, table: str, rows: DataFrame, mode: str, **extra: str) -> None:
+        options = {**self.options, self.table_option: table, **extra}
+        rows.write.format(self.connector).options(**options).mode(mode).save()
+
+    def overwrite(self, table, rows):
+        self._save(table, rows, "overwrite")
+
+    def append(self, table, rows):
+        self._save(table, rows, "append")
+
+    def upsert(self, table, rows, keys):
+        identity = {self.key_option: ",".join(keys)} if self.key_option else {}
+        self._save(table, rows, "append", **identity)
+
+    def read(self, spark, table, keys=()):
+        options = {**self.options, self.table_option: table}
+        return spark.read.format(self.connector).options(**options).load()
+
+
+@dataclass
+class SqlWarehouse(ConnectorStore):
+    """A SQL warehouse. An upsert loads a stage table in parallel and merges it in one statement.
+
+    ``execute`` runs that statement over the caller's own connection.
+    """
+
+    connector: str = "jdbc"
+    table_option: str = "dbtable"
+    execute: Callable[[str], object] = field(kw_only=True)
+    quote: str = field(default='"', kw_only=True)
+
+    def upsert(self, table, rows, keys):
+        stage = f"{table}_stage"
+        self.overwrite(stage, rows)
+        self.append(table, rows.limit(0))
+        self.execute(self.merge_statement(table, stage, rows.columns, keys))
+
+    def merge_statement(
+        self, table: str, stage: str, columns: Sequence[str], keys: Sequence[str]
+    ) -> str:
+        """The standard SQL that merges the stage table into the table."""
+        mark = self.quote
+        names = {name: mark + name.replace(mark, mark * 2) + mark for name in columns}
+        matches = " AND ".join(f"t.{names[key]} = s.{names[key]}" for key in keys)
+        changes = ", ".join(f"{q} = s.{q}" for name, q in names.items() if name not in keys)
+        return (
+            f"MERGE INTO {table} t USING {stage} s ON ({matches}) "
+            + (f"WHEN MATCHED THEN UPDATE SET {changes} " if changes else "")
+            + f"WHEN NOT MATCHED THEN INSERT ({', '.join(names.values())}) "
+            + f"VALUES ({', '.join(f's.{q}' for q in names.values())})"
+        )

@@ -1,0 +1,299 @@
+"""Parquet tables with atomic writes, merges and time travel, for clusters without a table format.
+
+Every write goes to a folder of its own and then adds a journal entry that lists the folders of the
+new version. Nothing is changed in place, so a failed write leaves the table as it was, and every
+earlier version stays readable.
+
+A merge stores only its own batch, and reading lays the pending batches over the settled rows. The
+table is rewritten only when those batches have grown to a fair share of it.
+"""
+
+import uuid
+from collections.abc import Iterator, Sequence
+from dataclasses import asdict, dataclass, field, replace
+from datetime import date, datetime
+from typing import NamedTuple, Self
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
+
+from millrace.functions.times import utc_now
+from millrace.operators.merge import DELETED, apply_changes, newest_changes
+from millrace.sources.files import Files, Journal
+
+MAX_PENDING_BATCHES = 16
+REWRITE_SHARE = 0.25
+
+# The folder level that tells writes apart. Its values sort in commit order.
+_WRITE = "write_id_"
+
+# Partition folders can't tell empty text from null, so empty text is stored under this name.
+_EMPTY_TEXT = "__EMPTY_TEXT__"
+
+_DAY = "day "
+
+
+class Run(NamedTuple):
+    """Names a write, so that repeating it does nothing. One writer's numbers must increase."""
+
+    writer: str
+    number: int = 0
+
+    @classmethod
+    def of_day(cls, day: date) -> Self:
+        """The load of one day's delivery, whichever other days have been loaded."""
+        return cls(f"{_DAY}{day}")
+
+
+@dataclass(frozen=True)
+class Snapshot:
+    """One journal entry. ``version`` is None until rows are first written."""
+
+    index: int = -1
+    version: int | None = None
+    committed_at: str | None = None
+    operation: str = "create"
+    schema: dict = field(default_factory=lambda: StructType().jsonValue())
+    settled: list[str] = field(default_factory=list)
+    pending: list[str] = field(default_factory=list)
+    written: list[str] = field(default_factory=list)
+    runs: dict[str, int] = field(default_factory=dict)
+
+    def has_run(self, run: Run | None) -> bool:
+        """Whether this version already holds the given write."""
+        return run is not None and run.writer in self.runs and self.runs[run.writer] >= run.number
+
+
+class VersionedTable:
+    """A table under ``root``, written by one job at a time.
+
+    ``keys`` identify the rows that a merge replaces. With ``unique`` a key has one row, and null
+    is a key like any other. Without it a key may have many rows, and a null key matches nothing.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        keys: Sequence[str] = (),
+        partition_by: Sequence[str] = (),
+        unique: bool = True,
+    ):
+        self.spark = spark
+        self.root = root
+        self.keys = list(keys)
+        self.partition_by = list(partition_by)
+        self.unique = unique
+        self._files = Files(spark)
+        self._journal = Journal(spark, f"{root}/journal")
+
+    def snapshots(self) -> Iterator[Snapshot]:
+        """The versions, newest first."""
+        for index in reversed(range(len(self._journal))):
+            snapshot = Snapshot(**self._journal[index])
+            if snapshot.version is not None:
+                yield snapshot
+
+    def snapshot(self, version: int | None = None, as_of: datetime | None = None) -> Snapshot:
+        """The latest version that is neither above ``version`` nor committed after ``as_of``."""
+        latest = Snapshot(**(self._journal.latest() or {}))
+        if version is None and as_of is None:
+            return latest
+        for snapshot in self.snapshots():
+            in_time = as_of is None or datetime.fromisoformat(snapshot.committed_at) <= as_of
+            if in_time and (version is None or snapshot.version <= version):
+                return snapshot
+        return Snapshot(schema=latest.schema)
+
+    def has_run(self, run: Run) -> bool:
+        """Whether the given write has been committed."""
+        return self.snapshot().has_run(run)
+
+    def days_to_run(self, days: Sequence[date]) -> list[date]:
+        """Those of ``days`` not loaded yet, for a table whose days have to be loaded in order."""
+        last = self.snapshot()
+        missing = sorted(day for day in days if not last.has_run(Run.of_day(day)))
+        newest = max((writer for writer in last.runs if writer.startswith(_DAY)), default="")
+        if missing and Run.of_day(missing[0]).writer < newest:
+            raise ValueError(f"can't load {missing[0]} into {self.root} after {newest}")
+        return missing
+
+    def history(self) -> DataFrame:
+        """One row per version, with its commit time and operation."""
+        rows = [
+            (entry.version, datetime.fromisoformat(entry.committed_at), entry.operation)
+            for entry in self.snapshots()
+        ]
+        schema = "version int, committed_at timestamp_ntz, operation string"
+        return self.spark.createDataFrame(rows, schema)
+
+    def read(self, version: int | None = None, as_of: datetime | None = None) -> DataFrame:
+        """The rows of ``snapshot(version, as_of)``; none if the table had no version by then."""
+        snapshot = self.snapshot(version, as_of)
+        if not snapshot.schema["fields"]:
+            raise FileNotFoundError(f"there is no table at {self.root}")
+        return self._rows(snapshot)
+
+    def read_written(self, snapshot: Snapshot) -> DataFrame:
+        """Only the rows that one version wrote, with the deletion flag of a merge."""
+        return self._scan(snapshot, snapshot.written).drop(_WRITE)
+
+    def location(self, folder: str) -> str:
+        """The full path of a folder that a snapshot lists."""
+        return f"{self.root}/data/{folder}"
+
+    def create(self, schema: StructType) -> None:
+        """Create the table, empty and without a version, if it is missing."""
+        if self._journal.latest() is None:
+            self._journal.append(asdict(Snapshot(0, schema=schema.toNullable().jsonValue())), 0)
+
+    def overwrite(self, rows: DataFrame, run: Run | None = None) -> None:
+        """Replace the table's rows and columns."""
+        last = self.snapshot()
+        if not last.has_run(run):
+            written = self._write(last, rows)
+            schema = rows.schema.toNullable().jsonValue()
+            state = replace(last, schema=schema, settled=written, pending=[])
+            self._commit(state, "overwrite", written, [run])
+
+    def append(self, rows: DataFrame, *runs: Run | None) -> None:
+        """Add rows. Columns match by name, ignoring case; new ones are null in earlier rows."""
+        last = self.snapshot()
+        if not any(map(last.has_run, runs)):
+            state, rows = _conform(self._settle(last), rows)
+            written = self._write(state, rows)
+            self._commit(replace(state, settled=state.settled + written), "append", written, runs)
+
+    def overwrite_partitions(self, rows: DataFrame, run: Run | None = None) -> None:
+        """Replace the partitions that ``rows`` fall in, and no others."""
+        last = self.snapshot()
+        if not last.has_run(run):
+            state, rows = _conform(self._settle(last), rows)
+            written = self._write(state, rows)
+            replaced = {folder.partition("/")[2] for folder in written}
+            kept = [folder for folder in state.settled if folder.partition("/")[2] not in replaced]
+            state = replace(state, settled=kept + written)
+            self._commit(state, "overwrite partitions", written, [run])
+
+    def merge(
+        self,
+        rows: DataFrame,
+        run: Run | None = None,
+        deleted: str | None = None,
+        version: int | None = None,
+        committed_at: datetime | None = None,
+    ) -> None:
+        """Replace the stored rows of each key in ``rows``, and insert those of new keys.
+
+        For a ``unique`` table the caller reduces ``rows`` to one per key. Where the column named
+        by ``deleted`` is true, the key is removed instead.
+        """
+        if not self.keys:
+            raise ValueError(f"the table at {self.root} needs keys to be merged into")
+        last = self.snapshot()
+        if last.has_run(run):
+            return
+        if None not in (version, last.version) and version <= last.version:
+            raise ValueError(f"version {version} does not follow version {last.version}")
+        state, rows = _conform(last, rows.withColumnRenamed(deleted, DELETED) if deleted else rows)
+        written = self._write(state, rows)
+        state = self._compact(replace(state, pending=state.pending + written))
+        self._commit(state, "merge", written, [run], version, committed_at)
+
+    def _commit(
+        self,
+        state: Snapshot,
+        operation: str,
+        written: list[str],
+        runs: Sequence[Run | None],
+        version: int | None = None,
+        committed_at: datetime | None = None,
+    ) -> None:
+        if version is None:
+            version = 0 if state.version is None else state.version + 1
+        entry = replace(
+            state,
+            index=state.index + 1,
+            version=version,
+            committed_at=(committed_at or utc_now()).isoformat(),
+            operation=operation,
+            written=written,
+            runs=state.runs | dict(filter(None, runs)),
+        )
+        self._journal.append(asdict(entry), entry.index)
+
+    def _compact(self, state: Snapshot) -> Snapshot:
+        if len({folder.partition("/")[0] for folder in state.pending}) <= MAX_PENDING_BATCHES:
+            return state
+        if self._size(state.pending) >= REWRITE_SHARE * self._size(state.settled):
+            return self._settle(state)
+        return replace(state, pending=self._write(state, self._pending(state)))
+
+    def _settle(self, state: Snapshot) -> Snapshot:
+        if not state.pending:
+            return state
+        return replace(state, settled=self._write(state, self._rows(state)), pending=[])
+
+    def _size(self, folders: list[str]) -> int:
+        return sum(self._files.size(self.location(folder)) for folder in folders)
+
+    def _rows(self, state: Snapshot) -> DataFrame:
+        if state.pending and not state.settled:
+            return self._pending(state).where(f"NOT {DELETED}").drop(DELETED)
+        settled = self._scan(state, state.settled).drop(_WRITE, DELETED)
+        if not state.pending:
+            return settled
+        return apply_changes(settled, self._pending(state), self.keys, self.unique)
+
+    def _pending(self, state: Snapshot) -> DataFrame:
+        changes = self._scan(state, state.pending)
+        if len({folder.partition("/")[0] for folder in state.pending}) > 1:
+            changes = newest_changes(changes, self.keys, _WRITE, self.unique)
+        return changes.drop(_WRITE)
+
+    def _write(self, state: Snapshot, rows: DataFrame) -> list[str]:
+        folders = [f"{_WRITE}={state.index + 1:010d}-{uuid.uuid4().hex}"]
+        if self.partition_by:
+            rows = self._rename_partitions(rows, "", _EMPTY_TEXT)
+            rows = rows.hint("rebalance", *self.partition_by)
+        rows.write.partitionBy(*self.partition_by).parquet(self.location(folders[0]))
+        for _ in self.partition_by:
+            folders = [
+                f"{folder}/{name}"
+                for folder in folders
+                for name in self._files.names(self.location(folder))
+            ]
+        return folders
+
+    def _scan(self, state: Snapshot, folders: list[str]) -> DataFrame:
+        schema = StructType.fromJson(state.schema)
+        stored = StructType(list(schema)).add(DELETED, "boolean").add(_WRITE, "string")
+        reader = self.spark.read.schema(stored)
+        if folders:
+            reader = reader.option("basePath", f"{self.root}/data")
+        rows = reader.parquet(*map(self.location, folders))
+        rows = rows.select(*schema.names, _WRITE, F.expr(f"{DELETED} IS TRUE AS {DELETED}"))
+        return self._rename_partitions(rows, _EMPTY_TEXT, "")
+
+    def _rename_partitions(self, rows: DataFrame, old: str, new: str) -> DataFrame:
+        names = [name for name in self.partition_by if rows.schema[name].dataType == StringType()]
+        return rows.replace(old, new, names) if names else rows
+
+
+def _conform(state: Snapshot, rows: DataFrame) -> tuple[Snapshot, DataFrame]:
+    """Give the table the columns that are new in ``rows``, and ``rows`` the table's columns."""
+    schema = StructType.fromJson(state.schema)
+    incoming = {f.name.lower(): f for f in rows.schema.toNullable() if f.name != DELETED}
+    known = {name.lower() for name in schema.names}
+    schema = StructType([*schema, *(f for name, f in incoming.items() if name not in known)])
+
+    def conformed(target) -> Column | str:
+        source = incoming.get(target.name.lower())
+        if source and (source.name, source.dataType) == (target.name, target.dataType):
+            return target.name
+        value = F.col(source.name) if source else F.lit(None)
+        return value.cast(target.dataType).alias(target.name)
+
+    flag = [DELETED] if DELETED in rows.columns else []
+    return replace(state, schema=schema.jsonValue()), rows.select(*map(conformed, schema), *flag)

@@ -1,0 +1,18 @@
+"""Streams that keep keyed tables current, and product and purchase feeds."""
+
+from millrace.streaming.stores.keyed import (
+    inventory_state_stream,
+    shop_orders_keyed_store,
+    truck_trips_insert_once,
+    truck_trips_per_provider,
+)
+from millrace.streaming.stores.products import avro_purchases_decode, product_price_rule_stream
+
+__all__ = [
+    "avro_purchases_decode",
+    "inventory_state_stream",
+    "product_price_rule_stream",
+    "shop_orders_keyed_store",
+    "truck_trips_insert_once",
+    "truck_trips_per_provider",
+]

@@ -1,0 +1,162 @@
+"""Keyed tables fed by streams: by put and delete, by insert if absent, and by upsert."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from millrace.functions.text import canonical_uuid
+from millrace.operators.dedup import last_per_key
+from millrace.operators.merge import unseen_rows
+from millrace.sources.fields import ANY, DOUBLE, INT, TEXT, TIME
+from millrace.sources.topics import ARRIVAL_ORDER, Topic
+from millrace.sources.versioned import Run, VersionedTable
+from millrace.streaming.jobs import consumes
+from millrace.streaming.rejects import store_valid, with_reject_reason
+from millrace.streaming.runner import Result, Streams
+from millrace.workspace import Workspace
+
+INVENTORY = Topic(
+    "inventory",
+    {
+        "event_type": TEXT,
+        "product": {"product_id": TEXT, "product_name": TEXT, "quantity": INT, "timestamp": TIME},
+    },
+)
+
+TRIP_TEXTS = ["gps_provider", "vehicle_no", "origin", "destination"]
+TRIPS = Topic("trips", {"booking_id": TEXT, **dict.fromkeys(TRIP_TEXTS, TEXT), "distance_km": DOUBLE})
+
+PURCHASED_AT = "order_purchase_timestamp"
+LATER_ORDER_TIMES = [
+    "order_approved_at",
+    "order_delivered_carrier_date",
+    "order_delivered_customer_date",
+    "order_estimated_delivery_date",
+]
+SHOP_ORDER_KEYS = ["customer_id", "order_id", PURCHASED_AT]
+
+# Times are read as they come, because a bad one rejects the order while a missing one may not.
+SHOP_ORDERS = Topic(
+    "shop_orders",
+    {
+        **dict.fromkeys(["order_id", "customer_id", "order_status"], TEXT),
+        **dict.fromkeys([PURCHASED_AT, *LATER_ORDER_TIMES], ANY),
+    },
+)
+
+
+@consumes(INVENTORY, in_order=True)
+def inventory_state(messages: DataFrame, streams: Streams) -> Result:
+    """Keep the table ``inventory``: an addition sets a product's row and a removal deletes it."""
+    events = (
+        INVENTORY.records(messages)
+        .where("event_type IN ('product_added', 'product_removed')")
+        .selectExpr(*ARRIVAL_ORDER, "product.*", "event_type = 'product_removed' AS removed")
+        .where("product_id IS NOT NULL")
+        .withColumnRenamed("timestamp", "product_time")
+    )
+    table = streams.workspace.table("inventory", ["product_id"])
+    table.create(events.drop(*ARRIVAL_ORDER, "removed").schema)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        final = last_per_key(batch, table.keys, ARRIVAL_ORDER).drop(*ARRIVAL_ORDER)
+        table.merge(final, Run("inventory", batch_id), deleted="removed")
+
+    streams.for_each_batch("inventory", events, apply)
+    return table.read
+
+
+def trip_table(workspace: Workspace) -> VersionedTable:
+    """The stored trips, one per booking."""
+    return workspace.table("trips", ["booking_id"])
+
+
+@consumes(TRIPS, in_order=True)
+def truck_trips(messages: DataFrame, streams: Streams) -> Result:
+    """Insert unseen bookings into the table ``trips``, and set invalid messages aside."""
+    faults = {"booking_id is missing or not text": F.col("booking_id").isNull()}
+    checked = with_reject_reason(TRIPS.parse(messages), faults).fillna("unknown value", TRIP_TEXTS)
+    columns = ["booking_id", "message_id", *TRIP_TEXTS, "distance_km"]
+    table = trip_table(streams.workspace)
+    table.create(checked.select(*columns).schema)
+
+    def insert_new(trips: DataFrame, run: Run) -> None:
+        table.merge(unseen_rows(table.read(), trips, table.keys, ARRIVAL_ORDER).select(*columns), run)
+
+    store_valid(streams, "trips", checked, insert_new)
+    return table.read
+
+
+def trips_of_vehicle(workspace: Workspace, vehicle_no: str) -> DataFrame:
+    """The stored trips of one vehicle."""
+    return trip_table(workspace).read().where(F.col("vehicle_no") == vehicle_no)
+
+
+def checked_shop_orders(messages: DataFrame) -> DataFrame:
+    """Shop orders with canonical ids, typed times, purchase hour and weekday, or a reject reason."""
+    ids = {name: canonical_uuid(F.col(name)) for name in ("order_id", "customer_id")}
+    times = {name: F.expr(TIME.from_text(name)) for name in (PURCHASED_AT, *LATER_ORDER_TIMES)}
+    faults = {
+        **{f"{name} is not a UUID": value.isNull() for name, value in ids.items()},
+        f"{PURCHASED_AT} is missing": F.col(PURCHASED_AT).isNull(),
+        **{f"{name} is not a time": F.col(name).isNotNull() & t.isNull() for name, t in times.items()},
+    }
+    derived = {
+        "order_hour": F.hour(PURCHASED_AT),
+        "order_day_of_week": F.date_format(F.to_date(PURCHASED_AT), "EEEE"),
+    }
+    checked = with_reject_reason(SHOP_ORDERS.parse(messages), faults)
+    return checked.withColumns({**ids, **times}).withColumns(derived)
+
+
+@consumes(SHOP_ORDERS, in_order=True)
+def shop_orders(messages: DataFrame, streams: Streams) -> Result:
+    """Upsert valid orders into the table ``shop_orders``, and set invalid messages aside."""
+    checked = checked_shop_orders(messages)
+    columns = [*SHOP_ORDER_KEYS, "order_status", *LATER_ORDER_TIMES, "order_hour", "order_day_of_week"]
+    table = streams.workspace.table("shop_orders", SHOP_ORDER_KEYS)
+    table.create(checked.select(*columns).schema)
+
+    def upsert(orders: DataFrame, run: Run) -> None:
+        table.merge(last_per_key(orders, table.keys, ARRIVAL_ORDER).select(*columns), run)
+
+    store_valid(streams, "shop_orders", checked, upsert)
+    return table.read
+
+
+def inventory_state_stream(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+) -> DataFrame:
+    """Apply product added and removed events, in arrival order, to a keyed inventory table.
+
+    Quantities replace each other and are not added up. Returns the table.
+    """
+    return inventory_state.backfill(spark, data_dir, workspace)
+
+
+def truck_trips_insert_once(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+) -> DataFrame:
+    """Validate streamed truck trips and store each booking only the first time it is seen.
+
+    Text that is missing becomes 'unknown value'. Returns the table.
+    """
+    return truck_trips.backfill(spark, data_dir, workspace)
+
+
+def truck_trips_per_provider(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+) -> DataFrame:
+    """Bring the stored trips up to date, and count them per GPS provider."""
+    trips = truck_trips.backfill(spark, data_dir, workspace)
+    return trips.groupBy("gps_provider").agg(F.count("*").alias("trips"))
+
+
+def shop_orders_keyed_store(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+) -> DataFrame:
+    """Validate streamed shop orders, type their times, add hour and weekday, and upsert them.
+
+    The key is customer, order and purchase time, and the last valid message wins. Ids must be
+    UUIDs, in any case and with or without hyphens. Returns the table.
+    """
+    return shop_orders.backfill(spark, data_dir, workspace)

@@ -1,0 +1,100 @@
+"""Product updates and Avro-encoded purchases."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from millrace.session import run_together
+from millrace.sources.avro_records import parse_avro
+from millrace.sources.fields import BIGINT, EPOCH_MILLIS, FLOAT, TEXT
+from millrace.sources.files import BatchFolder
+from millrace.sources.topics import Topic
+from millrace.streaming.jobs import StreamJob, consumes
+from millrace.streaming.runner import Result, Streams
+from millrace.workspace import Workspace
+
+PRODUCTS = Topic(
+    "products",
+    {"id": BIGINT, "name": TEXT, "category": TEXT, "price": FLOAT, "last_updated": EPOCH_MILLIS},
+)
+HALF_PRICE_CATEGORY = "category a"
+
+PURCHASES = Topic("purchases")
+PURCHASE_SCHEMA = {
+    "type": "record",
+    "name": "Purchase",
+    "fields": [
+        {"name": "invoice", "type": "string"},
+        {"name": "stock_code", "type": "string"},
+        {"name": "description", "type": ["null", "string"]},
+        {"name": "quantity", "type": "int"},
+        {"name": "invoice_date", "type": "string"},
+        {"name": "price", "type": "double"},
+        {"name": "customer_id", "type": "long"},
+        {"name": "country", "type": "string"},
+    ],
+}
+
+
+def with_price_rule(products: DataFrame) -> DataFrame:
+    """Lower-case the category, and halve the price in one of them: to cents, ties to even."""
+    category, price = F.lower("category"), F.col("price").cast("double")
+    # Fifty times a 32-bit float is exact in a double, so this rounds the true value only once.
+    halved = F.rint(price * 50) / 100
+    ruled = F.when(category == HALF_PRICE_CATEGORY, halved).otherwise(price)
+    return products.withColumns({"category": category, "price": ruled})
+
+
+@consumes(PRODUCTS)
+def product_prices(messages: DataFrame, streams: Streams) -> Result:
+    """Append the updated products to the output ``products`` as JSON lines."""
+    products = with_price_rule(PRODUCTS.records(messages).drop("arrived_at"))
+    return streams.append("products", products, "json")
+
+
+def avro_decoding(topic: Topic, schema: dict, schema_id: int) -> StreamJob:
+    """The job that decodes a topic into the output of its name, and the rest into ``_rejected``.
+
+    A message is a zero byte, ``schema_id`` in four bytes, and one record of the Avro ``schema``.
+    """
+    prefix = b"\0" + schema_id.to_bytes(4, "big")
+
+    def decode(messages: DataFrame, streams: Streams) -> Result:
+        spark, workspace = messages.sparkSession, streams.workspace
+        records = BatchFolder(spark, workspace.output(topic.name))
+        rejects = BatchFolder(spark, workspace.output(f"{topic.name}_rejected"))
+        own = topic.messages(messages).select("message_id", "avro_payload")
+        parsed = parse_avro(own, "avro_payload", schema, prefix)
+
+        def decoded(rows: DataFrame) -> DataFrame:
+            return rows.where("record IS NOT NULL").select("message_id", "record.*")
+
+        def store(batch: DataFrame, batch_id: int) -> None:
+            run_together(
+                spark,
+                lambda: records.add(decoded(batch), batch_id),
+                lambda: rejects.add(batch.where("record IS NULL").drop("record"), batch_id),
+            )
+
+        streams.for_each_batch(topic.name, parsed, store, reused=True)
+        return lambda: records.read(decoded(parsed).schema)
+
+    return StreamJob(decode, [topic])
+
+
+def product_price_rule_stream(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+) -> DataFrame:
+    """Normalise the category of product updates, halve the price in one, and append them as JSON."""
+    return product_prices.backfill(spark, data_dir, workspace)
+
+
+def avro_purchases_decode(
+    spark: SparkSession,
+    data_dir: str,
+    workspace: Workspace | None = None,
+    *,
+    schema: dict = PURCHASE_SCHEMA,
+    schema_id: int = 1,
+) -> DataFrame:
+    """Decode a stream of schema-prefixed Avro purchases into columns, setting broken ones aside."""
+    return avro_decoding(PURCHASES, schema, schema_id).backfill(spark, data_dir, workspace)
