@@ -40,16 +40,18 @@ def with_chunks(rows: DataFrame, groups: Sequence[str], order: Sequence[Column |
     """
     keyed = rows.withColumn("_key", sort_key([sort_key([F.lit(0), *groups]), *order]))
     bounds, count = _boundaries(keyed.select("_key"))
-    key, chunk = F.col("_key"), F.col(CHUNK)
 
     # A binary search for the number of boundaries at or below the key.
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(bounds, passed + step - 1) <= key, passed + step).otherwise(passed)
-
-    steps = F.lit([1 << bit for bit in reversed(range(max(1, count.bit_length())))])
-    keyed = keyed.withColumn(CHUNK, F.aggregate(steps, F.lit(0), advance))
-    below, above = (F.get(bounds, at)["k0"].eqNullSafe(key["k0"]) for at in (chunk - 1, chunk))
-    return keyed.withColumn(IS_CUT, below | above).drop("_key")
+    keyed = keyed.withColumns({"_bounds": bounds, CHUNK: F.lit(0)})
+    for bit in reversed(range(count.bit_length())):
+        further = f"{CHUNK} + {1 << bit}"
+        step = F.expr(f"IF(get(_bounds, {further} - 1) <= _key, {further}, {CHUNK})")
+        keyed = keyed.withColumn(CHUNK, step)
+
+    # Passing through a generator keeps the optimizer from copying the search into each filter.
+    is_cut = f"get(_bounds, {CHUNK} - 1).k0 <=> _key.k0 OR get(_bounds, {CHUNK}).k0 <=> _key.k0"
+    found = F.expr(f"inline(array(struct({CHUNK}, {is_cut} AS {IS_CUT})))")
+    return keyed.select(*rows.columns, found)
 
 
 def _boundaries(keys: DataFrame) -> tuple[Column, int]:

@@ -4,28 +4,26 @@ These are aggregations rather than windows, so each task reduces its own rows be
 and a hot key sends one row per task.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.functions.sql_text import quote_name
+
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's greatest row by the ``order`` columns, null lowest. Null keys are equal."""
-    return _pick(F.max_by, rows, keys, order)
+    return _pick("max_by", rows, keys, order)
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's least row by the ``order`` columns, null lowest. Null keys are equal."""
-    return _pick(F.min_by, rows, keys, order)
-
-
-def _pick(
-    choose: Callable[[Column, Column], Column],
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-) -> DataFrame:
-    values = F.struct(*(name for name in rows.columns if name not in keys))
-    chosen = rows.groupBy(*keys).agg(choose(values, F.struct(*order)).alias("_chosen"))
-    return chosen.select(*keys, "_chosen.*").select(*rows.columns)
+    return _pick("min_by", rows, keys, order)
+
+
+def _pick(choose: str, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    values = ", ".join(quote_name(name) for name in rows.columns if name not in keys)
+    ranking = ", ".join(map(quote_name, order))
+    chosen = rows.groupBy(*keys).agg(F.expr(f"{choose}(struct({values}), struct({ranking})) AS _row"))
+    return chosen.selectExpr(*(("" if c in keys else "_row.") + quote_name(c) for c in rows.columns))

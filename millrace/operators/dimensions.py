@@ -1,6 +1,7 @@
 """Slowly changing dimensions, surrogate keys and calendars.
 
-The history functions return only the rows that a delivery adds or alters, ready to be merged.
+The history functions return only the rows that deliveries add or alter, ready to be merged. They
+take one day's delivery or many at once; a key's window holds at most one row per day.
 """
 
 from collections.abc import Sequence
@@ -10,71 +11,67 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.times import date_key
-from millrace.session import shuffle_partitions
+from millrace.operators.windows import with_position
+from millrace.session import materialize
 
 OPEN_END = date(9999, 12, 31)
 
 
 def with_surrogate_keys(
-    rows: DataFrame, natural_key: Sequence[str], name: str, above: Column | int = 0
+    rows: DataFrame, order: Sequence[str], name: str, dimension: DataFrame
 ) -> DataFrame:
-    """Give rows with distinct natural keys distinct numbers greater than ``above``.
+    """Number new members in the given order, going on from the dimension's greatest key.
 
-    Rows are numbered within hash buckets whose numbers interleave. That leaves a few gaps, but it
-    needs no global sort and gives the same keys when a task is run again.
+    The rows are read several times, so costly ones are worth materializing.
     """
-    buckets = 4 * shuffle_partitions(rows.sparkSession)
-    bucketed = rows.withColumn("_bucket", F.pmod(F.xxhash64(*natural_key), F.lit(buckets)))
-    place = F.row_number().over(Window.partitionBy("_bucket").orderBy(*natural_key)).cast("bigint")
-    key = (place - 1) * buckets + F.col("_bucket") + 1 + above
-    return bucketed.withColumn(name, key).drop("_bucket")
+    greatest = dimension.agg(F.max(name)).first()[0] or 0
+    return with_position(rows, order, name).withColumn(name, F.col(name) + greatest)
 
 
-def greatest_key(dimension: DataFrame, name: str) -> Column:
-    """The greatest surrogate key in use, or 0."""
-    return F.coalesce(dimension.agg(F.max(name)).scalar(), F.lit(0))
-
-
-def close_and_append(history: DataFrame, delivery: DataFrame, key: str) -> DataFrame:
+def close_and_append(history: DataFrame, deliveries: DataFrame, key: str, day: str) -> DataFrame:
     """Keep every delivered row, changed or not, and end its key's open rows where it starts.
 
-    Rows have ``valid_from`` and ``valid_to``, and are open until ``OPEN_END``. The delivery has
-    one row per key.
+    Rows have ``valid_from`` and ``valid_to``, and are open until ``OPEN_END``. There is one row per
+    key and ``day``, and the deliveries are later than the history.
     """
-    ends = delivery.select(key, F.col("valid_from").alias("valid_to"))
-    closed = history.where(F.col("valid_to") == OPEN_END).drop("valid_to").join(ends, key)
-    return delivery.unionByName(closed)
+    is_open = F.col("valid_to") == OPEN_END
+    affected = history.where(is_open).join(deliveries, key, "left_semi")
+    later = Window.partitionBy(key).orderBy(F.desc(day)).rowsBetween(Window.unboundedPreceding, -1)
+    # A null start ends a row too, so starts are wrapped to tell it from there being none.
+    start = F.when(~F.col("valid_from").eqNullSafe(OPEN_END), F.struct("valid_from"))
+    end = F.last(start, ignorenulls=True).over(later)
+    valid_to = F.when(is_open & end.isNotNull(), end["valid_from"]).otherwise(F.col("valid_to"))
+    return deliveries.unionByName(affected).withColumn("valid_to", valid_to)
 
 
 def version_on_change(
-    history: DataFrame, delivery: DataFrame, key: str, surrogate: str, day: date
+    history: DataFrame, deliveries: DataFrame, key: str, surrogate: str
 ) -> DataFrame:
-    """Open a version for each key that is new or differs from its current one, and close that.
+    """Open a version wherever a key is new or differs from its previous row, and close that one.
 
-    The delivery has one row per key, and all its other columns are tracked; null equals only null.
-    Versions have ``effective_date``, ``end_date``, ``is_current`` and the ``surrogate`` key.
+    The deliveries are later than the history and have one row per key and ``effective_date``. All
+    their other columns are tracked, and null equals only null. Versions also have ``end_date``,
+    ``is_current`` and the ``surrogate`` key.
     """
-    tracked = [name for name in delivery.columns if name != key]
-    current = history.where("is_current").select(key, F.struct(*history.columns).alias("_old"))
-    old = F.col("_old")
-    same = F.struct(*tracked).eqNullSafe(F.struct(*(old[name].alias(name) for name in tracked)))
-    changed = delivery.join(current, key, "left").where(old.isNull() | ~same)
-    opened = with_surrogate_keys(changed, [key], surrogate, greatest_key(history, surrogate))
-    opened = opened.withColumns(
-        {
-            "effective_date": F.lit(day),
-            "end_date": F.lit(None).cast("date"),
-            "is_current": F.lit(True),
-        }
+    tracked = F.struct(*deliveries.drop(key, "effective_date").columns)
+    current = history.where("is_current").join(deliveries, key, "left_semi")
+    timeline = Window.partitionBy(key).orderBy("effective_date")
+    versions = materialize(
+        current.unionByName(deliveries, allowMissingColumns=True)
+        .withColumn("_repeats", F.lag(tracked).over(timeline).eqNullSafe(tracked))
+        .where("NOT _repeats")
+        .withColumn("end_date", F.lead("effective_date").over(timeline))
+        .withColumn("is_current", F.col("end_date").isNull())
+        .select(*history.columns)
     )
-    closed = old.withField("end_date", F.lit(day)).withField("is_current", F.lit(False))
-    return opened.select(F.inline(F.array_compact(F.array(F.struct(*history.columns), closed))))
+    is_new = F.col(surrogate).isNull()
+    opened = with_surrogate_keys(versions.where(is_new), ["effective_date", key], surrogate, history)
+    return opened.unionByName(versions.where(~is_new & ~F.col("is_current")))
 
 
-def versions_on(history: DataFrame, day: date) -> DataFrame:
-    """The rows of a ``version_on_change`` history that were current on ``day``."""
-    not_ended = F.col("end_date").isNull() | (F.col("end_date") > day)
-    return history.where((F.col("effective_date") <= day) & not_ended)
+def was_current_on(day: Column) -> Column:
+    """Whether a row of a ``version_on_change`` history was the current one on ``day``."""
+    return (F.col("effective_date") <= day) & (F.col("is_current") | (F.col("end_date") > day))
 
 
 def calendar(rows: DataFrame, dates: Sequence[str]) -> DataFrame:

@@ -7,28 +7,21 @@ from millrace.functions.numbers import MONEY, sum_or_zero
 from millrace.functions.times import moment, utc_now
 from millrace.operators.changes import as_inserts_and_deletes
 from millrace.operators.dedup import last_per_key
+from millrace.operators.merge import DELETED
 from millrace.sources.change_feed import ChangeFeed
 from millrace.sources.tables import deliveries, read_table
-from millrace.sources.versioned import Run
 from millrace.workspace import Workspace
 
 VALUES = ["customer_id", "movie_id", "booking_date", "status", "ticket_count", "ticket_price"]
 
 
-def final_writes(writes: DataFrame) -> DataFrame:
-    """The last write of each booking, which may be a delete. Writes without an id are ignored."""
-    identified = writes.where("booking_id IS NOT NULL")
-    last = last_per_key(identified, ["booking_id"], ["batch_no", "write_id"])
-    return last.select("booking_id", *VALUES, "is_delete")
-
-
 def capture_booking_changes(workspace: Workspace, writes: DataFrame) -> ChangeFeed:
     """Apply each new batch to the booking table, and add its net changes to the event table."""
     bookings = workspace.table("ticket_bookings", ["booking_id"])
     bookings.create(writes.select("booking_id", *VALUES).schema)
-    for batch_no in deliveries(writes, "batch_no"):
-        batch = final_writes(writes.where(F.col("batch_no") == batch_no))
-        bookings.merge(batch, Run("batches", batch_no), deleted="is_delete", version=batch_no)
+    identified = writes.where("booking_id IS NOT NULL").withColumnRenamed("is_delete", DELETED)
+    batches = last_per_key(identified, ["batch_no", "booking_id"], ["write_id"])
+    bookings.merge_batches(batches.drop("write_id"), "batch_no", deliveries(writes, "batch_no"))
     folder = workspace.path("changes", "ticket_bookings")
     events = ChangeFeed(bookings, folder, net=True, reshape=as_inserts_and_deletes)
     events.capture()

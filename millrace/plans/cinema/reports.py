@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.numbers import MONEY, first_label, money_sum, sum_or_zero
 from millrace.functions.times import moment
-from millrace.plans.cinema.changes import final_writes
+from millrace.operators.dedup import last_per_key
 from millrace.sources.tables import read_table
 from millrace.workspace import Workspace
 
@@ -16,9 +16,10 @@ EVERY_STATUS = "All"
 
 def current_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bookings whose last write isn't a delete, with their ``total_price``."""
-    bookings = final_writes(read_table(spark, data_dir, "ticket_bookings")).where("NOT is_delete")
+    writes = read_table(spark, data_dir, "ticket_bookings").where("booking_id IS NOT NULL")
+    bookings = last_per_key(writes, ["booking_id"], ["batch_no", "write_id"]).where("NOT is_delete")
     total_price = (F.col("ticket_count") * F.col("ticket_price")).cast(MONEY)
-    return bookings.drop("is_delete").withColumn("total_price", total_price)
+    return bookings.drop("write_id", "batch_no", "is_delete").withColumn("total_price", total_price)
 
 
 def ticket_dashboard(

@@ -7,8 +7,8 @@ from millrace.functions.numbers import first_label
 from millrace.operators.dedup import last_per_key
 from millrace.operators.quality import count_violations, not_null
 from millrace.operators.ranking import top_rows
-from millrace.sources.landing import LandingFolder, load_name
 from millrace.sources.tables import read_table
+from millrace.sources.versioned import Run
 from millrace.workspace import Workspace
 
 # The lowest age of each band. The labels are as the report has always had them, one year off.
@@ -49,17 +49,18 @@ def diagnosis_gender_ratio(
     """
     workspace = workspace or Workspace.fresh(spark)
     admissions = read_table(spark, data_dir, "patient_admissions").select(
-        "patient_id", "gender", "diagnosis_code"
+        "file_date", "patient_id", "gender", "diagnosis_code"
     )
-    landing = LandingFolder(spark, workspace.path("landing", "admissions"))
-    landing.deliver(admissions.withColumn("file_name", F.lit("admissions")), "parquet", "backfill")
+    landing = workspace.landing("admissions")
+    landing.deliver(admissions.withColumn("file_name", F.lit("admissions")), "parquet")
 
     ratios = workspace.table("diagnosis_gender_ratio", ["diagnosis_code"])
     ratios.create(gender_ratios(admissions).schema)
-    if files := landing.waiting():
-        reader = spark.read.schema(admissions.schema).option("recursiveFileLookup", True)
-        ratios.overwrite(gender_ratios(reader.parquet(*files)))
-        landing.archive(files, load_name(files))
+
+    def publish(files: list[str], run: Run) -> None:
+        ratios.overwrite(gender_ratios(spark.read.parquet(*files, recursiveFileLookup=True)), run)
+
+    landing.load_arrivals(publish)
     return ratios.read()
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from millrace.sources.feeds import Feed, archived_lines
 from millrace.sources.fields import DATE, INT, TEXT
-from millrace.sources.landing import LandingFolder, load_name, read_files
+from millrace.sources.landing import read_files
 from millrace.sources.statements import alter
 from millrace.sources.versioned import Run, VersionedTable
 from millrace.workspace import Workspace
@@ -31,16 +31,11 @@ GROWN_CLINICAL = replace(CLINICAL, layout={**CLINICAL.layout, **LATER_FIELDS})
 
 
 def load_oncology_files(
-    workspace: Workspace, files: Sequence[str], feed: Feed = CLINICAL
-) -> VersionedTable:
-    """Append the cancer diagnoses in newly arrived files to the patient table, once."""
-    patients = workspace.table("oncology_patients")
-    patients.create(feed.schema)
-    if files:
-        records = read_files(workspace.spark, files, feed)
-        cancers = records.where(F.col("disease").rlike(r"(?i)cancer\z"))
-        patients.append(cancers, Run(load_name(files)))
-    return patients
+    patients: VersionedTable, files: Sequence[str], run: Run | None = None, feed: Feed = CLINICAL
+) -> None:
+    """Append the cancer diagnoses in newly arrived files to the patient table."""
+    records = read_files(patients.spark, files, feed)
+    patients.append(records.where(F.col("disease").rlike(r"(?i)cancer\z")), run)
 
 
 def oncology_records_load(
@@ -52,11 +47,11 @@ def oncology_records_load(
     """
     workspace = workspace or Workspace.fresh(spark)
     feed = CLINICAL.numbered()
-    landing = LandingFolder(spark, workspace.path("landing", feed.name))
+    patients = workspace.table("oncology_patients")
+    patients.create(feed.schema)
+    landing = workspace.landing(feed.name)
     landing.restore(archived_lines(spark, data_dir, feed.name), feed)
-    files = landing.waiting()
-    patients = load_oncology_files(workspace, files, feed)
-    landing.archive(files, load_name(files))
+    landing.load_arrivals(lambda files, run: load_oncology_files(patients, files, run, feed))
     return patients.read()
 
 

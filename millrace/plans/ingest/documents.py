@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.sources.catalog import Database, quote_name
+from millrace.functions.sql_text import quote_name
+from millrace.sources.catalog import Database
 from millrace.sources.feeds import Feed, archived_lines
 from millrace.sources.fields import DATE, DOUBLE, INT, ISO_TIME, TEXT
 from millrace.sources.json_records import json_view_query
-from millrace.sources.landing import LandingFolder
 from millrace.workspace import Workspace
 
 _POINT = {"latitude": DOUBLE, "longitude": DOUBLE}
@@ -58,7 +58,7 @@ def ride_files_table(
     """
     workspace = workspace or Workspace.fresh(spark)
     feed = RIDES.numbered()
-    landing = LandingFolder(spark, workspace.path("landing", feed.name))
+    landing = workspace.landing(feed.name)
     landing.restore(archived_lines(spark, data_dir, feed.name), feed)
     coordinates = [
         F.col(f"{end}_location.{axis}").alias(f"{end}_{axis}")

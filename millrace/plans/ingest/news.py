@@ -40,7 +40,7 @@ def load_articles(workspace: Workspace, fetched: DataFrame) -> DataFrame:
         F.coalesce(before_last(F.col("content"), "."), F.lit("")).alias("content"),
         date_key("file_date").alias("day"),
     )
-    stage.add_all(articles.where(~F.col("day").isin(stage.numbers())))
+    stage.add_all(articles)
     table = workspace.table("news_articles")
     copy_into(table, stage)
     table.create(articles.drop("day").schema)

@@ -65,7 +65,7 @@ def order_files_auto_ingest(
     a filled field doesn't fit its type.
     """
     streams = Streams.catching_up(workspace or Workspace.fresh(spark))
-    landing = LandingFolder(spark, streams.workspace.path("landing", DAILY_ORDERS.name))
+    landing = streams.workspace.landing(DAILY_ORDERS.name)
     landing.restore(archived_lines(spark, data_dir, DAILY_ORDERS.name), DAILY_ORDERS)
     history = start_order_ingest(landing, streams)
     streams.wait()

@@ -1,14 +1,11 @@
 """Parcel tracking: stage the files that have arrived, archive them, and update the target."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from millrace.sources.feeds import Feed, archived_lines
 from millrace.sources.fields import BIGINT, DATE, TEXT, TIME
-from millrace.sources.files import Journal
-from millrace.sources.landing import LandingFolder, read_files
-from millrace.sources.tables import deliveries
-from millrace.sources.versioned import Run
+from millrace.sources.landing import read_files
+from millrace.sources.versioned import Run, VersionedTable
 from millrace.workspace import Workspace
 
 TRACKING = Feed(
@@ -26,37 +23,22 @@ TRACKING = Feed(
 )
 
 
-class ParcelLoader:
-    """Loads whatever lies in the tracking inbox. Call ``load_arrivals`` when files have arrived.
+def parcel_table(workspace: Workspace, feed: Feed = TRACKING) -> VersionedTable:
+    """The target table, created if it is missing. A parcel may have several rows."""
+    target = workspace.table("parcels", ["tracking_num"], unique=False)
+    target.create(feed.schema)
+    return target
 
-    A load first records which files it takes. Each of its steps can be repeated without harm, so
-    after a stop the next call simply finishes the recorded load before it starts another.
-    """
 
-    def __init__(self, workspace: Workspace, feed: Feed = TRACKING):
-        self.spark = workspace.spark
-        self.feed = feed
-        self.landing = LandingFolder(self.spark, workspace.path("landing", feed.name))
-        self.stage = workspace.table("parcel_stage")
-        self.target = workspace.table("parcels", ["tracking_num"], unique=False)
-        self.target.create(feed.schema)
-        self._loads = Journal(self.spark, f"{self.landing.root}/loads")
+def load_tracking_arrivals(workspace: Workspace, feed: Feed = TRACKING) -> None:
+    """Stage the files in the tracking inbox, replace their parcels' rows, and archive the files."""
+    stage, target = workspace.table("parcel_stage"), parcel_table(workspace, feed)
 
-    def load_arrivals(self) -> None:
-        """Replace the target rows of every parcel in the waiting files with the files' rows."""
-        self._finish_load()
-        if files := self.landing.waiting():
-            self._loads.append({"files": files})
-            self._finish_load()
+    def load(files: list[str], run: Run) -> None:
+        stage.overwrite(read_files(workspace.spark, files, feed), run)
+        target.merge(stage.read(), run)
 
-    def _finish_load(self) -> None:
-        run = Run("loads", len(self._loads))
-        if run.number and not self.target.has_run(run):
-            files = self._loads.latest()["files"]
-            if not self.stage.has_run(run):
-                self.stage.overwrite(read_files(self.spark, files, self.feed), run)
-            self.landing.archive(files, f"load-{run.number}")
-            self.target.merge(self.stage.read(), run)
+    workspace.landing(feed.name).load_arrivals(load)
 
 
 def parcel_tracking_load(
@@ -67,9 +49,8 @@ def parcel_tracking_load(
     A parcel ends up with all records of its latest delivery, whatever their update times say.
     Records without a tracking number replace nothing and all stay. Returns the target table.
     """
-    loader = ParcelLoader(workspace or Workspace.fresh(spark), TRACKING.numbered())
-    lines = archived_lines(spark, data_dir, TRACKING.name)
-    for day in deliveries(lines, "file_date"):
-        loader.landing.restore(lines.where(F.col("file_date") == day), loader.feed, str(day))
-        loader.load_arrivals()
-    return loader.target.read()
+    workspace = workspace or Workspace.fresh(spark)
+    feed = TRACKING.numbered()
+    lines = archived_lines(spark, data_dir, feed.name)
+    workspace.landing(feed.name).restore(lines, feed, lambda: load_tracking_arrivals(workspace, feed))
+    return parcel_table(workspace, feed).read()

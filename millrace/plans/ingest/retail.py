@@ -37,21 +37,22 @@ MERCHANTS = Feed(
         "last_update": ISO_TIME,
     },
 )
+MERCHANT_DAY = ["merchant_id", "file_date"]
 
 
 def enriched_sales(sales: DataFrame, merchants: DataFrame) -> DataFrame:
-    """Sales in the warehouse table's form. An unknown merchant has null details."""
-    details = ["merchant_name", "merchant_category", "merchant_country"]
-    return sales.join(merchants.select("merchant_id", *details), "merchant_id", "left").select(
+    """Sales with their merchant's details of the same day, which are null if there are none."""
+    keys, details = MERCHANT_DAY, ["merchant_name", "merchant_category", "merchant_country"]
+    return sales.join(merchants.select(*keys, *details), keys, "left").select(
         *(name for name in SALES.layout if name != "last_update"),
         *details,
         F.col("file_date").alias("loaded_on"),
     )
 
 
-def _replace_with_day(table: VersionedTable, records: DataFrame, key: str, day: date) -> None:
-    identified = records.where((F.col("file_date") == day) & F.col(key).isNotNull())
-    table.overwrite(last_per_key(identified, [key], ["record_id"]))
+def _restage(table: VersionedTable, records: DataFrame, days: list[date]) -> None:
+    identified = records.where(F.col("file_date").isin(days)).dropna(subset=table.keys)
+    table.overwrite(last_per_key(identified, table.keys, ["file_date", "record_id"]))
 
 
 def retail_sales_merge(
@@ -69,14 +70,15 @@ def retail_sales_merge(
     """
     workspace = workspace or Workspace.fresh(spark)
     sales, merchants = SALES.read(spark, data_dir), MERCHANTS.read(spark, data_dir)
-    stage, merchant_table = workspace.table("retail_sales_stage"), workspace.table("merchants")
+    stage = workspace.table("retail_sales_stage", ["sale_id"])
+    merchant_table = workspace.table("merchants", MERCHANT_DAY)
     target = workspace.table("retail_sales", ["sale_id"])
     target.create(enriched_sales(sales, merchants).schema)
-    for day in target.days_to_run(SALES.days(spark, data_dir, run_date)):
+    if days := target.missing_days(SALES.days(spark, data_dir, run_date), in_order=True):
         run_together(
             spark,
-            partial(_replace_with_day, stage, sales, "sale_id", day),
-            partial(_replace_with_day, merchant_table, merchants, "merchant_id", day),
+            partial(_restage, stage, sales, days),
+            partial(_restage, merchant_table, merchants, days),
         )
-        target.merge(enriched_sales(stage.read(), merchant_table.read()), Run.of_day(day))
+        target.merge(enriched_sales(stage.read(), merchant_table.read()), *map(Run.of_day, days))
     return target.read()

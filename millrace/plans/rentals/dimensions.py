@@ -7,12 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millrace.operators.dedup import last_per_key
-from millrace.operators.dimensions import (
-    calendar,
-    greatest_key,
-    version_on_change,
-    with_surrogate_keys,
-)
+from millrace.operators.dimensions import calendar, version_on_change, with_surrogate_keys
 from millrace.operators.joins import null_safe_join
 from millrace.plans.rentals.feeds import RENTALS
 from millrace.sources.tables import deliveries, read_table
@@ -31,12 +26,13 @@ def update_customers(workspace: Workspace, feed: DataFrame, through: date | None
     """Apply the customer files up to ``through``, or all of them, that aren't applied yet."""
     dimension = workspace.table("rental_customers", ["customer_key"])
     dimension.create(StructType.fromDDL(CUSTOMER_SCHEMA))
-    feed = feed.where(F.col("customer_id").isNotNull() & (F.col("file_date") <= (through or date.max)))
-    for day in dimension.days_to_run(deliveries(feed, "file_date")):
-        listed = feed.where(F.col("file_date") == day).select("customer_id", *TRACKED)
-        delivery = last_per_key(listed, ["customer_id"], TRACKED)
-        changes = version_on_change(dimension.read(), delivery, "customer_id", "customer_key", day)
-        dimension.merge(changes, Run.of_day(day))
+    due = [day for day in deliveries(feed, "file_date") if through is None or day <= through]
+    if days := dimension.missing_days(due, in_order=True):
+        listed = feed.where(F.col("file_date").isin(days) & F.col("customer_id").isNotNull())
+        dated = listed.select("customer_id", F.col("file_date").alias("effective_date"), *TRACKED)
+        daily = last_per_key(dated, ["customer_id", "effective_date"], TRACKED)
+        changes = version_on_change(dimension.read(), daily, "customer_id", "customer_key")
+        dimension.merge(changes, *map(Run.of_day, days))
     return dimension
 
 
@@ -52,8 +48,9 @@ def extend_dimension(
     members = records.groupBy(*attributes).agg(F.min(natural_id).alias(natural_id))
     table.create(StructType(list(members.schema)).add(surrogate, "long"))
     stored = table.read()
-    new = null_safe_join(members, stored.select(*attributes), attributes, "left_anti")
-    table.append(with_surrogate_keys(new, attributes, surrogate, greatest_key(stored, surrogate)))
+    new = materialize(null_safe_join(members, stored.select(*attributes), attributes, "left_anti"))
+    if not new.isEmpty():
+        table.append(with_surrogate_keys(new, attributes, surrogate, stored))
     return table.read()
 
 

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from millrace.functions.numbers import MONEY
 from millrace.functions.times import date_key
-from millrace.operators.dimensions import versions_on
+from millrace.operators.dimensions import was_current_on
 from millrace.plans.rentals.dimensions import extend_dimension, update_customers
 from millrace.plans.rentals.feeds import CARS, LOCATIONS, RENTALS
 from millrace.session import run_together
@@ -45,14 +45,15 @@ class Dimensions:
             F.col("location_key").alias(f"{role}_location_key"),
         )
 
-    def with_keys(self, rentals: DataFrame, day: date) -> DataFrame:
-        """Add surrogate keys as of ``day``. Rentals of unknown cars are dropped."""
-        customers = versions_on(self.customers, day).select("customer_id", "customer_key")
+    def with_keys(self, rentals: DataFrame) -> DataFrame:
+        """Add surrogate keys as of each rental's delivery. Rentals of unknown cars are dropped."""
+        versions = self.customers.withColumnRenamed("customer_id", "listed_id")
+        held = (F.col("customer_id") == F.col("listed_id")) & was_current_on(F.col("file_date"))
         return (
             rentals.join(self.cars, ["make", "model", "year"])
             .join(self._location("pickup"), "pickup_location", "left")
             .join(self._location("dropoff"), "dropoff_location", "left")
-            .join(customers, "customer_id", "left")
+            .join(versions, held, "left")
         )
 
     def with_natural_ids(self, facts: DataFrame) -> DataFrame:
@@ -111,7 +112,7 @@ def rental_fact_load(
 ) -> DataFrame:
     """Validate a day's rentals, derive their measures and append them to the star schema's fact.
 
-    Runs for ``run_date``, or for every delivered day; a day is appended only once. The stored fact
+    Runs for ``run_date``, or catches up on all days; none is appended twice. The stored fact
     holds surrogate keys, the customer's from the version that was current on the day of delivery.
     Returns the fact with those keys turned back into natural ids.
     """
@@ -121,9 +122,9 @@ def rental_fact_load(
     schema = StructType.fromDDL(f"{KEYS_SCHEMA}, {MEASURES_SCHEMA}")
     fact = workspace.table("rental_fact")
     fact.create(schema)
-    for day in RENTALS.days(spark, data_dir, run_date):
-        keyed = dimensions.with_keys(rentals.where(F.col("file_date") == day), day)
-        fact.append(keyed.select(*schema.names), Run.of_day(day))
+    if days := fact.missing_days(RENTALS.days(spark, data_dir, run_date)):
+        keyed = dimensions.with_keys(rentals.where(F.col("file_date").isin(days)))
+        fact.append(keyed.select(*schema.names), *map(Run.of_day, days))
     return dimensions.with_natural_ids(fact.read()).select(
         "record_id",
         "rental_id",

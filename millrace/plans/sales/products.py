@@ -7,7 +7,8 @@ from millrace.functions.numbers import MONEY, first_label, money, money_sum, sum
 from millrace.operators.dedup import last_per_key
 from millrace.operators.ranking import top_rows
 from millrace.operators.subqueries import compare_all
-from millrace.sources.catalog import Database, quote_name
+from millrace.functions.sql_text import quote_name
+from millrace.sources.catalog import Database
 from millrace.sources.exports import export, read_export
 from millrace.sources.tables import read_table, read_tables
 from millrace.workspace import Workspace

@@ -18,12 +18,18 @@ FACT_KEYS = ["booking_type", "customer_id"]
 
 
 def booking_totals(bookings: DataFrame, customers: DataFrame) -> DataFrame:
-    """Discounted amount and quantity per booking type and listed customer."""
-    totals = bookings.where("quantity > 0").groupBy(*FACT_KEYS).agg(
-        F.sum(F.col("amount") - F.col("discount")).alias("total_amount_sum"),
-        F.sum("quantity").alias("total_quantity_sum"),
+    """Discounted amount and quantity per day, booking type and customer listed on that day."""
+    sums = {
+        "total_amount_sum": F.sum(F.col("amount") - F.col("discount")),
+        "total_quantity_sum": F.sum("quantity"),
+    }
+    return (
+        bookings.where("quantity > 0")
+        .groupBy("file_date", *FACT_KEYS)
+        .agg(*(total.alias(name) for name, total in sums.items()))
+        .join(customers, ["file_date", "customer_id"], "left_semi")
+        .select(*FACT_KEYS, *sums)
     )
-    return totals.join(customers, "customer_id", "left_semi").select(*totals.columns)
 
 
 def travel_booking_fact(
@@ -41,13 +47,13 @@ def travel_booking_fact(
     """
     workspace = workspace or Workspace.fresh(spark)
     bookings, customers = read_tables(spark, data_dir, "travel_bookings", "customer_feed")
-    days = accepted_dates(bookings, customers, arrival_date)
+    accepted = accepted_dates(bookings, customers, arrival_date)
     fact = workspace.table("booking_fact")
     fact.create(booking_totals(bookings, customers).schema)
-    for day in days:
-        of_day = F.col("file_date") == day
-        totals = booking_totals(bookings.where(of_day), customers.where(of_day))
-        fact.overwrite(add_totals(fact.read(), totals, FACT_KEYS), Run.of_day(day))
+    if days := fact.missing_days(accepted):
+        is_due = F.col("file_date").isin(days)
+        totals = booking_totals(bookings.where(is_due), customers.where(is_due))
+        fact.overwrite(add_totals(fact.read(), totals, FACT_KEYS), *map(Run.of_day, days))
     return fact.read()
 
 
@@ -65,14 +71,14 @@ def travel_customer_history(
     """
     workspace = workspace or Workspace.fresh(spark)
     bookings, feed = read_tables(spark, data_dir, "travel_bookings", "customer_feed")
-    days = accepted_dates(bookings, feed, arrival_date)
+    accepted = accepted_dates(bookings, feed, arrival_date)
     keys = ["customer_id", "file_date"]
     customers = feed.where("customer_id IS NOT NULL").select(*keys, *feed.drop(*keys).columns)
     history = workspace.table("customer_history", keys)
     history.create(customers.schema)
-    for day in history.days_to_run(days):
-        delivery = customers.where(F.col("file_date") == day)
-        history.merge(close_and_append(history.read(), delivery, "customer_id"), Run.of_day(day))
+    if days := history.missing_days(accepted, in_order=True):
+        delivered = customers.where(F.col("file_date").isin(days))
+        history.merge(close_and_append(history.read(), delivered, *keys), *map(Run.of_day, days))
     return history.read()
 
 

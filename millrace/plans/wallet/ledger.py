@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from millrace.operators.dedup import last_per_key
 from millrace.sources.change_feed import ChangeFeed
 from millrace.sources.tables import deliveries, read_table
-from millrace.sources.versioned import Run, VersionedTable
+from millrace.sources.versioned import VersionedTable
 from millrace.workspace import Workspace
 
 VALUES = [
@@ -34,13 +34,9 @@ def merge_payments(
     """Merge each batch that isn't in the payment table yet, as the version of its number."""
     payments = workspace.table("payments", ["transaction_id"])
     payments.create(writes.select("transaction_id", *VALUES).schema)
-    for batch_no in deliveries(writes, "batch_no"):
-        payments.merge(
-            final_writes(writes.where(F.col("batch_no") == batch_no)),
-            Run("batches", batch_no),
-            version=batch_no,
-            committed_at=commit_time(batch_no) if commit_time else None,
-        )
+    identified = writes.where("transaction_id IS NOT NULL")
+    batches = last_per_key(identified, ["batch_no", "transaction_id"], ["write_id"]).drop("write_id")
+    payments.merge_batches(batches, "batch_no", deliveries(writes, "batch_no"), commit_time)
     return payments
 
 

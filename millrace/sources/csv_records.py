@@ -7,7 +7,7 @@ number of fields once columns are pruned; here both make a record malformed.
 
 from pyspark.sql import DataFrame
 
-from millrace.sources.catalog import quote_name
+from millrace.functions.sql_text import quote_name
 from millrace.sources.fields import WELL_FORMED, Layout
 
 WELL_TYPED = "well_typed"

@@ -9,7 +9,7 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from operator import attrgetter
 
-from millrace.sources.catalog import quote_name
+from millrace.functions.sql_text import quote_name
 
 _DAY = r"(?!0000)\d{4}-\d\d-\d\d"
 _CLOCK = r"\d\d:\d\d:\d\d"

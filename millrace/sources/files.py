@@ -29,6 +29,11 @@ class Files:
         system, target = self._open(path)
         return system.exists(target)
 
+    def is_folder(self, path: str) -> bool:
+        """Whether what lies at ``path`` is a folder."""
+        system, target = self._open(path)
+        return system.getFileStatus(target).isDirectory()
+
     def make_folder(self, path: str) -> None:
         """Create a folder and its parents, unless they exist."""
         system, target = self._open(path)
@@ -141,11 +146,12 @@ class BatchFolder:
             rows.write.parquet(draft)
             self._files.move(draft, self.location(number))
 
-    def add_all(self, rows: DataFrame) -> None:
+    def add_all(self, rows: DataFrame, file_format: str = "parquet", *subfolders: str) -> None:
         """Store rows that carry their batch numbers in one pass, and reveal them in order."""
         draft = BatchFolder(self.spark, self._draft(), self.column)
-        rows.write.partitionBy(self.column).parquet(draft.path)
-        for number in sorted(set(draft.numbers()) - set(self.numbers())):
+        new = rows.where(~rows[self.column].isin(self.numbers()))
+        new.write.save(draft.path, file_format, partitionBy=[self.column, *subfolders])
+        for number in draft.numbers():
             self._files.move(draft.location(number), self.location(number))
 
     def read(self, schema: StructType | str) -> DataFrame:

@@ -7,7 +7,7 @@ once, and stays in generated code.
 
 from pyspark.sql import DataFrame
 
-from millrace.sources.catalog import quote_name
+from millrace.functions.sql_text import quote_name
 from millrace.sources.fields import WELL_FORMED, FieldType, Layout, type_sql
 
 # The epoch milliseconds of the years 1 to 9999.

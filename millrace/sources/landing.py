@@ -1,21 +1,23 @@
 """Folders into which files are dropped for a job to load."""
 
-import hashlib
-import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions.times import date_key
 from millrace.sources.feeds import Feed
 from millrace.sources.fields import WELL_FORMED
-from millrace.sources.files import Files
+from millrace.sources.files import BatchFolder, Files, Journal
+from millrace.sources.versioned import Run
+
+Load = Callable[[list[str], Run], object]
 
 
 class LandingFolder:
     """An inbox of files that wait to be loaded, and an archive of those that have been.
 
-    An entry of the inbox is a file, or a folder ``file_name=<name>`` that holds one file in parts.
+    An entry of the inbox is a file, or a folder ``parts=<day>-<name>`` that holds a file in parts.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -24,34 +26,61 @@ class LandingFolder:
         self.inbox = f"{root}/inbox"
         self._files = Files(spark)
         self._files.make_folder(self.inbox)
+        self._prepared = BatchFolder(spark, f"{root}/prepared", "day")
+        self._loads = Journal(spark, f"{root}/loads")
 
     def waiting(self) -> list[str]:
         """The paths of the entries now in the inbox."""
         return [f"{self.inbox}/{name}" for name in self._files.names(self.inbox)]
 
-    def archive(self, paths: Sequence[str], load: str) -> None:
-        """Move loaded entries to ``archive/<load>``, skipping those that have gone already."""
-        for path in paths:
-            destination = f"{self.root}/archive/{load}/{path.rpartition('/')[2]}"
-            if not self._files.exists(destination):
-                self._files.move(path, destination)
-
-    def deliver(self, rows: DataFrame, file_format: str, delivery: str) -> None:
-        """Drop rows into the inbox as the files named in ``file_name``, once per ``delivery``."""
-        ready = f"{self.root}/deliveries/{delivery}"
-        if not self._files.exists(ready):
-            draft = f"{self.root}/drafts/{uuid.uuid4().hex}"
-            rows.write.partitionBy("file_name").format(file_format).save(draft)
-            self._files.move(draft, ready)
-        for name in self._files.names(ready):
-            self._files.move(f"{ready}/{name}", f"{self.inbox}/{name}")
-
-    def restore(self, lines: DataFrame, feed: Feed, delivery: str = "backfill") -> None:
+    def load_arrivals(self, load: Load) -> None:
+        """Call ``load(paths, run)`` with the waiting entries, and then move them to the archive.
+
+        The entries of a load are recorded first. After a stop the next call finishes that load,
+        under the same ``run``, before it takes on what has arrived since.
+        """
+        self._finish(load)
+        if paths := self.waiting():
+            self._loads.append({"number": len(self._loads), "paths": paths, "loaded": False})
+            self._finish(load)
+
+    def _finish(self, load: Load) -> None:
+        claim = self._loads.latest()
+        if claim is None:
+            return
+        if not claim["loaded"]:
+            load(claim["paths"], Run(self.root, claim["number"]))
+            self._loads.append({**claim, "loaded": True})
+        for path in claim["paths"]:
+            archived = f"{self.root}/archive/load-{claim['number']}/{path.rpartition('/')[2]}"
+            if not self._files.exists(archived):
+                self._files.move(path, archived)
+
+    def deliver(
+        self, rows: DataFrame, file_format: str, on_arrival: Callable[[], None] | None = None
+    ) -> None:
+        """Drop rows into the inbox as the files that ``file_name`` names, day by day.
+
+        A ``file_date`` is delivered only once. ``on_arrival`` is called after each day's files.
+        """
+        dated = rows.withColumn("day", date_key("file_date")).drop("file_date")
+        self._prepared.add_all(dated, file_format, "file_name")
+        for day in self._prepared.numbers():
+            folder = self._prepared.location(day)
+            for entry in self._files.names(folder):
+                name = entry.removeprefix("file_name=")
+                self._files.move(f"{folder}/{entry}", f"{self.inbox}/parts={day}-{name}")
+            if on_arrival:
+                on_arrival()
+
+    def restore(
+        self, lines: DataFrame, feed: Feed, on_arrival: Callable[[], None] | None = None
+    ) -> None:
         """Deliver archived lines again as files, to backfill a job that loads from the inbox.
 
         For a ``numbered`` feed each record gets its archive id, by which it can be traced.
         """
-        self.deliver(lines.select("file_name", _restored_line(feed)), "text", delivery)
+        self.deliver(lines.select("file_date", "file_name", _restored_line(feed)), "text", on_arrival)
 
     def stream(self, feed: Feed) -> DataFrame:
         """Each line of each file that reaches the inbox, once, parsed and with its origin."""
@@ -66,11 +95,6 @@ def read_files(spark: SparkSession, paths: Sequence[str], feed: Feed) -> DataFra
     return records.where(WELL_FORMED).select(*feed.layout)
 
 
-def load_name(paths: Sequence[str]) -> str:
-    """A name for the load of exactly these files, by which a repeated load is recognised."""
-    return "load-" + hashlib.sha256("\n".join(sorted(paths)).encode()).hexdigest()[:16]
-
-
 def delivered_name(file_path: Column) -> Column:
     """The name under which the file at a URI was delivered, whether it is whole or in parts."""
 
@@ -78,7 +102,7 @@ def delivered_name(file_path: Column) -> Column:
         return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
     path = unescape(file_path)
-    folder = F.regexp_extract(path, r"/file_name=([^/]+)/[^/]+\z", 1)
+    folder = F.regexp_extract(path, r"/parts=\d+-([^/]+)/[^/]+\z", 1)
     return F.when(folder != "", unescape(folder)).otherwise(F.substring_index(path, "/", -1))
 
 

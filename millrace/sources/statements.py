@@ -41,7 +41,7 @@ def update(
 def delete(table: VersionedTable, where: Column, run: Run | None = None) -> None:
     """Remove the rows for which ``where`` is true. A row stays if it is unknown."""
     doomed = _matching(table, where).select(*table.keys, F.lit(True).alias(DELETED))
-    table.merge(doomed, run, deleted=DELETED)
+    table.merge(doomed, run)
 
 
 def alter(

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.operators.merge import add_totals
-from millrace.sources.catalog import Database, quote_name
+from millrace.functions.sql_text import quote_name
+from millrace.sources.catalog import Database
 from millrace.sources.versioned import Run, VersionedTable
 
 _WRITER = "source version"

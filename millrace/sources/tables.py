@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from millrace.sources.files import Files
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies: one Parquet file, or a folder of them."""
@@ -22,11 +24,14 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = 64 << 30
 ) -> DataFrame:
     """An input table's files as a stream, read in place and in no particular order."""
-    # A file stream takes a folder or a pattern; braces make a pattern that fits a file as well.
+    path = table_path(data_dir, name)
+    if not Files(spark).is_folder(path):
+        # A file stream takes only a folder or a pattern, and braces make the name a pattern.
+        path = table_path(data_dir, f"{{{name}}}")
     return (
         spark.readStream.schema(read_table(spark, data_dir, name).schema)
         .option("maxBytesPerTrigger", bytes_per_batch)
-        .parquet(table_path(data_dir, f"{{{name}}}"))
+        .parquet(path)
     )
 
 

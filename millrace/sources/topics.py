@@ -92,6 +92,10 @@ class Broker:
             F.col("value").alias("avro_payload"),
         )
 
+    def retained(self, spark: SparkSession, topic: str) -> DataFrame:
+        """The records that the broker holds of a topic now."""
+        return spark.read.format(self.connector).load(subscribe=topic, **self._connection())
+
     def writer(self, messages: DataFrame, topic: str) -> DataStreamWriter:
         """A writer that sends a stream of ``to_messages`` to a topic, at least once."""
         return messages.writeStream.format(self.connector).options(topic=topic, **self._connection())

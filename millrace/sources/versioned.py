@@ -9,18 +9,19 @@ table is rewritten only when those batches have grown to a fair share of it.
 """
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date, datetime
 from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
+from millrace.functions.sql_text import quote_name
 from millrace.functions.times import utc_now
 from millrace.operators.merge import DELETED, apply_changes, newest_changes
-from millrace.sources.files import Files, Journal
+from millrace.sources.files import BatchFolder, Files, Journal
 
 MAX_PENDING_BATCHES = 16
 REWRITE_SHARE = 0.25
@@ -60,9 +61,12 @@ class Snapshot:
     written: list[str] = field(default_factory=list)
     runs: dict[str, int] = field(default_factory=dict)
 
-    def has_run(self, run: Run | None) -> bool:
-        """Whether this version already holds the given write."""
-        return run is not None and run.writer in self.runs and self.runs[run.writer] >= run.number
+    def has_run(self, *runs: Run | None) -> bool:
+        """Whether this version already holds a write, which may stand for several runs."""
+        done = {self.runs.get(writer, number - 1) >= number for writer, number in filter(None, runs)}
+        if len(done) > 1:
+            raise ValueError(f"only some of {runs} have been written")
+        return done == {True}
 
 
 class VersionedTable:
@@ -110,12 +114,12 @@ class VersionedTable:
         """Whether the given write has been committed."""
         return self.snapshot().has_run(run)
 
-    def days_to_run(self, days: Sequence[date]) -> list[date]:
-        """Those of ``days`` not loaded yet, for a table whose days have to be loaded in order."""
+    def missing_days(self, days: Sequence[date], in_order: bool = False) -> list[date]:
+        """Those of ``days`` not loaded yet. With ``in_order``, none may precede a loaded one."""
         last = self.snapshot()
         missing = sorted(day for day in days if not last.has_run(Run.of_day(day)))
         newest = max((writer for writer in last.runs if writer.startswith(_DAY)), default="")
-        if missing and Run.of_day(missing[0]).writer < newest:
+        if in_order and missing and Run.of_day(missing[0]).writer < newest:
             raise ValueError(f"can't load {missing[0]} into {self.root} after {newest}")
         return missing
 
@@ -148,58 +152,74 @@ class VersionedTable:
         if self._journal.latest() is None:
             self._journal.append(asdict(Snapshot(0, schema=schema.toNullable().jsonValue())), 0)
 
-    def overwrite(self, rows: DataFrame, run: Run | None = None) -> None:
+    def overwrite(self, rows: DataFrame, *runs: Run | None) -> None:
         """Replace the table's rows and columns."""
         last = self.snapshot()
-        if not last.has_run(run):
+        if not last.has_run(*runs):
             written = self._write(last, rows)
             schema = rows.schema.toNullable().jsonValue()
             state = replace(last, schema=schema, settled=written, pending=[])
-            self._commit(state, "overwrite", written, [run])
+            self._commit(state, "overwrite", written, runs)
 
     def append(self, rows: DataFrame, *runs: Run | None) -> None:
         """Add rows. Columns match by name, ignoring case; new ones are null in earlier rows."""
         last = self.snapshot()
-        if not any(map(last.has_run, runs)):
+        if not last.has_run(*runs):
             state, rows = _conform(self._settle(last), rows)
             written = self._write(state, rows)
             self._commit(replace(state, settled=state.settled + written), "append", written, runs)
 
-    def overwrite_partitions(self, rows: DataFrame, run: Run | None = None) -> None:
+    def overwrite_partitions(self, rows: DataFrame, *runs: Run | None) -> None:
         """Replace the partitions that ``rows`` fall in, and no others."""
         last = self.snapshot()
-        if not last.has_run(run):
+        if not last.has_run(*runs):
             state, rows = _conform(self._settle(last), rows)
             written = self._write(state, rows)
             replaced = {folder.partition("/")[2] for folder in written}
             kept = [folder for folder in state.settled if folder.partition("/")[2] not in replaced]
             state = replace(state, settled=kept + written)
-            self._commit(state, "overwrite partitions", written, [run])
+            self._commit(state, "overwrite partitions", written, runs)
 
-    def merge(
+    def merge(self, rows: DataFrame, *runs: Run | None) -> None:
+        """Replace the stored rows of each key in ``rows``, and insert those of new keys.
+
+        For a ``unique`` table the caller reduces ``rows`` to one per key. Where they have a column
+        ``DELETED`` that is true, the key is removed instead.
+        """
+        last = self.snapshot()
+        if not last.has_run(*runs):
+            state, rows = _conform(last, rows)
+            self._commit_merge(state, self._write(state, rows), runs)
+
+    def merge_batches(
         self,
         rows: DataFrame,
-        run: Run | None = None,
-        deleted: str | None = None,
-        version: int | None = None,
-        committed_at: datetime | None = None,
+        batch: str,
+        numbers: Sequence[int],
+        commit_time: Callable[[int], datetime] | None = None,
     ) -> None:
-        """Replace the stored rows of each key in ``rows``, and insert those of new keys.
+        """Merge the rows of each number in the column ``batch``, in order, as that version.
 
-        For a ``unique`` table the caller reduces ``rows`` to one per key. Where the column named
-        by ``deleted`` is true, the key is removed instead.
+        Batches up to the current version are skipped. The rest are written in one pass and then
+        committed one by one, so catching up on many batches scans their source only once.
         """
+        last = self.snapshot()
+        numbers = sorted(n for n in numbers if last.version is None or n > last.version)
+        state, new = _conform(last, rows.where(F.col(batch).isin(numbers)), batch)
+        staged = BatchFolder(self.spark, f"{self.root}/staged/{uuid.uuid4().hex}", batch)
+        self._placed(new).write.partitionBy(batch, *self.partition_by).parquet(staged.path)
+        for number in numbers:
+            folder = _new_folder(state)
+            self._files.make_folder(staged.location(number))
+            self._files.move(staged.location(number), self.location(folder))
+            when = commit_time(number) if commit_time else None
+            state = self._commit_merge(state, self._leaves(folder), [], number, when)
+
+    def _commit_merge(self, state: Snapshot, written: list[str], *details) -> Snapshot:
         if not self.keys:
             raise ValueError(f"the table at {self.root} needs keys to be merged into")
-        last = self.snapshot()
-        if last.has_run(run):
-            return
-        if None not in (version, last.version) and version <= last.version:
-            raise ValueError(f"version {version} does not follow version {last.version}")
-        state, rows = _conform(last, rows.withColumnRenamed(deleted, DELETED) if deleted else rows)
-        written = self._write(state, rows)
         state = self._compact(replace(state, pending=state.pending + written))
-        self._commit(state, "merge", written, [run], version, committed_at)
+        return self._commit(state, "merge", written, *details)
 
     def _commit(
         self,
@@ -209,7 +229,7 @@ class VersionedTable:
         runs: Sequence[Run | None],
         version: int | None = None,
         committed_at: datetime | None = None,
-    ) -> None:
+    ) -> Snapshot:
         if version is None:
             version = 0 if state.version is None else state.version + 1
         entry = replace(
@@ -222,6 +242,7 @@ class VersionedTable:
             runs=state.runs | dict(filter(None, runs)),
         )
         self._journal.append(asdict(entry), entry.index)
+        return entry
 
     def _compact(self, state: Snapshot) -> Snapshot:
         if len({folder.partition("/")[0] for folder in state.pending}) <= MAX_PENDING_BATCHES:
@@ -253,18 +274,20 @@ class VersionedTable:
         return changes.drop(_WRITE)
 
     def _write(self, state: Snapshot, rows: DataFrame) -> list[str]:
-        folders = [f"{_WRITE}={state.index + 1:010d}-{uuid.uuid4().hex}"]
-        if self.partition_by:
-            rows = self._rename_partitions(rows, "", _EMPTY_TEXT)
-            rows = rows.hint("rebalance", *self.partition_by)
-        rows.write.partitionBy(*self.partition_by).parquet(self.location(folders[0]))
+        folder = _new_folder(state)
+        self._placed(rows).write.partitionBy(*self.partition_by).parquet(self.location(folder))
+        return self._leaves(folder)
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        if not self.partition_by:
+            return rows
+        return self._rename_partitions(rows, "", _EMPTY_TEXT).hint("rebalance", *self.partition_by)
+
+    def _leaves(self, folder: str) -> list[str]:
+        leaves = [folder]
         for _ in self.partition_by:
-            folders = [
-                f"{folder}/{name}"
-                for folder in folders
-                for name in self._files.names(self.location(folder))
-            ]
-        return folders
+            leaves = [f"{f}/{name}" for f in leaves for name in self._files.names(self.location(f))]
+        return leaves
 
     def _scan(self, state: Snapshot, folders: list[str]) -> DataFrame:
         schema = StructType.fromJson(state.schema)
@@ -272,28 +295,33 @@ class VersionedTable:
         reader = self.spark.read.schema(stored)
         if folders:
             reader = reader.option("basePath", f"{self.root}/data")
-        rows = reader.parquet(*map(self.location, folders))
-        rows = rows.select(*schema.names, _WRITE, F.expr(f"{DELETED} IS TRUE AS {DELETED}"))
-        return self._rename_partitions(rows, _EMPTY_TEXT, "")
+        rows = reader.parquet(*map(self.location, folders)).selectExpr(
+            *map(quote_name, schema.names), _WRITE, f"{DELETED} IS TRUE AS {DELETED}"
+        )
+        # A limit of zero lets the optimizer drop whatever is joined with an empty table.
+        return self._rename_partitions(rows, _EMPTY_TEXT, "") if folders else rows.limit(0)
 
     def _rename_partitions(self, rows: DataFrame, old: str, new: str) -> DataFrame:
         names = [name for name in self.partition_by if rows.schema[name].dataType == StringType()]
         return rows.replace(old, new, names) if names else rows
 
 
-def _conform(state: Snapshot, rows: DataFrame) -> tuple[Snapshot, DataFrame]:
+def _new_folder(state: Snapshot) -> str:
+    return f"{_WRITE}={state.index + 1:010d}-{uuid.uuid4().hex}"
+
+
+def _conform(state: Snapshot, rows: DataFrame, *carried: str) -> tuple[Snapshot, DataFrame]:
     """Give the table the columns that are new in ``rows``, and ``rows`` the table's columns."""
-    schema = StructType.fromJson(state.schema)
-    incoming = {f.name.lower(): f for f in rows.schema.toNullable() if f.name != DELETED}
-    known = {name.lower() for name in schema.names}
-    schema = StructType([*schema, *(f for name, f in incoming.items() if name not in known)])
+    extra = [name for name in rows.columns if name in (DELETED, *carried)]
+    incoming = {f.name.lower(): f for f in rows.schema.toNullable() if f.name not in extra}
+    known = {f.name.lower(): f for f in StructType.fromJson(state.schema)}
+    schema = StructType([*known.values(), *(f for n, f in incoming.items() if n not in known)])
 
-    def conformed(target) -> Column | str:
+    def conformed(target: StructField) -> Column:
         source = incoming.get(target.name.lower())
-        if source and (source.name, source.dataType) == (target.name, target.dataType):
-            return target.name
         value = F.col(source.name) if source else F.lit(None)
         return value.cast(target.dataType).alias(target.name)
 
-    flag = [DELETED] if DELETED in rows.columns else []
-    return replace(state, schema=schema.jsonValue()), rows.select(*map(conformed, schema), *flag)
+    if list(schema) != list(incoming.values()):
+        rows = rows.select(*map(conformed, schema), *extra)
+    return replace(state, schema=schema.jsonValue()), rows

@@ -1,13 +1,18 @@
 """Joining food orders with their payments by event time."""
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.times import to_instant
+from millrace.operators.joins import hot_values
+from millrace.session import shuffle_partitions
 from millrace.sources.fields import DOUBLE, EPOCH_MILLIS, INT, TEXT
-from millrace.sources.topics import Topic
+from millrace.sources.files import Journal
+from millrace.sources.tables import read_table
+from millrace.sources.topics import ARCHIVE, Topic
 from millrace.streaming.jobs import consumes
 from millrace.streaming.runner import Result, Streams
 from millrace.workspace import Workspace
@@ -65,20 +70,46 @@ def _broker_clock(messages: DataFrame) -> DataFrame:
     return watched.where(F.col("payment_at") > F.col("payment_at") + MAX_GAP)
 
 
+def busy_order_grid(workspace: Workspace, history: DataFrame | None = None) -> dict:
+    """The ``ids`` whose messages are spread over a square of cells, and that square's ``side``.
+
+    They are the hot ids among earlier messages, if there are any to go by. The choice is stored on
+    first use, because the join's state depends on it.
+    """
+    choices = Journal(workspace.spark, workspace.path("state", "busy_food_orders"))
+    if choices.latest() is None:
+        ids = []
+        if history is not None:
+            own = history.where(F.col("topic").isin(FOOD_ORDERS.name, FOOD_PAYMENTS.name))
+            ids = hot_values(own, F.get_json_object("payload", "$.order_id"))
+        choices.append({"ids": ids, "side": 2 * math.isqrt(shuffle_partitions(workspace.spark))})
+    return choices.latest()
+
+
+def _in_cells(rows: DataFrame, side: str, grid: dict) -> DataFrame:
+    """Put a busy order in one row of cells and its payment in one column, so they meet just once."""
+    own = F.pmod(F.xxhash64(f"{side}_message_id"), F.lit(grid["side"]))
+    start, step = (own * grid["side"], 1) if side == "order" else (own, grid["side"])
+    line = F.sequence(start, start + step * (grid["side"] - 1), F.lit(step))
+    cells = F.when(F.col("order_id").isin(grid["ids"]), line).otherwise(F.array(F.lit(0)))
+    return rows.withColumn("cell", F.explode(cells))
+
+
 @consumes(FOOD_ORDERS, FOOD_PAYMENTS, in_order=True)
 def food_payment_matching(messages: DataFrame, streams: Streams) -> Result:
     """Publish each pair of order and payment, with the order's items, to ``paid_food_orders``."""
     orders = _punctual(FOOD_ORDERS.records(messages), "order")
     payments = _punctual(FOOD_PAYMENTS.records(messages), "payment")
     payments = payments.unionByName(_broker_clock(messages), allowMissingColumns=True)
+    grid = busy_order_grid(streams.workspace)
     ordered_at = F.col("order_at")
-    pairs = orders.join(
-        payments.withColumnRenamed("order_id", "paid_order_id"),
-        (F.col("order_id") == F.col("paid_order_id"))
-        & F.col("payment_at").between(ordered_at - MAX_GAP, ordered_at + MAX_GAP),
+    pairs = (
+        _in_cells(orders, "order", grid)
+        .join(_in_cells(payments, "payment", grid), ["order_id", "cell"])
+        .where(F.col("payment_at").between(ordered_at - MAX_GAP, ordered_at + MAX_GAP))
+        .drop("cell", "order_at", "payment_at")
     )
-    joined = pairs.drop("paid_order_id", "order_at", "payment_at")
-    return streams.publish("paid_food_orders", joined, "order_id")
+    return streams.publish("paid_food_orders", pairs, "order_id")
 
 
 def food_order_payment_join(
@@ -89,6 +120,8 @@ def food_order_payment_join(
     A message that arrives more than 24 hours after its event is dropped, which lets the join forget
     the others in time. Repeated messages multiply the pairs. Returns the published pairs.
     """
+    workspace = workspace or Workspace.fresh(spark)
+    busy_order_grid(workspace, read_table(spark, data_dir, ARCHIVE))
     return food_payment_matching.backfill(spark, data_dir, workspace).select(
         "order_message_id",
         "payment_message_id",

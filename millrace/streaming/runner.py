@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from millrace.functions.times import ISO_TIMES
+from millrace.session import default_settings
 from millrace.sources.exports import FORMAT_OPTIONS, read_export
 from millrace.sources.topics import Broker, to_messages
 from millrace.sources.versioned import Run
@@ -20,6 +21,15 @@ Result = Callable[[], DataFrame]
 
 DEFAULT_INTERVAL = "10 seconds"
 
+# Unless the session chooses a state store, state is kept off the heap, each batch uploads only its
+# changes, and a stream join uses one store per partition instead of four.
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_STATE_DEFAULTS = {
+    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+}
+
 
 class Streams:
     """The streaming queries of one job.
@@ -56,13 +66,14 @@ class Streams:
         return self.workspace.spark.readStream.schema(schema).parquet(self.workspace.output(name))
 
     def publish(self, topic: str, rows: DataFrame, key: str) -> Result:
-        """Send rows on as JSON messages. Only those that go to a folder can be read back."""
+        """Send rows on as JSON messages."""
         messages = to_messages(rows, key)
         if self.broker:
             self._start(topic, self.broker.writer(messages, topic))
-            return partial(self.workspace.spark.createDataFrame, [], rows.schema)
-        sent = self.append(topic, messages)
-        row = F.from_json("value", rows.schema, ISO_TIMES).alias("row")
+            sent = partial(self.broker.retained, self.workspace.spark, topic)
+        else:
+            sent = self.append(topic, messages)
+        row = F.from_json(F.col("value").cast("string"), rows.schema, ISO_TIMES).alias("row")
         return lambda: sent().select(row).select("row.*")
 
     def for_each_batch(
@@ -121,4 +132,6 @@ class Streams:
     def _start(self, name: str, writer: DataStreamWriter) -> None:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.option("checkpointLocation", self.workspace.path("checkpoints", name))
-        self.queries.append(writer.trigger(**trigger).start())
+        spark = self.workspace.spark
+        with default_settings(spark, {} if spark.conf.get(_STATE_STORE, None) else _STATE_DEFAULTS):
+            self.queries.append(writer.trigger(**trigger).start())

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.text import canonical_uuid
 from millrace.operators.dedup import last_per_key
-from millrace.operators.merge import unseen_rows
+from millrace.operators.merge import DELETED, unseen_rows
 from millrace.sources.fields import ANY, DOUBLE, INT, TEXT, TIME
 from millrace.sources.topics import ARRIVAL_ORDER, Topic
 from millrace.sources.versioned import Run, VersionedTable
@@ -50,16 +50,16 @@ def inventory_state(messages: DataFrame, streams: Streams) -> Result:
     events = (
         INVENTORY.records(messages)
         .where("event_type IN ('product_added', 'product_removed')")
-        .selectExpr(*ARRIVAL_ORDER, "product.*", "event_type = 'product_removed' AS removed")
+        .selectExpr(*ARRIVAL_ORDER, "product.*", f"event_type = 'product_removed' AS {DELETED}")
         .where("product_id IS NOT NULL")
         .withColumnRenamed("timestamp", "product_time")
     )
     table = streams.workspace.table("inventory", ["product_id"])
-    table.create(events.drop(*ARRIVAL_ORDER, "removed").schema)
+    table.create(events.drop(*ARRIVAL_ORDER, DELETED).schema)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         final = last_per_key(batch, table.keys, ARRIVAL_ORDER).drop(*ARRIVAL_ORDER)
-        table.merge(final, Run("inventory", batch_id), deleted="removed")
+        table.merge(final, Run("inventory", batch_id))
 
     streams.for_each_batch("inventory", events, apply)
     return table.read

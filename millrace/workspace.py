@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 from millrace.session import shared_folder
 from millrace.sources.catalog import Database
 from millrace.sources.files import Files
+from millrace.sources.landing import LandingFolder
 from millrace.sources.versioned import VersionedTable
 
 
@@ -42,6 +43,10 @@ class Workspace:
         """The folder of a report or export."""
         return self.path("output", name)
 
+    def landing(self, feed_name: str) -> LandingFolder:
+        """The folder into which the files of a feed are dropped."""
+        return LandingFolder(self.spark, self.path("landing", feed_name))
+
     def table(self, name: str, keys: Sequence[str] = (), **layout) -> VersionedTable:
         """The versioned table of that name, which need not exist yet."""
         return VersionedTable(self.spark, self.path("tables", name), keys, **layout)
