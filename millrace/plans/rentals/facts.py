@@ -81,7 +81,7 @@ def measured_rentals(records: DataFrame) -> DataFrame:
             "average_daily_rental_amount": F.try_divide(total, days).cast(MONEY),
             "is_long_rental": days > LONG_RENTAL_DAYS,
         }
-    )
+    ).drop("start_date", "end_date")
 
 
 def update_dimensions(workspace: Workspace, data_dir: str, through: date | None) -> Dimensions:
