@@ -1,4 +1,4 @@
-"""The command line: ``python -m millrace JOB --data FOLDER``, with one option per job parameter."""
+"""The command line: ``python -m millrace JOB``, with one option per parameter of the job."""
 
 import argparse
 import dataclasses
@@ -11,18 +11,22 @@ import typing
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
+from pyspark.sql import DataFrame, SparkSession
+
 from millrace import plans, streaming
 from millrace.session import build_session
-from millrace.sources.exports import export
+from millrace.sources.exports import FORMAT_OPTIONS
 from millrace.sources.stores import ConnectorStore, Store
 from millrace.workspace import Workspace
 
 log = logging.getLogger("millrace")
 
+Job = Callable[..., DataFrame]
+
 _CONVERTERS = {date: date.fromisoformat, datetime: datetime.fromisoformat, dict: json.loads}
 
 
-def all_jobs() -> dict[str, Callable]:
+def all_jobs() -> dict[str, Job]:
     """Every job by name: the functions that the business areas list in their ``__all__``."""
     areas = [
         importlib.import_module(found.name)
@@ -38,36 +42,21 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="millrace", description="Run a millrace job.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
     for name, job in all_jobs().items():
-        description = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(name, help=description.split("\n")[0], description=description)
-        command.set_defaults(_job=job)
-        command.add_argument("--data", required=True, help="folder of the input tables")
-        command.add_argument("--output", help="overwrite this Parquet folder with the result")
-        parameters = inspect.signature(job).parameters
-        if "workspace" in parameters:
-            command.add_argument("--workspace", help="folder for the job's tables and progress")
-            command.add_argument("--database", help="catalog database for the job's named tables")
-        for parameter in parameters.values():
-            if parameter.kind is parameter.KEYWORD_ONLY:
-                _add_option(command, parameter)
+        text = inspect.getdoc(job).replace("``", "")
+        _add_options(commands.add_parser(name, help=text.split("\n")[0], description=text), job)
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run the job that the arguments name. Returns the exit status, which is 1 if the job failed."""
+    """Run the job that the arguments name. Returns the exit status, which is 1 if it failed."""
     options = vars(build_parser().parse_args(arguments))
-    job, data_dir, output = (options.pop(name) for name in ("_job", "data", "output"))
+    job, output, file_format = (options.pop(name) for name in ("_job", "output", "output_format"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     log.setLevel(logging.INFO)
     try:
-        spark = build_session(f"millrace {job.__name__}")
-        if "workspace" in options:
-            root = options["workspace"] or Workspace.fresh(spark).root
-            options["workspace"] = Workspace(spark, root, options.pop("database"))
-            log.info("working in %s", options["workspace"].root)
-        result = job(spark, data_dir, **options)
+        result = _run(job, build_session(f"millrace {job.__name__}"), options)
         if output:
-            export(result, output)
+            result.write.save(output, file_format, "errorifexists", **FORMAT_OPTIONS[file_format])
         else:
             result.show()
     except Exception:
@@ -76,19 +65,46 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    flag = "--" + parameter.name.replace("_", "-")
+def _run(job: Job, spark: SparkSession, options: dict) -> DataFrame:
+    if "spark" in inspect.signature(job).parameters:
+        options["spark"] = spark
+    if "workspace" in options:
+        root = options["workspace"] or Workspace.fresh(spark).root
+        options["workspace"] = Workspace(spark, root, options.pop("database"))
+        log.info("working in %s", options["workspace"].root)
+    return job(**options)
+
+
+def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
+    command.set_defaults(_job=job)
+    for parameter in inspect.signature(job).parameters.values():
+        required = parameter.default is parameter.empty
+        if parameter.name == "data_dir":
+            command.add_argument("--data", dest="data_dir", required=True, help="the input tables")
+        elif parameter.name == "workspace":
+            command.add_argument(
+                "--workspace", required=required, help="folder for the job's tables and progress"
+            )
+            command.add_argument("--database", help="catalog database for the job's named tables")
+        elif parameter.kind is parameter.KEYWORD_ONLY:
+            flag = "--" + parameter.name.replace("_", "-")
+            presence = {"required": True} if required else {"default": parameter.default}
+            command.add_argument(flag, **presence, **_reading_of(parameter))
+    command.add_argument("--output", help="write the result to this new folder instead of showing")
+    command.add_argument("--output-format", choices=FORMAT_OPTIONS, default="parquet")
+
+
+def _reading_of(parameter: inspect.Parameter) -> dict:
+    """How argparse is to read a parameter's value from text, going by its annotation."""
     kind = (typing.get_args(parameter.annotation) or [parameter.annotation])[0]
     kind = ConnectorStore if kind is Store else kind
     if kind is bool:
-        command.add_argument(flag, action="store_true")
-    elif dataclasses.is_dataclass(kind):
+        return {"action": "store_true"}
+    if dataclasses.is_dataclass(kind):
 
         def settings(text: str):
             return kind(**json.loads(text))
 
         names = ", ".join(field.name for field in dataclasses.fields(kind))
-        command.add_argument(flag, type=settings, default=parameter.default, help=f"JSON of {names}")
-    else:
-        convert = _CONVERTERS.get(kind, kind)
-        command.add_argument(flag, type=convert, default=parameter.default, help="default: %(default)s")
+        return {"type": settings, "help": f"JSON of {names}"}
+    return {"type": _CONVERTERS.get(kind, kind), "help": "default: %(default)s"}

@@ -1,22 +1,50 @@
 """Exact money, null-free sums and banding."""
 
 from collections.abc import Mapping
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MONEY = "decimal(20,2)"
 
+# A double tells all amounts of up to fifteen digits apart.
+_EXACT_CENTS = 1e15
+_LOW_BITS = 20
+
 
 def money(name: str) -> Column:
     """A column rounded half up to cents, so that its sums don't depend on the order of rows."""
     return F.col(name).cast(MONEY)
 
 
-def money_sum(amount: Column | str) -> Column:
-    """The exact sum of amounts that are each rounded to cents first; null without any."""
-    amount = F.col(amount) if isinstance(amount, str) else amount
-    return F.sum(amount.cast(MONEY)).cast(MONEY)
+def cents(name: str) -> Column:
+    """``money(name)`` as a number of cents, which is far cheaper to add, sort and shuffle."""
+    amount = F.col(name)
+    nearest = F.rint(amount * 100)
+    is_whole_cents = (nearest / 100 == amount) & (F.abs(nearest) < _EXACT_CENTS)
+    rounded = (money(name) * 100).cast("bigint")
+    return F.when(is_whole_cents, nearest.cast("bigint")).otherwise(rounded)
+
+
+def from_cents(count: Column, result_type: str = MONEY) -> Column:
+    """A whole number of cents as an amount."""
+    return (count * Decimal("0.01")).cast(result_type)
+
+
+def money_sum(name: str) -> Column:
+    """The exact sum of a double column, each amount rounded half up to cents; null without any.
+
+    The high and the low bits of the cents are added apart, so that neither integer overflows.
+    """
+    high = F.sum(F.shiftright(cents(name), _LOW_BITS)).cast("decimal(19,0)")
+    low = F.sum(cents(name).bitwiseAND((1 << _LOW_BITS) - 1))
+    return from_cents(high * (1 << _LOW_BITS) + low)
+
+
+def decimal_sum(name: str) -> Column:
+    """The sum of a column that already holds exact amounts; null without any."""
+    return F.sum(name).cast(MONEY)
 
 
 def sum_or_zero(value: Column | str, result_type: str = "bigint") -> Column:

@@ -1,4 +1,6 @@
-"""Putting names and text safely into SQL."""
+"""Building blocks for SQL text."""
+
+from collections.abc import Mapping
 
 
 def quote_name(name: str) -> str:
@@ -9,3 +11,13 @@ def quote_name(name: str) -> str:
 def quote_text(text: str) -> str:
     """A text as a SQL literal."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def computed_once(columns: Mapping[str, str]) -> str:
+    """One select-list item that gives the named expressions as columns, each evaluated once.
+
+    The optimizer copies the expression of an ordinary column into every filter that uses it. It
+    can't look through a generator, even one that yields a single row.
+    """
+    members = ", ".join(f"{value} AS {quote_name(name)}" for name, value in columns.items())
+    return f"inline(array(struct({members})))"

@@ -30,6 +30,11 @@ def to_instant(utc_time: Column) -> Column:
     return F.timestamp_seconds((utc_time - moment(EPOCH)).cast("decimal(18,6)"))
 
 
+def epoch_micros(utc_time: Column) -> Column:
+    """A zone-less UTC time as microseconds since the epoch."""
+    return F.unix_micros(to_instant(utc_time))
+
+
 def from_instant(instant: Column) -> Column:
     """A ``timestamp`` as a zone-less UTC time."""
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), moment(EPOCH))

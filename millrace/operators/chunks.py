@@ -1,4 +1,4 @@
-"""Cutting an ordered sequence of rows into chunks of about equal size.
+"""Cutting the large groups of a window into ordered chunks of about equal size.
 
 A window puts each group into one task, and a window without groups puts everything into one. The
 window operators therefore work on ``(group, chunk)`` and carry a summary from chunk to chunk.
@@ -6,10 +6,11 @@ window operators therefore work on ``(group, chunk)`` and carry a summary from c
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from millrace.functions.times import ISO_TIMES
 from millrace.session import shuffle_partitions
 
 CHUNK = "_chunk"
@@ -18,47 +19,65 @@ IS_CUT = "_is_cut"
 CHUNKS_PER_PARTITION = 4
 SAMPLES_PER_CHUNK = 20
 
+Order = Sequence[Column | str]
+
 
 def greatest_first(number: Column) -> list[Column]:
     """Ascending sort keys that order a number from greatest to least, null last."""
     return [number.isNull(), F.lit(0).cast("bigint") - number]
 
 
-def sort_key(columns: Sequence[Column | str]) -> Column:
+def sort_key(columns: Order) -> Column:
     """A struct that compares like the columns in turn, ascending and null first."""
     members = (F.col(column) if isinstance(column, str) else column for column in columns)
     return F.struct(*(member.alias(f"k{i}") for i, member in enumerate(members)))
 
 
-def with_chunks(rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Add ``CHUNK``, which never falls along ``groups`` and then ``order``, and ``IS_CUT``.
-
-    ``IS_CUT`` is true for all rows of the groups on which a boundary lies; every other group is
-    within one chunk. There is at most one such group per boundary, which bounds what has to be
-    carried. Boundaries come from a sample and are then fixed in the plan, so a task that is run
-    again puts each row into the same chunk.
-    """
-    keyed = rows.withColumn("_key", sort_key([sort_key([F.lit(0), *groups]), *order]))
-    bounds, count = _boundaries(keyed.select("_key"))
-
-    # A binary search for the number of boundaries at or below the key.
-    keyed = keyed.withColumns({"_bounds": bounds, CHUNK: F.lit(0)})
-    for bit in reversed(range(count.bit_length())):
-        further = f"{CHUNK} + {1 << bit}"
-        step = F.expr(f"IF(get(_bounds, {further} - 1) <= _key, {further}, {CHUNK})")
-        keyed = keyed.withColumn(CHUNK, step)
-
-    # Passing through a generator keeps the optimizer from copying the search into each filter.
-    is_cut = f"get(_bounds, {CHUNK} - 1).k0 <=> _key.k0 OR get(_bounds, {CHUNK}).k0 <=> _key.k0"
-    found = F.expr(f"inline(array(struct({CHUNK}, {is_cut} AS {IS_CUT})))")
-    return keyed.select(*rows.columns, found)
+def cut_large_groups(rows: DataFrame, groups: Sequence[str], order: Order) -> DataFrame | None:
+    """The rows with ``IS_CUT`` and ``CHUNK``, or None if every group is small enough for a task.
 
+    ``IS_CUT`` marks the rows of large groups. Within one, ``CHUNK`` never falls along ``order``;
+    in all others it is 0. The number of chunks follows from the number of shuffle partitions and
+    not from the data, which bounds what has to be carried between them.
 
-def _boundaries(keys: DataFrame) -> tuple[Column, int]:
+    Boundaries come from a sample and are then fixed in the plan, so a task that is run again puts
+    each row into the same chunk. Sampling reads the rows twice more.
+    """
+    group = F.xxhash64(F.lit(0), *groups)
+    key = sort_key([group, *order])
+    keys = rows.select(key.alias("key"))
+    large = _sample_boundaries(keys)
+    if not large:
+        return None
+
+    listed = f"[{','.join(found.boundaries for found in large)}]"
+    per_group = F.from_json(F.lit(listed), ArrayType(ArrayType(keys.schema[0].dataType)), ISO_TIMES)
+    is_cut = group.isin([found.group for found in large])
+    keyed = rows.withColumns({IS_CUT: is_cut, "_key": F.when(is_cut, key)})
+    return _with_chunk(keyed, F.flatten(per_group), sum(found.cuts for found in large)).drop("_key")
+
+
+def _sample_boundaries(keys: DataFrame) -> list[Row]:
+    """Each large ``group`` in order, with its number of ``cuts`` and their keys as JSON."""
     wanted = SAMPLES_PER_CHUNK * CHUNKS_PER_PARTITION * shuffle_partitions(keys.sparkSession)
     sample = keys.sample(min(1.0, wanted / max(1, keys.count())), seed=0)
-    spaced = F.filter(
-        F.sort_array(F.collect_list("_key")), lambda _, i: (i + 1) % SAMPLES_PER_CHUNK == 0
+    in_order = F.sort_array(F.collect_list("key"))
+    spaced = F.filter(in_order, lambda _, index: (index + 1) % SAMPLES_PER_CHUNK == 0)
+    per_group = sample.groupBy(F.col("key.k0").alias("group")).agg(
+        F.size(spaced).alias("cuts"), F.to_json(spaced, ISO_TIMES).alias("boundaries")
     )
-    text, count = sample.agg(F.to_json(spaced), F.size(spaced)).first()
-    return F.from_json(F.lit(text), ArrayType(keys.schema["_key"].dataType)), count
+    return sorted(per_group.where("cuts > 0").collect())
+
+
+def _with_chunk(keyed: DataFrame, boundaries: Column, length: int) -> DataFrame:
+    """Add ``CHUNK``: how many of the sorted boundaries are at or below ``_key``, by binary search.
+
+    Each step explodes a one-element array, which gives it a generated method of its own. As a
+    single expression the search grows too long for the JVM to compile.
+    """
+    keyed, chunk = keyed.withColumn(CHUNK, F.lit(0)), F.col(CHUNK)
+    for step in (1 << bit for bit in reversed(range(length.bit_length()))):
+        is_passed = F.get(boundaries, chunk.bitwiseOR(step - 1)) <= F.col("_key")
+        advanced = F.when(is_passed, chunk.bitwiseOR(step)).otherwise(chunk)
+        keyed = keyed.withColumn(CHUNK, F.explode(F.array(advanced)))
+    return keyed

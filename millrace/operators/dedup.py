@@ -1,7 +1,7 @@
 """One row per key.
 
-These are aggregations rather than windows, so each task reduces its own rows before the shuffle
-and a hot key sends one row per task.
+Each task keeps only its own best row of every key before the shuffle, so a hot key sends one row
+per task. Columns that nothing uses afterwards are not read.
 """
 
 from collections.abc import Sequence
@@ -9,21 +9,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.sql_text import quote_name
+from millrace.operators.ranking import top_per_group
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's greatest row by the ``order`` columns, null lowest. Null keys are equal."""
-    return _pick("max_by", rows, keys, order)
+    return top_per_group(rows, keys, [F.desc(name) for name in order], ranking=F.row_number)
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's least row by the ``order`` columns, null lowest. Null keys are equal."""
-    return _pick("min_by", rows, keys, order)
-
-
-def _pick(choose: str, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    values = ", ".join(quote_name(name) for name in rows.columns if name not in keys)
-    ranking = ", ".join(map(quote_name, order))
-    chosen = rows.groupBy(*keys).agg(F.expr(f"{choose}(struct({values}), struct({ranking})) AS _row"))
-    return chosen.selectExpr(*(("" if c in keys else "_row.") + quote_name(c) for c in rows.columns))
+    return top_per_group(rows, keys, [F.asc(name) for name in order], ranking=F.row_number)

@@ -65,7 +65,8 @@ def version_on_change(
         .select(*history.columns)
     )
     is_new = F.col(surrogate).isNull()
-    opened = with_surrogate_keys(versions.where(is_new), ["effective_date", key], surrogate, history)
+    oldest_first = ["effective_date", key]
+    opened = with_surrogate_keys(versions.where(is_new), oldest_first, surrogate, history)
     return opened.unionByName(versions.where(~is_new & ~F.col("is_current")))
 
 

@@ -14,13 +14,21 @@ from pyspark.sql import functions as F
 
 from millrace.session import shuffle_partitions
 
-HOT_SHARE = 0.01
+SAMPLED_SHARE = 0.01
+MAX_HOT_VALUES = 1000
 
 
 def hot_values(rows: DataFrame, value: Column) -> list:
-    """At most ``1 / HOT_SHARE`` values, among them all that fill more than that share of rows."""
-    found = rows.select(value.alias("value")).freqItems(["value"], HOT_SHARE).first()[0]
-    return [item for item in found if item is not None]
+    """The non-null values that would each fill half a shuffle partition, judged from a sample.
+
+    The list only steers where rows go, never which rows there are, and its length is bounded.
+    """
+    sample = rows.sample(SAMPLED_SHARE, seed=0).select(value.alias("value"))
+    counts = sample.rollup("value").agg(F.count("*").alias("rows"))
+    commonest = counts.orderBy(F.desc("rows")).take(MAX_HOT_VALUES + 1)
+    sampled = commonest[0].rows if commonest else 0
+    limit = max(1, sampled / (2 * shuffle_partitions(rows.sparkSession)))
+    return [found.value for found in commonest if found.value is not None and found.rows > limit]
 
 
 def salt(rows: DataFrame, ways: int) -> Column:
@@ -39,13 +47,16 @@ def salted_join(
 
     One extra pass over the key columns finds the hot keys; ``keys_from`` may offer a cheaper source
     of the same keys. Their rows are scattered over all partitions, and only their lookup rows are
-    copied to each.
+    copied to each. Without hot keys this is a plain join.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the copied lookup rows")
-    ways = shuffle_partitions(rows.sparkSession)
     fingerprint = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
-    is_hot = fingerprint.isin(hot_values(rows if keys_from is None else keys_from, fingerprint))
+    hot = hot_values(rows if keys_from is None else keys_from, fingerprint)
+    if not hot:
+        return rows.join(lookup, list(keys), how)
+
+    ways, is_hot = 2 * shuffle_partitions(rows.sparkSession), fingerprint.isin(hot)
     scattered = rows.withColumn("_salt", F.when(is_hot, salt(rows, ways)).otherwise(0))
     last_salt = F.when(is_hot, ways - 1).otherwise(0).cast("bigint")
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
@@ -90,4 +101,5 @@ def as_of_join(
         F.col("_held").isNull().alias("_is_probe"),
         F.last("_held", ignorenulls=True).over(so_far).alias("_held"),
     )
-    return salted_join(rows, found.where("_is_probe").select(key, day, "_held.*"), [key, day], "left")
+    answers = found.where("_is_probe").select(key, day, "_held.*")
+    return salted_join(rows, answers, [key, day], "left")

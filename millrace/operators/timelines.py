@@ -5,8 +5,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.functions.times import to_instant
-from millrace.operators.chunks import CHUNK, IS_CUT, with_chunks
+from millrace.functions.times import epoch_micros
+from millrace.operators.chunks import CHUNK, IS_CUT, cut_large_groups
 
 FIGURES = ["running_sum", "running_min", "running_max", "trailing_sum", "group_sum"]
 NEIGHBOURS = ["previous", "next"]
@@ -22,14 +22,18 @@ def with_timeline_figures(
     Running figures cover all rows up to and including this ``day``, and ``trailing_sum`` those at
     most ``trailing`` earlier. Neighbours follow ``day`` and then ``tie_break``.
 
-    A group that lies within one chunk needs just one window. The few that are cut, which include
-    every large one, are first reduced to a cell per day and chunk, and the window runs over those.
+    A small group needs just one window. A large one is first reduced to a cell per day and chunk,
+    and the window runs over those.
     """
-    chunked = with_chunks(rows, [group], [day, tie_break])
     result = [*rows.columns, *FIGURES, *NEIGHBOURS]
 
-    single_rows = chunked.where(~F.col(IS_CUT)).withColumns(dict.fromkeys(_CELL_VALUES, F.col(value)))
-    whole_groups = _across_cells(single_rows, group, day, tie_break, trailing)
+    def in_one_window(whole_groups: DataFrame) -> DataFrame:
+        cells = whole_groups.withColumns(dict.fromkeys(_CELL_VALUES, F.col(value)))
+        return _across_cells(cells, group, day, tie_break, trailing).select(*result)
+
+    chunked = cut_large_groups(rows, [group], [day, tie_break])
+    if chunked is None:
+        return in_one_window(rows)
 
     cut, cell = chunked.where(IS_CUT), [group, day, CHUNK]
     cells = cut.groupBy(*cell).agg(
@@ -46,13 +50,13 @@ def with_timeline_figures(
             "next": F.coalesce(F.lead(value).over(inside), "next"),
         }
     )
-    return whole_groups.select(*result).unionByName(cut_groups.select(*result))
+    return in_one_window(chunked.where(~F.col(IS_CUT))).union(cut_groups.select(*result))
 
 
 def _across_cells(
     cells: DataFrame, group: str, day: str, tie_break: str, trailing: timedelta
 ) -> DataFrame:
-    timed = cells.withColumn("_micros", F.unix_micros(to_instant(F.col(day).cast("timestamp_ntz"))))
+    timed = cells.withColumn("_micros", epoch_micros(F.col(day).cast("timestamp_ntz")))
     by_day = Window.partitionBy(group).orderBy("_micros")
     in_order = Window.partitionBy(group).orderBy("_micros", tie_break)
     too_old = by_day.rangeBetween(Window.unboundedPreceding, -trailing // timedelta.resolution - 1)

@@ -1,108 +1,149 @@
 """Running sums, positions, ranks and range sums over groups of any size.
 
-Orders are ascending, null first; ``chunks.greatest_first`` turns a number around. What is carried
-between chunks has at most two rows per chunk, whatever the data, and is therefore broadcast.
+Orders are ascending, null first; ``chunks.greatest_first`` turns a number around. Without a large
+group each of these is one plain window. Otherwise a summary with one row per chunk is carried
+between the chunks; its size doesn't depend on the data, and it is therefore broadcast.
 """
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from millrace.operators.chunks import CHUNK, IS_CUT, sort_key, with_chunks
+from millrace.operators.chunks import CHUNK, IS_CUT, Order, cut_large_groups, sort_key
 from millrace.operators.joins import null_safe_join
 
-Order = Sequence[Column | str]
+# A tile of a range sum is this many ranges wide, so that a quarter of the points is copied.
+RANGES_PER_TILE = 4
+MAX_POINTS_PER_TILE = 5_000_000
 
 
 def with_running_sums(
     rows: DataFrame, groups: Sequence[str], order: Order, sums: Mapping[str, Column]
 ) -> DataFrame:
     """Add each named value's sum over the group's rows up to this one. Null counts as 0."""
-    rows = rows.withColumns({name: F.coalesce(value, F.lit(0)) for name, value in sums.items()})
-    chunked = with_chunks(rows, groups, order)
+    rows = rows.withColumns({name: F.zeroifnull(value) for name, value in sums.items()})
 
-    totals = chunked.where(IS_CUT).groupBy(*groups, CHUNK).agg(*(F.sum(n).alias(n) for n in sums))
+    def running(*partition: str) -> dict[str, Column]:
+        in_order = Window.partitionBy(*partition).orderBy(*order)
+        so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return {name: F.sum(name).over(so_far) for name in sums}
+
+    chunked = cut_large_groups(rows, groups, order)
+    if chunked is None:
+        return rows.withColumns(running(*groups))
+
+    pieces = chunked.where(IS_CUT).groupBy(*groups, CHUNK)
+    totals = pieces.agg(*(F.sum(name).alias(name) for name in sums))
     earlier = Window.partitionBy(*groups).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     carried = F.struct(*(F.sum(name).over(earlier).alias(name) for name in sums))
+    return _apply_carry(
+        chunked.withColumns(running(*groups, CHUNK)),
+        totals.select(*groups, CHUNK, carried.alias("_carried")),
+        {name: F.col(name) + F.zeroifnull(f"_carried.{name}") for name in sums},
+    )
 
-    inside = Window.partitionBy(*groups, CHUNK).orderBy(*order)
-    so_far = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = chunked.withColumns({name: F.sum(name).over(so_far) for name in sums})
-    whole = {name: F.col(name) + F.coalesce(f"_carried.{name}", F.lit(0)) for name in sums}
-    return _finish(local, totals.select(*groups, CHUNK, carried.alias("_carried")), groups, whole)
 
+def with_position(
+    rows: DataFrame, order: Order, name: str = "position", groups: Sequence[str] = ()
+) -> DataFrame:
+    """Number all rows, or each group's, from 1 in the given order, which should have no ties."""
+    return with_running_sums(rows, groups, order, {name: F.lit(1)})
 
-def with_position(rows: DataFrame, order: Order, name: str = "position") -> DataFrame:
-    """Number all rows from 1 in the given order, which should have no ties."""
-    return with_running_sums(rows, [], order, {name: F.lit(1)})
 
+def with_ranks(
+    rows: DataFrame,
+    groups: Sequence[str],
+    order: Order,
+    tie_break: Order,
+    totals: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """Add ``rank`` and ``dense_rank`` by ``order``, and ``row_number`` with ties broken.
 
-def with_ranks(rows: DataFrame, groups: Sequence[str], order: Order, tie_break: Order) -> DataFrame:
-    """Add ``rank`` and ``dense_rank`` by ``order``, and ``row_number`` with ties broken."""
-    chunked = with_chunks(rows.withColumn("_level", sort_key(order)), groups, ["_level", *tie_break])
-    inside = Window.partitionBy(*groups, CHUNK)
-    local = chunked.withColumns(
-        {
-            "row_number": F.row_number().over(inside.orderBy("_level", *tie_break)),
-            "rank": F.rank().over(inside.orderBy("_level")),
-            "dense_rank": F.dense_rank().over(inside.orderBy("_level")),
+    The same shuffle also gives each value named in ``totals`` its sum over the whole group, in
+    which null counts as 0.
+    """
+    totals = {name: F.zeroifnull(value) for name, value in (totals or {}).items()}
+    rows = rows.withColumns(totals)
+
+    def ranks(*partition: str) -> dict[str, Column]:
+        inside = Window.partitionBy(*partition)
+        return {
+            "row_number": F.row_number().over(inside.orderBy(*order, *tie_break)).cast("bigint"),
+            "rank": F.rank().over(inside.orderBy(*order)).cast("bigint"),
+            "dense_rank": F.dense_rank().over(inside.orderBy(*order)).cast("bigint"),
+            **{name: F.sum(name).over(inside) for name in totals},
         }
+
+    chunked = cut_large_groups(rows, groups, [*order, *tie_break])
+    if chunked is None:
+        return rows.withColumns(ranks(*groups))
+
+    rows_before = F.zeroifnull("_carried.rows")
+    resumed_tie = F.when(F.col("rank") == 1, F.col("_carried.tie_rank"))
+    return _apply_carry(
+        chunked.withColumns(ranks(*groups, CHUNK)),
+        _rank_carry(chunked.where(IS_CUT), groups, order, list(totals)),
+        {
+            "row_number": F.col("row_number") + rows_before,
+            "rank": F.coalesce(resumed_tie, F.col("rank") + rows_before),
+            "dense_rank": F.col("dense_rank") + F.zeroifnull("_carried.levels"),
+            **{name: F.coalesce(f"_carried.{name}", name) for name in totals},
+        },
     )
-    rows_before = F.coalesce("_carried.rows", F.lit(0))
-    continued_tie = F.when(F.col("rank") == 1, F.col("_carried.tie_rank"))
-    whole = {
-        "row_number": F.col("row_number") + rows_before,
-        "rank": F.coalesce(continued_tie, F.col("rank") + rows_before),
-        "dense_rank": F.col("dense_rank") + F.coalesce("_carried.levels", F.lit(0)),
-    }
-    return _finish(local, _rank_carry(chunked, groups), groups, whole).drop("_level")
-
-
-def range_sums(
-    rows: DataFrame, axis: str, value: Column, frames: Mapping[str, tuple[int, int | None]]
-) -> DataFrame:
-    """For each distinct non-null number on ``axis``, sum ``value`` over ranges around it.
 
-    A frame ``(below, above)`` reaches that far down and up, ends included; ``above`` may be None
-    for no end. Each sum is the difference of two running sums, read off at probes that are sorted
-    in among the points, so its cost doesn't depend on how many rows the range holds.
-    """
-    points = rows.where(F.col(axis).isNotNull()).groupBy(axis).agg(F.sum(value).alias("_value"))
 
-    def entry(offset: int, place: int, frame: str | None) -> Column:
-        return F.struct(
-            (F.col(axis) + offset).alias("_at"),
-            F.lit(place).alias("_place"),
-            F.lit(frame).cast("string").alias("_frame"),
-        )
+def with_range_sum(
+    points: DataFrame, axis: str, value: Column, below: int, above: int, name: str = "range_sum"
+) -> DataFrame:
+    """Add the sum of ``value`` over the points from ``below`` under this one to ``above`` over it.
 
-    # Going down the axis, a frame opens just before a point (-1) and closes just after one (+1).
-    entries = [entry(0, 0, None)]
-    for name, (below, above) in frames.items():
-        entries.append(entry(-below, 1, name))
-        if above is not None:
-            entries.append(entry(above, -1, name))
-    sequence = points.select(axis, "_value", F.inline(F.array(*entries)))
-    passed = {"_passed": F.when(F.col("_place") == 0, F.col("_value"))}
-    probes = with_running_sums(sequence, [], [-F.col("_at"), "_place"], passed).where("_place <> 0")
-    signed = F.when(F.col("_place") > 0, F.col("_passed")).otherwise(-F.col("_passed"))
-    return probes.groupBy(axis).agg(
-        *(F.sum(F.when(F.col("_frame") == name, signed)).alias(name) for name in frames)
+    ``axis`` is a unique, non-null integer column, so a stretch of it can only hold so many points.
+    The axis is cut into tiles, each of which also gets a copy of the points within its reach.
+    """
+    width = RANGES_PER_TILE * (below + 1 + above)
+    if not isinstance(points.schema[axis].dataType, IntegralType):
+        raise TypeError(f"a range sum needs an integer axis, which {axis} is not")
+    if width > MAX_POINTS_PER_TILE:
+        raise ValueError(f"a range of {below + above} holds too many values of {axis} for a task")
+
+    def tile(offset: int) -> Column:
+        at = F.col(axis).cast("bigint") + offset
+        return at - F.pmod(at, F.lit(width))
+
+    def sum_up_to(offset: int) -> Column:
+        in_tile = Window.partitionBy("_tile").orderBy(axis)
+        return F.sum("_value").over(in_tile.rangeBetween(Window.unboundedPreceding, offset))
+
+    reached = F.explode(F.array_distinct(F.array(tile(-above), tile(below))))
+    return (
+        points.select("*", F.zeroifnull(value).alias("_value"), reached.alias("_tile"))
+        # Spark sums a sliding frame anew for each row; two growing frames take one pass.
+        .withColumn(name, sum_up_to(above) - F.zeroifnull(sum_up_to(-below - 1)))
+        .where(F.col("_tile") == tile(0))
+        .drop("_value", "_tile")
     )
 
 
-def _rank_carry(chunked: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Per chunk of a cut group: the rows and levels before it, and the rank of a tie it resumes."""
-    levels = chunked.where(IS_CUT).groupBy(*groups, CHUNK, "_level").agg(F.count("*").alias("_rows"))
-    pieces = levels.groupBy(*groups, CHUNK).agg(
-        F.sum("_rows").alias("_rows"),
-        F.count("*").alias("_levels"),
-        F.min("_level").alias("_first"),
-        F.max("_level").alias("_last"),
-        F.max_by("_rows", "_level").alias("_last_rows"),
+def _rank_carry(cut: DataFrame, groups: Sequence[str], order: Order, sums: list[str]) -> DataFrame:
+    """Per chunk: the rows and levels before it, the rank of a tie it resumes, and group totals."""
+    summed = [F.sum(name).alias(name) for name in sums]
+    levels = cut.groupBy(*groups, CHUNK, sort_key(order).alias("_level"))
+    pieces = (
+        levels.agg(F.count("*").alias("_rows"), *summed)
+        .groupBy(*groups, CHUNK)
+        .agg(
+            F.sum("_rows").alias("_rows"),
+            F.count("*").alias("_levels"),
+            F.min("_level").alias("_first"),
+            F.max("_level").alias("_last"),
+            F.max_by("_rows", "_level").alias("_last_rows"),
+            *summed,
+        )
     )
-    in_order = Window.partitionBy(*groups).orderBy(CHUNK)
+    whole_group = Window.partitionBy(*groups)
+    in_order = whole_group.orderBy(CHUNK)
     resumes_tie = F.lag("_last").over(in_order).eqNullSafe(F.col("_first"))
     pieces = pieces.withColumns(
         {"_resumes": resumes_tie, "_rows_through": F.sum("_rows").over(in_order)}
@@ -114,12 +155,12 @@ def _rank_carry(chunked: DataFrame, groups: Sequence[str]) -> DataFrame:
         (F.col("_rows_through") - F.col("_rows")).alias("rows"),
         (F.sum(new_levels).over(in_order) - F.col("_levels")).alias("levels"),
         F.when(F.col("_resumes"), F.max(last_rank).over(earlier)).alias("tie_rank"),
+        *(F.sum(name).over(whole_group).alias(name) for name in sums),
     )
     return pieces.select(*groups, CHUNK, carried.alias("_carried"))
 
 
-def _finish(
-    local: DataFrame, carry: DataFrame, groups: Sequence[str], whole: dict[str, Column]
-) -> DataFrame:
-    joined = null_safe_join(local, F.broadcast(carry), [*groups, CHUNK], "left")
-    return joined.withColumns(whole).drop(CHUNK, IS_CUT, "_carried")
+def _apply_carry(chunked: DataFrame, carry: DataFrame, whole: Mapping[str, Column]) -> DataFrame:
+    """Turn figures within chunks into ``whole`` ones, which may refer to ``_carried``."""
+    joined = null_safe_join(chunked, F.broadcast(carry), carry.drop("_carried").columns, "left")
+    return joined.withColumns(dict(whole)).drop(CHUNK, IS_CUT, "_carried")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.sources.exports import export, read_export, rows_per_file
+from millrace.sources.exports import export_in_bounded_files
 from millrace.sources.tables import read_table
 from millrace.workspace import Workspace
 
@@ -41,9 +41,7 @@ def campaign_reach_approx(
 def store_distinct_events(events: DataFrame, path: str, max_file_bytes: int) -> DataFrame:
     """Overwrite a folder with one copy of each event, partitioned by date, and read it back."""
     distinct = events.distinct().withColumn("event_date", F.to_date("event_time"))
-    limit = rows_per_file(events, max_file_bytes)
-    export(distinct, path, partition_by=["event_date"], maxRecordsPerFile=limit)
-    return read_export(events.sparkSession, path, distinct.schema)
+    return export_in_bounded_files(distinct, path, ["event_date"], max_file_bytes)
 
 
 def ad_events_deduplicate_write(

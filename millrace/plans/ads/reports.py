@@ -91,7 +91,8 @@ def campaign_events_by_gender(
 
     An event counts once for each profile of its user, and not at all if there is none.
     """
-    profiles = USERS.read(spark, data_dir).groupBy("user_id", "gender").count()
+    users = USERS.only("user_id", "gender").read(spark, data_dir)
+    profiles = users.groupBy("user_id", "gender").count()
     events = _hourly_events(spark, data_dir, "user_id").where("user_id IS NOT NULL")
     report = _counts_by(salted_join(events, profiles, ["user_id"]), "gender", weight="count")
     return _publish(report, workspace, "campaign_events_by_gender")

@@ -10,24 +10,45 @@ from millrace.operators.dedup import last_per_key
 from millrace.operators.merge import DELETED
 from millrace.sources.change_feed import ChangeFeed
 from millrace.sources.tables import deliveries, read_table
+from millrace.sources.versioned import Run
 from millrace.workspace import Workspace
 
 VALUES = ["customer_id", "movie_id", "booking_date", "status", "ticket_count", "ticket_price"]
 
 
+def batch_images(writes: DataFrame) -> DataFrame:
+    """The row that each batch leaves for each of its bookings, flagged if it is ``DELETED``."""
+    identified = writes.where("booking_id IS NOT NULL").withColumnRenamed("is_delete", DELETED)
+    return last_per_key(identified, ["booking_id", "batch_no"], ["write_id"]).drop("write_id")
+
+
 def capture_booking_changes(workspace: Workspace, writes: DataFrame) -> ChangeFeed:
     """Apply each new batch to the booking table, and add its net changes to the event table."""
     bookings = workspace.table("ticket_bookings", ["booking_id"])
     bookings.create(writes.select("booking_id", *VALUES).schema)
-    identified = writes.where("booking_id IS NOT NULL").withColumnRenamed("is_delete", DELETED)
-    batches = last_per_key(identified, ["batch_no", "booking_id"], ["write_id"])
-    bookings.merge_batches(batches.drop("write_id"), "batch_no", deliveries(writes, "batch_no"))
+    bookings.merge_batches(batch_images(writes), "batch_no", deliveries(writes, "batch_no"))
     folder = workspace.path("changes", "ticket_bookings")
     events = ChangeFeed(bookings, folder, net=True, reshape=as_inserts_and_deletes)
     events.capture()
     return events
 
 
+def collect_booking_images(workspace: Workspace, writes: DataFrame) -> DataFrame:
+    """Merge the new batches into the table of every distinct state that a booking has been in.
+
+    Writes carry no time of their own, so ``latest_change_time`` is when the state was last loaded.
+    """
+    images = workspace.table("booking_images", ["booking_id", *VALUES])
+    seen = images.last_run("batches")
+    due = [number for number in deliveries(writes, "batch_no") if seen is None or number > seen]
+    states = batch_images(writes.where(F.col("batch_no").isin(due))).where(~F.col(DELETED))
+    new = states.select(*images.keys).distinct().withColumn("latest_change_time", moment(utc_now()))
+    images.create(new.schema)
+    if due:
+        images.merge(new, Run("batches", due[-1]))
+    return images.read()
+
+
 def ticket_change_events(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None
 ) -> DataFrame:
@@ -52,13 +73,9 @@ def ticket_booking_insights(
     deleted. Revenue adds the ticket price of completed bookings, not multiplied by their tickets.
     """
     workspace = workspace or Workspace.fresh(spark)
-    events = capture_booking_changes(workspace, read_table(spark, data_dir, "ticket_bookings"))
-    images = workspace.table("booking_images")
-    latest_change = F.max("commit_time").alias("latest_change_time")
-    images.overwrite(events.read().groupBy("booking_id", *VALUES).agg(latest_change))
-
+    images = collect_booking_images(workspace, read_table(spark, data_dir, "ticket_bookings"))
     completed = F.col("status") == "COMPLETED"
-    per_movie = images.read().groupBy("movie_id").agg(
+    per_movie = images.groupBy("movie_id").agg(
         F.count("*").alias("total_bookings"),
         sum_or_zero(F.when(completed, F.col("ticket_count"))).alias("total_tickets_sold"),
         sum_or_zero(F.when(completed, F.col("ticket_price")), MONEY).alias("total_revenue"),

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.numbers import MONEY, first_label, money_sum, sum_or_zero
+from millrace.functions.numbers import MONEY, decimal_sum, first_label, sum_or_zero
 from millrace.functions.times import moment
 from millrace.operators.dedup import last_per_key
 from millrace.sources.tables import read_table
@@ -81,7 +81,7 @@ def movie_revenue_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     totals = current_bookings(spark, data_dir).groupBy("movie_id").agg(
         F.sum("ticket_count").alias("total_tickets"),
         F.avg(F.col("ticket_price").cast("double")).alias("avg_ticket_price"),
-        money_sum("total_price").alias("total_revenue"),
+        decimal_sum("total_price").alias("total_revenue"),
     )
     revenue = F.col("total_revenue")
     category = first_label({"Blockbuster": revenue > 100, "Hit": revenue > 50}, "Average")

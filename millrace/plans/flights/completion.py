@@ -1,7 +1,7 @@
 """Predicting whether a flight booking will be completed."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -19,8 +19,8 @@ NUMBERS = [
 ]
 CATEGORIES = ["sales_channel", "flight_day", "route", "booking_origin"]
 
-# Categories are hashed into a fixed number of slots, so the model doesn't grow with the data.
-CATEGORY_SLOTS = 1 << 13
+# Features are hashed into a fixed number of slots, so the model doesn't grow with the data.
+SLOTS = 1 << 13
 
 # The ridge penalty weighs as much as this many rows: it holds back rare routes and fades with data.
 PENALTY_ROWS = 20
@@ -41,7 +41,7 @@ def predict_completion(training: DataFrame, bookings: DataFrame) -> DataFrame:
         labelCol=LABEL,
         regParam=PENALTY_ROWS / profile["rows"],
         standardization=False,
-        maxIter=30,
+        maxIter=15,
         tol=1e-4,
     )
     scored = regression.fit(_features(training, profile)).transform(_features(bookings, profile))
@@ -55,9 +55,9 @@ def _features(bookings: DataFrame, profile: Row) -> DataFrame:
         mean, deviation = profile[name]
         units = (F.col(name) - (mean or 0.0)) / (deviation or 1.0)
         scaled[f"{name}_scaled"] = F.coalesce(F.nanvl(units, F.lit(0.0)), F.lit(0.0))
-    hasher = FeatureHasher(numFeatures=CATEGORY_SLOTS, inputCols=CATEGORIES, outputCol="hashed")
-    assembler = VectorAssembler(inputCols=[*scaled, "hashed"], outputCol="features")
-    return assembler.transform(hasher.transform(bookings.withColumns(scaled)))
+    inputs = [*scaled, *CATEGORIES]
+    hasher = FeatureHasher(numFeatures=SLOTS, inputCols=inputs, outputCol="features")
+    return hasher.transform(bookings.withColumns(scaled))
 
 
 def booking_completion_model(spark: SparkSession, data_dir: str) -> DataFrame:

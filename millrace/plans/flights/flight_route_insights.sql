@@ -1,3 +1,7 @@
-SELECT route, count(*) AS total_bookings,
-       avg(flight_duration) AS avg_flight_duration, avg(length_of_stay) AS avg_stay_length
-FROM {{FLIGHTS}} GROUP BY route
+SELECT
+    route,
+    count(*) AS total_bookings,
+    avg(flight_duration) AS avg_flight_duration,
+    avg(length_of_stay) AS avg_stay_length
+FROM {{FLIGHTS}}
+GROUP BY route

@@ -42,7 +42,9 @@ def enriched_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _publish(rows: DataFrame, workspace: Workspace | None, environment: str, table: str) -> DataFrame:
+def _publish(
+    rows: DataFrame, workspace: Workspace | None, environment: str, table: str
+) -> DataFrame:
     workspace = workspace or Workspace.fresh(rows.sparkSession)
     return workspace.environment(environment).database.replace(table, rows)
 

@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions.nulls import all_filled
 from millrace.session import run_together
 from millrace.sources.feeds import Feed
 from millrace.sources.fields import DATE, TEXT
@@ -93,7 +94,7 @@ def start_patient_expectations(arriving: DataFrame, streams: Streams) -> Result:
     """Keep the complete patient rows, and record per file date how many were not."""
     cleaned = BatchFolder(arriving.sparkSession, streams.workspace.output("cleaned_patients"))
     metrics = BatchFolder(arriving.sparkSession, streams.workspace.output("patient_expectations"))
-    is_complete = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in PATIENT))
+    is_complete = all_filled(*PATIENT)
 
     def load(rows: DataFrame, batch_id: int) -> None:
         cleaned.add(rows.where(is_complete), batch_id)
@@ -122,6 +123,5 @@ def patient_expectations_drop(
     The others go to a cleaned table. Returns the rows received, kept and dropped per file date.
     """
     streams = Streams.catching_up(workspace or Workspace.fresh(spark))
-    totals = start_patient_expectations(stream_table(spark, data_dir, "patient_admissions"), streams)
-    streams.wait()
-    return totals()
+    arriving = stream_table(spark, data_dir, "patient_admissions")
+    return streams.run(start_patient_expectations, arriving)

@@ -39,28 +39,19 @@ def gender_ratios(admissions: DataFrame) -> DataFrame:
     return counts.withColumn("gender_ratio", F.try_divide("males", "females"))
 
 
-def diagnosis_gender_ratio(
-    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
-) -> DataFrame:
+def diagnosis_gender_ratio(workspace: Workspace) -> DataFrame:
     """Publish male and female counts and their ratio per diagnosis, then archive the input files.
 
-    The report covers the Parquet files in the admissions inbox. The input table is delivered there
-    first, once, so that it is never moved itself.
+    The report covers the Parquet files in the admissions inbox, and stays as it is if none wait.
     """
-    workspace = workspace or Workspace.fresh(spark)
-    admissions = read_table(spark, data_dir, "patient_admissions").select(
-        "file_date", "patient_id", "gender", "diagnosis_code"
-    )
-    landing = workspace.landing("admissions")
-    landing.deliver(admissions.withColumn("file_name", F.lit("admissions")), "parquet")
-
+    reader = workspace.spark.read.schema("patient_id string, gender string, diagnosis_code string")
     ratios = workspace.table("diagnosis_gender_ratio", ["diagnosis_code"])
-    ratios.create(gender_ratios(admissions).schema)
+    ratios.create(gender_ratios(reader.parquet()).schema)
 
     def publish(files: list[str], run: Run) -> None:
-        ratios.overwrite(gender_ratios(spark.read.parquet(*files, recursiveFileLookup=True)), run)
+        ratios.overwrite(gender_ratios(reader.parquet(*files, recursiveFileLookup=True)), run)
 
-    landing.load_arrivals(publish)
+    workspace.landing("admissions").load_arrivals(publish)
     return ratios.read()
 
 

@@ -2,11 +2,14 @@
 
 from collections.abc import Sequence
 from dataclasses import replace
+from datetime import date
+from functools import partial
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.sources.feeds import Feed, archived_lines
+from millrace.sources.feeds import Feed
 from millrace.sources.fields import DATE, INT, TEXT
 from millrace.sources.landing import read_files
 from millrace.sources.statements import alter
@@ -38,20 +41,14 @@ def load_oncology_files(
     patients.append(records.where(F.col("disease").rlike(r"(?i)cancer\z")), run)
 
 
-def oncology_records_load(
-    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
-) -> DataFrame:
-    """Load the records whose disease ends in 'cancer', in any case, from arriving clinical files.
+def oncology_records_load(workspace: Workspace, feed: Feed = CLINICAL) -> DataFrame:
+    """Load the records whose disease ends in 'cancer', in any case, from the clinical inbox.
 
-    The archived files are delivered first. Returns the patient table.
+    Each file is loaded once and then archived. Returns the patient table.
     """
-    workspace = workspace or Workspace.fresh(spark)
-    feed = CLINICAL.numbered()
     patients = workspace.table("oncology_patients")
     patients.create(feed.schema)
-    landing = workspace.landing(feed.name)
-    landing.restore(archived_lines(spark, data_dir, feed.name), feed)
-    landing.load_arrivals(lambda files, run: load_oncology_files(patients, files, run, feed))
+    workspace.landing(feed.name).load_arrivals(partial(load_oncology_files, patients, feed=feed))
     return patients.read()
 
 
@@ -60,24 +57,34 @@ def schema_evolution_load(
 ) -> DataFrame:
     """Append daily clinical files whose fields grow to one table, and then migrate its columns.
 
-    The table gains a column on the first day that brings values for it. The migration renames
-    doctor to physician, widens stay_days, drops treatment and adds discharge_date; it runs once,
-    and later days are loaded in the migrated form. Returns the table.
+    The table gains a column on the first day that brings values for it, and successive days with
+    the same fields are appended together. The migration renames doctor to physician, widens
+    stay_days, drops treatment and adds discharge_date; it runs once, and later days are loaded in
+    the migrated form. Returns the table.
     """
     table = (workspace or Workspace.fresh(spark)).table("clinical_records")
-    table.create(CLINICAL.numbered().schema)
-    migration, renamed, dropped = Run("migration"), {"doctor": "physician"}, ["treatment"]
-
     records = GROWN_CLINICAL.read(spark, data_dir)
-    filled = records.groupBy("file_date").agg(*(F.count(name).alias(name) for name in LATER_FIELDS))
+    table.create(records.drop("file_date", *LATER_FIELDS).schema)
+    migration, renamed, dropped = Run("migration"), {"doctor": "physician"}, ["treatment"]
     if table.has_run(migration):
         records = records.withColumnsRenamed(renamed).drop(*dropped)
-    for delivery in sorted(filled.collect()):
-        absent = [name for name in LATER_FIELDS if not delivery[name]]
-        rows = records.where(F.col("file_date") == delivery.file_date).drop("file_date", *absent)
-        table.append(rows, Run.of_day(delivery.file_date))
+
+    absent_on = _absent_fields(spark, data_dir)
+    for absent, alike in groupby(table.missing_days(list(absent_on)), absent_on.get):
+        days = list(alike)
+        rows = records.where(F.col("file_date").isin(days)).drop("file_date", *absent)
+        table.append(rows, *map(Run.of_day, days))
 
     added = {"ward": "string", "stay_days": "int", "discharge_date": "date"}
     alter(table, added, renamed, {"stay_days": "bigint"}, dropped, migration)
     migrated = table.read()
     return migrated.select(*migrated.drop(*added).columns, *added)
+
+
+def _absent_fields(spark: SparkSession, data_dir: str) -> dict[date, list[str]]:
+    """For each delivered day, the later fields for which its files bring no value."""
+    later = GROWN_CLINICAL.only(*LATER_FIELDS).read(spark, data_dir)
+    filled = later.groupBy("file_date").agg(*(F.count(name).alias(name) for name in LATER_FIELDS))
+    return {
+        day.file_date: [name for name in LATER_FIELDS if not day[name]] for day in filled.collect()
+    }

@@ -1,2 +1,3 @@
 SELECT record_id, file_date AS run_date, order_id, product, quantity, order_status, order_date
-FROM {{DAILY_ORDERS}} WHERE order_status = 'Completed'
+FROM {{DAILY_ORDERS}}
+WHERE order_status = 'Completed'

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.sql_text import quote_name
 from millrace.sources.catalog import Database
-from millrace.sources.feeds import Feed, archived_lines
+from millrace.sources.feeds import Feed
 from millrace.sources.fields import DATE, DOUBLE, INT, ISO_TIME, TEXT
 from millrace.sources.json_records import json_view_query
 from millrace.workspace import Workspace
@@ -49,33 +49,20 @@ def expose_json_files(database: Database, name: str, folder: str, feed: Feed) ->
     return database.define_view(name, query)
 
 
-def ride_files_table(
-    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
-) -> DataFrame:
+def ride_files_table(workspace: Workspace, feed: Feed = RIDES) -> DataFrame:
     """Expose the ride files in the inbox as the table ``rides``, without loading them anywhere.
 
-    The archived files are delivered first. Returns the table with its locations flattened.
+    Returns the table with its locations flattened.
     """
-    workspace = workspace or Workspace.fresh(spark)
-    feed = RIDES.numbered()
-    landing = workspace.landing(feed.name)
-    landing.restore(archived_lines(spark, data_dir, feed.name), feed)
-    coordinates = [
-        F.col(f"{end}_location.{axis}").alias(f"{end}_{axis}")
-        for end in ("start", "end")
-        for axis in _POINT
-    ]
-    return expose_json_files(workspace.database, "rides", landing.inbox, feed).select(
-        "record_id",
-        "ride_id",
-        "user_id",
-        "driver_id",
-        *coordinates,
-        "start_time",
-        "end_time",
-        "distance_miles",
-        "price_usd",
-    )
+    inbox = workspace.landing(feed.name).inbox
+    columns = []
+    for name in feed.layout:
+        if name.endswith("_location"):
+            end = name.removesuffix("_location")
+            columns += [F.col(name)[axis].alias(f"{end}_{axis}") for axis in _POINT]
+        else:
+            columns.append(F.col(name))
+    return expose_json_files(workspace.database, "rides", inbox, feed).select(*columns)
 
 
 def purchase_history_flatten(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,17 +1,15 @@
 """Daily order files: loading each file once as it arrives, and exporting completed orders."""
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.numbers import sum_or_zero
 from millrace.functions.times import moment, utc_now
-from millrace.session import run_together
 from millrace.sources.csv_records import WELL_TYPED
-from millrace.sources.exports import export, read_export
-from millrace.sources.feeds import Feed, archived_lines
+from millrace.sources.exports import overwrite_named_partition, overwrite_partitions, read_export
+from millrace.sources.feeds import Feed
 from millrace.sources.fields import BIGINT, DATE, INT, TEXT
 from millrace.sources.files import BatchFolder
 from millrace.sources.landing import LandingFolder, delivered_name
@@ -21,7 +19,13 @@ from millrace.workspace import Workspace
 DAILY_ORDERS = Feed(
     "daily_orders",
     "csv",
-    {"order_id": BIGINT, "product": TEXT, "quantity": INT, "order_status": TEXT, "order_date": DATE},
+    {
+        "order_id": BIGINT,
+        "product": TEXT,
+        "quantity": INT,
+        "order_status": TEXT,
+        "order_date": DATE,
+    },
 )
 
 LOAD_COUNTS = ["rows_parsed", "rows_loaded", "rows_rejected", "total_quantity"]
@@ -56,20 +60,14 @@ def start_order_ingest(landing: LandingFolder, streams: Streams) -> Result:
     return per_file
 
 
-def order_files_auto_ingest(
-    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
-) -> DataFrame:
+def order_files_auto_ingest(workspace: Workspace, *, interval: str | None = None) -> DataFrame:
     """Load each order file that reaches the inbox exactly once, and return the load history.
 
-    The archived files are delivered first. A record is rejected if it isn't five CSV fields or if
-    a filled field doesn't fit its type.
+    It loads what is there and stops, or with an ``interval`` keeps looking for new files. A record
+    is rejected if it isn't five CSV fields or if a filled field doesn't fit its type.
     """
-    streams = Streams.catching_up(workspace or Workspace.fresh(spark))
-    landing = streams.workspace.landing(DAILY_ORDERS.name)
-    landing.restore(archived_lines(spark, data_dir, DAILY_ORDERS.name), DAILY_ORDERS)
-    history = start_order_ingest(landing, streams)
-    streams.wait()
-    return history()
+    landing = workspace.landing(DAILY_ORDERS.name)
+    return Streams(workspace, interval).run(start_order_ingest, landing)
 
 
 def completed_orders_by_date(
@@ -81,19 +79,19 @@ def completed_orders_by_date(
 ) -> DataFrame:
     """Overwrite a day's own folder with the completed orders in that day's files, as CSV.
 
-    Runs for ``run_date``, written yyyymmdd, or for every delivered day. Returns what it wrote.
+    Runs for ``run_date``, written yyyymmdd, or for all delivered days in one pass. Returns the
+    contents of every day's folder.
     """
-    workspace = workspace or Workspace.fresh(spark)
+    folder = (workspace or Workspace.fresh(spark)).output("completed_orders")
     completed = (
         DAILY_ORDERS.read(spark, data_dir)
         .where("order_status = 'Completed'")
         .withColumnRenamed("file_date", "run_date")
     )
-    days = DAILY_ORDERS.days(spark, data_dir, date.fromisoformat(run_date) if run_date else None)
-    folders = {day: workspace.output(f"completed_orders/{day:%Y%m%d}") for day in days}
-    exports = (
-        partial(export, completed.where(F.col("run_date") == day), folder, "csv")
-        for day, folder in folders.items()
-    )
-    run_together(spark, *exports)
-    return read_export(spark, list(folders.values()), completed.schema, "csv")
+    if run_date is None:
+        overwrite_partitions(completed, folder, ["run_date"], "csv")
+    else:
+        day = date.fromisoformat(run_date)
+        of_day = completed.where(F.col("run_date") == day)
+        overwrite_named_partition(of_day, folder, ["run_date"], {"run_date": day}, "csv")
+    return read_export(spark, folder, completed.schema, "csv")

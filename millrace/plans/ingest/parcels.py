@@ -1,8 +1,8 @@
 """Parcel tracking: stage the files that have arrived, archive them, and update the target."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from millrace.sources.feeds import Feed, archived_lines
+from millrace.sources.feeds import Feed
 from millrace.sources.fields import BIGINT, DATE, TEXT, TIME
 from millrace.sources.landing import read_files
 from millrace.sources.versioned import Run, VersionedTable
@@ -23,34 +23,24 @@ TRACKING = Feed(
 )
 
 
-def parcel_table(workspace: Workspace, feed: Feed = TRACKING) -> VersionedTable:
-    """The target table, created if it is missing. A parcel may have several rows."""
+def load_tracking_arrivals(workspace: Workspace, feed: Feed = TRACKING) -> VersionedTable:
+    """Load the waiting files, if there are any, and return the target, created if it is missing."""
+    stage = workspace.table("parcel_stage")
     target = workspace.table("parcels", ["tracking_num"], unique=False)
     target.create(feed.schema)
-    return target
-
-
-def load_tracking_arrivals(workspace: Workspace, feed: Feed = TRACKING) -> None:
-    """Stage the files in the tracking inbox, replace their parcels' rows, and archive the files."""
-    stage, target = workspace.table("parcel_stage"), parcel_table(workspace, feed)
 
     def load(files: list[str], run: Run) -> None:
         stage.overwrite(read_files(workspace.spark, files, feed), run)
         target.merge(stage.read(), run)
 
     workspace.landing(feed.name).load_arrivals(load)
+    return target
 
 
-def parcel_tracking_load(
-    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
-) -> DataFrame:
-    """Deliver the tracking files day by day, and let each load replace the rows of its parcels.
+def parcel_tracking_load(workspace: Workspace, feed: Feed = TRACKING) -> DataFrame:
+    """Stage the files in the tracking inbox, replace their parcels' rows, and archive the files.
 
-    A parcel ends up with all records of its latest delivery, whatever their update times say.
+    A parcel ends up with all its records of the latest load, whatever their update times say.
     Records without a tracking number replace nothing and all stay. Returns the target table.
     """
-    workspace = workspace or Workspace.fresh(spark)
-    feed = TRACKING.numbered()
-    lines = archived_lines(spark, data_dir, feed.name)
-    workspace.landing(feed.name).restore(lines, feed, lambda: load_tracking_arrivals(workspace, feed))
-    return parcel_table(workspace, feed).read()
+    return load_tracking_arrivals(workspace, feed).read()

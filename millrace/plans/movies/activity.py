@@ -32,7 +32,8 @@ def ratings_by_period(
 ) -> DataFrame:
     """Report the number and the mean of ratings per year and per month, latest period first."""
     day = date_of_epoch_seconds(F.col("rated_at"))
-    months = read_table(spark, data_dir, "movie_ratings").groupBy(F.trunc(day, "month").alias("first"))
+    ratings = read_table(spark, data_dir, "movie_ratings")
+    months = ratings.groupBy(F.trunc(day, "month").alias("first"))
     totals = months.agg(F.count("rating").alias("ratings"), F.sum("rating").alias("points"))
     month = F.regexp_replace(F.col("first").cast("string"), r"-\d\d\z", "")
     year = F.regexp_replace(month, r"-\d\d\z", "")
@@ -98,15 +99,19 @@ def rating_tag_activity(
         per("tag", "user_id").alias("tags_per_user"),
     )
     users_lead = {"tags_per_user is higher": F.col("tags_per_user") > F.col("tags_per_movie")}
-    tag_rates = tag_rates.withColumn("comparison", first_label(users_lead, "tags_per_movie is higher"))
+    comparison = first_label(users_lead, "tags_per_movie is higher")
     rating_rates = ratings.agg(
         F.round(per("rating", "user_id"), 2).alias("ratings_per_user"),
         F.round(per("rating", "movie_id"), 2).alias("ratings_per_movie"),
     )
+
+    def report(rates: DataFrame, name: str) -> DataFrame:
+        return write_report(rates, workspace.output(name), rates.columns)
+
     tag_report, rating_report = run_together(
         spark,
-        partial(write_report, tag_rates, workspace.output("tag_activity"), tag_rates.columns),
-        partial(write_report, rating_rates, workspace.output("rating_activity"), rating_rates.columns),
+        partial(report, tag_rates.withColumn("comparison", comparison), "tag_activity"),
+        partial(report, rating_rates, "rating_activity"),
     )
     beside = rating_report.select(F.struct("*")).scalar().alias("rating_report")
     return tag_report.select("*", beside).select(*tag_report.columns, "rating_report.*")

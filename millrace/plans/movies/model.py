@@ -10,6 +10,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions.nulls import all_filled
 from millrace.session import materialize
 from millrace.sources.tables import read_table
 
@@ -63,7 +64,9 @@ def movie_rating_model(
 
     Returns each later pair of user and movie with its mean actual rating and the prediction.
     """
-    ratings = read_table(spark, data_dir, "movie_ratings").dropna()
+    ratings = read_table(spark, data_dir, "movie_ratings")
+    ratings = ratings.where(all_filled(*ratings.columns))
     is_past = F.col("rated_at") < int(cutoff.replace(tzinfo=UTC).timestamp())
     later = ratings.where(~is_past).groupBy("user_id", "movie_id")
-    return fit_ratings(ratings.where(is_past)).predict(later.agg(F.avg("rating").alias("actual_rating")))
+    model = fit_ratings(ratings.where(is_past))
+    return model.predict(later.agg(F.avg("rating").alias("actual_rating")))

@@ -63,7 +63,8 @@ def untagged_movie_rankings(
     trusted = rating_totals(ratings).where(F.col("raters") > FEW_RATERS)
     untagged = trusted.join(tags.select("movie_id").distinct(), "movie_id", "left_anti")
     titles = untagged.join(movies, "movie_id").groupBy("title").agg(
-        F.try_divide(F.sum("points"), F.sum("counts")).alias("mean"), F.sum("counts").alias("counts")
+        F.try_divide(F.sum("points"), F.sum("counts")).alias("mean"),
+        F.sum("counts").alias("counts"),
     )
     titles = materialize(titles)
     best = top_dense_ranks(titles, "mean", TOP_RANKS).select(

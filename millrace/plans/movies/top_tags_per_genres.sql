@@ -1,3 +1,5 @@
 SELECT genres, tag, count(*) AS counts
-FROM movies LEFT JOIN movie_tags USING (movie_id)
-GROUP BY genres, tag QUALIFY counts = max(counts) OVER (PARTITION BY genres)
+FROM movies
+LEFT JOIN movie_tags USING (movie_id)
+GROUP BY genres, tag
+QUALIFY counts = max(counts) OVER (PARTITION BY genres)

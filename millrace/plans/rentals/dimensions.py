@@ -69,7 +69,8 @@ def rental_customer_dimension(
     dimension, in which every customer has exactly one current version.
     """
     workspace = workspace or Workspace.fresh(spark)
-    return update_customers(workspace, read_table(spark, data_dir, "customer_feed"), run_date).read()
+    feed = read_table(spark, data_dir, "customer_feed")
+    return update_customers(workspace, feed, run_date).read()
 
 
 def rental_date_dimension(
@@ -77,5 +78,5 @@ def rental_date_dimension(
 ) -> DataFrame:
     """Build the calendar dimension, from the first to the last day that any rental names."""
     workspace = workspace or Workspace.fresh(spark)
-    periods = RENTALS.read(spark, data_dir).select("rental_period.*")
+    periods = RENTALS.only("rental_period").read(spark, data_dir).select("rental_period.*")
     return workspace.database.replace("date_dimension", calendar(periods, periods.columns))

@@ -139,11 +139,13 @@ def rental_fact_load(
 def rental_prices_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count rentals and average their amount per pickup location and make.
 
-    Covers rentals with a positive quantity and either a car newer than 2020 or an amount above 200.
+    Covers rentals with a positive quantity and either a car newer than 2020 or an amount over 200.
     """
+    mean_amount = F.avg(F.col("amount").cast("double"))
     return (
-        RENTALS.read(spark, data_dir)
+        RENTALS.only("car", "rental_location", "amount", "quantity")
+        .read(spark, data_dir)
         .where("quantity > 0 AND (car.year > 2020 OR amount > 200)")
         .groupBy("rental_location.pickup_location", "car.make")
-        .agg(F.count("*").alias("rentals"), F.avg(F.col("amount").cast("double")).alias("avg_amount"))
+        .agg(F.count("*").alias("rentals"), mean_amount.alias("avg_amount"))
     )

@@ -1,4 +1,6 @@
 SELECT DISTINCT c_custkey, c_name
-FROM customer JOIN orders ON o_custkey = c_custkey JOIN lineitem ON l_orderkey = o_orderkey
+FROM customer
+JOIN orders ON o_custkey = c_custkey
+JOIN lineitem ON l_orderkey = o_orderkey
 JOIN part ON p_partkey = l_partkey
 WHERE p_type = 'PROMO'

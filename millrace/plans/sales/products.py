@@ -3,11 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.numbers import MONEY, first_label, money, money_sum, sum_or_zero
+from millrace.functions.numbers import (
+    MONEY,
+    decimal_sum,
+    first_label,
+    money,
+    money_sum,
+    sum_or_zero,
+)
+from millrace.functions.sql_text import quote_name
 from millrace.operators.dedup import last_per_key
 from millrace.operators.ranking import top_rows
 from millrace.operators.subqueries import compare_all
-from millrace.functions.sql_text import quote_name
 from millrace.sources.catalog import Database
 from millrace.sources.exports import export, read_export
 from millrace.sources.tables import read_table, read_tables
@@ -45,9 +52,11 @@ def spend_on_best_seller(spark: SparkSession, data_dir: str) -> DataFrame:
     key, name = ranked.select("s_suppkey", "s_name").first() or (None, None)
     spending = (
         lines.where(F.col("l_suppkey") == F.lit(key))
-        .join(orders, F.col("l_orderkey") == F.col("o_orderkey"))
+        .groupBy(F.col("l_orderkey").alias("o_orderkey"))
+        .agg(money_sum("l_extendedprice").alias("amount"))
+        .join(orders, "o_orderkey")
         .groupBy(F.col("o_custkey").alias("c_custkey"))
-        .agg(money_sum("l_extendedprice").alias("amount_spent"))
+        .agg(decimal_sum("amount").alias("amount_spent"))
     )
     return customer.join(spending, "c_custkey").select(
         "c_custkey",
@@ -59,7 +68,7 @@ def spend_on_best_seller(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def define_revenue_lookup(database: Database, lineitem: DataFrame, function: str) -> DataFrame:
-    """Store the revenue per seller key, and let this session's SQL call ``function(key)`` for it."""
+    """Store the revenue per seller key, and offer it to this session's SQL as ``function(key)``."""
     totals = lineitem.groupBy("l_suppkey").agg(money_sum("l_extendedprice").alias("revenue"))
     stored = database.replace("seller_revenues", totals)
     database.spark.sql(f"""
@@ -127,24 +136,29 @@ def yearly_status_sales(
     return read_export(spark, folder, report.schema)
 
 
-def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_rollup(spark: SparkSession, data_dir: str, *, level: int | None = None) -> DataFrame:
     """Total lines and revenue per year and seller (level 2), per year (1) and overall (0).
 
-    The level tells a subtotal from a group whose year or seller really is null.
+    The level tells a subtotal from a group whose year or seller really is null. Returns all
+    levels, or just the given one.
     """
     keys = ["sales_year", "l_suppkey"]
     lines = read_table(spark, data_dir, "lineitem").withColumn("sales_year", F.year("l_shipdate"))
     leaves = lines.groupBy(*keys).agg(
         F.count("*").alias("line_count"), money_sum("l_extendedprice").alias("revenue")
     )
-    totals = [sum_or_zero("line_count").alias("line_count"), money_sum("revenue").alias("revenue")]
+    totals = [
+        sum_or_zero("line_count").alias("line_count"),
+        decimal_sum("revenue").alias("revenue"),
+    ]
 
     # Rolling up the leaves spares expanding every line threefold. The grand total is taken apart
     # because ROLLUP gives none for an empty table; it reuses the shuffle of the leaves.
-    level = (2 - F.grouping("l_suppkey")).alias("level")
-    by_year = leaves.groupingSets([keys, ["sales_year"]], *keys).agg(level, *totals)
+    kept_keys = (2 - F.grouping("l_suppkey")).alias("level")
+    by_year = leaves.groupingSets([keys, ["sales_year"]], *keys).agg(kept_keys, *totals)
     overall = leaves.agg(F.lit(0).alias("level"), *totals)
-    return by_year.unionByName(overall, allowMissingColumns=True).select("level", *leaves.columns)
+    levels = by_year.unionByName(overall, allowMissingColumns=True).select("level", *leaves.columns)
+    return levels if level is None else levels.where(F.col("level") == level)
 
 
 def order_lines_seller_export(

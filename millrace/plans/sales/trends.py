@@ -5,20 +5,23 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from millrace.functions.numbers import MONEY, money, money_sum
+from millrace.functions.nulls import all_filled
+from millrace.functions.numbers import MONEY, cents, from_cents, money_sum
 from millrace.operators.joins import salted_join
 from millrace.operators.timelines import with_timeline_figures
-from millrace.operators.windows import range_sums, with_position
+from millrace.operators.windows import with_position, with_range_sum, with_running_sums
+from millrace.session import materialize
 from millrace.sources.tables import read_table
 
 WEEK_DAYS_BEFORE = 6
+TOTAL = "decimal(28,2)"
 
 
 def _priced_orders(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """The orders that have a price and all the given columns, with the price as ``amount``."""
+    """The orders that have a price and all the given columns, with the price in ``cents``."""
     orders = read_table(spark, data_dir, "orders")
-    complete = orders.where(" AND ".join(f"{name} IS NOT NULL" for name in ("o_totalprice", *columns)))
-    return complete.select(*columns, money("o_totalprice").alias("amount"))
+    complete = orders.where(all_filled("o_totalprice", *columns))
+    return complete.select(*columns, cents("o_totalprice").alias("cents"))
 
 
 def customer_order_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,34 +31,42 @@ def customer_order_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     orders = _priced_orders(spark, data_dir, "o_orderkey", "o_custkey", "o_orderdate")
     figures = with_timeline_figures(
-        orders, "o_custkey", "o_orderdate", "o_orderkey", "amount", timedelta(WEEK_DAYS_BEFORE)
+        orders, "o_custkey", "o_orderdate", "o_orderkey", "cents", timedelta(WEEK_DAYS_BEFORE)
     )
     amounts = {
+        "amount": F.col("cents"),
         "running_sum": F.col("running_sum"),
         "running_min": F.col("running_min"),
         "running_max": F.col("running_max"),
         "week_sum": F.col("trailing_sum"),
         "previous_amount": F.col("previous"),
         "next_amount": F.col("next"),
-        "neighbour_sum": F.col("amount") + F.zeroifnull("previous") + F.zeroifnull("next"),
-        "others_sum": F.col("group_sum") - F.col("amount"),
+        "neighbour_sum": F.col("cents") + F.zeroifnull("previous") + F.zeroifnull("next"),
+        "others_sum": F.col("group_sum") - F.col("cents"),
     }
-    typed = (value.cast(MONEY).alias(name) for name, value in amounts.items())
-    return figures.select("o_orderkey", "o_custkey", "amount", *typed)
+    typed = (from_cents(value).alias(name) for name, value in amounts.items())
+    return figures.select("o_orderkey", "o_custkey", *typed)
 
 
 def global_running_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all orders by amount, with a running total and the total of similar amounts.
 
     The running total adds all amounts at or above an order's own. The range total adds those from
-    100 below it to 200 above it.
+    100 below it to 200 above it. Both are worked out once per distinct amount, so the orders
+    themselves only have to be numbered within their amount.
     """
     orders = _priced_orders(spark, data_dir, "o_orderkey")
-    frames = {"running_sum": (0, None), "range_sum": (100, 200)}
-    sums = range_sums(orders, "amount", F.col("amount"), frames)
-    numbered = with_position(orders, [-F.col("amount"), "o_orderkey"])
-    return salted_join(numbered, sums, ["amount"], keys_from=orders).select(
-        *numbered.columns, *(F.col(name).cast("decimal(28,2)") for name in frames)
+    amounts = materialize(orders.groupBy("cents").count())
+    worth = F.col("cents") * F.col("count")
+    passed = {"running_sum": worth.cast("decimal(19,0)"), "orders_through": F.col("count")}
+    running = with_running_sums(amounts, [], [-F.col("cents")], passed)
+    sums = with_range_sum(running, "cents", worth, below=100_00, above=200_00)
+    numbered = with_position(orders, ["o_orderkey"], "place_in_tie", groups=["cents"])
+    return salted_join(numbered, sums, ["cents"], keys_from=orders).select(
+        "o_orderkey",
+        from_cents(F.col("cents")).alias("amount"),
+        (F.col("orders_through") - F.col("count") + F.col("place_in_tie")).alias("position"),
+        *(from_cents(F.col(name), TOTAL).alias(name) for name in ("running_sum", "range_sum")),
     )
 
 
@@ -65,9 +76,10 @@ def daily_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     Days without orders are skipped. The windows see one row per day, however many orders there are.
     """
     daily = (
-        _priced_orders(spark, data_dir, "o_orderdate")
+        read_table(spark, data_dir, "orders")
+        .where(all_filled("o_orderdate", "o_totalprice"))
         .groupBy(F.to_date("o_orderdate").alias("sales_date"))
-        .agg(money_sum("amount").alias("sales_amount"))
+        .agg(money_sum("o_totalprice").alias("sales_amount"))
     )
     sales = F.col("sales_amount")
     by_day = Window.orderBy(F.unix_date("sales_date"))

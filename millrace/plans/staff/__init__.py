@@ -9,6 +9,7 @@ from millrace.plans.staff.analysis import (
 from millrace.plans.staff.tables import (
     attrition_risk_versions,
     delimited_collections_load,
+    employee_catalog_load,
     employee_update_delete,
     high_earners_export,
 )
@@ -17,6 +18,7 @@ __all__ = [
     "attrition_risk_versions",
     "delimited_collections_load",
     "department_pay_ranks",
+    "employee_catalog_load",
     "employee_node_types",
     "employee_search",
     "employee_update_delete",

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from millrace.functions.numbers import first_label
 from millrace.operators.chunks import greatest_first
 from millrace.operators.hierarchy import descendants
-from millrace.operators.joins import null_safe_join
 from millrace.operators.windows import with_position, with_ranks
 from millrace.sources.tables import read_table
 
@@ -24,18 +23,16 @@ def department_pay_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     Unknown salaries come last and tie. Employees without a department form one of their own.
     """
     staff = read_table(spark, data_dir, "employees").select("emp_id", "dept_id", "salary")
-    ranked = with_ranks(staff, ["dept_id"], greatest_first(F.col("salary")), ["emp_id"])
-    totals = staff.groupBy("dept_id").agg(
-        F.sum("salary").alias("dept_total"), F.avg("salary").alias("dept_avg")
-    )
-    return null_safe_join(ranked, totals, ["dept_id"]).select(
+    salary = F.col("salary")
+    totals = {"payroll": salary, "salaries": salary.isNotNull().cast("int")}
+    return with_ranks(staff, ["dept_id"], greatest_first(salary), ["emp_id"], totals).select(
         *staff.columns,
         F.col("row_number").alias("row_num"),
         F.col("rank").alias("pay_rank"),
         F.col("dense_rank").alias("dense_pay_rank"),
         (F.col("dense_rank") <= 2).alias("in_top_two"),
-        "dept_total",
-        "dept_avg",
+        F.when(F.col("salaries") > 0, F.col("payroll")).alias("dept_total"),
+        F.try_divide("payroll", "salaries").alias("dept_avg"),
     )
 
 
@@ -73,7 +70,7 @@ def employee_node_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     staff = read_table(spark, data_dir, "employees")
     teams = staff.groupBy(F.col("manager_id").alias("emp_id")).count()
-    names = staff.select(F.col("emp_id").alias("manager_id"), F.col("emp_name").alias("manager_name"))
+    names = staff.selectExpr("emp_id AS manager_id", "emp_name AS manager_name")
     kinds = {"LEAF": F.col("count").isNull(), "ROOT": F.col("manager_id").isNull()}
     return staff.join(teams, "emp_id", "left").join(names, "manager_id", "left").select(
         "emp_id",

@@ -1,2 +1,4 @@
 SELECT emp_id, emp_name, dept_id, salary, dept_name
-FROM employees JOIN {{DEPARTMENTS}} USING (dept_id) WHERE salary > 50000
+FROM employees
+JOIN {{DEPARTMENTS}} USING (dept_id)
+WHERE salary > 50000

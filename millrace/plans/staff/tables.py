@@ -21,7 +21,8 @@ DEPARTMENTS = Feed("departments", "csv", {"dept_id": TEXT, "dept_name": TEXT})
 
 DELIVERY_SCHEMA = "emp_id bigint, emp_name string, dept_id string, salary int"
 PAYROLL_SCHEMA = """
-    emp_id bigint, emp_name string, age int, hiring_date date, salary decimal(14,2), attrition string
+    emp_id bigint, emp_name string, age int, hiring_date date, salary decimal(14,2),
+    attrition string
 """
 
 
@@ -48,7 +49,9 @@ def high_earners_export(
     return read_export(spark, folder, earners.schema, "csv")
 
 
-def load_employee_delivery(workspace: Workspace, folder: str, well_paid: int = 60000) -> DataFrame:
+def employee_catalog_load(
+    workspace: Workspace, *, folder: str, well_paid: int = 60000
+) -> DataFrame:
     """Replace the catalog's employee table with a delivery, and append its well-paid to another.
 
     Each file in ``folder`` is one JSON array. Returns the table of well-paid employees.
@@ -94,7 +97,8 @@ def employee_update_delete(
     """Run the payroll revision: an insert with defaults, two updates and a delete, each once.
 
     A missing hiring date defaults to 2021-01-01 and salaries rise by a fifth. Those hired from then
-    to 2021-08-10 get a fixed salary and age, and leavers below 60000 are removed. Returns the table.
+    to 2021-08-10 get a fixed salary and age, and leavers below 60000 are removed. Returns the
+    table.
     """
     payroll = (workspace or Workspace.fresh(spark)).table("payroll", ["emp_id"])
     schema = StructType.fromDDL(PAYROLL_SCHEMA)

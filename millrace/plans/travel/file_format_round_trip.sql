@@ -1 +1,2 @@
-SELECT unnest(['csv', 'json', 'orc', 'parquet']) AS file_format, * FROM customer_feed
+SELECT unnest(['csv', 'json', 'orc', 'parquet']) AS file_format, *
+FROM customer_feed

@@ -6,7 +6,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.operators.quality import Check, Rules, Unique, count_violations, non_negative, not_null
+from millrace.operators.quality import (
+    Check,
+    Rules,
+    Unique,
+    count_violations,
+    non_negative,
+    not_null,
+)
 from millrace.sources.tables import read_tables
 
 log = logging.getLogger(__name__)

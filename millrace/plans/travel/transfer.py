@@ -1,5 +1,6 @@
 """Moving travel data between formats and systems without altering a value."""
 
+from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from millrace.session import run_together
 from millrace.sources.exports import export, read_export
 from millrace.sources.manifests import reload, unload
-from millrace.sources.tables import deliveries, read_table
+from millrace.sources.tables import read_table
 from millrace.workspace import Workspace
 
 
@@ -45,21 +46,21 @@ def bookings_unload_reload(
     data_dir: str,
     workspace: Workspace | None = None,
     *,
+    file_date: date | None = None,
     single_file: bool = False,
 ) -> DataFrame:
     """Export each day's bookings as quoted files with a manifest, and load a copy from those.
 
-    All days share one folder, of which only the files that a manifest lists are loaded. With
-    ``single_file`` each day is one file. Returns the copy table.
+    Exports ``file_date``, or every delivered day; with ``single_file`` each day is one file. All
+    days share one folder, of which only the files that a manifest lists are loaded. Returns the
+    copy table.
     """
     workspace = workspace or Workspace.fresh(spark)
     bookings = read_table(spark, data_dir, "travel_bookings").select(
         "file_date", "booking_id", "customer_id", "booking_date", "amount", "quantity", "hotel_name"
     )
+    if file_date is not None:
+        bookings = bookings.where(F.col("file_date") == file_date)
     folder = workspace.output("bookings_unload")
-    exports = (
-        partial(unload, bookings.where(F.col("file_date") == day), folder, str(day), single_file)
-        for day in deliveries(bookings, "file_date")
-    )
-    run_together(spark, *exports)
+    unload(bookings, folder, "file_date", single_file)
     return workspace.database.replace("bookings_copy", reload(spark, folder, bookings.schema))

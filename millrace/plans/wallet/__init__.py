@@ -4,6 +4,7 @@ from millrace.plans.wallet.delivery import external_store_write
 from millrace.plans.wallet.extract import incremental_extract
 from millrace.plans.wallet.ledger import (
     wallet_change_feed,
+    wallet_table_history,
     wallet_time_travel,
     wallet_transactions_upsert,
 )
@@ -14,6 +15,7 @@ __all__ = [
     "incremental_extract",
     "settled_transactions_daily",
     "wallet_change_feed",
+    "wallet_table_history",
     "wallet_time_travel",
     "wallet_transactions_upsert",
 ]

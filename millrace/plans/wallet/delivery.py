@@ -35,12 +35,13 @@ def external_store_write(
     last_batch = writes.agg(F.max("batch_no")).first()[0]
     delivered = (progress.latest() or {}).get("batch_no")
     new = writes if delivered is None else writes.where(F.col("batch_no") > delivered)
+    totals = daily_totals(final_writes(settling_writes(writes)))
 
     run_together(
         spark,
         lambda: store.upsert("payments", final_writes(new), ["transaction_id"]),
         lambda: store.append("payment_writes", new),
-        lambda: store.overwrite("settled_daily", daily_totals(settling_writes(writes))),
+        lambda: store.overwrite("settled_daily", totals),
     )
     progress.append({"batch_no": last_batch})
 

@@ -1,14 +1,13 @@
 """Publishing new payment writes as messages."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from millrace.functions.times import ISO_TIMES, moment
+from millrace.functions.times import ISO_TIMES
 from millrace.sources.files import BatchFolder
 from millrace.sources.incremental import HighWaterMark
-from millrace.sources.tables import deliveries, read_table
+from millrace.sources.tables import read_table
 from millrace.sources.topics import to_messages
 from millrace.workspace import Workspace
 
@@ -24,19 +23,16 @@ def incremental_extract(
     """
     workspace = workspace or Workspace.fresh(spark)
     writes = read_table(spark, data_dir, "wallet_transactions")
-    mark = HighWaterMark(spark, workspace.path("marks", "payments"), "transaction_timestamp")
     outbox = BatchFolder(spark, workspace.output("payment_messages"), "run_no")
 
-    def payload(rows: DataFrame, mark_before: datetime) -> DataFrame:
-        return rows.withColumn("mark_before", moment(mark_before))
-
-    def publish(rows: DataFrame, run_no: int, mark_before: datetime) -> None:
-        outbox.add(to_messages(payload(rows, mark_before), "transaction_id"), run_no)
+    def publish(changed: DataFrame) -> None:
+        outbox.add_all(to_messages(changed, "transaction_id", beside=["run_no"]))
 
-    for batch_no in deliveries(writes, "batch_no"):
-        mark.extract(writes.where(F.col("batch_no") <= batch_no), batch_no, publish)
+    mark_path = workspace.path("marks", "payments")
+    HighWaterMark(spark, mark_path, "transaction_timestamp", "batch_no").extract(writes, publish)
 
-    sent = F.from_json("value", payload(writes, mark.value()).schema, ISO_TIMES)
+    payload = StructType(list(writes.schema)).add("mark_before", "timestamp_ntz")
+    sent = F.from_json("value", payload, ISO_TIMES)
     messages = outbox.read("value string, run_no int").select("run_no", sent.alias("sent"))
     return messages.select(
         "sent.write_id",

@@ -3,9 +3,10 @@
 from collections.abc import Callable
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from millrace.operators.changes import INSERT, POSTIMAGE
 from millrace.operators.dedup import last_per_key
 from millrace.sources.change_feed import ChangeFeed
 from millrace.sources.tables import deliveries, read_table
@@ -28,15 +29,20 @@ def final_writes(writes: DataFrame) -> DataFrame:
     return last.select("transaction_id", *VALUES)
 
 
+def batch_images(writes: DataFrame) -> DataFrame:
+    """The row that each batch leaves for each of its transactions, with the ``batch_no``."""
+    identified = writes.where("transaction_id IS NOT NULL")
+    return last_per_key(identified, ["transaction_id", "batch_no"], ["write_id"]).drop("write_id")
+
+
 def merge_payments(
     workspace: Workspace, writes: DataFrame, commit_time: Callable[[int], datetime] | None = None
 ) -> VersionedTable:
     """Merge each batch that isn't in the payment table yet, as the version of its number."""
     payments = workspace.table("payments", ["transaction_id"])
     payments.create(writes.select("transaction_id", *VALUES).schema)
-    identified = writes.where("transaction_id IS NOT NULL")
-    batches = last_per_key(identified, ["batch_no", "transaction_id"], ["write_id"]).drop("write_id")
-    payments.merge_batches(batches, "batch_no", deliveries(writes, "batch_no"), commit_time)
+    numbers = deliveries(writes, "batch_no")
+    payments.merge_batches(batch_images(writes), "batch_no", numbers, commit_time)
     return payments
 
 
@@ -70,6 +76,23 @@ def wallet_change_feed(
     return feed.read().select("commit_version", "transaction_id", "change_type", *VALUES)
 
 
+def wallet_table_history(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+) -> DataFrame:
+    """List the payment table's versions, each with the rows it inserted and updated and then held.
+
+    The counts come from the change feed, and the window sees one row per version.
+    """
+    workspace = workspace or Workspace.fresh(spark)
+    feed = capture_payment_changes(workspace, read_table(spark, data_dir, "wallet_transactions"))
+    counts = feed.read().groupBy(F.col("commit_version").alias("version")).agg(
+        F.count_if(F.col("change_type") == INSERT).alias("rows_inserted"),
+        F.count_if(F.col("change_type") == POSTIMAGE).alias("rows_updated"),
+    )
+    versions = feed.table.history().drop("committed_at").join(counts, "version", "left").fillna(0)
+    return versions.withColumn("rows_held", F.sum("rows_inserted").over(Window.orderBy("version")))
+
+
 def wallet_time_travel(
     spark: SparkSession,
     data_dir: str,

@@ -1,19 +1,27 @@
 """Settled payments and their daily totals, kept by two merges that run one after the other."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from millrace.functions.numbers import money_sum
-from millrace.plans.wallet.ledger import final_writes
+from millrace.functions.numbers import MONEY, money_sum
+from millrace.operators.changes import is_new_image
+from millrace.operators.dedup import last_per_key
+from millrace.plans.wallet.ledger import batch_images
+from millrace.sources.change_feed import changes_made_by
 from millrace.sources.tables import deliveries, read_table
-from millrace.sources.versioned import Run
+from millrace.sources.versioned import VERSION, Run
 from millrace.workspace import Workspace
 
+# The statuses that settle a transaction, and the column that counts each.
+SETTLING = {"completed": "completed_transactions", "refunded": "refunded_transactions"}
+
+_WRITER = "settled version"
+
 
 def settling_writes(writes: DataFrame) -> DataFrame:
-    """Each transaction's last dated write that completes or refunds it."""
-    settles = F.col("transaction_status").isin("completed", "refunded")
-    return final_writes(writes.where(settles & F.col("transaction_timestamp").isNotNull()))
+    """The dated writes that complete or refund a transaction."""
+    settles = F.col("transaction_status").isin(*SETTLING)
+    return writes.where(settles & F.col("transaction_timestamp").isNotNull())
 
 
 def daily_totals(settled: DataFrame) -> DataFrame:
@@ -21,8 +29,36 @@ def daily_totals(settled: DataFrame) -> DataFrame:
     status = F.col("transaction_status")
     return settled.groupBy(F.to_date("transaction_timestamp").alias("transaction_date")).agg(
         money_sum("transaction_amount").alias("total_amount"),
-        F.count_if(status == "completed").alias("completed_transactions"),
-        F.count_if(status == "refunded").alias("refunded_transactions"),
+        *(F.count_if(status == value).alias(name) for value, name in SETTLING.items()),
+    )
+
+
+def last_daily_totals(before: DataFrame, changes: DataFrame) -> DataFrame:
+    """Each date's ``daily_totals`` in the last version in which it had any transactions.
+
+    The totals of all versions follow from the rows ``before`` them by adding new images and taking
+    old ones away, so the table doesn't have to be totalled once for each.
+    """
+    signed = changes.withColumn("sign", F.when(is_new_image(), 1).otherwise(-1))
+    terms = signed.unionByName(before.withColumn("sign", F.lit(1)), allowMissingColumns=True)
+    sign, amount, status = map(F.col, ("sign", "transaction_amount", "transaction_status"))
+    counted = {name: status == value for value, name in SETTLING.items()}
+    counted["amounts"] = amount.isNotNull()
+    steps = (
+        terms.withColumn("signed_amount", sign * amount)
+        .groupBy(F.to_date("transaction_timestamp").alias("transaction_date"), VERSION)
+        .agg(
+            money_sum("signed_amount").alias("total_amount"),
+            *(F.sum(sign * holds.cast("int")).alias(name) for name, holds in counted.items()),
+        )
+    )
+    so_far = Window.partitionBy("transaction_date").orderBy(VERSION)
+    running = {name: F.sum(name).over(so_far) for name in ("total_amount", *counted)}
+    filled = steps.withColumns(running).where("completed_transactions + refunded_transactions > 0")
+    return last_per_key(filled, ["transaction_date"], [VERSION]).select(
+        "transaction_date",
+        F.when(F.col("amounts") > 0, F.col("total_amount")).cast(MONEY).alias("total_amount"),
+        *SETTLING.values(),
     )
 
 
@@ -35,16 +71,19 @@ def settled_transactions_daily(
 ) -> DataFrame:
     """Keep completed and refunded transactions in one table, and their daily totals in another.
 
-    Runs for one batch, or for each in turn. Totals are merged by date, so a date whose
+    Runs for one batch, or for all that are new. Totals are merged by date, so a date whose
     transactions have all moved to other dates keeps its last figures. Returns the daily table.
     """
     workspace = workspace or Workspace.fresh(spark)
     writes = read_table(spark, data_dir, "wallet_transactions")
     settled = workspace.table("settled_transactions", ["transaction_id"])
+    numbers = deliveries(writes, "batch_no", batch_no)
+    settled.merge_batches(batch_images(settling_writes(writes)), "batch_no", numbers)
+
     daily = workspace.table("settled_daily", ["transaction_date"])
     daily.create(daily_totals(writes).schema)
-    for number in deliveries(writes, "batch_no", batch_no):
-        run = Run("batches", number)
-        settled.merge(settling_writes(writes.where(F.col("batch_no") == number)), run)
-        daily.merge(daily_totals(settled.read()), run)
+    if new := list(settled.snapshots(after=daily.last_run(_WRITER))):
+        newest, oldest = new[0].version, new[-1].version
+        totals = last_daily_totals(settled.read(oldest - 1), changes_made_by(settled, new))
+        daily.merge(totals, Run(_WRITER, newest))
     return daily.read()

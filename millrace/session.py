@@ -1,6 +1,7 @@
 """Session defaults, and the few helpers that depend on how the cluster is configured."""
 
 import tempfile
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -17,6 +18,8 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+_SETTINGS_LOCK = threading.Lock()
+
 
 def build_session(
     app_name: str = "millrace", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -38,15 +41,17 @@ def build_session(
 
 @contextmanager
 def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Fill in those of the settings that the session leaves unset, for the length of a block."""
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    """Apply settings that belong together for the length of a block, unless any of them is set."""
+    with _SETTINGS_LOCK:
+        is_chosen = any(spark.conf.get(key, None) is not None for key in defaults)
+        applied = {} if is_chosen else defaults
+        for key, value in applied.items():
+            spark.conf.set(key, value)
+        try:
+            yield
+        finally:
+            for key in applied:
+                spark.conf.unset(key)
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -1,23 +1,35 @@
-"""The stored change feed of a versioned table."""
+"""The row-level changes that merges make to a versioned table, computed or stored as a feed."""
 
-from collections.abc import Callable
-from functools import reduce
-from itertools import takewhile
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from millrace.functions.lookups import looked_up
 from millrace.functions.times import moment, utc_now
 from millrace.operators.changes import row_changes
 from millrace.operators.joins import null_safe_join
 from millrace.operators.merge import DELETED
 from millrace.sources.files import BatchFolder
-from millrace.sources.versioned import Snapshot, VersionedTable
+from millrace.sources.versioned import VERSION, Snapshot, VersionedTable
+
+
+def changes_made_by(
+    table: VersionedTable, merges: Sequence[Snapshot], net: bool = False
+) -> DataFrame:
+    """The ``row_changes`` of consecutive versions of a table with unique keys, in a single pass."""
+    if any(snapshot.operation != "merge" for snapshot in merges):
+        raise ValueError(f"the table at {table.root} was changed other than by a merge")
+    written = table.read_written(merges)
+    before = table.read(min(snapshot.version for snapshot in merges) - 1)
+    touched = null_safe_join(before, written.select(*table.keys), table.keys, "left_semi")
+    changes = row_changes(written.unionByName(_unversioned(touched)), table.keys, VERSION, net)
+    return changes.where(F.col(VERSION).isNotNull())
 
 
 class ChangeFeed:
-    """The changes that each merge made to a table with unique keys, one folder per version.
+    """The stored changes of a table with unique keys, one folder per version.
 
     Rows carry ``commit_version``, ``commit_time`` and ``captured_at``. With ``net``, writes that
     leave a row as it was are left out. ``reshape`` is applied before changes are stored.
@@ -33,23 +45,14 @@ class ChangeFeed:
         self.table = table
         self.net = net
         self.reshape = reshape
-        self._folder = BatchFolder(table.spark, path, "commit_version")
+        self._folder = BatchFolder(table.spark, path, VERSION)
 
     def capture(self) -> None:
-        """Store the changes of all versions since the last capture, in a single pass."""
-        done = max(self._folder.numbers(), default=None)
-        new = list(takewhile(lambda s: done is None or s.version > done, self.table.snapshots()))
-        if not new:
-            return
-        if any(snapshot.operation != "merge" for snapshot in new):
-            raise ValueError(f"the table at {self.table.root} was changed other than by a merge")
-        batches = (_images(self.table.read_written(snapshot), snapshot) for snapshot in new)
-        images = reduce(DataFrame.unionByName, batches)
-        if done is not None:
-            keys = self.table.keys
-            before = null_safe_join(self.table.read(done), images.select(*keys), keys, "left_semi")
-            images = images.unionByName(_earlier_images(before))
-        self._folder.add_all(self._changes(images))
+        """Store the changes of all versions since the last capture."""
+        if new := list(self.table.snapshots(after=max(self._folder.numbers(), default=None))):
+            times = {snapshot.version: snapshot.committed_at for snapshot in new}
+            changes = changes_made_by(self.table, new, self.net)
+            self._folder.add_all(self._stamped(changes, looked_up(F.col(VERSION), times)))
 
     def read(self) -> DataFrame:
         """The changes captured so far."""
@@ -60,26 +63,15 @@ class ChangeFeed:
         return self._folder.stream(self._schema())
 
     def _schema(self) -> StructType:
-        return self._changes(_earlier_images(self.table.read())).schema
-
-    def _changes(self, images: DataFrame) -> DataFrame:
-        changes = (
-            row_changes(images, self.table.keys, "_commit", self.net)
-            .select("*", "_commit.*", moment(utc_now()).alias("captured_at"))
-            .where("commit_version IS NOT NULL")
-            .drop("_commit")
-        )
-        return self.reshape(changes) if self.reshape else changes
-
+        changes = row_changes(_unversioned(self.table.read()), self.table.keys, VERSION)
+        return self._stamped(changes, F.lit(None)).schema
 
-def _images(rows: DataFrame, snapshot: Snapshot) -> DataFrame:
-    commit = F.struct(
-        F.lit(snapshot.version).cast("int").alias("commit_version"),
-        F.lit(snapshot.committed_at).cast("timestamp_ntz").alias("commit_time"),
-    )
-    return rows.withColumn("_commit", commit)
+    def _stamped(self, changes: DataFrame, commit_time: Column) -> DataFrame:
+        times = {"commit_time": commit_time.cast("timestamp_ntz"), "captured_at": moment(utc_now())}
+        stamped = changes.withColumns(times)
+        return self.reshape(stamped) if self.reshape else stamped
 
 
-def _earlier_images(rows: DataFrame) -> DataFrame:
+def _unversioned(rows: DataFrame) -> DataFrame:
     """Stored rows as images without a version, which sort before all others."""
-    return _images(rows.withColumn(DELETED, F.lit(False)), Snapshot())
+    return rows.withColumns({DELETED: F.lit(False), VERSION: F.lit(None).cast("int")})

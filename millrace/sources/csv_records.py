@@ -7,7 +7,7 @@ number of fields once columns are pruned; here both make a record malformed.
 
 from pyspark.sql import DataFrame
 
-from millrace.functions.sql_text import quote_name
+from millrace.functions.sql_text import computed_once, quote_name
 from millrace.sources.fields import WELL_FORMED, Layout
 
 WELL_TYPED = "well_typed"
@@ -39,8 +39,7 @@ def parse_csv(rows: DataFrame, column: str, layout: Layout) -> DataFrame:
 
     Empty and ill-typed fields are null, as are all fields of a malformed record.
     """
-    # Exploding a one-element array keeps the optimizer from copying the split into each filter.
-    split = rows.selectExpr("*", f"explode(array({fields_sql(quote_name(column))})) AS _fields")
+    split = rows.selectExpr("*", computed_once({"_fields": fields_sql(quote_name(column))}))
     well_formed = f"size(_fields) <=> {len(layout)}"
     typed, checks = [], [well_formed]
     for position, (name, field) in enumerate(layout.items()):

@@ -14,9 +14,8 @@ from millrace.session import materialize
 
 MAX_REPORT_ROWS_PER_FILE = 5_000_000
 
-# Allowances for a Parquet file: a fixed-width value or a text's length, and a column's metadata.
-_BYTES_PER_VALUE = 8
-_FOOTER_BYTES_PER_COLUMN = 512
+# A first, generous guess at what one value takes up in a Parquet file.
+_BYTES_PER_VALUE = 16
 
 _CSV = {
     "header": "true",
@@ -62,19 +61,25 @@ def read_export(
     return spark.read.load(path, file_format, schema, **settings).select(*schema.names)
 
 
-def overwrite_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Replace the partitions of a Parquet folder that ``rows`` fall in, and touch no others."""
-    export(rows, path, partition_by=partition_by, partitionOverwriteMode="dynamic")
+def overwrite_partitions(
+    rows: DataFrame, path: str, partition_by: Sequence[str], file_format: str = "parquet"
+) -> None:
+    """Replace the partitions of a folder that ``rows`` fall in, and touch no others."""
+    export(rows, path, file_format, partition_by, partitionOverwriteMode="dynamic")
 
 
 def overwrite_named_partition(
-    rows: DataFrame, path: str, partition_by: Sequence[str], named: Mapping[str, object]
+    rows: DataFrame,
+    path: str,
+    partition_by: Sequence[str],
+    named: Mapping[str, object],
+    file_format: str = "parquet",
 ) -> None:
     """Replace everything under the ``named`` leading partition values with ``rows``, even none."""
     if list(named) != list(partition_by[: len(named)]):
         raise ValueError(f"{list(named)} are not the leading columns of {list(partition_by)}")
     folder = "/".join(_partition_folder(name, value) for name, value in named.items())
-    export(rows.drop(*named), f"{path}/{folder}", partition_by=partition_by[len(named) :])
+    export(rows.drop(*named), f"{path}/{folder}", file_format, partition_by[len(named) :])
 
 
 def export_sorted(rows: DataFrame, path: str, order: Sequence[Column | str]) -> None:
@@ -95,15 +100,28 @@ def write_report(rows: DataFrame, path: str, order: Sequence[Column | str]) -> D
     return report
 
 
-def rows_per_file(rows: DataFrame, max_bytes: int) -> int:
-    """How many of these flat rows a Parquet file of ``max_bytes`` is sure to hold.
+def export_in_bounded_files(
+    rows: DataFrame, path: str, partition_by: Sequence[str], max_file_bytes: int
+) -> DataFrame:
+    """Overwrite a Parquet folder with files of at most the given size, and read it back.
 
-    Spark limits files by rows, so this reckons with the widest row and no compression.
+    Each task writes its own rows without another shuffle, which suits evenly spread rows in few
+    partitions. Spark limits files by rows, so the limit is a guess that is checked afterwards. If a
+    file turns out too large, the folder is written again with a limit that follows from that file.
+    Only a file of a single row may stay too large.
     """
-    texts = [name for name, kind in rows.dtypes if kind in ("string", "binary")]
-    text_bytes = sum((F.zeroifnull(F.octet_length(name)) for name in texts), F.lit(0))
-    widest = (rows.agg(F.max(text_bytes)).first()[0] or 0) + _BYTES_PER_VALUE * len(rows.columns)
-    return max(1, (max_bytes - _FOOTER_BYTES_PER_COLUMN * len(rows.columns)) // widest)
+    limit = max(1, max_file_bytes // (_BYTES_PER_VALUE * len(rows.columns)))
+    while True:
+        writer = rows.write.options(maxRecordsPerFile=limit, partitionOverwriteMode="static")
+        writer.parquet(path, "overwrite", list(partition_by))
+        stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+        files = stored.select("_metadata.file_path", "_metadata.file_size")
+        too_large = files.where(F.col("file_size") > max_file_bytes).groupBy(*files.columns).count()
+        fitting_rows = F.min(F.col("count") / F.col("file_size") * max_file_bytes)
+        (fitting,) = too_large.where("count > 1").agg(fitting_rows).first()
+        if fitting is None:
+            return stored.select(*rows.columns)
+        limit = max(1, int(fitting) // 2)
 
 
 def _partition_folder(name: str, value: object) -> str:

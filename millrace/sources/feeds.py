@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millrace.sources.csv_records import parse_csv
-from millrace.sources.fields import BIGINT, WELL_FORMED, Layout, type_sql
+from millrace.sources.fields import WELL_FORMED, Layout, type_sql
 from millrace.sources.json_records import parse_json
 from millrace.sources.tables import deliveries, read_table
 
@@ -41,9 +41,11 @@ class Feed:
         """The feed's fields as Spark columns."""
         return StructType.fromDDL(type_sql(self.layout))
 
-    def numbered(self) -> Self:
-        """The same feed with each record's archive id as its first field."""
-        return replace(self, layout={"record_id": BIGINT, **self.layout})
+    def only(self, *names: str) -> Self:
+        """The same JSON feed with just these fields, which spares the parser the others."""
+        if self.file_format != "json":
+            raise ValueError(f"the fields of the CSV feed {self.name} are found by their position")
+        return replace(self, layout={name: self.layout[name] for name in names})
 
     def parse(self, lines: DataFrame) -> DataFrame:
         """Add the typed fields of each line's ``body``, keeping malformed lines."""

@@ -3,6 +3,7 @@
 import json
 import posixpath
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -146,12 +147,17 @@ class BatchFolder:
             rows.write.parquet(draft)
             self._files.move(draft, self.location(number))
 
-    def add_all(self, rows: DataFrame, file_format: str = "parquet", *subfolders: str) -> None:
-        """Store rows that carry their batch numbers in one pass, and reveal them in order."""
+    def add_all(self, rows: DataFrame, between: Callable[[], object] | None = None) -> None:
+        """Store rows that carry their batch numbers in one pass, and reveal them in order.
+
+        ``between`` is called after each batch but the last.
+        """
         draft = BatchFolder(self.spark, self._draft(), self.column)
         new = rows.where(~rows[self.column].isin(self.numbers()))
-        new.write.save(draft.path, file_format, partitionBy=[self.column, *subfolders])
-        for number in draft.numbers():
+        new.write.partitionBy(self.column).parquet(draft.path)
+        for revealed, number in enumerate(draft.numbers()):
+            if between and revealed:
+                between()
             self._files.move(draft.location(number), self.location(number))
 
     def read(self, schema: StructType | str) -> DataFrame:

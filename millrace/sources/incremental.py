@@ -6,48 +6,68 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions.lookups import looked_up
 from millrace.functions.times import moment
 from millrace.sources.files import Journal
 
 BEGINNING = datetime(1900, 1, 1)
 
+Publish = Callable[[DataFrame], None]
+
 
 class HighWaterMark:
-    """The greatest change time that has been extracted from a source, stored under ``path``."""
+    """The greatest ``changed_at`` that has been extracted from a source, stored under ``path``.
 
-    def __init__(self, spark: SparkSession, path: str, column: str):
-        self.column = column
-        self._journal = Journal(spark, path)
+    The source grows by the numbered batches in its column ``batch``. One run follows each batch
+    and sees it and all earlier ones.
+    """
 
-    def _state(self) -> dict:
-        return self._journal.latest() or {"run": None, "mark": BEGINNING.isoformat(), "goal": None}
+    def __init__(self, spark: SparkSession, path: str, changed_at: str, batch: str):
+        self.changed_at = changed_at
+        self.batch = batch
+        self._journal = Journal(spark, path)
 
     def value(self) -> datetime:
         """The stored mark, or ``BEGINNING``."""
         return datetime.fromisoformat(self._state()["mark"])
 
-    def extract(
-        self, source: DataFrame, run: int, publish: Callable[[DataFrame, int, datetime], None]
-    ) -> None:
-        """Call ``publish(rows, run, mark)`` with the rows after the mark, and then move the mark.
+    def extract(self, source: DataFrame, publish: Publish) -> None:
+        """Make all runs that are due in one pass: publish their rows, and then move the mark.
 
-        The range of a run is recorded before it is published. A run that failed is repeated with
-        the same range, so ``publish`` can recognise it by its number. Finished runs are skipped.
+        Each row gets its ``run_no`` and that run's ``mark_before``. The runs' ranges are recorded
+        first. After a failure they are published again as they were, so ``publish`` can recognise
+        a run that it has already taken by its number.
         """
         self._finish(source, publish)
-        state = self._state()
-        if state["run"] is None or run > state["run"]:
-            newer = source.where(F.col(self.column) > moment(self.value()))
-            goal = newer.agg(F.max(self.column)).first()[0]
-            if goal is not None:
-                self._journal.append({**state, "run": run, "goal": goal.isoformat()})
-                self._finish(source, publish)
-
-    def _finish(self, source: DataFrame, publish: Callable) -> None:
-        state = self._state()
-        if state["goal"] is not None:
-            mark, goal = (datetime.fromisoformat(state[name]) for name in ("mark", "goal"))
-            changed_at = F.col(self.column)
-            rows = source.where((changed_at > moment(mark)) & (changed_at <= moment(goal)))
-            publish(rows, state["run"], mark)
-            self._journal.append({**state, "mark": state["goal"], "goal": None})
+        if runs := self._due_runs(source):
+            self._journal.append({**self._state(), "planned": runs})
+            self._finish(source, publish)
+
+    def _state(self) -> dict:
+        return self._journal.latest() or {"run": None, "mark": BEGINNING.isoformat(), "planned": []}
+
+    def _due_runs(self, source: DataFrame) -> list[dict]:
+        last_run, runs = self._state()["run"], []
+        mark = goal = self.value()
+        newest = source.groupBy(self.batch).agg(F.max(self.changed_at))
+        for number, changed_at in sorted(newest.collect()):
+            goal = max(goal, changed_at or goal)
+            if last_run is None or number > last_run:
+                runs.append({"run": number, "mark": mark.isoformat(), "goal": goal.isoformat()})
+                mark = goal
+        return runs
+
+    def _finish(self, source: DataFrame, publish: Publish) -> None:
+        runs = self._state()["planned"]
+        if not runs:
+            return
+        changed_at, run_no = F.col(self.changed_at), F.greatest(self.batch, F.lit(runs[0]["run"]))
+        mark, goal = (
+            looked_up(run_no, {run["run"]: F.lit(run[end]).cast("timestamp_ntz") for run in runs})
+            for end in ("mark", "goal")
+        )
+        # The first filter is implied by the second, but only it can be pushed into the scan.
+        recent = source.where(changed_at > moment(self.value()))
+        changed = recent.where((changed_at > mark) & (changed_at <= goal))
+        publish(changed.withColumns({"run_no": run_no, "mark_before": mark}))
+        self._journal.append({"run": runs[-1]["run"], "mark": runs[-1]["goal"], "planned": []})

@@ -7,8 +7,10 @@ once, and stays in generated code.
 
 from pyspark.sql import DataFrame
 
-from millrace.functions.sql_text import quote_name
-from millrace.sources.fields import WELL_FORMED, FieldType, Layout, type_sql
+from millrace.functions.sql_text import computed_once, quote_name
+from millrace.sources.fields import ANY, WELL_FORMED, FieldType, Layout, type_sql
+
+_MARKER = "_end_of_record"
 
 # The epoch milliseconds of the years 1 to 9999.
 _MILLIS_RANGE = "-62135596800000 AND 253402300799999"
@@ -30,33 +32,34 @@ def parse_json(rows: DataFrame, column: str, layout: Layout) -> DataFrame:
     Missing and ill-typed fields are null, as are all fields of a malformed record. An object that
     names a field twice is ambiguous and counts as malformed.
     """
-    parsed = rows.selectExpr("*", _parse(quote_name(column), layout))
-    return parsed.selectExpr(*map(quote_name, rows.columns), *_fields(layout))
+    kept = [quote_name(name) for name in rows.columns]
+    for step in _parsing_steps(column, layout):
+        rows = rows.selectExpr(*kept, *step)
+    return rows
 
 
 def json_view_query(relation: str, column: str, layout: Layout) -> str:
     """The well-formed records of a SQL relation, as a query that a view can be defined by."""
-    return (
-        f"SELECT {', '.join(map(quote_name, layout))} FROM (SELECT {', '.join(_fields(layout))} "
-        f"FROM (SELECT {_parse(quote_name(column), layout)} FROM {relation})) WHERE {WELL_FORMED}"
-    )
-
-
-def _parse(text: str, layout: Layout) -> str:
-    # The record is read as the first of a two-element array, which exposes trailing text.
-    # Exploding a one-element array keeps the optimizer from copying the parse into each filter.
-    pair = f"try_parse_json(concat('[', {text}, ',null]'))"
-    carriers = type_sql([layout], lambda leaf: _CARRIERS.get(leaf.json_kind, "variant"))
-    return f"explode(array(try_cast({pair} AS {carriers}))) AS _pair"
-
-
-def _fields(layout: Layout) -> list[str]:
-    record = "IF(size(_pair) = 2, _pair[0], NULL)"
-    typed = [
-        f"{_typed(f'{record}.{quote_name(name)}', field)} AS {quote_name(name)}"
-        for name, field in layout.items()
+    for step in _parsing_steps(column, layout):
+        relation = f"(SELECT {', '.join(step)} FROM {relation})"
+    return f"SELECT {', '.join(map(quote_name, layout))} FROM {relation} WHERE {WELL_FORMED}"
+
+
+def _parsing_steps(column: str, layout: Layout) -> list[list[str]]:
+    """Select lists that lead, one on top of the other, from the text to the typed fields."""
+    # The parser stops after the first value. In an array with a marker, trailing text shows.
+    pair = f"""try_parse_json(concat('[', {quote_name(column)}, ',{{"{_MARKER}":[]}}]'))"""
+    elements = {**layout, _MARKER: [ANY]}
+    carriers = type_sql([elements], lambda leaf: _CARRIERS.get(leaf.json_kind, "variant"))
+    is_whole = f"size(_pair) = 2 AND get(_pair, 1).{_MARKER} IS NOT NULL"
+    typed = {name: _typed(f"_record.{quote_name(name)}", field) for name, field in layout.items()}
+    results = {WELL_FORMED: "_record IS NOT NULL", **typed}
+    return [
+        [computed_once({"_pair": f"try_cast({pair} AS {carriers})"})],
+        [computed_once({"_record": f"IF({is_whole}, get(_pair, 0), NULL)"})],
+        [f"{value} AS {quote_name(name)}" for name, value in results.items()],
+        [computed_once({name: quote_name(name) for name in results})],
     ]
-    return [f"{record} IS NOT NULL AS {WELL_FORMED}", *typed]
 
 
 def _typed(value: str, field) -> str:

@@ -5,10 +5,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.times import date_key
 from millrace.sources.feeds import Feed
 from millrace.sources.fields import WELL_FORMED
-from millrace.sources.files import BatchFolder, Files, Journal
+from millrace.sources.files import Files, Journal
 from millrace.sources.versioned import Run
 
 Load = Callable[[list[str], Run], object]
@@ -17,7 +16,8 @@ Load = Callable[[list[str], Run], object]
 class LandingFolder:
     """An inbox of files that wait to be loaded, and an archive of those that have been.
 
-    An entry of the inbox is a file, or a folder ``parts=<day>-<name>`` that holds a file in parts.
+    An entry of the inbox is a file or a folder of files. A folder ``file_name=<name>``, as Spark
+    writes it, counts as one file that comes in parts.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -26,7 +26,6 @@ class LandingFolder:
         self.inbox = f"{root}/inbox"
         self._files = Files(spark)
         self._files.make_folder(self.inbox)
-        self._prepared = BatchFolder(spark, f"{root}/prepared", "day")
         self._loads = Journal(spark, f"{root}/loads")
 
     def waiting(self) -> list[str]:
@@ -56,32 +55,6 @@ class LandingFolder:
             if not self._files.exists(archived):
                 self._files.move(path, archived)
 
-    def deliver(
-        self, rows: DataFrame, file_format: str, on_arrival: Callable[[], None] | None = None
-    ) -> None:
-        """Drop rows into the inbox as the files that ``file_name`` names, day by day.
-
-        A ``file_date`` is delivered only once. ``on_arrival`` is called after each day's files.
-        """
-        dated = rows.withColumn("day", date_key("file_date")).drop("file_date")
-        self._prepared.add_all(dated, file_format, "file_name")
-        for day in self._prepared.numbers():
-            folder = self._prepared.location(day)
-            for entry in self._files.names(folder):
-                name = entry.removeprefix("file_name=")
-                self._files.move(f"{folder}/{entry}", f"{self.inbox}/parts={day}-{name}")
-            if on_arrival:
-                on_arrival()
-
-    def restore(
-        self, lines: DataFrame, feed: Feed, on_arrival: Callable[[], None] | None = None
-    ) -> None:
-        """Deliver archived lines again as files, to backfill a job that loads from the inbox.
-
-        For a ``numbered`` feed each record gets its archive id, by which it can be traced.
-        """
-        self.deliver(lines.select("file_date", "file_name", _restored_line(feed)), "text", on_arrival)
-
     def stream(self, feed: Feed) -> DataFrame:
         """Each line of each file that reaches the inbox, once, parsed and with its origin."""
         text = self.spark.readStream.option("recursiveFileLookup", True).text(self.inbox)
@@ -102,7 +75,7 @@ def delivered_name(file_path: Column) -> Column:
         return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
     path = unescape(file_path)
-    folder = F.regexp_extract(path, r"/parts=\d+-([^/]+)/[^/]+\z", 1)
+    folder = F.regexp_extract(path, r"/file_name=([^/]+)/[^/]+\z", 1)
     return F.when(folder != "", unescape(folder)).otherwise(F.substring_index(path, "/", -1))
 
 
@@ -112,21 +85,3 @@ def _lines(text: DataFrame, feed: Feed) -> DataFrame:
         (F.col("value") == feed.header).alias("is_header"),
         F.col("value").alias("body"),
     )
-
-
-def _restored_line(feed: Feed) -> Column:
-    body, record_id = F.col("body"), F.col("record_id").cast("string")
-    numbered = "record_id" in feed.layout
-    if feed.file_format == "json":
-        # A tab is legal and illegal in the same places as a line break.
-        line = F.translate(body, "\r\n", "\t\t")
-        if numbered:
-            comma = F.when(line.rlike(r"\A[ \t]*+\{[ \t]*+\}"), "").otherwise(", ")
-            opening = F.concat(F.lit('{"record_id": '), record_id, comma)
-            line = F.regexp_replace(line, F.lit(r"\A[ \t]*+\{"), opening)
-    else:
-        line = F.when(~body.rlike(r"[\r\n]"), body)
-        if numbered:
-            line = F.concat(record_id, F.lit(","), line)
-        line = F.when(F.col("line_no") == 0, feed.header).otherwise(line)
-    return F.coalesce(line, F.lit("")).alias("value")

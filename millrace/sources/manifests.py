@@ -4,24 +4,29 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from millrace.sources.exports import read_export
 from millrace.sources.files import Files, Journal
 
 
-def unload(rows: DataFrame, folder: str, name: str, single_file: bool = False) -> None:
-    """Export rows as CSV with every value in quotes, and then write the manifest of ``name``.
+def unload(rows: DataFrame, folder: str, by: str, single_file: bool = False) -> None:
+    """Export each value of the column ``by`` as quoted CSV files, and then write its manifest.
 
-    A new manifest replaces the earlier export of that name in one step, so a reader gets all of
-    the old files or all of the new. ``single_file`` is for exports that one task can write.
+    All values are exported in one pass. A new manifest replaces its value's earlier export in one
+    step, so a reader gets all of the old files or all of the new. ``single_file`` is for exports
+    that one task can write.
     """
-    spark = rows.sparkSession
-    lines = rows.select(F.concat_ws(",", *map(_quoted, rows.columns)))
-    export = f"{name}-{uuid.uuid4().hex}"
-    (lines.repartition(1) if single_file else lines).write.text(f"{folder}/{export}")
-    files = [f"{export}/{part}" for part in Files(spark).names(f"{folder}/{export}")]
-    Journal(spark, f"{folder}/manifests/{name}").append({"columns": rows.columns, "files": files})
+    spark, files = rows.sparkSession, Files(rows.sparkSession)
+    line = F.concat_ws(",", *map(_quoted, rows.schema))
+    lines = rows.select(line.alias("line"), F.col(by).alias("export"))
+    batch = f"files-{uuid.uuid4().hex}"
+    placed = lines.repartition("export") if single_file else lines
+    placed.write.partitionBy("export").text(f"{folder}/{batch}")
+    for name in files.names(f"{folder}/{batch}"):
+        parts = [f"{batch}/{name}/{part}" for part in files.names(f"{folder}/{batch}/{name}")]
+        manifests = Journal(spark, f"{folder}/manifests/{name}")
+        manifests.append({"columns": rows.columns, "files": parts})
 
 
 def listed_files(spark: SparkSession, folder: str) -> list[str]:
@@ -35,10 +40,14 @@ def listed_files(spark: SparkSession, folder: str) -> list[str]:
 
 def reload(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """The rows of the listed files. Whatever else lies in the folder is ignored."""
-    return read_export(spark, listed_files(spark, folder), schema, "csv", header="false")
+    options = {"header": "false", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]"}
+    return read_export(spark, listed_files(spark, folder), schema, "csv", **options)
 
 
-def _quoted(name: str) -> Column:
+def _quoted(column: StructField) -> Column:
     # Spark's quoteAll would write null as "", the same as empty text. Here null stays bare.
-    escaped = F.regexp_replace(F.col(name).cast("string"), r'["\\]', r"\\$0")
-    return F.coalesce(F.concat(F.lit('"'), escaped, F.lit('"')), F.lit(""))
+    text = F.col(column.name).cast("string")
+    if isinstance(column.dataType, StringType):
+        for special in ("\\", '"'):
+            text = F.replace(text, F.lit(special), F.lit("\\" + special))
+    return F.coalesce(F.concat(F.lit('"'), text, F.lit('"')), F.lit(""))

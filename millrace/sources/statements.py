@@ -52,7 +52,7 @@ def alter(
     drop: Sequence[str] = (),
     run: Run | None = None,
 ) -> None:
-    """Add missing columns, then rename, retype and drop columns, in one rewrite without a shuffle."""
+    """Add missing columns, then rename, retype and drop columns, in one shuffle-free rewrite."""
     rows = table.read()
     missing = {name: to for name, to in (add or {}).items() if name not in rows.columns}
     altered = (

@@ -2,14 +2,12 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import reduce
-from itertools import takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.operators.merge import add_totals
 from millrace.functions.sql_text import quote_name
+from millrace.operators.merge import add_totals
 from millrace.sources.catalog import Database
 from millrace.sources.versioned import Run, VersionedTable
 
@@ -26,24 +24,24 @@ class StoredSums:
 
     def refresh(self) -> None:
         """Catch up with the source: by adding its new rows if it has only grown, else in full."""
-        seen = self.summary.snapshot().runs.get(_WRITER)
-        new = list(takewhile(lambda s: seen is None or s.version > seen, self.source.snapshots()))
+        seen = self.summary.last_run(_WRITER)
+        new = list(self.source.snapshots(after=seen))
         if not new:
             return
         keys = self.summary.keys
         if seen is not None and all(snapshot.operation == "append" for snapshot in new):
-            added = reduce(DataFrame.union, (self._terms(self.source.read_written(s)) for s in new))
+            added = self._terms(self.source.read_written(new))
             totals = add_totals(self.summary.read(), added, keys)
         else:
             grouped = self._terms(self.source.read(new[0].version)).groupBy(*keys)
             totals = grouped.agg(*(F.sum(name).alias(name) for name in self.sums))
         self.summary.overwrite(totals, Run(_WRITER, new[0].version))
 
-    def publish(self, database: Database, name: str) -> None:
-        """Point a view at the files of the latest refresh."""
+    def publish(self, database: Database, name: str) -> DataFrame:
+        """Point a view at the files of the latest refresh, and return it."""
         (folder,) = self.summary.snapshot().settled
         files = quote_name(self.summary.location(folder))
-        database.define_view(name, f"SELECT * FROM parquet.{files}")
+        return database.define_view(name, f"SELECT * FROM parquet.{files}")
 
     def _terms(self, rows: DataFrame) -> DataFrame:
         terms = (F.col(column).alias(name) for name, column in self.sums.items())

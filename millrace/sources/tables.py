@@ -10,6 +10,12 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def table_names(spark: SparkSession, data_dir: str) -> list[str]:
+    """The names of the tables in a folder."""
+    entries = Files(spark).names(data_dir)
+    return [entry.removesuffix(".parquet") for entry in entries if entry.endswith(".parquet")]
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table."""
     return spark.read.parquet(table_path(data_dir, name))

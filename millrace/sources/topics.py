@@ -5,7 +5,8 @@ as ``payload`` and its bytes as ``avro_payload``.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,10 @@ class Topic:
     name: str
     layout: Layout = field(default_factory=dict)
 
+    def only(self, *names: str) -> Self:
+        """The same topic with just these fields, which spares the parser the others."""
+        return replace(self, layout={name: self.layout[name] for name in names})
+
     def messages(self, messages: DataFrame) -> DataFrame:
         """This topic's share of the messages."""
         return messages.where(F.col("topic") == self.name)
@@ -42,10 +47,10 @@ class Topic:
         return self.parse(messages).where(WELL_FORMED).drop("payload", WELL_FORMED)
 
 
-def to_messages(rows: DataFrame, key: str) -> DataFrame:
-    """Rows as the ``key`` and JSON ``value`` that a broker takes."""
-    value = F.to_json(F.struct(*rows.columns), ISO_TIMES)
-    return rows.select(F.col(key).cast("string").alias("key"), value.alias("value"))
+def to_messages(rows: DataFrame, key: str, beside: Sequence[str] = ()) -> DataFrame:
+    """Rows as the ``key`` and JSON ``value`` that a broker takes, and the columns ``beside``."""
+    value = F.to_json(F.struct(*rows.drop(*beside).columns), ISO_TIMES)
+    return rows.select(F.col(key).cast("string").alias("key"), value.alias("value"), *beside)
 
 
 @dataclass(frozen=True)
@@ -98,7 +103,8 @@ class Broker:
 
     def writer(self, messages: DataFrame, topic: str) -> DataStreamWriter:
         """A writer that sends a stream of ``to_messages`` to a topic, at least once."""
-        return messages.writeStream.format(self.connector).options(topic=topic, **self._connection())
+        writer = messages.writeStream.format(self.connector)
+        return writer.options(topic=topic, **self._connection())
 
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **self.options}

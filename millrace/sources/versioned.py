@@ -12,12 +12,14 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date, datetime
+from operator import attrgetter
 from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from millrace.functions.lookups import looked_up
 from millrace.functions.sql_text import quote_name
 from millrace.functions.times import utc_now
 from millrace.operators.merge import DELETED, apply_changes, newest_changes
@@ -26,6 +28,9 @@ from millrace.sources.files import BatchFolder, Files, Journal
 MAX_PENDING_BATCHES = 16
 REWRITE_SHARE = 0.25
 
+# The column in which ``read_written`` says which version wrote a row.
+VERSION = "commit_version"
+
 # The folder level that tells writes apart. Its values sort in commit order.
 _WRITE = "write_id_"
 
@@ -63,9 +68,10 @@ class Snapshot:
 
     def has_run(self, *runs: Run | None) -> bool:
         """Whether this version already holds a write, which may stand for several runs."""
-        done = {self.runs.get(writer, number - 1) >= number for writer, number in filter(None, runs)}
+        named = [run for run in runs if run is not None]
+        done = {run.writer in self.runs and run.number <= self.runs[run.writer] for run in named}
         if len(done) > 1:
-            raise ValueError(f"only some of {runs} have been written")
+            raise ValueError(f"only some of {named} have been written")
         return done == {True}
 
 
@@ -92,12 +98,13 @@ class VersionedTable:
         self._files = Files(spark)
         self._journal = Journal(spark, f"{root}/journal")
 
-    def snapshots(self) -> Iterator[Snapshot]:
-        """The versions, newest first."""
+    def snapshots(self, after: int | None = None) -> Iterator[Snapshot]:
+        """All versions, or those above ``after``, newest first."""
         for index in reversed(range(len(self._journal))):
             snapshot = Snapshot(**self._journal[index])
-            if snapshot.version is not None:
-                yield snapshot
+            if snapshot.version is None or (after is not None and snapshot.version <= after):
+                return
+            yield snapshot
 
     def snapshot(self, version: int | None = None, as_of: datetime | None = None) -> Snapshot:
         """The latest version that is neither above ``version`` nor committed after ``as_of``."""
@@ -114,6 +121,10 @@ class VersionedTable:
         """Whether the given write has been committed."""
         return self.snapshot().has_run(run)
 
+    def last_run(self, writer: str) -> int | None:
+        """The number of the writer's latest committed run, if it has one."""
+        return self.snapshot().runs.get(writer)
+
     def missing_days(self, days: Sequence[date], in_order: bool = False) -> list[date]:
         """Those of ``days`` not loaded yet. With ``in_order``, none may precede a loaded one."""
         last = self.snapshot()
@@ -139,9 +150,13 @@ class VersionedTable:
             raise FileNotFoundError(f"there is no table at {self.root}")
         return self._rows(snapshot)
 
-    def read_written(self, snapshot: Snapshot) -> DataFrame:
-        """Only the rows that one version wrote, with the deletion flag of a merge."""
-        return self._scan(snapshot, snapshot.written).drop(_WRITE)
+    def read_written(self, snapshots: Sequence[Snapshot]) -> DataFrame:
+        """Only the rows that the given versions wrote, with ``VERSION`` and ``DELETED``."""
+        folders = [folder for snapshot in snapshots for folder in snapshot.written]
+        rows = self._scan(max(snapshots, key=attrgetter("index")), folders)
+        index = F.substring_index(_WRITE, "-", 1).cast("int")
+        version = looked_up(index, {snapshot.index: snapshot.version for snapshot in snapshots})
+        return rows.withColumn(VERSION, version).drop(_WRITE)
 
     def location(self, folder: str) -> str:
         """The full path of a folder that a snapshot lists."""
@@ -175,8 +190,8 @@ class VersionedTable:
         if not last.has_run(*runs):
             state, rows = _conform(self._settle(last), rows)
             written = self._write(state, rows)
-            replaced = {folder.partition("/")[2] for folder in written}
-            kept = [folder for folder in state.settled if folder.partition("/")[2] not in replaced]
+            replaced = {_partition_of(folder) for folder in written}
+            kept = [folder for folder in state.settled if _partition_of(folder) not in replaced]
             state = replace(state, settled=kept + written)
             self._commit(state, "overwrite partitions", written, runs)
 
@@ -186,10 +201,12 @@ class VersionedTable:
         For a ``unique`` table the caller reduces ``rows`` to one per key. Where they have a column
         ``DELETED`` that is true, the key is removed instead.
         """
+        self._require_keys()
         last = self.snapshot()
         if not last.has_run(*runs):
             state, rows = _conform(last, rows)
-            self._commit_merge(state, self._write(state, rows), runs)
+            written = self._write(state, rows)
+            self._commit(self._with_pending(state, written), "merge", written, runs)
 
     def merge_batches(
         self,
@@ -203,8 +220,11 @@ class VersionedTable:
         Batches up to the current version are skipped. The rest are written in one pass and then
         committed one by one, so catching up on many batches scans their source only once.
         """
+        self._require_keys()
         last = self.snapshot()
         numbers = sorted(n for n in numbers if last.version is None or n > last.version)
+        if not numbers:
+            return
         state, new = _conform(last, rows.where(F.col(batch).isin(numbers)), batch)
         staged = BatchFolder(self.spark, f"{self.root}/staged/{uuid.uuid4().hex}", batch)
         self._placed(new).write.partitionBy(batch, *self.partition_by).parquet(staged.path)
@@ -212,21 +232,25 @@ class VersionedTable:
             folder = _new_folder(state)
             self._files.make_folder(staged.location(number))
             self._files.move(staged.location(number), self.location(folder))
-            when = commit_time(number) if commit_time else None
-            state = self._commit_merge(state, self._leaves(folder), [], number, when)
-
-    def _commit_merge(self, state: Snapshot, written: list[str], *details) -> Snapshot:
+            written = self._leaves(folder)
+            state = self._commit(
+                self._with_pending(state, written),
+                "merge",
+                written,
+                version=number,
+                committed_at=commit_time(number) if commit_time else None,
+            )
+
+    def _require_keys(self) -> None:
         if not self.keys:
-            raise ValueError(f"the table at {self.root} needs keys to be merged into")
-        state = self._compact(replace(state, pending=state.pending + written))
-        return self._commit(state, "merge", written, *details)
+            raise ValueError(f"merges into the table at {self.root} need its keys")
 
     def _commit(
         self,
         state: Snapshot,
         operation: str,
         written: list[str],
-        runs: Sequence[Run | None],
+        runs: Sequence[Run | None] = (),
         version: int | None = None,
         committed_at: datetime | None = None,
     ) -> Snapshot:
@@ -244,8 +268,10 @@ class VersionedTable:
         self._journal.append(asdict(entry), entry.index)
         return entry
 
-    def _compact(self, state: Snapshot) -> Snapshot:
-        if len({folder.partition("/")[0] for folder in state.pending}) <= MAX_PENDING_BATCHES:
+    def _with_pending(self, state: Snapshot, written: list[str]) -> Snapshot:
+        """Add a batch. Too many are folded into one, or into the table if they are large."""
+        state = replace(state, pending=state.pending + written)
+        if _count_writes(state.pending) <= MAX_PENDING_BATCHES:
             return state
         if self._size(state.pending) >= REWRITE_SHARE * self._size(state.settled):
             return self._settle(state)
@@ -268,8 +294,9 @@ class VersionedTable:
         return apply_changes(settled, self._pending(state), self.keys, self.unique)
 
     def _pending(self, state: Snapshot) -> DataFrame:
+        self._require_keys()
         changes = self._scan(state, state.pending)
-        if len({folder.partition("/")[0] for folder in state.pending}) > 1:
+        if _count_writes(state.pending) > 1:
             changes = newest_changes(changes, self.keys, _WRITE, self.unique)
         return changes.drop(_WRITE)
 
@@ -310,6 +337,14 @@ def _new_folder(state: Snapshot) -> str:
     return f"{_WRITE}={state.index + 1:010d}-{uuid.uuid4().hex}"
 
 
+def _partition_of(folder: str) -> str:
+    return folder.partition("/")[2]
+
+
+def _count_writes(folders: list[str]) -> int:
+    return len({folder.partition("/")[0] for folder in folders})
+
+
 def _conform(state: Snapshot, rows: DataFrame, *carried: str) -> tuple[Snapshot, DataFrame]:
     """Give the table the columns that are new in ``rows``, and ``rows`` the table's columns."""
     extra = [name for name in rows.columns if name in (DELETED, *carried)]

@@ -3,23 +3,19 @@
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.times import EPOCH, moment
+from millrace.functions.times import EPOCH, epoch_micros, moment
 from millrace.sources.files import BatchFolder
 from millrace.sources.tables import read_table, stream_table
 from millrace.sources.topics import ARCHIVE, Subscription, Topic
 from millrace.streaming.runner import Result, Streams
 from millrace.workspace import Workspace
 
-# A replay stops and resumes at least once, which shows early whether the job's state survives it.
-MIN_SLICES = 2
-
-_MICROSECOND = timedelta(microseconds=1)
-
 Start = Callable[[DataFrame, Streams], Result]
 
 
@@ -38,15 +34,6 @@ class StreamJob:
         """A subscription to the job's topics."""
         return Subscription([topic.name for topic in self.topics], **settings)
 
-    def run(self, messages: DataFrame, streams: Streams) -> Result:
-        """Start the job on a stream of messages, and wait until its queries end."""
-        try:
-            result = self.start(messages, streams)
-            streams.wait()
-            return result
-        finally:
-            streams.stop()
-
     def backfill(
         self, spark: SparkSession, data_dir: str, workspace: Workspace | None = None
     ) -> DataFrame:
@@ -57,41 +44,38 @@ class StreamJob:
         workspace = workspace or Workspace.fresh(spark)
         if self.in_order:
             return self.replay(read_table(spark, data_dir, ARCHIVE), workspace, self.subscription())
-        return self.run(stream_table(spark, data_dir, ARCHIVE), Streams.catching_up(workspace))()
+        messages = stream_table(spark, data_dir, ARCHIVE)
+        return Streams.catching_up(workspace).run(self.start, messages)
 
-    def replay(self, log: DataFrame, workspace: Workspace, subscription: Subscription) -> DataFrame:
+    def replay(
+        self, log: DataFrame, workspace: Workspace, subscription: Subscription, min_slices: int = 1
+    ) -> DataFrame:
         """Feed a log to the job in slices of arrival time, restarting it for each slice.
 
-        Slices average at most ``messages_per_batch``. A later call goes on after the last slice.
+        Slices average at most ``messages_per_batch`` and are all copied in one pass. Each is named
+        for its last microsecond, after which a later call goes on. Returns the job's result.
         """
         inbox = BatchFolder(workspace.spark, workspace.path("replay", self.start.__name__), "until")
         if subscription.topics:
             log = log.where(F.col("topic").isin(*subscription.topics))
-        replayed = inbox.numbers()
-        if replayed:
-            log = log.where(F.col("arrived_at") > moment(EPOCH + replayed[-1] * _MICROSECOND))
-        ends = _slice_ends(log, subscription.messages_per_batch)
-        if subscription.start_from == "latest" and not replayed:
-            log, ends = log.limit(0), ends[-1:]
-
-        messages = inbox.stream(log.schema)
-        streams = Streams.catching_up(workspace)
-        for end in ends:
-            inbox.add(log.where(F.col("arrived_at") <= moment(end)), (end - EPOCH) // _MICROSECOND)
-            log = log.where(F.col("arrived_at") > moment(end))
-            if end != ends[-1]:
-                self.run(messages, streams)
-        return self.run(messages, streams)()
+        if replayed := inbox.numbers():
+            resume_after = EPOCH + timedelta(microseconds=replayed[-1])
+            log = log.where(F.col("arrived_at") > moment(resume_after))
+        catch_up = partial(Streams.catching_up(workspace).run, self.start, inbox.stream(log.schema))
+
+        span = (epoch_micros(end("arrived_at")) for end in (F.min, F.max))
+        count, first, last = log.agg(F.count("*"), *span).first()
+        if count and subscription.start_from == "latest" and not replayed:
+            inbox.add(log.limit(0), last)
+        elif count:
+            slices = max(min_slices, math.ceil(count / subscription.messages_per_batch))
+            width = (last - first) // slices + 1
+            arrival = epoch_micros(F.col("arrived_at"))
+            until = arrival + (last - arrival) % width if slices > 1 else F.lit(last)
+            inbox.add_all(log.withColumn("until", until), between=catch_up)
+        return catch_up()
 
 
 def consumes(*topics: Topic, in_order: bool = False) -> Callable[[Start], StreamJob]:
     """Declare a function ``(messages, streams)`` as a streaming job."""
     return lambda start: StreamJob(start, topics, in_order)
-
-
-def _slice_ends(log: DataFrame, messages_per_slice: int) -> list[datetime]:
-    count, first, last = log.agg(F.count("*"), F.min("arrived_at"), F.max("arrived_at")).first()
-    if not count:
-        return []
-    slices = max(MIN_SLICES, math.ceil(count / messages_per_slice))
-    return sorted({first + (last - first) * number // slices for number in range(1, slices + 1)})

@@ -58,4 +58,4 @@ def broker_topic_connect(
     subscription = chosen.subscription(start_from=start_from, messages_per_batch=messages_per_batch)
     if broker is None:
         return chosen.replay(read_table(spark, data_dir, ARCHIVE), workspace, subscription)
-    return chosen.run(broker.read(spark, subscription), Streams(workspace, interval, broker))()
+    return Streams(workspace, interval, broker).run(chosen.start, broker.read(spark, subscription))

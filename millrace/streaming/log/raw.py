@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.numbers import sum_or_zero
+from millrace.sources.tables import read_table
+from millrace.sources.topics import ARCHIVE
 from millrace.streaming.jobs import consumes
 from millrace.streaming.runner import Result, Streams
 from millrace.workspace import Workspace
@@ -34,7 +36,9 @@ def message_ingest_restart(
 
     Returns what the table holds per topic and arrival date, with distinct ids to show repeats.
     """
-    stored = raw_messages.backfill(spark, data_dir, workspace)
+    workspace = workspace or Workspace.fresh(spark)
+    log = read_table(spark, data_dir, ARCHIVE)
+    stored = raw_messages.replay(log, workspace, raw_messages.subscription(), min_slices=2)
     return stored.groupBy("topic", F.to_date("arrived_at").alias("arrival_date")).agg(
         F.count("*").alias("messages"),
         F.count_distinct("message_id").alias("distinct_messages"),

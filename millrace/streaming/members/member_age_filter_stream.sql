@@ -1 +1,3 @@
-SELECT message_id, row_key, name, age FROM {{MEMBERS}} WHERE age > 25
+SELECT message_id, row_key, name, age
+FROM {{MEMBERS}}
+WHERE age > 25

@@ -46,7 +46,7 @@ def cleaned_members(members: DataFrame) -> DataFrame:
         "is_active": F.lit(False),
         "inserted_at": F.col("arrived_at"),
     }
-    filled = members.withColumns({name: F.coalesce(name, value) for name, value in defaults.items()})
+    filled = members.withColumns({name: F.coalesce(name, defaults[name]) for name in defaults})
     platinum = {"Platinum": F.col("loyalty_points") > PLATINUM_POINTS}
     derived = {
         "name": title_case(F.col("name")),
@@ -60,8 +60,8 @@ def cleaned_members(members: DataFrame) -> DataFrame:
 @consumes(MEMBERS)
 def member_age_filter(messages: DataFrame, streams: Streams) -> Result:
     """Append the members above the age limit to the output ``older_members``."""
-    older = MEMBERS.records(messages).where(F.col("age") > AGE_LIMIT)
-    return streams.append("older_members", older.select("message_id", "row_key", "name", "age"))
+    members = MEMBERS.only("row_key", "name", "age").records(messages).drop("arrived_at")
+    return streams.append("older_members", members.where(F.col("age") > AGE_LIMIT))
 
 
 @consumes(MEMBERS)
@@ -81,5 +81,5 @@ def member_age_filter_stream(
 def member_cleaning_stream(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None
 ) -> DataFrame:
-    """Clean and enrich streamed member records and append them to a typed table, which it returns."""
+    """Clean and enrich streamed member records, append them to a typed table, and return it."""
     return member_cleaning.backfill(spark, data_dir, workspace)

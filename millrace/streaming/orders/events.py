@@ -75,18 +75,19 @@ LARGE_PURCHASES = Route(
 @consumes(ORDER_EVENTS)
 def item_counts(messages: DataFrame, streams: Streams) -> Result:
     """Keep the table ``item_counts``, and publish the orders for shirts to ``shirt_orders``."""
-    orders = ORDER_EVENTS.records(messages).where("item IS NOT NULL")
-    streams.publish("shirt_orders", orders.where("item = 'Shirt'"), "order_id")
-    counts = orders.groupBy("item").agg(F.count("*").alias("total_count"))
+    shirts = ORDER_EVENTS.records(messages).where("item = 'Shirt'")
+    streams.publish("shirt_orders", shirts, "order_id")
+    items = ORDER_EVENTS.only("item").records(messages).where("item IS NOT NULL")
+    counts = items.groupBy("item").agg(F.count("*").alias("total_count"))
     return streams.keep_current("item_counts", counts, ["item"])
 
 
 @consumes(ORDER_EVENTS)
 def large_orders(messages: DataFrame, streams: Streams) -> Result:
-    """Publish valid orders above the price limit to ``large_orders``, and set invalid ones aside."""
+    """Publish valid orders above the price limit to ``large_orders``; set invalid ones aside."""
     required = ["order_id", "order_status", "total_price"]
     faults = {f"no valid {name}": F.col(name).isNull() for name in required}
-    checked = with_reject_reason(ORDER_EVENTS.parse(messages), faults)
+    checked = with_reject_reason(ORDER_EVENTS.only(*required).parse(messages), faults)
     valid = divert_rejects(streams, "large_orders", checked)
     large = valid.where(F.col("total_price") > LARGE_ORDER_PRICE).select("message_id", *required)
     return streams.publish("large_orders", large, "order_id")
@@ -95,7 +96,7 @@ def large_orders(messages: DataFrame, streams: Streams) -> Result:
 def item_counts_stream(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None
 ) -> DataFrame:
-    """Keep a live count of orders per item, which it returns, and derive a stream of shirt orders."""
+    """Keep and return a live count of orders per item, and derive a stream of shirt orders."""
     return item_counts.backfill(spark, data_dir, workspace)
 
 

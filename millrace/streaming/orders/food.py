@@ -49,7 +49,8 @@ def _punctual(records: DataFrame, side: str) -> DataFrame:
     """One side's joinable messages, with a watermark on their event time ``<side>_at``."""
     event_time = F.col(f"{side}_time")
     return (
-        records.where(F.col("order_id").isNotNull() & (F.col("arrived_at") <= event_time + MAX_LATENESS))
+        records.where("order_id IS NOT NULL")
+        .where(F.col("arrived_at") <= event_time + MAX_LATENESS)
         .drop("arrived_at")
         .withColumnRenamed("message_id", f"{side}_message_id")
         .withColumn(f"{side}_at", to_instant(event_time))
@@ -87,7 +88,7 @@ def busy_order_grid(workspace: Workspace, history: DataFrame | None = None) -> d
 
 
 def _in_cells(rows: DataFrame, side: str, grid: dict) -> DataFrame:
-    """Put a busy order in one row of cells and its payment in one column, so they meet just once."""
+    """Put a busy order in one row of cells and its payment in one column, so they meet once."""
     own = F.pmod(F.xxhash64(f"{side}_message_id"), F.lit(grid["side"]))
     start, step = (own * grid["side"], 1) if side == "order" else (own, grid["side"])
     line = F.sequence(start, start + step * (grid["side"] - 1), F.lit(step))
@@ -102,11 +103,12 @@ def food_payment_matching(messages: DataFrame, streams: Streams) -> Result:
     payments = _punctual(FOOD_PAYMENTS.records(messages), "payment")
     payments = payments.unionByName(_broker_clock(messages), allowMissingColumns=True)
     grid = busy_order_grid(streams.workspace)
-    ordered_at = F.col("order_at")
+    # Added to an instant, a timedelta counts calendar days of the session's zone; seconds don't.
+    ordered_at, gap = F.col("order_at"), F.make_interval(secs=F.lit(MAX_GAP.total_seconds()))
     pairs = (
         _in_cells(orders, "order", grid)
         .join(_in_cells(payments, "payment", grid), ["order_id", "cell"])
-        .where(F.col("payment_at").between(ordered_at - MAX_GAP, ordered_at + MAX_GAP))
+        .where(F.col("payment_at").between(ordered_at - gap, ordered_at + gap))
         .drop("cell", "order_at", "payment_at")
     )
     return streams.publish("paid_food_orders", pairs, "order_id")

@@ -4,9 +4,9 @@ Per order id, in arrival order: an order starts waiting unless one waits already
 matches the waiting order; any other payment is dropped; and after a match or a lapse a resent order
 waits anew.
 
-Whatever it does, a payment leaves no order waiting. Payments thus cut an id's messages into *spells*
-that don't affect each other, and a batch can be settled with aggregations instead of a Python
-function per id. The state between batches is a table of the orders still waiting.
+Whatever it does, a payment leaves no order waiting. Payments thus cut an id's messages into
+*spells* that don't affect each other, and a batch can be settled with aggregations instead of a
+Python function per id. The state between batches is a table of the orders still waiting.
 """
 
 from datetime import timedelta
@@ -14,7 +14,8 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.operators.dedup import first_per_key
+from millrace.operators.hierarchy import descendants
+from millrace.operators.joins import salted_join
 from millrace.operators.windows import with_running_sums
 from millrace.session import materialize, run_together
 from millrace.sources.fields import INT, TEXT
@@ -34,6 +35,10 @@ PAYMENTS = Topic(
 )
 
 WAIT = timedelta(minutes=15)
+SPELL = ["order_id", "spell"]
+
+# The most messages of one spell that are gathered in a row.
+MAX_GATHERED = 50_000
 
 
 def order_events(messages: DataFrame) -> DataFrame:
@@ -41,29 +46,63 @@ def order_events(messages: DataFrame) -> DataFrame:
     amount = F.col("amount")
     order = F.struct("order_date", "created_at", "customer_id", amount.alias("order_amount"))
     payment = F.struct("payment_id", "payment_date", amount.alias("payment_amount"))
-    orders = ORDERS.records(messages).select("order_id", *ARRIVAL_ORDER, order.alias("order"))
-    payments = PAYMENTS.records(messages).select("order_id", *ARRIVAL_ORDER, payment.alias("payment"))
+    shared = ["order_id", *ARRIVAL_ORDER]
+    orders = ORDERS.records(messages).select(*shared, order.alias("order"))
+    payments = PAYMENTS.records(messages).select(*shared, payment.alias("payment"))
     return orders.unionByName(payments, allowMissingColumns=True).where("order_id IS NOT NULL")
 
 
-def settle_spells(events: DataFrame) -> DataFrame:
+def settle_spells(events: DataFrame, max_gathered: int = MAX_GATHERED) -> DataFrame:
     """The last order to start waiting in each spell, with the payment that ``ended`` the spell."""
     is_payment = F.col("payment").isNotNull()
-    counted = with_running_sums(events, ["order_id"], ARRIVAL_ORDER, {"paid": is_payment.cast("int")})
-    numbered = counted.withColumn("spell", F.col("paid") - is_payment.cast("int")).drop("paid")
-    spell = ["order_id", "spell"]
+    payments = {"spell": is_payment.cast("int")}
+    counted = with_running_sums(events, ["order_id"], ARRIVAL_ORDER, payments)
+    numbered = counted.withColumn("spell", F.col("spell") - is_payment.cast("int"))
+    if not events.groupBy("order_id").count().where(F.col("count") > max_gathered).isEmpty():
+        numbered = _thin_crowded_spells(materialize(numbered), max_gathered)
+
+    def waiting_after(current: Column, order: Column) -> Column:
+        return F.when(order["arrived_at"] <= current["arrived_at"] + WAIT, current).otherwise(order)
+
+    orders = F.sort_array(F.collect_list(F.when(~is_payment, F.struct(*ARRIVAL_ORDER, "order"))))
+    spells = numbered.groupBy(*SPELL).agg(
+        F.aggregate(orders, F.get(orders, 0), waiting_after).alias("waiting"),
+        F.max(F.when(is_payment, F.struct(*ARRIVAL_ORDER, "payment"))).alias("ended"),
+    )
+    return spells.where("waiting IS NOT NULL").select("order_id", "waiting.*", "ended")
 
-    def wait_start(current: Column, arrival: Column) -> Column:
-        return F.when(arrival <= current + WAIT, current).otherwise(arrival)
 
-    # Only the distinct arrival times of a spell within this batch come together, not its messages.
-    arrivals = F.sort_array(F.collect_set(F.when(~is_payment, F.col("arrived_at"))))
-    spells = numbered.groupBy(*spell).agg(
-        F.aggregate(arrivals, F.get(arrivals, 0), wait_start).alias("arrived_at"),
-        F.max(F.when(is_payment, F.struct(*ARRIVAL_ORDER, "payment"))).alias("ended"),
+def _thin_crowded_spells(events: DataFrame, max_gathered: int) -> DataFrame:
+    """Reduce the orders of each spell that is too long to gather to its last waiting one."""
+    is_order = F.col("payment").isNull()
+    sizes = events.where(is_order).groupBy(*SPELL).agg(F.count("*").alias("orders"))
+    crowded = materialize(sizes.where(F.col("orders") > max_gathered))
+    if crowded.isEmpty():
+        return events
+    marked = materialize(salted_join(events, crowded, SPELL, "left"))
+    in_crowd = is_order & F.col("orders").isNotNull()
+    crowd = marked.where(in_crowd)
+    kept = crowd.join(_last_to_wait(crowd), "message_id", "left_semi")
+    return marked.where(~in_crowd).unionByName(kept).drop("orders")
+
+
+def _last_to_wait(crowd: DataFrame) -> DataFrame:
+    """The ``message_id`` in which each spell's succession of waiting orders ends.
+
+    An order is succeeded by the first that arrives after its wait has lapsed. Successions form
+    trees, and the wanted order is the root above the spell's first.
+    """
+    moments = crowd.withColumn("lapses", F.explode(F.lit([0, 1])))
+    order = [F.col("arrived_at") + F.col("lapses") * WAIT, "lapses", "message_id"]
+    counted = with_running_sums(moments, SPELL, order, {"arrived": 1 - F.col("lapses")})
+    links = counted.groupBy(*SPELL, "orders", "message_id").agg(
+        F.struct(*SPELL, F.min("arrived").alias("place")).alias("node"),
+        F.struct(*SPELL, (F.max("arrived") + 1).alias("place")).alias("successor"),
     )
-    orders = first_per_key(numbered.where(~is_payment), [*spell, "arrived_at"], ["message_id"])
-    return orders.join(spells, [*spell, "arrived_at"]).select(*events.columns, "ended")
+    links = materialize(links)
+    below = descendants(links, "node", "successor", F.col("successor.place") > F.col("orders"))
+    roots = below.where("node.place = 1").select(F.col("root_id").alias("node"))
+    return links.join(roots, "node", "left_semi").select("message_id")
 
 
 def paid_orders(spells: DataFrame) -> DataFrame:
@@ -85,10 +124,11 @@ def order_payment_matching(messages: DataFrame, streams: Streams) -> Result:
 
     def match(batch: DataFrame, batch_id: int) -> None:
         if batch_id > 0:
-            batch = batch.union(spark.read.schema(batch.schema).parquet(waiting.location(batch_id - 1)))
+            carried = spark.read.schema(batch.schema).parquet(waiting.location(batch_id - 1))
+            batch = batch.union(carried)
         spells = materialize(settle_spells(batch))
         clock = batch.agg(F.max("arrived_at")).scalar()
-        still_waiting = spells.where(F.col("ended").isNull() & (F.col("arrived_at") + WAIT >= clock))
+        still_waiting = spells.where("ended IS NULL").where(F.col("arrived_at") + WAIT >= clock)
         run_together(
             spark,
             lambda: facts.add(paid_orders(spells), batch_id),

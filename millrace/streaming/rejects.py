@@ -11,13 +11,19 @@ from millrace.sources.fields import WELL_FORMED
 from millrace.sources.files import BatchFolder
 from millrace.sources.versioned import Run
 from millrace.streaming.runner import Streams
+from millrace.workspace import Workspace
 
 REASON = "reject_reason"
-REJECT_COLUMNS = ["message_id", "arrived_at", "payload", REASON]
+REJECT_COLUMNS = {
+    "message_id": "bigint",
+    "arrived_at": "timestamp_ntz",
+    "payload": "string",
+    REASON: "string",
+}
 
 
 def with_reject_reason(parsed: DataFrame, faults: Mapping[str, Column]) -> DataFrame:
-    """Add the first fault that a message has, 'malformed' before all others; null if it has none."""
+    """Add a message's first fault, 'malformed' before all others; null if it has none."""
     return parsed.withColumn(REASON, first_label({"malformed": ~F.col(WELL_FORMED), **faults}))
 
 
@@ -32,7 +38,7 @@ def store_valid(
 ) -> None:
     """For each batch, call ``store(valid, run)`` and add the rest to ``<name>_rejected``."""
     workspace = streams.workspace
-    rejects = BatchFolder(workspace.spark, workspace.output(f"{name}_rejected"))
+    rejects = _reject_folder(workspace, name)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         run_together(
@@ -44,6 +50,16 @@ def store_valid(
     streams.for_each_batch(name, checked, handle, reused=True)
 
 
+def stored_rejects(workspace: Workspace, name: str) -> DataFrame:
+    """The messages that ``store_valid`` has set aside so far."""
+    schema = ", ".join(f"{column} {kind}" for column, kind in REJECT_COLUMNS.items())
+    return _reject_folder(workspace, name).read(schema)
+
+
+def _reject_folder(workspace: Workspace, name: str) -> BatchFolder:
+    return BatchFolder(workspace.spark, workspace.output(f"{name}_rejected"))
+
+
 def _valid(checked: DataFrame) -> DataFrame:
     return checked.where(F.col(REASON).isNull()).drop("payload", WELL_FORMED, REASON)
 

@@ -21,11 +21,11 @@ Result = Callable[[], DataFrame]
 
 DEFAULT_INTERVAL = "10 seconds"
 
-# Unless the session chooses a state store, state is kept off the heap, each batch uploads only its
+# Unless the session chooses otherwise, state is kept off the heap, each batch uploads only its
 # changes, and a stream join uses one store per partition instead of four.
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _STATE_DEFAULTS = {
-    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
@@ -54,6 +54,15 @@ class Streams:
         """Queries that stop when they have processed everything that has arrived."""
         return cls(workspace, interval=None)
 
+    def run(self, start: Callable[..., Result], *sources) -> DataFrame:
+        """Call ``start(*sources, self)``, wait until its queries end, and read its result."""
+        try:
+            result = start(*sources, self)
+            self.wait()
+        finally:
+            self.stop()
+        return result()
+
     def append(self, name: str, rows: DataFrame, file_format: str = "parquet") -> Result:
         """Append a stream to the output folder ``name``, exactly once."""
         path = self.workspace.output(name)
@@ -132,6 +141,5 @@ class Streams:
     def _start(self, name: str, writer: DataStreamWriter) -> None:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.option("checkpointLocation", self.workspace.path("checkpoints", name))
-        spark = self.workspace.spark
-        with default_settings(spark, {} if spark.conf.get(_STATE_STORE, None) else _STATE_DEFAULTS):
+        with default_settings(self.workspace.spark, _STATE_DEFAULTS):
             self.queries.append(writer.trigger(**trigger).start())

@@ -1,39 +1,47 @@
-"""Merchant totals that follow the payment table's change feed."""
+"""Merchant totals that follow the changes to the payment table."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.numbers import MONEY, money
-from millrace.operators.changes import is_new_image
+from millrace.functions.numbers import MONEY, money_sum
 from millrace.operators.merge import add_totals
-from millrace.plans.wallet.ledger import capture_payment_changes
+from millrace.plans.wallet.ledger import batch_images
+from millrace.sources.files import BatchFolder
 from millrace.sources.tables import read_table
 from millrace.sources.versioned import Run
 from millrace.streaming.runner import Result, Streams
 from millrace.workspace import Workspace
 
 
-def contributions(changes: DataFrame) -> DataFrame:
-    """What each new image adds to its merchant's totals. Old images are never subtracted."""
-    status, amount = F.col("transaction_status"), F.coalesce(money("transaction_amount"), F.lit(0))
-    sale = F.when(status == "completed", amount).otherwise(0)
-    refund = F.when(status == "refunded", -amount).otherwise(0)
-    terms = {"total_sales": sale, "total_refunds": refund, "net_sales": sale + refund}
-    return changes.where(is_new_image()).select(
-        "merchant_id", *(term.cast(MONEY).alias(name) for name, term in terms.items())
+def merchant_sums(images: DataFrame) -> DataFrame:
+    """What new images of payments add to each merchant's sales, refunds and net total."""
+    status, amount = F.col("transaction_status"), F.col("transaction_amount")
+    terms = images.withColumns(
+        {
+            "sale": F.when(status == "completed", amount),
+            "refund": F.when(status == "refunded", -amount),
+        }
     )
+    sales, refunds = F.zeroifnull(money_sum("sale")), F.zeroifnull(money_sum("refund"))
+    sums = {"total_sales": sales, "total_refunds": refunds, "net_sales": sales + refunds}
+    return terms.groupBy("merchant_id").agg(
+        *(total.cast(MONEY).alias(name) for name, total in sums.items())
+    )
+
 
+def start_merchant_totals(images: DataFrame, streams: Streams) -> Result:
+    """Add each batch of a stream of new payment images to the table ``merchant_totals``, once.
 
-def start_merchant_totals(changes: DataFrame, streams: Streams) -> Result:
-    """Add each batch of a stream of payment changes to the table ``merchant_totals``, once."""
-    additions = contributions(changes)
+    The inserts and postimages of the payment table's change feed are such a stream.
+    """
     totals = streams.workspace.table("merchant_totals", ["merchant_id"])
-    totals.create(additions.schema)
+    totals.create(merchant_sums(images).schema)
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        totals.overwrite(add_totals(totals.read(), batch, totals.keys), Run("changes", batch_id))
+        grown = add_totals(totals.read(), merchant_sums(batch), totals.keys)
+        totals.overwrite(grown, Run("changes", batch_id))
 
-    streams.for_each_batch("merchant_totals", additions, add)
+    streams.for_each_batch("merchant_totals", images, add)
     return totals.read
 
 
@@ -42,11 +50,14 @@ def merchant_totals_stream(
 ) -> DataFrame:
     """Keep each merchant's sales, refunds and net total current from the payment change stream.
 
-    Commits the new batches of payment writes, then consumes their changes. Refunds are negative,
-    so a payment that is completed and later refunded nets to zero. Returns the totals.
+    Each new batch of writes is published as one commit of new images, and these are consumed as a
+    stream. Old images are never subtracted. Refunds are negative, so a payment that is completed
+    and later refunded nets to zero. Returns the totals.
     """
-    streams = Streams.catching_up(workspace or Workspace.fresh(spark))
-    writes = read_table(spark, data_dir, "wallet_transactions")
-    totals = start_merchant_totals(capture_payment_changes(streams.workspace, writes).stream(), streams)
-    streams.wait()
-    return totals()
+    workspace = workspace or Workspace.fresh(spark)
+    images = batch_images(read_table(spark, data_dir, "wallet_transactions")).select(
+        "batch_no", "merchant_id", "transaction_amount", "transaction_status"
+    )
+    commits = BatchFolder(spark, workspace.path("changes", "payment_images"), "batch_no")
+    commits.add_all(images)
+    return Streams.catching_up(workspace).run(start_merchant_totals, commits.stream(images.schema))

@@ -1 +1,3 @@
-SELECT user_id, sum(amount)::BIGINT AS total_amount FROM {{SPEND}} GROUP BY user_id
+SELECT user_id, sum(amount)::BIGINT AS total_amount
+FROM {{SPEND}}
+GROUP BY user_id

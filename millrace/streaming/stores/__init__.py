@@ -3,7 +3,9 @@
 from millrace.streaming.stores.keyed import (
     inventory_state_stream,
     shop_orders_keyed_store,
+    shop_orders_rejected,
     truck_trips_insert_once,
+    truck_trips_of_vehicle,
     truck_trips_per_provider,
 )
 from millrace.streaming.stores.products import avro_purchases_decode, product_price_rule_stream
@@ -13,6 +15,8 @@ __all__ = [
     "inventory_state_stream",
     "product_price_rule_stream",
     "shop_orders_keyed_store",
+    "shop_orders_rejected",
     "truck_trips_insert_once",
+    "truck_trips_of_vehicle",
     "truck_trips_per_provider",
 ]

@@ -10,7 +10,7 @@ from millrace.sources.fields import ANY, DOUBLE, INT, TEXT, TIME
 from millrace.sources.topics import ARRIVAL_ORDER, Topic
 from millrace.sources.versioned import Run, VersionedTable
 from millrace.streaming.jobs import consumes
-from millrace.streaming.rejects import store_valid, with_reject_reason
+from millrace.streaming.rejects import store_valid, stored_rejects, with_reject_reason
 from millrace.streaming.runner import Result, Streams
 from millrace.workspace import Workspace
 
@@ -23,7 +23,9 @@ INVENTORY = Topic(
 )
 
 TRIP_TEXTS = ["gps_provider", "vehicle_no", "origin", "destination"]
-TRIPS = Topic("trips", {"booking_id": TEXT, **dict.fromkeys(TRIP_TEXTS, TEXT), "distance_km": DOUBLE})
+TRIPS = Topic(
+    "trips", {"booking_id": TEXT, **dict.fromkeys(TRIP_TEXTS, TEXT), "distance_km": DOUBLE}
+)
 
 PURCHASED_AT = "order_purchase_timestamp"
 LATER_ORDER_TIMES = [
@@ -33,6 +35,7 @@ LATER_ORDER_TIMES = [
     "order_estimated_delivery_date",
 ]
 SHOP_ORDER_KEYS = ["customer_id", "order_id", PURCHASED_AT]
+SHOP_ORDER_VALUES = ["order_status", *LATER_ORDER_TIMES, "order_hour", "order_day_of_week"]
 
 # Times are read as they come, because a bad one rejects the order while a missing one may not.
 SHOP_ORDERS = Topic(
@@ -80,26 +83,21 @@ def truck_trips(messages: DataFrame, streams: Streams) -> Result:
     table.create(checked.select(*columns).schema)
 
     def insert_new(trips: DataFrame, run: Run) -> None:
-        table.merge(unseen_rows(table.read(), trips, table.keys, ARRIVAL_ORDER).select(*columns), run)
+        unseen = unseen_rows(table.read(), trips, table.keys, ARRIVAL_ORDER)
+        table.merge(unseen.select(*columns), run)
 
     store_valid(streams, "trips", checked, insert_new)
     return table.read
 
 
-def trips_of_vehicle(workspace: Workspace, vehicle_no: str) -> DataFrame:
-    """The stored trips of one vehicle."""
-    return trip_table(workspace).read().where(F.col("vehicle_no") == vehicle_no)
-
-
 def checked_shop_orders(messages: DataFrame) -> DataFrame:
-    """Shop orders with canonical ids, typed times, purchase hour and weekday, or a reject reason."""
+    """Shop orders with canonical ids, typed times, hour and weekday, or with a reject reason."""
     ids = {name: canonical_uuid(F.col(name)) for name in ("order_id", "customer_id")}
     times = {name: F.expr(TIME.from_text(name)) for name in (PURCHASED_AT, *LATER_ORDER_TIMES)}
-    faults = {
-        **{f"{name} is not a UUID": value.isNull() for name, value in ids.items()},
-        f"{PURCHASED_AT} is missing": F.col(PURCHASED_AT).isNull(),
-        **{f"{name} is not a time": F.col(name).isNotNull() & t.isNull() for name, t in times.items()},
-    }
+    faults = {f"{name} is not a UUID": value.isNull() for name, value in ids.items()}
+    faults[f"{PURCHASED_AT} is missing"] = F.col(PURCHASED_AT).isNull()
+    for name, time in times.items():
+        faults[f"{name} is not a time"] = F.col(name).isNotNull() & time.isNull()
     derived = {
         "order_hour": F.hour(PURCHASED_AT),
         "order_day_of_week": F.date_format(F.to_date(PURCHASED_AT), "EEEE"),
@@ -112,7 +110,7 @@ def checked_shop_orders(messages: DataFrame) -> DataFrame:
 def shop_orders(messages: DataFrame, streams: Streams) -> Result:
     """Upsert valid orders into the table ``shop_orders``, and set invalid messages aside."""
     checked = checked_shop_orders(messages)
-    columns = [*SHOP_ORDER_KEYS, "order_status", *LATER_ORDER_TIMES, "order_hour", "order_day_of_week"]
+    columns = SHOP_ORDER_KEYS + SHOP_ORDER_VALUES
     table = streams.workspace.table("shop_orders", SHOP_ORDER_KEYS)
     table.create(checked.select(*columns).schema)
 
@@ -151,6 +149,11 @@ def truck_trips_per_provider(
     return trips.groupBy("gps_provider").agg(F.count("*").alias("trips"))
 
 
+def truck_trips_of_vehicle(workspace: Workspace, *, vehicle_no: str) -> DataFrame:
+    """Look up the stored trips of one vehicle."""
+    return trip_table(workspace).read().where(F.col("vehicle_no") == vehicle_no)
+
+
 def shop_orders_keyed_store(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None
 ) -> DataFrame:
@@ -160,3 +163,15 @@ def shop_orders_keyed_store(
     UUIDs, in any case and with or without hyphens. Returns the table.
     """
     return shop_orders.backfill(spark, data_dir, workspace)
+
+
+def shop_orders_rejected(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+) -> DataFrame:
+    """Bring the shop order store up to date, and list the messages that it refused, and why.
+
+    Each keeps its payload, so that it can be repaired and sent again.
+    """
+    workspace = workspace or Workspace.fresh(spark)
+    shop_orders.backfill(spark, data_dir, workspace)
+    return stored_rejects(workspace, "shop_orders")

@@ -84,7 +84,7 @@ def avro_decoding(topic: Topic, schema: dict, schema_id: int) -> StreamJob:
 def product_price_rule_stream(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None
 ) -> DataFrame:
-    """Normalise the category of product updates, halve the price in one, and append them as JSON."""
+    """Lower-case the category of product updates, halve the price in one, and append JSON files."""
     return product_prices.backfill(spark, data_dir, workspace)
 
 
