@@ -1,11 +1,15 @@
-"""Awkward copies of the sample tables: with nulls, repeated rows and one hot value per key."""
+"""Made-up variants of the sample tables: awkward, empty, or arriving in two deliveries."""
 
 import random
+from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
+from tests.support import data_folder
+
 # For each table, the columns that are never null. A leading star marks the unique key.
 FILLED = {
     "ad_events": [],
@@ -42,9 +46,32 @@ HOT = {
     "wallet_transactions": ["transaction_id"],
 }
 
+# For the tables that grow: the column by which they do, and its last value in the early delivery.
+GROWING = {
+    "ad_events": ("event_time", datetime(2024, 3, 4)),
+    "customer_feed": ("file_date", date(2024, 3, 3)),
+    "landing_records": ("file_date", date(2024, 3, 3)),
+    "lineitem": ("l_orderkey", 700),
+    "patient_admissions": ("file_date", date(2024, 3, 3)),
+    "ticket_bookings": ("batch_no", 2),
+    "topic_messages": ("arrived_at", datetime(2024, 3, 4)),
+    "travel_bookings": ("file_date", date(2024, 3, 3)),
+    "wallet_transactions": ("batch_no", 3),
+}
+
+
+def write_variants(scratch: Path) -> dict[str, str]:
+    """The folders of the sample, and of an awkward and an empty copy that are written first."""
+    folders = {"sample": data_folder("sf0.01")}
+    for name, write in {"awkward": write_awkward_copy, "empty": write_empty_copy}.items():
+        (scratch / name).mkdir()
+        write(data_folder("sf0.001"), scratch / name)
+        folders[name] = str(scratch / name)
+    return folders
+
 
 def write_awkward_copy(source: str, destination: Path) -> None:
-    """Write the awkward tables, the same on every call."""
+    """Write the tables with nulls, repeated rows and hot values, the same on every call."""
     chance = random.Random(7)
     for name, filled in FILLED.items():
         table = pq.read_table(f"{source}/{name}.parquet")
@@ -67,3 +94,12 @@ def write_empty_copy(source: str, destination: Path) -> None:
     for name in FILLED:
         schema = pq.read_schema(f"{source}/{name}.parquet")
         pq.write_table(schema.empty_table(), destination / f"{name}.parquet")
+
+
+def add_delivery(source: str, destination: Path, early: bool) -> None:
+    """Add a file to each growing table, with the rows that arrive early or with all the others."""
+    for name, (column, last_early) in GROWING.items():
+        table, folder = pq.read_table(f"{source}/{name}.parquet"), destination / f"{name}.parquet"
+        is_early = pc.field(column).is_valid() & (pc.field(column) <= last_early)
+        folder.mkdir(parents=True, exist_ok=True)
+        pq.write_table(table.filter(is_early if early else ~is_early), folder / f"{early}.parquet")

@@ -11,14 +11,16 @@ pytest.register_assert_rewrite("tests.support")
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "4g",
+        # Test data is too small for the optimizing compiler to pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
         # A zone with an odd offset and daylight saving shows any result that depends on the zone.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
-    session = build_session("millrace tests", "local[4]", settings)
-    session.sparkContext.setLogLevel("ERROR")
+    session = build_session("millrace tests", "local[8]", settings)
+    session.sparkContext.setLogLevel("OFF")
     return session
 
 
@@ -30,10 +32,11 @@ def workspace(spark, tmp_path):
 @pytest.fixture
 def inputs(tmp_path):
     """Adds rows to the tables of a data folder, and returns the folder."""
+    folder = tmp_path / "data"
 
     def add(**tables):
         for name, rows in tables.items():
-            rows.coalesce(1).write.mode("append").parquet(str(tmp_path / "data" / f"{name}.parquet"))
-        return str(tmp_path / "data")
+            rows.coalesce(1).write.mode("append").parquet(str(folder / f"{name}.parquet"))
+        return str(folder)
 
     return add

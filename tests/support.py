@@ -3,16 +3,23 @@
 import json
 import math
 import os
-from datetime import datetime, timedelta
+from collections.abc import Iterable
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 MESSAGE_SCHEMA = """
     message_id bigint, topic string, arrived_at timestamp_ntz, message_key string,
     payload string, avro_payload binary
 """
+LINE_SCHEMA = """
+    record_id bigint, feed string, file_name string, file_date date, line_no int, body string
+"""
 START = datetime(2024, 3, 1)
 
 _SPARK_TYPES = {
@@ -23,34 +30,66 @@ _SPARK_TYPES = {
 }
 
 
+class Interrupted(Exception):
+    """Raised on purpose, to stop a job part-way."""
+
+
+def interrupt(*_):
+    """Stands in for a step that fails."""
+    raise Interrupted
+
+
 def data_folder(scale: str) -> str:
     """One of the sample data folders below ``TEST_DATA_DIR``."""
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
-def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with a view for each table of the folder."""
-    connection = duckdb.connect()
-    for table in Path(data_dir).glob("*.parquet"):
-        files = table / "*.parquet" if table.is_dir() else table
-        connection.read_parquet(str(files)).create_view(table.stem)
-    return connection
+def local(path: str) -> Path:
+    """A workspace location as a path of this machine."""
+    return Path(path.removeprefix("file:"))
 
 
-def _order(row: tuple) -> tuple:
-    exact = [repr(value) for value in row if not isinstance(value, float)]
-    return exact, [f"{value:.6g}" for value in row if isinstance(value, float)]
+def day(number: int) -> date:
+    """A day of March 2024."""
+    return date(2024, 3, number)
+
+
+def frame(spark: SparkSession, schema: str, values: Iterable[tuple]) -> DataFrame:
+    """Literal rows. They reach the JVM through Arrow, so no task needs a Python worker."""
+    columns = StructType.fromDDL(schema)
+    records = [dict(zip(columns.names, row, strict=True)) for row in values]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)
+
 
+def message_log(spark: SparkSession, *messages: tuple, first_id: int = 1) -> DataFrame:
+    """A log of ``(topic, minutes after START, payload)``. A dict is sent as JSON."""
+    table = []
+    for message_id, (topic, minutes, payload) in enumerate(messages, start=first_id):
+        content = (None, payload) if isinstance(payload, bytes) else (_text(payload), None)
+        table.append((message_id, topic, START + timedelta(minutes=minutes), None, *content))
+    return frame(spark, MESSAGE_SCHEMA, table)
 
-def rows(frame: DataFrame) -> list[tuple]:
-    """The rows as tuples, sorted with nulls last."""
-    return sorted(map(tuple, frame.collect()), key=lambda row: [(v is None, v) for v in row])
 
+def landed_lines(spark: SparkSession, *lines: tuple, first_id: int = 1) -> DataFrame:
+    """An archive of ``(feed, day of March, body)``. A dict is delivered as JSON."""
+    table = [
+        (record_id, feed, f"{feed}_{number}", day(number), record_id, _text(body))
+        for record_id, (feed, number, body) in enumerate(lines, start=first_id)
+    ]
+    return frame(spark, LINE_SCHEMA, table)
 
-def assert_same_rows(actual: list, expected: list) -> None:
+
+def rows(result: DataFrame, *columns: str) -> list[tuple]:
+    """The rows, or the given columns of them, as tuples, sorted with nulls last."""
+    found = map(tuple, (result.select(*columns) if columns else result).collect())
+    return sorted(found, key=lambda row: [(value is None, value) for value in row])
+
+
+def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
     """The same rows in any order. Floating-point sums may differ in their last digits."""
+    actual, expected = sorted(actual, key=_order), sorted(expected, key=_order)
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
-    for left, right in zip(sorted(actual, key=_order), sorted(expected, key=_order)):
+    for left, right in zip(actual, expected):
         for a, b in zip(left, right, strict=True):
             both_floats = isinstance(a, float) and isinstance(b, float)
             assert math.isclose(a, b, rel_tol=1e-11) if both_floats else a == b, (left, right)
@@ -58,23 +97,25 @@ def assert_same_rows(actual: list, expected: list) -> None:
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """The result has the columns, types and rows of a DuckDB query over the folder."""
-    expected = connect(data_dir).sql(sql)
-    types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
-    wanted = list(zip(expected.columns, types))
-    assert result.dtypes == wanted, (result.dtypes, wanted)
-    assert_same_rows([tuple(row) for row in result.collect()], expected.fetchall())
+    with duckdb.connect() as connection:
+        for table in Path(data_dir).glob("*.parquet"):
+            files = table / "*.parquet" if table.is_dir() else table
+            connection.read_parquet(str(files)).create_view(table.stem)
+        expected = connection.sql(sql)
+        types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
+        assert result.dtypes == list(zip(expected.columns, types))
+        assert_same_rows(result.collect(), expected.fetchall())
 
 
-def message_log(spark: SparkSession, *messages: tuple) -> DataFrame:
-    """A log of ``(topic, minutes after START, payload)``. A dict is sent as JSON."""
-    table = []
-    for message_id, (topic, minutes, payload) in enumerate(messages, start=1):
-        text = json.dumps(payload) if isinstance(payload, dict) else payload
-        content = (None, text) if isinstance(text, bytes) else (text, None)
-        table.append((message_id, topic, START + timedelta(minutes=minutes), None, *content))
-    return spark.createDataFrame(table, MESSAGE_SCHEMA)
+def physical_plan(result: DataFrame) -> str:
+    """The plan that Spark would run, or has run, as text."""
+    return result._jdf.queryExecution().executedPlan().toString()
 
 
-def physical_plan(frame: DataFrame) -> str:
-    """The plan that Spark would run, or has run, as text."""
-    return frame._jdf.queryExecution().executedPlan().toString()
+def _text(content: dict | str | None) -> str | None:
+    return json.dumps(content) if isinstance(content, dict) else content
+
+
+def _order(row: tuple) -> tuple:
+    exact = [repr(value) for value in row if not isinstance(value, float)]
+    return exact, [f"{value:.6g}" for value in row if isinstance(value, float)]
