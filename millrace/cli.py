@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millrace import plans, streaming
 from millrace.session import build_session
-from millrace.sources.exports import FORMAT_OPTIONS
-from millrace.sources.stores import ConnectorStore, Store
+from millrace.sinks.exports import FORMAT_OPTIONS
+from millrace.sinks.stores import ConnectorStore, Store
 from millrace.workspace import Workspace
 
 log = logging.getLogger("millrace")

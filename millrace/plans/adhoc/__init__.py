@@ -1,7 +1,10 @@
 """Questions that have no job of their own."""
 
+from millrace.plans.adhoc.versions import table_history, table_rows
 from millrace.plans.adhoc.views import run_sql
 
 __all__ = [
     "run_sql",
+    "table_history",
+    "table_rows",
 ]

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.sources.exports import export_in_bounded_files
+from millrace.sinks.exports import export_in_bounded_files
 from millrace.sources.tables import read_table
 from millrace.workspace import Workspace
 

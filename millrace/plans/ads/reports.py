@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.numbers import sum_or_zero
 from millrace.operators.joins import memberships, salted_join
-from millrace.sources.exports import export
+from millrace.sinks.exports import export
 from millrace.sources.feeds import Feed
 from millrace.sources.fields import TEXT
 from millrace.sources.tables import read_table

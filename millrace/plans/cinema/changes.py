@@ -8,9 +8,9 @@ from millrace.functions.times import moment, utc_now
 from millrace.operators.changes import as_inserts_and_deletes
 from millrace.operators.dedup import last_per_key
 from millrace.operators.merge import DELETED
-from millrace.sources.change_feed import ChangeFeed
 from millrace.sources.tables import deliveries, read_table
-from millrace.sources.versioned import Run
+from millrace.warehouse.change_feed import ChangeFeed
+from millrace.warehouse.snapshots import Run
 from millrace.workspace import Workspace
 
 VALUES = ["customer_id", "movie_id", "booking_date", "status", "ticket_count", "ticket_price"]

@@ -5,11 +5,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.files import BatchFolder
 from millrace.functions.nulls import all_filled
 from millrace.session import run_together
 from millrace.sources.feeds import Feed
 from millrace.sources.fields import DATE, TEXT
-from millrace.sources.files import BatchFolder
 from millrace.sources.tables import stream_table
 from millrace.streaming.runner import Result, Streams
 from millrace.workspace import Workspace

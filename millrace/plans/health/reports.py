@@ -8,7 +8,7 @@ from millrace.operators.dedup import last_per_key
 from millrace.operators.quality import count_violations, not_null
 from millrace.operators.ranking import top_rows
 from millrace.sources.tables import read_table
-from millrace.sources.versioned import Run
+from millrace.warehouse.snapshots import Run
 from millrace.workspace import Workspace
 
 # The lowest age of each band. The labels are as the report has always had them, one year off.

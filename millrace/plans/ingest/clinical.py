@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from millrace.sources.feeds import Feed
 from millrace.sources.fields import DATE, INT, TEXT
 from millrace.sources.landing import read_files
-from millrace.sources.statements import alter
-from millrace.sources.versioned import Run, VersionedTable
+from millrace.warehouse.snapshots import Run
+from millrace.warehouse.statements import alter
+from millrace.warehouse.versioned import VersionedTable
 from millrace.workspace import Workspace
 
 CLINICAL = Feed(
@@ -70,7 +71,7 @@ def schema_evolution_load(
         records = records.withColumnsRenamed(renamed).drop(*dropped)
 
     absent_on = _absent_fields(spark, data_dir)
-    for absent, alike in groupby(table.missing_days(list(absent_on)), absent_on.get):
+    for absent, alike in groupby(table.missing_days(absent_on), absent_on.get):
         days = list(alike)
         rows = records.where(F.col("file_date").isin(days)).drop("file_date", *absent)
         table.append(rows, *map(Run.of_day, days))

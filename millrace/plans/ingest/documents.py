@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.sql_text import quote_name
-from millrace.sources.catalog import Database
 from millrace.sources.feeds import Feed
 from millrace.sources.fields import DATE, DOUBLE, INT, ISO_TIME, TEXT
 from millrace.sources.json_records import json_view_query
+from millrace.warehouse.catalog import Database
 from millrace.workspace import Workspace
 
 _POINT = {"latitude": DOUBLE, "longitude": DOUBLE}

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.files import BatchFolder
 from millrace.functions.text import before_last
 from millrace.functions.times import date_key
 from millrace.sources.feeds import Feed
 from millrace.sources.fields import ISO_TIME, TEXT
-from millrace.sources.files import BatchFolder
-from millrace.sources.statements import copy_into
+from millrace.warehouse.statements import copy_into
 from millrace.workspace import Workspace
 
 NEWS = Feed(

@@ -5,13 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.files import BatchFolder
 from millrace.functions.numbers import sum_or_zero
 from millrace.functions.times import moment, utc_now
+from millrace.sinks.exports import overwrite_named_partition, overwrite_partitions, read_export
 from millrace.sources.csv_records import WELL_TYPED
-from millrace.sources.exports import overwrite_named_partition, overwrite_partitions, read_export
 from millrace.sources.feeds import Feed
 from millrace.sources.fields import BIGINT, DATE, INT, TEXT
-from millrace.sources.files import BatchFolder
 from millrace.sources.landing import LandingFolder, delivered_name
 from millrace.streaming.runner import Result, Streams
 from millrace.workspace import Workspace

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame
 from millrace.sources.feeds import Feed
 from millrace.sources.fields import BIGINT, DATE, TEXT, TIME
 from millrace.sources.landing import read_files
-from millrace.sources.versioned import Run, VersionedTable
+from millrace.warehouse.snapshots import Run
+from millrace.warehouse.versioned import VersionedTable
 from millrace.workspace import Workspace
 
 TRACKING = Feed(

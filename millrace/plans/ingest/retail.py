@@ -10,7 +10,8 @@ from millrace.operators.dedup import last_per_key
 from millrace.session import run_together
 from millrace.sources.feeds import Feed
 from millrace.sources.fields import DATE, DOUBLE, INT, ISO_TIME, TEXT
-from millrace.sources.versioned import Run, VersionedTable
+from millrace.warehouse.snapshots import Run
+from millrace.warehouse.versioned import VersionedTable
 from millrace.workspace import Workspace
 
 SALES = Feed(

@@ -9,7 +9,7 @@ from millrace.functions.numbers import first_label
 from millrace.functions.times import date_of_epoch_seconds
 from millrace.operators.joins import salted_join
 from millrace.session import materialize, run_together
-from millrace.sources.exports import export_sorted, write_report
+from millrace.sinks.exports import export_sorted, write_report
 from millrace.sources.tables import read_table, read_tables
 from millrace.workspace import Workspace
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from millrace.operators.ranking import top_dense_ranks, top_per_group
 from millrace.session import materialize
-from millrace.sources.exports import write_report
+from millrace.sinks.exports import write_report
 from millrace.sources.tables import read_tables
 from millrace.workspace import Workspace
 

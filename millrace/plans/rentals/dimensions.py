@@ -12,7 +12,8 @@ from millrace.operators.joins import null_safe_join
 from millrace.plans.rentals.feeds import RENTALS
 from millrace.session import materialize
 from millrace.sources.tables import deliveries, read_table
-from millrace.sources.versioned import Run, VersionedTable
+from millrace.warehouse.snapshots import Run
+from millrace.warehouse.versioned import VersionedTable
 from millrace.workspace import Workspace
 
 TRACKED = ["customer_name", "email", "phone_number"]

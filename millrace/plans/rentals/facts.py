@@ -15,7 +15,7 @@ from millrace.plans.rentals.feeds import CARS, LOCATIONS, RENTALS
 from millrace.session import run_together
 from millrace.sources.feeds import Feed
 from millrace.sources.tables import read_table
-from millrace.sources.versioned import Run
+from millrace.warehouse.snapshots import Run
 from millrace.workspace import Workspace
 
 KEYS_SCHEMA = """

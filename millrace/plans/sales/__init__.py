@@ -8,6 +8,7 @@ from millrace.plans.sales.customers import (
     top_category_per_country,
     top_spender_per_country,
 )
+from millrace.plans.sales.loads import country_partitions_load, order_table_load
 from millrace.plans.sales.products import (
     order_lines_seller_export,
     part_price_comparisons,
@@ -27,12 +28,14 @@ from millrace.plans.sales.trends import (
 __all__ = [
     "bucketed_tables_join",
     "category_buyers",
+    "country_partitions_load",
     "customer_order_windows",
     "customers_never_bought_brand",
     "daily_revenue_trend",
     "delivered_orders_per_customer",
     "global_running_total",
     "order_lines_seller_export",
+    "order_table_load",
     "part_price_comparisons",
     "product_summary_refresh",
     "revenue_rollup",

@@ -15,9 +15,9 @@ from millrace.functions.sql_text import quote_name
 from millrace.operators.dedup import last_per_key
 from millrace.operators.ranking import top_rows
 from millrace.operators.subqueries import compare_all
-from millrace.sources.catalog import Database
-from millrace.sources.exports import export, read_export
+from millrace.sinks.exports import export, read_export
 from millrace.sources.tables import read_table, read_tables
+from millrace.warehouse.catalog import Database
 from millrace.workspace import Workspace
 
 
@@ -188,5 +188,5 @@ def order_lines_seller_export(
     )
     export(detailed, workspace.output("order_lines_parquet"))
     stored = read_export(spark, workspace.output("order_lines_parquet"), detailed.schema)
-    export(stored, workspace.output("order_lines_csv"), "csv", partition_by=["ship_year"])
+    export(stored, workspace.output("order_lines_csv"), "csv", ["ship_year"], rebalance=False)
     return stored

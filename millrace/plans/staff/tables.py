@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millrace.functions.text import split_on, text_to_map
-from millrace.sources.exports import export, read_export
+from millrace.sinks.exports import export, read_export
 from millrace.sources.feeds import Feed, archived_lines
 from millrace.sources.fields import TEXT
-from millrace.sources.statements import delete, insert, update
 from millrace.sources.tables import read_table
-from millrace.sources.versioned import Run
+from millrace.warehouse.snapshots import Run
+from millrace.warehouse.statements import delete, insert, update
 from millrace.workspace import Workspace
 
 DEPARTMENTS = Feed("departments", "csv", {"dept_id": TEXT, "dept_name": TEXT})

@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions.numbers import sum_or_zero
 from millrace.operators.quality import (
     Check,
     Rules,
@@ -53,25 +54,27 @@ def check_deliveries(bookings: DataFrame, customers: DataFrame) -> DataFrame:
 
     def counted(dataset: str, rows: DataFrame) -> DataFrame:
         counts = count_violations(rows, rules[dataset], by=["file_date"])
-        label = F.concat(F.lit(f"{dataset}."), "rule")
-        return counts.select("file_date", F.struct(label, F.struct("row_count", "bad_rows")))
-
-    # One small map per date lets the checks of a dataset that is missing that day be listed too.
-    entries = counted("bookings", bookings).union(counted("customers", customers))
-    per_date = entries.toDF("file_date", "entry").groupBy("file_date").agg(
-        F.map_from_entries(F.collect_list("entry")).alias("counts")
-    )
-    labels = [f"{dataset}.{name}" for dataset in rules for name in rules[dataset]]
-    counts = F.col("counts")[F.col("label")]
-    report = per_date.withColumn("label", F.explode(F.lit(labels))).select(
-        "file_date",
-        F.substring_index("label", ".", 1).alias("dataset"),
-        F.substring_index("label", ".", -1).alias("check_name"),
-        F.coalesce(counts["row_count"], F.lit(0)).alias("row_count"),
-        F.coalesce(counts["bad_rows"], F.lit(0)).alias("bad_rows"),
-    )
+        return counts.withColumn("counted_in", F.lit(dataset))
+
+    # Setting each count beside every check also lists those of a dataset that is missing that day.
+    checks = [
+        F.struct(F.lit(dataset).alias("dataset"), F.lit(name).alias("check_name"))
+        for dataset in rules
+        for name in rules[dataset]
+    ]
+    is_own = F.expr("counted_in = dataset AND rule = check_name")
+    own_counts = [
+        sum_or_zero(F.when(is_own, F.col(name))).alias(name) for name in ("row_count", "bad_rows")
+    ]
     passed = F.when(F.col("check_name") == HAS_ROWS, F.col("row_count") > 0)
-    return report.withColumn("passed", passed.otherwise(F.col("bad_rows") == 0))
+    return (
+        counted("bookings", bookings)
+        .union(counted("customers", customers))
+        .select("*", F.inline(F.array(*checks)))
+        .groupBy("file_date", "dataset", "check_name")
+        .agg(*own_counts)
+        .withColumn("passed", passed.otherwise(F.col("bad_rows") == 0))
+    )
 
 
 def verdicts(report: DataFrame) -> dict[date, list[str]]:

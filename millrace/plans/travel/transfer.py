@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.session import run_together
-from millrace.sources.exports import export, read_export
-from millrace.sources.manifests import reload, unload
+from millrace.sinks.exports import export, read_export
+from millrace.sinks.manifests import reload, unload
 from millrace.sources.tables import read_table
 from millrace.workspace import Workspace
 

@@ -11,7 +11,7 @@ from millrace.operators.joins import as_of_join
 from millrace.operators.merge import add_totals
 from millrace.plans.travel.gate import accepted_dates
 from millrace.sources.tables import read_tables
-from millrace.sources.versioned import Run
+from millrace.warehouse.snapshots import Run
 from millrace.workspace import Workspace
 
 FACT_KEYS = ["booking_type", "customer_id"]

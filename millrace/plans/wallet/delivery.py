@@ -2,15 +2,15 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.numbers import money_sum
+from millrace.files import Journal
+from millrace.functions.numbers import decimal_sum, money_sum
 from millrace.plans.wallet.ledger import final_writes
 from millrace.plans.wallet.settlement import daily_totals, settling_writes
 from millrace.session import run_together
-from millrace.sources.files import Journal
-from millrace.sources.stores import FolderStore, Store
+from millrace.sinks.stores import FolderStore, Store
 from millrace.sources.tables import read_table
 from millrace.workspace import Workspace
 
@@ -45,17 +45,17 @@ def external_store_write(
     )
     progress.append({"batch_no": last_batch})
 
-    def receipt(table: str, mode: str, amount: str, *keys: str) -> DataFrame:
-        return store.read(spark, table, keys).select(
+    def receipt(table: str, mode: str, amount: Column) -> DataFrame:
+        return store.read(spark, table).select(
             F.lit(table).alias("table_name"),
             F.lit(mode).alias("write_mode"),
             F.count("*").alias("rows_stored"),
-            money_sum(amount).alias("total_amount"),
+            amount.alias("total_amount"),
         )
 
     receipts = [
-        receipt("payments", "upsert", "transaction_amount", "transaction_id"),
-        receipt("payment_writes", "append", "transaction_amount"),
-        receipt("settled_daily", "overwrite", "total_amount"),
+        receipt("payments", "upsert", money_sum("transaction_amount")),
+        receipt("payment_writes", "append", money_sum("transaction_amount")),
+        receipt("settled_daily", "overwrite", decimal_sum("total_amount")),
     ]
     return reduce(DataFrame.union, receipts)

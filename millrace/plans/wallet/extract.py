@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from millrace.files import BatchFolder
 from millrace.functions.times import ISO_TIMES
-from millrace.sources.files import BatchFolder
 from millrace.sources.incremental import HighWaterMark
 from millrace.sources.tables import read_table
 from millrace.sources.topics import to_messages

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from millrace.operators.changes import INSERT, POSTIMAGE
 from millrace.operators.dedup import last_per_key
-from millrace.sources.change_feed import ChangeFeed
 from millrace.sources.tables import deliveries, read_table
-from millrace.sources.versioned import VersionedTable
+from millrace.warehouse.change_feed import ChangeFeed
+from millrace.warehouse.versioned import VersionedTable
 from millrace.workspace import Workspace
 
 VALUES = [

@@ -7,9 +7,10 @@ from millrace.functions.numbers import MONEY, money_sum
 from millrace.operators.changes import is_new_image
 from millrace.operators.dedup import last_per_key
 from millrace.plans.wallet.ledger import batch_images
-from millrace.sources.change_feed import changes_made_by
 from millrace.sources.tables import deliveries, read_table
-from millrace.sources.versioned import VERSION, Run
+from millrace.warehouse.change_feed import changes_made_by
+from millrace.warehouse.snapshots import Run
+from millrace.warehouse.versioned import VERSION
 from millrace.workspace import Workspace
 
 # The statuses that settle a transaction, and the column that counts each.

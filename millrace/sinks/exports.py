@@ -36,10 +36,15 @@ def export(
     path: str,
     file_format: str = "parquet",
     partition_by: Sequence[str] = (),
+    rebalance: bool = True,
     **options,
 ) -> None:
-    """Overwrite a folder. Rows are rebalanced so that no partition is left to one task."""
-    if partition_by:
+    """Overwrite a folder.
+
+    Rebalancing gives each partition few files, without leaving a large one to a single task. It
+    costs a shuffle, which evenly spread rows in a handful of partitions can do without.
+    """
+    if partition_by and rebalance:
         rows = rows.hint("rebalance", *partition_by)
     settings = {"partitionOverwriteMode": "static", **FORMAT_OPTIONS[file_format], **options}
     rows.write.save(path, file_format, "overwrite", list(partition_by), **settings)
@@ -105,15 +110,13 @@ def export_in_bounded_files(
 ) -> DataFrame:
     """Overwrite a Parquet folder with files of at most the given size, and read it back.
 
-    Each task writes its own rows without another shuffle, which suits evenly spread rows in few
-    partitions. Spark limits files by rows, so the limit is a guess that is checked afterwards. If a
-    file turns out too large, the folder is written again with a limit that follows from that file.
-    Only a file of a single row may stay too large.
+    The rows are not rebalanced. Spark limits files by rows, so the limit is a guess that is checked
+    afterwards. If a file turns out too large, the folder is written again with a limit that follows
+    from that file. Only a file of a single row may stay too large.
     """
     limit = max(1, max_file_bytes // (_BYTES_PER_VALUE * len(rows.columns)))
     while True:
-        writer = rows.write.options(maxRecordsPerFile=limit, partitionOverwriteMode="static")
-        writer.parquet(path, "overwrite", list(partition_by))
+        export(rows, path, partition_by=partition_by, rebalance=False, maxRecordsPerFile=limit)
         stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
         files = stored.select("_metadata.file_path", "_metadata.file_size")
         too_large = files.where(F.col("file_size") > max_file_bytes).groupBy(*files.columns).count()

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from millrace.sources.exports import read_export
-from millrace.sources.files import Files, Journal
+from millrace.files import Files, Journal
+from millrace.sinks.exports import read_export
 
 
 def unload(rows: DataFrame, folder: str, by: str, single_file: bool = False) -> None:

@@ -10,7 +10,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.sources.versioned import VersionedTable
+from millrace.warehouse.versioned import VersionedTable
 
 
 class Store(ABC):
@@ -29,8 +29,8 @@ class Store(ABC):
         """Replace or insert rows by their keys, which are unique and not null."""
 
     @abstractmethod
-    def read(self, spark: SparkSession, table: str, keys: Sequence[str] = ()) -> DataFrame:
-        """What the table holds now. ``keys`` are those by which it is upserted, if any."""
+    def read(self, spark: SparkSession, table: str) -> DataFrame:
+        """What the table holds now."""
 
 
 @dataclass
@@ -51,8 +51,8 @@ class FolderStore(Store):
     def upsert(self, table, rows, keys):
         self._table(rows.sparkSession, table, keys).merge(rows)
 
-    def read(self, spark, table, keys=()):
-        return self._table(spark, table, keys).read()
+    def read(self, spark, table):
+        return self._table(spark, table).read()
 
 
 @dataclass
@@ -82,7 +82,7 @@ class ConnectorStore(Store):
         identity = {self.key_option: ",".join(keys)} if self.key_option else {}
         self._save(table, rows, "append", **identity)
 
-    def read(self, spark, table, keys=()):
+    def read(self, spark, table):
         options = {**self.options, self.table_option: table}
         return spark.read.format(self.connector).options(**options).load()
 

@@ -1 +1 @@
-"""Reading and writing: raw records, files, catalog and versioned tables, outside stores."""
+"""Inputs: tables, file feeds, inboxes and broker topics, and the parsers for their records."""

@@ -6,9 +6,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.files import Journal
 from millrace.functions.lookups import looked_up
 from millrace.functions.times import moment
-from millrace.sources.files import Journal
 
 BEGINNING = datetime(1900, 1, 1)
 

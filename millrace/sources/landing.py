@@ -1,14 +1,15 @@
 """Folders into which files are dropped for a job to load."""
 
+import posixpath
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.files import Files, Journal
 from millrace.sources.feeds import Feed
 from millrace.sources.fields import WELL_FORMED
-from millrace.sources.files import Files, Journal
-from millrace.sources.versioned import Run
+from millrace.warehouse.snapshots import Run
 
 Load = Callable[[list[str], Run], object]
 
@@ -40,20 +41,21 @@ class LandingFolder:
         """
         self._finish(load)
         if paths := self.waiting():
-            self._loads.append({"number": len(self._loads), "paths": paths, "loaded": False})
+            self._loads.append({"number": len(self._loads), "paths": paths, "step": "claimed"})
             self._finish(load)
 
     def _finish(self, load: Load) -> None:
         claim = self._loads.latest()
-        if claim is None:
+        if claim is None or claim["step"] == "archived":
             return
-        if not claim["loaded"]:
-            load(claim["paths"], Run(self.root, claim["number"]))
-            self._loads.append({**claim, "loaded": True})
+        if claim["step"] == "claimed":
+            load(claim["paths"], Run(f"{posixpath.basename(self.root)} inbox", claim["number"]))
+            self._loads.append({**claim, "step": "loaded"})
         for path in claim["paths"]:
-            archived = f"{self.root}/archive/load-{claim['number']}/{path.rpartition('/')[2]}"
+            archived = f"{self.root}/archive/load-{claim['number']}/{posixpath.basename(path)}"
             if not self._files.exists(archived):
                 self._files.move(path, archived)
+        self._loads.append({**claim, "step": "archived"})
 
     def stream(self, feed: Feed) -> DataFrame:
         """Each line of each file that reaches the inbox, once, parsed and with its origin."""

@@ -1,8 +1,11 @@
 """The input tables of a data folder."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.sources.files import Files
+from millrace.files import Files
+from millrace.session import run_together
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -22,8 +25,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    """Several input tables, in the order named."""
-    return [read_table(spark, data_dir, name) for name in names]
+    """Several input tables, in the order named. Their files are listed at the same time."""
+    return run_together(spark, *(partial(read_table, spark, data_dir, name) for name in names))
 
 
 def stream_table(

@@ -9,8 +9,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.files import BatchFolder
 from millrace.functions.times import EPOCH, epoch_micros, moment
-from millrace.sources.files import BatchFolder
 from millrace.sources.tables import read_table, stream_table
 from millrace.sources.topics import ARCHIVE, Subscription, Topic
 from millrace.streaming.runner import Result, Streams

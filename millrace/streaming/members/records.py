@@ -74,7 +74,10 @@ def member_cleaning(messages: DataFrame, streams: Streams) -> Result:
 def member_age_filter_stream(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None
 ) -> DataFrame:
-    """Parse a stream of member records and pass on those older than 25."""
+    """Parse a stream of member records and pass on those older than 25.
+
+    On a live broker the job emits at the interval of its ``Streams``, ten seconds by default.
+    """
     return member_age_filter.backfill(spark, data_dir, workspace)
 
 

@@ -6,11 +6,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.files import Journal
 from millrace.functions.times import to_instant
 from millrace.operators.joins import hot_values
 from millrace.session import shuffle_partitions
 from millrace.sources.fields import DOUBLE, EPOCH_MILLIS, INT, TEXT
-from millrace.sources.files import Journal
 from millrace.sources.tables import read_table
 from millrace.sources.topics import ARCHIVE, Topic
 from millrace.streaming.jobs import consumes

@@ -14,12 +14,12 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.files import BatchFolder
 from millrace.operators.hierarchy import descendants
 from millrace.operators.joins import salted_join
 from millrace.operators.windows import with_running_sums
 from millrace.session import materialize, run_together
 from millrace.sources.fields import INT, TEXT
-from millrace.sources.files import BatchFolder
 from millrace.sources.topics import ARRIVAL_ORDER, Topic
 from millrace.streaming.jobs import consumes
 from millrace.streaming.runner import Result, Streams

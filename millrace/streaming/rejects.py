@@ -5,12 +5,12 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.files import BatchFolder
 from millrace.functions.numbers import first_label
 from millrace.session import run_together
 from millrace.sources.fields import WELL_FORMED
-from millrace.sources.files import BatchFolder
-from millrace.sources.versioned import Run
 from millrace.streaming.runner import Streams
+from millrace.warehouse.snapshots import Run
 from millrace.workspace import Workspace
 
 REASON = "reject_reason"

@@ -11,9 +11,9 @@ from pyspark.sql.types import StructType
 
 from millrace.functions.times import ISO_TIMES
 from millrace.session import default_settings
-from millrace.sources.exports import FORMAT_OPTIONS, read_export
+from millrace.sinks.exports import FORMAT_OPTIONS, read_export
 from millrace.sources.topics import Broker, to_messages
-from millrace.sources.versioned import Run
+from millrace.warehouse.snapshots import Run
 from millrace.workspace import Workspace
 
 # Reads what a streaming job has produced so far.
@@ -22,11 +22,12 @@ Result = Callable[[], DataFrame]
 DEFAULT_INTERVAL = "10 seconds"
 
 # Unless the session chooses otherwise, state is kept off the heap, each batch uploads only its
-# changes, and a stream join uses one store per partition instead of four.
+# changes, a write doesn't look its key up first, and a join has one store per partition, not four.
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.files import BatchFolder
 from millrace.functions.numbers import MONEY, money_sum
 from millrace.operators.merge import add_totals
 from millrace.plans.wallet.ledger import batch_images
-from millrace.sources.files import BatchFolder
 from millrace.sources.tables import read_table
-from millrace.sources.versioned import Run
 from millrace.streaming.runner import Result, Streams
+from millrace.warehouse.snapshots import Run
 from millrace.workspace import Workspace
 
 

@@ -8,10 +8,11 @@ from millrace.operators.dedup import last_per_key
 from millrace.operators.merge import DELETED, unseen_rows
 from millrace.sources.fields import ANY, DOUBLE, INT, TEXT, TIME
 from millrace.sources.topics import ARRIVAL_ORDER, Topic
-from millrace.sources.versioned import Run, VersionedTable
 from millrace.streaming.jobs import consumes
 from millrace.streaming.rejects import store_valid, stored_rejects, with_reject_reason
 from millrace.streaming.runner import Result, Streams
+from millrace.warehouse.snapshots import Run
+from millrace.warehouse.versioned import VersionedTable
 from millrace.workspace import Workspace
 
 INVENTORY = Topic(

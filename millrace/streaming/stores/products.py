@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.files import BatchFolder
 from millrace.session import run_together
 from millrace.sources.avro_records import parse_avro
 from millrace.sources.fields import BIGINT, EPOCH_MILLIS, FLOAT, TEXT
-from millrace.sources.files import BatchFolder
 from millrace.sources.topics import Topic
 from millrace.streaming.jobs import StreamJob, consumes
 from millrace.streaming.runner import Result, Streams

@@ -5,8 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from millrace.files import Files
 from millrace.functions.sql_text import quote_name, quote_text
-from millrace.sources.files import Files
 
 
 class Database:

@@ -6,13 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from millrace.files import BatchFolder
 from millrace.functions.lookups import looked_up
 from millrace.functions.times import moment, utc_now
 from millrace.operators.changes import row_changes
 from millrace.operators.joins import null_safe_join
 from millrace.operators.merge import DELETED
-from millrace.sources.files import BatchFolder
-from millrace.sources.versioned import VERSION, Snapshot, VersionedTable
+from millrace.warehouse.snapshots import Snapshot
+from millrace.warehouse.versioned import VERSION, VersionedTable
 
 
 def changes_made_by(

@@ -6,9 +6,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.files import BatchFolder
 from millrace.operators.merge import DELETED, updated, with_defaults
-from millrace.sources.files import BatchFolder
-from millrace.sources.versioned import Run, VersionedTable
+from millrace.warehouse.snapshots import Run
+from millrace.warehouse.versioned import VersionedTable
 
 
 def insert(

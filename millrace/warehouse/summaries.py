@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from millrace.functions.sql_text import quote_name
 from millrace.operators.merge import add_totals
-from millrace.sources.catalog import Database
-from millrace.sources.versioned import Run, VersionedTable
+from millrace.warehouse.catalog import Database
+from millrace.warehouse.snapshots import Run
+from millrace.warehouse.versioned import VersionedTable
 
 _WRITER = "source version"
 

@@ -9,21 +9,21 @@ table is rewritten only when those batches have grown to a fair share of it.
 """
 
 import uuid
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import asdict, replace
 from datetime import date, datetime
 from operator import attrgetter
-from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from millrace.files import BatchFolder, Files, Journal
 from millrace.functions.lookups import looked_up
 from millrace.functions.sql_text import quote_name
 from millrace.functions.times import utc_now
 from millrace.operators.merge import DELETED, apply_changes, newest_changes
-from millrace.sources.files import BatchFolder, Files, Journal
+from millrace.warehouse.snapshots import Run, Snapshot
 
 MAX_PENDING_BATCHES = 16
 REWRITE_SHARE = 0.25
@@ -37,49 +37,14 @@ _WRITE = "write_id_"
 # Partition folders can't tell empty text from null, so empty text is stored under this name.
 _EMPTY_TEXT = "__EMPTY_TEXT__"
 
-_DAY = "day "
-
-
-class Run(NamedTuple):
-    """Names a write, so that repeating it does nothing. One writer's numbers must increase."""
-
-    writer: str
-    number: int = 0
-
-    @classmethod
-    def of_day(cls, day: date) -> Self:
-        """The load of one day's delivery, whichever other days have been loaded."""
-        return cls(f"{_DAY}{day}")
-
-
-@dataclass(frozen=True)
-class Snapshot:
-    """One journal entry. ``version`` is None until rows are first written."""
-
-    index: int = -1
-    version: int | None = None
-    committed_at: str | None = None
-    operation: str = "create"
-    schema: dict = field(default_factory=lambda: StructType().jsonValue())
-    settled: list[str] = field(default_factory=list)
-    pending: list[str] = field(default_factory=list)
-    written: list[str] = field(default_factory=list)
-    runs: dict[str, int] = field(default_factory=dict)
-
-    def has_run(self, *runs: Run | None) -> bool:
-        """Whether this version already holds a write, which may stand for several runs."""
-        named = [run for run in runs if run is not None]
-        done = {run.writer in self.runs and run.number <= self.runs[run.writer] for run in named}
-        if len(done) > 1:
-            raise ValueError(f"only some of {named} have been written")
-        return done == {True}
-
 
 class VersionedTable:
     """A table under ``root``, written by one job at a time.
 
     ``keys`` identify the rows that a merge replaces. With ``unique`` a key has one row, and null
     is a key like any other. Without it a key may have many rows, and a null key matches nothing.
+
+    Keys and partition columns are stored with the table, so only its first writer has to name them.
     """
 
     def __init__(
@@ -92,12 +57,17 @@ class VersionedTable:
     ):
         self.spark = spark
         self.root = root
-        self.keys = list(keys)
-        self.partition_by = list(partition_by)
-        self.unique = unique
         self._files = Files(spark)
         self._journal = Journal(spark, f"{root}/journal")
 
+        given = {"keys": list(keys), "partition_by": list(partition_by), "unique": unique}
+        definition = self.snapshot().definition or given
+        if (keys or partition_by) and given != definition:
+            raise ValueError(f"the table at {root} is defined by {definition}, not {given}")
+        self.keys = definition["keys"]
+        self.partition_by = definition["partition_by"]
+        self.unique = definition["unique"]
+
     def snapshots(self, after: int | None = None) -> Iterator[Snapshot]:
         """All versions, or those above ``after``, newest first."""
         for index in reversed(range(len(self._journal))):
@@ -125,13 +95,12 @@ class VersionedTable:
         """The number of the writer's latest committed run, if it has one."""
         return self.snapshot().runs.get(writer)
 
-    def missing_days(self, days: Sequence[date], in_order: bool = False) -> list[date]:
+    def missing_days(self, days: Iterable[date], in_order: bool = False) -> list[date]:
         """Those of ``days`` not loaded yet. With ``in_order``, none may precede a loaded one."""
-        last = self.snapshot()
-        missing = sorted(day for day in days if not last.has_run(Run.of_day(day)))
-        newest = max((writer for writer in last.runs if writer.startswith(_DAY)), default="")
-        if in_order and missing and Run.of_day(missing[0]).writer < newest:
-            raise ValueError(f"can't load {missing[0]} into {self.root} after {newest}")
+        loaded = self.snapshot().loaded_days()
+        missing = sorted(set(days) - loaded)
+        if in_order and missing and loaded and missing[0] < max(loaded):
+            raise ValueError(f"can't load {missing[0]} into {self.root} after {max(loaded)}")
         return missing
 
     def history(self) -> DataFrame:
@@ -165,7 +134,7 @@ class VersionedTable:
     def create(self, schema: StructType) -> None:
         """Create the table, empty and without a version, if it is missing."""
         if self._journal.latest() is None:
-            self._journal.append(asdict(Snapshot(0, schema=schema.toNullable().jsonValue())), 0)
+            self._record(Snapshot(schema=schema.toNullable().jsonValue()))
 
     def overwrite(self, rows: DataFrame, *runs: Run | None) -> None:
         """Replace the table's rows and columns."""
@@ -193,7 +162,7 @@ class VersionedTable:
             replaced = {_partition_of(folder) for folder in written}
             kept = [folder for folder in state.settled if _partition_of(folder) not in replaced]
             state = replace(state, settled=kept + written)
-            self._commit(state, "overwrite partitions", written, runs)
+            self._commit(state, "overwrite_partitions", written, runs)
 
     def merge(self, rows: DataFrame, *runs: Run | None) -> None:
         """Replace the stored rows of each key in ``rows``, and insert those of new keys.
@@ -258,13 +227,18 @@ class VersionedTable:
             version = 0 if state.version is None else state.version + 1
         entry = replace(
             state,
-            index=state.index + 1,
             version=version,
             committed_at=(committed_at or utc_now()).isoformat(),
             operation=operation,
             written=written,
             runs=state.runs | dict(filter(None, runs)),
         )
+        return self._record(entry)
+
+    def _record(self, state: Snapshot) -> Snapshot:
+        """Add the entry that follows ``state``. Fails if another writer has got there first."""
+        definition = {"keys": self.keys, "partition_by": self.partition_by, "unique": self.unique}
+        entry = replace(state, index=state.index + 1, definition=definition)
         self._journal.append(asdict(entry), entry.index)
         return entry
 
@@ -294,7 +268,6 @@ class VersionedTable:
         return apply_changes(settled, self._pending(state), self.keys, self.unique)
 
     def _pending(self, state: Snapshot) -> DataFrame:
-        self._require_keys()
         changes = self._scan(state, state.pending)
         if _count_writes(state.pending) > 1:
             changes = newest_changes(changes, self.keys, _WRITE, self.unique)

@@ -7,11 +7,11 @@ from typing import Self
 
 from pyspark.sql import SparkSession
 
+from millrace.files import Files
 from millrace.session import shared_folder
-from millrace.sources.catalog import Database
-from millrace.sources.files import Files
 from millrace.sources.landing import LandingFolder
-from millrace.sources.versioned import VersionedTable
+from millrace.warehouse.catalog import Database
+from millrace.warehouse.versioned import VersionedTable
 
 
 class Workspace:
@@ -47,6 +47,12 @@ class Workspace:
         """The folder into which the files of a feed are dropped."""
         return LandingFolder(self.spark, self.path("landing", feed_name))
 
-    def table(self, name: str, keys: Sequence[str] = (), **layout) -> VersionedTable:
+    def table(
+        self,
+        name: str,
+        keys: Sequence[str] = (),
+        partition_by: Sequence[str] = (),
+        unique: bool = True,
+    ) -> VersionedTable:
         """The versioned table of that name, which need not exist yet."""
-        return VersionedTable(self.spark, self.path("tables", name), keys, **layout)
+        return VersionedTable(self.spark, self.path("tables", name), keys, partition_by, unique)

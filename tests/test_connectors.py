@@ -11,7 +11,7 @@ import duckdb
 import pytest
 from pyspark.sql.datasource import DataSource, SimpleDataSourceStreamReader
 
-from millrace.sources.stores import ConnectorStore, SqlWarehouse
+from millrace.sinks.stores import ConnectorStore, SqlWarehouse
 from millrace.sources.topics import Broker, Subscription
 from millrace.streaming.log import broker_topic_connect
 from tests.support import frame, rows

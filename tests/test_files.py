@@ -7,10 +7,10 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from millrace.sources import exports
-from millrace.sources.buckets import bucketed_left_join, store_bucketed
+from millrace.sinks import exports
+from millrace.sinks.manifests import listed_files, reload, unload
 from millrace.sources.incremental import BEGINNING, HighWaterMark
-from millrace.sources.manifests import listed_files, reload, unload
+from millrace.warehouse.buckets import bucketed_left_join, store_bucketed
 from tests.support import Interrupted, frame, interrupt, local, physical_plan, rows
 
 

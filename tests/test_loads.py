@@ -3,25 +3,17 @@
 import json
 from datetime import datetime
 from decimal import Decimal
+from functools import partial
 
 import pytest
 
-from millrace.plans import flights, health, ingest, rentals, sales, staff, travel, wallet
+from millrace.plans import adhoc, flights, health, ingest, rentals, sales, staff, travel, wallet
 from millrace.plans.ingest.orders import DAILY_ORDERS
 from millrace.plans.ingest.parcels import TRACKING
-from millrace.plans.sales.tables import maintain_country_partitions, maintain_order_table
+from millrace.plans.sales.loads import load_orders
 from millrace.plans.travel.gate import DeliveryRefused
-from millrace.sources.versioned import VersionedTable
-from tests.support import (
-    Interrupted,
-    data_folder,
-    day,
-    frame,
-    interrupt,
-    landed_lines,
-    local,
-    rows,
-)
+from millrace.warehouse.versioned import VersionedTable
+from tests.support import Interrupted, data_folder, day, frame, interrupt, landed_lines, local, rows
 
 
 def drop_file(workspace, feed, name, *lines):
@@ -121,7 +113,7 @@ def test_a_rental_points_to_the_customer_version_of_its_day(spark, workspace):
     for number in (2, 2, 6):
         rentals.rental_fact_load(spark, data, workspace, run_date=day(number))
     deliveries = spark.read.parquet(f"{data}/landing_records.parquet")
-    customers = workspace.table("rental_customers", ["customer_key"]).read()
+    customers = workspace.table("rental_customers").read()
     facts = workspace.table("rental_fact").read().join(deliveries, "record_id")
     joined = facts.join(customers, "customer_key").collect()
     assert {row.file_date for row in joined} == {day(2), day(6)}
@@ -148,31 +140,30 @@ def test_a_date_that_loses_its_transactions_keeps_its_last_totals(spark, inputs,
     assert rows(daily) == totals
 
 
-def test_merged_orders_may_change_their_partition(spark, workspace):
+def test_each_load_of_the_order_table_is_a_version_of_its_own(spark, inputs, workspace):
     def orders(*values):
         return frame(spark, "o_orderkey int, o_orderpriority string, o_orderstatus string", values)
 
-    table = maintain_order_table(
-        workspace,
-        initial=orders((1, "high", "O"), (2, None, "O")),
-        appended=orders((3, "low", "O")),
-        restated=orders((4, "high", "O")),
-        corrections=orders((2, None, "F"), (5, "low", "F")),
-    )
+    priorities = {1: "high", 2: None, 3: "low", 4: "high"}
+    data = inputs(orders=orders(*((key, priority, "O") for key, priority in priorities.items())))
+    loads = {"overwrite": "<= 2", "append": "= 3", "overwrite_partitions": "= 4"}
+    for mode, keys in loads.items():
+        sales.order_table_load(spark, data, workspace, mode=mode, condition=f"o_orderkey {keys}")
+    load_orders(workspace, orders((2, None, "F"), (5, "low", "F")), "merge")
+
+    history = adhoc.table_history(workspace, table="orders")
+    assert rows(history, "version", "operation") == list(enumerate([*loads, "merge"]))
+    second = adhoc.table_rows(workspace, table="orders", version=1)
+    assert rows(second, "o_orderkey") == [(1,), (2,), (3,)]
     final = [(2, None, "F"), (3, "low", "O"), (4, "high", "O"), (5, "low", "F")]
-    assert rows(table.read()) == final
-    assert [table.read(version).count() for version in range(3)] == [2, 3, 3]
+    assert rows(adhoc.table_rows(workspace, table="orders")) == final
 
 
 def test_replacing_a_country_removes_its_other_years(spark, workspace):
-    def orders(*values):
-        return frame(spark, "o_totalprice double, country string, order_year int", values)
-
-    initial = orders((1.0, "A", 1), (2.0, "A", 2), (3.0, "B", 1), (4.0, "B", 2))
-    sizes = maintain_country_partitions(
-        workspace, initial, "A", orders((5.0, "A", 2)), restated=orders((None, "B", 2))
-    )
-    assert rows(sizes) == [("A", 2, 1, 5.0), ("B", 1, 1, 3.0), ("B", 2, 1, None)]
+    load = partial(sales.country_partitions_load, spark, data_folder("sf0.001"), workspace)
+    before = rows(load(condition="country IN ('NATION_1', 'NATION_2')"))
+    after = rows(load(country="NATION_1", condition="order_year = 1996"))
+    assert after == [row for row in before if row[0] == "NATION_2" or row[1] == 1996] != before
 
 
 def test_the_revenue_lookup_can_be_called_from_sql(spark):

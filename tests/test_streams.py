@@ -7,8 +7,8 @@ from datetime import timedelta
 
 import pytest
 
+from millrace.files import Journal
 from millrace.functions.times import EPOCH
-from millrace.sources.files import Journal
 from millrace.streaming.log import broker_topic_connect
 from millrace.streaming.members.records import member_age_filter, member_cleaning
 from millrace.streaming.orders import purchase_event_routing

@@ -6,14 +6,14 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from millrace.files import BatchFolder, Journal
 from millrace.operators.merge import DELETED
-from millrace.sources import versioned
-from millrace.sources.change_feed import ChangeFeed
-from millrace.sources.files import BatchFolder, Journal
-from millrace.sources.statements import alter, copy_into, delete, insert, update
-from millrace.sources.summaries import StoredSums
-from millrace.sources.versioned import Run
 from millrace.streaming.runner import Streams
+from millrace.warehouse import versioned
+from millrace.warehouse.change_feed import ChangeFeed
+from millrace.warehouse.snapshots import Run
+from millrace.warehouse.statements import alter, copy_into, delete, insert, update
+from millrace.warehouse.summaries import StoredSums
 from tests.support import day, frame, rows
 
 
@@ -46,6 +46,16 @@ def test_every_version_stays_readable_by_number_and_by_time(table, pairs):
     assert rows(table.read(as_of=datetime(2000, 1, 1))) == []
 
 
+def test_a_table_remembers_its_keys(workspace, table, pairs):
+    table.merge(pairs(("a", 1)))
+    workspace.table("stock").merge(pairs(("a", 2)))
+    assert rows(workspace.table("stock").read()) == [("a", 2)]
+    with pytest.raises(ValueError):
+        workspace.table("stock", ["value"])
+    with pytest.raises(ValueError):
+        workspace.table("keyless").merge(pairs())
+
+
 def test_a_missing_table_can_not_be_read(table):
     with pytest.raises(FileNotFoundError):
         table.read()
