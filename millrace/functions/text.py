@@ -42,12 +42,15 @@ def text_to_map(text: Column, entry_separator: str, key_separator: str) -> Colum
     An entry without a separator has a null value. A repeated key keeps its first value, where
     ``str_to_map`` would fail the job.
     """
-    entries = F.transform(
-        split_on(text, entry_separator), lambda entry: split_on(entry, key_separator, 2)
-    )
 
-    def add_if_new(known: Column, entry: Column) -> Column:
-        grown = F.map_concat(known, F.create_map(entry[0], F.get(entry, 1)))
-        return F.when(F.map_contains_key(known, entry[0]), known).otherwise(grown)
+    def placed(entry: Column, position: Column) -> Column:
+        parts = split_on(entry, key_separator, 2)
+        return F.struct(parts[0].alias("key"), position.alias("at"), F.get(parts, 1).alias("value"))
 
-    return F.aggregate(entries, F.create_map().cast("map<string,string>"), add_if_new)
+    def first_of_each_key(entries: Column) -> Column:
+        firsts = F.filter(entries, lambda this, i: ~this.key.eqNullSafe(F.get(entries, i - 1).key))
+        return F.map_from_arrays(firsts.key, firsts.value)
+
+    # Passed as the element of an array, the entries are sorted once and not once for each use.
+    in_order = F.sort_array(F.transform(split_on(text, entry_separator), placed))
+    return F.transform(F.array(in_order), first_of_each_key)[0]

@@ -17,6 +17,7 @@ CHUNK = "_chunk"
 IS_CUT = "_is_cut"
 
 CHUNKS_PER_PARTITION = 4
+MAX_CHUNKS = 16_000
 SAMPLES_PER_CHUNK = 20
 
 Order = Sequence[Column | str]
@@ -59,8 +60,8 @@ def cut_large_groups(rows: DataFrame, groups: Sequence[str], order: Order) -> Da
 
 def _sample_boundaries(keys: DataFrame) -> list[Row]:
     """Each large ``group`` in order, with its number of ``cuts`` and their keys as JSON."""
-    wanted = SAMPLES_PER_CHUNK * CHUNKS_PER_PARTITION * shuffle_partitions(keys.sparkSession)
-    sample = keys.sample(min(1.0, wanted / max(1, keys.count())), seed=0)
+    chunks = min(MAX_CHUNKS, CHUNKS_PER_PARTITION * shuffle_partitions(keys.sparkSession))
+    sample = keys.sample(min(1.0, SAMPLES_PER_CHUNK * chunks / max(1, keys.count())), seed=0)
     in_order = F.sort_array(F.collect_list("key"))
     spaced = F.filter(in_order, lambda _, index: (index + 1) % SAMPLES_PER_CHUNK == 0)
     per_group = sample.groupBy(F.col("key.k0").alias("group")).agg(

@@ -9,31 +9,10 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.session import shuffle_partitions
-
-SAMPLED_SHARE = 0.01
-MAX_HOT_VALUES = 1000
-
-
-def hot_values(rows: DataFrame, value: Column) -> list:
-    """The non-null values that would each fill half a shuffle partition, judged from a sample.
-
-    The list only steers where rows go, never which rows there are, and its length is bounded.
-    """
-    sample = rows.sample(SAMPLED_SHARE, seed=0).select(value.alias("value"))
-    counts = sample.rollup("value").agg(F.count("*").alias("rows"))
-    commonest = counts.orderBy(F.desc("rows")).take(MAX_HOT_VALUES + 1)
-    sampled = commonest[0].rows if commonest else 0
-    limit = max(1, sampled / (2 * shuffle_partitions(rows.sparkSession)))
-    return [found.value for found in commonest if found.value is not None and found.rows > limit]
-
-
-def salt(rows: DataFrame, ways: int) -> Column:
-    """A number below ``ways`` that scatters rows, even equal ones, and is the same on a retry."""
-    return F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), F.lit(ways))
+from millrace.operators.skew import HotKeys
 
 
 def salted_join(
@@ -46,21 +25,18 @@ def salted_join(
     """Join skewed ``rows`` to a ``lookup`` with few rows per key (inner, left, semi or anti).
 
     One extra pass over the key columns finds the hot keys; ``keys_from`` may offer a cheaper source
-    of the same keys. Their rows are scattered over all partitions, and only their lookup rows are
+    of the same keys. Their rows are scattered over many tasks, and only their lookup rows are
     copied to each. Without hot keys this is a plain join.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the copied lookup rows")
-    fingerprint = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
-    hot = hot_values(rows if keys_from is None else keys_from, fingerprint)
-    if not hot:
+    if any(rows.schema[key].dataType != lookup.schema[key].dataType for key in keys):
+        raise TypeError(f"both sides need the same types for {', '.join(keys)}")
+    hot = HotKeys.sampled(rows if keys_from is None else keys_from, keys)
+    if not hot.pieces:
         return rows.join(lookup, list(keys), how)
-
-    ways, is_hot = 2 * shuffle_partitions(rows.sparkSession), fingerprint.isin(hot)
-    scattered = rows.withColumn("_salt", F.when(is_hot, salt(rows, ways)).otherwise(0))
-    last_salt = F.when(is_hot, ways - 1).otherwise(0).cast("bigint")
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-    return scattered.join(copied, [*keys, "_salt"], how).drop("_salt")
+    scattered, copied = hot.scatter(rows, "_piece"), hot.replicate(lookup, "_piece")
+    return scattered.join(copied, [*keys, "_piece"], how).drop("_piece")
 
 
 def null_safe_join(

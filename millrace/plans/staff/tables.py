@@ -132,7 +132,7 @@ def delimited_collections_load(
         split_on(skills, ":").alias("skills"),
         text_to_map(details, "|", ":").alias("details"),
     )
-    keys = F.sort_array(F.map_keys("details"))
+    entries = F.sort_array(F.map_entries("details"))
     return workspace.database.replace("staff_skills", typed).select(
         "record_id",
         "id",
@@ -142,6 +142,6 @@ def delimited_collections_load(
         F.array_contains("skills", "HADOOP").alias("knows_hadoop"),
         F.sort_array("skills").alias("sorted_skills"),
         F.col("details")["gender"].alias("gender"),
-        keys.alias("detail_keys"),
-        F.transform(keys, lambda key: F.col("details")[key]).alias("detail_values"),
+        entries["key"].alias("detail_keys"),
+        entries["value"].alias("detail_values"),
     )

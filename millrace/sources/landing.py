@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from millrace.files import Files, Journal
 from millrace.sources.feeds import Feed
 from millrace.sources.fields import WELL_FORMED
+from millrace.sources.tables import bytes_per_batch
 from millrace.warehouse.snapshots import Run
 
 Load = Callable[[list[str], Run], object]
@@ -59,8 +60,8 @@ class LandingFolder:
 
     def stream(self, feed: Feed) -> DataFrame:
         """Each line of each file that reaches the inbox, once, parsed and with its origin."""
-        text = self.spark.readStream.option("recursiveFileLookup", True).text(self.inbox)
-        return feed.parse(_lines(text, feed))
+        reader = self.spark.readStream.option("maxBytesPerTrigger", bytes_per_batch(self.spark))
+        return feed.parse(_lines(reader.text(self.inbox, recursiveFileLookup=True), feed))
 
 
 def read_files(spark: SparkSession, paths: Sequence[str], feed: Feed) -> DataFrame:

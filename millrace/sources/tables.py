@@ -5,7 +5,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.files import Files
-from millrace.session import run_together
+from millrace.session import run_together, shuffle_partitions
+
+BATCH_BYTES_PER_PARTITION = 512 << 20
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -29,9 +31,7 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return run_together(spark, *(partial(read_table, spark, data_dir, name) for name in names))
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = 64 << 30
-) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table's files as a stream, read in place and in no particular order."""
     path = table_path(data_dir, name)
     if not Files(spark).is_folder(path):
@@ -39,11 +39,16 @@ def stream_table(
         path = table_path(data_dir, f"{{{name}}}")
     return (
         spark.readStream.schema(read_table(spark, data_dir, name).schema)
-        .option("maxBytesPerTrigger", bytes_per_batch)
+        .option("maxBytesPerTrigger", bytes_per_batch(spark))
         .parquet(path)
     )
 
 
+def bytes_per_batch(spark: SparkSession) -> int:
+    """How much a file stream takes at once: enough to fill the cluster, but not a whole backlog."""
+    return BATCH_BYTES_PER_PARTITION * shuffle_partitions(spark)
+
+
 def deliveries(rows: DataFrame, column: str, only=None) -> list:
     """The dates or batch numbers for which a job has to run, in order; just ``only`` if given."""
     if only is not None:

@@ -1,6 +1,5 @@
 """Joining food orders with their payments by event time."""
 
-import math
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,8 +7,7 @@ from pyspark.sql import functions as F
 
 from millrace.files import Journal
 from millrace.functions.times import to_instant
-from millrace.operators.joins import hot_values
-from millrace.session import shuffle_partitions
+from millrace.operators.skew import HotKeys
 from millrace.sources.fields import DOUBLE, EPOCH_MILLIS, INT, TEXT
 from millrace.sources.tables import read_table
 from millrace.sources.topics import ARCHIVE, Topic
@@ -71,29 +69,19 @@ def _broker_clock(messages: DataFrame) -> DataFrame:
     return watched.where(F.col("payment_at") > F.col("payment_at") + MAX_GAP)
 
 
-def busy_order_grid(workspace: Workspace, history: DataFrame | None = None) -> dict:
-    """The ``ids`` whose messages are spread over a square of cells, and that square's ``side``.
+def busy_order_ids(workspace: Workspace, topic: Topic, history: DataFrame | None = None) -> HotKeys:
+    """The order ids that are hot in a topic, if there are earlier messages to go by.
 
-    They are the hot ids among earlier messages, if there are any to go by. The choice is stored on
-    first use, because the join's state depends on it.
+    The choice is stored on first use, because the join's state depends on it.
     """
-    choices = Journal(workspace.spark, workspace.path("state", "busy_food_orders"))
+    choices = Journal(workspace.spark, workspace.path("state", f"busy_{topic.name}"))
     if choices.latest() is None:
-        ids = []
+        pieces = {}
         if history is not None:
-            own = history.where(F.col("topic").isin(FOOD_ORDERS.name, FOOD_PAYMENTS.name))
-            ids = hot_values(own, F.get_json_object("payload", "$.order_id"))
-        choices.append({"ids": ids, "side": 2 * math.isqrt(shuffle_partitions(workspace.spark))})
-    return choices.latest()
-
-
-def _in_cells(rows: DataFrame, side: str, grid: dict) -> DataFrame:
-    """Put a busy order in one row of cells and its payment in one column, so they meet once."""
-    own = F.pmod(F.xxhash64(f"{side}_message_id"), F.lit(grid["side"]))
-    start, step = (own * grid["side"], 1) if side == "order" else (own, grid["side"])
-    line = F.sequence(start, start + step * (grid["side"] - 1), F.lit(step))
-    cells = F.when(F.col("order_id").isin(grid["ids"]), line).otherwise(F.array(F.lit(0)))
-    return rows.withColumn("cell", F.explode(cells))
+            order_id = F.get_json_object("payload", "$.order_id").alias("order_id")
+            pieces = HotKeys.sampled(topic.messages(history).select(order_id), ["order_id"]).pieces
+        choices.append({"pieces": list(pieces.items())})
+    return HotKeys(["order_id"], dict(choices.latest()["pieces"]))
 
 
 @consumes(FOOD_ORDERS, FOOD_PAYMENTS, in_order=True)
@@ -102,14 +90,19 @@ def food_payment_matching(messages: DataFrame, streams: Streams) -> Result:
     orders = _punctual(FOOD_ORDERS.records(messages), "order")
     payments = _punctual(FOOD_PAYMENTS.records(messages), "payment")
     payments = payments.unionByName(_broker_clock(messages), allowMissingColumns=True)
-    grid = busy_order_grid(streams.workspace)
+
+    # Whichever side an id is hot on is scattered, and the other side is copied to meet it.
+    hot = busy_order_ids(streams.workspace, FOOD_ORDERS)
+    orders, payments = hot.scatter(orders, "row"), hot.replicate(payments, "row")
+    hot = busy_order_ids(streams.workspace, FOOD_PAYMENTS)
+    orders, payments = hot.replicate(orders, "column"), hot.scatter(payments, "column")
+
     # Added to an instant, a timedelta counts calendar days of the session's zone; seconds don't.
     ordered_at, gap = F.col("order_at"), F.make_interval(secs=F.lit(MAX_GAP.total_seconds()))
     pairs = (
-        _in_cells(orders, "order", grid)
-        .join(_in_cells(payments, "payment", grid), ["order_id", "cell"])
+        orders.join(payments, ["order_id", "row", "column"])
         .where(F.col("payment_at").between(ordered_at - gap, ordered_at + gap))
-        .drop("cell", "order_at", "payment_at")
+        .drop("row", "column", "order_at", "payment_at")
     )
     return streams.publish("paid_food_orders", pairs, "order_id")
 
@@ -123,7 +116,9 @@ def food_order_payment_join(
     the others in time. Repeated messages multiply the pairs. Returns the published pairs.
     """
     workspace = workspace or Workspace.fresh(spark)
-    busy_order_grid(workspace, read_table(spark, data_dir, ARCHIVE))
+    archive = read_table(spark, data_dir, ARCHIVE)
+    for topic in food_payment_matching.topics:
+        busy_order_ids(workspace, topic, history=archive)
     return food_payment_matching.backfill(spark, data_dir, workspace).select(
         "order_message_id",
         "payment_message_id",

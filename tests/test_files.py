@@ -7,6 +7,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from millrace.operators.skew import HotKeys
 from millrace.sinks import exports
 from millrace.sinks.manifests import listed_files, reload, unload
 from millrace.sources.incremental import BEGINNING, HighWaterMark
@@ -110,10 +111,12 @@ def test_an_interrupted_load_is_finished_before_newer_files_are_taken(workspace)
 def test_bucketed_tables_join_without_a_shuffle(spark, workspace):
     database = workspace.database
     key = "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS buyer"
-    orders, buyers = spark.range(300).selectExpr("id AS n", key), spark.range(200)
-    stored_orders = store_bucketed(database, "orders", orders, "buyer", 4, hot=[7])
+    orders, buyers = spark.range(9000).selectExpr("id AS n", key), spark.range(200)
+    hot = HotKeys.sampled(orders, ["buyer"])
+    assert len(hot.pieces) == 2
+    stored_orders = store_bucketed(database, "orders", orders, "buyer", 4, hot)
     stored_buyers = store_bucketed(database, "buyers", buyers, "id", 4)
-    joined = bucketed_left_join(stored_orders.hint("merge"), "buyer", stored_buyers, "id", hot=[7])
+    joined = bucketed_left_join(stored_orders.hint("merge"), "buyer", stored_buyers, "id", hot)
     plan = physical_plan(joined)
     assert "SortMergeJoin" in plan and "hashpartitioning" not in plan
     assert rows(joined) == rows(orders.join(buyers, F.col("buyer") == F.col("id"), "left"))

@@ -70,9 +70,10 @@ def test_canonical_uuid_takes_only_32_hex_digits(spark):
 
 
 def test_text_to_map_keeps_the_first_value_of_a_key(spark):
-    texts = ["a:1|b|a:2|c:3:4", "|", None]
+    many = dict.fromkeys(map(str, range(50_000)))
+    texts = ["c:3:4|a:2|b|a:1", "|", None, "|".join(many)]
     maps = applied(spark, text_to_map(F.col("x"), "|", ":"), "string", texts)
-    assert maps == [{"a": "1", "b": None, "c": "3:4"}, {"": None}, None]
+    assert maps == [{"a": "2", "b": None, "c": "3:4"}, {"": None}, None, many]
 
 
 def test_times_convert_without_the_session_zone(spark):

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from millrace.operators.dedup import first_per_key, last_per_key
 from millrace.operators.hierarchy import descendants
-from millrace.operators.joins import as_of_join, hot_values, memberships, salted_join
+from millrace.operators.joins import as_of_join, memberships, salted_join
 from millrace.operators.quality import Check, ForeignKey, Unique, count_violations, offending_rows
 from millrace.operators.ranking import top_dense_ranks, top_per_group
+from millrace.operators.skew import PIECE_SIZE, HotKeys
 from millrace.operators.subqueries import compare_all, compare_any, not_in
 from tests.support import day, frame, physical_plan, rows
 
@@ -32,16 +33,24 @@ def skewed_keys(spark):
     return spark.range(0, 40_000, numPartitions=32).selectExpr(f"{key} AS key")
 
 
-def test_hot_values_are_found_and_no_others(spark):
-    assert hot_values(skewed_keys(spark), F.col("key")) == [0]
-    assert hot_values(spark.range(40_000), F.col("id")) == []
-    assert hot_values(spark.range(0), F.col("id")) == []
+def test_hot_keys_are_found_and_no_others(spark):
+    keys = skewed_keys(spark)
+    assert rows(keys.where(HotKeys.sampled(keys, ["key"]).is_hot()).distinct()) == [(0,)]
+    assert HotKeys.sampled(spark.range(40_000), ["id"]).pieces == {}
+    assert HotKeys.sampled(spark.range(0), ["id"]).pieces == {}
+
+
+def test_many_hot_keys_share_a_bounded_number_of_pieces(spark):
+    cluster = spark.newSession()
+    cluster.conf.set("spark.sql.shuffle.partitions", "500")
+    pieces = HotKeys.sampled(cluster.range(10**6).selectExpr("id % 100 AS key"), ["key"]).pieces
+    assert len(pieces) == 100 and sum(pieces.values()) <= 500 / PIECE_SIZE + 100
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(unassisted, how):
     facts = skewed_keys(unassisted)
-    lookup = frame(unassisted, "key int, name string", [(0, "a"), (0, "b"), (5, "c"), (None, "d")])
+    lookup = frame(unassisted, "key bigint, name string", zip([0, 0, 5, None], "abcd"))
     assert rows(salted_join(facts, lookup, ["key"], how)) == rows(facts.join(lookup, "key", how))
 
 
@@ -52,9 +61,11 @@ def test_a_salted_join_spreads_equal_rows_over_the_tasks(unassisted):
     assert len(shares) > 2 and max(shares) < 0.6
 
 
-def test_a_salted_join_refuses_to_repeat_lookup_rows(spark):
+def test_a_salted_join_refuses_what_it_would_get_wrong(spark):
     with pytest.raises(ValueError):
         salted_join(spark.range(1), spark.range(1), ["id"], "full")
+    with pytest.raises(TypeError):
+        salted_join(spark.range(1), spark.sql("SELECT 0 AS id"), ["id"])
 
 
 def test_as_of_join_equals_brute_force(spark):

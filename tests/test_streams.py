@@ -7,13 +7,13 @@ from datetime import timedelta
 
 import pytest
 
-from millrace.files import Journal
 from millrace.functions.times import EPOCH
+from millrace.operators import skew
 from millrace.streaming.log import broker_topic_connect
 from millrace.streaming.members.records import member_age_filter, member_cleaning
 from millrace.streaming.orders import purchase_event_routing
 from millrace.streaming.orders.events import Route, item_counts, large_orders
-from millrace.streaming.orders.food import food_payment_matching
+from millrace.streaming.orders.food import busy_order_ids, food_payment_matching
 from millrace.streaming.orders.matching import (
     order_events,
     order_payment_matching,
@@ -88,8 +88,10 @@ def test_only_orders_that_still_wait_are_remembered(spark, workspace):
     assert rows(remembered, "order_id") == [("waiting",)]
 
 
-@pytest.mark.parametrize("busy_ids", [[], ["hot"]])
-def test_food_orders_meet_each_payment_within_a_day_and_are_then_forgotten(workspace, busy_ids):
+@pytest.mark.parametrize("knows_history", [False, True])
+def test_food_orders_meet_each_payment_within_a_day_and_are_then_forgotten(
+    spark, workspace, monkeypatch, knows_history
+):
     chance, events = random.Random(13), []
     for _ in range(160):
         minute, delay = DAY // 2 * chance.randrange(20), chance.choice([0, 5, DAY, DAY + 1])
@@ -113,9 +115,12 @@ def test_food_orders_meet_each_payment_within_a_day_and_are_then_forgotten(works
         for payment, paid_at, paid_id in punctual("payment")
         if order_id == paid_id and abs(ordered_at - paid_at) <= DAY
     ]
-    grid = Journal(workspace.spark, workspace.path("state", "busy_food_orders"))
-    grid.append({"ids": busy_ids, "side": 3})
-    pairs = replay(food_payment_matching, workspace, [message(*event) for event in events], 3)
+    messages = [message(*event) for event in events]
+    if knows_history:
+        monkeypatch.setattr(skew, "SAMPLED_SHARE", 1.0)
+        for topic in food_payment_matching.topics:
+            assert busy_order_ids(workspace, topic, message_log(spark, *messages)).pieces
+    pairs = replay(food_payment_matching, workspace, messages, slices=3)
     assert rows(pairs, "order_message_id", "payment_message_id") == expected
     remembered = state(workspace, "paid_food_orders", joinSide="left")
     assert rows(remembered, "value.order_time")[0][0] >= START + timedelta(days=7)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from millrace.operators.chunks import CHUNK, cut_large_groups, greatest_first
+from millrace.operators.chunks import CHUNK, MAX_CHUNKS, cut_large_groups, greatest_first
 from millrace.operators.timelines import FIGURES, NEIGHBOURS, with_timeline_figures
 from millrace.operators.windows import with_position, with_range_sum, with_ranks, with_running_sums
 from tests.support import START, frame, physical_plan, rows
@@ -35,6 +35,14 @@ def test_no_chunk_is_large(scores):
     assert pieces.count().agg(F.max("count")).first()[0] < ROWS / 8
 
 
+def test_the_number_of_chunks_is_bounded_on_any_cluster(spark):
+    cluster = spark.newSession()
+    cluster.conf.set("spark.sql.shuffle.partitions", "50000")
+    chunked = cut_large_groups(cluster.range(10**6), [], ["id"]).select(CHUNK).toArrow()
+    chunks = chunked[CHUNK].to_pylist()
+    assert chunks == sorted(chunks) and chunks[-1] == pytest.approx(MAX_CHUNKS, rel=0.05)
+
+
 def test_small_groups_take_one_plain_window(spark):
     pairs = spark.range(ROWS).withColumn("pair", F.floor(F.col("id") / 2))
     assert "Join" not in physical_plan(with_position(pairs, ["id"], groups=["pair"]))
