@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millrace import plans, streaming
 from millrace.session import build_session
-from millrace.sinks.exports import FORMAT_OPTIONS
+from millrace.sinks.exports import FORMAT_OPTIONS, write_options
 from millrace.sinks.stores import ConnectorStore, Store
 from millrace.workspace import Workspace
 
@@ -56,7 +56,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         result = _run(job, build_session(f"millrace {job.__name__}"), options)
         if output:
-            result.write.save(output, file_format, "errorifexists", **FORMAT_OPTIONS[file_format])
+            result.write.save(output, file_format, "errorifexists", **write_options(file_format))
         else:
             result.show()
     except Exception:

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 EPOCH = datetime(1970, 1, 1)
 
-# Options for Spark's JSON reader and writer, which otherwise keep only milliseconds.
+# An option for Spark's JSON and CSV writers, which otherwise keep only milliseconds. Its readers
+# keep all digits, and are faster without a pattern.
 ISO_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 

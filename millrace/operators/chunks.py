@@ -52,7 +52,7 @@ def cut_large_groups(rows: DataFrame, groups: Sequence[str], order: Order) -> Da
         return None
 
     listed = f"[{','.join(found.boundaries for found in large)}]"
-    per_group = F.from_json(F.lit(listed), ArrayType(ArrayType(keys.schema[0].dataType)), ISO_TIMES)
+    per_group = F.from_json(F.lit(listed), ArrayType(ArrayType(keys.schema[0].dataType)))
     is_cut = group.isin([found.group for found in large])
     keyed = rows.withColumns({IS_CUT: is_cut, "_key": F.when(is_cut, key)})
     return _with_chunk(keyed, F.flatten(per_group), sum(found.cuts for found in large)).drop("_key")

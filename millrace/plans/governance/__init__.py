@@ -1,4 +1,4 @@
-"""Checks and conversions that span the other areas."""
+"""Constraint checks and schema inference, which span the other areas."""
 
 from millrace.plans.governance.constraints import constraint_offending_rows, constraint_violations
 from millrace.plans.governance.inference import csv_schema_inference

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millrace.files import BatchFolder
-from millrace.functions.times import ISO_TIMES
 from millrace.sources.incremental import HighWaterMark
 from millrace.sources.tables import read_table
 from millrace.sources.topics import to_messages
@@ -32,7 +31,7 @@ def incremental_extract(
     HighWaterMark(spark, mark_path, "transaction_timestamp", "batch_no").extract(writes, publish)
 
     payload = StructType(list(writes.schema)).add("mark_before", "timestamp_ntz")
-    sent = F.from_json("value", payload, ISO_TIMES)
+    sent = F.from_json("value", payload)
     messages = outbox.read("value string, run_no int").select("run_no", sent.alias("sent"))
     return messages.select(
         "sent.write_id",

@@ -16,6 +16,8 @@ SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join even when that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join without sorting where every partition of one side has turned out to be small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 
 _SETTINGS_LOCK = threading.Lock()

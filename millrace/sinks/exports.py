@@ -23,14 +23,18 @@ _CSV = {
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    **ISO_TIMES,
 }
-FORMAT_OPTIONS = {"csv": _CSV, "json": ISO_TIMES, "orc": {}, "parquet": {}}
+FORMAT_OPTIONS = {"csv": _CSV, "json": {}, "orc": {}, "parquet": {}}
 
 # The characters that Spark escapes in the name of a partition folder.
 _ESCAPED_IN_PATHS = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 
 
+def write_options(file_format: str) -> dict[str, str]:
+    """The options with which a format is written so that ``read_export`` gets every value back."""
+    return {**FORMAT_OPTIONS[file_format], **ISO_TIMES}
+
+
 def export(
     rows: DataFrame,
     path: str,
@@ -46,7 +50,7 @@ def export(
     """
     if partition_by and rebalance:
         rows = rows.hint("rebalance", *partition_by)
-    settings = {"partitionOverwriteMode": "static", **FORMAT_OPTIONS[file_format], **options}
+    settings = {"partitionOverwriteMode": "static", **write_options(file_format), **options}
     rows.write.save(path, file_format, "overwrite", list(partition_by), **settings)
 
 

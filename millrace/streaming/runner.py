@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from millrace.functions.times import ISO_TIMES
 from millrace.session import default_settings
-from millrace.sinks.exports import FORMAT_OPTIONS, read_export
+from millrace.sinks.exports import read_export, write_options
 from millrace.sources.topics import Broker, to_messages
 from millrace.warehouse.snapshots import Run
 from millrace.workspace import Workspace
@@ -68,7 +67,7 @@ class Streams:
         """Append a stream to the output folder ``name``, exactly once."""
         path = self.workspace.output(name)
         writer = rows.writeStream.format(file_format)
-        self._start(name, writer.options(path=path, **FORMAT_OPTIONS[file_format]))
+        self._start(name, writer.options(path=path, **write_options(file_format)))
         return partial(read_export, self.workspace.spark, path, rows.schema, file_format)
 
     def follow(self, name: str, schema: StructType) -> DataFrame:
@@ -83,7 +82,7 @@ class Streams:
             sent = partial(self.broker.retained, self.workspace.spark, topic)
         else:
             sent = self.append(topic, messages)
-        row = F.from_json(F.col("value").cast("string"), rows.schema, ISO_TIMES).alias("row")
+        row = F.from_json(F.col("value").cast("string"), rows.schema).alias("row")
         return lambda: sent().select(row).select("row.*")
 
     def for_each_batch(

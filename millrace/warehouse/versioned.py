@@ -14,6 +14,7 @@ from dataclasses import asdict, replace
 from datetime import date, datetime
 from operator import attrgetter
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -105,12 +106,14 @@ class VersionedTable:
 
     def history(self) -> DataFrame:
         """One row per version, with its commit time and operation."""
-        rows = [
-            (entry.version, datetime.fromisoformat(entry.committed_at), entry.operation)
-            for entry in self.snapshots()
-        ]
-        schema = "version int, committed_at timestamp_ntz, operation string"
-        return self.spark.createDataFrame(rows, schema)
+        entries = list(self.snapshots())
+        columns = {
+            "version": [entry.version for entry in entries],
+            "committed_at": [datetime.fromisoformat(entry.committed_at) for entry in entries],
+            "operation": [entry.operation for entry in entries],
+        }
+        schema = StructType.fromDDL("version int, committed_at timestamp_ntz, operation string")
+        return self.spark.createDataFrame(pa.table(columns), schema)
 
     def read(self, version: int | None = None, as_of: datetime | None = None) -> DataFrame:
         """The rows of ``snapshot(version, as_of)``; none if the table had no version by then."""
