@@ -39,7 +39,11 @@ def all_jobs() -> dict[str, Job]:
 
 def build_parser() -> argparse.ArgumentParser:
     """A parser with a subcommand for each job."""
-    parser = argparse.ArgumentParser(prog="millrace", description="Run a millrace job.")
+    parser = argparse.ArgumentParser(
+        prog="millrace",
+        description="Run a millrace job. @FILE reads more arguments from a file, one per line.",
+        fromfile_prefix_chars="@",
+    )
     commands = parser.add_subparsers(metavar="JOB", required=True)
     for name, job in all_jobs().items():
         text = inspect.getdoc(job).replace("``", "")

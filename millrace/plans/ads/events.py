@@ -3,13 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions.nulls import all_filled
 from millrace.sinks.exports import export_in_bounded_files
 from millrace.sources.tables import read_table
 from millrace.workspace import Workspace
 
 
 def campaign_names_per_place(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the campaigns of each place that saw several, in descending order, joined by '<->'."""
+    """List the campaigns of each place that saw several, in descending order, joined by '<->'.
+
+    Events are counted per name first, so only a place's distinct names are gathered.
+    """
     per_name = read_table(spark, data_dir, "ad_events").groupBy("place_id", "campaign_name").count()
     names = F.sort_array(F.collect_list("campaign_name"), asc=False)
     per_place = per_name.groupBy("place_id").agg(
@@ -32,7 +36,8 @@ def campaign_reach_approx(
         "campaign_id", F.to_date("event_time").alias("event_date"), "user_id"
     )
     keys = ["campaign_id", "event_date"]
-    return events.dropna().groupingSets([keys, ["campaign_id"]], *keys).agg(
+    complete = events.where(all_filled(*events.columns))
+    return complete.groupingSets([keys, ["campaign_id"]], *keys).agg(
         F.count("*").alias("events"),
         F.approx_count_distinct("user_id", relative_error).alias("reach"),
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.numbers import sum_or_zero
 from millrace.operators.joins import memberships, salted_join
+from millrace.session import materialize
 from millrace.sinks.exports import export
 from millrace.sources.feeds import Feed
 from millrace.sources.fields import TEXT
@@ -71,13 +72,14 @@ def campaign_events_by_store(
     """Report impressions, clicks and video ads per campaign, hour and store.
 
     An event counts once for each store record that lists its place. Events are counted per place
-    before the join, so a busy place that many stores share multiplies counts and not events.
+    before the join, so a busy place multiplies counts and not events. A place that very many stores
+    share is split by store.
     """
     listings = memberships(STORES.read(spark, data_dir), "place_ids", "place_id")
-    stores = listings.groupBy("place_id", "store_name").count()
+    stores = materialize(listings.groupBy("place_id", "store_name").count())
     per_place = _counts_by(_hourly_events(spark, data_dir, "place_id"), "place_id")
     report = (
-        per_place.join(stores, "place_id")
+        salted_join(stores, per_place, ["place_id"])
         .groupBy(*CAMPAIGN_HOUR, "store_name")
         .agg(*(F.sum(F.col(name) * F.col("count")).alias(name) for name in COUNTED_TYPES))
     )

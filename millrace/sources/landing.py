@@ -1,5 +1,6 @@
 """Folders into which files are dropped for a job to load."""
 
+import logging
 import posixpath
 from collections.abc import Callable, Sequence
 
@@ -12,6 +13,8 @@ from millrace.sources.fields import WELL_FORMED
 from millrace.sources.tables import bytes_per_batch
 from millrace.warehouse.snapshots import Run
 
+log = logging.getLogger(__name__)
+
 Load = Callable[[list[str], Run], object]
 
 
@@ -57,6 +60,7 @@ class LandingFolder:
             if not self._files.exists(archived):
                 self._files.move(path, archived)
         self._loads.append({**claim, "step": "archived"})
+        log.info("loaded and archived %d entries of %s", len(claim["paths"]), self.inbox)
 
     def stream(self, feed: Feed) -> DataFrame:
         """Each line of each file that reaches the inbox, once, parsed and with its origin."""

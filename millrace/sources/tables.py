@@ -50,7 +50,10 @@ def bytes_per_batch(spark: SparkSession) -> int:
 
 
 def deliveries(rows: DataFrame, column: str, only=None) -> list:
-    """The dates or batch numbers for which a job has to run, in order; just ``only`` if given."""
+    """The dates or batch numbers for which a job has to run, in order; just ``only`` if given.
+
+    Their number grows with the time that a table covers, and not with its rows.
+    """
     if only is not None:
         return [only]
     return sorted(row[0] for row in rows.select(column).distinct().collect())

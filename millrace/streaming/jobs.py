@@ -9,10 +9,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.files import BatchFolder
+from millrace.files import BatchFolder, Journal
 from millrace.functions.times import EPOCH, epoch_micros, moment
 from millrace.sources.tables import read_table, stream_table
-from millrace.sources.topics import ARCHIVE, Subscription, Topic
+from millrace.sources.topics import ARCHIVE, Broker, Subscription, Topic
 from millrace.streaming.runner import Result, Streams
 from millrace.workspace import Workspace
 
@@ -30,10 +30,23 @@ class StreamJob:
     topics: Sequence[Topic] = ()
     in_order: bool = False
 
+    @property
+    def name(self) -> str:
+        """The name under which the job keeps its progress in a workspace."""
+        return self.start.__name__
+
     def subscription(self, **settings) -> Subscription:
         """A subscription to the job's topics."""
         return Subscription([topic.name for topic in self.topics], **settings)
 
+    def run_live(
+        self, broker: Broker, workspace: Workspace, subscription: Subscription, interval: str | None
+    ) -> DataFrame:
+        """Consume a broker's topics every ``interval``, or until caught up; read the result."""
+        self._keep_to_source(workspace, "a broker")
+        messages = broker.read(workspace.spark, subscription)
+        return Streams(workspace, interval, broker).run(self.start, messages)
+
     def backfill(
         self, spark: SparkSession, data_dir: str, workspace: Workspace | None = None
     ) -> DataFrame:
@@ -44,6 +57,7 @@ class StreamJob:
         workspace = workspace or Workspace.fresh(spark)
         if self.in_order:
             return self.replay(read_table(spark, data_dir, ARCHIVE), workspace, self.subscription())
+        self._keep_to_source(workspace, "the archive's files")
         messages = stream_table(spark, data_dir, ARCHIVE)
         return Streams.catching_up(workspace).run(self.start, messages)
 
@@ -55,7 +69,8 @@ class StreamJob:
         Slices average at most ``messages_per_batch`` and are all copied in one pass. Each is named
         for its last microsecond, after which a later call goes on. Returns the job's result.
         """
-        inbox = BatchFolder(workspace.spark, workspace.path("replay", self.start.__name__), "until")
+        self._keep_to_source(workspace, "a replay")
+        inbox = BatchFolder(workspace.spark, workspace.path("replay", self.name), "until")
         if subscription.topics:
             log = log.where(F.col("topic").isin(*subscription.topics))
         if replayed := inbox.numbers():
@@ -75,6 +90,15 @@ class StreamJob:
             inbox.add_all(log.withColumn("until", until), between=catch_up)
         return catch_up()
 
+    def _keep_to_source(self, workspace: Workspace, source: str) -> None:
+        """Refuse a change of source: its messages would look new and be counted a second time."""
+        record = Journal(workspace.spark, workspace.path("state", f"{self.name}_source"))
+        first = record.latest()
+        if first is None:
+            record.append({"source": source})
+        elif first["source"] != source:
+            raise ValueError(f"{self.name} reads {first['source']} in this workspace, not {source}")
+
 
 def consumes(*topics: Topic, in_order: bool = False) -> Callable[[Start], StreamJob]:
     """Declare a function ``(messages, streams)`` as a streaming job."""

@@ -8,7 +8,7 @@ from millrace.streaming.jobs import StreamJob
 from millrace.streaming.log import raw
 from millrace.streaming.members import records
 from millrace.streaming.orders import events, food, matching
-from millrace.streaming.runner import DEFAULT_INTERVAL, Streams
+from millrace.streaming.runner import DEFAULT_INTERVAL
 from millrace.streaming.spend import totals
 from millrace.streaming.stores import keyed, products
 from millrace.workspace import Workspace
@@ -58,4 +58,4 @@ def broker_topic_connect(
     subscription = chosen.subscription(start_from=start_from, messages_per_batch=messages_per_batch)
     if broker is None:
         return chosen.replay(read_table(spark, data_dir, ARCHIVE), workspace, subscription)
-    return Streams(workspace, interval, broker).run(chosen.start, broker.read(spark, subscription))
+    return chosen.run_live(broker, workspace, subscription, interval)

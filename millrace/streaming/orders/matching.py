@@ -37,8 +37,8 @@ PAYMENTS = Topic(
 WAIT = timedelta(minutes=15)
 SPELL = ["order_id", "spell"]
 
-# The most messages of one spell that are gathered in a row.
-MAX_GATHERED = 50_000
+# The most orders of one spell that are gathered in a row, which is then some 25 MB long.
+MAX_GATHERED = 200_000
 
 
 def order_events(messages: DataFrame) -> DataFrame:
@@ -92,6 +92,8 @@ def _last_to_wait(crowd: DataFrame) -> DataFrame:
     An order is succeeded by the first that arrives after its wait has lapsed. Successions form
     trees, and the wanted order is the root above the spell's first.
     """
+    # Each order occurs twice, when it arrives and when it lapses. The number of arrivals up to
+    # those two moments gives its own place and its successor's.
     moments = crowd.withColumn("lapses", F.explode(F.lit([0, 1])))
     order = [F.col("arrived_at") + F.col("lapses") * WAIT, "lapses", "message_id"]
     counted = with_running_sums(moments, SPELL, order, {"arrived": 1 - F.col("lapses")})

@@ -140,6 +140,10 @@ class Streams:
 
     def _start(self, name: str, writer: DataStreamWriter) -> None:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = writer.option("checkpointLocation", self.workspace.path("checkpoints", name))
+        writer = (
+            writer.queryName(f"{self.workspace.database.name}.{name}")
+            .option("checkpointLocation", self.workspace.path("checkpoints", name))
+            .trigger(**trigger)
+        )
         with default_settings(self.workspace.spark, _STATE_DEFAULTS):
-            self.queries.append(writer.trigger(**trigger).start())
+            self.queries.append(writer.start())

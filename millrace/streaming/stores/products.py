@@ -58,7 +58,7 @@ def avro_decoding(topic: Topic, schema: dict, schema_id: int) -> StreamJob:
     """
     prefix = b"\0" + schema_id.to_bytes(4, "big")
 
-    def decode(messages: DataFrame, streams: Streams) -> Result:
+    def record_decoding(messages: DataFrame, streams: Streams) -> Result:
         spark, workspace = messages.sparkSession, streams.workspace
         records = BatchFolder(spark, workspace.output(topic.name))
         rejects = BatchFolder(spark, workspace.output(f"{topic.name}_rejected"))
@@ -78,7 +78,7 @@ def avro_decoding(topic: Topic, schema: dict, schema_id: int) -> StreamJob:
         streams.for_each_batch(topic.name, parsed, store, reused=True)
         return lambda: records.read(decoded(parsed).schema)
 
-    return StreamJob(decode, [topic])
+    return StreamJob(record_decoding, [topic])
 
 
 def product_price_rule_stream(

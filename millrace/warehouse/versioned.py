@@ -8,6 +8,7 @@ A merge stores only its own batch, and reading lays the pending batches over the
 table is rewritten only when those batches have grown to a fair share of it.
 """
 
+import logging
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import asdict, replace
@@ -26,6 +27,8 @@ from millrace.functions.times import utc_now
 from millrace.operators.merge import DELETED, apply_changes, newest_changes
 from millrace.warehouse.snapshots import Run, Snapshot
 
+log = logging.getLogger(__name__)
+
 MAX_PENDING_BATCHES = 16
 REWRITE_SHARE = 0.25
 
@@ -236,7 +239,9 @@ class VersionedTable:
             written=written,
             runs=state.runs | dict(filter(None, runs)),
         )
-        return self._record(entry)
+        entry = self._record(entry)
+        log.info("committed version %s of %s by %s", version, self.root, operation)
+        return entry
 
     def _record(self, state: Snapshot) -> Snapshot:
         """Add the entry that follows ``state``. Fails if another writer has got there first."""

@@ -157,6 +157,13 @@ def test_a_batch_that_comes_again_after_a_crash_is_not_counted_twice(workspace):
     assert rows(replay(user_totals, workspace, messages)) == [("a", 111)]
 
 
+def test_a_job_refuses_to_count_the_same_messages_from_another_source(spark, workspace, inputs):
+    message = ("spend", 0, {"user_id": "a", "amount": 1})
+    user_totals.backfill(spark, inputs(topic_messages=message_log(spark, message)), workspace)
+    with pytest.raises(ValueError, match="not a replay"):
+        replay(user_totals, workspace, [message])
+
+
 def test_a_failing_query_stops_the_others(spark, workspace, inputs):
     log = message_log(spark, ("members", 0, {"age": 30}))
     messages = spark.readStream.schema(log.schema).parquet(f"{inputs(log=log)}/log.parquet")
