@@ -41,8 +41,11 @@ def not_in(rows: DataFrame, column: str, others: DataFrame) -> DataFrame:
 
     ``others`` has one column and is read twice, so a costly one is worth materializing.
     """
-    others = others.toDF("_other")
-    has_null = others.agg(F.bool_or(F.col("_other").isNull())).scalar()
-    decided = has_null.isNull() | (~has_null & F.col(column).isNotNull())
-    unmatched = F.col(column) == F.col("_other")
-    return rows.where(decided).join(others.distinct(), unmatched, "left_anti")
+    others, other = others.toDF("_other"), F.col("_other")
+    values, nulls = others.agg(F.count(other), F.count_if(other.isNull())).first()
+    if nulls:
+        return rows.limit(0)
+    if not values:
+        return rows
+    known = rows.where(F.col(column).isNotNull())
+    return known.join(others.distinct(), F.col(column) == other, "left_anti")

@@ -109,12 +109,11 @@ def part_price_comparisons(spark: SparkSession, data_dir: str) -> DataFrame:
     ordered = lineitem.where(F.col("l_orderkey") == F.lit(largest)).select("l_partkey").distinct()
     rivals = prices.join(ordered, F.col("p_partkey") == F.col("l_partkey"), "left_semi")
 
-    # A price in cents exceeds the exact mean just when it exceeds the mean rounded down to cents.
-    cents, count = (F.sum("price") * 100).cast("decimal(32,0)"), F.nullifzero(F.count("price"))
-    floored_mean = prices.agg((cents - F.pmod(cents, count)) / count / 100).scalar()
+    # Multiplying by the count keeps the comparison exact, where dividing by it would round.
+    overall = prices.selectExpr("struct(count(price) AS count, sum(price) AS sum)").scalar()
     return prices.withColumns(
         {
-            "above_average": F.col("price") > floored_mean,
+            "above_average": F.col("price") * overall["count"] > overall["sum"],
             "cheaper_than_all": compare_all(F.col("price"), "<", rivals.select("price")),
         }
     )

@@ -1,5 +1,6 @@
 """Made-up variants of the sample tables: awkward, empty, or arriving in two deliveries."""
 
+import json
 import random
 from datetime import date, datetime
 from pathlib import Path
@@ -46,6 +47,18 @@ HOT = {
     "wallet_transactions": ["transaction_id"],
 }
 
+# Values that tend to be mishandled, by Arrow type. The JSON ones replace fields of raw records.
+ODD_VALUES = {
+    "string": ["", " ", "null", "007", 'a,"b\\', "line\r\nbreak", "%2F/=", "😀", "\uffff", "ß"],
+    "int32": [0, -1, 2**31 - 1, -(2**31)],
+    "int64": [0, -1, 2**33],
+    "double": [0.0, -0.125, 0.375, 1e12],
+    "float": [-1.0, 2.25],
+    "date32[day]": [date(1, 1, 1), date(1969, 12, 31), date(9999, 12, 31)],
+    "timestamp[us]": [datetime(1969, 12, 31, 23, 59, 59, 999999), datetime(2024, 3, 10, 2, 30)],
+}
+ODD_JSON = [None, "", "1", 'é"\\\n', 0, -7, 2**31, 1.5, True, [], [None], {}, "2024-02-30"]
+
 # For the tables that grow: the column by which they do, and its last value in the early delivery.
 GROWING = {
     "ad_events": ("event_time", datetime(2024, 3, 4)),
@@ -70,9 +83,9 @@ def write_variants(scratch: Path) -> dict[str, str]:
     return folders
 
 
-def write_awkward_copy(source: str, destination: Path) -> None:
-    """Write the tables with nulls, repeated rows and hot values, the same on every call."""
-    chance = random.Random(7)
+def write_awkward_copy(source: str, destination: Path, seed: int = 7) -> None:
+    """Write the tables with nulls, odd and hot values and repeated rows."""
+    chance = random.Random(seed)
     for name, filled in FILLED.items():
         table = pq.read_table(f"{source}/{name}.parquet")
         rows = table.to_pylist()
@@ -80,10 +93,15 @@ def write_awkward_copy(source: str, destination: Path) -> None:
             hot = next(row[column] for row in rows if row[column] is not None)
             for row in chance.sample(rows, len(rows) // 3):
                 row[column] = hot
-        for column in table.column_names:
-            if column not in filled and f"*{column}" not in filled:
+        for column, kind in zip(table.column_names, table.schema.types):
+            if column in filled or f"*{column}" in filled:
+                continue
+            if column in ("body", "payload"):
+                for row in chance.sample(rows, len(rows) // 3):
+                    row[column] = _with_odd_field(row[column], chance)
+            for values in ([None], ODD_VALUES.get(str(kind), [None])):
                 for row in chance.sample(rows, len(rows) // 20):
-                    row[column] = None
+                    row[column] = chance.choice(values)
         if not any(column.startswith("*") for column in filled):
             rows += chance.sample(rows, len(rows) // 10)
         pq.write_table(pa.Table.from_pylist(rows, table.schema), destination / f"{name}.parquet")
@@ -103,3 +121,18 @@ def add_delivery(source: str, destination: Path, early: bool) -> None:
         is_early = pc.field(column).is_valid() & (pc.field(column) <= last_early)
         folder.mkdir(parents=True, exist_ok=True)
         pq.write_table(table.filter(is_early if early else ~is_early), folder / f"{early}.parquet")
+
+
+def _with_odd_field(text: str | None, chance: random.Random) -> str | None:
+    """A JSON record with one field, at any depth, replaced. Other text stays as it is."""
+    try:
+        record = inner = json.loads(text or "")
+    except ValueError:
+        return text
+    while inner and isinstance(inner, dict | list):
+        key = chance.choice(list(inner) if isinstance(inner, dict) else range(len(inner)))
+        if not isinstance(inner[key], dict | list) or chance.random() < 0.3:
+            inner[key] = chance.choice(ODD_JSON)
+            break
+        inner = inner[key]
+    return json.dumps(record)
