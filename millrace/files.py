@@ -8,6 +8,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# What Spark calls the partition folder of null and of empty text.
+UNNAMED_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 class Files:
     """Listing, moving and small documents, for any scheme that the session can read."""

@@ -4,7 +4,8 @@ Stored times are UTC without a zone (``timestamp_ntz``). Nothing here reads the
 zone, so a job gives the same result on every cluster.
 """
 
-from datetime import UTC, datetime
+from collections.abc import Iterable
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -46,6 +47,11 @@ def date_of_epoch_seconds(seconds: Column) -> Column:
     return F.date_from_unix_date(F.floor(seconds / 86400).try_cast("int"))
 
 
+def is_among(column: str, days: Iterable[date]) -> Column:
+    """Whether a date column holds one of the days. Literals go as text, which suits any year."""
+    return F.col(column).isin([F.lit(day.isoformat()).cast("date") for day in days])
+
+
 def date_key(day: Column | str) -> Column:
     """A date as the number yyyymmdd."""
     return F.year(day) * 10000 + F.month(day) * 100 + F.day(day)

@@ -6,8 +6,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions.times import is_among
 from millrace.plans.flights.insights import FLIGHTS
 from millrace.session import materialize
+from millrace.sources.tables import deliveries
 
 LABEL = "booking_complete"
 NUMBERS = [
@@ -67,6 +69,6 @@ def booking_completion_model(spark: SparkSession, data_dir: str) -> DataFrame:
     predicted probability.
     """
     bookings = materialize(FLIGHTS.read(spark, data_dir).where(F.col(LABEL).isin(0, 1)))
-    is_latest = F.col("file_date") == F.lit(bookings.agg(F.max("file_date")).first()[0])
+    is_latest = is_among("file_date", deliveries(bookings, "file_date")[-1:])
     scored = predict_completion(bookings.where(~is_latest), bookings.where(is_latest))
     return scored.select("record_id", LABEL, "probability")

@@ -9,6 +9,7 @@ from itertools import groupby
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions.times import is_among
 from millrace.sources.feeds import Feed
 from millrace.sources.fields import DATE, INT, TEXT
 from millrace.sources.landing import read_files
@@ -73,7 +74,7 @@ def schema_evolution_load(
     absent_on = _absent_fields(spark, data_dir)
     for absent, alike in groupby(table.missing_days(absent_on), absent_on.get):
         days = list(alike)
-        rows = records.where(F.col("file_date").isin(days)).drop("file_date", *absent)
+        rows = records.where(is_among("file_date", days)).drop("file_date", *absent)
         table.append(rows, *map(Run.of_day, days))
 
     added = {"ward": "string", "stay_days": "int", "discharge_date": "date"}

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from millrace.files import BatchFolder
 from millrace.functions.numbers import sum_or_zero
-from millrace.functions.times import moment, utc_now
+from millrace.functions.times import is_among, moment, utc_now
 from millrace.sinks.exports import overwrite_named_partition, overwrite_partitions, read_export
 from millrace.sources.csv_records import WELL_TYPED
 from millrace.sources.feeds import Feed
@@ -92,6 +92,6 @@ def completed_orders_by_date(
         overwrite_partitions(completed, folder, ["run_date"], "csv")
     else:
         day = date.fromisoformat(run_date)
-        of_day = completed.where(F.col("run_date") == day)
+        of_day = completed.where(is_among("run_date", [day]))
         overwrite_named_partition(of_day, folder, ["run_date"], {"run_date": day}, "csv")
     return read_export(spark, folder, completed.schema, "csv")

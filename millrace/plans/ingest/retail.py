@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions.times import is_among
 from millrace.operators.dedup import last_per_key
 from millrace.session import run_together
 from millrace.sources.feeds import Feed
@@ -52,7 +53,7 @@ def enriched_sales(sales: DataFrame, merchants: DataFrame) -> DataFrame:
 
 
 def _restage(table: VersionedTable, records: DataFrame, days: list[date]) -> None:
-    identified = records.where(F.col("file_date").isin(days)).dropna(subset=table.keys)
+    identified = records.where(is_among("file_date", days)).dropna(subset=table.keys)
     table.overwrite(last_per_key(identified, table.keys, ["file_date", "record_id"]))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from millrace.functions.times import is_among
 from millrace.operators.dedup import last_per_key
 from millrace.operators.dimensions import calendar, version_on_change, with_surrogate_keys
 from millrace.operators.joins import null_safe_join
@@ -30,7 +31,7 @@ def update_customers(workspace: Workspace, feed: DataFrame, through: date | None
     dimension.create(StructType.fromDDL(CUSTOMER_SCHEMA))
     due = [day for day in deliveries(feed, "file_date") if through is None or day <= through]
     if days := dimension.missing_days(due, in_order=True):
-        listed = feed.where(F.col("file_date").isin(days) & F.col("customer_id").isNotNull())
+        listed = feed.where(is_among("file_date", days) & F.col("customer_id").isNotNull())
         dated = listed.select("customer_id", F.col("file_date").alias("effective_date"), *TRACKED)
         daily = last_per_key(dated, ["customer_id", "effective_date"], TRACKED)
         changes = version_on_change(dimension.read(), daily, "customer_id", "customer_key")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millrace.functions.numbers import MONEY
-from millrace.functions.times import date_key
+from millrace.functions.times import date_key, is_among
 from millrace.operators.dimensions import was_current_on
 from millrace.plans.rentals.dimensions import extend_dimension, update_customers
 from millrace.plans.rentals.feeds import CARS, LOCATIONS, RENTALS
@@ -123,7 +123,7 @@ def rental_fact_load(
     fact = workspace.table("rental_fact")
     fact.create(schema)
     if days := fact.missing_days(RENTALS.days(spark, data_dir, run_date)):
-        keyed = dimensions.with_keys(rentals.where(F.col("file_date").isin(days)))
+        keyed = dimensions.with_keys(rentals.where(is_among("file_date", days)))
         fact.append(keyed.select(*schema.names), *map(Run.of_day, days))
     return dimensions.with_natural_ids(fact.read()).select(
         "record_id",

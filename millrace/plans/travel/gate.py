@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.numbers import sum_or_zero
+from millrace.functions.times import is_among
 from millrace.operators.quality import (
     Check,
     Rules,
@@ -93,7 +94,7 @@ def accepted_dates(
     that raises ``DeliveryRefused``, so that a scheduled run fails.
     """
     if arrival_date is not None:
-        of_day = F.col("file_date") == arrival_date
+        of_day = is_among("file_date", [arrival_date])
         outcome = verdicts(check_deliveries(bookings.where(of_day), customers.where(of_day)))
         if failures := outcome.get(arrival_date, [f"bookings.{HAS_ROWS}", f"customers.{HAS_ROWS}"]):
             raise DeliveryRefused(f"{arrival_date}: {', '.join(failures)}")

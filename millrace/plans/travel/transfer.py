@@ -6,6 +6,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions.times import is_among
 from millrace.session import run_together
 from millrace.sinks.exports import export, read_export
 from millrace.sinks.manifests import reload, unload
@@ -60,7 +61,7 @@ def bookings_unload_reload(
         "file_date", "booking_id", "customer_id", "booking_date", "amount", "quantity", "hotel_name"
     )
     if file_date is not None:
-        bookings = bookings.where(F.col("file_date") == file_date)
+        bookings = bookings.where(is_among("file_date", [file_date]))
     folder = workspace.output("bookings_unload")
     unload(bookings, folder, "file_date", single_file)
     return workspace.database.replace("bookings_copy", reload(spark, folder, bookings.schema))

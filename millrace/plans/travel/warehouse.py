@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions.times import is_among
 from millrace.operators.dedup import last_per_key
 from millrace.operators.dimensions import close_and_append
 from millrace.operators.joins import as_of_join
@@ -51,7 +52,7 @@ def travel_booking_fact(
     fact = workspace.table("booking_fact")
     fact.create(booking_totals(bookings, customers).schema)
     if days := fact.missing_days(accepted):
-        is_due = F.col("file_date").isin(days)
+        is_due = is_among("file_date", days)
         totals = booking_totals(bookings.where(is_due), customers.where(is_due))
         fact.overwrite(add_totals(fact.read(), totals, FACT_KEYS), *map(Run.of_day, days))
     return fact.read()
@@ -77,7 +78,7 @@ def travel_customer_history(
     history = workspace.table("customer_history", keys)
     history.create(customers.schema)
     if days := history.missing_days(accepted, in_order=True):
-        delivered = customers.where(F.col("file_date").isin(days))
+        delivered = customers.where(is_among("file_date", days))
         history.merge(close_and_append(history.read(), delivered, *keys), *map(Run.of_day, days))
     return history.read()
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from millrace.files import UNNAMED_PARTITION
 from millrace.functions.times import ISO_TIMES
 from millrace.session import materialize
 
@@ -133,6 +134,6 @@ def export_in_bounded_files(
 
 def _partition_folder(name: str, value: object) -> str:
     if value is None or value == "":
-        return f"{name}=__HIVE_DEFAULT_PARTITION__"
+        return f"{name}={UNNAMED_PARTITION}"
     escaped = _ESCAPED_IN_PATHS.sub(lambda match: f"%{ord(match[0]):02X}", str(value))
     return f"{name}={escaped}"

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.files import Files, Journal
+from millrace.files import UNNAMED_PARTITION, Files, Journal
 from millrace.sources.feeds import Feed
 from millrace.sources.fields import WELL_FORMED
 from millrace.sources.tables import bytes_per_batch
@@ -83,7 +83,11 @@ def delivered_name(file_path: Column) -> Column:
 
     path = unescape(file_path)
     folder = F.regexp_extract(path, r"/file_name=([^/]+)/[^/]+\z", 1)
-    return F.when(folder != "", unescape(folder)).otherwise(F.substring_index(path, "/", -1))
+    return (
+        F.when(folder == "", F.substring_index(path, "/", -1))
+        .when(folder == UNNAMED_PARTITION, "")
+        .otherwise(unescape(folder))
+    )
 
 
 def _lines(text: DataFrame, feed: Feed) -> DataFrame:
