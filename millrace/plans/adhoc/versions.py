@@ -15,5 +15,8 @@ def table_history(workspace: Workspace, *, table: str) -> DataFrame:
 def table_rows(
     workspace: Workspace, *, table: str, version: int | None = None, as_of: datetime | None = None
 ) -> DataFrame:
-    """Read a table as it is now, as of a version, or as of a UTC time."""
+    """Read a table as it is now, as of a version, or as of a UTC time.
+
+    Use it to audit a past report, or to recover rows that a later load replaced.
+    """
     return workspace.table(table).read(version, as_of)

@@ -15,6 +15,10 @@ def register_views(spark: SparkSession, data_dir: str) -> None:
 def run_sql(
     spark: SparkSession, data_dir: str, *, query: str, parameters: dict | None = None
 ) -> DataFrame:
-    """Run a Spark SQL query over the input tables, with values for its ``:name`` parameters."""
+    """Run a Spark SQL query over the input tables, with values for its ``:name`` parameters.
+
+    Each table of the data folder is a view of its name. This is for one-off questions, which get
+    none of the care for hot keys that the jobs take.
+    """
     register_views(spark, data_dir)
     return spark.sql(query, parameters)

@@ -1,4 +1,8 @@
-"""Advertising events: campaign reports and housekeeping."""
+"""Advertising events: campaign reports and housekeeping.
+
+Campaign managers want to know where, when and by whom their ads are seen. The event table is the
+largest of all, so it is counted before it is joined wherever that can be done.
+"""
 
 from millrace.plans.ads.events import (
     ad_events_deduplicate_write,

@@ -27,7 +27,7 @@ def campaign_names_per_place(spark: SparkSession, data_dir: str) -> DataFrame:
 def campaign_reach_approx(
     spark: SparkSession, data_dir: str, *, relative_error: float = 0.02
 ) -> DataFrame:
-    """Estimate how many distinct users each campaign reached per day and, with no date, overall.
+    """Estimate the size of each campaign's audience, by day and (with a null date) in all.
 
     Only fixed-size HyperLogLog++ sketches are shuffled, never users. ``relative_error`` bounds the
     standard deviation of an estimate. Event counts are exact.

@@ -61,7 +61,11 @@ def _publish(report: DataFrame, workspace: Workspace | None, name: str) -> DataF
 def campaign_events_by_os(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None
 ) -> DataFrame:
-    """Report impressions, clicks and video ads per campaign, hour and operating system."""
+    """Show hour by hour on which operating systems each campaign is seen and clicked.
+
+    Counts impressions, clicks and video ads, repeats included; an hour with only other events has
+    zeros. The report is written as JSON and named as a table, which is returned.
+    """
     report = _counts_by(_hourly_events(spark, data_dir, "os_type"), "os_type")
     return _publish(report, workspace, "campaign_events_by_os")
 
@@ -69,7 +73,7 @@ def campaign_events_by_os(
 def campaign_events_by_store(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None
 ) -> DataFrame:
-    """Report impressions, clicks and video ads per campaign, hour and store.
+    """Show hour by hour how each campaign fares around each store.
 
     An event counts once for each store record that lists its place. Events are counted per place
     before the join, so a busy place multiplies counts and not events. A place that very many stores
@@ -89,9 +93,10 @@ def campaign_events_by_store(
 def campaign_events_by_gender(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None
 ) -> DataFrame:
-    """Report impressions, clicks and video ads per campaign, hour and user gender.
+    """Show hour by hour how each campaign fares with users of each gender.
 
-    An event counts once for each profile of its user, and not at all if there is none.
+    Counts impressions, clicks and video ads, so that targeting can be checked. An event counts once
+    for each profile of its user, and not at all if there is none.
     """
     users = USERS.only("user_id", "gender").read(spark, data_dir)
     profiles = users.groupBy("user_id", "gender").count()

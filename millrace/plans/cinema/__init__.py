@@ -1,4 +1,8 @@
-"""Cinema ticket bookings: change capture and reports."""
+"""Cinema ticket bookings: change capture and reports.
+
+The booking system delivers batches of writes, each of which sets or deletes a booking. Other
+systems follow its changes, and the box office reads the bookings as they now stand.
+"""
 
 from millrace.plans.cinema.changes import ticket_booking_insights, ticket_change_events
 from millrace.plans.cinema.reports import (

@@ -67,7 +67,11 @@ def ticket_dashboard(
 def high_value_bookings(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None, *, threshold: int = 50
 ) -> DataFrame:
-    """Save the completed bookings with their total price, flagging those above ``threshold``."""
+    """Keep a table of the completed bookings in which the costly ones are flagged.
+
+    A booking's total is its tickets times their price. It is ``high_value`` above ``threshold``,
+    and not if the total is unknown. Returns the table, which is replaced on each run.
+    """
     workspace = workspace or Workspace.fresh(spark)
     completed = current_bookings(spark, data_dir).where("status = 'COMPLETED'")
     flagged = completed.drop("booking_date", "status").withColumn(
@@ -77,7 +81,11 @@ def high_value_bookings(
 
 
 def movie_revenue_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total each movie's tickets and revenue over all bookings, and class it by that revenue."""
+    """Tell the box office which movies are blockbusters, hits or average.
+
+    Revenue is tickets times price over the current bookings of every status. Above 100 it makes a
+    blockbuster and above 50 a hit. The mean ticket price isn't weighted by tickets.
+    """
     totals = current_bookings(spark, data_dir).groupBy("movie_id").agg(
         F.sum("ticket_count").alias("total_tickets"),
         F.avg(F.col("ticket_price").cast("double")).alias("avg_ticket_price"),

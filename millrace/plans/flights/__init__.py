@@ -1,4 +1,7 @@
-"""Flight bookings: enrichment, insights and a completion model."""
+"""Flight bookings: enrichment, insights and a completion model.
+
+Bookings arrive as daily CSV files, whether or not the traveller went on to complete them.
+"""
 
 from millrace.plans.flights.completion import booking_completion_model
 from millrace.plans.flights.insights import (

@@ -63,10 +63,11 @@ def _features(bookings: DataFrame, profile: Row) -> DataFrame:
 
 
 def booking_completion_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn from earlier days how likely each of the latest day's bookings is to be completed.
+    """Score the newest flight bookings by their chance of being completed.
 
-    Returns the latest day's bookings with their outcome, which the model hasn't seen, and the
-    predicted probability.
+    A logistic regression is fitted to all earlier days, so that bookings at risk can be followed
+    up. Returns the latest day's bookings with the probability and with their outcome, which the
+    model hasn't seen.
     """
     bookings = materialize(FLIGHTS.read(spark, data_dir).where(F.col(LABEL).isin(0, 1)))
     is_latest = is_among("file_date", deliveries(bookings, "file_date")[-1:])

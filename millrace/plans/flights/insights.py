@@ -57,7 +57,12 @@ def flight_bookings_transform(
     environment: str = "dev",
     table: str = "flight_bookings",
 ) -> DataFrame:
-    """Load the flight booking files and add a weekend flag, a lead-time band and a success rate."""
+    """Replace the analysts' table of flight bookings, typed and with derived columns.
+
+    A flight on 'Sat' or 'Sun' is a weekend flight. A lead of under 7 days is last-minute, one of
+    under 30 short-term, and any other long-term. The success rate is completions per passenger, and
+    null without passengers. Returns the table.
+    """
     return _publish(enriched_bookings(spark, data_dir), workspace, environment, table)
 
 
@@ -69,7 +74,10 @@ def flight_route_insights(
     environment: str = "dev",
     table: str = "route_insights",
 ) -> DataFrame:
-    """Publish the number of bookings, the mean flight duration and the mean stay per route."""
+    """Replace the table that shows how busy each route is, and how long its flights and stays are.
+
+    Every booking counts, completed or not. Means skip unknown values. Returns the table.
+    """
     insights = enriched_bookings(spark, data_dir).groupBy("route").agg(
         F.count("*").alias("total_bookings"),
         F.avg("flight_duration").alias("avg_flight_duration"),

@@ -1,4 +1,7 @@
-"""Constraint checks and schema inference, which span the other areas."""
+"""Constraint checks and schema inference, which span the other areas.
+
+Files enforce neither types nor keys. These jobs tell what the data really holds.
+"""
 
 from millrace.plans.governance.constraints import constraint_offending_rows, constraint_violations
 from millrace.plans.governance.inference import csv_schema_inference

@@ -44,7 +44,11 @@ def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def constraint_offending_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every row that breaks a constraint, as JSON beside the constraint's name."""
+    """List every row that breaks a constraint, as JSON beside the constraint's name.
+
+    These are the rows behind the counts of ``constraint_violations``, for whoever has to repair
+    them. A row that breaks two constraints is listed twice.
+    """
     listed = (
         offending_rows(rows, rules).select("rule", F.to_json(F.struct(*rows.columns)))
         for rows, rules in _declared(spark, data_dir)

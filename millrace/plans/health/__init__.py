@@ -1,4 +1,8 @@
-"""Hospital admissions: bronze, silver and gold layers, and diagnosis reports."""
+"""Hospital admissions: bronze, silver and gold layers, and diagnosis reports.
+
+Hospitals deliver a file of admissions each day. It is kept as delivered, then typed and described,
+and then summed up for those who plan care.
+"""
 
 from millrace.plans.health.layers import (
     patient_expectations_drop,

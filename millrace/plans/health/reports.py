@@ -24,7 +24,10 @@ def _publish(rows: DataFrame, workspace: Workspace | None, name: str, *keys: str
 
 
 def patient_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the nulls in every column of the admissions, in one scan."""
+    """Show how complete each column of the admissions is, before anyone draws conclusions from it.
+
+    Returns each column's nulls beside the number of rows, from one scan. Empty text isn't null.
+    """
     admissions = read_table(spark, data_dir, "patient_admissions")
     counts = count_violations(admissions, {name: not_null(name) for name in admissions.columns})
     return counts.toDF("column_name", "row_count", "null_count")
@@ -58,7 +61,10 @@ def diagnosis_gender_ratio(workspace: Workspace) -> DataFrame:
 def diagnosis_top3(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None
 ) -> DataFrame:
-    """Publish the three most frequent diagnoses with their rank. Ties go to the lesser code."""
+    """Name the three diagnoses behind the most admissions, in a table that is replaced each run.
+
+    A missing code competes like any other. Ties go to the lesser code, so no rank is shared.
+    """
     admissions = read_table(spark, data_dir, "patient_admissions")
     counts = admissions.groupBy("diagnosis_code").agg(F.count("*").alias("admissions"))
     top = top_rows(counts, [F.desc("admissions"), F.asc_nulls_last("diagnosis_code")], 3, "rank")
@@ -68,7 +74,11 @@ def diagnosis_top3(
 def diagnosis_age_bands(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None
 ) -> DataFrame:
-    """Publish the number of patients per diagnosis and age band. Under 30 the band is null."""
+    """Show which age groups each diagnosis affects, in a table that is replaced on each run.
+
+    Admissions with a patient id are counted in the ``AGE_BANDS``. Under 30, and without an age, the
+    band is null.
+    """
     band = first_label({label: F.col("age") >= lowest for label, lowest in AGE_BANDS.items()})
     keys = ["diagnosis_code", "age_category"]
     counts = (
@@ -83,7 +93,11 @@ def diagnosis_age_bands(
 def patient_senior_flags(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None
 ) -> DataFrame:
-    """Publish for each patient whether they are 60 or older, by the latest file that lists them."""
+    """Mark the patients who are 60 or older, in a table with one row per patient.
+
+    The age is the greatest in the latest file that lists the patient. If that file gives none, the
+    patient isn't marked, whatever earlier files said.
+    """
     admissions = read_table(spark, data_dir, "patient_admissions").where("patient_id IS NOT NULL")
     ages = admissions.select("patient_id", "file_date", "age")
     flags = last_per_key(ages, ["patient_id"], ["file_date", "age"]).select(

@@ -1,4 +1,8 @@
-"""Loading delivered files into tables."""
+"""Loading delivered files into tables.
+
+Partners drop CSV and JSON files, some damaged and some sent twice. Each job can be run again after
+a stop without loading anything a second time.
+"""
 
 from millrace.plans.ingest.clinical import oncology_records_load, schema_evolution_load
 from millrace.plans.ingest.documents import purchase_history_flatten, ride_files_table

@@ -66,7 +66,11 @@ def ride_files_table(workspace: Workspace, feed: Feed = RIDES) -> DataFrame:
 
 
 def purchase_history_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flatten customer documents into one row per item bought, with list positions from 1."""
+    """Turn nested purchase histories into a plain table of the items bought, for use in SQL.
+
+    Each row tells the item's place in its order and the order's place in the history, both from 1.
+    Orders without items give no rows.
+    """
     documents = PURCHASE_HISTORY.read(spark, data_dir)
     buyer = ["user_id", "name", "address"]
     purchases = documents.select("record_id", *buyer, F.posexplode("purchases").alias("p", "order"))

@@ -61,7 +61,11 @@ def news_articles_load(
 def news_source_summary(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None
 ) -> DataFrame:
-    """Load new articles, then rebuild each source's article count and first and last date."""
+    """Show how many articles each outlet has supplied, and over what period.
+
+    New articles are loaded first, and the summary table is then replaced. Articles that name no
+    outlet are counted under null.
+    """
     workspace = workspace or Workspace.fresh(spark)
     articles = news_articles_load(spark, data_dir, workspace)
     summary = articles.groupBy(F.col("source_name").alias("news_source")).agg(
@@ -75,7 +79,11 @@ def news_source_summary(
 def news_author_activity(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None
 ) -> DataFrame:
-    """Load new articles, then rebuild each author's article count, latest date and outlets."""
+    """Show how much each author writes, how recently, and for how many outlets.
+
+    New articles are loaded first, and the author table is then replaced. Articles without an author
+    are left out, and names that differ in case stay apart.
+    """
     workspace = workspace or Workspace.fresh(spark)
     signed = news_articles_load(spark, data_dir, workspace).where("author IS NOT NULL")
     activity = signed.groupBy("author").agg(

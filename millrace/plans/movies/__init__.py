@@ -1,4 +1,7 @@
-"""Movie ratings and tags: reports and a rating model."""
+"""Movie ratings and tags: reports and a rating model.
+
+Viewers rate and tag the movies of a catalogue. The reports are CSV files for its editors.
+"""
 
 from millrace.plans.movies.activity import (
     movie_coverage_gaps,

@@ -30,7 +30,11 @@ def _write_sections(
 def ratings_by_period(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None
 ) -> DataFrame:
-    """Report the number and the mean of ratings per year and per month, latest period first."""
+    """Show how the volume and the mean of ratings develop over the years and months.
+
+    Writes a yearly and a monthly report, latest period first, and returns both. Periods are in UTC,
+    and undated ratings form a null period.
+    """
     day = date_of_epoch_seconds(F.col("rated_at"))
     ratings = read_table(spark, data_dir, "movie_ratings")
     months = ratings.groupBy(F.trunc(day, "month").alias("first"))
@@ -50,7 +54,7 @@ def ratings_by_period(
 def rating_distribution(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None
 ) -> DataFrame:
-    """Report how ratings spread over three bands, with each band's share in percent.
+    """Show what share of the ratings is low, middling and high.
 
     The last band takes whatever the others don't, which includes values between 2 and 2.3.
     """
@@ -69,7 +73,10 @@ def rating_distribution(
 def movie_coverage_gaps(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None
 ) -> DataFrame:
-    """List the movies that were tagged but never rated, and those rated but never tagged."""
+    """Find the catalogue's movies that have ratings or tags, but not both.
+
+    Each of the two gaps gets a report of its own, sorted by title, for editors to work through.
+    """
     movies, ratings, tags = read_tables(spark, data_dir, "movies", "movie_ratings", "movie_tags")
     mentions = ratings.select("movie_id", F.lit(True).alias("rated")).union(
         tags.select("movie_id", F.lit(False))
@@ -87,7 +94,11 @@ def movie_coverage_gaps(
 def rating_tag_activity(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None
 ) -> DataFrame:
-    """Compare tags and ratings per movie with tags and ratings per user, in one row."""
+    """Measure how active the community is: tags and ratings for an average movie and user.
+
+    Returns one row, which also says which of the two tag rates is higher. All rates but the tags
+    per user are rounded to two decimals.
+    """
     workspace = workspace or Workspace.fresh(spark)
     ratings, tags = read_tables(spark, data_dir, "movie_ratings", "movie_tags")
 
@@ -120,7 +131,10 @@ def rating_tag_activity(
 def taggers_of_unrated_movies(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None
 ) -> DataFrame:
-    """List the users who tagged a movie that nobody has rated, or that has no id."""
+    """Find the users who tag movies that have no rating from anyone yet.
+
+    They are the ones to ask for a first rating. A tag without a movie id qualifies too.
+    """
     workspace = workspace or Workspace.fresh(spark)
     ratings, tags = read_tables(spark, data_dir, "movie_ratings", "movie_tags")
     tagged = tags.where("user_id IS NOT NULL").select("user_id", "movie_id")

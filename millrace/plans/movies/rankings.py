@@ -31,7 +31,11 @@ def _publish(rows: DataFrame, workspace: Workspace | None, name: str, *order: st
 def most_rated_movies(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None
 ) -> DataFrame:
-    """List the top ten ranks of movies by their number of distinct raters."""
+    """Chart the movies that the most viewers have rated.
+
+    A viewer counts once per movie. The report holds all movies with one of the ten greatest counts;
+    those that the catalogue lacks have no title.
+    """
     movies, ratings = read_tables(spark, data_dir, "movies", "movie_ratings")
     raters = materialize(rating_totals(ratings).select("movie_id", "raters"))
     top = top_dense_ranks(raters, "raters", TOP_RANKS).join(movies, "movie_id", "left")
@@ -42,7 +46,11 @@ def most_rated_movies(
 def best_rated_movies(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None
 ) -> DataFrame:
-    """List the top ten ranks of movies by mean rating, among those with more than 30 raters."""
+    """Chart the movies that viewers like best.
+
+    Only movies with more than 30 raters take part, as a mean of fewer says little. The report holds
+    all movies with one of the ten best means, so ties make it longer.
+    """
     movies, ratings = read_tables(spark, data_dir, "movies", "movie_ratings")
     trusted = rating_totals(ratings).where(F.col("raters") > FEW_RATERS)
     means = materialize(trusted.select("movie_id", F.try_divide("points", "counts").alias("mean")))
@@ -80,7 +88,11 @@ def untagged_movie_rankings(
 def top_genres_per_rating(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None
 ) -> DataFrame:
-    """Find the most frequent genre combination for each rating value; null for unknown movies."""
+    """Show which genres typically earn each rating.
+
+    A movie's genres count as one text, and those of an unknown movie as null. All that tie for a
+    rating are listed.
+    """
     movies, ratings = read_tables(spark, data_dir, "movies", "movie_ratings")
     counts = (
         ratings.groupBy("movie_id", "rating")
@@ -96,7 +108,11 @@ def top_genres_per_rating(
 def top_tags_per_genres(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None
 ) -> DataFrame:
-    """Find the most frequent tag for each genre combination. An untagged movie counts as null."""
+    """Show how viewers typically describe each combination of genres.
+
+    All tags that tie are listed. An untagged movie counts once for the null tag, which therefore
+    wins where little is tagged.
+    """
     movies, tags = read_tables(spark, data_dir, "movies", "movie_tags")
     counts = (
         movies.join(tags.groupBy("movie_id", "tag").count(), "movie_id")

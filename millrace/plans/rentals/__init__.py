@@ -1,4 +1,8 @@
-"""Car rentals: a star schema with surrogate keys, loaded day by day."""
+"""Car rentals: a star schema with surrogate keys, loaded day by day.
+
+A rental fact points to a car, two locations, two dates and the version of its customer that was
+current when it was delivered, so that later changes don't rewrite the past.
+"""
 
 from millrace.plans.rentals.dimensions import rental_customer_dimension, rental_date_dimension
 from millrace.plans.rentals.facts import rental_fact_load, rental_prices_by_location

@@ -78,7 +78,11 @@ def rental_customer_dimension(
 def rental_date_dimension(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None
 ) -> DataFrame:
-    """Build the calendar dimension, from the first to the last day that any rental names."""
+    """Build the calendar dimension, from the first to the last day that any rental names.
+
+    It has no gaps, so every start and end key of the fact table finds its year, month, day and
+    quarter. Returns the table, which is replaced on each run.
+    """
     workspace = workspace or Workspace.fresh(spark)
     periods = RENTALS.only("rental_period").read(spark, data_dir).select("rental_period.*")
     return workspace.database.replace("date_dimension", calendar(periods, periods.columns))

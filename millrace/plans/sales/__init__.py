@@ -1,4 +1,8 @@
-"""A store's customers, orders and order lines: analysis and table maintenance."""
+"""A store's customers, orders and order lines: analysis and table maintenance.
+
+Suppliers sell parts to customers in many countries. Amounts that are compared or ranked are rounded
+to cents first, so that ties are exact.
+"""
 
 from millrace.plans.sales.customers import (
     category_buyers,

@@ -24,7 +24,11 @@ from millrace.workspace import Workspace
 def top_suppliers_in_category(
     spark: SparkSession, data_dir: str, *, category: str = "PROMO", count: int = 10
 ) -> DataFrame:
-    """Rank the suppliers who sold the most distinct parts of a type. Ties go to the lesser key."""
+    """Rank suppliers by the breadth of their range in one type of part.
+
+    The range is the number of distinct parts that a supplier has sold. Returns the first ``count``;
+    ties go to the lesser key.
+    """
     lineitem, part, supplier = read_tables(spark, data_dir, "lineitem", "part", "supplier")
     parts = part.where(F.col("p_type") == category)
     counts = (
@@ -38,7 +42,11 @@ def top_suppliers_in_category(
 
 
 def spend_on_best_seller(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the supplier with the greatest revenue, and how much each customer spent on it."""
+    """Show whose money makes the top supplier the top supplier.
+
+    That is the known supplier with the greatest revenue, or of several the one with the lesser key.
+    Returns each of its customers with what they spent on it.
+    """
     lineitem, orders, customer, supplier = read_tables(
         spark, data_dir, "lineitem", "orders", "customer", "supplier"
     )
@@ -122,7 +130,11 @@ def part_price_comparisons(spark: SparkSession, data_dir: str) -> DataFrame:
 def yearly_status_sales(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None
 ) -> DataFrame:
-    """Report total sales, distinct orders and the mean line value per shipping year and status."""
+    """Write the annual sales report, with a row for each shipping year and line status.
+
+    A row has the total and the mean value of its lines, and the exact number of orders among them.
+    The files are sorted by year and falling total.
+    """
     workspace = workspace or Workspace.fresh(spark)
     keys = [F.year("l_shipdate").alias("sales_year"), F.col("l_linestatus").alias("status")]
     report = read_table(spark, data_dir, "lineitem").groupBy(*keys).agg(

@@ -25,9 +25,12 @@ def _priced_orders(spark: SparkSession, data_dir: str, *columns: str) -> DataFra
 
 
 def customer_order_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each order its customer's running figures, neighbouring orders and seven-day total.
+    """Set each order in the context of its customer's other orders.
 
-    Orders of the same date share their running figures. Neighbours follow date and then order key.
+    It gets the customer's sum, least and greatest amount so far, the sum of the last seven days,
+    the amounts just before and after it, and the sum of all others. Orders of the same date share
+    their running figures; neighbours follow date and then order key. Orders without a customer,
+    date or price take no part.
     """
     orders = _priced_orders(spark, data_dir, "o_orderkey", "o_custkey", "o_orderdate")
     figures = with_timeline_figures(
@@ -71,7 +74,7 @@ def global_running_total(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report daily sales with the change from the day before, a running mean and a weekly sum.
+    """Follow sales from day to day: the change, the mean so far and the sum of the last seven days.
 
     Days without orders are skipped. The windows see one row per day, however many orders there are.
     """

@@ -1,4 +1,7 @@
-"""Employees: pay, the reporting tree and staff tables."""
+"""Employees: pay, the reporting tree and staff tables.
+
+The reporting lines are not a clean tree: they have several roots, gaps and cycles.
+"""
 
 from millrace.plans.staff.analysis import (
     department_pay_ranks,

@@ -39,7 +39,10 @@ def department_pay_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 def employee_search(
     spark: SparkSession, data_dir: str, *, condition: str = DEFAULT_SEARCH
 ) -> DataFrame:
-    """Select the employees who meet a SQL condition, numbered by falling salary, name and id."""
+    """Select the employees who meet a SQL condition, numbered by falling salary, name and id.
+
+    The numbers give a stable order to page through, however many employees match.
+    """
     details = ["emp_name", "dept_id", "salary", "hiring_date"]
     found = read_table(spark, data_dir, "employees").where(condition).select("emp_id", *details)
     numbered = with_position(found, [*greatest_first(F.col("salary")), "emp_name", "emp_id"])
@@ -64,9 +67,10 @@ def org_chart_levels(spark: SparkSession, data_dir: str, *, designation: str = "
 
 
 def employee_node_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Class every employee as a leaf, root or inner node of the tree, and name their manager.
+    """Tell each employee's place in the reporting tree, their team size and their manager's name.
 
-    Whoever has no reports is a leaf, with or without a manager.
+    Whoever has no reports is a 'LEAF', with or without a manager. Of the others, those without a
+    manager are a 'ROOT' and the rest 'INNER'.
     """
     staff = read_table(spark, data_dir, "employees")
     teams = staff.groupBy(F.col("manager_id").alias("emp_id")).count()

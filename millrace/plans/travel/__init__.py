@@ -1,4 +1,8 @@
-"""Travel bookings: the daily quality gate, the fact table and customer history."""
+"""Travel bookings: the daily quality gate, the fact table and customer history.
+
+A booking file and a customer file arrive together each day. If either fails a check, nothing of
+that day is loaded.
+"""
 
 from millrace.plans.travel.gate import travel_quality_gate
 from millrace.plans.travel.transfer import bookings_unload_reload, file_format_round_trip

@@ -107,7 +107,7 @@ def accepted_dates(
 
 
 def travel_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the checks that decide whether a day's booking and customer files may be loaded.
+    """Show for each day whether its booking and customer files are fit to load, check by check.
 
     Each file must have rows, unique ids and its required fields, and bookings no negative numbers.
     Every check is reported, also after one has failed; ``verdicts`` sums the report up by date.

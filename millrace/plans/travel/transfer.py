@@ -50,11 +50,11 @@ def bookings_unload_reload(
     file_date: date | None = None,
     single_file: bool = False,
 ) -> DataFrame:
-    """Export each day's bookings as quoted files with a manifest, and load a copy from those.
+    """Hand the bookings over as daily CSV exports, and prove them by loading a copy table.
 
     Exports ``file_date``, or every delivered day; with ``single_file`` each day is one file. All
-    days share one folder, of which only the files that a manifest lists are loaded. Returns the
-    copy table.
+    days share one folder, of which only the files that a day's manifest lists are loaded. Returns
+    the copy table.
     """
     workspace = workspace or Workspace.fresh(spark)
     bookings = read_table(spark, data_dir, "travel_bookings").select(

@@ -84,7 +84,7 @@ def travel_customer_history(
 
 
 def booking_customer_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attach to each booking the customer details that were valid on its booking date.
+    """Look up where each booking's customer lived, and their email, on the day that they booked.
 
     Details hold from their ``valid_from`` until the customer's next one; of several deliveries for
     one ``valid_from`` the latest wins. Every booking comes out exactly once.

@@ -1,4 +1,8 @@
-"""Wallet payments: the keyed table, its change feed and history, settlement and extracts."""
+"""Wallet payments: the keyed table, its change feed and history, settlement and extracts.
+
+A transaction is written again whenever its status moves. Writes arrive in numbered batches, and
+each batch becomes one version of the payment table.
+"""
 
 from millrace.plans.wallet.delivery import external_store_write
 from millrace.plans.wallet.extract import incremental_extract

@@ -102,7 +102,7 @@ def wallet_time_travel(
     as_of: datetime = datetime(2024, 3, 5, 12),
     opened_at: datetime = datetime(2024, 3, 1),
 ) -> DataFrame:
-    """Read the payment table as it stood at an earlier version and at an earlier time.
+    """Show an auditor the payments as of a past version, and as of a past moment.
 
     Batches are daily: batch n is committed with the time n days after ``opened_at``.
     """

@@ -70,10 +70,11 @@ def settled_transactions_daily(
     *,
     batch_no: int | None = None,
 ) -> DataFrame:
-    """Keep completed and refunded transactions in one table, and their daily totals in another.
+    """Give finance the settled payments, and what they come to on each date.
 
-    Runs for one batch, or for all that are new. Totals are merged by date, so a date whose
-    transactions have all moved to other dates keeps its last figures. Returns the daily table.
+    Completed and refunded transactions are merged into one table, for one batch or for all that are
+    new. Their totals are then merged into another by date, so a date whose transactions have all
+    moved to other dates keeps its last figures. Returns the daily table.
     """
     workspace = workspace or Workspace.fresh(spark)
     writes = read_table(spark, data_dir, "wallet_transactions")

@@ -6,29 +6,30 @@ from millrace.sources.tables import read_table
 from millrace.sources.topics import ARCHIVE, Broker, Subscription
 from millrace.streaming.jobs import StreamJob
 from millrace.streaming.log import raw
+from millrace.streaming.logistics import trips
 from millrace.streaming.members import records
-from millrace.streaming.orders import events, food, matching
+from millrace.streaming.orders import events, food, matching, purchases, shop
+from millrace.streaming.products import inventory, prices
 from millrace.streaming.runner import DEFAULT_INTERVAL
 from millrace.streaming.spend import totals
-from millrace.streaming.stores import keyed, products
 from millrace.workspace import Workspace
 
 STREAM_JOBS: dict[str, StreamJob] = {
     "closed_user_windows": totals.closed_user_windows,
     "food_payment_matching": food.food_payment_matching,
-    "inventory_state": keyed.inventory_state,
+    "inventory_state": inventory.inventory_state,
     "item_counts": events.item_counts,
     "large_orders": events.large_orders,
     "large_purchases": events.LARGE_PURCHASES.job(events.ORDER_EVENTS),
     "member_age_filter": records.member_age_filter,
     "member_cleaning": records.member_cleaning,
     "order_payment_matching": matching.order_payment_matching,
-    "product_prices": products.product_prices,
-    "purchase_decoding": products.avro_decoding(products.PURCHASES, products.PURCHASE_SCHEMA, 1),
+    "product_prices": prices.product_prices,
+    "purchase_decoding": purchases.purchase_decoding(),
     "raw_messages": raw.raw_messages,
-    "shop_orders": keyed.shop_orders,
+    "shop_orders": shop.shop_orders,
     "topic_traffic": raw.topic_traffic,
-    "truck_trips": keyed.truck_trips,
+    "truck_trips": trips.truck_trips,
     "user_totals": totals.user_totals,
     "user_window_totals": totals.user_window_totals,
 }

@@ -74,9 +74,10 @@ def member_cleaning(messages: DataFrame, streams: Streams) -> Result:
 def member_age_filter_stream(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None
 ) -> DataFrame:
-    """Parse a stream of member records and pass on those older than 25.
+    """Derive a stream of the members over 25, for consumers that only deal with those.
 
-    On a live broker the job emits at the interval of its ``Streams``, ten seconds by default.
+    Members without an age are left out. On a live broker the job emits at the interval of its
+    ``Streams``, ten seconds by default. Returns what it has emitted.
     """
     return member_age_filter.backfill(spark, data_dir, workspace)
 
@@ -84,5 +85,9 @@ def member_age_filter_stream(
 def member_cleaning_stream(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None
 ) -> DataFrame:
-    """Clean and enrich streamed member records, append them to a typed table, and return it."""
+    """Make streamed member records fit for the warehouse, and append them to its member table.
+
+    Gaps are filled with defaults, names are capitalised and emails lower-cased. A member with over
+    500 points is 'Platinum'. Malformed messages are set aside. Returns the table.
+    """
     return member_cleaning.backfill(spark, data_dir, workspace)

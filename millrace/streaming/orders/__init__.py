@@ -1,4 +1,4 @@
-"""Order streams: matching payments, counting, relaying and routing."""
+"""Order streams: decoding, validating, counting and routing them, and matching their payments."""
 
 from millrace.streaming.orders.events import (
     item_counts_stream,
@@ -7,11 +7,16 @@ from millrace.streaming.orders.events import (
 )
 from millrace.streaming.orders.food import food_order_payment_join
 from millrace.streaming.orders.matching import order_payment_state_join
+from millrace.streaming.orders.purchases import avro_purchases_decode
+from millrace.streaming.orders.shop import shop_orders_keyed_store, shop_orders_rejected
 
 __all__ = [
+    "avro_purchases_decode",
     "food_order_payment_join",
     "item_counts_stream",
     "large_orders_relay",
     "order_payment_state_join",
     "purchase_event_routing",
+    "shop_orders_keyed_store",
+    "shop_orders_rejected",
 ]

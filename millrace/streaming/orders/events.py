@@ -96,14 +96,21 @@ def large_orders(messages: DataFrame, streams: Streams) -> Result:
 def item_counts_stream(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None
 ) -> DataFrame:
-    """Keep and return a live count of orders per item, and derive a stream of shirt orders."""
+    """Show at any moment how often each item has been ordered.
+
+    The orders for shirts are also passed on to a topic of their own. Returns the counts.
+    """
     return item_counts.backfill(spark, data_dir, workspace)
 
 
 def large_orders_relay(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None
 ) -> DataFrame:
-    """Validate streamed orders and republish those worth more than 100. Returns what it relayed."""
+    """Pass the orders worth more than 100 on to a topic of their own, for special handling.
+
+    An order without a valid id, status or price is set aside with the reason. Returns what has been
+    relayed.
+    """
     return large_orders.backfill(spark, data_dir, workspace)
 
 

@@ -56,14 +56,22 @@ def closed_user_windows(messages: DataFrame, streams: Streams) -> Result:
 def user_totals_stream(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None
 ) -> DataFrame:
-    """Keep a running total of spending per user. Repeated and late messages all count."""
+    """Show at any moment how much each user has spent in all.
+
+    Repeated and late messages all count. Returns the table of totals, which is complete after every
+    batch.
+    """
     return user_totals.backfill(spark, data_dir, workspace)
 
 
 def user_window_totals_stream(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None
 ) -> DataFrame:
-    """Keep spending totals per user and three-minute window, however late the events arrive."""
+    """Show how much each user spent in every three minutes, correcting old windows at any time.
+
+    No message is too late, at the price of state that keeps growing. Returns the table of totals,
+    which is complete after every batch.
+    """
     return user_window_totals.backfill(spark, data_dir, workspace)
 
 

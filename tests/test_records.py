@@ -16,8 +16,8 @@ from millrace.sources.avro_records import decode
 from millrace.sources.csv_records import parse_csv
 from millrace.sources.feeds import Feed
 from millrace.sources.json_records import parse_json
-from millrace.streaming.stores import avro_purchases_decode
-from millrace.streaming.stores.products import PURCHASE_SCHEMA
+from millrace.streaming.orders import avro_purchases_decode
+from millrace.streaming.orders.purchases import PURCHASE_SCHEMA
 from tests.support import assert_same_rows, frame, message_log, physical_plan, rows
 
 

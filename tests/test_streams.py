@@ -10,8 +10,9 @@ import pytest
 from millrace.functions.times import EPOCH
 from millrace.operators import skew
 from millrace.streaming.log import broker_topic_connect
+from millrace.streaming.logistics.trips import truck_trips, truck_trips_of_vehicle
 from millrace.streaming.members.records import member_age_filter, member_cleaning
-from millrace.streaming.orders import purchase_event_routing
+from millrace.streaming.orders import purchase_event_routing, shop_orders_rejected
 from millrace.streaming.orders.events import Route, item_counts, large_orders
 from millrace.streaming.orders.food import busy_order_ids, food_payment_matching
 from millrace.streaming.orders.matching import (
@@ -20,11 +21,10 @@ from millrace.streaming.orders.matching import (
     paid_orders,
     settle_spells,
 )
+from millrace.streaming.products.inventory import inventory_state
+from millrace.streaming.products.prices import product_prices
 from millrace.streaming.runner import Streams
 from millrace.streaming.spend.totals import closed_user_windows, user_totals
-from millrace.streaming.stores import shop_orders_rejected, truck_trips_of_vehicle
-from millrace.streaming.stores.keyed import inventory_state, truck_trips
-from millrace.streaming.stores.products import product_prices
 from tests.support import START, interrupt, local, message_log, rows
 
 DAY = 24 * 60
