@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from millrace.functions.numbers import first_label
 from millrace.operators.dedup import last_per_key
 from millrace.operators.quality import count_violations, not_null
 from millrace.operators.ranking import top_rows
+from millrace.session import no_rows
 from millrace.sources.tables import read_table
 from millrace.warehouse.snapshots import Run
 from millrace.workspace import Workspace
@@ -47,12 +49,13 @@ def diagnosis_gender_ratio(workspace: Workspace) -> DataFrame:
 
     The report covers the Parquet files in the admissions inbox, and stays as it is if none wait.
     """
-    reader = workspace.spark.read.schema("patient_id string, gender string, diagnosis_code string")
+    schema = StructType.fromDDL("patient_id string, gender string, diagnosis_code string")
     ratios = workspace.table("diagnosis_gender_ratio", ["diagnosis_code"])
-    ratios.create(gender_ratios(reader.parquet()).schema)
+    ratios.create(gender_ratios(no_rows(workspace.spark, schema)).schema)
 
     def publish(files: list[str], run: Run) -> None:
-        ratios.overwrite(gender_ratios(reader.parquet(*files, recursiveFileLookup=True)), run)
+        admissions = workspace.spark.read.schema(schema).parquet(*files, recursiveFileLookup=True)
+        ratios.overwrite(gender_ratios(admissions), run)
 
     workspace.landing("admissions").load_arrivals(publish)
     return ratios.read()

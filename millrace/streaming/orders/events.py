@@ -54,6 +54,7 @@ class Route:
         """The streaming job that routes the events of a topic."""
 
         def event_routing(messages: DataFrame, streams: Streams) -> Result:
+            """Publish the events that match a route to its target."""
             return streams.publish(self.target, self.apply(source.records(messages)), "message_id")
 
         return StreamJob(event_routing, [source])

@@ -29,13 +29,11 @@ PURCHASE_SCHEMA = {
 
 
 def purchase_decoding(schema: dict = PURCHASE_SCHEMA, schema_id: int = SCHEMA_ID) -> StreamJob:
-    """The job that decodes messages into the output ``purchases``, or ``purchases_rejected``.
-
-    A message is a zero byte, ``schema_id`` in four bytes, and one record of the Avro ``schema``.
-    """
+    """The streaming job for purchases that are written with the given Avro schema."""
     prefix = b"\0" + schema_id.to_bytes(4, "big")
 
     def decode_purchases(messages: DataFrame, streams: Streams) -> Result:
+        """Append decoded messages to the output ``purchases``, and set the others aside."""
         spark, workspace = messages.sparkSession, streams.workspace
         records = BatchFolder(spark, workspace.output("purchases"))
         rejects = BatchFolder(spark, workspace.output("purchases_rejected"))

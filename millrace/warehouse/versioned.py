@@ -25,6 +25,7 @@ from millrace.functions.lookups import looked_up
 from millrace.functions.sql_text import quote_name
 from millrace.functions.times import utc_now
 from millrace.operators.merge import DELETED, apply_changes, newest_changes
+from millrace.session import no_rows
 from millrace.warehouse.snapshots import Run, Snapshot
 
 log = logging.getLogger(__name__)
@@ -260,6 +261,7 @@ class VersionedTable:
         return replace(state, pending=self._write(state, self._pending(state)))
 
     def _settle(self, state: Snapshot) -> Snapshot:
+        """Rewrite the table with its pending batches applied."""
         if not state.pending:
             return state
         return replace(state, settled=self._write(state, self._rows(state)), pending=[])
@@ -276,12 +278,14 @@ class VersionedTable:
         return apply_changes(settled, self._pending(state), self.keys, self.unique)
 
     def _pending(self, state: Snapshot) -> DataFrame:
+        """The pending batches as one, in which each key has only its latest change."""
         changes = self._scan(state, state.pending)
         if _count_writes(state.pending) > 1:
             changes = newest_changes(changes, self.keys, _WRITE, self.unique)
         return changes.drop(_WRITE)
 
     def _write(self, state: Snapshot, rows: DataFrame) -> list[str]:
+        """Store rows in new folders, one per partition, which no version lists yet."""
         folder = _new_folder(state)
         self._placed(rows).write.partitionBy(*self.partition_by).parquet(self.location(folder))
         return self._leaves(folder)
@@ -298,16 +302,16 @@ class VersionedTable:
         return leaves
 
     def _scan(self, state: Snapshot, folders: list[str]) -> DataFrame:
+        """The rows in the folders, each with the write that stored it and its ``DELETED`` flag."""
         schema = StructType.fromJson(state.schema)
-        stored = StructType(list(schema)).add(DELETED, "boolean").add(_WRITE, "string")
-        reader = self.spark.read.schema(stored)
-        if folders:
-            reader = reader.option("basePath", f"{self.root}/data")
+        stored = StructType(list(schema)).add(_WRITE, "string").add(DELETED, "boolean")
+        if not folders:
+            return no_rows(self.spark, stored)
+        reader = self.spark.read.schema(stored).option("basePath", f"{self.root}/data")
         rows = reader.parquet(*map(self.location, folders)).selectExpr(
             *map(quote_name, schema.names), _WRITE, f"{DELETED} IS TRUE AS {DELETED}"
         )
-        # A limit of zero lets the optimizer drop whatever is joined with an empty table.
-        return self._rename_partitions(rows, _EMPTY_TEXT, "") if folders else rows.limit(0)
+        return self._rename_partitions(rows, _EMPTY_TEXT, "")
 
     def _rename_partitions(self, rows: DataFrame, old: str, new: str) -> DataFrame:
         names = [name for name in self.partition_by if rows.schema[name].dataType == StringType()]

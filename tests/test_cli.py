@@ -10,6 +10,7 @@ import pytest
 from millrace.cli import all_jobs, build_parser, main
 from millrace.session import default_settings, materialize, shared_folder
 from millrace.sources.topics import Broker
+from millrace.streaming.log.live import STREAM_JOBS
 from tests.support import data_folder, local, physical_plan, rows
 
 
@@ -24,6 +25,7 @@ def test_every_job_explains_itself(capsys):
 def test_the_job_list_is_complete():
     listing = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
     assert re.findall(r"^\| `(\w+)`", listing, re.MULTILINE) == list(all_jobs())
+    assert re.findall(r"^- `(\w+)`", listing, re.MULTILINE) == list(STREAM_JOBS)
 
 
 def test_options_are_read_as_their_types():
