@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -47,6 +47,11 @@ class Topic:
         return self.parse(messages).where(WELL_FORMED).drop("payload", WELL_FORMED)
 
 
+def partition_of(message_id: str) -> Column:
+    """The partition from which ``Broker.read`` took the message with the id in the named column."""
+    return F.col(message_id) % _MAX_PARTITIONS
+
+
 def to_messages(rows: DataFrame, key: str, beside: Sequence[str] = ()) -> DataFrame:
     """Rows as the ``key`` and JSON ``value`` that a broker takes, and the columns ``beside``."""
     value = F.to_json(F.struct(*rows.drop(*beside).columns), ISO_TIMES)

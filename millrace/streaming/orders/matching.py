@@ -9,18 +9,19 @@ Whatever it does, a payment leaves no order waiting. Payments thus cut an id's m
 Python function per id. The state between batches is a table of the orders still waiting.
 """
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.files import BatchFolder
+from millrace.functions.times import moment
 from millrace.operators.hierarchy import descendants
 from millrace.operators.joins import salted_join
 from millrace.operators.windows import with_running_sums
 from millrace.session import materialize, run_together
 from millrace.sources.fields import INT, TEXT
-from millrace.sources.topics import ARRIVAL_ORDER, Topic
+from millrace.sources.topics import ARRIVAL_ORDER, Topic, partition_of
 from millrace.streaming.jobs import consumes
 from millrace.streaming.runner import Result, Streams
 from millrace.workspace import Workspace
@@ -119,22 +120,28 @@ def paid_orders(spells: DataFrame) -> DataFrame:
 
 @consumes(ORDERS, PAYMENTS, in_order=True)
 def order_payment_matching(messages: DataFrame, streams: Streams) -> Result:
-    """Append paid orders to the output ``paid_orders``, and carry unpaid ones until they lapse."""
+    """Append paid orders to the output ``paid_orders``, and carry unpaid ones until they lapse.
+
+    On a live broker, messages from partitions that are ahead of the others are put off to a later
+    batch, so that no payment is judged before its order has been read.
+    """
     spark, events = messages.sparkSession, order_events(messages)
     facts = BatchFolder(spark, streams.workspace.output("paid_orders"))
     waiting = BatchFolder(spark, streams.workspace.path("state", "waiting_orders"))
 
     def match(batch: DataFrame, batch_id: int) -> None:
+        now = _clock(batch, is_live=streams.broker is not None)
         if batch_id > 0:
             carried = spark.read.schema(batch.schema).parquet(waiting.location(batch_id - 1))
             batch = batch.union(carried)
-        spells = materialize(settle_spells(batch))
-        clock = batch.agg(F.max("arrived_at")).scalar()
-        still_waiting = spells.where("ended IS NULL").where(F.col("arrived_at") + WAIT >= clock)
+        is_due = F.col("arrived_at") <= now
+        spells = materialize(settle_spells(batch.where(is_due)))
+        unpaid = spells.where(F.col("ended").isNull() & (F.col("arrived_at") + WAIT >= now))
+        unsettled = batch.where(~is_due).unionByName(unpaid.drop("ended"), allowMissingColumns=True)
         run_together(
             spark,
             lambda: facts.add(paid_orders(spells), batch_id),
-            lambda: waiting.add(still_waiting.drop("ended"), batch_id),
+            lambda: waiting.add(unsettled, batch_id),
         )
 
     streams.for_each_batch("order_payment_matching", events, match, reused=True)
@@ -142,6 +149,17 @@ def order_payment_matching(messages: DataFrame, streams: Streams) -> Result:
     return lambda: facts.read(schema)
 
 
+def _clock(events: DataFrame, is_live: bool) -> Column:
+    """The arrival time up to which a batch has left out no message.
+
+    A replayed batch is whole. A live one is whole only as far as its slowest partition has been
+    read; a partition that is missing from it had nothing to read.
+    """
+    partition = [F.col("payment").isNull(), partition_of("message_id")] if is_live else []
+    reached = events.groupBy(*partition).agg(F.max("arrived_at").alias("arrived_at"))
+    return moment(reached.agg(F.min("arrived_at")).first()[0] or datetime.min)
+
+
 def order_payment_state_join(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None
 ) -> DataFrame:

@@ -4,17 +4,32 @@ Addresses and credentials are made up for the tests.
 """
 
 import json
+import sys
+import uuid
 from datetime import UTC, datetime
+from pathlib import Path
 from unittest.mock import MagicMock
 
 import duckdb
 import pytest
-from pyspark.sql.datasource import DataSource, SimpleDataSourceStreamReader
+from pyspark import cloudpickle
+from pyspark.sql.datasource import (
+    DataSource,
+    DataSourceStreamWriter,
+    SimpleDataSourceStreamReader,
+    WriterCommitMessage,
+)
 
 from millrace.sinks.stores import ConnectorStore, SqlWarehouse
+from millrace.sources.tables import stream_table
 from millrace.sources.topics import Broker, Subscription
 from millrace.streaming.log import broker_topic_connect
-from tests.support import frame, rows
+from millrace.streaming.orders.events import large_orders
+from millrace.streaming.runner import Streams
+from tests.support import frame, message_log, rows
+
+# The stand-ins run in Spark's own Python processes, which may not be able to import this module.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 class EchoingBroker(DataSource):
@@ -44,6 +59,24 @@ class OneMessage(SimpleDataSourceStreamReader):
         return iter(self.messages[start["read"] : end["read"]])
 
 
+class RecordingBroker(DataSource):
+    """Keeps what it is sent in a folder per topic, below the one given as its servers."""
+
+    def streamWriter(self, schema, overwrite):
+        return FilePerMessage(Path(self.options["kafka.bootstrap.servers"], self.options["topic"]))
+
+
+class FilePerMessage(DataSourceStreamWriter):
+    def __init__(self, folder):
+        self.folder = folder
+
+    def write(self, iterator):
+        self.folder.mkdir(parents=True, exist_ok=True)
+        for message in iterator:
+            (self.folder / uuid.uuid4().hex).write_text(json.dumps(message.asDict()))
+        return WriterCommitMessage()
+
+
 def test_a_live_job_hands_the_callers_settings_to_the_connector(spark):
     spark.dataSource.register(EchoingBroker)
     broker = Broker("broker.invalid:9092", {"kafka.security.protocol": "SSL"}, "EchoingBroker")
@@ -61,6 +94,18 @@ def test_a_live_job_hands_the_callers_settings_to_the_connector(spark):
     }
 
 
+def test_a_live_job_publishes_keyed_json_to_its_topic(spark, workspace, inputs, tmp_path):
+    spark.dataSource.register(RecordingBroker)
+    order = {"order_id": 9, "order_status": "New", "total_price": 101.0}
+    data = inputs(log=message_log(spark, ("order_events", 0, order)))
+    streams = Streams(workspace, None, Broker(str(tmp_path), connector="RecordingBroker"))
+    large_orders.start(stream_table(spark, data, "log"), streams)
+    streams.wait()
+
+    (sent,) = (json.loads(file.read_text()) for file in (tmp_path / "large_orders").iterdir())
+    assert (sent["key"], json.loads(sent["value"])) == ("9", {"message_id": 1, **order})
+
+
 @pytest.mark.parametrize("settings", [{"start_from": "middle"}, {"messages_per_batch": 0}])
 def test_impossible_subscriptions_are_refused(settings):
     with pytest.raises(ValueError):

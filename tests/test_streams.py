@@ -9,6 +9,8 @@ import pytest
 
 from millrace.functions.times import EPOCH
 from millrace.operators import skew
+from millrace.sources.tables import stream_table
+from millrace.sources.topics import Broker
 from millrace.streaming.log import broker_topic_connect
 from millrace.streaming.logistics.trips import truck_trips, truck_trips_of_vehicle
 from millrace.streaming.members.records import member_age_filter, member_cleaning
@@ -79,6 +81,17 @@ def test_spells_that_are_too_long_to_gather_give_the_same_matches(spark):
     assert rows(paid, "payment_amount", "order_amount") == matched_one_by_one(messages)
 
 
+def test_a_live_payment_that_is_read_before_its_order_waits_for_it(spark, workspace, inputs):
+    # The payments' partition is further along than the orders' when the first batch is cut.
+    first = [("orders", 0, "a"), ("payments", 5, "b")]
+    streams = Streams(workspace, None, Broker("never contacted"))
+    for batch in (first, [("orders", 3, "b")], [("orders", 9, "c")]):
+        log = message_log(spark, *((topic, at, {"order_id": name}) for topic, at, name in batch))
+        messages = stream_table(spark, inputs(log=log), "log")
+        paid = streams.run(order_payment_matching.start, messages)
+    assert rows(paid, "order_id") == [("b",)]
+
+
 def test_only_orders_that_still_wait_are_remembered(spark, workspace):
     arrivals = [("orders", 0, "lapsed"), ("orders", 1, "waiting"), ("orders", 2, "paid")]
     arrivals.append(("payments", 16, "paid"))
