@@ -89,7 +89,7 @@ def _json_members(document: str, layout: fields.Layout, template: str) -> list[s
     ]
 
 
-def _from_json(value: str, field) -> str:
+def _from_json(value: str, field: fields.Field) -> str:
     text = f"json_extract_string({value}, '$')"
     if isinstance(field, list):
         element = f"e{len(value)}"

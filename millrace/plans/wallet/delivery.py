@@ -1,6 +1,7 @@
 """Handing payment tables over to an outside store."""
 
-from functools import reduce
+from collections.abc import Callable
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,29 @@ from millrace.sources.tables import read_table
 from millrace.workspace import Workspace
 
 
+def deliver_payments(workspace: Workspace, writes: DataFrame, store: Store) -> None:
+    """Bring the store's three payment tables up to date, each with its own record of progress."""
+    spark = workspace.spark
+    last_batch = writes.agg(F.max("batch_no")).first()[0]
+
+    def send_new(table: str, send: Callable[[str, DataFrame], None]) -> None:
+        progress = Journal(spark, workspace.path("marks", f"delivered_{table}"))
+        delivered = (progress.latest() or {}).get("batch_no")
+        send(table, writes if delivered is None else writes.where(F.col("batch_no") > delivered))
+        progress.append({"batch_no": last_batch})
+
+    def upsert(table: str, new: DataFrame) -> None:
+        store.upsert(table, final_writes(new), ["transaction_id"])
+
+    totals = daily_totals(final_writes(settling_writes(writes)))
+    run_together(
+        spark,
+        partial(send_new, "payments", upsert),
+        partial(send_new, "payment_writes", store.append),
+        partial(store.overwrite, "settled_daily", totals),
+    )
+
+
 def external_store_write(
     spark: SparkSession,
     data_dir: str,
@@ -24,26 +48,13 @@ def external_store_write(
 ) -> DataFrame:
     """Deliver payment facts by upsert, the write log by append and daily totals by overwrite.
 
-    Only batches since the last complete delivery are sent; a delivery that failed is sent again,
-    which may repeat rows of the appended log. Without a ``store`` the tables go to a folder in the
+    A table is sent only the batches that it hasn't had. An append that was cut short is sent
+    again, which may repeat rows of the log. Without a ``store`` the tables go to a folder in the
     workspace. Returns a receipt, read from the store: each table's rows and total amount.
     """
     workspace = workspace or Workspace.fresh(spark)
     store = store or FolderStore(workspace.output("delivered"))
-    progress = Journal(spark, workspace.path("marks", "payment_delivery"))
-    writes = read_table(spark, data_dir, "wallet_transactions")
-    last_batch = writes.agg(F.max("batch_no")).first()[0]
-    delivered = (progress.latest() or {}).get("batch_no")
-    new = writes if delivered is None else writes.where(F.col("batch_no") > delivered)
-    totals = daily_totals(final_writes(settling_writes(writes)))
-
-    run_together(
-        spark,
-        lambda: store.upsert("payments", final_writes(new), ["transaction_id"]),
-        lambda: store.append("payment_writes", new),
-        lambda: store.overwrite("settled_daily", totals),
-    )
-    progress.append({"batch_no": last_batch})
+    deliver_payments(workspace, read_table(spark, data_dir, "wallet_transactions"), store)
 
     def receipt(table: str, mode: str, amount: Column) -> DataFrame:
         return store.read(spark, table).select(

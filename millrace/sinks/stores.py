@@ -7,6 +7,7 @@ class path. Addresses and credentials come only from the caller's ``options``.
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from typing import override
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,16 +43,20 @@ class FolderStore(Store):
     def _table(self, spark: SparkSession, table: str, keys: Sequence[str] = ()) -> VersionedTable:
         return VersionedTable(spark, f"{self.root}/{table}", keys)
 
-    def overwrite(self, table, rows):
+    @override
+    def overwrite(self, table: str, rows: DataFrame) -> None:
         self._table(rows.sparkSession, table).overwrite(rows)
 
-    def append(self, table, rows):
+    @override
+    def append(self, table: str, rows: DataFrame) -> None:
         self._table(rows.sparkSession, table).append(rows)
 
-    def upsert(self, table, rows, keys):
+    @override
+    def upsert(self, table: str, rows: DataFrame, keys: Sequence[str]) -> None:
         self._table(rows.sparkSession, table, keys).merge(rows)
 
-    def read(self, spark, table):
+    @override
+    def read(self, spark: SparkSession, table: str) -> DataFrame:
         return self._table(spark, table).read()
 
 
@@ -72,17 +77,21 @@ class ConnectorStore(Store):
         options = {**self.options, self.table_option: table, **extra}
         rows.write.format(self.connector).options(**options).mode(mode).save()
 
-    def overwrite(self, table, rows):
+    @override
+    def overwrite(self, table: str, rows: DataFrame) -> None:
         self._save(table, rows, "overwrite")
 
-    def append(self, table, rows):
+    @override
+    def append(self, table: str, rows: DataFrame) -> None:
         self._save(table, rows, "append")
 
-    def upsert(self, table, rows, keys):
+    @override
+    def upsert(self, table: str, rows: DataFrame, keys: Sequence[str]) -> None:
         identity = {self.key_option: ",".join(keys)} if self.key_option else {}
         self._save(table, rows, "append", **identity)
 
-    def read(self, spark, table):
+    @override
+    def read(self, spark: SparkSession, table: str) -> DataFrame:
         options = {**self.options, self.table_option: table}
         return spark.read.format(self.connector).options(**options).load()
 
@@ -99,7 +108,8 @@ class SqlWarehouse(ConnectorStore):
     execute: Callable[[str], object] = field(kw_only=True)
     quote: str = field(default='"', kw_only=True)
 
-    def upsert(self, table, rows, keys):
+    @override
+    def upsert(self, table: str, rows: DataFrame, keys: Sequence[str]) -> None:
         stage = f"{table}_stage"
         self.overwrite(stage, rows)
         self.append(table, rows.limit(0))

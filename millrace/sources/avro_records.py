@@ -19,6 +19,8 @@ from pyspark.sql.types import StructType
 # The decoder travels with its tasks, so executors don't need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+AvroType = str | list | dict
+
 _MICROS_PER_UNIT = {"timestamp-millis": 1000, "timestamp-micros": 1}
 
 
@@ -58,21 +60,25 @@ class _Reader:
         self.sound = np.array(payloads.is_valid())
 
     def require(self, rows: np.ndarray, condition: np.ndarray) -> np.ndarray:
+        """Mark the payloads for which the condition fails as broken, and say which are sound."""
         self.sound[rows] &= condition
         return self.sound[rows]
 
     def advance(self, rows: np.ndarray, sizes: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
+        """Step over some bytes, giving their starts and sizes. A broken payload stays put."""
         starts = self.at[rows]
         sizes = sizes * self.require(rows, (sizes >= 0) & (sizes <= self.end[rows] - starts))
         self.at[rows] += sizes
         return starts, sizes
 
     def fixed(self, rows: np.ndarray, dtype: str) -> np.ndarray:
+        """A number of fixed width."""
         width = np.dtype(dtype).itemsize
         starts, _ = self.advance(rows, width)
         return self.data[starts[:, None] + np.arange(width)].view(dtype).ravel()
 
     def integer(self, rows: np.ndarray, bits: int = 64) -> np.ndarray:
+        """A zigzag-coded integer, seven bits to the byte."""
         zigzag, unfinished = np.zeros(len(rows), np.uint64), np.arange(len(rows))
         for shift in range(0, bits, 7):
             byte = self.fixed(rows[unfinished], "u1").astype(np.uint64)
@@ -84,10 +90,12 @@ class _Reader:
         return ((zigzag >> 1).view(np.int64) ^ -(zigzag & 1).view(np.int64)) * self.sound[rows]
 
     def choice(self, rows: np.ndarray, count: int) -> np.ndarray:
+        """The index of a union's branch or an enum's symbol."""
         index = self.integer(rows)
         return index * self.require(rows, (index >= 0) & (index < count))
 
     def binary(self, rows: np.ndarray) -> pa.Array:
+        """A length, and that many bytes."""
         starts, sizes = self.advance(rows, self.integer(rows))
         offsets = np.append(0, sizes.cumsum()).astype(np.int32)
         content = self.data[np.repeat(starts - offsets[:-1], sizes) + np.arange(offsets[-1])]
@@ -95,6 +103,7 @@ class _Reader:
         return pa.Array.from_buffers(pa.binary(), len(rows), buffers)
 
     def text(self, rows: np.ndarray, raw: pa.Array) -> pa.Array:
+        """Bytes that have been read, as UTF-8 text."""
         try:
             return raw.cast(pa.string())
         except pa.ArrowInvalid:
@@ -105,7 +114,8 @@ class _Reader:
             halves = (slice(len(rows) // 2), slice(len(rows) // 2, None))
             return pa.concat_arrays([self.text(rows[half], raw[half]) for half in halves])
 
-    def array(self, rows: np.ndarray, item_schema) -> pa.Array:
+    def array(self, rows: np.ndarray, item_schema: AvroType) -> pa.Array:
+        """Blocks of items, each behind its count, up to a count of zero."""
         owners, items = [rows[:0]], [self.value(rows[:0], item_schema)]
         unfinished, left_in_block = np.arange(len(rows)), np.zeros(len(rows), np.int64)
         while unfinished.size:
@@ -122,7 +132,8 @@ class _Reader:
         in_order = pa.concat_arrays(items).take(owner.argsort(kind="stable"))
         return pa.ListArray.from_arrays(offsets, in_order)
 
-    def value(self, rows: np.ndarray, schema) -> pa.Array:
+    def value(self, rows: np.ndarray, schema: AvroType) -> pa.Array:
+        """A value of any supported type."""
         match schema:
             case "boolean":
                 byte = self.fixed(rows, "u1")

@@ -48,13 +48,14 @@ ISO_TIME = FieldType("timestamp_ntz", "string", f"{_DAY}T{_CLOCK}Z?")
 EPOCH_MILLIS = FieldType("timestamp_ntz", "millis")
 ANY = FieldType("string", "any")
 
-Layout = Mapping[str, "FieldType | Layout | list"]
+type Field = FieldType | Layout | list[Field]
+type Layout = Mapping[str, Field]
 
 # The column in which a parser says whether the record as a whole could be read.
 WELL_FORMED = "well_formed"
 
 
-def type_sql(field, leaf_type: Callable[[FieldType], str] = attrgetter("sql_type")) -> str:
+def type_sql(field: Field, leaf_type: Callable[[FieldType], str] = attrgetter("sql_type")) -> str:
     """The Spark type of a layout or of one of its fields."""
     if isinstance(field, FieldType):
         return leaf_type(field)

@@ -8,7 +8,7 @@ once, and stays in generated code.
 from pyspark.sql import DataFrame
 
 from millrace.functions.sql_text import computed_once, quote_name
-from millrace.sources.fields import ANY, WELL_FORMED, FieldType, Layout, type_sql
+from millrace.sources.fields import ANY, WELL_FORMED, Field, FieldType, Layout, type_sql
 
 _MARKER = "_end_of_record"
 
@@ -62,7 +62,7 @@ def _parsing_steps(column: str, layout: Layout) -> list[list[str]]:
     ]
 
 
-def _typed(value: str, field) -> str:
+def _typed(value: str, field: Field) -> str:
     if isinstance(field, FieldType):
         return _typed_scalar(value, field)
     if isinstance(field, list):

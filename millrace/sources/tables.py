@@ -1,5 +1,6 @@
 """The input tables of a data folder."""
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,7 +50,7 @@ def bytes_per_batch(spark: SparkSession) -> int:
     return BATCH_BYTES_PER_PARTITION * shuffle_partitions(spark)
 
 
-def deliveries(rows: DataFrame, column: str, only=None) -> list:
+def deliveries(rows: DataFrame, column: str, only: date | int | None = None) -> list:
     """The dates or batch numbers for which a job has to run, in order; just ``only`` if given.
 
     Their number grows with the time that a table covers, and not with its rows.

@@ -66,7 +66,7 @@ class Subscription:
     start_from: str = "earliest"
     messages_per_batch: int = 500_000_000
 
-    def __post_init__(self):
+    def __post_init__(self) -> None:
         if self.start_from not in ("earliest", "latest"):
             raise ValueError(f"start from 'earliest' or 'latest', not {self.start_from!r}")
         if self.messages_per_batch < 1:

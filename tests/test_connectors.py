@@ -20,13 +20,23 @@ from pyspark.sql.datasource import (
     WriterCommitMessage,
 )
 
-from millrace.sinks.stores import ConnectorStore, SqlWarehouse
+from millrace.plain_sql import sql_for
+from millrace.plans.wallet import external_store_write
+from millrace.sinks.stores import ConnectorStore, FolderStore, SqlWarehouse
 from millrace.sources.tables import stream_table
 from millrace.sources.topics import Broker, Subscription
 from millrace.streaming.log import broker_topic_connect
 from millrace.streaming.orders.events import large_orders
 from millrace.streaming.runner import Streams
-from tests.support import frame, message_log, rows
+from tests.support import (
+    Interrupted,
+    assert_matches_sql,
+    data_folder,
+    frame,
+    interrupt,
+    message_log,
+    rows,
+)
 
 # The stand-ins run in Spark's own Python processes, which may not be able to import this module.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -135,6 +145,15 @@ def test_a_connector_overwrites_and_appends(spark, workspace):
     assert rows(store.read(spark, table)) == [(0,), (0,), (1,)]
 
 
+def test_a_failed_upsert_does_not_make_the_log_be_appended_twice(spark, workspace, monkeypatch):
+    data = data_folder("sf0.001")
+    with monkeypatch.context() as patch, pytest.raises(Interrupted):
+        patch.setattr(FolderStore, "upsert", interrupt)
+        external_store_write(spark, data, workspace)
+    receipt = external_store_write(spark, data, workspace)
+    assert_matches_sql(receipt, sql_for(external_store_write), data)
+
+
 def test_a_warehouse_merges_its_stage_table(spark, monkeypatch):
     with duckdb.connect() as connection:
 
