@@ -13,6 +13,7 @@ from millrace.functions.numbers import (
 )
 from millrace.functions.sql_text import quote_name
 from millrace.operators.dedup import last_per_key
+from millrace.operators.joins import salted_join
 from millrace.operators.ranking import top_rows
 from millrace.operators.subqueries import compare_all
 from millrace.sinks.exports import export, read_export
@@ -30,9 +31,9 @@ def top_suppliers_in_category(
     ties go to the lesser key.
     """
     lineitem, part, supplier = read_tables(spark, data_dir, "lineitem", "part", "supplier")
-    parts = part.where(F.col("p_type") == category)
+    parts = part.where(F.col("p_type") == category).selectExpr("p_partkey AS l_partkey")
     counts = (
-        lineitem.join(parts, F.col("l_partkey") == F.col("p_partkey"), "left_semi")
+        salted_join(lineitem.select("l_partkey", "l_suppkey"), parts, ["l_partkey"], "left_semi")
         .groupBy(F.col("l_suppkey").alias("s_suppkey"))
         .agg(F.count_distinct("l_partkey").alias("product_count"))
     )
