@@ -37,9 +37,17 @@ GZIP_LEVEL, GZIP_FRAMING = 1, 31
 INDEX_SUFFIX = ".idx"
 PAGE_ID, REFERS_TO_PAGE_ID = "WARC-Page-ID", "WARC-Refers-To-Page-ID"
 HTTP_RESPONSE = "application/http; msgtype=response"
-HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
+CATALOGUE_COLUMNS = """
+    path string, record_id string, page_id long, payload_bytes long, payload_digest string
+"""
+ARCHIVE_COLUMNS = """
+    source string, path string, n_records long, spans array<struct<start long, end long>>
+"""
 RECORD_COLUMNS = """
     path string, offset long, length long, record_id string, record_type string, url string,
     page_id long, refers_to long, payload_bytes long, payload_digest string, payload binary
@@ -69,8 +77,7 @@ def write_archives(pages: DataFrame, folder: str, fetched_at: datetime | None =
     rows = pages.select(
         F.col("page_id").cast("long"), text_of("url").alias("url"), text_of("html").alias("html")
     )
-    columns = "path string, record_id string, page_id long, payload_bytes long, payload_digest string"
-    return materialize(_map_rows(rows, write, columns))
+    return materialize(_map_rows(rows, write, CATALOGUE_COLUMNS))
 
 
 def with_revisits(catalogue: DataFrame, min_bytes: int = 0) -> DataFrame:
@@ -116,8 +123,7 @@ def normalize_archives(archives: DataFrame, folder: str) -> DataFrame:
 
     listed = archives.select(*(name for name in ("path", "revisits") if name in archives.columns))
     spread = listed.dropna(subset="path").repartition(_tasks(archives), "path")
-    columns = "source string, path string, n_records long, spans array<struct<start long, end long>>"
-    return materialize(_map_rows(spread.dropDuplicates(["path"]), rewrite, columns))
+    return materialize(_map_rows(spread.dropDuplicates(["path"]), rewrite, ARCHIVE_COLUMNS))
 
 
 def read_archives(normalized: DataFrame) -> DataFrame:
