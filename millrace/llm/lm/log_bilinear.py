@@ -15,8 +15,8 @@ import numpy as np
 from millrace.llm.arrays import offsets, ranges, runs
 
 NOISE_SAMPLES = 16
-LEARNING_RATE = 0.15
-TOKENS_PER_STEP = 4096
+LEARNING_RATE = 0.2
+TOKENS_PER_STEP = 8192
 TOKENS_PER_PRODUCT = 16_384
 
 
@@ -135,11 +135,13 @@ class LogBilinear:
         is_touched[rows] = True
         touched, slots = np.flatnonzero(is_touched), np.empty(len(self.state), np.intp)
         slots[touched] = np.arange(len(touched))
-        slots = slots[rows]
-        sums = np.array([np.bincount(slots, column) for column in gradients.T], np.float32)
-        state = self.state[touched]
-        state[:, -1] += np.square(sums).mean(axis=0)
-        state[:, :-1] += (sums * (LEARNING_RATE / np.sqrt(state[:, -1]))).T
+        width = gradients.shape[1]
+        cells = (slots[rows, None] * width + np.arange(width)).ravel()
+        sums = np.zeros((len(touched), width), np.float32)
+        np.add.at(sums.ravel(), cells, gradients.ravel())
+        state = self.state.take(touched, axis=0)
+        state[:, -1] += np.einsum("ij,ij->i", sums, sums) / width
+        state[:, :-1] += sums * (LEARNING_RATE / np.sqrt(state[:, -1:]))
         self.state[touched] = state
 
 
