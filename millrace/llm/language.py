@@ -130,6 +130,12 @@ def identify_language(
     return with_text_columns(docs, text_column, model.predict, schema)
 
 
+def drop_rejected(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
+    """The rows whose answer isn't rejected, with their own columns, whatever those are called."""
+    apart = docs.select(F.struct("*").alias("row"), F.col(text_column).alias("text"))
+    return identify_language(apart, model).where("NOT rejected").select("row.*")
+
+
 def _excerpts(labelled: DataFrame, sizes: dict[str, int], quota: int) -> DataFrame:
     """Up to ``quota`` excerpts per language, at places and of lengths drawn by hashing the text."""
 

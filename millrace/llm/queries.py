@@ -11,8 +11,11 @@ from millrace.llm.lm.scoring import fit_corpus_model, score_texts
 from millrace.llm.search.approximate import approximate_top_k, build_index
 from millrace.llm.search.exact import exact_top_k
 from millrace.llm.search.vectors import is_finite
+from millrace.llm.secrets.scanning import fit_secret_model, scan_secrets
 from millrace.llm.tokens.encoding import decode, encode
-from millrace.llm.tokens.pieces import Pieces
+from millrace.llm.tokens.packing import pack_in_buckets, with_token_counts
+from millrace.llm.tokens.pieces import Pieces, read_model
+from millrace.llm.web.extraction import extract_main_text, infer_wrappers
 from millrace.llm.web.warc import normalize_archives, read_archives, with_revisits, write_archives
 from millrace.sources.tables import read_table
 from millrace.workspace import Workspace
@@ -48,7 +51,7 @@ def approximate_neighbours(
 
 def document_tokens(spark: SparkSession, data_dir: str, *, model: str | None = None) -> DataFrame:
     """Encode every document with a SentencePiece model, and say whether it decodes to its text."""
-    docs, pieces = read_table(spark, data_dir, "documents"), Pieces.load(model)
+    docs, pieces = read_table(spark, data_dir, "documents"), Pieces(read_model(model))
     fingerprint = F.xxhash64(text_of("text"))
     keyed = docs.select(F.struct("doc_id", fingerprint.alias("original")).alias("key"), "text")
     return decode(encode(keyed, pieces, id_column="key"), pieces).select(
@@ -59,12 +62,37 @@ def document_tokens(spark: SparkSession, data_dir: str, *, model: str | None = N
     )
 
 
+def training_batches(spark: SparkSession, data_dir: str, *, model: str | None = None) -> DataFrame:
+    """Cut every document into sequences, and deal those into batches with the least padding."""
+    docs = read_table(spark, data_dir, "documents")
+    return pack_in_buckets(with_token_counts(docs, read_model(model)))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of every page, through a wrapper inferred from the pages of its host."""
+    pages = read_table(spark, data_dir, "pages")
+    return extract_main_text(pages, infer_wrappers(pages))
+
+
+def document_secrets(
+    spark: SparkSession, data_dir: str, *, findings: str | None = None
+) -> DataFrame:
+    """Find the credentials in every document, and give the affected texts without them.
+
+    ``findings`` is a Parquet table of labelled findings to train on instead of the starter set.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    model = fit_secret_model(docs, spark.read.parquet(findings) if findings else None)
+    scanned = scan_secrets(docs, model)
+    return scanned.select("doc_id", "n_candidates", "n_secrets", "secrets", "redacted")
+
+
 def archived_pages(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None, *, min_bytes: int = 0
 ) -> DataFrame:
     """Store every page in indexed web archives, each payload once, and list what reads back."""
-    workspace = workspace or Workspace.fresh(spark)
-    catalogue = write_archives(read_table(spark, data_dir, "pages"), workspace.path("stage", "warc"))
+    workspace, pages = workspace or Workspace.fresh(spark), read_table(spark, data_dir, "pages")
+    catalogue = write_archives(pages, workspace.path("stage", "warc"))
     archives = normalize_archives(with_revisits(catalogue, min_bytes), workspace.output("warc"))
     return read_archives(archives).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"

@@ -99,7 +99,7 @@ def _centres(data: DataFrame, cells: int, dimensions: int) -> np.ndarray:
 
 
 def _in_cells(vectors: DataFrame, centres: np.ndarray) -> DataFrame:
-    """Store the rows with the ``cell`` of the nearest centre, the ``gap`` to it and the ``norm``."""
+    """Store each row with the nearest centre's ``cell``, the ``gap`` to it, and its ``norm``."""
     halves = np.square(centres).sum(axis=1) / 2
 
     @F.arrow_udf("cell long, gap double, norm double")
@@ -140,14 +140,14 @@ def _trees(
 
 def _search(data_trees: DataFrame, groups: DataFrame, k: int, hit_columns: str) -> DataFrame:
     """Walk each query ``group`` with the tree of its ``block``, giving ``floors`` and ``hits``."""
+    has_floors = "floors" in groups.columns
 
     def host(residents: pa.Table):
         data = CoverTree.from_value(residents["tree"][0])
 
         def answer(visitors: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
             for visitor in visitors.to_struct_array():
-                known = visitor.get("floors")
-                floors = known.values.to_numpy() if known is not None and known.is_valid else -np.inf
+                floors = visitor["floors"].values.to_numpy() if has_floors else -np.inf
                 best = dual_search(CoverTree.from_value(visitor["tree"]), data, k, floors)
                 hits = pa.record_batch(best.columns()).to_struct_array()
                 lists = (as_lists(values, [len(values)]) for values in (best.floors, hits))

@@ -13,18 +13,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.arrays import as_lists, offsets, row_sums, text_slices, utf8_bytes
+from millrace.llm.arrays import as_lists, row_sums, text_slices, utf8_bytes
 from millrace.llm.frames import text_of, with_text_columns
 from millrace.llm.tokens.lattice import Lattice, best_states, transfer_matrix
 from millrace.llm.tokens.pieces import Pieces
+from millrace.llm.words import SHARED_WORDS_BYTES, spaced_words
 from millrace.session import materialize, shuffle_partitions
 
 GIANT_BYTES = 1 << 16
 CHUNK_CHARS = 1 << 12
 
-# Equal words among this much text are searched once, in lattices of the smaller size.
-SHARED_WORDS_BYTES = 8 << 20
-LATTICE_BYTES = 1 << 16
+# Distinct words are searched in lattices of about this size.
+LATTICE_BYTES = 1 << 17
 
 
 def encode(
@@ -60,16 +60,6 @@ def encode(
     return encoded.select(F.col("id").alias(id_column), ids.alias("ids"))
 
 
-def count_tokens(docs: DataFrame, pieces: Pieces, text_column: str = "text") -> DataFrame:
-    """Add ``n_tokens``: how many pieces each text has, without ever listing them."""
-
-    def count(part: pa.Array) -> list:
-        codes, words_per_text, _, sizes = _search_words(pieces, pieces.normalize(part))
-        return [row_sums(sizes[codes], words_per_text)]
-
-    return with_text_columns(docs, text_column, count, "n_tokens long", SHARED_WORDS_BYTES)
-
-
 def decode(rows: DataFrame, pieces: Pieces, ids_column: str = "ids") -> DataFrame:
     """Add or replace ``text``: what each list of ids spells.
 
@@ -154,24 +144,9 @@ def _settle_cuts(chunks: pa.Table) -> pa.Table:
 
 
 def _best_ids(pieces: Pieces, texts: pa.Array) -> pa.ListArray:
-    codes, words_per_text, ids, sizes = _search_words(pieces, texts)
-    per_word = as_lists(ids, sizes).take(codes)
-    return as_lists(per_word.flatten(), row_sums(sizes[codes], words_per_text))
-
-
-def _search_words(pieces: Pieces, texts: pa.Array) -> tuple[np.ndarray, ...]:
-    """Cut normalised texts before each run of spaces, where every path passes, and search once.
-
-    Returns the words' codes, the words per text, and the distinct words' ids and numbers of ids.
-    """
-    data, lengths = utf8_bytes(texts)
-    is_space, is_start = data == ord(" "), np.zeros(len(data) + 1, bool)
-    np.greater(is_space[1:], is_space[:-1], out=is_start[1:-1])
-    is_start[offsets(lengths)] = True
-    starts = np.flatnonzero(is_start).astype(np.int32)
-    words = pa.StringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(data))
-    encoded = words.dictionary_encode()
-
-    parts = [encoded.dictionary[:0], *text_slices(encoded.dictionary, LATTICE_BYTES)]
+    """The best path through each normalised text. Each distinct word is searched once."""
+    words = spaced_words(texts)
+    parts = [words.distinct[:0], *text_slices(words.distinct, LATTICE_BYTES)]
     ids, sizes = map(np.concatenate, zip(*(Lattice(pieces, part).best_paths() for part in parts)))
-    return encoded.indices.to_numpy(), np.diff(np.searchsorted(starts, offsets(lengths))), ids, sizes
+    in_order = as_lists(ids, sizes).take(words.codes).flatten()
+    return as_lists(in_order, row_sums(sizes[words.codes], words.counts))

@@ -126,7 +126,8 @@ def transfer_matrix(
 
     def score_through(row: int, start: int, end: int) -> float:
         place = lattice.bounds[row] + start - entries[row][0]
-        edge = order[np.searchsorted(keys, place * (pieces.longest + 1) + end - start, sorter=order)]
+        key = place * (pieces.longest + 1) + end - start
+        edge = order[np.searchsorted(keys, key, sorter=order)]
         return totals[edge] + lattice.score_before(row, place) if end else 0.0
 
     matrix = [
@@ -146,7 +147,8 @@ def best_states(matrices: list[np.ndarray]) -> list[int]:
         return [int(matrices[0][0].argmax())]
     pairs = list(zip(matrices[::2], matrices[1::2]))
     products = [(first[:, :, None] + second).max(axis=1) for first, second in pairs]
-    coarse = best_states([product - product.max() for product in products] + matrices[2 * len(pairs) :])
+    unpaired = matrices[2 * len(pairs) :]
+    coarse = best_states([product - product.max() for product in products] + unpaired)
     states = []
     for (first, second), before, after in zip(pairs, [0, *coarse], coarse):
         states += [int((first[before] + second[:, after]).argmax()), after]

@@ -4,14 +4,37 @@ from collections.abc import Mapping
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
-from millrace.llm.arrays import offsets
+from millrace.llm.arrays import offsets, row_sums
+from millrace.llm.frames import with_text_columns
+from millrace.llm.words import SHARED_WORDS_BYTES, spaced_words
 from millrace.operators.windows import with_position
 from millrace.session import materialize
 
 
+def with_token_counts(docs: DataFrame, model: bytes, text_column: str = "text") -> DataFrame:
+    """Add ``n_tokens``: the pieces of each whole text under a SentencePiece model, and its end.
+
+    A null text is an empty one, of one token. The model's pieces must not span words.
+    """
+
+    def count(texts: pa.Array) -> list:
+        processor, words = SentencePieceProcessor(model_proto=model), spaced_words(texts)
+        opens = np.zeros(len(words.codes), bool)
+        opens[offsets(words.counts)[:-1][words.counts > 0]] = True
+        # Only a text's first word gets the prefix, so the others are measured behind a stand-in.
+        later = [f"a{word}" for word in words.distinct.to_pylist()]
+        sizes = _sizes(processor, later)[words.codes] - _sizes(processor, ["a"])
+        sizes[opens] = _sizes(processor, words.distinct.take(words.codes[opens]).to_pylist())
+        return [row_sums(sizes, words.counts) + 1]
+
+    return with_text_columns(docs, text_column, count, "n_tokens long", SHARED_WORDS_BYTES)
+
+
 def optimal_boundaries(histogram: Mapping[int, int], buckets: int) -> list[int]:
     """At most so many lengths, such that padding each sequence to the next one adds the least.
 
@@ -80,6 +103,7 @@ def pack_in_buckets(
     bucket = sum((F.col("n_tokens") > boundary).cast("int") for boundary in boundaries)
     shuffled = [F.xxhash64("id", "part"), "id", "part", "n_tokens"]
     dealt = with_position(sequences.withColumn("bucket", bucket), shuffled, groups=["bucket"])
+    first_batch = of_bucket(offsets(batches).tolist())
     return dealt.withColumn("capacity", of_bucket(capacities)).select(
         F.col("id").alias(id_column),
         "part",
@@ -87,8 +111,10 @@ def pack_in_buckets(
         "n_tokens",
         "bucket",
         of_bucket(boundaries).alias("padded_length"),
-        (of_bucket(offsets(batches).tolist()) + F.expr("(position - 1) DIV capacity")).alias(
-            "batch_id"
-        ),
+        (first_batch + F.expr("(position - 1) DIV capacity")).alias("batch_id"),
         F.expr("(position - 1) % capacity").alias("slot"),
     )
+
+
+def _sizes(processor: SentencePieceProcessor, texts: list[str]) -> np.ndarray:
+    return np.fromiter(map(len, processor.encode(texts, num_threads=1)), np.int64)

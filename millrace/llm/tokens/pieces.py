@@ -7,7 +7,6 @@ from collections.abc import Iterator
 from functools import cached_property
 from itertools import pairwise
 from pathlib import Path
-from typing import Self
 
 import numpy as np
 import pandas as pd
@@ -30,6 +29,13 @@ CODE_POINT_BITS = 21
 REMEMBERED_PAIRS = 1_048_573
 
 
+def read_model(path: str | None = None) -> bytes:
+    """A model file of this machine; by default the one in the folder ``TOKENIZER_DIR``."""
+    if path is None and FOLDER_VARIABLE not in os.environ:
+        raise ValueError(f"give the path of a SentencePiece model, or set {FOLDER_VARIABLE}")
+    return Path(path or Path(os.environ[FOLDER_VARIABLE], DEFAULT_MODEL)).read_bytes()
+
+
 class Pieces:
     """The vocabulary of a unigram or byte-pair model whose pieces don't span words.
 
@@ -44,7 +50,7 @@ class Pieces:
         kind = trainer.get(MODEL_TYPE, UNIGRAM)
         self.merges = kind == BYTE_PAIR
         self.prefix = " " * normalizer.get(ADD_DUMMY_PREFIX, 1)
-        self.rewrites = bool(normalizer.get(CHARACTER_MAP) or normalizer.get(REMOVE_EXTRA_SPACES, 1))
+        self.rewrites = any([normalizer.get(CHARACTER_MAP), normalizer.get(REMOVE_EXTRA_SPACES, 1)])
 
         ids = self._read_pieces()
         spans_words = any(re.search("[^ ] ", piece) for piece in ids)
@@ -52,13 +58,6 @@ class Pieces:
             raise ValueError("only unigram and byte-pair models with pieces inside words are read")
         self._index(self._record_merges(ids) if self.merges else ids)
 
-    @classmethod
-    def load(cls, path: str | None = None) -> Self:
-        """Read a model file of this machine; by default the one in ``TOKENIZER_DIR``."""
-        if path is None and FOLDER_VARIABLE not in os.environ:
-            raise ValueError(f"give the path of a SentencePiece model, or set {FOLDER_VARIABLE}")
-        return cls(Path(path or Path(os.environ[FOLDER_VARIABLE], DEFAULT_MODEL)).read_bytes())
-
     def normalize(self, texts: pa.Array) -> pa.Array:
         """Non-null texts as the model wants them."""
         texts = texts.cast(pa.string())

@@ -1,4 +1,4 @@
-"""Words: the runs between ASCII white space, with A to Z in lower case."""
+"""Texts as sequences of words, so that work on a word is done once for all its occurrences."""
 
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -9,12 +9,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.arrays import row_sums, text_slices
+from millrace.llm.arrays import offsets, row_sums, text_slices, utf8_bytes
 from millrace.llm.frames import text_of
 
 # Stands for the end of a text among the words, none of which is empty.
 END = ""
 
+# Where the work on a word is dear, this much text shares its distinct words.
+SHARED_WORDS_BYTES = 8 << 20
+
 
 class Words(NamedTuple):
     """The words of some texts in order, as ``codes`` into ``distinct``, and each text's count."""
@@ -25,7 +28,7 @@ class Words(NamedTuple):
 
 
 def split_words(texts: pa.Array) -> Words:
-    """The words of non-null texts."""
+    """The runs between ASCII white space of non-null texts, with A to Z in lower case."""
     split = pc.ascii_split_whitespace(pc.ascii_lower(texts.cast(pa.string())))
     encoded = split.flatten().dictionary_encode()
     codes = encoded.indices.to_numpy()
@@ -35,6 +38,18 @@ def split_words(texts: pa.Array) -> Words:
     return Words(codes[is_word], encoded.dictionary, counts)
 
 
+def spaced_words(texts: pa.Array) -> Words:
+    """Non-null texts cut before each run of spaces, and otherwise unchanged."""
+    data, lengths = utf8_bytes(texts)
+    is_space, is_start = data == ord(" "), np.zeros(len(data) + 1, bool)
+    np.greater(is_space[1:], is_space[:-1], out=is_start[1:-1])
+    is_start[offsets(lengths)] = True
+    starts = np.flatnonzero(is_start).astype(np.int32)
+    words = pa.StringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(data))
+    encoded, counts = words.dictionary_encode(), np.diff(np.searchsorted(starts, offsets(lengths)))
+    return Words(encoded.indices.to_numpy(), encoded.dictionary, counts)
+
+
 def word_counts(docs: DataFrame, text_column: str = "text") -> DataFrame:
     """Each ``word`` of all texts with its ``count``; ``END`` counts the texts themselves."""
 
