@@ -63,9 +63,12 @@ class Extractor:
             alike = [part for part in parts if self._slots[part] is self._slots[best]]
             return [inner for part in alike for inner in self._article(part)]
 
+        running = [part for part in parts if part.tag in FLOW and self._weight(part)]
+        has_own_text = any(part is best or self._weight(part) >= minor for part in running)
+
         def is_body(part: Element) -> bool:
             if part.tag in FLOW:
-                return self._weight(part) > 0 if best.tag in FLOW else self._weight(part) >= minor
+                return has_own_text and self._weight(part) > 0
             return self._slots[part] is self._slots[best] or part.tag == best.tag == "section"
 
         body = [at for at, part in enumerate(parts) if part is best or is_body(part)]

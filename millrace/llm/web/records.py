@@ -7,6 +7,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import BinaryIO, Self
+from urllib.parse import quote, urlsplit
 
 from pyarrow import fs
 
@@ -69,17 +70,22 @@ def payload_digest(payload: bytes) -> str:
 
 def open_file(path: str) -> BinaryIO:
     """A file of any store that Arrow can reach, for reading in a task."""
-    system, name = fs.FileSystem.from_uri(path)
+    system, name = _located(path)
     return system.open_input_file(name)
 
 
 @contextmanager
 def new_file(path: str) -> Iterator[BinaryIO]:
     """Write under a hidden name and then rename, so that a lost task never leaves half a file."""
-    system, name = fs.FileSystem.from_uri(path)
+    system, name = _located(path)
     folder = name.rpartition("/")[0]
     draft = f"{folder}/_draft-{uuid.uuid4().hex}"
     system.create_dir(folder)
     with system.open_output_stream(draft, compression=None, buffer_size=COPY_BYTES) as stream:
         yield stream
     system.move(draft, name)
+
+
+def _located(path: str) -> tuple[fs.FileSystem, str]:
+    """Spark writes locations without escapes, which Arrow wants wherever there is a scheme."""
+    return fs.FileSystem.from_uri(quote(path, safe="/:@") if urlsplit(path).scheme else path)
