@@ -1,6 +1,6 @@
-"""Connected components by alternating large-star and small-star steps (Kiveris et al., 2014)."""
+"""Connected components by small-star steps (Kiveris et al., 2014) and pointer jumping."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.session import materialize
@@ -9,13 +9,14 @@ from millrace.session import materialize
 def connected_components(links: DataFrame) -> DataFrame:
     """Turn links from a ``node`` to a smaller ``parent`` into one link to the smallest reachable.
 
-    The smallest node of a component gets no row. A step is a partial aggregation and a join, so no
-    node's neighbours are ever gathered, and the number of steps is logarithmic in practice.
+    The smallest node of a component gets no row. A node should have few parents, as it has when
+    each task reports a spanning forest; its children may be any number, and are never gathered.
+    The number of rounds is logarithmic in the longest path.
     """
-    links = materialize(links.select("node", "parent").distinct())
-    while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)))
-    return links
+    links = materialize(links.select("node", "parent", F.lit(True).alias("moved")))
+    while not links.where("moved").isEmpty():
+        links = materialize(_closer_to_roots(links))
+    return links.drop("moved")
 
 
 def relabel(rows: DataFrame, components: DataFrame, column: str) -> DataFrame:
@@ -25,24 +26,13 @@ def relabel(rows: DataFrame, components: DataFrame, column: str) -> DataFrame:
     return joined.withColumn(column, F.coalesce("parent", column)).drop("parent")
 
 
-def _are_stars(links: DataFrame) -> bool:
-    """Whether every node that has a parent takes part in no other link."""
-    ends = links.select(F.posexplode(F.array("parent", "node")).alias("is_child", "end"))
-    roles = ends.groupBy("end").agg(F.max("is_child").alias("is_child"), F.count("*").alias("n"))
-    return roles.where("is_child = 1 AND n > 1").count() == 0
-
-
-def _lowest_parents(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("parent").alias("lowest"))
-
-
-def _large_star(links: DataFrame) -> DataFrame:
-    above = _lowest_parents(links).withColumnRenamed("node", "parent")
-    joined = links.join(above, "parent", "left")
-    return joined.select("node", F.coalesce("lowest", "parent").alias("parent"))
-
-
-def _small_star(links: DataFrame) -> DataFrame:
-    moved = F.coalesce(F.nullif("parent", "lowest"), "node")
-    joined = links.join(_lowest_parents(links), "node")
-    return joined.select(moved.alias("node"), F.col("lowest").alias("parent")).distinct()
+def _closer_to_roots(links: DataFrame) -> DataFrame:
+    """Hang each node and its other parents on its lowest parent, or on what that one hangs on."""
+    lowest = F.min("parent").over(Window.partitionBy("node"))
+    ranked = links.select("node", "parent", lowest.alias("lowest")).distinct()
+    above = ranked.where("parent = lowest").selectExpr("node AS lowest", "lowest AS above")
+    return ranked.join(above, "lowest", "left").select(
+        F.coalesce(F.nullif("parent", "lowest"), "node").alias("node"),
+        F.coalesce("above", "lowest").alias("parent"),
+        F.expr("parent != lowest OR above IS NOT NULL").alias("moved"),
+    )

@@ -1,8 +1,8 @@
 """Groups of near-duplicate documents: MinHash bands propose links, and full sets confirm them.
 
-No pair of documents is ever a row. Documents that share a band bucket are laid out in *tiles* of
-bounded size, a task compares the texts of one or two tiles, and it returns only links that join
-what was apart. There are two passes:
+Candidate pairs are never listed. Documents that share a band bucket are laid out in *tiles* of
+bounded size, and a *meeting* sends a document to the task of its tile and a partner tile. That task
+compares the texts, and returns only links that join what was apart. There are two passes:
 
 1. Each document meets its *anchor*, the earlier document that leads most of its buckets. This
    joins a group of copies of any size in linear work.
@@ -11,11 +11,11 @@ what was apart. There are two passes:
 """
 
 import hashlib
-from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.llm.arrays import as_lists, row_sums
@@ -27,6 +27,7 @@ from millrace.operators.windows import with_running_sums
 from millrace.session import materialize, shuffle_partitions
 
 TILE_BYTES = 4 << 20
+PARTS_PER_TILE = 4
 # What a document weighs besides its text, which bounds the documents in a tile too.
 DOCUMENT_BYTES = 1024
 
@@ -60,15 +61,19 @@ def near_duplicates(
 
     banded = originals.select(F.col("parent").alias("node"), F.explode("buckets").alias("bucket"))
     members = _in_mixed_buckets(banded.withColumn("component", F.col("node")))
-    candidates = _Candidates(_texts_of(texts, members), scheme, percent, tile_bytes)
-
-    anchored = candidates.links(candidates.anchor_meetings(members))
-    first = connected_components(anchored.union(copies.select("node", "parent")))
-    members = _in_mixed_buckets(relabel(members.drop("leader"), first, "component"))
-    second = connected_components(candidates.links(candidates.remaining_meetings(members)))
-
-    result = signed.select(F.col("node").alias("doc_id"), "n_shingles", F.col("node").alias("root"))
-    return relabel(relabel(result, first, "root"), second, "root").select(
+    candidates = _candidates(members, signed)
+    wanted = broadcast_if_small(candidates.select("node"), F.lit(16))
+    stored_texts = materialize(texts.join(wanted, "node", "left_semi").distinct())
+    links_at = partial(_links, texts=stored_texts, scheme=scheme, percent=percent)
+
+    anchored = links_at(_anchor_meetings(candidates, tile_bytes))
+    groups = connected_components(anchored.union(copies.select("node", "parent")))
+    result = relabel(signed.selectExpr("node doc_id", "n_shingles", "node root"), groups, "root")
+    members = _in_mixed_buckets(relabel(members.drop("leader"), groups, "component"))
+    if not members.isEmpty():
+        remaining = links_at(_remaining_meetings(members, candidates, tile_bytes))
+        result = relabel(result, connected_components(remaining), "root")
+    return result.select(
         "doc_id",
         "n_shingles",
         F.col("root").alias("component_id"),
@@ -99,7 +104,7 @@ def drop_near_duplicates(
 
 
 def _signed(texts: DataFrame, scheme: CirculantMinHash) -> DataFrame:
-    """Replace each text by the size, the digest and the band buckets of its shingle set."""
+    """Replace each text by its weight, and the size, digest and buckets of its shingle set."""
 
     def sign(part: pa.Array) -> list:
         sets = scheme.hashed_sets(split_words(part))
@@ -108,7 +113,8 @@ def _signed(texts: DataFrame, scheme: CirculantMinHash) -> DataFrame:
         return [list(map(len, sets)), digests, buckets]
 
     schema = "n_shingles long, digest binary, buckets array<long>"
-    return with_text_columns(texts, "text", sign, schema).drop("text")
+    weighed = texts.withColumn("weight", F.octet_length("text").cast("long") + DOCUMENT_BYTES)
+    return with_text_columns(weighed, "text", sign, schema).drop("text")
 
 
 def _in_mixed_buckets(members: DataFrame) -> DataFrame:
@@ -119,72 +125,61 @@ def _in_mixed_buckets(members: DataFrame) -> DataFrame:
     return materialize(members.join(extent.where("leader < last").drop("last"), "bucket"))
 
 
-def _texts_of(texts: DataFrame, members: DataFrame) -> DataFrame:
-    nodes = broadcast_if_small(materialize(members.select("node").distinct()), F.lit(16))
-    return materialize(texts.join(nodes, "node", "left_semi").distinct())
+def _candidates(members: DataFrame, signed: DataFrame) -> DataFrame:
+    """Each ``node`` that shares a bucket, with its ``anchor`` and the ``weight`` of its texts."""
+    usual_leader = F.mode(F.nullif("leader", "node"), deterministic=True)
+    anchors = members.groupBy("node").agg(F.coalesce(usual_leader, "node").alias("anchor"))
+    weights = signed.groupBy("node").agg(F.sum("weight").alias("weight"))
+    return materialize(anchors.join(weights, "node"))
+
 
+def _anchor_meetings(candidates: DataFrame, tile_bytes: int) -> DataFrame:
+    """Hash the anchors into tiles. One with many followers is split, and goes to each part."""
+    tiles = 1 + (candidates.agg(F.sum("weight")).first()[0] or 0) // tile_bytes
+    parts = F.ceil(PARTS_PER_TILE * F.sum("weight") / tile_bytes).alias("parts")
+    followers = candidates.join(candidates.groupBy("anchor").agg(parts), "anchor")
+    tile = F.pmod(F.xxhash64("anchor", F.pmod(F.xxhash64("node"), "parts")), F.lit(tiles))
+    both = followers.select(tile.alias("tile"), F.explode(F.array("node", "anchor")).alias("node"))
+    return both.distinct().withColumns({"component": F.col("node"), "partner": F.col("tile")})
 
-@dataclass(frozen=True)
-class _Candidates:
-    """The stored texts of the documents that share a bucket, and how they are brought together.
 
-    A meeting is a row that sends a ``node`` of a ``tile`` to the task shared with a ``partner``.
+def _remaining_meetings(members: DataFrame, candidates: DataFrame, tile_bytes: int) -> DataFrame:
+    """Each document with every tile that has another component in one of its buckets.
+
+    Tiles are cut from an order that keeps neighbours together, and a large component on its own.
     """
+    nodes = members.groupBy("node").agg(*(F.min(n).alias(n) for n in ("leader", "component")))
+    weighed = materialize(nodes.join(candidates.select("node", "weight"), "node"))
+    order = ["leader", "component", "node"]
+    laid_out = with_running_sums(weighed, [], order, {"filled": F.col("weight")})
+    tiles = laid_out.selectExpr("node", f"(filled - weight) DIV {tile_bytes} AS tile")
+    placed = materialize(members.drop("leader").join(tiles, "node"))
+
+    sole = F.when(F.min("component") == F.max("component"), F.min("component"))
+    cells = placed.groupBy("bucket", "tile").agg(sole.alias("sole"))
+    # Tiles filled by a bucket's main component are never paired with each other.
+    main = F.mode("sole", deterministic=True).over(Window.partitionBy("bucket"))
+    minor = cells.withColumn("main", main).where("sole IS NULL OR sole != main")
+    met = minor.join(cells.toDF("bucket", "partner", "other"), "bucket")
+    both_ways = met.where("sole IS NULL OR NOT sole <=> other").selectExpr(
+        "bucket", "stack(2, tile, partner, partner, tile) AS (tile, partner)"
+    )
+    meetings = placed.join(both_ways.distinct(), ["bucket", "tile"])
+    return meetings.select("node", "component", "tile", "partner").distinct()
+
+
+def _links(
+    meetings: DataFrame, texts: DataFrame, scheme: CirculantMinHash, percent: int
+) -> DataFrame:
+    """The confirmed links between components, from ``node`` to a smaller ``parent``."""
+
+    def confirm(task: pa.Table) -> pa.Table:
+        return _confirmed_links(task, scheme, percent)
 
-    texts: DataFrame
-    scheme: CirculantMinHash
-    percent: int
-    tile_bytes: int
-
-    def anchor_meetings(self, members: DataFrame) -> DataFrame:
-        """Each tile on its own, with a copy of its documents' anchors."""
-        usual_leader = F.mode(F.nullif("leader", "node"), deterministic=True)
-        tiles = self._tiles(members, F.coalesce(usual_leader, F.min("leader")))
-        guests = tiles.select("tile", F.explode(F.array("node", "anchor")).alias("node")).distinct()
-        return guests.withColumns({"component": F.col("node"), "partner": F.col("tile")})
-
-    def remaining_meetings(self, members: DataFrame) -> DataFrame:
-        """Each document with every tile that has another component in one of its buckets."""
-        tiles = materialize(self._tiles(members, F.min("leader")).select("node", "tile"))
-        placed = members.join(tiles, "node")
-        sole = F.when(F.min("component") == F.max("component"), F.min("component"))
-        cells = materialize(placed.groupBy("bucket", "tile").agg(sole.alias("sole")))
-        # Tiles filled by a bucket's main component are never paired with each other.
-        main = cells.groupBy("bucket").agg(F.mode("sole", deterministic=True).alias("main"))
-        minor = cells.join(main, "bucket").where("sole IS NULL OR sole != main")
-        met = minor.join(cells.toDF("bucket", "partner", "other"), "bucket")
-        both_ways = met.where("sole IS NULL OR NOT sole <=> other").selectExpr(
-            "bucket", "stack(2, tile, partner, partner, tile) AS (tile, partner)"
-        )
-        meetings = placed.join(both_ways.distinct(), ["bucket", "tile"])
-        return meetings.select("node", "component", "tile", "partner").distinct()
-
-    def links(self, meetings: DataFrame) -> DataFrame:
-        """The confirmed links between components, from ``node`` to a smaller ``parent``."""
-        scheme, percent = self.scheme, self.percent
-
-        def confirm(task: pa.Table) -> pa.Table:
-            return _confirmed_links(task, scheme, percent)
-
-        pair = {"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")}
-        tasks = meetings.withColumns(pair).join(self.texts, "node")
-        spread = tasks.repartition(shuffle_partitions(tasks.sparkSession), *pair)
-        return spread.groupBy(*pair).applyInArrow(confirm, "node long, parent long")
-
-    def _tiles(self, members: DataFrame, anchor: Column) -> DataFrame:
-        """Cut the documents into tiles, keeping those of an anchor and a component together."""
-        weight = F.sum(F.octet_length("text").cast("long") + DOCUMENT_BYTES)
-        weights = self.texts.groupBy("node").agg(weight.alias("weight"))
-        nodes = members.groupBy("node").agg(
-            F.min("component").alias("component"), anchor.alias("anchor")
-        )
-        laid_out = with_running_sums(
-            materialize(nodes.join(weights, "node")),
-            groups=[],
-            order=["anchor", "component", "node"],
-            sums={"filled": F.col("weight")},
-        )
-        return laid_out.withColumn("tile", F.expr(f"(filled - weight) DIV {self.tile_bytes}"))
+    pair = {"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")}
+    tasks = meetings.withColumns(pair).join(texts, "node")
+    spread = tasks.repartition(shuffle_partitions(tasks.sparkSession), *pair)
+    return spread.groupBy(*pair).applyInArrow(confirm, "node long, parent long")
 
 
 def _confirmed_links(task: pa.Table, scheme: CirculantMinHash, percent: int) -> pa.Table:
