@@ -14,9 +14,10 @@ import numpy as np
 
 from millrace.llm.arrays import offsets, ranges, runs
 
-NOISE_SAMPLES = 16
+# Noise samples per true outcome.
+CLASS_NOISE, TOKEN_NOISE = 32, 1
 LEARNING_RATE = 0.2
-TOKENS_PER_STEP = 8192
+TOKENS_PER_STEP = 2048
 TOKENS_PER_PRODUCT = 16_384
 
 
@@ -105,30 +106,42 @@ class LogBilinear:
                 yield rows, classes[rows.start], targets[rows]
 
     def _step(self, contexts: np.ndarray, targets: np.ndarray, random: np.random.Generator) -> None:
-        """Get better at telling each true outcome from noise that the batch shares."""
+        """Get better at telling the true class, and the true token in it, from noise."""
         embedded, predicted = self._predict(contexts)
-        vectors = self.state[self.first_outcome : self.first_position]
-        strata = np.arange(len(self.choices) * NOISE_SAMPLES)
-        draws = (strata + random.random(len(strata))) / NOISE_SAMPLES
-        noise = np.searchsorted(self.noise_ends[:-1], draws).reshape(-1, NOISE_SAMPLES)
-        noise_vectors = vectors[noise, :-1]
-
-        back = np.zeros_like(predicted)
-        touched, gradients = [], []
-        for rows, choice, chosen in self._decisions(targets):
-            own, true = predicted[rows], vectors.take(chosen, axis=0)[:, :-1]
-            pull = 1 - _chance_of_data(np.einsum("ij,ij->i", own, true))[:, None]
-            push = _chance_of_data(own @ noise_vectors[choice].T)
-            back[rows] += pull * true - push @ noise_vectors[choice]
-            touched += [chosen, noise[choice]]
-            gradients += [pull * own, -(push.T @ own)]
-
+        back = self._contrast_classes(predicted, self.class_of[targets])
+        back += self._contrast_tokens(predicted, targets, random)
         back[:, -1] = 0
         to_inputs = back @ self.state[self.first_position :, :-1].T
-        self._ascend(self.first_outcome + np.concatenate(touched), np.concatenate(gradients))
         self._ascend(contexts.ravel(), to_inputs.reshape(contexts.size, -1))
         self._ascend(np.arange(self.first_position, len(self.state)), embedded.T @ back)
 
+    def _contrast_classes(self, predicted: np.ndarray, classes: np.ndarray) -> np.ndarray:
+        """Train the classes' vectors, and return the gradient of the predicted ones.
+
+        Classes are so few that each serves as noise, weighted by how often it would be drawn.
+        """
+        rows = np.arange(self.first_outcome + self.tokens, self.first_position)
+        vectors, true = self.state[rows, :-1], (np.arange(len(classes)), classes)
+        chances = _chance_of_data(predicted @ vectors.T, CLASS_NOISE)
+        errors = chances * (-CLASS_NOISE * np.exp(self.log_noise[self.tokens :]))
+        errors[true] += 1 - chances[true]
+        self._ascend(rows, errors.T @ predicted)
+        return errors @ vectors
+
+    def _contrast_tokens(
+        self, predicted: np.ndarray, targets: np.ndarray, random: np.random.Generator
+    ) -> np.ndarray:
+        """Train the tokens' vectors against noise from their own classes, likewise."""
+        draws = self.class_of[targets] + random.random((TOKEN_NOISE, len(targets)))
+        noise = np.searchsorted(self.noise_ends[: self.tokens - 1], draws)
+        rows = self.first_outcome + np.vstack([targets, noise])
+        vectors = self.state.take(rows, axis=0)[:, :, :-1]
+        errors = -_chance_of_data(np.einsum("kij,ij->ki", vectors, predicted), TOKEN_NOISE)
+        errors[0] += 1
+        gradients = np.einsum("ki,ij->kij", errors, predicted)
+        self._ascend(rows.ravel(), gradients.reshape(rows.size, -1))
+        return np.einsum("ki,kij->ij", errors, vectors)
+
     def _ascend(self, rows: np.ndarray, gradients: np.ndarray) -> None:
         """An AdaGrad step for the given rows of ``state``, which may repeat."""
         is_touched = np.zeros(len(self.state), bool)
@@ -145,7 +158,7 @@ class LogBilinear:
         self.state[touched] = state
 
 
-def _chance_of_data(products: np.ndarray) -> np.ndarray:
+def _chance_of_data(products: np.ndarray, noise_samples: int) -> np.ndarray:
     """The posterior that an outcome is the true one and not one of the noise samples."""
     odds = np.exp(np.minimum(products, 30))
-    return odds / (odds + NOISE_SAMPLES)
+    return odds / (odds + noise_samples)
