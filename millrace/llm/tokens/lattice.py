@@ -125,10 +125,14 @@ def transfer_matrix(
     order = np.argsort(keys)
 
     def score_through(row: int, start: int, end: int) -> float:
+        if start == end:
+            return 0.0
+        if start < entries[row][1] and (start, end) != entries[row]:
+            return -math.inf
         place = lattice.bounds[row] + start - entries[row][0]
         key = place * (pieces.longest + 1) + end - start
         edge = order[np.searchsorted(keys, key, sorter=order)]
-        return totals[edge] + lattice.score_before(row, place) if end else 0.0
+        return totals[edge] + lattice.score_before(row, place)
 
     matrix = [
         np.array([score_through(row, *state) for state in exits]) - score_through(row, *entry)
