@@ -93,7 +93,9 @@ class _Author:
 
     def issued_key(self) -> str:
         prefix = self.pick(*ISSUER_PREFIXES)
-        return prefix + (self.code(UPPER, 16, 16) if prefix.isupper() else self.code(MIXED, 20, 60))
+        if prefix.isupper():
+            return prefix + self.code(self.pick(UPPER, UPPER, string.ascii_uppercase), 16, 16)
+        return prefix + self.code(self.pick(MIXED, MIXED, HEX, string.ascii_letters), 20, 60)
 
     def random_code(self) -> str:
         return self.code(self.pick(HEX, HEX, HEX.upper(), UPPER, MIXED, MIXED + "+/"), 12, 64)
