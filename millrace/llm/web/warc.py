@@ -122,8 +122,8 @@ def normalize_archives(archives: DataFrame, folder: str) -> DataFrame:
             yield [_normalize(source, f"{folder}/{name}.warc.gz", keepers)]
 
     listed = archives.select(*(name for name in ("path", "revisits") if name in archives.columns))
-    spread = listed.dropna(subset="path").repartition(_tasks(archives), "path")
-    return materialize(_map_rows(spread.dropDuplicates(["path"]), rewrite, ARCHIVE_COLUMNS))
+    spread = listed.dropna(subset="path").dropDuplicates(["path"]).repartition(_tasks(archives))
+    return materialize(_map_rows(spread, rewrite, ARCHIVE_COLUMNS))
 
 
 def read_archives(normalized: DataFrame) -> DataFrame:
