@@ -13,6 +13,11 @@ _EXACT_CENTS = 1e15
 _LOW_BITS = 20
 
 
+def is_finite(name: str) -> Column:
+    """Whether a floating-point column holds a number that isn't infinite; null if it is null."""
+    return F.abs(name) < float("inf")
+
+
 def money(name: str) -> Column:
     """A column rounded half up to cents, so that its sums don't depend on the order of rows."""
     return F.col(name).cast(MONEY)

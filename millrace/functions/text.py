@@ -54,3 +54,8 @@ def text_to_map(text: Column, entry_separator: str, key_separator: str) -> Colum
     # Passed as the element of an array, the entries are sorted once and not once for each use.
     in_order = F.sort_array(F.transform(split_on(text, entry_separator), placed))
     return F.transform(F.array(in_order), first_of_each_key)[0]
+
+
+def unescaped(uri: Column) -> Column:
+    """Text with its percent escapes decoded. A plus sign stays what it is."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))

@@ -14,9 +14,9 @@ from millrace.operators.ranking import top_per_group
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's greatest row by the ``order`` columns, null lowest. Null keys are equal."""
-    return top_per_group(rows, keys, [F.desc(name) for name in order], ranking=F.row_number)
+    return top_per_group(rows, keys, [F.desc(name) for name in order])
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's least row by the ``order`` columns, null lowest. Null keys are equal."""
-    return top_per_group(rows, keys, [F.asc(name) for name in order], ranking=F.row_number)
+    return top_per_group(rows, keys, [F.asc(name) for name in order])

@@ -6,13 +6,22 @@ on the join key, or between bucketed tables, does not; that is what this module
 """
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.operators.skew import HotKeys
+from millrace.session import run_together
+
+BROADCAST_BYTES = 16 << 20
+
+
+def broadcast_if_small(rows: DataFrame, row_bytes: Column) -> DataFrame:
+    """Measure stored rows, and hint a broadcast up to ``BROADCAST_BYTES``; else a join shuffles."""
+    size = rows.agg(F.sum(row_bytes)).first()[0] or 0
+    return F.broadcast(rows) if size <= BROADCAST_BYTES else rows
 
 
 def salted_join(
@@ -39,6 +48,18 @@ def salted_join(
     return scattered.join(copied, [*keys, "_piece"], how).drop("_piece")
 
 
+def many_to_many_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join in which a key may be hot on either side, or on both.
+
+    Whichever side a key is hot on is scattered, and the other side is copied to meet it.
+    """
+    samples = (partial(HotKeys.sampled, side, keys) for side in (left, right))
+    hot_left, hot_right = run_together(left.sparkSession, *samples)
+    left, right = hot_left.scatter(left, "_row"), hot_right.scatter(right, "_column")
+    left, right = hot_right.replicate(left, "_column"), hot_left.replicate(right, "_row")
+    return left.join(right, [*keys, "_row", "_column"]).drop("_row", "_column")
+
+
 def null_safe_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -1,11 +1,12 @@
 """The best few rows, overall or per group. Each task discards its losers before the shuffle."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.operators.joins import null_safe_join
+from millrace.session import materialize, shuffle_partitions
 
 
 def top_rows(rows: DataFrame, order: Sequence[Column], n: int, name: str = "position") -> DataFrame:
@@ -24,15 +25,20 @@ def top_dense_ranks(rows: DataFrame, value: str, n: int, name: str = "rank") ->
 
 
 def top_per_group(
-    rows: DataFrame,
-    groups: Sequence[str],
-    order: Sequence[Column],
-    n: int = 1,
-    ranking: Callable[[], Column] = F.rank,
+    rows: DataFrame, groups: Sequence[str], order: Sequence[Column], n: int = 1
 ) -> DataFrame:
-    """Each group's rows whose ``ranking`` is at most ``n``; by default the best, with its ties.
+    """Each group's first ``n`` rows. Spark plans a group limit on both sides of the shuffle."""
+    place = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
+    return rows.withColumn("_place", place).where(F.col("_place") <= n).drop("_place")
+
 
-    Spark plans this as a group limit on both sides of the shuffle.
+def greatest_per_group(rows: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
+    """All rows that tie for their group's greatest ``value``, null last.
+
+    Each group is first ranked in many pieces, so however many rows tie, no task gets them all.
     """
-    place = ranking().over(Window.partitionBy(*groups).orderBy(*order))
-    return rows.withColumn("_place", place).where(F.col("_place") <= n).drop("_place")
+    piece = F.pmod(F.xxhash64(*rows.columns), shuffle_partitions(rows.sparkSession))
+    place = F.rank().over(Window.partitionBy(*groups, piece).orderBy(F.desc(value)))
+    leaders = materialize(rows.withColumn("_place", place).where("_place = 1").drop("_place"))
+    best = leaders.groupBy(*groups).agg(F.max(value).alias(value))
+    return null_safe_join(leaders, best, [*groups, value], "left_semi")

@@ -1,18 +1,18 @@
 """Finding the keys that hold too many rows for one task, and splitting them."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.lookups import looked_up
+from millrace.functions.sql_text import quote_name
 from millrace.session import shuffle_partitions
 
 SAMPLED_SHARE = 0.01
-MAX_HOT_KEYS = 1000
 
 # A key is hot from this share of one shuffle partition, and is split into pieces of this share.
 HOT_SIZE = 1 / 2
@@ -33,30 +33,46 @@ class HotKeys:
     @classmethod
     def sampled(cls, rows: DataFrame, keys: Sequence[str]) -> Self:
         """The hot keys in a sample of the rows, found in one pass over the key columns."""
-        sample = rows.sample(SAMPLED_SHARE, seed=0).select(F.xxhash64(*keys).alias("hash"))
-        counts = dict(sample.rollup("hash").count().orderBy(F.desc("count")).take(MAX_HOT_KEYS + 1))
-        partition = counts.pop(None, 0) / shuffle_partitions(rows.sparkSession)
+        sample = rows.sample(SAMPLED_SHARE, seed=0)
+        return cls.counted(sample.withColumn("count", F.lit(1)), keys)
+
+    @classmethod
+    def counted(cls, counts: DataFrame, keys: Sequence[str]) -> Self:
+        """The hot keys of rows that have been counted by their keys already, as ``count``."""
+        partitions = shuffle_partitions(counts.sparkSession)
+        totals = counts.select(F.xxhash64(*keys).alias("hash"), "count").rollup("hash").sum("count")
+        # Beside the grand total, no more keys than this can be above the threshold.
+        largest = dict(totals.orderBy(F.desc("sum(count)")).take(int(partitions / HOT_SIZE) + 1))
+        partition = largest.pop(None, 0) / partitions
         pieces = {
             key: math.ceil(count / (PIECE_SIZE * partition))
-            for key, count in counts.items()
+            for key, count in largest.items()
             if count > max(1, HOT_SIZE * partition)
         }
         return cls(keys, pieces)
 
     def is_hot(self) -> Column:
         """Whether a row has one of the hot keys, which may be null."""
-        return F.xxhash64(*self.keys).isin(list(self.pieces))
+        return self._is_among(self.pieces)
+
+    def piece(self, noise: Column) -> Column:
+        """The piece of its key to which a hash sends a row."""
+        return F.pmod(noise, self._piece_count()).cast("int")
 
     def scatter(self, rows: DataFrame, name: str) -> DataFrame:
         """Give each row one of its key's pieces. Even equal rows part, and alike on a retry."""
-        noise = F.xxhash64(F.spark_partition_id(), *rows.columns)
-        piece = F.when(self.is_hot(), F.pmod(noise, self._piece_count())).otherwise(0)
-        return rows.withColumn(name, piece.cast("int"))
+        return rows.withColumn(name, self.piece(F.xxhash64(F.spark_partition_id(), *rows.columns)))
 
     def replicate(self, rows: DataFrame, name: str) -> DataFrame:
         """Copy each row to all of its key's pieces, so that it meets each scattered row once."""
-        last_piece = F.when(self.is_hot(), self._piece_count() - 1).otherwise(0)
-        return rows.withColumn(name, F.explode(F.sequence(F.lit(0), last_piece)))
+        return rows.withColumn(name, F.explode(F.sequence(F.lit(0), self._piece_count() - 1)))
 
     def _piece_count(self) -> Column:
-        return looked_up(F.xxhash64(*self.keys), self.pieces) if self.pieces else F.lit(1)
+        # Spark searches a literal map entry by entry, but a list of values is a hash set.
+        alike = groupby(sorted(self.pieces, key=self.pieces.get, reverse=True), self.pieces.get)
+        counts = [F.when(self._is_among(hashes), count) for count, hashes in alike]
+        return F.when(self.is_hot(), F.coalesce(*counts)).otherwise(1) if counts else F.lit(1)
+
+    def _is_among(self, hashes: Iterable[int]) -> Column:
+        listed, keys = ", ".join(f"{n}L" for n in hashes), ", ".join(map(quote_name, self.keys))
+        return F.expr(f"xxhash64({keys}) IN ({listed})" if listed else "false")

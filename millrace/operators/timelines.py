@@ -2,16 +2,17 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.times import epoch_micros
 from millrace.operators.chunks import CHUNK, IS_CUT, cut_large_groups
+from millrace.operators.windows import apply_carry, with_running_sums
 
 FIGURES = ["running_sum", "running_min", "running_max", "trailing_sum", "group_sum"]
 NEIGHBOURS = ["previous", "next"]
 
-_CELL_VALUES = ["_sum", "_min", "_max", "_first", "_last"]
+_RUNNING = {"running_sum": F.sum, "running_min": F.min, "running_max": F.max}
 
 
 def with_timeline_figures(
@@ -20,57 +21,101 @@ def with_timeline_figures(
     """Add ``FIGURES`` and ``NEIGHBOURS`` of ``value`` within each group. No input may be null.
 
     Running figures cover all rows up to and including this ``day``, and ``trailing_sum`` those at
-    most ``trailing`` earlier. Neighbours follow ``day`` and then ``tie_break``.
+    most ``trailing`` earlier. Neighbours follow ``day`` and then ``tie_break``, which is unique.
 
-    A small group needs just one window. A large one is first reduced to a cell per day and chunk,
-    and the window runs over those.
+    A small group needs just one window. A large one gets a window per chunk, and one summary is
+    carried for each chunk, whether its rows are all at one time or all at different ones.
     """
     result = [*rows.columns, *FIGURES, *NEIGHBOURS]
+    reach, order = trailing // timedelta.resolution, ["_micros", tie_break]
+    timed = rows.withColumn("_micros", epoch_micros(F.col(day).cast("timestamp_ntz")))
 
     def in_one_window(whole_groups: DataFrame) -> DataFrame:
-        cells = whole_groups.withColumns(dict.fromkeys(_CELL_VALUES, F.col(value)))
-        return _across_cells(cells, group, day, tie_break, trailing).select(*result)
+        by_time = Window.partitionBy(group).orderBy("_micros")
+        too_old = by_time.rangeBetween(Window.unboundedPreceding, -reach - 1)
+        everything = by_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        figures = _within([group], tie_break, value)
+        # Spark sums a sliding frame anew for each row; two growing frames take one pass.
+        passed = F.coalesce(F.sum(value).over(too_old), F.lit(0))
+        figures["trailing_sum"] = figures["running_sum"] - passed
+        figures["group_sum"] = F.sum(value).over(everything)
+        return whole_groups.withColumns(figures).select(*result)
 
-    chunked = cut_large_groups(rows, [group], [day, tie_break])
+    chunked = cut_large_groups(timed, [group], order)
     if chunked is None:
-        return in_one_window(rows)
+        return in_one_window(timed)
 
-    cut, cell = chunked.where(IS_CUT), [group, day, CHUNK]
-    cells = cut.groupBy(*cell).agg(
-        F.sum(value).alias("_sum"),
-        F.min(value).alias("_min"),
-        F.max(value).alias("_max"),
+    cut = chunked.where(IS_CUT)
+    carried = apply_carry(
+        cut.withColumns(_within([group, CHUNK], tie_break, value)),
+        _carry(cut, group, tie_break, value),
+        _across_chunks(),
+    )
+    joined = carried.join(_too_old(cut, group, tie_break, value, reach), [group, tie_break])
+    large = joined.withColumn("trailing_sum", F.col("running_sum") - F.col("_too_old"))
+    return in_one_window(chunked.where(~F.col(IS_CUT))).union(large.select(*result))
+
+
+def _within(partition: list[str], tie_break: str, value: str) -> dict[str, Column]:
+    by_time = Window.partitionBy(*partition).orderBy("_micros")
+    in_order = Window.partitionBy(*partition).orderBy("_micros", tie_break)
+    return {
+        "previous": F.lag(value).over(in_order),
+        "next": F.lead(value).over(in_order),
+        **{name: figure(value).over(by_time) for name, figure in _RUNNING.items()},
+    }
+
+
+def _carry(cut: DataFrame, group: str, tie_break: str, value: str) -> DataFrame:
+    """Per chunk: the figures of all earlier chunks, and of later rows that tie with its last."""
+    moments = cut.groupBy(group, CHUNK, "_micros").agg(
+        *(figure(value).alias(name) for name, figure in _RUNNING.items()),
         F.min_by(value, tie_break).alias("_first"),
         F.max_by(value, tie_break).alias("_last"),
     )
-    inside = Window.partitionBy(*cell).orderBy(tie_break)
-    cut_groups = cut.join(_across_cells(cells, group, day, CHUNK, trailing), cell).withColumns(
-        {
-            "previous": F.coalesce(F.lag(value).over(inside), "previous"),
-            "next": F.coalesce(F.lead(value).over(inside), "next"),
-        }
+    chunks = moments.groupBy(group, CHUNK).agg(
+        *(figure(name).alias(name) for name, figure in _RUNNING.items()),
+        *(F.min_by(name, "_micros").alias(f"opening_{name}") for name in _RUNNING),
+        F.min_by("_first", "_micros").alias("_first"),
+        F.max_by("_last", "_micros").alias("_last"),
+        F.min("_micros").alias("_start"),
+        F.max("_micros").alias("_end"),
+    )
+    in_order = Window.partitionBy(group).orderBy(CHUNK)
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    same_start = Window.partitionBy(group, "_start").orderBy(F.desc(CHUNK))
+    onward = {f"opening_{n}": f(f"opening_{n}").over(same_start) for n, f in _RUNNING.items()}
+    tie_goes_on = F.lead("_start").over(in_order) == F.col("_end")
+    carried = F.struct(
+        *(figure(name).over(earlier).alias(name) for name, figure in _RUNNING.items()),
+        *(F.when(tie_goes_on, F.lead(name).over(in_order)).alias(name) for name in onward),
+        F.lag("_last").over(in_order).alias("previous"),
+        F.lead("_first").over(in_order).alias("next"),
+        F.sum("running_sum").over(Window.partitionBy(group)).alias("group_sum"),
+        "_end",
     )
-    return in_one_window(chunked.where(~F.col(IS_CUT))).union(cut_groups.select(*result))
+    return chunks.withColumns(onward).select(group, CHUNK, carried.alias("_carried"))
 
 
-def _across_cells(
-    cells: DataFrame, group: str, day: str, tie_break: str, trailing: timedelta
-) -> DataFrame:
-    timed = cells.withColumn("_micros", epoch_micros(F.col(day).cast("timestamp_ntz")))
-    by_day = Window.partitionBy(group).orderBy("_micros")
-    in_order = Window.partitionBy(group).orderBy("_micros", tie_break)
-    too_old = by_day.rangeBetween(Window.unboundedPreceding, -trailing // timedelta.resolution - 1)
-    everything = by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    running_sum = F.sum("_sum").over(by_day)
-    return timed.withColumns(
-        {
-            "previous": F.lag("_last").over(in_order),
-            "next": F.lead("_first").over(in_order),
-            "running_sum": running_sum,
-            "running_min": F.min("_min").over(by_day),
-            "running_max": F.max("_max").over(by_day),
-            # Spark sums a sliding frame anew for each row; two growing frames take one pass.
-            "trailing_sum": running_sum - F.coalesce(F.sum("_sum").over(too_old), F.lit(0)),
-            "group_sum": F.sum("_sum").over(everything),
-        }
-    )
+def _across_chunks() -> dict[str, Column]:
+    def parts(name: str) -> list[Column]:
+        tied = F.when(F.col("_micros") == F.col("_carried._end"), F.col(f"_carried.opening_{name}"))
+        return [F.col(name), F.col(f"_carried.{name}"), tied]
+
+    return {
+        "running_sum": sum(map(F.zeroifnull, parts("running_sum"))),
+        "running_min": F.least(*parts("running_min")),
+        "running_max": F.greatest(*parts("running_max")),
+        "group_sum": F.col("_carried.group_sum"),
+        **{name: F.coalesce(name, f"_carried.{name}") for name in NEIGHBOURS},
+    }
+
+
+def _too_old(cut: DataFrame, group: str, tie_break: str, value: str, reach: int) -> DataFrame:
+    """For each row, the sum of its group's values from more than ``reach`` before it."""
+    # Each row also occurs as an empty probe, just before the rows that are still within its reach.
+    is_real, twice = F.col("_is_real"), F.explode(F.lit([0, 1]))
+    both = cut.select(group, tie_break, value, "_micros", twice.alias("_is_real"))
+    order = [F.col("_micros") - (1 - is_real).cast("long") * reach, "_is_real", tie_break]
+    summed = with_running_sums(both, [group], order, {"_too_old": F.col(value) * is_real})
+    return summed.where(is_real == 0).select(group, tie_break, "_too_old")

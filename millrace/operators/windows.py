@@ -18,31 +18,81 @@ from millrace.operators.joins import null_safe_join
 RANGES_PER_TILE = 4
 MAX_POINTS_PER_TILE = 5_000_000
 
+Frame = tuple[int | None, int | None]
+
 
 def with_running_sums(
-    rows: DataFrame, groups: Sequence[str], order: Order, sums: Mapping[str, Column]
+    rows: DataFrame,
+    groups: Sequence[str],
+    order: Order,
+    sums: Mapping[str, Column],
+    totals: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """Add each named value's sum over the group's rows up to this one. Null counts as 0."""
-    rows = rows.withColumns({name: F.zeroifnull(value) for name, value in sums.items()})
+    """Add each named value's sum over the group's rows up to this one. Null counts as 0.
+
+    The same shuffle also gives each value named in ``totals`` its sum over the whole group.
+    """
+    totals = totals or {}
+    rows = rows.withColumns({name: F.zeroifnull(value) for name, value in (sums | totals).items()})
 
     def running(*partition: str) -> dict[str, Column]:
-        in_order = Window.partitionBy(*partition).orderBy(*order)
-        so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return {name: F.sum(name).over(so_far) for name in sums}
+        inside = Window.partitionBy(*partition)
+        so_far = inside.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return {n: F.sum(n).over(so_far if n in sums else inside) for n in sums | totals}
 
     chunked = cut_large_groups(rows, groups, order)
     if chunked is None:
         return rows.withColumns(running(*groups))
 
     pieces = chunked.where(IS_CUT).groupBy(*groups, CHUNK)
-    totals = pieces.agg(*(F.sum(name).alias(name) for name in sums))
-    earlier = Window.partitionBy(*groups).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
-    carried = F.struct(*(F.sum(name).over(earlier).alias(name) for name in sums))
-    return _apply_carry(
+    summed = pieces.agg(*(F.sum(name).alias(name) for name in sums | totals))
+    whole_group = Window.partitionBy(*groups)
+    earlier = whole_group.orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    carried = F.struct(
+        *(F.sum(name).over(earlier).alias(name) for name in sums),
+        *(F.sum(name).over(whole_group).alias(name) for name in totals),
+    )
+    return apply_carry(
         chunked.withColumns(running(*groups, CHUNK)),
-        totals.select(*groups, CHUNK, carried.alias("_carried")),
-        {name: F.col(name) + F.zeroifnull(f"_carried.{name}") for name in sums},
+        summed.select(*groups, CHUNK, carried.alias("_carried")),
+        {
+            **{name: F.col(name) + F.zeroifnull(f"_carried.{name}") for name in sums},
+            **{name: F.coalesce(f"_carried.{name}", name) for name in totals},
+        },
+    )
+
+
+def with_frame_sums(
+    rows: DataFrame, groups: Sequence[str], order: Order, value: Column, frames: Mapping[str, Frame]
+) -> DataFrame:
+    """Add the sum of ``value`` over each named frame: so many rows before, and so many after.
+
+    None leaves an end open. The order should have no ties, and null counts as 0. A frame's sum is
+    the difference of two running sums, each of which is sent to the positions that need it, so wide
+    frames cost no more than narrow ones.
+    """
+    if any((end or 0) < 0 for frame in frames.values() for end in frame):
+        raise ValueError("a frame counts its rows from the current one outwards")
+    sums, totals = {"_position": F.lit(1), "_sum": value}, {"_total": value}
+    summed = with_running_sums(rows, groups, order, sums, totals)
+    starts = {-before - 1 for before, _ in frames.values() if before is not None}
+    offsets = sorted({0, *starts, *(after for _, after in frames.values() if after is not None)})
+
+    def from_offset(offset: int, name: str) -> Column:
+        return F.first(F.when(F.col("_offset") == offset, F.col(name)), ignorenulls=True)
+
+    def frame_sum(before: int | None, after: int | None) -> Column:
+        through = [] if after is None else [from_offset(after, "_sum")]
+        passed = 0 if before is None else F.zeroifnull(from_offset(-before - 1, "_sum"))
+        return F.coalesce(*through, from_offset(0, "_total")) - passed
+
+    sent = summed.withColumn("_offset", F.explode(F.lit(offsets)))
+    gathered = sent.groupBy(*groups, F.col("_position") - F.col("_offset")).agg(
+        from_offset(0, "_position").alias("_own"),
+        *(from_offset(0, name).alias(name) for name in rows.columns if name not in groups),
+        *(frame_sum(*frame).alias(name) for name, frame in frames.items()),
     )
+    return gathered.where("_own IS NOT NULL").select(*rows.columns, *frames)
 
 
 def with_position(
@@ -82,7 +132,7 @@ def with_ranks(
 
     rows_before = F.zeroifnull("_carried.rows")
     resumed_tie = F.when(F.col("rank") == 1, F.col("_carried.tie_rank"))
-    return _apply_carry(
+    return apply_carry(
         chunked.withColumns(ranks(*groups, CHUNK)),
         _rank_carry(chunked.where(IS_CUT), groups, order, list(totals)),
         {
@@ -160,7 +210,7 @@ def _rank_carry(cut: DataFrame, groups: Sequence[str], order: Order, sums: list[
     return pieces.select(*groups, CHUNK, carried.alias("_carried"))
 
 
-def _apply_carry(chunked: DataFrame, carry: DataFrame, whole: Mapping[str, Column]) -> DataFrame:
+def apply_carry(chunked: DataFrame, carry: DataFrame, whole: Mapping[str, Column]) -> DataFrame:
     """Turn figures within chunks into ``whole`` ones, which may refer to ``_carried``."""
     joined = null_safe_join(chunked, F.broadcast(carry), carry.drop("_carried").columns, "left")
     return joined.withColumns(dict(whole)).drop(CHUNK, IS_CUT, "_carried")

@@ -15,12 +15,17 @@ from millrace.workspace import Workspace
 
 
 def _write_sections(
-    rows: DataFrame, workspace: Workspace, column: str, reports: dict[str, str], order: list
+    rows: DataFrame,
+    workspace: Workspace,
+    column: str,
+    reports: dict[str, str],
+    order: list,
+    files: int = 1,
 ) -> DataFrame:
     """Compute rows once, and write those of each value of ``column`` as a report of their own."""
-    rows = materialize(rows)
+    rows, write = materialize(rows), partial(export_sorted, order=order, files=files)
     writes = (
-        partial(export_sorted, rows.where(F.col(column) == value), workspace.output(name), order)
+        partial(write, rows.where(F.col(column) == value), workspace.output(name))
         for value, name in reports.items()
     )
     run_together(rows.sparkSession, *writes)
@@ -71,11 +76,12 @@ def rating_distribution(
 
 
 def movie_coverage_gaps(
-    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None, *, files: int = 1
 ) -> DataFrame:
     """Find the catalogue's movies that have ratings or tags, but not both.
 
-    Each of the two gaps gets a report of its own, sorted by title, for editors to work through.
+    Each of the two gaps gets a report of its own, sorted by title, for editors to work through. A
+    report is one file, unless more ``files`` are asked for.
     """
     movies, ratings, tags = read_tables(spark, data_dir, "movies", "movie_ratings", "movie_tags")
     mentions = ratings.select("movie_id", F.lit(True).alias("rated")).union(
@@ -88,7 +94,7 @@ def movie_coverage_gaps(
     titled = movies.select("movie_id", "title").join(gaps, "movie_id")
     reports = {name: f"movies_{name}" for name in ("rated_not_tagged", "tagged_not_rated")}
     workspace = workspace or Workspace.fresh(spark)
-    return _write_sections(titled, workspace, "gap", reports, ["title", "movie_id"])
+    return _write_sections(titled, workspace, "gap", reports, ["title", "movie_id"], files)
 
 
 def rating_tag_activity(
@@ -129,18 +135,19 @@ def rating_tag_activity(
 
 
 def taggers_of_unrated_movies(
-    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None, *, files: int = 1
 ) -> DataFrame:
     """Find the users who tag movies that have no rating from anyone yet.
 
-    They are the ones to ask for a first rating. A tag without a movie id qualifies too.
+    They are the ones to ask for a first rating. A tag without a movie id qualifies too. The report
+    is one file, unless more ``files`` are asked for.
     """
     workspace = workspace or Workspace.fresh(spark)
     ratings, tags = read_tables(spark, data_dir, "movie_ratings", "movie_tags")
     tagged = tags.where("user_id IS NOT NULL").select("user_id", "movie_id")
     unrated = salted_join(tagged, ratings.select("movie_id").distinct(), ["movie_id"], "left_anti")
     taggers = unrated.select("user_id").distinct()
-    return write_report(taggers, workspace.output("taggers_of_unrated_movies"), ["user_id"])
+    return write_report(taggers, workspace.output("taggers_of_unrated_movies"), ["user_id"], files)
 
 
 def viewers_sharing_a_movie(

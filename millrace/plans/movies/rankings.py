@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.operators.ranking import top_dense_ranks, top_per_group
-from millrace.session import materialize
+from millrace.operators.ranking import greatest_per_group, top_dense_ranks
+from millrace.session import materialize, shuffle_partitions
 from millrace.sinks.exports import write_report
 from millrace.sources.tables import read_tables
 from millrace.workspace import Workspace
 
 TOP_RANKS = 10
+TASKS_PER_RANK = 64
 
 # A mean rating is trusted only with more raters than this.
 FEW_RATERS = 30
@@ -81,8 +82,13 @@ def untagged_movie_rankings(
     most_rated = top_dense_ranks(titles, "counts", TOP_RANKS).select(
         "rank", F.col("title").alias("most_rated_title"), "counts"
     )
+    # A rank's pairs are made by many tasks, each with a share of one side and a copy of the other.
+    shares = best.withColumn("share", F.pmod(F.hash("best_title"), TASKS_PER_RANK))
+    copies = most_rated.withColumn("share", F.explode(F.lit(list(range(TASKS_PER_RANK)))))
+    spread = shares.repartition(shuffle_partitions(spark), "rank", "share")
+    pairs = spread.join(copies, ["rank", "share"]).drop("share")
     order = ["rank", "best_title", "most_rated_title"]
-    return _publish(best.join(most_rated, "rank"), workspace, "untagged_movie_rankings", *order)
+    return _publish(pairs, workspace, "untagged_movie_rankings", *order)
 
 
 def top_genres_per_rating(
@@ -101,7 +107,7 @@ def top_genres_per_rating(
         .groupBy("rating", "genres")
         .agg(F.sum("count").alias("counts"))
     )
-    top = top_per_group(counts, ["rating"], [F.desc("counts")])
+    top = greatest_per_group(counts, ["rating"], "counts")
     return _publish(top, workspace, "top_genres_per_rating", "rating", "genres")
 
 
@@ -121,7 +127,7 @@ def top_tags_per_genres(
         .groupBy("genres", "tag")
         .agg(F.sum("count").alias("counts"))
     )
-    top = top_per_group(counts, ["genres"], [F.desc("counts")])
+    top = greatest_per_group(counts, ["genres"], "counts")
     return _publish(top, workspace, "top_tags_per_genres", "genres", "tag")
 
 

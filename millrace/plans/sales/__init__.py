@@ -6,6 +6,7 @@ to cents first, so that ties are exact.
 
 from millrace.plans.sales.customers import (
     category_buyers,
+    customer_order_history,
     customers_never_bought_brand,
     delivered_orders_per_customer,
     store_leaderboards,
@@ -27,18 +28,21 @@ from millrace.plans.sales.trends import (
     customer_order_windows,
     daily_revenue_trend,
     global_running_total,
+    order_sequence_frames,
 )
 
 __all__ = [
     "bucketed_tables_join",
     "category_buyers",
     "country_partitions_load",
+    "customer_order_history",
     "customer_order_windows",
     "customers_never_bought_brand",
     "daily_revenue_trend",
     "delivered_orders_per_customer",
     "global_running_total",
     "order_lines_seller_export",
+    "order_sequence_frames",
     "order_table_load",
     "part_price_comparisons",
     "product_summary_refresh",

@@ -6,11 +6,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.nulls import all_filled
-from millrace.functions.numbers import MONEY, cents, from_cents, money_sum
-from millrace.operators.joins import salted_join
+from millrace.functions.numbers import MONEY, cents, from_cents, is_finite, money, money_sum
+from millrace.operators.skew import HotKeys
 from millrace.operators.timelines import with_timeline_figures
-from millrace.operators.windows import with_position, with_range_sum, with_running_sums
-from millrace.session import materialize
+from millrace.operators.windows import (
+    with_frame_sums,
+    with_position,
+    with_range_sum,
+    with_running_sums,
+)
+from millrace.session import materialize, run_together
 from millrace.sources.tables import read_table
 
 WEEK_DAYS_BEFORE = 6
@@ -62,10 +67,19 @@ def global_running_total(spark: SparkSession, data_dir: str) -> DataFrame:
     amounts = materialize(orders.groupBy("cents").count())
     worth = F.col("cents") * F.col("count")
     passed = {"running_sum": worth.cast("decimal(19,0)"), "orders_through": F.col("count")}
-    running = with_running_sums(amounts, [], [-F.col("cents")], passed)
+    running, hot = run_together(
+        spark,
+        lambda: with_running_sums(amounts, [], [-F.col("cents")], passed),
+        lambda: HotKeys.counted(amounts, ["cents"]),
+    )
     sums = with_range_sum(running, "cents", worth, below=100_00, above=200_00)
-    numbered = with_position(orders, ["o_orderkey"], "place_in_tie", groups=["cents"])
-    return salted_join(numbered, sums, ["cents"], keys_from=orders).select(
+    place = F.row_number().over(Window.partitionBy("cents").orderBy("o_orderkey"))
+    placed = orders.where(~hot.is_hot()).withColumn("place_in_tie", place).join(sums, "cents")
+    if hot.pieces:
+        # There are at most two hot amounts for each shuffle partition.
+        tied = with_position(orders.where(hot.is_hot()), ["o_orderkey"], "place_in_tie", ["cents"])
+        placed = placed.union(tied.join(F.broadcast(sums.where(hot.is_hot())), "cents"))
+    return placed.select(
         "o_orderkey",
         from_cents(F.col("cents")).alias("amount"),
         (F.col("orders_through") - F.col("count") + F.col("place_in_tie")).alias("position"),
@@ -73,6 +87,29 @@ def global_running_total(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def order_sequence_frames(
+    spark: SparkSession, data_dir: str, *, before: int | None = 2, after: int | None = 1
+) -> DataFrame:
+    """Total the sales in runs of rows around each order, with all orders as one sequence in time.
+
+    An order is summed with the one before, with the one after, with so many ``before`` and
+    ``after`` (None for all), with all earlier and with all later ones. Equal dates go by order key.
+    Orders without a date or a finite price take no part.
+    """
+    takes_part = is_finite("o_totalprice") & F.col("o_orderdate").isNotNull()
+    orders = read_table(spark, data_dir, "orders").where(takes_part)
+    dated = orders.select("o_orderdate", "o_orderkey", money("o_totalprice").alias("amount"))
+    frames = {
+        "previous_sum": (1, 0),
+        "next_sum": (0, 1),
+        "moving_sum": (before, after),
+        "sum_so_far": (None, 0),
+        "remaining_sum": (0, None),
+    }
+    summed = with_frame_sums(dated, [], ["o_orderdate", "o_orderkey"], F.col("amount"), frames)
+    return summed.select("o_orderkey", "amount", *(F.col(name).cast(TOTAL) for name in frames))
+
+
 def daily_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow sales from day to day: the change, the mean so far and the sum of the last seven days.
 

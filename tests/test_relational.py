@@ -6,11 +6,12 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from millrace.operators.concatenation import concatenated
 from millrace.operators.dedup import first_per_key, last_per_key
 from millrace.operators.hierarchy import descendants
-from millrace.operators.joins import as_of_join, memberships, salted_join
+from millrace.operators.joins import as_of_join, many_to_many_join, memberships, salted_join
 from millrace.operators.quality import Check, ForeignKey, Unique, count_violations, offending_rows
-from millrace.operators.ranking import top_dense_ranks, top_per_group
+from millrace.operators.ranking import greatest_per_group, top_dense_ranks
 from millrace.operators.skew import PIECE_SIZE, HotKeys
 from millrace.operators.subqueries import compare_all, compare_any, not_in
 from tests.support import day, frame, physical_plan, rows
@@ -47,6 +48,34 @@ def test_many_hot_keys_share_a_bounded_number_of_pieces(spark):
     assert len(pieces) == 100 and sum(pieces.values()) <= 500 / PIECE_SIZE + 100
 
 
+def test_thousands_of_hot_keys_are_all_split(spark):
+    cluster = spark.newSession()
+    cluster.conf.set("spark.sql.shuffle.partitions", "3000")
+    counts = cluster.range(1500).withColumn("count", 1000 + F.col("id"))
+    hot = HotKeys.counted(counts.coalesce(1), ["id"])
+    assert len(hot.pieces) == 1500 and min(hot.pieces.values()) > 1
+    assert hot.replicate(counts, "piece").count() == sum(hot.pieces.values())
+
+
+def test_a_key_that_is_hot_on_either_side_is_spread_over_the_tasks(unassisted):
+    left, right = (
+        unassisted.range(9000).selectExpr(f"IF(id % 3 = 2, {hot}, id) AS key", f"id AS {name}")
+        for hot, name in ((0, "a"), (1, "b"))
+    )
+    joined = many_to_many_join(left, right, ["key"])
+    assert rows(joined) == rows(left.join(right, "key"))
+    tasks = joined.withColumn("task", F.spark_partition_id()).where("key < 2")
+    assert max(count for *_, count in rows(tasks.groupBy("key", "task").count())) < 0.7 * 3000
+
+
+def test_values_are_concatenated_in_order_across_chunks(spark):
+    letter = "IF(id % 7 = 0 OR id = 1, NULL, repeat(chr(97 + id % 5), int(id % 3))) AS letter"
+    table = spark.range(2000).selectExpr("id", "IF(id < 3, id, 9) AS key", letter)
+    hot = ",".join(chr(97 + n % 5) * (n % 3) for n in range(1999, 2, -1) if n % 7)
+    joined = concatenated(table, ["key"], [-F.col("id")], "letter", ",")
+    assert rows(joined) == [(0, 1, None), (1, 1, None), (2, 1, "cc"), (9, 1997, hot)]
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(unassisted, how):
     facts = skewed_keys(unassisted)
@@ -125,7 +154,7 @@ def test_rankings_keep_ties_and_put_null_last(spark):
     ranked = [(1, 9), (1, 9), (2, 4), (3, None), (3, None)]
     assert rows(top_dense_ranks(scores, "score", 3), "rank", "score") == ranked
     assert top_dense_ranks(scores, "score", 1).count() == 2
-    best = top_per_group(scores, ["team"], [F.desc("score")])
+    best = greatest_per_group(scores, ["team"], "score")
     assert rows(best) == [(1, 9), (1, 9), (2, None), (2, None)]
 
 

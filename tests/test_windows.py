@@ -7,9 +7,16 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from millrace.operators import timelines
 from millrace.operators.chunks import CHUNK, MAX_CHUNKS, cut_large_groups, greatest_first
 from millrace.operators.timelines import FIGURES, NEIGHBOURS, with_timeline_figures
-from millrace.operators.windows import with_position, with_range_sum, with_ranks, with_running_sums
+from millrace.operators.windows import (
+    with_frame_sums,
+    with_position,
+    with_range_sum,
+    with_ranks,
+    with_running_sums,
+)
 from tests.support import START, frame, physical_plan, rows
 
 ROWS = 3000
@@ -56,6 +63,19 @@ def test_running_sums_equal_a_plain_window(scores, groups):
     assert rows(chunked) == rows(plain)
 
 
+@pytest.mark.parametrize("groups", [["team"], []])
+def test_row_frames_equal_plain_windows(scores, groups):
+    frames = [(0, 0), (2, 1), (700, 5000), (None, 3), (1, None), (None, None)]
+    named, plain = {f"frame_{n}": ends for n, ends in enumerate(frames)}, scores
+    for name, (before, after) in named.items():
+        start = Window.unboundedPreceding if before is None else -before
+        end = Window.unboundedFollowing if after is None else after
+        window = Window.partitionBy(*groups).orderBy("score", "player").rowsBetween(start, end)
+        plain = plain.withColumn(name, F.zeroifnull(F.sum("score").over(window)))
+    summed = with_frame_sums(scores, groups, ["score", "player"], F.col("score"), named)
+    assert rows(summed) == rows(plain)
+
+
 def test_ranks_equal_a_plain_window_when_ties_span_chunks(scores):
     team, best = Window.partitionBy("team"), F.desc_nulls_last("score")
     plain = scores.select(
@@ -123,3 +143,19 @@ def test_timeline_figures_equal_brute_force(spark, hot_share):
     table = frame(spark, "customer int, placed timestamp_ntz, key int, amount bigint", orders)
     result = with_timeline_figures(table, "customer", "placed", "key", "amount", trailing)
     assert rows(result, "key", *FIGURES, *NEIGHBOURS) == [figures(order) for order in orders]
+
+
+def test_a_hot_timeline_of_distinct_times_is_windowed_chunk_by_chunk(spark, monkeypatch):
+    apply_carry, windowed = timelines.apply_carry, []
+
+    def watched(chunked, carry, whole):
+        windowed.extend([carry.count(), *(n for _, n in rows(chunked.groupBy(CHUNK).count()))])
+        return apply_carry(chunked, carry, whole)
+
+    monkeypatch.setattr(timelines, "apply_carry", watched)
+    placed = "TIMESTAMP_NTZ '2024-03-01' + make_dt_interval(0, 0, int(id)) AS placed"
+    orders = spark.range(30_000).selectExpr("IF(id % 3 = 0, 0, id) buyer", placed, "id", "1 n")
+    result = with_timeline_figures(orders, "buyer", "placed", "id", "n", timedelta(days=7))
+    expected = [(n, min(n, 7 * 24 * 20 + 1)) for n in range(1, 10_001)]
+    assert rows(result.where("buyer = 0"), "running_sum", "trailing_sum") == expected
+    assert windowed[0] == len(windowed) - 1 and max(windowed) < 30_000 / 8
