@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from millrace.llm.arrays import as_lists, row_sums
 from millrace.llm.dedup.components import connected_components, relabel
 from millrace.llm.dedup.minhash import CirculantMinHash
-from millrace.llm.frames import broadcast_if_small, text_of, with_text_columns
+from millrace.llm.frames import text_of, with_text_columns
 from millrace.llm.words import split_words
+from millrace.operators.joins import broadcast_if_small
 from millrace.operators.windows import with_running_sums
 from millrace.session import materialize, shuffle_partitions
 

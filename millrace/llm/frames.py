@@ -10,8 +10,6 @@ from pyspark.sql.types import StructType
 
 from millrace.llm.arrays import SLICE_BYTES, text_slices
 
-BROADCAST_BYTES = 16 << 20
-
 
 def text_of(column: str) -> Column:
     """A text column as valid UTF-8, with null read as the empty text."""
@@ -48,9 +46,3 @@ def with_fields(rows: DataFrame, struct: Column, names: Sequence[str]) -> DataFr
     spare = "_" * (1 + max(map(len, rows.columns)))
     unpacked = {name: F.col(spare)[name] for name in names}
     return rows.withColumn(spare, struct).withColumns(unpacked).drop(spare)
-
-
-def broadcast_if_small(rows: DataFrame, row_bytes: Column) -> DataFrame:
-    """Measure stored rows, and hint a broadcast up to ``BROADCAST_BYTES``; else a join shuffles."""
-    size = rows.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(rows) if size <= BROADCAST_BYTES else rows

@@ -154,7 +154,7 @@ def _excerpts(labelled: DataFrame, sizes: dict[str, int], quota: int) -> DataFra
     start = uniform("draw", "turn") * F.greatest(F.length("text") - span, F.lit(0))
     excerpt = F.substring("text", start.cast("int") + 1, span.cast("int"))
     excerpts = drawn.select("label", "origin", "draw", excerpt.alias("excerpt")).distinct()
-    return top_per_group(excerpts, ["label"], [F.col("draw")], quota, F.row_number)
+    return top_per_group(excerpts, ["label"], [F.col("draw")], quota)
 
 
 def _subwords(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -9,10 +9,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.frames import broadcast_if_small, text_of
+from millrace.llm.frames import text_of
 from millrace.llm.web.main_text import Extractor
 from millrace.llm.web.markup import parse
 from millrace.llm.web.wrappers import Term, expression_of, merge, trimmed
+from millrace.operators.joins import broadcast_if_small
 from millrace.session import materialize
 
 # A wrapper forgets its rarest terms beyond this many; pages are judged on their own in those parts.

@@ -8,12 +8,12 @@ from functools import reduce
 import pytest
 from pyspark.sql import functions as F
 
-from millrace.llm import frames
 from millrace.llm.queries import page_texts
 from millrace.llm.web.extraction import extract_main_text, infer_wrappers
 from millrace.llm.web.main_text import Extractor
 from millrace.llm.web.markup import TEXT, parse
 from millrace.llm.web.wrappers import GROUP, Term, expression_of, merge, trimmed
+from millrace.operators import joins
 from millrace.sources.tables import read_table
 from tests.llm.corpus import made_up_words
 from tests.support import data_folder, frame, rows
@@ -114,7 +114,7 @@ def test_a_single_page_is_cleaned(page, text):
 
 @pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20], ids=["shuffled", "broadcast"])
 def test_hosts_are_wrapped_apart_across_tasks(spark, monkeypatch, broadcast_bytes):
-    monkeypatch.setattr(frames, "BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
     chance, long = random.Random(13), [f"line {n}" for n in range(30_000)]
     pages = [
         (f"https://site{host}.example/{n}", *made_up_page(layout, chance))
