@@ -1,9 +1,10 @@
-"""Small operations on whichever Hadoop file system a path names. None of them deletes."""
+"""Small operations on whichever Hadoop file system a path names."""
 
 import json
 import posixpath
 import uuid
-from collections.abc import Callable
+from collections.abc import Iterable
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -11,6 +12,9 @@ from pyspark.sql.types import StructType
 # What Spark calls the partition folder of null and of empty text.
 UNNAMED_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# By default a file stream ignores a file that is stamped a week before the newest that it has read.
+ANY_FILE_AGE = {"maxFileAge": "100000d"}
+
 
 class Files:
     """Listing, moving and small documents, for any scheme that the session can read."""
@@ -51,10 +55,10 @@ class Files:
         found = (status.getPath().getName() for status in system.listStatus(target))
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
-    def size(self, path: str) -> int:
-        """The bytes in a file, or in all files below a folder."""
-        system, target = self._open(path)
-        return system.getContentSummary(target).getLength()
+    def discard(self, files: Iterable[str]) -> None:
+        """Delete single files that the caller has itself just written and then superseded."""
+        for system, target in map(self._open, files):
+            system.delete(target, False)
 
     def move(self, source: str, destination: str) -> None:
         """Rename a file or folder. Refuses to replace anything."""
@@ -90,6 +94,7 @@ class Journal:
     """Numbered JSON documents in a folder, of which the last is current. One writer at a time."""
 
     def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
         self._files = Files(spark)
         self._folder = folder
         self._length = 0
@@ -114,6 +119,11 @@ class Journal:
         length = len(self)
         return self[length - 1] if length else None
 
+    def read(self, schema: str) -> DataFrame:
+        """Some fields of all documents, read by the cluster."""
+        self._files.make_folder(self._folder)
+        return self._spark.read.json(self._folder, schema, multiLine=True)
+
     def append(self, document: dict, index: int | None = None) -> None:
         """Add a document. With ``index``, fail if another writer has taken that place."""
         self._files.create_json(self._entry(len(self) if index is None else index), document)
@@ -150,26 +160,30 @@ class BatchFolder:
             rows.write.parquet(draft)
             self._files.move(draft, self.location(number))
 
-    def add_all(self, rows: DataFrame, between: Callable[[], object] | None = None) -> None:
-        """Store rows that carry their batch numbers in one pass, and reveal them in order.
+    def add_all(self, rows: DataFrame) -> None:
+        """Store whole batches that carry their numbers in one pass, and reveal them in order.
 
-        ``between`` is called after each batch but the last.
+        A number must never stand for other rows than it did before: this finishes an interrupted
+        call, and is no way to extend a batch.
         """
         draft = BatchFolder(self.spark, self._draft(), self.column)
         new = rows.where(~rows[self.column].isin(self.numbers()))
         new.write.partitionBy(self.column).parquet(draft.path)
-        for revealed, number in enumerate(draft.numbers()):
-            if between and revealed:
-                between()
-            self._files.move(draft.location(number), self.location(number))
+        for number in draft.numbers():
+            self.take(draft, number)
+
+    def take(self, other: Self, number: int) -> None:
+        """Move a batch over from another folder."""
+        self._files.move(other.location(number), self.location(number))
 
     def read(self, schema: StructType | str) -> DataFrame:
         """The given columns of all batches so far; no rows before the first."""
         return self._load(self.spark.read, schema)
 
-    def stream(self, schema: StructType | str) -> DataFrame:
-        """The given columns of all batches, present and future, as a stream."""
-        return self._load(self.spark.readStream, schema)
+    def stream(self, schema: StructType | str, max_bytes: int | None = None) -> DataFrame:
+        """The given columns of all batches, present and future, about ``max_bytes`` at a time."""
+        limit = {"maxBytesPerTrigger": max_bytes} if max_bytes else {}
+        return self._load(self.spark.readStream.options(**ANY_FILE_AGE, **limit), schema)
 
     def _load(self, reader, schema: StructType | str) -> DataFrame:
         self._files.make_folder(self.path)

@@ -1,11 +1,11 @@
-"""Row-level changes between the successive images of a key."""
+"""Row-level changes between two states of a table."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.operators.merge import DELETED
+from millrace.operators.merge import NEW, STORED, new, stored
 
 INSERT = "insert"
 DELETE = "delete"
@@ -13,33 +13,25 @@ PREIMAGE = "update_preimage"
 POSTIMAGE = "update_postimage"
 
 
-def row_changes(
-    images: DataFrame, keys: Sequence[str], version: str, net: bool = False
-) -> DataFrame:
-    """Turn images, at most one per key and ``version``, into rows with a ``change_type``.
+def row_changes(matches: DataFrame, columns: Sequence[str], net: bool = False) -> DataFrame:
+    """Turn ``matched_rows`` into rows of a ``change_type`` and the given columns.
 
-    An image flagged as deleted ends its key. An update gives its old and its new values, and with
-    ``net`` it gives nothing if they are equal. A key has no more rows than there are versions.
+    A row on one side only was inserted or deleted. An update gives its old and its new values, and
+    with ``net`` it gives nothing if they are equal.
     """
-    values = [name for name in images.columns if name not in (*keys, version, DELETED)]
-    image = F.when(~F.col(DELETED), F.struct(*values))
-    history = Window.partitionBy(*keys).orderBy(version)
-    steps = images.select(
-        *keys, version, F.lag(image).over(history).alias("_old"), image.alias("_new")
-    )
-    old, new = F.col("_old"), F.col("_new")
+    before, after = (F.struct(*map(side, columns)) for side in (stored, new))
+    is_insert, is_delete = F.col(STORED).isNull(), F.col(NEW).isNull()
 
     def change(change_type: str, row: Column) -> Column:
         return F.struct(F.lit(change_type).alias("change_type"), row.alias("_row"))
 
     changes = (
-        F.when(old.isNull(), F.array(change(INSERT, new)))
-        .when(new.isNull(), F.array(change(DELETE, old)))
-        .otherwise(F.array(change(PREIMAGE, old), change(POSTIMAGE, new)))
+        F.when(is_insert, F.array(change(INSERT, after)))
+        .when(is_delete, F.array(change(DELETE, before)))
+        .otherwise(F.array(change(PREIMAGE, before), change(POSTIMAGE, after)))
     )
-    happened = ~old.eqNullSafe(new) if net else old.isNotNull() | new.isNotNull()
-    exploded = steps.where(happened).select(version, *keys, F.inline(changes))
-    return exploded.select(version, *keys, "change_type", "_row.*")
+    happened = matches.where(is_insert | is_delete | (before != after)) if net else matches
+    return happened.select(F.inline(changes)).select("change_type", "_row.*")
 
 
 def as_inserts_and_deletes(changes: DataFrame) -> DataFrame:

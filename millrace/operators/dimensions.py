@@ -70,6 +70,14 @@ def version_on_change(
     return opened.unionByName(versions.where(~is_new & ~F.col("is_current")))
 
 
+def as_it_was_before(history: DataFrame, day: date) -> DataFrame:
+    """A ``version_on_change`` history without the deliveries from ``day`` on."""
+    first_undone = F.lit(day.isoformat()).cast("date")
+    end = F.when(F.col("end_date") < first_undone, F.col("end_date"))
+    earlier = history.where(F.col("effective_date") < first_undone)
+    return earlier.withColumns({"end_date": end, "is_current": end.isNull()})
+
+
 def was_current_on(day: Column) -> Column:
     """Whether a row of a ``version_on_change`` history was the current one on ``day``."""
     return (F.col("effective_date") <= day) & (F.col("is_current") | (F.col("end_date") > day))

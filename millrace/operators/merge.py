@@ -1,53 +1,152 @@
 """Merges and SQL-style statements as functions from a table's rows to its next rows."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
+from typing import Self
 
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from millrace.operators.dedup import first_per_key, last_per_key
-from millrace.operators.joins import null_safe_join, salted_join
+from millrace.functions.sql_text import quote_name
+from millrace.operators.joins import salted_join
 
 # The boolean column by which a change says that its key is to be removed.
 DELETED = "_deleted"
 
+# The two sides of a match, each a struct of a whole row.
+STORED, NEW = "_stored", "_new"
 
-def newest_changes(
-    changes: DataFrame, keys: Sequence[str], batch: str, unique: bool = True
-) -> DataFrame:
-    """Of several batches of changes, each key's rows in the greatest ``batch`` that holds it.
+_REPEATED = "a merge was given several rows for the key "
+
+
+class RepeatedKeys(ValueError):
+    """The source of a merge has more than one row for a key."""
+
+
+def stored(name: str) -> Column:
+    """In a ``MergeRule``, a column of the row that the table holds."""
+    return F.col(f"{STORED}.{quote_name(name)}")
+
+
+def new(name: str) -> Column:
+    """In a ``MergeRule``, a column of the source's row."""
+    return F.col(f"{NEW}.{quote_name(name)}")
 
-    Without ``unique`` a batch may have many rows per key, and rows with a null key all stay.
-    """
-    if unique:
-        return last_per_key(changes, keys, [batch])
-    newest = changes.groupBy(*keys).agg(F.max(batch).alias("_newest"))
-    matched = salted_join(changes, newest, keys, "left")
-    return matched.where(F.col(batch) == F.coalesce("_newest", batch)).select(*changes.columns)
 
+@dataclass(frozen=True, eq=False)
+class MergeRule:
+    """What a merge does with a key that the table has. Expressions use ``stored`` and ``new``.
 
-def apply_changes(
-    target: DataFrame, changes: DataFrame, keys: Sequence[str], unique: bool = True
+    Attributes:
+        update: The columns to take from the source, or their new values; by default all that the
+            source has. If it is given, the source may have more columns, which aren't stored.
+        when: The row is updated or deleted only where this is true.
+        remove_when: Where this is true as well, the row is deleted instead of updated.
+    """
+
+    update: Sequence[str] | Mapping[str, Column] | None = None
+    when: Column | None = None
+    remove_when: Column | None = None
+
+    @classmethod
+    def latest_wins(cls, order: Sequence[str]) -> Self:
+        """Keep whichever row is later in the given columns, so batches may come in any order."""
+        return cls(when=F.struct(*map(new, order)) >= F.struct(*map(stored, order)))
+
+    @classmethod
+    def earliest_wins(cls, order: Sequence[str]) -> Self:
+        """Keep whichever row is earlier in the given columns."""
+        return cls(when=~cls.latest_wins(order).when)
+
+    @classmethod
+    def adding(cls, sums: Iterable[str], remove_when: Column | None = None) -> Self:
+        """Add the source's values of some columns, which are never null, to the stored ones."""
+        return cls({name: stored(name) + new(name) for name in sums}, remove_when=remove_when)
+
+    def assignments(self, by_default: Iterable[str]) -> dict[str, Column]:
+        """The new value of each column that an update sets."""
+        if isinstance(self.update, Mapping):
+            return dict(self.update)
+        return {name: new(name) for name in (by_default if self.update is None else self.update)}
+
+
+def matched_rows(
+    target: DataFrame,
+    source: DataFrame,
+    keys: Sequence[str],
+    buckets: tuple[int, str] | None = None,
 ) -> DataFrame:
-    """Drop the target rows whose key is in ``changes``, and add the changes that aren't deletions.
+    """A full outer join with null equal to null: the keys, and the rows ``STORED`` and ``NEW``.
 
-    Rows are replaced whole, so a null in a change overwrites a stored value. Null keys match each
-    other only if keys are ``unique``.
+    Both sides go through one shuffle. ``buckets`` gives its number of partitions and the column,
+    derived from the keys, that says where a row goes; the result then needs no shuffle to be
+    written by that column. Computing it fails if the source repeats a key.
     """
-    if unique:
-        kept = null_safe_join(target, changes.select(*keys), keys, "left_anti")
-    else:
-        kept = salted_join(target, changes.select(*keys).distinct(), keys, "left_anti")
-    added = changes.where(~F.col(DELETED)).drop(DELETED)
-    return kept.select(*target.columns).unionByName(added)
+    keys = [*buckets[1:], *keys] if buckets else keys
+    names = list(map(quote_name, keys))
+    sides = target.selectExpr(*names, f"struct(*) AS {STORED}").unionByName(
+        source.selectExpr(*names, f"struct(*) AS {NEW}"), allowMissingColumns=True
+    )
+    same_key = f"OVER (PARTITION BY {', '.join(names)})"
+    refusal = f"raise_error('{_REPEATED}' || to_json(struct({', '.join(names)})))"
+    partner = f"IF(count({NEW}) {same_key} > 1, {refusal}, first({NEW}, true) {same_key})"
+    return (
+        (sides.repartitionById(*buckets) if buckets else sides)
+        .selectExpr(*names, STORED, f"{partner} AS {NEW}", f"count({STORED}) {same_key} AS _held")
+        .where(f"{STORED} IS NOT NULL OR _held = 0")
+        .drop("_held")
+    )
 
 
-def unseen_rows(
-    target: DataFrame, rows: DataFrame, keys: Sequence[str], order: Sequence[str]
+def merged(
+    target: DataFrame,
+    source: DataFrame,
+    keys: Sequence[str],
+    rule: MergeRule = MergeRule(),
+    buckets: tuple[int, str] | None = None,
 ) -> DataFrame:
-    """What an insert-if-absent adds: the first row of each key that the target doesn't have."""
-    return null_safe_join(first_per_key(rows, keys, order), target.select(*keys), keys, "left_anti")
+    """The target after a MERGE of a source that has all its columns, and perhaps ``DELETED``.
+
+    A null in the source overwrites a stored value, and an unknown condition doesn't hold.
+    """
+    deletes = F.expr(f"{NEW}.{DELETED} IS TRUE" if DELETED in source.columns else "false")
+    applies = F.col(NEW).isNotNull() & (True if rule.when is None else rule.when)
+    removes = deletes if rule.remove_when is None else deletes | rule.remove_when
+    assigned = rule.assignments(target.columns)
+
+    def row(values: Iterable[Column]) -> Column:
+        return F.struct(*values).cast(target.schema.toNullable())
+
+    updated_row = row(assigned[n] if n in assigned else stored(n) for n in target.columns)
+    outcome = (
+        F.when(F.col(STORED).isNull(), F.when(~deletes, row(map(new, target.columns))))
+        .when(applies & removes, None)
+        .when(applies, updated_row)
+        .otherwise(F.col(STORED))
+    )
+    rows = matched_rows(target, source, keys, buckets).select(outcome.alias("_row"))
+    return rows.where("_row IS NOT NULL").select("_row.*")
+
+
+@contextmanager
+def refusing_repeated_keys() -> Iterator[None]:
+    """Turn the failure of an action on ``merged`` rows into ``RepeatedKeys``."""
+    try:
+        yield
+    except PySparkException as error:
+        if _REPEATED not in str(error):
+            raise
+        raise RepeatedKeys(_REPEATED + str(error).partition(_REPEATED)[2].split("\n")[0]) from error
+
+
+def replaced_by_key(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop all target rows of each key in the source, and add the source. Null matches nothing."""
+    kept = salted_join(target, source.select(*keys).distinct(), keys, "left_anti")
+    added = source.where(f"{DELETED} IS NOT TRUE") if DELETED in source.columns else source
+    return added.select(*target.columns).unionByName(kept)
 
 
 def add_totals(stored: DataFrame, additions: DataFrame, keys: Sequence[str]) -> DataFrame:

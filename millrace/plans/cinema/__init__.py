@@ -4,7 +4,11 @@ The booking system delivers batches of writes, each of which sets or deletes a b
 systems follow its changes, and the box office reads the bookings as they now stand.
 """
 
-from millrace.plans.cinema.changes import ticket_booking_insights, ticket_change_events
+from millrace.plans.cinema.changes import (
+    booking_statement_changes,
+    ticket_booking_insights,
+    ticket_change_events,
+)
 from millrace.plans.cinema.reports import (
     high_value_bookings,
     movie_revenue_classes,
@@ -12,6 +16,7 @@ from millrace.plans.cinema.reports import (
 )
 
 __all__ = [
+    "booking_statement_changes",
     "high_value_bookings",
     "movie_revenue_classes",
     "ticket_booking_insights",

@@ -11,6 +11,7 @@ from millrace.operators.merge import DELETED
 from millrace.sources.tables import deliveries, read_table
 from millrace.warehouse.change_feed import ChangeFeed
 from millrace.warehouse.snapshots import Run
+from millrace.warehouse.statements import delete, insert_values, truncate, update
 from millrace.workspace import Workspace
 
 VALUES = ["customer_id", "movie_id", "booking_date", "status", "ticket_count", "ticket_price"]
@@ -26,7 +27,8 @@ def capture_booking_changes(workspace: Workspace, writes: DataFrame) -> ChangeFe
     """Apply each new batch to the booking table, and add its net changes to the event table."""
     bookings = workspace.table("ticket_bookings", ["booking_id"])
     bookings.create(writes.select("booking_id", *VALUES).schema)
-    bookings.merge_batches(batch_images(writes), "batch_no", deliveries(writes, "batch_no"))
+    backlog = bookings.backlog(deliveries(writes, "batch_no"))
+    bookings.merge_batches(batch_images(writes), "batch_no", backlog)
     folder = workspace.path("changes", "ticket_bookings")
     events = ChangeFeed(bookings, folder, net=True, reshape=as_inserts_and_deletes)
     events.capture()
@@ -39,13 +41,14 @@ def collect_booking_images(workspace: Workspace, writes: DataFrame) -> DataFrame
     Writes carry no time of their own, so ``latest_change_time`` is when the state was last loaded.
     """
     images = workspace.table("booking_images", ["booking_id", *VALUES])
-    seen = images.last_run("batches")
-    due = [number for number in deliveries(writes, "batch_no") if seen is None or number > seen]
+    backlog = images.backlog(deliveries(writes, "batch_no"))
+    # A further write to a loaded batch may undo a state, so the table is then made anew.
+    due = backlog.to_redo() if backlog.has_grown else backlog.due
     states = batch_images(writes.where(F.col("batch_no").isin(due))).where(~F.col(DELETED))
     new = states.select(*images.keys).distinct().withColumn("latest_change_time", moment(utc_now()))
     images.create(new.schema)
     if due:
-        images.merge(new, Run("batches", due[-1]))
+        (images.overwrite if backlog.has_grown else images.merge)(new, *backlog.runs())
     return images.read()
 
 
@@ -64,6 +67,37 @@ def ticket_change_events(
     )
 
 
+def booking_statement_changes(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+) -> DataFrame:
+    """Keep an audit trail of the six statements that close the books, row by row.
+
+    They insert the bookings, complete the open ones, set every ticket count to 3, delete the
+    cancelled, overwrite the table with those that came completed, and empty it. Each runs once. An
+    update is a DELETE and an INSERT with ``is_update``, or nothing if the row stays as it was.
+    """
+    workspace = workspace or Workspace.fresh(spark)
+    writes = read_table(spark, data_dir, "ticket_bookings")
+    bookings = writes.where("NOT is_delete").select("write_id", "booking_id", *VALUES)
+    table, status = workspace.table("closing_bookings", ["write_id"]), F.col("status")
+    table.create(bookings.schema)
+
+    insert_values(table, bookings, run=Run("closing", 1))
+    update(table, {"status": F.lit("COMPLETED")}, status == "BOOKED", Run("closing", 2))
+    update(table, {"ticket_count": F.lit(3)}, run=Run("closing", 3))
+    delete(table, status == "CANCELLED", Run("closing", 4))
+    table.overwrite(bookings.where(status == "COMPLETED"), Run("closing", 5))
+    truncate(table, Run("closing", 6))
+
+    folder = workspace.path("changes", "closing_bookings")
+    trail = ChangeFeed(table, folder, net=True, reshape=as_inserts_and_deletes)
+    trail.capture()
+    statement_no = (F.col("commit_version") + 1).alias("statement_no")
+    return trail.read().select(
+        statement_no, "write_id", "change_type", "is_update", "booking_id", *VALUES
+    )
+
+
 def ticket_booking_insights(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None
 ) -> DataFrame:

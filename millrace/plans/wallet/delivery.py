@@ -12,29 +12,38 @@ from millrace.plans.wallet.ledger import final_writes
 from millrace.plans.wallet.settlement import daily_totals, settling_writes
 from millrace.session import run_together
 from millrace.sinks.stores import FolderStore, Store
-from millrace.sources.tables import read_table
+from millrace.sources.tables import deliveries, read_table
+from millrace.warehouse.progress import Backlog
 from millrace.workspace import Workspace
 
 
 def deliver_payments(workspace: Workspace, writes: DataFrame, store: Store) -> None:
     """Bring the store's three payment tables up to date, each with its own record of progress."""
-    spark = workspace.spark
-    last_batch = writes.agg(F.max("batch_no")).first()[0]
+    store.check_can_upsert()
+    spark, sizes = workspace.spark, deliveries(writes, "batch_no")
 
-    def send_new(table: str, send: Callable[[str, DataFrame], None]) -> None:
+    def send_new(table: str, send: Callable[[str, DataFrame, Backlog], None]) -> None:
         progress = Journal(spark, workspace.path("marks", f"delivered_{table}"))
-        delivered = (progress.latest() or {}).get("batch_no")
-        send(table, writes if delivered is None else writes.where(F.col("batch_no") > delivered))
-        progress.append({"batch_no": last_batch})
+        runs = progress.latest() or {}
+        backlog = Backlog.of(runs, sizes)
+        send(table, writes.where(F.col("batch_no").isin(backlog.due)), backlog)
+        progress.append(runs | dict(backlog.runs()))
 
-    def upsert(table: str, new: DataFrame) -> None:
-        store.upsert(table, final_writes(new), ["transaction_id"])
+    def upsert(table: str, due: DataFrame, backlog: Backlog) -> None:
+        if not backlog.is_in_order:
+            due = writes.where(F.col("batch_no").isin(backlog.to_redo(since=backlog.due[0])))
+        store.upsert(table, final_writes(due), ["transaction_id"])
+
+    def append(table: str, due: DataFrame, backlog: Backlog) -> None:
+        if backlog.has_grown:
+            due = due.join(store.read(spark, table), "write_id", "left_anti")
+        store.append(table, due)
 
     totals = daily_totals(final_writes(settling_writes(writes)))
     run_together(
         spark,
         partial(send_new, "payments", upsert),
-        partial(send_new, "payment_writes", store.append),
+        partial(send_new, "payment_writes", append),
         partial(store.overwrite, "settled_daily", totals),
     )
 
@@ -48,7 +57,7 @@ def external_store_write(
 ) -> DataFrame:
     """Deliver payment facts by upsert, the write log by append and daily totals by overwrite.
 
-    A table is sent only the batches that it hasn't had. An append that was cut short is sent
+    A table is sent only the batches that are new or have grown. An append cut short is sent
     again, which may repeat rows of the log. Without a ``store`` the tables go to a folder in the
     workspace. Returns a receipt, read from the store: each table's rows and total amount.
     """

@@ -41,8 +41,8 @@ def merge_payments(
     """Merge each batch that isn't in the payment table yet, as the version of its number."""
     payments = workspace.table("payments", ["transaction_id"])
     payments.create(writes.select("transaction_id", *VALUES).schema)
-    numbers = deliveries(writes, "batch_no")
-    payments.merge_batches(batch_images(writes), "batch_no", numbers, commit_time)
+    backlog = payments.backlog(deliveries(writes, "batch_no"))
+    payments.merge_batches(batch_images(writes), "batch_no", backlog, commit_time=commit_time)
     return payments
 
 
@@ -58,7 +58,8 @@ def wallet_transactions_upsert(
 ) -> DataFrame:
     """Merge the batches of payment writes, in order, into a table keyed by transaction.
 
-    A transaction's last write replaces all its values, nulls included. Returns the final table.
+    A transaction's last write replaces all its values, nulls included. Writes that turn up for a
+    batch that the table is already past fail the job. Returns the final table.
     """
     workspace = workspace or Workspace.fresh(spark)
     return merge_payments(workspace, read_table(spark, data_dir, "wallet_transactions")).read()

@@ -8,9 +8,8 @@ from millrace.operators.changes import is_new_image
 from millrace.operators.dedup import last_per_key
 from millrace.plans.wallet.ledger import batch_images
 from millrace.sources.tables import deliveries, read_table
-from millrace.warehouse.change_feed import changes_made_by
+from millrace.warehouse.change_feed import VERSION, changes_made_by
 from millrace.warehouse.snapshots import Run
-from millrace.warehouse.versioned import VERSION
 from millrace.workspace import Workspace
 
 # The statuses that settle a transaction, and the column that counts each.
@@ -72,15 +71,16 @@ def settled_transactions_daily(
 ) -> DataFrame:
     """Give finance the settled payments, and what they come to on each date.
 
-    Completed and refunded transactions are merged into one table, for one batch or for all that are
-    new. Their totals are then merged into another by date, so a date whose transactions have all
-    moved to other dates keeps its last figures. Returns the daily table.
+    Completed and refunded transactions are merged into one table, for all new batches or for those
+    up to ``batch_no``. Their totals are then merged into another by date, so a date whose
+    transactions have all moved to other dates keeps its last figures. Returns the daily table.
     """
     workspace = workspace or Workspace.fresh(spark)
     writes = read_table(spark, data_dir, "wallet_transactions")
     settled = workspace.table("settled_transactions", ["transaction_id"])
-    numbers = deliveries(writes, "batch_no", batch_no)
-    settled.merge_batches(batch_images(settling_writes(writes)), "batch_no", numbers)
+    sizes = deliveries(writes, "batch_no")
+    backlog = settled.backlog(sizes, lambda number: batch_no is None or number <= batch_no)
+    settled.merge_batches(batch_images(settling_writes(writes)), "batch_no", backlog)
 
     daily = workspace.table("settled_daily", ["transaction_date"])
     daily.create(daily_totals(writes).schema)

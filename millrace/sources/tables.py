@@ -1,11 +1,11 @@
 """The input tables of a data folder."""
 
-from datetime import date
+from collections import Counter
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.files import Files
+from millrace.files import ANY_FILE_AGE, Files
 from millrace.session import run_together, shuffle_partitions
 
 BATCH_BYTES_PER_PARTITION = 512 << 20
@@ -32,17 +32,18 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return run_together(spark, *(partial(read_table, spark, data_dir, name) for name in names))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table's files as a stream, read in place and in no particular order."""
+def stream_table(spark: SparkSession, data_dir: str, name: str, at_once: bool = False) -> DataFrame:
+    """An input table's files as a stream, read in place and in no particular order.
+
+    A batch is of ``bytes_per_batch``, or ``at_once`` of all files that are new.
+    """
     path = table_path(data_dir, name)
     if not Files(spark).is_folder(path):
         # A file stream takes only a folder or a pattern, and braces make the name a pattern.
         path = table_path(data_dir, f"{{{name}}}")
-    return (
-        spark.readStream.schema(read_table(spark, data_dir, name).schema)
-        .option("maxBytesPerTrigger", bytes_per_batch(spark))
-        .parquet(path)
-    )
+    limit = {} if at_once else {"maxBytesPerTrigger": bytes_per_batch(spark)}
+    reader = spark.readStream.schema(read_table(spark, data_dir, name).schema)
+    return reader.options(**ANY_FILE_AGE, **limit).parquet(path)
 
 
 def bytes_per_batch(spark: SparkSession) -> int:
@@ -50,11 +51,9 @@ def bytes_per_batch(spark: SparkSession) -> int:
     return BATCH_BYTES_PER_PARTITION * shuffle_partitions(spark)
 
 
-def deliveries(rows: DataFrame, column: str, only: date | int | None = None) -> list:
-    """The dates or batch numbers for which a job has to run, in order; just ``only`` if given.
+def deliveries(rows: DataFrame, column: str) -> Counter:
+    """How many rows each date or batch number has.
 
     Their number grows with the time that a table covers, and not with its rows.
     """
-    if only is not None:
-        return [only]
-    return sorted(row[0] for row in rows.select(column).distinct().collect())
+    return Counter(dict(rows.groupBy(column).count().collect()))

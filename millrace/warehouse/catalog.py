@@ -58,16 +58,21 @@ class Database:
         return self.read(view)
 
     def replace(self, table: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
-        """Create the table if it is missing, replace its contents, and read it back."""
+        """Replace the table's columns and contents, or create it, and read it back."""
         return self._insert(table, rows, file_format, overwrite=True)
 
     def append(self, table: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
-        """Create the table if it is missing, add the rows by column name, and read it back."""
+        """Add rows that have just the table's columns, or create it, and read it back."""
         return self._insert(table, rows, file_format, overwrite=False)
 
     def _insert(self, table: str, rows: DataFrame, file_format: str, overwrite: bool) -> DataFrame:
         path = f"{self.location}/{table}"
         Files(self.spark).make_folder(path)
-        columns = self.expose(table, path, file_format, rows.schema.toNullable()).columns
-        rows.select(*columns).write.insertInto(self.qualified(table), overwrite)
+        stored = self.expose(table, path, file_format, rows.schema.toNullable())
+        if overwrite and stored.dtypes != rows.dtypes:
+            self.spark.sql(f"DROP TABLE {self.qualified(table)}")
+            stored = self.expose(table, path, file_format, rows.schema.toNullable())
+        if unknown := rows.drop(*stored.columns).columns:
+            raise ValueError(f"the table {table} has no column {', '.join(unknown)}")
+        rows.select(*stored.columns).write.insertInto(self.qualified(table), overwrite)
         return self.read(table)

@@ -1,6 +1,8 @@
-"""The row-level changes that merges make to a versioned table, computed or stored as a feed."""
+"""The row-level changes that writes make to a versioned table, computed or stored as a feed."""
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,28 +11,50 @@ from pyspark.sql.types import StructType
 from millrace.files import BatchFolder
 from millrace.functions.lookups import looked_up
 from millrace.functions.times import moment, utc_now
-from millrace.operators.changes import row_changes
-from millrace.operators.joins import null_safe_join
-from millrace.operators.merge import DELETED
+from millrace.operators.changes import DELETE, INSERT, row_changes
+from millrace.operators.merge import NEW, matched_rows
 from millrace.warehouse.snapshots import Snapshot
-from millrace.warehouse.versioned import VERSION, VersionedTable
+from millrace.warehouse.versioned import MERGED_IN, VersionedTable
+
+VERSION = "commit_version"
+
+# A backlog of versions is captured in passes of this many, which bounds the size of a plan.
+VERSIONS_PER_PASS = 16
 
 
 def changes_made_by(
-    table: VersionedTable, merges: Sequence[Snapshot], net: bool = False
+    table: VersionedTable, versions: Sequence[Snapshot], net: bool = False
 ) -> DataFrame:
-    """The ``row_changes`` of consecutive versions of a table with unique keys, in a single pass."""
-    if any(snapshot.operation != "merge" for snapshot in merges):
-        raise ValueError(f"the table at {table.root} was changed other than by a merge")
-    written = table.read_written(merges)
-    before = table.read(min(snapshot.version for snapshot in merges) - 1)
-    touched = null_safe_join(before, written.select(*table.keys), table.keys, "left_semi")
-    changes = row_changes(written.unionByName(_unversioned(touched)), table.keys, VERSION, net)
-    return changes.where(F.col(VERSION).isNotNull())
+    """The changes of some versions: ``change_type``, ``VERSION`` and the table's columns.
+
+    Only the folders that a write replaced and wrote are read. An append inserts its rows, and an
+    overwrite also deletes all that it replaces, equal or not. A merge into unique keys inserts,
+    updates and deletes; into other keys it deletes a key's old rows and inserts the new.
+    """
+    changes, befores, afters = [], [], []
+    for version in versions:
+        before = _versioned(table, table.snapshot(version.version - 1), version.replaced, version)
+        after = _versioned(table, version, version.written, version)
+        if version.operation == "merge" and table.unique:
+            befores.append(before)
+            afters.append(after)
+            continue
+        if version.operation == "merge":
+            is_set = F.col(MERGED_IN).eqNullSafe(version.version)
+            before = before.exceptAll(after.where(~is_set).select(*before.columns))
+            after = after.where(is_set)
+        changes += [_labelled(DELETE, before), _labelled(INSERT, after)]
+
+    if afters:
+        after = _united(afters)
+        matches = matched_rows(_united([after.limit(0), *befores]), after, [VERSION, *table.keys])
+        touched = matches.where(f"{NEW} IS NULL OR {NEW}.{MERGED_IN} = {VERSION}")
+        changes.append(row_changes(touched, after.drop(MERGED_IN).columns, net))
+    return _united(changes)
 
 
 class ChangeFeed:
-    """The stored changes of a table with unique keys, one folder per version.
+    """The stored changes of a table, one folder per version.
 
     Rows carry ``commit_version``, ``commit_time`` and ``captured_at``. With ``net``, writes that
     leave a row as it was are left out. ``reshape`` is applied before changes are stored.
@@ -50,21 +74,23 @@ class ChangeFeed:
 
     def capture(self) -> None:
         """Store the changes of all versions since the last capture."""
-        if new := list(self.table.snapshots(after=max(self._folder.numbers(), default=None))):
-            times = {snapshot.version: snapshot.committed_at for snapshot in new}
-            changes = changes_made_by(self.table, new, self.net)
+        new = list(self.table.snapshots(after=max(self._folder.numbers(), default=None)))
+        for versions in batched(reversed(new), VERSIONS_PER_PASS):
+            times = {snapshot.version: snapshot.committed_at for snapshot in versions}
+            changes = changes_made_by(self.table, versions, self.net)
             self._folder.add_all(self._stamped(changes, looked_up(F.col(VERSION), times)))
 
     def read(self) -> DataFrame:
         """The changes captured so far."""
         return self._folder.read(self._schema())
 
-    def stream(self) -> DataFrame:
-        """The captured changes as a stream."""
-        return self._folder.stream(self._schema())
+    def stream(self, max_bytes: int | None = None) -> DataFrame:
+        """The captured changes as a stream, in batches of whole commits unless they are limited."""
+        return self._folder.stream(self._schema(), max_bytes)
 
     def _schema(self) -> StructType:
-        changes = row_changes(_unversioned(self.table.read()), self.table.keys, VERSION)
+        latest = self.table.snapshot()
+        changes = _labelled(INSERT, _versioned(self.table, latest, [], latest))
         return self._stamped(changes, F.lit(None)).schema
 
     def _stamped(self, changes: DataFrame, commit_time: Column) -> DataFrame:
@@ -73,6 +99,16 @@ class ChangeFeed:
         return self.reshape(stamped) if self.reshape else stamped
 
 
-def _unversioned(rows: DataFrame) -> DataFrame:
-    """Stored rows as images without a version, which sort before all others."""
-    return rows.withColumns({DELETED: F.lit(False), VERSION: F.lit(None).cast("int")})
+def _versioned(
+    table: VersionedTable, stored_by: Snapshot, folders: list[str], version: Snapshot
+) -> DataFrame:
+    number = F.lit(version.version).cast("int")
+    return table.scan(stored_by, folders).select(number.alias(VERSION), "*")
+
+
+def _labelled(change_type: str, rows: DataFrame) -> DataFrame:
+    return rows.select(F.lit(change_type).alias("change_type"), "*").drop(MERGED_IN)
+
+
+def _united(parts: Sequence[DataFrame]) -> DataFrame:
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)

@@ -1,13 +1,11 @@
 """What the journal of a versioned table records."""
 
 from dataclasses import dataclass, field
-from datetime import date
-from typing import NamedTuple, Self
+from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql.types import StructType
 
-_DAY = "day "
-
 
 class Run(NamedTuple):
     """Names a write, so that repeating it does nothing. One writer's numbers must increase."""
@@ -15,11 +13,6 @@ class Run(NamedTuple):
     writer: str
     number: int = 0
 
-    @classmethod
-    def of_day(cls, day: date) -> Self:
-        """The load of one day's delivery, whichever other days have been loaded."""
-        return cls(f"{_DAY}{day}")
-
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -31,10 +24,10 @@ class Snapshot:
         committed_at: The UTC time of the commit, in ISO form.
         operation: What kind of write made this version.
         schema: The table's columns, in Spark's JSON form.
-        definition: The table's keys, their uniqueness, and its partition columns.
-        settled: The folders of the rows that don't depend on a merge.
-        pending: The folders of the merged batches that readers still have to apply.
-        written: The folders that this version's own write produced.
+        definition: The table's keys, their uniqueness and buckets, and its partition columns.
+        folders: The folders that hold this version's rows.
+        written: Those of them that its own write produced.
+        replaced: The folders of the version before that this one no longer has.
         runs: The number of each writer's latest run.
     """
 
@@ -44,9 +37,9 @@ class Snapshot:
     operation: str = "create"
     schema: dict = field(default_factory=lambda: StructType().jsonValue())
     definition: dict = field(default_factory=dict)
-    settled: list[str] = field(default_factory=list)
-    pending: list[str] = field(default_factory=list)
+    folders: list[str] = field(default_factory=list)
     written: list[str] = field(default_factory=list)
+    replaced: list[str] = field(default_factory=list)
     runs: dict[str, int] = field(default_factory=dict)
 
     def has_run(self, *runs: Run | None) -> bool:
@@ -57,7 +50,14 @@ class Snapshot:
             raise ValueError(f"only some of {named} have been written")
         return done == {True}
 
-    def loaded_days(self) -> set[date]:
-        """The days whose ``Run.of_day`` this version holds."""
-        days = (writer.removeprefix(_DAY) for writer in self.runs if writer.startswith(_DAY))
-        return set(map(date.fromisoformat, days))
+    @property
+    def next_version(self) -> int:
+        """The number of the version that follows this one."""
+        return 0 if self.version is None else self.version + 1
+
+    def is_after(self, version: int | None, moment: datetime | None) -> bool:
+        """Whether this is above a version or was committed after a moment. Both only increase."""
+        if self.version is None:
+            return False
+        is_later = moment is not None and datetime.fromisoformat(self.committed_at) > moment
+        return is_later or (version is not None and self.version > version)

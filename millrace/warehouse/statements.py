@@ -24,19 +24,37 @@ def insert(
     table.append(reduce(DataFrame.unionByName, complete), run)
 
 
+def insert_values(
+    table: VersionedTable,
+    rows: DataFrame,
+    columns: Sequence[str] | None = None,
+    defaults: Mapping[str, object] | None = None,
+    run: Run | None = None,
+) -> None:
+    """Insert rows by position, whatever their names, into the listed columns or into all."""
+    columns = columns or table.read().columns
+    if len(rows.columns) != len(columns):
+        raise ValueError(f"{len(rows.columns)} values don't fit the columns {', '.join(columns)}")
+    insert(table, [rows.toDF(*columns)], defaults, run)
+
+
 def update(
     table: VersionedTable,
     assignments: Mapping[str, Column],
     where: Column | None = None,
     run: Run | None = None,
 ) -> None:
-    """Assign to all rows, or to those for which ``where`` is true; only those are written."""
+    """Assign to all rows, or to those for which ``where`` is true.
+
+    A table without unique keys can only be updated as a whole, which counts as an overwrite.
+    """
     if set(assignments) & set(table.keys):
         raise ValueError("a key column can't be updated")
-    if where is None:
+    if where is None and not (table.keys and table.unique):
         table.overwrite(updated(table.read(), assignments), run)
     else:
-        table.merge(updated(_matching(table, where), assignments), run)
+        changed = updated(_matching(table, F.lit(True) if where is None else where), assignments)
+        table.merge(changed.select(*table.keys, *assignments), run)
 
 
 def delete(table: VersionedTable, where: Column, run: Run | None = None) -> None:
@@ -45,6 +63,11 @@ def delete(table: VersionedTable, where: Column, run: Run | None = None) -> None
     table.merge(doomed, run)
 
 
+def truncate(table: VersionedTable, run: Run | None = None) -> None:
+    """Remove all rows, and keep the columns."""
+    table.overwrite(table.read().limit(0), run)
+
+
 def alter(
     table: VersionedTable,
     add: Mapping[str, str] | None = None,
@@ -65,8 +88,8 @@ def alter(
     table.overwrite(altered, run)
 
 
-def copy_into(table: VersionedTable, stage: BatchFolder) -> None:
-    """Append the staged batches that the table hasn't loaded yet, in one commit.
+def copy_into(table: VersionedTable, stage: BatchFolder, *also: Run) -> None:
+    """Append the staged batches that the table hasn't loaded yet, in one commit with ``also``.
 
     A missing table takes the schema of the staged files. Columns match by name, ignoring case.
     """
@@ -74,7 +97,7 @@ def copy_into(table: VersionedTable, stage: BatchFolder) -> None:
     runs = {number: Run(f"staged {number}") for number in stage.numbers()}
     new = {stage.location(number): run for number, run in runs.items() if not last.has_run(run)}
     if new:
-        table.append(table.spark.read.parquet(*new, mergeSchema=True), *new.values())
+        table.append(table.spark.read.parquet(*new, mergeSchema=True), *new.values(), *also)
 
 
 def _matching(table: VersionedTable, where: Column) -> DataFrame:

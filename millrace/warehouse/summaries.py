@@ -31,7 +31,8 @@ class StoredSums:
             return
         keys = self.summary.keys
         if seen is not None and all(snapshot.operation == "append" for snapshot in new):
-            added = self._terms(self.source.read_written(new))
+            folders = [folder for snapshot in new for folder in snapshot.written]
+            added = self._terms(self.source.scan(new[0], folders))
             totals = add_totals(self.summary.read(), added, keys)
         else:
             grouped = self._terms(self.source.read(new[0].version)).groupBy(*keys)
@@ -40,7 +41,7 @@ class StoredSums:
 
     def publish(self, database: Database, name: str) -> DataFrame:
         """Point a view at the files of the latest refresh, and return it."""
-        (folder,) = self.summary.snapshot().settled
+        (folder,) = self.summary.snapshot().folders
         files = quote_name(self.summary.location(folder))
         return database.define_view(name, f"SELECT * FROM parquet.{files}")
 

@@ -1,43 +1,49 @@
 """Parquet tables with atomic writes, merges and time travel, for clusters without a table format.
 
 Every write goes to a folder of its own and then adds a journal entry that lists the folders of the
-new version. Nothing is changed in place, so a failed write leaves the table as it was, and every
-earlier version stays readable.
+new version. Nothing is changed in place, so a failed write leaves the table as it was, and reading
+any version is a plain scan.
 
-A merge stores only its own batch, and reading lays the pending batches over the settled rows. The
-table is rewritten only when those batches have grown to a fair share of it.
+A merge joins its rows with the stored ones and writes the outcome. It does so only for the key
+buckets, or in a partitioned table the partitions, that it touches; the new version shares the rest.
 """
 
 import logging
+import posixpath
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from dataclasses import asdict, replace
-from datetime import date, datetime
-from operator import attrgetter
+from datetime import datetime
+from urllib.parse import unquote
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from millrace.files import BatchFolder, Files, Journal
-from millrace.functions.lookups import looked_up
+from millrace.files import Files, Journal
 from millrace.functions.sql_text import quote_name
 from millrace.functions.times import utc_now
-from millrace.operators.merge import DELETED, apply_changes, newest_changes
-from millrace.session import no_rows
+from millrace.operators.joins import null_safe_join
+from millrace.operators.merge import (
+    DELETED,
+    MergeRule,
+    merged,
+    refusing_repeated_keys,
+    replaced_by_key,
+)
+from millrace.session import materialize, no_rows, shuffle_partitions
+from millrace.warehouse.progress import Backlog, Delivery, LateDelivery
 from millrace.warehouse.snapshots import Run, Snapshot
 
 log = logging.getLogger(__name__)
 
-MAX_PENDING_BATCHES = 16
-REWRITE_SHARE = 0.25
+# The stored column that says which version's merge last set a row; null if none has.
+MERGED_IN = "merged_in_"
 
-# The column in which ``read_written`` says which version wrote a row.
-VERSION = "commit_version"
-
-# The folder level that tells writes apart. Its values sort in commit order.
-_WRITE = "write_id_"
+# The folder levels that tell writes apart, and the key buckets within a merge's write.
+_WRITE, _BUCKET = "write_id_", "key_bucket_"
+_ALL_KEYS = -1
 
 # Partition folders can't tell empty text from null, so empty text is stored under this name.
 _EMPTY_TEXT = "__EMPTY_TEXT__"
@@ -50,6 +56,7 @@ class VersionedTable:
     is a key like any other. Without it a key may have many rows, and a null key matches nothing.
 
     Keys and partition columns are stored with the table, so only its first writer has to name them.
+    It gets a key bucket for each shuffle partition of that writer's session.
     """
 
     def __init__(
@@ -66,12 +73,14 @@ class VersionedTable:
         self._journal = Journal(spark, f"{root}/journal")
 
         given = {"keys": list(keys), "partition_by": list(partition_by), "unique": unique}
-        definition = self.snapshot().definition or given
-        if (keys or partition_by) and given != definition:
-            raise ValueError(f"the table at {root} is defined by {definition}, not {given}")
-        self.keys = definition["keys"]
-        self.partition_by = definition["partition_by"]
-        self.unique = definition["unique"]
+        stored = self.snapshot().definition
+        self._definition = stored or {**given, "buckets": shuffle_partitions(spark)}
+        if (keys or partition_by) and self._definition | given != self._definition:
+            raise ValueError(f"the table at {root} is defined by {self._definition}, not {given}")
+        self.keys = self._definition["keys"]
+        self.partition_by = self._definition["partition_by"]
+        self.unique = self._definition["unique"]
+        self.buckets = self._definition["buckets"]
 
     def snapshots(self, after: int | None = None) -> Iterator[Snapshot]:
         """All versions, or those above ``after``, newest first."""
@@ -84,13 +93,14 @@ class VersionedTable:
     def snapshot(self, version: int | None = None, as_of: datetime | None = None) -> Snapshot:
         """The latest version that is neither above ``version`` nor committed after ``as_of``."""
         latest = Snapshot(**(self._journal.latest() or {}))
-        if version is None and as_of is None:
+        if not latest.is_after(version, as_of):
             return latest
-        for snapshot in self.snapshots():
-            in_time = as_of is None or datetime.fromisoformat(snapshot.committed_at) <= as_of
-            if in_time and (version is None or snapshot.version <= version):
-                return snapshot
-        return Snapshot(schema=latest.schema)
+
+        def is_too_new(index: int) -> bool:
+            return Snapshot(**self._journal[index]).is_after(version, as_of)
+
+        end = bisect_left(range(latest.index), True, key=is_too_new)
+        return Snapshot(**self._journal[end - 1]) if end else Snapshot(schema=latest.schema)
 
     def has_run(self, run: Run) -> bool:
         """Whether the given write has been committed."""
@@ -100,39 +110,33 @@ class VersionedTable:
         """The number of the writer's latest committed run, if it has one."""
         return self.snapshot().runs.get(writer)
 
-    def missing_days(self, days: Iterable[date], in_order: bool = False) -> list[date]:
-        """Those of ``days`` not loaded yet. With ``in_order``, none may precede a loaded one."""
-        loaded = self.snapshot().loaded_days()
-        missing = sorted(set(days) - loaded)
-        if in_order and missing and loaded and missing[0] < max(loaded):
-            raise ValueError(f"can't load {missing[0]} into {self.root} after {max(loaded)}")
-        return missing
+    def backlog(
+        self, sizes: Mapping[Delivery, int], wanted: Callable[[Delivery], bool] | None = None
+    ) -> Backlog:
+        """What is left to load of the deliveries that have these numbers of rows."""
+        return Backlog.of(self.snapshot().runs, sizes, wanted)
 
     def history(self) -> DataFrame:
         """One row per version, with its commit time and operation."""
-        entries = list(self.snapshots())
-        columns = {
-            "version": [entry.version for entry in entries],
-            "committed_at": [datetime.fromisoformat(entry.committed_at) for entry in entries],
-            "operation": [entry.operation for entry in entries],
-        }
-        schema = StructType.fromDDL("version int, committed_at timestamp_ntz, operation string")
-        return self.spark.createDataFrame(pa.table(columns), schema)
+        entries = self._journal.read("version int, committed_at timestamp_ntz, operation string")
+        return entries.where("version IS NOT NULL")
 
     def read(self, version: int | None = None, as_of: datetime | None = None) -> DataFrame:
         """The rows of ``snapshot(version, as_of)``; none if the table had no version by then."""
         snapshot = self.snapshot(version, as_of)
         if not snapshot.schema["fields"]:
             raise FileNotFoundError(f"there is no table at {self.root}")
-        return self._rows(snapshot)
+        return self.scan(snapshot, snapshot.folders).drop(MERGED_IN)
 
-    def read_written(self, snapshots: Sequence[Snapshot]) -> DataFrame:
-        """Only the rows that the given versions wrote, with ``VERSION`` and ``DELETED``."""
-        folders = [folder for snapshot in snapshots for folder in snapshot.written]
-        rows = self._scan(max(snapshots, key=attrgetter("index")), folders)
-        index = F.substring_index(_WRITE, "-", 1).cast("int")
-        version = looked_up(index, {snapshot.index: snapshot.version for snapshot in snapshots})
-        return rows.withColumn(VERSION, version).drop(_WRITE)
+    def scan(self, snapshot: Snapshot, folders: Collection[str]) -> DataFrame:
+        """The rows in some of the table's folders, in a snapshot's columns and ``MERGED_IN``."""
+        stored = StructType.fromJson(snapshot.schema).add(MERGED_IN, "integer")
+        if not folders:
+            return no_rows(self.spark, stored)
+        reader = self.spark.read.schema(stored).option("basePath", f"{self.root}/data")
+        rows = reader.parquet(*map(self.location, folders))
+        named = rows.selectExpr(*map(quote_name, stored.names))
+        return self._rename_partitions(named, _EMPTY_TEXT, "")
 
     def location(self, folder: str) -> str:
         """The full path of a folder that a snapshot lists."""
@@ -147,75 +151,76 @@ class VersionedTable:
         """Replace the table's rows and columns."""
         last = self.snapshot()
         if not last.has_run(*runs):
-            written = self._write(last, rows)
-            schema = rows.schema.toNullable().jsonValue()
-            state = replace(last, schema=schema, settled=written, pending=[])
-            self._commit(state, "overwrite", written, runs)
+            state = replace(last, schema=rows.schema.toNullable().jsonValue())
+            self._commit(state, "overwrite", last.folders, self._write(rows), runs)
 
     def append(self, rows: DataFrame, *runs: Run | None) -> None:
         """Add rows. Columns match by name, ignoring case; new ones are null in earlier rows."""
         last = self.snapshot()
         if not last.has_run(*runs):
-            state, rows = _conform(self._settle(last), rows)
-            written = self._write(state, rows)
-            self._commit(replace(state, settled=state.settled + written), "append", written, runs)
+            state = _widened(last, rows)
+            self._commit(state, "append", [], self._write(_conformed(rows, state)), runs)
 
     def overwrite_partitions(self, rows: DataFrame, *runs: Run | None) -> None:
         """Replace the partitions that ``rows`` fall in, and no others."""
         last = self.snapshot()
+        if not self.partition_by:
+            raise ValueError(f"the table at {self.root} has no partitions")
         if not last.has_run(*runs):
-            state, rows = _conform(self._settle(last), rows)
-            written = self._write(state, rows)
-            replaced = {_partition_of(folder) for folder in written}
-            kept = [folder for folder in state.settled if _partition_of(folder) not in replaced]
-            state = replace(state, settled=kept + written)
-            self._commit(state, "overwrite_partitions", written, runs)
-
-    def merge(self, rows: DataFrame, *runs: Run | None) -> None:
-        """Replace the stored rows of each key in ``rows``, and insert those of new keys.
-
-        For a ``unique`` table the caller reduces ``rows`` to one per key. Where they have a column
-        ``DELETED`` that is true, the key is removed instead.
+            state = _widened(last, rows)
+            written = self._write(_conformed(rows, state))
+            partitions = set(map(_partition_of, written))
+            replaced = [folder for folder in state.folders if _partition_of(folder) in partitions]
+            self._commit(state, "overwrite_partitions", replaced, written, runs)
+
+    def merge(self, rows: DataFrame, *runs: Run | None, rule: MergeRule = MergeRule()) -> None:
+        """Update the stored row of each key in ``rows`` as the rule says, and insert new keys.
+
+        By default the columns that ``rows`` have are set, and the others stay. Where they have a
+        column ``DELETED`` that is true, the key is removed. A key that ``rows`` repeat raises
+        ``RepeatedKeys``, unless the table isn't ``unique``: then they replace all its rows.
         """
         self._require_keys()
         last = self.snapshot()
-        if not last.has_run(*runs):
-            state, rows = _conform(last, rows)
-            written = self._write(state, rows)
-            self._commit(self._with_pending(state, written), "merge", written, runs)
+        if last.has_run(*runs):
+            return
+        state, rows, rule = _for_merging(last, rows, rule)
+        touched = state.folders
+        if any(_bucket_of(folder) != _ALL_KEYS for folder in touched):
+            rows = materialize(rows)
+            touched = self._touched(state, rows)
+        self._commit(state, "merge", touched, self._rewrite(state, touched, rows, rule), runs)
 
     def merge_batches(
         self,
         rows: DataFrame,
         batch: str,
-        numbers: Sequence[int],
+        backlog: Backlog,
+        rule: MergeRule = MergeRule(),
         commit_time: Callable[[int], datetime] | None = None,
     ) -> None:
-        """Merge the rows of each number in the column ``batch``, in order, as that version.
+        """Merge the rows of each due number in the column ``batch``, in order, as that version.
 
-        Batches up to the current version are skipped. The rest are written in one pass and then
-        committed one by one, so catching up on many batches scans their source only once.
+        The source is scanned once for all of them. Versions can't be amended, so rows of a batch at
+        or below the current version raise ``LateDelivery``.
         """
         self._require_keys()
-        last = self.snapshot()
-        numbers = sorted(n for n in numbers if last.version is None or n > last.version)
-        if not numbers:
+        if not backlog.is_in_order:
+            raise LateDelivery(f"the table at {self.root} is past batch {backlog.due[0]}")
+        if not backlog.due:
             return
-        state, new = _conform(last, rows.where(F.col(batch).isin(numbers)), batch)
-        staged = BatchFolder(self.spark, f"{self.root}/staged/{uuid.uuid4().hex}", batch)
-        self._placed(new).write.partitionBy(batch, *self.partition_by).parquet(staged.path)
-        for number in numbers:
-            folder = _new_folder(state)
-            self._files.make_folder(staged.location(number))
-            self._files.move(staged.location(number), self.location(folder))
-            written = self._leaves(folder)
-            state = self._commit(
-                self._with_pending(state, written),
-                "merge",
-                written,
-                version=number,
-                committed_at=commit_time(number) if commit_time else None,
-            )
+        due = rows.where(F.col(batch).isin(backlog.due))
+        state, due, rule = _for_merging(self.snapshot(), due, rule, batch)
+        stage = f"{self.root}/staged"
+        due.write.parquet(stage, "overwrite", batch)
+        staged = self.spark.read.schema(due.schema).parquet(stage)
+        buckets = dict(staged.groupBy(batch).agg(F.collect_set(self._bucket())).collect())
+        for number in backlog.due:
+            own = staged.where(F.col(batch) == number)
+            touched = self._touched(state, own, buckets.get(number, []))
+            written = self._rewrite(state, touched, own, rule, number)
+            stamp = {"version": number, "committed_at": commit_time and commit_time(number)}
+            state = self._commit(state, "merge", touched, written, backlog.runs([number]), **stamp)
 
     def _require_keys(self) -> None:
         if not self.keys:
@@ -225,123 +230,127 @@ class VersionedTable:
         self,
         state: Snapshot,
         operation: str,
+        replaced: list[str],
         written: list[str],
-        runs: Sequence[Run | None] = (),
+        runs: Sequence[Run | None],
         version: int | None = None,
         committed_at: datetime | None = None,
     ) -> Snapshot:
-        if version is None:
-            version = 0 if state.version is None else state.version + 1
         entry = replace(
             state,
-            version=version,
+            version=state.next_version if version is None else version,
             committed_at=(committed_at or utc_now()).isoformat(),
             operation=operation,
+            folders=sorted(set(state.folders) - set(replaced)) + written,
             written=written,
+            replaced=replaced,
             runs=state.runs | dict(filter(None, runs)),
         )
         entry = self._record(entry)
-        log.info("committed version %s of %s by %s", version, self.root, operation)
+        log.info("committed version %s of %s by %s", entry.version, self.root, operation)
         return entry
 
     def _record(self, state: Snapshot) -> Snapshot:
         """Add the entry that follows ``state``. Fails if another writer has got there first."""
-        definition = {"keys": self.keys, "partition_by": self.partition_by, "unique": self.unique}
-        entry = replace(state, index=state.index + 1, definition=definition)
+        entry = replace(state, index=state.index + 1, definition=self._definition)
         self._journal.append(asdict(entry), entry.index)
         return entry
 
-    def _with_pending(self, state: Snapshot, written: list[str]) -> Snapshot:
-        """Add a batch. Too many are folded into one, or into the table if they are large."""
-        state = replace(state, pending=state.pending + written)
-        if _count_writes(state.pending) <= MAX_PENDING_BATCHES:
-            return state
-        if self._size(state.pending) >= REWRITE_SHARE * self._size(state.settled):
-            return self._settle(state)
-        return replace(state, pending=self._write(state, self._pending(state)))
-
-    def _settle(self, state: Snapshot) -> Snapshot:
-        """Rewrite the table with its pending batches applied."""
-        if not state.pending:
-            return state
-        return replace(state, settled=self._write(state, self._rows(state)), pending=[])
-
-    def _size(self, folders: list[str]) -> int:
-        return sum(self._files.size(self.location(folder)) for folder in folders)
-
-    def _rows(self, state: Snapshot) -> DataFrame:
-        if state.pending and not state.settled:
-            return self._pending(state).where(f"NOT {DELETED}").drop(DELETED)
-        settled = self._scan(state, state.settled).drop(_WRITE, DELETED)
-        if not state.pending:
-            return settled
-        return apply_changes(settled, self._pending(state), self.keys, self.unique)
-
-    def _pending(self, state: Snapshot) -> DataFrame:
-        """The pending batches as one, in which each key has only its latest change."""
-        changes = self._scan(state, state.pending)
-        if _count_writes(state.pending) > 1:
-            changes = newest_changes(changes, self.keys, _WRITE, self.unique)
-        return changes.drop(_WRITE)
-
-    def _write(self, state: Snapshot, rows: DataFrame) -> list[str]:
-        """Store rows in new folders, one per partition, which no version lists yet."""
-        folder = _new_folder(state)
-        self._placed(rows).write.partitionBy(*self.partition_by).parquet(self.location(folder))
-        return self._leaves(folder)
-
-    def _placed(self, rows: DataFrame) -> DataFrame:
-        if not self.partition_by:
-            return rows
-        return self._rename_partitions(rows, "", _EMPTY_TEXT).hint("rebalance", *self.partition_by)
-
-    def _leaves(self, folder: str) -> list[str]:
-        leaves = [folder]
-        for _ in self.partition_by:
-            leaves = [f"{f}/{name}" for f in leaves for name in self._files.names(self.location(f))]
-        return leaves
-
-    def _scan(self, state: Snapshot, folders: list[str]) -> DataFrame:
-        """The rows in the folders, each with the write that stored it and its ``DELETED`` flag."""
-        schema = StructType.fromJson(state.schema)
-        stored = StructType(list(schema)).add(_WRITE, "string").add(DELETED, "boolean")
-        if not folders:
-            return no_rows(self.spark, stored)
-        reader = self.spark.read.schema(stored).option("basePath", f"{self.root}/data")
-        rows = reader.parquet(*map(self.location, folders)).selectExpr(
-            *map(quote_name, schema.names), _WRITE, f"{DELETED} IS TRUE AS {DELETED}"
-        )
-        return self._rename_partitions(rows, _EMPTY_TEXT, "")
+    def _bucket(self) -> Column:
+        keys = ", ".join(map(quote_name, self.keys))
+        return F.expr(f"int(pmod(xxhash64({keys}), {self.buckets}))")
+
+    def _touched(
+        self, state: Snapshot, rows: DataFrame, buckets: Collection[int] | None = None
+    ) -> list[str]:
+        """The folders that may hold a key of ``rows``, whose ``buckets`` may be known already."""
+        if self.partition_by and state.folders:
+            stored = self.scan(state, state.folders).select(*self.keys, "_metadata.file_path")
+            matched = null_safe_join(stored, rows.select(*self.keys), self.keys, "left_semi")
+            folder = F.regexp_extract("file_path", f"({_WRITE}=.*)/", 1)
+            return [unquote(name) for (name,) in matched.select(folder).distinct().collect()]
+        if buckets is None:
+            buckets = [bucket for (bucket,) in rows.select(self._bucket()).distinct().collect()]
+        reached = {*buckets, _ALL_KEYS}
+        return [folder for folder in state.folders if _bucket_of(folder) in reached]
+
+    def _rewrite(
+        self,
+        state: Snapshot,
+        folders: list[str],
+        rows: DataFrame,
+        rule: MergeRule,
+        version: int | None = None,
+    ) -> list[str]:
+        """Write what the rows in some folders become in a merge."""
+        stamp = F.lit(state.next_version if version is None else version)
+        target = self.scan(state, folders).withColumn(_BUCKET, self._bucket())
+        source = rows.withColumns({MERGED_IN: stamp, _BUCKET: self._bucket()})
+        if self.unique:
+            outcome = merged(target, source, self.keys, rule, (self.buckets, _BUCKET))
+        else:
+            outcome = replaced_by_key(target, source, self.keys).hint("rebalance", _BUCKET)
+        with refusing_repeated_keys():
+            return self._write(outcome)
+
+    def _write(self, rows: DataFrame) -> list[str]:
+        """Store rows in new folders, one per partition or bucket, which no version lists yet."""
+        folders, levels = [f"{_WRITE}=w{uuid.uuid4().hex}"], self.partition_by or [_BUCKET]
+        if self.partition_by:
+            rows = self._rename_partitions(rows.drop(_BUCKET), "", _EMPTY_TEXT)
+            rows = rows.hint("rebalance", *levels)
+        elif _BUCKET not in rows.columns:
+            folders, levels = [f"{folders[0]}/{_BUCKET}={_ALL_KEYS}"], []
+        rows.write.partitionBy(*levels).parquet(self.location(folders[0]))
+        for _ in levels:
+            folders = [f"{f}/{sub}" for f in folders for sub in self._files.names(self.location(f))]
+        return folders
 
     def _rename_partitions(self, rows: DataFrame, old: str, new: str) -> DataFrame:
         names = [name for name in self.partition_by if rows.schema[name].dataType == StringType()]
         return rows.replace(old, new, names) if names else rows
 
 
-def _new_folder(state: Snapshot) -> str:
-    return f"{_WRITE}={state.index + 1:010d}-{uuid.uuid4().hex}"
-
-
 def _partition_of(folder: str) -> str:
     return folder.partition("/")[2]
 
 
-def _count_writes(folders: list[str]) -> int:
-    return len({folder.partition("/")[0] for folder in folders})
+def _bucket_of(folder: str) -> int | None:
+    level, _, value = posixpath.basename(folder).partition("=")
+    return int(value) if level == _BUCKET else None
 
 
-def _conform(state: Snapshot, rows: DataFrame, *carried: str) -> tuple[Snapshot, DataFrame]:
-    """Give the table the columns that are new in ``rows``, and ``rows`` the table's columns."""
-    extra = [name for name in rows.columns if name in (DELETED, *carried)]
-    incoming = {f.name.lower(): f for f in rows.schema.toNullable() if f.name not in extra}
-    known = {f.name.lower(): f for f in StructType.fromJson(state.schema)}
-    schema = StructType([*known.values(), *(f for n, f in incoming.items() if n not in known)])
+def _widened(state: Snapshot, rows: DataFrame) -> Snapshot:
+    """The table with the columns that are new in ``rows``."""
+    known = StructType.fromJson(state.schema)
+    names = {name.lower() for name in known.names}
+    added = [field for field in rows.schema.toNullable() if field.name.lower() not in names]
+    return replace(state, schema=StructType([*known, *added]).jsonValue())
 
-    def conformed(target: StructField) -> Column:
-        source = incoming.get(target.name.lower())
-        value = F.col(source.name) if source else F.lit(None)
-        return value.cast(target.dataType).alias(target.name)
 
-    if list(schema) != list(incoming.values()):
-        rows = rows.select(*map(conformed, schema), *extra)
-    return replace(state, schema=schema.jsonValue()), rows
+def _conformed(rows: DataFrame, state: Snapshot) -> DataFrame:
+    """The rows in the table's columns and types, and then in those that the table lacks."""
+    schema = StructType.fromJson(state.schema)
+    if list(schema) == list(rows.schema.toNullable())[: len(schema)]:
+        return rows
+    others = {name.lower(): name for name in rows.columns}
+
+    def conformed(target: StructField) -> Column:
+        source = others.pop(target.name.lower(), None)
+        return (F.col(source) if source else F.lit(None)).cast(target.dataType).alias(target.name)
+
+    columns = [conformed(field) for field in schema]
+    return rows.select(*columns, *others.values())
+
+
+def _for_merging(
+    state: Snapshot, rows: DataFrame, rule: MergeRule, *carried: str
+) -> tuple[Snapshot, DataFrame, MergeRule]:
+    """The table, the rows and the rule with its updates spelled out, made to fit each other."""
+    values = rows.drop(DELETED, *carried)
+    if rule.update is None or not state.schema["fields"]:
+        state = _widened(state, values)
+    given = {name.lower() for name in values.columns}
+    brought = [field["name"] for field in state.schema["fields"] if field["name"].lower() in given]
+    updates = rule.assignments(brought) | MergeRule().assignments([MERGED_IN])
+    return state, _conformed(rows, state), replace(rule, update=updates)

@@ -7,14 +7,22 @@ import pytest
 from pyspark.sql import functions as F
 
 from millrace.files import BatchFolder, Journal
-from millrace.operators.merge import DELETED
+from millrace.operators.merge import DELETED, MergeRule, RepeatedKeys, new, stored
 from millrace.streaming.runner import Streams
-from millrace.warehouse import versioned
 from millrace.warehouse.change_feed import ChangeFeed
+from millrace.warehouse.progress import LateDelivery
 from millrace.warehouse.snapshots import Run
-from millrace.warehouse.statements import alter, copy_into, delete, insert, update
+from millrace.warehouse.statements import (
+    alter,
+    copy_into,
+    delete,
+    insert,
+    insert_values,
+    truncate,
+    update,
+)
 from millrace.warehouse.summaries import StoredSums
-from tests.support import day, frame, rows
+from tests.support import day, frame, physical_plan, rows
 
 
 @pytest.fixture
@@ -79,11 +87,15 @@ def test_a_run_is_written_once(table, pairs):
         table.append(pairs(), Run("loader", 2), Run("other"))
 
 
-def test_days_may_be_required_in_order(table, pairs):
-    table.append(pairs(), Run.of_day(day(2)))
-    assert table.missing_days([day(3), day(2), day(1)]) == [day(1), day(3)]
-    with pytest.raises(ValueError):
-        table.missing_days([day(1)], in_order=True)
+def test_a_delivery_is_due_while_it_has_more_rows_than_were_loaded(table, pairs):
+    table.append(pairs(), *table.backlog({day(2): 5, day(3): 1}, lambda on: on == day(2)).runs())
+    later, earlier = (table.backlog({day(2): 5, day(other): 1}) for other in (3, 1))
+    assert (later.due, later.is_in_order, later.has_grown) == ([day(3)], True, False)
+    assert (earlier.due, earlier.is_in_order, earlier.has_grown) == ([day(1)], False, False)
+    grown = table.backlog({day(2): 6}, lambda on: on == day(9))
+    assert (grown.due, grown.is_in_order, grown.has_grown) == ([day(2)], False, True)
+    with pytest.raises(LateDelivery):
+        table.backlog({day(1): 1}).to_redo()
 
 
 def test_a_second_writer_can_not_take_the_same_place(spark, workspace):
@@ -92,10 +104,7 @@ def test_a_second_writer_can_not_take_the_same_place(spark, workspace):
         Journal(spark, workspace.path("journal")).append({"writer": 2}, 0)
 
 
-@pytest.mark.parametrize("rewrite_share", [0, 1000], ids=["rewritten", "folded"])
-def test_merges_equal_a_dictionary_across_compactions(table, changes, monkeypatch, rewrite_share):
-    monkeypatch.setattr(versioned, "MAX_PENDING_BATCHES", 2)
-    monkeypatch.setattr(versioned, "REWRITE_SHARE", rewrite_share)
+def test_merges_equal_a_dictionary_and_leave_a_plain_scan(table, changes):
     chance, stock = random.Random(10), dict.fromkeys("abc", 0)
     table.overwrite(changes(*((key, 0, False) for key in stock)).drop(DELETED))
     for turn in range(6):
@@ -103,7 +112,39 @@ def test_merges_equal_a_dictionary_across_compactions(table, changes, monkeypatc
         table.merge(changes(*batch))
         stock |= {key: None if deleted else value for key, value, deleted in batch}
         assert set(rows(table.read())) == {item for item in stock.items() if item[1] is not None}
-        assert len(table.snapshot().pending) <= 2
+    plan = physical_plan(table.read(3))
+    assert plan.count("FileScan") == 1 and "Exchange" not in plan and "Filter " not in plan
+
+
+def test_a_merge_rewrites_only_the_buckets_or_partitions_of_its_keys(workspace, table, pairs):
+    by_value = workspace.table("by_value", ["key"], ["value"])
+    for target, buckets in ((table, table.buckets), (by_value, 5)):
+        target.merge(pairs(*((str(n), n % 5) for n in range(100))))
+        target.merge(pairs(("7", 2)))
+        last = target.snapshot()
+        assert (len(last.folders), len(last.replaced), len(last.written)) == (buckets, 1, 1)
+        assert target.read().count() == 100
+
+
+def test_a_merge_sets_only_what_it_is_given_and_only_where_its_condition_holds(spark, workspace):
+    def triples(*values):
+        return frame(spark, "key int, a int, b int", values)
+
+    table = workspace.table("triples", ["key"])
+    table.merge(triples((1, 1, 1), (2, 5, 5), (3, None, 1)))
+    table.merge(triples((1, 2, 9), (4, 4, 9)).drop("b"))
+    assert rows(table.read()) == [(1, 2, 1), (2, 5, 5), (3, None, 1), (4, 4, None)]
+    rule = MergeRule(update=["b"], when=new("a") > stored("a"))
+    table.merge(triples((1, 3, None), (2, 3, 7), (3, 3, 7), (5, 3, 7)), rule=rule)
+    assert rows(table.read()) == [(1, 2, None), (2, 5, 5), (3, None, 1), (4, 4, None), (5, 3, 7)]
+
+
+@pytest.mark.parametrize("key", ["a", "new", None])
+def test_a_merge_of_repeated_keys_fails_and_changes_nothing(table, pairs, key):
+    table.merge(pairs(("a", 1)))
+    with pytest.raises(RepeatedKeys):
+        table.merge(pairs(("b", 2), (key, 3), (key, 3)))
+    assert (table.snapshot().version, rows(table.read())) == (0, [("a", 1)])
 
 
 def test_a_key_with_many_rows_is_replaced_whole_and_null_keys_stay(workspace, pairs):
@@ -180,6 +221,48 @@ def test_changes_are_captured_once_and_can_be_streamed(workspace, table, changes
     assert rows(copy, *columns) == expected
 
 
+def test_every_kind_of_statement_is_captured(workspace, table, pairs):
+    table.create(pairs().schema)
+    insert_values(table, pairs(("a", 1), ("b", 3)).toDF("value", "key"))
+    insert_values(table, pairs(("c", 0)).select("key"), ["key"], {"value": 7})
+    with pytest.raises(ValueError, match="2 values"):
+        insert_values(table, pairs(("d", 0)), ["key"])
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        update(table, {"value": 1 / (F.col("value") - 7)})
+    update(table, {"value": F.lit(3)})
+    delete(table, F.col("key") > "a")
+    table.overwrite(pairs(("a", 3)))
+    truncate(table)
+
+    feed = ChangeFeed(table, workspace.path("feed"), net=True)
+    feed.capture()
+    assert rows(feed.read(), "commit_version", "key", "change_type", "value") == [
+        (0, "a", "insert", 1),
+        (0, "b", "insert", 3),
+        (1, "c", "insert", 7),
+        (2, "a", "update_postimage", 3),
+        (2, "a", "update_preimage", 1),
+        (2, "c", "update_postimage", 3),
+        (2, "c", "update_preimage", 7),
+        (3, "b", "delete", 3),
+        (3, "c", "delete", 3),
+        (4, "a", "delete", 3),
+        (4, "a", "insert", 3),
+        (5, "a", "delete", 3),
+    ]
+    assert rows(table.read()) == []
+
+
+def test_replacing_a_key_of_many_rows_deletes_and_inserts_them(workspace, pairs):
+    table = workspace.table("parcels", ["key"], unique=False)
+    table.append(pairs(("a", 0), ("a", 0), ("b", 0)))
+    table.merge(pairs(("a", 0)))
+    feed = ChangeFeed(table, workspace.path("feed"))
+    feed.capture()
+    merged = rows(feed.read().where("commit_version = 1"), "key", "change_type")
+    assert merged == [("a", "delete"), ("a", "delete"), ("a", "insert")]
+
+
 def test_a_summary_keeps_its_contents_until_it_is_refreshed(workspace, table, pairs):
     source = workspace.table("sales")
     summary = StoredSums(source, table, {"total": "value"})
