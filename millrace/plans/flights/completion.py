@@ -70,6 +70,6 @@ def booking_completion_model(spark: SparkSession, data_dir: str) -> DataFrame:
     model hasn't seen.
     """
     bookings = materialize(FLIGHTS.read(spark, data_dir).where(F.col(LABEL).isin(0, 1)))
-    is_latest = is_among("file_date", deliveries(bookings, "file_date")[-1:])
+    is_latest = is_among("file_date", sorted(deliveries(bookings, "file_date"))[-1:])
     scored = predict_completion(bookings.where(~is_latest), bookings.where(is_latest))
     return scored.select("record_id", LABEL, "probability")

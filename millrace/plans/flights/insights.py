@@ -1,12 +1,14 @@
 """Enriched flight bookings, and insights per route and per country of booking.
 
-Each job overwrites one table in the database of the given environment.
+Each job overwrites one table in the database of the given environment. It reads the archive, or the
+dated files in ``landing``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.numbers import first_label
+from millrace.plans.ingest.dated import records_folder
 from millrace.sources.feeds import Feed
 from millrace.sources.fields import DOUBLE, INT, TEXT
 from millrace.workspace import Workspace
@@ -29,11 +31,11 @@ FLIGHTS = Feed(
 )
 
 
-def enriched_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+def enriched_bookings(spark: SparkSession, archive: str) -> DataFrame:
     """The bookings with a weekend flag, a lead-time band and completions per passenger."""
     lead = F.col("purchase_lead")
     bands = {"Last-Minute": lead < 7, "Short-Term": lead < 30}
-    return FLIGHTS.read(spark, data_dir).drop("file_date").withColumns(
+    return FLIGHTS.read(spark, archive).drop("file_date").withColumns(
         {
             "is_weekend": F.when(F.col("flight_day").isin("Sat", "Sun"), 1).otherwise(0),
             "lead_time_category": first_label(bands, "Long-Term"),
@@ -42,13 +44,6 @@ def enriched_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _publish(
-    rows: DataFrame, workspace: Workspace | None, environment: str, table: str
-) -> DataFrame:
-    workspace = workspace or Workspace.fresh(rows.sparkSession)
-    return workspace.environment(environment).database.replace(table, rows)
-
-
 def flight_bookings_transform(
     spark: SparkSession,
     data_dir: str,
@@ -56,6 +51,7 @@ def flight_bookings_transform(
     *,
     environment: str = "dev",
     table: str = "flight_bookings",
+    landing: str | None = None,
 ) -> DataFrame:
     """Replace the analysts' table of flight bookings, typed and with derived columns.
 
@@ -63,7 +59,9 @@ def flight_bookings_transform(
     under 30 short-term, and any other long-term. The success rate is completions per passenger, and
     null without passengers. Returns the table.
     """
-    return _publish(enriched_bookings(spark, data_dir), workspace, environment, table)
+    workspace = workspace or Workspace.fresh(spark)
+    bookings = enriched_bookings(spark, records_folder(workspace, data_dir, landing))
+    return workspace.environment(environment).database.replace(table, bookings)
 
 
 def flight_route_insights(
@@ -73,17 +71,20 @@ def flight_route_insights(
     *,
     environment: str = "dev",
     table: str = "route_insights",
+    landing: str | None = None,
 ) -> DataFrame:
     """Replace the table that shows how busy each route is, and how long its flights and stays are.
 
     Every booking counts, completed or not. Means skip unknown values. Returns the table.
     """
-    insights = enriched_bookings(spark, data_dir).groupBy("route").agg(
+    workspace = workspace or Workspace.fresh(spark)
+    bookings = enriched_bookings(spark, records_folder(workspace, data_dir, landing))
+    insights = bookings.groupBy("route").agg(
         F.count("*").alias("total_bookings"),
         F.avg("flight_duration").alias("avg_flight_duration"),
         F.avg("length_of_stay").alias("avg_stay_length"),
     )
-    return _publish(insights, workspace, environment, table)
+    return workspace.environment(environment).database.replace(table, insights)
 
 
 def flight_origin_insights(
@@ -93,14 +94,17 @@ def flight_origin_insights(
     *,
     environment: str = "dev",
     table: str = "origin_insights",
+    landing: str | None = None,
 ) -> DataFrame:
     """Publish the number of bookings, success rate and mean purchase lead per country of booking.
 
     The success rate is the mean of the bookings' own rates, not a ratio of sums.
     """
-    insights = enriched_bookings(spark, data_dir).groupBy("booking_origin").agg(
+    workspace = workspace or Workspace.fresh(spark)
+    bookings = enriched_bookings(spark, records_folder(workspace, data_dir, landing))
+    insights = bookings.groupBy("booking_origin").agg(
         F.count("*").alias("total_bookings"),
         F.avg("booking_success_rate").alias("success_rate"),
         F.avg("purchase_lead").alias("avg_purchase_lead"),
     )
-    return _publish(insights, workspace, environment, table)
+    return workspace.environment(environment).database.replace(table, insights)

@@ -5,6 +5,7 @@ a stop without loading anything a second time.
 """
 
 from millrace.plans.ingest.clinical import oncology_records_load, schema_evolution_load
+from millrace.plans.ingest.dated import dated_files_load
 from millrace.plans.ingest.documents import purchase_history_flatten, ride_files_table
 from millrace.plans.ingest.news import news_articles_load, news_author_activity, news_source_summary
 from millrace.plans.ingest.orders import completed_orders_by_date, order_files_auto_ingest
@@ -13,6 +14,7 @@ from millrace.plans.ingest.retail import retail_sales_merge
 
 __all__ = [
     "completed_orders_by_date",
+    "dated_files_load",
     "news_articles_load",
     "news_author_activity",
     "news_source_summary",

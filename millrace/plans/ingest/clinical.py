@@ -6,7 +6,7 @@ from datetime import date
 from functools import partial
 from itertools import groupby
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.times import is_among
@@ -65,17 +65,24 @@ def schema_evolution_load(
     the migrated form. Returns the table.
     """
     table = (workspace or Workspace.fresh(spark)).table("clinical_records")
+    counted = _values_per_day(spark, data_dir)
     records = GROWN_CLINICAL.read(spark, data_dir)
     table.create(records.drop("file_date", *LATER_FIELDS).schema)
     migration, renamed, dropped = Run("migration"), {"doctor": "physician"}, ["treatment"]
     if table.has_run(migration):
         records = records.withColumnsRenamed(renamed).drop(*dropped)
 
-    absent_on = _absent_fields(spark, data_dir)
-    for absent, alike in groupby(table.missing_days(absent_on), absent_on.get):
+    backlog = table.backlog({day: counts.records for day, counts in counted.items()})
+    if backlog.has_grown:
+        records = records.join(table.read(), "record_id", "left_anti")
+
+    def absent_on(day: date) -> list[str]:
+        return [name for name in LATER_FIELDS if not counted[day][name]]
+
+    for absent, alike in groupby(backlog.due, absent_on):
         days = list(alike)
         rows = records.where(is_among("file_date", days)).drop("file_date", *absent)
-        table.append(rows, *map(Run.of_day, days))
+        table.append(rows, *backlog.runs(days))
 
     added = {"ward": "string", "stay_days": "int", "discharge_date": "date"}
     alter(table, added, renamed, {"stay_days": "bigint"}, dropped, migration)
@@ -83,10 +90,8 @@ def schema_evolution_load(
     return migrated.select(*migrated.drop(*added).columns, *added)
 
 
-def _absent_fields(spark: SparkSession, data_dir: str) -> dict[date, list[str]]:
-    """For each delivered day, the later fields for which its files bring no value."""
+def _values_per_day(spark: SparkSession, data_dir: str) -> dict[date, Row]:
+    """For each delivered day, its number of ``records`` and of values in each later field."""
     later = GROWN_CLINICAL.only(*LATER_FIELDS).read(spark, data_dir)
-    filled = later.groupBy("file_date").agg(*(F.count(name).alias(name) for name in LATER_FIELDS))
-    return {
-        day.file_date: [name for name in LATER_FIELDS if not day[name]] for day in filled.collect()
-    }
+    counts = [F.count("*").alias("records"), *(F.count(name).alias(name) for name in LATER_FIELDS)]
+    return {day.file_date: day for day in later.groupBy("file_date").agg(*counts).collect()}

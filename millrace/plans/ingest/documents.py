@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from millrace.functions.sql_text import quote_name
 from millrace.sources.feeds import Feed
 from millrace.sources.fields import DATE, DOUBLE, INT, ISO_TIME, TEXT
-from millrace.sources.json_records import json_view_query
+from millrace.sources.json_records import allow_repeated_fields, json_view_query
 from millrace.warehouse.catalog import Database
 from millrace.workspace import Workspace
 
@@ -45,6 +45,7 @@ def expose_json_files(database: Database, name: str, folder: str, feed: Feed) ->
 
     The name is a view: each query lists the folder anew, and dropping it leaves the files.
     """
+    allow_repeated_fields(database.spark)
     query = json_view_query(f"text.{quote_name(folder)}", "value", feed.layout)
     return database.define_view(name, query)
 

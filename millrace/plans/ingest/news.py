@@ -1,12 +1,16 @@
 """Fetched news articles: staged by day, loaded into one table, and summed up."""
 
+from collections.abc import Mapping
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.files import BatchFolder
 from millrace.functions.text import before_last
-from millrace.functions.times import date_key
-from millrace.sources.feeds import Feed
+from millrace.functions.times import date_key, is_among
+from millrace.plans.ingest.dated import records_folder
+from millrace.sources.feeds import Feed, lines_per_day
 from millrace.sources.fields import ISO_TIME, TEXT
 from millrace.warehouse.statements import copy_into
 from millrace.workspace import Workspace
@@ -24,12 +28,15 @@ NEWS = Feed(
         "content": TEXT,
     },
 )
+PARTS = 10**9
 
 
-def load_articles(workspace: Workspace, fetched: DataFrame) -> DataFrame:
-    """Stage each new day's articles as Parquet, load the new stages, and return the table."""
-    stage = BatchFolder(workspace.spark, workspace.path("stage", "news"), "day")
-    articles = fetched.select(
+def load_articles(workspace: Workspace, fetched: DataFrame, sizes: Mapping[date, int]) -> DataFrame:
+    """Stage the articles that are new for each day, load the new stages, and return the table."""
+    stage = BatchFolder(workspace.spark, workspace.path("stage", "news"), "part")
+    table = workspace.table("news_articles")
+    backlog = table.backlog(sizes)
+    articles = fetched.where(is_among("file_date", backlog.due)).select(
         "record_id",
         "title",
         "published_at",
@@ -38,24 +45,34 @@ def load_articles(workspace: Workspace, fetched: DataFrame) -> DataFrame:
         "author",
         "image_url",
         F.coalesce(before_last(F.col("content"), "."), F.lit("")).alias("content"),
-        date_key("file_date").alias("day"),
+        # The parts of a day are numbered from its date on, and never twice the same.
+        (date_key("file_date").cast("long") * PARTS + len(stage.numbers())).alias("part"),
     )
-    stage.add_all(articles)
-    table = workspace.table("news_articles")
-    copy_into(table, stage)
-    table.create(articles.drop("day").schema)
+    is_due = F.expr(f"part DIV {PARTS}").isin([int(f"{day:%Y%m%d}") for day in backlog.due])
+    staged = stage.read("record_id long, part long").where(is_due)
+    stage.add_all(articles.join(staged, "record_id", "left_anti"))
+    copy_into(table, stage, *backlog.runs())
+    table.create(articles.drop("part").schema)
     return table.read()
 
 
 def news_articles_load(
-    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+    spark: SparkSession,
+    data_dir: str,
+    workspace: Workspace | None = None,
+    *,
+    landing: str | None = None,
 ) -> DataFrame:
     """Flatten the fetched articles, trim their text to the last full sentence and load them.
 
-    Fetched text tends to break off, so whatever follows its last full stop is dropped along with
-    it. Text without a full stop is kept whole. Returns the article table.
+    They come from the archive or from the dated files in ``landing``. Fetched text tends to break
+    off, so whatever follows its last full stop is dropped along with it. Text without a full stop
+    is kept whole. Returns the article table.
     """
-    return load_articles(workspace or Workspace.fresh(spark), NEWS.read(spark, data_dir))
+    workspace = workspace or Workspace.fresh(spark)
+    archive = records_folder(workspace, data_dir, landing)
+    sizes = lines_per_day(spark, archive, NEWS)[NEWS.name]
+    return load_articles(workspace, NEWS.read(spark, archive), sizes)
 
 
 def news_source_summary(

@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from millrace.files import BatchFolder
 from millrace.functions.numbers import sum_or_zero
 from millrace.functions.times import is_among, moment, utc_now
+from millrace.plans.ingest.dated import records_folder
+from millrace.session import materialize
 from millrace.sinks.exports import overwrite_named_partition, overwrite_partitions, read_export
 from millrace.sources.csv_records import WELL_TYPED
 from millrace.sources.feeds import Feed
 from millrace.sources.fields import BIGINT, DATE, INT, TEXT
 from millrace.sources.landing import LandingFolder, delivered_name
+from millrace.sources.lines import with_line_index
 from millrace.streaming.runner import Result, Streams
 from millrace.workspace import Workspace
 
@@ -38,10 +41,11 @@ def start_order_ingest(landing: LandingFolder, streams: Streams) -> Result:
     """
     orders = BatchFolder(landing.spark, streams.workspace.output("landed_orders"))
     history = BatchFolder(landing.spark, streams.workspace.output("order_load_history"))
-    is_record = ~F.col("is_header")
+    is_record = F.col("line_index") > 0
     is_loaded = is_record & F.col(WELL_TYPED)
 
-    def load(lines: DataFrame, batch_id: int) -> None:
+    def load(arrived: DataFrame, batch_id: int) -> None:
+        lines = materialize(DAILY_ORDERS.parse(with_line_index(arrived)).drop("body"))
         orders.add(lines.where(is_loaded).select(*DAILY_ORDERS.layout, "file_path"), batch_id)
         counts = lines.groupBy("file_path").agg(
             F.count_if(is_record).alias("rows_parsed"),
@@ -56,7 +60,7 @@ def start_order_ingest(landing: LandingFolder, streams: Streams) -> Result:
         parts = history.read(", ".join(["file_name string", *(f"{n} bigint" for n in LOAD_COUNTS)]))
         return parts.groupBy("file_name").agg(*(F.sum(name).alias(name) for name in LOAD_COUNTS))
 
-    streams.for_each_batch("order_ingest", landing.stream(DAILY_ORDERS), load, reused=True)
+    streams.for_each_batch("order_ingest", landing.stream(), load)
     return per_file
 
 
@@ -76,22 +80,23 @@ def completed_orders_by_date(
     workspace: Workspace | None = None,
     *,
     run_date: str | None = None,
+    landing: str | None = None,
 ) -> DataFrame:
     """Overwrite a day's own folder with the completed orders in that day's files, as CSV.
 
-    Runs for ``run_date``, written yyyymmdd, or for all delivered days in one pass. Returns the
-    contents of every day's folder.
+    Runs for ``run_date``, written yyyymmdd, or for all delivered days in one pass, from the archive
+    or the dated files in ``landing``. Returns the contents of every day's folder.
     """
-    folder = (workspace or Workspace.fresh(spark)).output("completed_orders")
+    workspace, day = workspace or Workspace.fresh(spark), run_date and date.fromisoformat(run_date)
+    folder = workspace.output("completed_orders")
     completed = (
-        DAILY_ORDERS.read(spark, data_dir)
+        DAILY_ORDERS.read(spark, records_folder(workspace, data_dir, landing, day))
         .where("order_status = 'Completed'")
         .withColumnRenamed("file_date", "run_date")
     )
     if run_date is None:
         overwrite_partitions(completed, folder, ["run_date"], "csv")
     else:
-        day = date.fromisoformat(run_date)
         of_day = completed.where(is_among("run_date", [day]))
         overwrite_named_partition(of_day, folder, ["run_date"], {"run_date": day}, "csv")
     return read_export(spark, folder, completed.schema, "csv")

@@ -1,5 +1,6 @@
 """Retail sales, enriched with the merchant details of the day on which they are delivered."""
 
+from collections import Counter
 from datetime import date
 from functools import partial
 
@@ -8,10 +9,11 @@ from pyspark.sql import functions as F
 
 from millrace.functions.times import is_among
 from millrace.operators.dedup import last_per_key
+from millrace.operators.merge import MergeRule
+from millrace.plans.ingest.dated import records_folder
 from millrace.session import run_together
-from millrace.sources.feeds import Feed
+from millrace.sources.feeds import Feed, lines_per_day
 from millrace.sources.fields import DATE, DOUBLE, INT, ISO_TIME, TEXT
-from millrace.warehouse.snapshots import Run
 from millrace.warehouse.versioned import VersionedTable
 from millrace.workspace import Workspace
 
@@ -63,24 +65,30 @@ def retail_sales_merge(
     workspace: Workspace | None = None,
     *,
     run_date: date | None = None,
+    landing: str | None = None,
 ) -> DataFrame:
     """Load a day's sales and merchants, and upsert the enriched sales into the warehouse table.
 
-    Runs for ``run_date``, or for every delivered day. Records without their id are rejected, and
-    the last record of an id wins. A sale keeps its merchant details until it is sent again. Returns
-    the warehouse table.
+    Runs for ``run_date``, or for every delivered day, from the archive or the dated files in
+    ``landing``. A day that has got more files is run again, and never overrides a later one.
+    Records without their id are rejected, and the last record of an id wins. A sale keeps its
+    merchant details until it is sent again. Returns the warehouse table.
     """
     workspace = workspace or Workspace.fresh(spark)
-    sales, merchants = SALES.read(spark, data_dir), MERCHANTS.read(spark, data_dir)
+    archive = records_folder(workspace, data_dir, landing, run_date)
+    sizes = sum(lines_per_day(spark, archive, SALES, MERCHANTS).values(), Counter())
+    sales, merchants = SALES.read(spark, archive), MERCHANTS.read(spark, archive)
     stage = workspace.table("retail_sales_stage", ["sale_id"])
     merchant_table = workspace.table("merchants", MERCHANT_DAY)
     target = workspace.table("retail_sales", ["sale_id"])
     target.create(enriched_sales(sales, merchants).schema)
-    if days := target.missing_days(SALES.days(spark, data_dir, run_date), in_order=True):
+    backlog = target.backlog(sizes, lambda day: run_date in (None, day))
+    if backlog.due:
         run_together(
             spark,
-            partial(_restage, stage, sales, days),
-            partial(_restage, merchant_table, merchants, days),
+            partial(_restage, stage, sales, backlog.due),
+            partial(_restage, merchant_table, merchants, backlog.due),
         )
-        target.merge(enriched_sales(stage.read(), merchant_table.read()), *map(Run.of_day, days))
+        enriched = enriched_sales(stage.read(), merchant_table.read())
+        target.merge(enriched, *backlog.runs(), rule=MergeRule.latest_wins(["loaded_on"]))
     return target.read()

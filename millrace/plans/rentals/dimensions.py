@@ -2,16 +2,16 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millrace.functions.times import is_among
 from millrace.operators.dedup import last_per_key
-from millrace.operators.dimensions import calendar, version_on_change, with_surrogate_keys
+from millrace.operators.dimensions import as_it_was_before, calendar, version_on_change
 from millrace.operators.joins import null_safe_join
+from millrace.operators.merge import merged
 from millrace.plans.rentals.feeds import RENTALS
-from millrace.session import materialize
 from millrace.sources.tables import deliveries, read_table
 from millrace.warehouse.snapshots import Run
 from millrace.warehouse.versioned import VersionedTable
@@ -26,23 +26,33 @@ CUSTOMER_SCHEMA = """
 
 
 def update_customers(workspace: Workspace, feed: DataFrame, through: date | None) -> VersionedTable:
-    """Apply the customer files up to ``through``, or all of them, that aren't applied yet."""
+    """Apply the customer files up to ``through``, or all of them, that aren't applied yet.
+
+    If rows turn up for a day that the dimension is already past, it is redone from that day on.
+    """
     dimension = workspace.table("rental_customers", ["customer_key"])
     dimension.create(StructType.fromDDL(CUSTOMER_SCHEMA))
-    due = [day for day in deliveries(feed, "file_date") if through is None or day <= through]
-    if days := dimension.missing_days(due, in_order=True):
-        listed = feed.where(is_among("file_date", days) & F.col("customer_id").isNotNull())
-        dated = listed.select("customer_id", F.col("file_date").alias("effective_date"), *TRACKED)
-        daily = last_per_key(dated, ["customer_id", "effective_date"], TRACKED)
-        changes = version_on_change(dimension.read(), daily, "customer_id", "customer_key")
-        dimension.merge(changes, *map(Run.of_day, days))
+    backlog = dimension.backlog(deliveries(feed, "file_date"), lambda day: day <= (through or day))
+    if not backlog.due:
+        return dimension
+
+    days = backlog.to_redo(since=backlog.due[0])
+    listed = feed.where(is_among("file_date", days) & F.col("customer_id").isNotNull())
+    dated = listed.select("customer_id", F.col("file_date").alias("effective_date"), *TRACKED)
+    daily = last_per_key(dated, ["customer_id", "effective_date"], TRACKED)
+    history = as_it_was_before(dimension.read(), days[0])
+    changes = version_on_change(history, daily, "customer_id", "customer_key")
+    if backlog.is_in_order:
+        dimension.merge(changes, *backlog.runs())
+    else:
+        dimension.overwrite(merged(history, changes, dimension.keys), *backlog.runs())
     return dimension
 
 
 def extend_dimension(
-    table: VersionedTable, records: DataFrame, natural_id: str, surrogate: str
+    table: VersionedTable, records: DataFrame, natural_id: str, surrogate: str, run: Run
 ) -> DataFrame:
-    """Give each new combination of attributes a key, and return the dimension.
+    """Give each new combination of attributes a key, and return a dimension of fixed size.
 
     The attributes are all columns but ``natural_id``; of several ids for the same attributes the
     least is kept. Stored members never change, so neither do the facts that point to them.
@@ -50,10 +60,13 @@ def extend_dimension(
     attributes = [name for name in records.columns if name != natural_id]
     members = records.groupBy(*attributes).agg(F.min(natural_id).alias(natural_id))
     table.create(StructType(list(members.schema)).add(surrogate, "long"))
-    stored = table.read()
-    new = materialize(null_safe_join(members, stored.select(*attributes), attributes, "left_anti"))
-    if not new.isEmpty():
-        table.append(with_surrogate_keys(new, attributes, surrogate, stored))
+    if not table.has_run(run):
+        stored = table.read()
+        new = null_safe_join(members, stored.select(*attributes), attributes, "left_anti")
+        # Keys have no gaps, so the stored members get their own again.
+        key = F.row_number().over(Window.orderBy(F.asc_nulls_last(surrogate), *attributes))
+        everyone = stored.unionByName(new, allowMissingColumns=True)
+        table.overwrite(everyone.withColumn(surrogate, key.cast("long")), run)
     return table.read()
 
 

@@ -1,5 +1,6 @@
 """The rental fact table, and a report on the raw rentals."""
 
+from collections import Counter
 from dataclasses import dataclass
 from datetime import date
 
@@ -10,11 +11,12 @@ from pyspark.sql.types import StructType
 from millrace.functions.numbers import MONEY
 from millrace.functions.times import date_key, is_among
 from millrace.operators.dimensions import was_current_on
+from millrace.plans.ingest.dated import records_folder
 from millrace.plans.rentals.dimensions import extend_dimension, update_customers
 from millrace.plans.rentals.feeds import CARS, LOCATIONS, RENTALS
 from millrace.session import run_together
-from millrace.sources.feeds import Feed
-from millrace.sources.tables import read_table
+from millrace.sources.feeds import Feed, Lines, lines_per_day
+from millrace.sources.tables import deliveries, read_table
 from millrace.warehouse.snapshots import Run
 from millrace.workspace import Workspace
 
@@ -84,18 +86,18 @@ def measured_rentals(records: DataFrame) -> DataFrame:
     ).drop("start_date", "end_date")
 
 
-def update_dimensions(workspace: Workspace, data_dir: str, through: date | None) -> Dimensions:
+def update_dimensions(
+    workspace: Workspace, customer_feed: DataFrame, archive: str, lines: Lines, through: date | None
+) -> Dimensions:
     """Bring the customer, car and location dimensions up to date."""
-    spark = workspace.spark
-    customer_feed = read_table(spark, data_dir, "customer_feed")
 
     def extended(feed: Feed, member: str) -> DataFrame:
-        records = feed.read(spark, data_dir).select(*feed.layout)
-        table = workspace.table(f"rental_{feed.name}")
-        return extend_dimension(table, records, f"{member}_id", f"{member}_key")
+        records = feed.read(workspace.spark, archive).select(*feed.layout)
+        table, run = workspace.table(f"rental_{feed.name}"), Run("lines", lines[feed.name].total())
+        return extend_dimension(table, records, f"{member}_id", f"{member}_key", run)
 
     updated = run_together(
-        spark,
+        workspace.spark,
         lambda: update_customers(workspace, customer_feed, through).read(),
         lambda: extended(CARS, "car"),
         lambda: extended(LOCATIONS, "location"),
@@ -103,28 +105,50 @@ def update_dimensions(workspace: Workspace, data_dir: str, through: date | None)
     return Dimensions(*updated)
 
 
+def _inputs_per_day(lines: Lines, customers: Counter[date]) -> dict[date, int]:
+    """For each day with rentals, how many delivered rows its facts depend on."""
+    shared = lines[CARS.name].total() + lines[LOCATIONS.name].total()
+    return {
+        day: own + shared + sum(count for known_on, count in customers.items() if known_on <= day)
+        for day, own in lines[RENTALS.name].items()
+    }
+
+
 def rental_fact_load(
     spark: SparkSession,
     data_dir: str,
     workspace: Workspace | None = None,
     *,
     run_date: date | None = None,
+    landing: str | None = None,
 ) -> DataFrame:
     """Validate a day's rentals, derive their measures and append them to the star schema's fact.
 
-    Runs for ``run_date``, or catches up on all days; none is appended twice. The stored fact
-    holds surrogate keys, the customer's from the version that was current on the day of delivery.
-    Returns the fact with those keys turned back into natural ids.
+    Runs for ``run_date``, or catches up on all days, from the archive or the dated files in
+    ``landing``. No day is appended twice; one whose rentals or dimensions have got more rows since
+    is replaced. The stored fact holds surrogate keys, the customer's from the version that was
+    current on the day of delivery. Returns the fact with those keys turned back into natural ids.
     """
     workspace = workspace or Workspace.fresh(spark)
-    dimensions = update_dimensions(workspace, data_dir, run_date)
-    rentals = measured_rentals(RENTALS.read(spark, data_dir))
-    schema = StructType.fromDDL(f"{KEYS_SCHEMA}, {MEASURES_SCHEMA}")
-    fact = workspace.table("rental_fact")
+    archive = records_folder(workspace, data_dir, landing)
+    customer_feed = read_table(spark, data_dir, "customer_feed")
+    lines, customers = run_together(
+        spark,
+        lambda: lines_per_day(spark, archive, RENTALS, CARS, LOCATIONS),
+        lambda: deliveries(customer_feed, "file_date"),
+    )
+    dimensions, rentals = run_together(
+        spark,
+        lambda: update_dimensions(workspace, customer_feed, archive, lines, run_date),
+        lambda: measured_rentals(RENTALS.read(spark, archive)),
+    )
+    schema = StructType.fromDDL(f"{KEYS_SCHEMA}, {MEASURES_SCHEMA}, file_date date")
+    fact = workspace.table("rental_fact", partition_by=["file_date"])
     fact.create(schema)
-    if days := fact.missing_days(RENTALS.days(spark, data_dir, run_date)):
-        keyed = dimensions.with_keys(rentals.where(is_among("file_date", days)))
-        fact.append(keyed.select(*schema.names), *map(Run.of_day, days))
+    backlog = fact.backlog(_inputs_per_day(lines, customers), lambda day: run_date in (None, day))
+    if backlog.due:
+        keyed = dimensions.with_keys(rentals.where(is_among("file_date", backlog.due)))
+        fact.overwrite_partitions(keyed.select(*schema.names), *backlog.runs())
     return dimensions.with_natural_ids(fact.read()).select(
         "record_id",
         "rental_id",

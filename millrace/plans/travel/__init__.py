@@ -4,6 +4,7 @@ A booking file and a customer file arrive together each day. If either fails a c
 that day is loaded.
 """
 
+from millrace.plans.travel.customers import customer_conditional_merge
 from millrace.plans.travel.gate import travel_quality_gate
 from millrace.plans.travel.transfer import bookings_unload_reload, file_format_round_trip
 from millrace.plans.travel.warehouse import (
@@ -15,6 +16,7 @@ from millrace.plans.travel.warehouse import (
 __all__ = [
     "booking_customer_as_of",
     "bookings_unload_reload",
+    "customer_conditional_merge",
     "file_format_round_trip",
     "travel_booking_fact",
     "travel_customer_history",

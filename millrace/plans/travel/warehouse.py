@@ -1,5 +1,6 @@
 """The travel warehouse: cumulative booking totals, and customer details over time."""
 
+from collections import Counter
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +12,8 @@ from millrace.operators.dimensions import close_and_append
 from millrace.operators.joins import as_of_join
 from millrace.operators.merge import add_totals
 from millrace.plans.travel.gate import accepted_dates
-from millrace.sources.tables import read_tables
-from millrace.warehouse.snapshots import Run
+from millrace.sources.tables import deliveries, read_tables
+from millrace.warehouse.progress import Backlog
 from millrace.workspace import Workspace
 
 FACT_KEYS = ["booking_type", "customer_id"]
@@ -44,17 +45,21 @@ def travel_booking_fact(
 
     Runs for ``arrival_date``, or for every delivered day. Only bookings with a positive quantity
     and a customer in that day's customer file count. Days may come in any order, and a day that is
-    run again isn't added twice. Returns the fact table.
+    run again isn't added twice. If a loaded day has got more rows, which may change its verdict,
+    the totals are made anew. Returns the fact table.
     """
     workspace = workspace or Workspace.fresh(spark)
     bookings, customers = read_tables(spark, data_dir, "travel_bookings", "customer_feed")
     accepted = accepted_dates(bookings, customers, arrival_date)
     fact = workspace.table("booking_fact")
     fact.create(booking_totals(bookings, customers).schema)
-    if days := fact.missing_days(accepted):
+    backlog = fact.backlog(_rows_per_day(bookings, customers), lambda day: day in accepted)
+    if backlog.due:
+        days = _sound_days(bookings, customers, backlog) if backlog.has_grown else backlog.due
+        earlier = fact.read().limit(0) if backlog.has_grown else fact.read()
         is_due = is_among("file_date", days)
         totals = booking_totals(bookings.where(is_due), customers.where(is_due))
-        fact.overwrite(add_totals(fact.read(), totals, FACT_KEYS), *map(Run.of_day, days))
+        fact.overwrite(add_totals(earlier, totals, FACT_KEYS), *backlog.runs())
     return fact.read()
 
 
@@ -68,7 +73,8 @@ def travel_customer_history(
     """Keep full customer history: close each delivered customer's open row and append the new one.
 
     Runs for ``arrival_date``, or for every delivered day whose files are sound. A customer gets a
-    new row with each delivery, changed or not. Returns the dimension.
+    new row with each delivery, changed or not. If rows turn up for a day that the history is
+    already past, it is made anew. Returns the dimension.
     """
     workspace = workspace or Workspace.fresh(spark)
     bookings, feed = read_tables(spark, data_dir, "travel_bookings", "customer_feed")
@@ -77,9 +83,13 @@ def travel_customer_history(
     customers = feed.where("customer_id IS NOT NULL").select(*keys, *feed.drop(*keys).columns)
     history = workspace.table("customer_history", keys)
     history.create(customers.schema)
-    if days := history.missing_days(accepted, in_order=True):
-        delivered = customers.where(is_among("file_date", days))
-        history.merge(close_and_append(history.read(), delivered, *keys), *map(Run.of_day, days))
+    backlog = history.backlog(_rows_per_day(bookings, feed), lambda day: day in accepted)
+    if not backlog.is_in_order:
+        delivered = customers.where(is_among("file_date", _sound_days(bookings, feed, backlog)))
+        history.overwrite(close_and_append(customers.limit(0), delivered, *keys), *backlog.runs())
+    elif backlog.due:
+        delivered = customers.where(is_among("file_date", backlog.due))
+        history.merge(close_and_append(history.read(), delivered, *keys), *backlog.runs())
     return history.read()
 
 
@@ -95,3 +105,13 @@ def booking_customer_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     bookings = bookings.select("booking_id", "customer_id", "booking_date")
     matched = as_of_join(bookings, versions, "customer_id", "booking_date", "valid_from")
     return matched.select(*bookings.columns, "valid_from", "customer_address", "email")
+
+
+def _rows_per_day(bookings: DataFrame, customers: DataFrame) -> Counter[date]:
+    both = bookings.select("file_date").union(customers.select("file_date"))
+    return deliveries(both, "file_date")
+
+
+def _sound_days(bookings: DataFrame, customers: DataFrame, backlog: Backlog) -> list[date]:
+    """The days, loaded or due, whose files pass the gate as they are now."""
+    return sorted(set(backlog.to_redo()) & set(accepted_dates(bookings, customers)))

@@ -1,5 +1,6 @@
 """File feeds, and their archive: the table ``landing_records``, with one row per delivered line."""
 
+from collections import Counter
 from dataclasses import dataclass, replace
 from datetime import date
 from typing import Self
@@ -11,10 +12,13 @@ from pyspark.sql.types import StructType
 from millrace.sources.csv_records import parse_csv
 from millrace.sources.fields import WELL_FORMED, Layout, type_sql
 from millrace.sources.json_records import parse_json
-from millrace.sources.tables import deliveries, read_table
+from millrace.sources.tables import read_table
 
 ARCHIVE = "landing_records"
 
+# For each feed's name, how many lines were delivered on each day.
+Lines = dict[str, Counter[date]]
+
 _PARSERS = {"csv": parse_csv, "json": parse_json}
 
 
@@ -51,10 +55,6 @@ class Feed:
         """Add the typed fields of each line's ``body``, keeping malformed lines."""
         return _PARSERS[self.file_format](lines, "body", self.layout)
 
-    def days(self, spark: SparkSession, data_dir: str, only: date | None = None) -> list[date]:
-        """The days on which the feed was delivered, in order; just ``only`` if it is given."""
-        return deliveries(archived_lines(spark, data_dir, self.name), "file_date", only)
-
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The feed's well-formed records in the archive, with ``record_id`` and ``file_date``."""
         lines = archived_lines(spark, data_dir, self.name)
@@ -62,3 +62,12 @@ class Feed:
             lines = lines.where("line_no <> 0")
         records = self.parse(lines.select("record_id", "file_date", "body"))
         return records.where(WELL_FORMED).select("record_id", "file_date", *self.layout)
+
+
+def lines_per_day(spark: SparkSession, data_dir: str, *feeds: Feed) -> Lines:
+    """Count the archived lines of some feeds, in one pass over two columns."""
+    lines = {feed.name: Counter() for feed in feeds}
+    own = read_table(spark, data_dir, ARCHIVE).where(F.col("feed").isin(*lines))
+    for name, day, count in own.groupBy("feed", "file_date").count().collect():
+        lines[name][day] = count
+    return lines

@@ -5,7 +5,7 @@ field like a broken record. Going through ``variant`` keeps these cases apart, p
 once, and stays in generated code.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from millrace.functions.sql_text import computed_once, quote_name
 from millrace.sources.fields import ANY, WELL_FORMED, Field, FieldType, Layout, type_sql
@@ -29,15 +29,21 @@ _KIND_TESTS = {
 def parse_json(rows: DataFrame, column: str, layout: Layout) -> DataFrame:
     """Add the layout's fields, and ``well_formed``: whether the text is exactly one object.
 
-    Missing and ill-typed fields are null, as are all fields of a malformed record. An object that
-    names a field twice is ambiguous and counts as malformed.
+    Missing and ill-typed fields are null, as are all fields of a malformed record. If an object
+    names a field twice, its last value counts.
     """
+    allow_repeated_fields(rows.sparkSession)
     kept = [quote_name(name) for name in rows.columns]
     for step in _parsing_steps(column, layout):
         rows = rows.selectExpr(*kept, *step)
     return rows
 
 
+def allow_repeated_fields(spark: SparkSession) -> None:
+    """Let the variant parser accept a field that is named twice. Only the session can say so."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def json_view_query(relation: str, column: str, layout: Layout) -> str:
     """The well-formed records of a SQL relation, as a query that a view can be defined by."""
     for step in _parsing_steps(column, layout):

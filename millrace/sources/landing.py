@@ -7,9 +7,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.files import UNNAMED_PARTITION, Files, Journal
+from millrace.files import ANY_FILE_AGE, UNNAMED_PARTITION, Files, Journal
+from millrace.functions.text import unescaped
 from millrace.sources.feeds import Feed
 from millrace.sources.fields import WELL_FORMED
+from millrace.sources.lines import located_lines, with_line_index
 from millrace.sources.tables import bytes_per_batch
 from millrace.warehouse.snapshots import Run
 
@@ -22,7 +24,8 @@ class LandingFolder:
     """An inbox of files that wait to be loaded, and an archive of those that have been.
 
     An entry of the inbox is a file or a folder of files. A folder ``file_name=<name>``, as Spark
-    writes it, counts as one file that comes in parts.
+    writes it, counts as one file that comes in parts. The first line of a CSV file or part is its
+    header, whatever it says.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -62,37 +65,27 @@ class LandingFolder:
         self._loads.append({**claim, "step": "archived"})
         log.info("loaded and archived %d entries of %s", len(claim["paths"]), self.inbox)
 
-    def stream(self, feed: Feed) -> DataFrame:
-        """Each line of each file that reaches the inbox, once, parsed and with its origin."""
-        reader = self.spark.readStream.option("maxBytesPerTrigger", bytes_per_batch(self.spark))
-        return feed.parse(_lines(reader.text(self.inbox, recursiveFileLookup=True), feed))
+    def stream(self) -> DataFrame:
+        """Each line of each file that reaches the inbox, once. See ``located_lines``."""
+        limit = {"maxBytesPerTrigger": bytes_per_batch(self.spark)}
+        reader = self.spark.readStream.options(**ANY_FILE_AGE, **limit)
+        return located_lines(reader.text(self.inbox, recursiveFileLookup=True))
 
 
 def read_files(spark: SparkSession, paths: Sequence[str], feed: Feed) -> DataFrame:
     """The well-formed records in the given files."""
-    text = spark.read.option("recursiveFileLookup", True).text(list(paths))
-    records = feed.parse(_lines(text, feed).where("NOT is_header"))
-    return records.where(WELL_FORMED).select(*feed.layout)
+    lines = located_lines(spark.read.text(list(paths), recursiveFileLookup=True))
+    if feed.file_format == "csv":
+        lines = with_line_index(lines).where("line_index > 0")
+    return feed.parse(lines).where(WELL_FORMED).select(*feed.layout)
 
 
 def delivered_name(file_path: Column) -> Column:
     """The name under which the file at a URI was delivered, whether it is whole or in parts."""
-
-    def unescape(text: Column) -> Column:
-        return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
-
-    path = unescape(file_path)
+    path = unescaped(file_path)
     folder = F.regexp_extract(path, r"/file_name=([^/]+)/[^/]+\z", 1)
     return (
         F.when(folder == "", F.substring_index(path, "/", -1))
         .when(folder == UNNAMED_PARTITION, "")
-        .otherwise(unescape(folder))
-    )
-
-
-def _lines(text: DataFrame, feed: Feed) -> DataFrame:
-    return text.select(
-        F.col("_metadata.file_path"),
-        (F.col("value") == feed.header).alias("is_header"),
-        F.col("value").alias("body"),
+        .otherwise(unescaped(folder))
     )

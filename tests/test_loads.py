@@ -1,19 +1,35 @@
 """What the batch jobs store and leave alone. All files and records are made up for the tests."""
 
 import json
+import math
+from collections import defaultdict
 from datetime import datetime
 from decimal import Decimal
 from functools import partial
 
 import pytest
 
+from millrace.files import BatchFolder
+from millrace.plain_sql import sql_for
 from millrace.plans import adhoc, flights, health, ingest, rentals, sales, staff, travel, wallet
 from millrace.plans.ingest.orders import DAILY_ORDERS
 from millrace.plans.ingest.parcels import TRACKING
 from millrace.plans.sales.loads import load_orders
 from millrace.plans.travel.gate import DeliveryRefused
+from millrace.sources.tables import read_table
+from millrace.streaming import spend
 from millrace.warehouse.versioned import VersionedTable
-from tests.support import Interrupted, data_folder, day, frame, interrupt, landed_lines, local, rows
+from tests.support import (
+    Interrupted,
+    assert_matches_sql,
+    data_folder,
+    day,
+    frame,
+    interrupt,
+    landed_lines,
+    local,
+    rows,
+)
 
 
 def drop_file(workspace, feed, name, *lines):
@@ -46,6 +62,115 @@ def test_each_order_file_is_loaded_once_and_listed_in_the_history(workspace):
     assert rows(landed, "order_id") == [(1,), (2,)]
 
 
+def test_the_first_line_is_the_header_whatever_any_line_says(workspace):
+    drop_file(workspace, "daily_orders", "1.csv", "9,pen,9,,", "1,pen,2,,", DAILY_ORDERS.header)
+    assert rows(ingest.order_files_auto_ingest(workspace)) == [("1.csv", 2, 1, 1, 2)]
+    quoted = ",".join(f'"{name}"' for name in TRACKING.layout)
+    drop_file(workspace, "tracking", "1.csv", quoted, "1,A,,,,,")
+    assert rows(ingest.parcel_tracking_load(workspace), "tracking_num") == [("A",)]
+
+
+def land(folder, on, feed, name, lines):
+    path = folder / f"date={on:%Y%m%d}" / f"feed={feed}" / name
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text("".join(f"{line}\n" for line in lines))
+
+
+def test_a_dates_files_are_loaded_once_whenever_they_land(workspace, tmp_path, monkeypatch):
+    landing = tmp_path / "landing"
+    load = partial(ingest.dated_files_load, workspace, landing=str(landing), run_date="20240301")
+    assert rows(load()) == []
+    land(landing, day(1), "orders", "a 1+%.csv", ["x", "", "x"])
+    land(landing, day(2), "orders", "another day.csv", ["x"])
+    load()
+    land(landing, day(1), "news", "b.CSV", [" é "])
+
+    # The job dies after it has stored the lines, and before it has noted their file.
+    def add_only_lines(folder, *batch, add=BatchFolder.add):
+        return interrupt() if "loaded_files" in folder.path else add(folder, *batch)
+
+    with monkeypatch.context() as patch, pytest.raises(Interrupted):
+        patch.setattr(BatchFolder, "add", add_only_lines)
+        load()
+    numbered = [("orders", day(1), "a 1+%.csv", *line) for line in enumerate(["x", "", "x"])]
+    assert rows(load()) == [("news", day(1), "b.CSV", 1, " é "), *numbered]
+
+
+def test_feed_jobs_get_the_same_records_from_files_as_from_the_archive(spark, workspace, tmp_path):
+    data, files = data_folder("sf0.001"), defaultdict(list)
+    for line in read_table(spark, data, "landing_records").orderBy("line_no").collect():
+        header = '"' + '","'.join(line.body.split(",")) + '"' if line.line_no == 0 else None
+        files[line.file_date, line.feed, line.file_name].append(header or line.body or "")
+    for origin, lines in files.items():
+        land(tmp_path / "landing", *origin, lines)
+
+    feed_jobs = [flights.flight_bookings_transform, rentals.rental_fact_load]
+    feed_jobs += [ingest.retail_sales_merge, ingest.news_articles_load]
+    for job in (*feed_jobs, ingest.completed_orders_by_date):
+        result = job(spark, data, workspace, landing=str(tmp_path / "landing")).drop("record_id")
+        expected = f"SELECT {', '.join(result.columns)} FROM ({sql_for(job)})"
+        assert_matches_sql(result, expected, data)
+
+
+def test_a_date_that_is_run_before_its_files_land_is_loaded_later(spark, inputs, workspace):
+    def sale(number, amount):
+        return "retail_sales", number, {"sale_id": "s", "quantity_sold": amount, "merchant_id": "m"}
+
+    def run(*lines):
+        data = inputs(landing_records=landed_lines(spark, *lines))
+        merged = ingest.retail_sales_merge(spark, data, workspace, run_date=day(2))
+        return rows(merged, "quantity_sold", "merchant_name", "loaded_on")
+
+    assert run(sale(1, 10)) == []
+    assert run(sale(2, 20)) == [(20, None, day(2))]
+    assert run(("merchants", 2, {"merchant_id": "m", "merchant_name": "M"})) == [(20, "M", day(2))]
+
+
+def test_payments_their_feed_and_what_follows_it_after_three_batches(spark, inputs, workspace):
+    schema = """
+        write_id bigint, batch_no int, transaction_id string, merchant_id string,
+        transaction_amount double, transaction_status string, wallet_id string,
+        transaction_timestamp timestamp_ntz
+    """
+    moves = [(1, "a", "m", 500.0, "initiated"), (1, "b", "n", 100.0, "initiated")]
+    moves += [(1, "c", None, math.nan, "initiated"), (2, "a", "m", 500.0, "completed")]
+    moves += [(2, "b", "n", 1.0, "completed"), (2, "b", "n", None, "failed")]
+    moves += [(3, "a", "m", 500.0, "refunded"), (3, None, "m", 9.0, "completed")]
+    writes = frame(spark, schema, [(n, *move, None, None) for n, move in enumerate(moves)])
+    given = spark, inputs(wallet_transactions=writes), workspace
+
+    payments = wallet.wallet_transactions_upsert(*given)
+    statuses = rows(payments, "transaction_id", "transaction_status")
+    assert statuses == [("a", "refunded"), ("b", "failed"), ("c", "initiated")]
+    for _ in range(2):
+        totals = [("m", 500, -500, 0), ("n", 0, 0, 0), (None, 0, 0, 0)]
+        balances = [("m", "refunded", 1, 500), ("n", "failed", 1, 0), (None, "initiated", 1, 0)]
+        assert rows(spend.merchant_totals_stream(*given)) == totals
+        assert rows(spend.merchant_balances_from_feed(*given)) == balances
+        # Without their commit records, the streams are given the same changes again.
+        for record in local(workspace.path("checkpoints")).glob("*/commits/*0*"):
+            record.unlink()
+
+
+def test_a_customer_changes_only_on_a_known_difference_and_repeats_are_refused(
+    spark, inputs, workspace
+):
+    schema = """
+        file_date date, customer_id string, customer_name string, email string, phone_number string,
+        customer_address string, valid_from date
+    """
+    sent = [(1, "a", "A", "1"), (2, "a", "A", None), (3, "a", "A2", None), (4, "a", "A2", "4")]
+    sent += [(1, "b", "B", "1"), (1, "b", "B", "1"), (2, "b", "B", ""), (1, None, "N", "1")]
+    feed = [(day(n), key, name, None, phone, f"of {n}", day(n)) for n, key, name, phone in sent]
+    data = inputs(customer_feed=frame(spark, schema, feed))
+    assert rows(travel.customer_conditional_merge(spark, data, workspace)) == [
+        ("a", "A2", None, None, "of 1", day(1), day(3)),
+        ("b", "B", None, "", "of 2", day(2), None),
+    ]
+    refused = spark.read.parquet(workspace.output("refused_customers"))
+    assert rows(refused, "customer_id", "file_date") == [("b", day(1))] * 2
+
+
 def test_only_diseases_that_end_in_cancer_are_loaded(workspace):
     diseases = ["Precancer", "Cancer ", "cancer\n", None, "cancerous"]
     drop_file(workspace, "clinical", "1.json", *({"disease": name} for name in diseases), "{")
@@ -121,7 +246,7 @@ def test_a_rental_points_to_the_customer_version_of_its_day(spark, workspace):
     assert all(row.effective_date <= row.file_date < (row.end_date or day(31)) for row in joined)
 
 
-@pytest.mark.parametrize("runs", [[None], [1, 2, 2, 3]], ids=["at once", "one by one"])
+@pytest.mark.parametrize("runs", [[None], [1, 2, 2, 3], [3, 1]], ids=str)
 def test_a_date_that_loses_its_transactions_keeps_its_last_totals(spark, inputs, workspace, runs):
     moves = [(1, "a", 1, 1.0), (1, "b", 1, 2.0), (2, "a", 2, 4.0), (3, "b", 3, 8.0)]
     moves.append((3, "a", 2, None))

@@ -49,7 +49,7 @@ def avro(value, schema) -> bytes:
 
 
 def test_a_json_record_is_exactly_one_object(spark):
-    good = ['{"a": 1}', ' {"a": 1, "extra": [{}]}\n']
+    good = ['{"a": 1}', ' {"a": 1, "extra": [{}]}\n', '{"a": 0, "x": 1, "x": 2, "a": 1}']
     bad = [None, "", "null", "1", '"a"', '[{"a": 1}]', '{"a": 1', '{"a": 1} x', '{"a": 1}{"a": 1}']
     bad += ['{"a": 1},{"a": 1}', '{"a": 1}]', "{'a': 1}", '{"a": NaN}', '{"a": 01}', '{"a": 1,}']
     bad += ['{"a": 1},2]', '{"a": 1},null]']
