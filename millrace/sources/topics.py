@@ -6,11 +6,13 @@ as ``payload`` and its bytes as ``avro_payload``.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from datetime import datetime
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from millrace.functions.times import ISO_TIMES, from_instant
 from millrace.sources.fields import WELL_FORMED, Layout
@@ -47,9 +49,15 @@ class Topic:
         return self.parse(messages).where(WELL_FORMED).drop("payload", WELL_FORMED)
 
 
-def partition_of(message_id: str) -> Column:
-    """The partition from which ``Broker.read`` took the message with the id in the named column."""
-    return F.col(message_id) % _MAX_PARTITIONS
+def complete_until(batch: DataFrame, is_live: bool) -> datetime | None:
+    """The arrival time up to which a batch of messages has left none out; None if it is empty.
+
+    A batch from the archive is whole. A live one is whole only as far as its slowest partition has
+    been read; a partition that is missing from it is idle, and holds nothing back.
+    """
+    partition = ["topic", F.col("message_id") % _MAX_PARTITIONS] if is_live else []
+    reached = batch.groupBy(*partition).agg(F.max("arrived_at").alias("arrived_at"))
+    return reached.agg(F.min("arrived_at")).first()[0]
 
 
 def to_messages(rows: DataFrame, key: str, beside: Sequence[str] = ()) -> DataFrame:
@@ -58,6 +66,12 @@ def to_messages(rows: DataFrame, key: str, beside: Sequence[str] = ()) -> DataFr
     return rows.select(F.col(key).cast("string").alias("key"), value.alias("value"), *beside)
 
 
+def from_messages(messages: DataFrame, schema: StructType) -> DataFrame:
+    """The rows that ``to_messages`` was given."""
+    row = F.from_json(F.col("value").cast("string"), schema)
+    return messages.select(row.alias("row")).select("row.*")
+
+
 @dataclass(frozen=True)
 class Subscription:
     """Which topics to read (all if none), where to begin without a checkpoint, and how fast."""
@@ -111,5 +125,9 @@ class Broker:
         writer = messages.writeStream.format(self.connector)
         return writer.options(topic=topic, **self._connection())
 
+    def send(self, messages: DataFrame, topic: str) -> None:
+        """Send a batch of ``to_messages`` to a topic, at least once."""
+        messages.write.save(format=self.connector, mode="append", topic=topic, **self._connection())
+
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **self.options}

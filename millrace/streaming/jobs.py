@@ -1,34 +1,39 @@
 """Running a streaming job on a live broker or on the message archive."""
 
-import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
-from datetime import timedelta
-from functools import partial
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.files import BatchFolder, Journal
-from millrace.functions.times import EPOCH, epoch_micros, moment
+from millrace.functions.times import epoch_micros, moment
 from millrace.sources.tables import read_table, stream_table
-from millrace.sources.topics import ARCHIVE, Broker, Subscription, Topic
+from millrace.sources.topics import ARCHIVE, ARRIVAL_ORDER, Broker, Subscription, Topic
 from millrace.streaming.runner import Result, Streams
 from millrace.workspace import Workspace
 
 Start = Callable[[DataFrame, Streams], Result]
 
+OUT_OF_ORDER = "has been archived after messages that arrived later"
+
 
 @dataclass(frozen=True)
 class StreamJob:
     """``start(messages, streams)``, and the topics that it consumes (all if none).
 
-    A job that runs ``in_order`` needs each batch to hold later arrivals than the one before.
+    On the archive, Spark's checkpoint says which files are new. A job that runs ``in_order`` needs
+    each batch to hold later arrivals than the one before: it takes all new files at once, and fails
+    if they hold a message from before one that it has had. With a ``slice_span``, new messages are
+    first copied into slices of that much arrival time, and the job is restarted for each.
     """
 
     start: Start
     topics: Sequence[Topic] = ()
     in_order: bool = False
+    slice_span: timedelta | None = None
 
     @property
     def name(self) -> str:
@@ -48,47 +53,75 @@ class StreamJob:
         return Streams(workspace, interval, broker).run(self.start, messages)
 
     def backfill(
-        self, spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        workspace: Workspace | None = None,
+        interval: str | None = None,
     ) -> DataFrame:
         """Process the archived messages that the workspace hasn't seen, and read the result.
 
-        Unless order matters the archive's files are streamed in place, without a copy.
+        With an ``interval``, a job that needs no order goes on to follow the archive until stopped.
         """
         workspace = workspace or Workspace.fresh(spark)
-        if self.in_order:
-            return self.replay(read_table(spark, data_dir, ARCHIVE), workspace, self.subscription())
-        self._keep_to_source(workspace, "the archive's files")
-        messages = stream_table(spark, data_dir, ARCHIVE)
-        return Streams.catching_up(workspace).run(self.start, messages)
-
-    def replay(
-        self, log: DataFrame, workspace: Workspace, subscription: Subscription, min_slices: int = 1
-    ) -> DataFrame:
-        """Feed a log to the job in slices of arrival time, restarting it for each slice.
-
-        Slices average at most ``messages_per_batch`` and are all copied in one pass. Each is named
-        for its last microsecond, after which a later call goes on. Returns the job's result.
-        """
-        self._keep_to_source(workspace, "a replay")
-        inbox = BatchFolder(workspace.spark, workspace.path("replay", self.name), "until")
-        if subscription.topics:
-            log = log.where(F.col("topic").isin(*subscription.topics))
-        if replayed := inbox.numbers():
-            resume_after = EPOCH + timedelta(microseconds=replayed[-1])
-            log = log.where(F.col("arrived_at") > moment(resume_after))
-        catch_up = partial(Streams.catching_up(workspace).run, self.start, inbox.stream(log.schema))
-
-        span = (epoch_micros(end("arrived_at")) for end in (F.min, F.max))
-        count, first, last = log.agg(F.count("*"), *span).first()
-        if count and subscription.start_from == "latest" and not replayed:
-            inbox.add(log.limit(0), last)
-        elif count:
-            slices = max(min_slices, math.ceil(count / subscription.messages_per_batch))
-            width = (last - first) // slices + 1
-            arrival = epoch_micros(F.col("arrived_at"))
-            until = arrival + (last - arrival) % width if slices > 1 else F.lit(last)
-            inbox.add_all(log.withColumn("until", until), between=catch_up)
-        return catch_up()
+        at_once = self.in_order or self.slice_span is not None
+        if interval and at_once:
+            raise ValueError(f"{self.name} can follow a broker, but only catch up on the archive")
+        self._keep_to_source(workspace, "slices" if self.slice_span else "the archive's files")
+        messages = stream_table(spark, data_dir, ARCHIVE, at_once)
+        with self._order_checked(messages, data_dir, workspace) as checked:
+            if self.slice_span:
+                return self._run_slice_by_slice(checked.where(self._is_own()), workspace)
+            return Streams(workspace, interval).run(self.start, checked)
+
+    def _is_own(self) -> Column:
+        return F.col("topic").isin(self.subscription().topics) if self.topics else F.lit(True)
+
+    @contextmanager
+    def _order_checked(
+        self, messages: DataFrame, data_dir: str, workspace: Workspace
+    ) -> Iterator[DataFrame]:
+        """The stream, made to fail on a message that earlier runs are past, if order matters."""
+        if not self.in_order:
+            yield messages
+            return
+        marks = Journal(workspace.spark, workspace.path("marks", self.name))
+        archived = read_table(workspace.spark, data_dir, ARCHIVE).where(self._is_own())
+        last = archived.select(*ARRIVAL_ORDER).orderBy(*map(F.desc, ARRIVAL_ORDER)).first()
+        if mark := marks.latest():
+            passed = F.struct(
+                moment(datetime.fromisoformat(mark["arrived_at"])).alias("arrived_at"),
+                F.lit(mark["message_id"]).cast("long").alias("message_id"),
+            )
+            is_late = self._is_own() & (F.struct(*ARRIVAL_ORDER) <= passed)
+            complaint = F.format_string(f"message %d {OUT_OF_ORDER}", "message_id")
+            messages = messages.where(F.assert_true(~is_late, complaint).isNull())
+        yield messages
+        if last:
+            marks.append({"arrived_at": last.arrived_at.isoformat(), "message_id": last.message_id})
+
+    def _run_slice_by_slice(self, messages: DataFrame, workspace: Workspace) -> DataFrame:
+        ahead, inbox = (
+            BatchFolder(workspace.spark, workspace.path("replay", self.name, part), "slice")
+            for part in ("ahead", "inbox")
+        )
+        span = self.slice_span // timedelta.resolution
+        place = F.floor(epoch_micros(F.col("arrived_at")) / span) + (1 << 31)
+
+        def cut(batch: DataFrame, batch_id: int) -> None:
+            ahead.add_all(batch.withColumn("slice", place + (batch_id << 32)))
+
+        def catch_up() -> DataFrame:
+            return Streams.catching_up(workspace).run(self.start, inbox.stream(messages.schema))
+
+        cutting = Streams.catching_up(workspace)
+        cutting.for_each_batch(f"{self.name}_slices", messages, cut)
+        cutting.wait()
+        result = None
+        for number in ahead.numbers():
+            inbox.take(ahead, number)
+            result = catch_up()
+        return catch_up() if result is None else result
 
     def _keep_to_source(self, workspace: Workspace, source: str) -> None:
         """Refuse a change of source: its messages would look new and be counted a second time."""
@@ -100,6 +133,8 @@ class StreamJob:
             raise ValueError(f"{self.name} reads {first['source']} in this workspace, not {source}")
 
 
-def consumes(*topics: Topic, in_order: bool = False) -> Callable[[Start], StreamJob]:
+def consumes(
+    *topics: Topic, in_order: bool = False, slice_span: timedelta | None = None
+) -> Callable[[Start], StreamJob]:
     """Declare a function ``(messages, streams)`` as a streaming job."""
-    return lambda start: StreamJob(start, topics, in_order)
+    return lambda start: StreamJob(start, topics, in_order, slice_span)

@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.sources.tables import read_table
-from millrace.sources.topics import ARCHIVE, Broker, Subscription
+from millrace.sources.topics import Broker, Subscription
 from millrace.streaming.jobs import StreamJob
 from millrace.streaming.log import raw
 from millrace.streaming.logistics import trips
@@ -49,14 +48,16 @@ def broker_topic_connect(
     """Run one of ``STREAM_JOBS`` on a broker's topics, from the earliest or the latest position.
 
     It runs every ``interval`` until it is stopped, or with no interval until it has caught up.
-    Without a ``broker`` it is rehearsed on the archive in ``data_dir``, from the same position and
-    at the same rate. Returns the job's result; by default the traffic per topic and day.
+    Without a ``broker`` it catches up on the archive in ``data_dir`` as a plain file stream, which
+    has no position or rate. Returns the job's result; by default the traffic per topic and day.
     """
     if job not in STREAM_JOBS:
         raise ValueError(f"unknown streaming job {job!r}; choose from {', '.join(STREAM_JOBS)}")
     workspace = workspace or Workspace.fresh(spark)
     chosen = STREAM_JOBS[job]
     subscription = chosen.subscription(start_from=start_from, messages_per_batch=messages_per_batch)
-    if broker is None:
-        return chosen.replay(read_table(spark, data_dir, ARCHIVE), workspace, subscription)
-    return chosen.run_live(broker, workspace, subscription, interval)
+    if broker is not None:
+        return chosen.run_live(broker, workspace, subscription, interval)
+    if subscription != chosen.subscription():
+        raise ValueError("a starting position and a rate limit need a broker")
+    return chosen.backfill(spark, data_dir, workspace)

@@ -1,17 +1,17 @@
 """Consuming every topic as it is."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.numbers import sum_or_zero
-from millrace.sources.tables import read_table
-from millrace.sources.topics import ARCHIVE
 from millrace.streaming.jobs import consumes
 from millrace.streaming.runner import Result, Streams
 from millrace.workspace import Workspace
 
 
-@consumes(in_order=True)
+@consumes(slice_span=timedelta(days=3))
 def raw_messages(messages: DataFrame, streams: Streams) -> Result:
     """Append every message, unchanged and exactly once, to the output ``raw_messages``."""
     return streams.append("raw_messages", messages)
@@ -34,11 +34,10 @@ def message_ingest_restart(
 ) -> DataFrame:
     """Consume all topics into a raw table, across a restart, losing and repeating no message.
 
-    Returns what the table holds per topic and arrival date, with distinct ids to show repeats.
+    The consumer is stopped and started again after every three days of arrivals. Returns what the
+    table holds per topic and arrival date, with distinct ids to show repeats.
     """
-    workspace = workspace or Workspace.fresh(spark)
-    log = read_table(spark, data_dir, ARCHIVE)
-    stored = raw_messages.replay(log, workspace, raw_messages.subscription(), min_slices=2)
+    stored = raw_messages.backfill(spark, data_dir, workspace)
     return stored.groupBy("topic", F.to_date("arrived_at").alias("arrival_date")).agg(
         F.count("*").alias("messages"),
         F.count_distinct("message_id").alias("distinct_messages"),

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.operators.merge import unseen_rows
+from millrace.operators.dedup import first_per_key
+from millrace.operators.merge import MergeRule
 from millrace.sources.fields import DOUBLE, TEXT
 from millrace.sources.topics import ARRIVAL_ORDER, Topic
 from millrace.streaming.jobs import consumes
@@ -24,21 +25,24 @@ def trip_table(workspace: Workspace) -> VersionedTable:
     return workspace.table("trips", ["booking_id"])
 
 
-@consumes(TRIPS, in_order=True)
+@consumes(TRIPS)
 def truck_trips(messages: DataFrame, streams: Streams) -> Result:
-    """Insert unseen bookings into the table ``trips``, and set invalid messages aside."""
+    """Insert unseen bookings into the table ``trips``, and set invalid messages aside.
+
+    A stored trip gives way only to a message that arrived before it and was read later.
+    """
     faults = {"booking_id is missing or not text": F.col("booking_id").isNull()}
     checked = with_reject_reason(TRIPS.parse(messages), faults).fillna("unknown value", TRIP_TEXTS)
-    columns = ["booking_id", "message_id", *TRIP_TEXTS, "distance_km"]
+    columns = ["booking_id", *ARRIVAL_ORDER, *TRIP_TEXTS, "distance_km"]
     table = trip_table(streams.workspace)
     table.create(checked.select(*columns).schema)
 
     def insert_new(trips: DataFrame, run: Run) -> None:
-        unseen = unseen_rows(table.read(), trips, table.keys, ARRIVAL_ORDER)
-        table.merge(unseen.select(*columns), run)
+        firsts = first_per_key(trips, table.keys, ARRIVAL_ORDER).select(*columns)
+        table.merge(firsts, run, rule=MergeRule.earliest_wins(ARRIVAL_ORDER))
 
     store_valid(streams, "trips", checked, insert_new)
-    return table.read
+    return lambda: table.read().drop("arrived_at")
 
 
 def truck_trips_insert_once(

@@ -10,7 +10,7 @@ from millrace.sources.fields import BOOLEAN, DATE, DOUBLE, INT, TEXT, TIME
 from millrace.sources.topics import Topic
 from millrace.streaming.jobs import consumes
 from millrace.streaming.rejects import divert_rejects, with_reject_reason
-from millrace.streaming.runner import Result, Streams
+from millrace.streaming.runner import DEFAULT_INTERVAL, Result, Streams
 from millrace.workspace import Workspace
 
 MEMBERS = Topic(
@@ -72,14 +72,19 @@ def member_cleaning(messages: DataFrame, streams: Streams) -> Result:
 
 
 def member_age_filter_stream(
-    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+    spark: SparkSession,
+    data_dir: str,
+    workspace: Workspace | None = None,
+    *,
+    follow: bool = False,
+    interval: str = DEFAULT_INTERVAL,
 ) -> DataFrame:
     """Derive a stream of the members over 25, for consumers that only deal with those.
 
-    Members without an age are left out. On a live broker the job emits at the interval of its
-    ``Streams``, ten seconds by default. Returns what it has emitted.
+    Members without an age are left out. The job emits what has arrived and stops, or with
+    ``follow`` keeps emitting every ``interval``. Returns what it has emitted.
     """
-    return member_age_filter.backfill(spark, data_dir, workspace)
+    return member_age_filter.backfill(spark, data_dir, workspace, interval if follow else None)
 
 
 def member_cleaning_stream(

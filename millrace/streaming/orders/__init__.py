@@ -6,7 +6,11 @@ from millrace.streaming.orders.events import (
     purchase_event_routing,
 )
 from millrace.streaming.orders.food import food_order_payment_join
-from millrace.streaming.orders.matching import order_payment_state_join
+from millrace.streaming.orders.matching import (
+    order_payment_state_join,
+    orphan_payments,
+    unpaid_orders_lapsed,
+)
 from millrace.streaming.orders.purchases import avro_purchases_decode
 from millrace.streaming.orders.shop import shop_orders_keyed_store, shop_orders_rejected
 
@@ -16,7 +20,9 @@ __all__ = [
     "item_counts_stream",
     "large_orders_relay",
     "order_payment_state_join",
+    "orphan_payments",
     "purchase_event_routing",
     "shop_orders_keyed_store",
     "shop_orders_rejected",
+    "unpaid_orders_lapsed",
 ]

@@ -1,18 +1,23 @@
-"""Joining food orders with their payments by event time."""
+"""Joining food orders with their payments by event time.
 
-from datetime import timedelta
+Each batch is joined with itself and with the earlier messages that can still find a partner. Those
+are held as a table and not in a state store, whose partitions are fixed by key: this way an order
+id is split over many tasks in whichever batch it turns out to be hot.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime, timedelta
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.files import Journal
-from millrace.functions.times import to_instant
-from millrace.operators.skew import HotKeys
+from millrace.functions.times import epoch_micros, moment
+from millrace.operators.joins import many_to_many_join
 from millrace.sources.fields import DOUBLE, EPOCH_MILLIS, INT, TEXT
-from millrace.sources.tables import read_table
-from millrace.sources.topics import ARCHIVE, Topic
+from millrace.sources.topics import ARRIVAL_ORDER, Topic, complete_until
 from millrace.streaming.jobs import consumes
 from millrace.streaming.runner import Result, Streams
+from millrace.streaming.state import HeldRows
 from millrace.workspace import Workspace
 
 FOOD_ORDERS = Topic(
@@ -39,72 +44,74 @@ FOOD_PAYMENTS = Topic(
 MAX_GAP = timedelta(hours=24)
 MAX_LATENESS = timedelta(hours=24)
 
-# Spark drops a row that lies exactly on the watermark, hence the extra second.
-_WATERMARK_DELAY = f"{MAX_LATENESS.total_seconds() + 1:.0f} seconds"
+# This long after its event, no partner of a message can arrive any more.
+HORIZON = MAX_GAP + MAX_LATENESS
 
+PAID_ORDERS = "paid_food_orders"
 
-def _punctual(records: DataFrame, side: str) -> DataFrame:
-    """One side's joinable messages, with a watermark on their event time ``<side>_at``."""
-    event_time = F.col(f"{side}_time")
-    return (
-        records.where("order_id IS NOT NULL")
-        .where(F.col("arrived_at") <= event_time + MAX_LATENESS)
-        .drop("arrived_at")
-        .withColumnRenamed("message_id", f"{side}_message_id")
-        .withColumn(f"{side}_at", to_instant(event_time))
-        .withWatermark(f"{side}_at", _WATERMARK_DELAY)
-    )
 
+def food_events(messages: DataFrame) -> DataFrame:
+    """Both topics' joinable messages, with their ``event_time`` and an ``order`` or ``payment``."""
 
-def _broker_clock(messages: DataFrame) -> DataFrame:
-    """A stream without rows whose watermark follows the arrival times.
+    def side(topic: Topic, name: str) -> DataFrame:
+        fields = (field for field in topic.layout if field != "order_id")
+        return topic.records(messages).select(
+            F.lit(topic.name).alias("topic"),
+            *ARRIVAL_ORDER,
+            "order_id",
+            F.col(f"{name}_time").alias("event_time"),
+            F.struct(F.col("message_id").alias(f"{name}_message_id"), *fields).alias(name),
+        )
 
-    A query goes by the least of its watermarks. This one keeps messages that are stamped in the
-    future from pushing the others out of the join.
-    """
-    ticks = messages.select(
-        F.col("topic").alias("order_id"), to_instant(F.col("arrived_at")).alias("payment_at")
-    )
-    watched = ticks.withWatermark("payment_at", _WATERMARK_DELAY)
-    return watched.where(F.col("payment_at") > F.col("payment_at") + MAX_GAP)
+    orders, payments = side(FOOD_ORDERS, "order"), side(FOOD_PAYMENTS, "payment")
+    is_punctual = F.col("arrived_at") <= F.col("event_time") + MAX_LATENESS
+    both = orders.unionByName(payments, allowMissingColumns=True)
+    return both.where(is_punctual & F.col("order_id").isNotNull())
 
 
-def busy_order_ids(workspace: Workspace, topic: Topic, history: DataFrame | None = None) -> HotKeys:
-    """The order ids that are hot in a topic, if there are earlier messages to go by.
+def pairs_of(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """The orders among some events, each with the payments among others that are close in time.
 
-    The choice is stored on first use, because the join's state depends on it.
+    Time is cut into periods of twice the gap, of which a payment reaches two. An id's messages are
+    thus compared only with those of their own period.
     """
-    choices = Journal(workspace.spark, workspace.path("state", f"busy_{topic.name}"))
-    if choices.latest() is None:
-        pieces = {}
-        if history is not None:
-            order_id = F.get_json_object("payload", "$.order_id").alias("order_id")
-            pieces = HotKeys.sampled(topic.messages(history).select(order_id), ["order_id"]).pieces
-        choices.append({"pieces": list(pieces.items())})
-    return HotKeys(["order_id"], dict(choices.latest()["pieces"]))
+    event_time = F.col("event_time")
+
+    def period(time: Column) -> Column:
+        return epoch_micros(time) - F.pmod(epoch_micros(time), 2 * MAX_GAP // timedelta.resolution)
+
+    reached = F.explode(F.array(period(event_time - MAX_GAP), period(event_time + MAX_GAP)))
+    orders = orders.select("order_id", period(event_time).alias("period"), "order").dropna()
+    payments = payments.select("order_id", reached.alias("period"), "payment").dropna()
+    pairs = _flattened(many_to_many_join(orders, payments, ["order_id", "period"]))
+    return pairs.where(F.abs(F.col("payment_time") - F.col("order_time")) <= MAX_GAP)
+
+
+def _flattened(events: DataFrame) -> DataFrame:
+    return events.select("order_id", "order.*", "payment.*")
 
 
 @consumes(FOOD_ORDERS, FOOD_PAYMENTS, in_order=True)
 def food_payment_matching(messages: DataFrame, streams: Streams) -> Result:
     """Publish each pair of order and payment, with the order's items, to ``paid_food_orders``."""
-    orders = _punctual(FOOD_ORDERS.records(messages), "order")
-    payments = _punctual(FOOD_PAYMENTS.records(messages), "payment")
-    payments = payments.unionByName(_broker_clock(messages), allowMissingColumns=True)
-
-    # Whichever side an id is hot on is scattered, and the other side is copied to meet it.
-    hot = busy_order_ids(streams.workspace, FOOD_ORDERS)
-    orders, payments = hot.scatter(orders, "row"), hot.replicate(payments, "row")
-    hot = busy_order_ids(streams.workspace, FOOD_PAYMENTS)
-    orders, payments = hot.replicate(orders, "column"), hot.scatter(payments, "column")
-
-    # Added to an instant, a timedelta counts calendar days of the session's zone; seconds don't.
-    ordered_at, gap = F.col("order_at"), F.make_interval(secs=F.lit(MAX_GAP.total_seconds()))
-    pairs = (
-        orders.join(payments, ["order_id", "row", "column"])
-        .where(F.col("payment_at").between(ordered_at - gap, ordered_at + gap))
-        .drop("row", "column", "order_at", "payment_at")
-    )
-    return streams.publish("paid_food_orders", pairs, "order_id")
+    events = food_events(messages)
+    held = HeldRows(streams.workspace, "food_messages", events.schema)
+
+    def match(batch: DataFrame, batch_id: int) -> None:
+        if batch_id <= held.step or not (now := complete_until(batch, streams.broker is not None)):
+            return
+        earlier = held.read()
+        pairs = pairs_of(batch, batch.union(earlier))
+        if held.step >= 0:
+            pairs = pairs.union(pairs_of(earlier, batch))
+        # An event that is stamped in the future outlives its slot, and moves on to the new one.
+        still_open = batch.union(held.read(now)).where(F.col("event_time") + HORIZON >= moment(now))
+        publish = partial(streams.publish_batch, PAID_ORDERS, pairs, "order_id", batch_id)
+        until = min(now, datetime.max - HORIZON) + HORIZON
+        held.finish(batch_id, still_open, publish, now=now, until=until)
+
+    streams.for_each_batch("food_payment_matching", events, match, reused=True)
+    return partial(streams.published_batches, PAID_ORDERS, _flattened(events).schema)
 
 
 def food_order_payment_join(
@@ -115,10 +122,6 @@ def food_order_payment_join(
     A message that arrives more than 24 hours after its event is dropped, which lets the join forget
     the others in time. Repeated messages multiply the pairs. Returns the published pairs.
     """
-    workspace = workspace or Workspace.fresh(spark)
-    archive = read_table(spark, data_dir, ARCHIVE)
-    for topic in food_payment_matching.topics:
-        busy_order_ids(workspace, topic, history=archive)
     return food_payment_matching.backfill(spark, data_dir, workspace).select(
         "order_message_id",
         "payment_message_id",

@@ -1,29 +1,31 @@
 """Matching each order with the payment that arrives within its 15 minutes of waiting.
 
 Per order id, in arrival order: an order starts waiting unless one waits already; a payment in time
-matches the waiting order; any other payment is dropped; and after a match or a lapse a resent order
-waits anew.
+matches the waiting order; any other payment is an orphan; and after a match or a lapse a resent
+order waits anew.
 
-Whatever it does, a payment leaves no order waiting. Payments thus cut an id's messages into
-*spells* that don't affect each other, and a batch can be settled with aggregations instead of a
-Python function per id. The state between batches is a table of the orders still waiting.
+No id's messages are walked through one by one, so an id may have any number. Running counts give
+each order its place, say whether a payment would reach it in time, and name the order that would
+succeed it after a lapse. The orders that wait are the first of the id, the first after each
+payment, and whichever can be reached from those through successors.
 """
 
 from datetime import datetime, timedelta
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from millrace.files import BatchFolder
 from millrace.functions.times import moment
-from millrace.operators.hierarchy import descendants
-from millrace.operators.joins import salted_join
 from millrace.operators.windows import with_running_sums
 from millrace.session import materialize, run_together
 from millrace.sources.fields import INT, TEXT
-from millrace.sources.topics import ARRIVAL_ORDER, Topic, partition_of
+from millrace.sources.topics import ARRIVAL_ORDER, Topic, complete_until
 from millrace.streaming.jobs import consumes
 from millrace.streaming.runner import Result, Streams
+from millrace.streaming.state import HeldRows
 from millrace.workspace import Workspace
 
 ORDERS = Topic(
@@ -36,128 +38,146 @@ PAYMENTS = Topic(
 )
 
 WAIT = timedelta(minutes=15)
-SPELL = ["order_id", "spell"]
 
-# The most orders of one spell that are gathered in a row, which is then some 25 MB long.
-MAX_GATHERED = 200_000
+_ORDER = "order_date string, created_at string, customer_id string, order_amount int"
+_PAYMENT = "payment_id string, payment_date string, payment_amount int"
+OUTPUTS = {
+    "paid_orders": f"payment_message_id bigint, order_id string, {_ORDER}, {_PAYMENT}",
+    "lapsed_orders": f"""
+        order_message_id bigint, order_id string, {_ORDER},
+        waiting_since timestamp_ntz, lapsed_at timestamp_ntz
+    """,
+    "orphan_payments": f"""
+        payment_message_id bigint, arrived_at timestamp_ntz, order_id string, {_PAYMENT}
+    """,
+}
+
+_PLACE = ["order_id", "place"]
 
 
 def order_events(messages: DataFrame) -> DataFrame:
-    """Both topics as rows that have either an ``order`` or a ``payment``."""
+    """Both topics as rows with an ``order`` or a ``payment``. One without an id only tells time."""
     amount = F.col("amount")
     order = F.struct("order_date", "created_at", "customer_id", amount.alias("order_amount"))
     payment = F.struct("payment_id", "payment_date", amount.alias("payment_amount"))
     shared = ["order_id", *ARRIVAL_ORDER]
-    orders = ORDERS.records(messages).select(*shared, order.alias("order"))
-    payments = PAYMENTS.records(messages).select(*shared, payment.alias("payment"))
-    return orders.unionByName(payments, allowMissingColumns=True).where("order_id IS NOT NULL")
-
-
-def settle_spells(events: DataFrame, max_gathered: int = MAX_GATHERED) -> DataFrame:
-    """The last order to start waiting in each spell, with the payment that ``ended`` the spell."""
-    is_payment = F.col("payment").isNotNull()
-    payments = {"spell": is_payment.cast("int")}
-    counted = with_running_sums(events, ["order_id"], ARRIVAL_ORDER, payments)
-    numbered = counted.withColumn("spell", F.col("spell") - is_payment.cast("int"))
-    if not events.groupBy("order_id").count().where(F.col("count") > max_gathered).isEmpty():
-        numbered = _thin_crowded_spells(materialize(numbered), max_gathered)
-
-    def waiting_after(current: Column, order: Column) -> Column:
-        return F.when(order["arrived_at"] <= current["arrived_at"] + WAIT, current).otherwise(order)
-
-    orders = F.sort_array(F.collect_list(F.when(~is_payment, F.struct(*ARRIVAL_ORDER, "order"))))
-    spells = numbered.groupBy(*SPELL).agg(
-        F.aggregate(orders, F.get(orders, 0), waiting_after).alias("waiting"),
-        F.max(F.when(is_payment, F.struct(*ARRIVAL_ORDER, "payment"))).alias("ended"),
+    orders, payments = (
+        topic.parse(messages).select(F.lit(topic.name).alias("topic"), *shared, own)
+        for topic, own in ((ORDERS, order.alias("order")), (PAYMENTS, payment.alias("payment")))
     )
-    return spells.where("waiting IS NOT NULL").select("order_id", "waiting.*", "ended")
-
-
-def _thin_crowded_spells(events: DataFrame, max_gathered: int) -> DataFrame:
-    """Reduce the orders of each spell that is too long to gather to its last waiting one."""
-    is_order = F.col("payment").isNull()
-    sizes = events.where(is_order).groupBy(*SPELL).agg(F.count("*").alias("orders"))
-    crowded = materialize(sizes.where(F.col("orders") > max_gathered))
-    if crowded.isEmpty():
-        return events
-    marked = materialize(salted_join(events, crowded, SPELL, "left"))
-    in_crowd = is_order & F.col("orders").isNotNull()
-    crowd = marked.where(in_crowd)
-    kept = crowd.join(_last_to_wait(crowd), "message_id", "left_semi")
-    return marked.where(~in_crowd).unionByName(kept).drop("orders")
-
-
-def _last_to_wait(crowd: DataFrame) -> DataFrame:
-    """The ``message_id`` in which each spell's succession of waiting orders ends.
-
-    An order is succeeded by the first that arrives after its wait has lapsed. Successions form
-    trees, and the wanted order is the root above the spell's first.
-    """
-    # Each order occurs twice, when it arrives and when it lapses. The number of arrivals up to
-    # those two moments gives its own place and its successor's.
-    moments = crowd.withColumn("lapses", F.explode(F.lit([0, 1])))
-    order = [F.col("arrived_at") + F.col("lapses") * WAIT, "lapses", "message_id"]
-    counted = with_running_sums(moments, SPELL, order, {"arrived": 1 - F.col("lapses")})
-    links = counted.groupBy(*SPELL, "orders", "message_id").agg(
-        F.struct(*SPELL, F.min("arrived").alias("place")).alias("node"),
-        F.struct(*SPELL, (F.max("arrived") + 1).alias("place")).alias("successor"),
+    return orders.unionByName(payments, allowMissingColumns=True)
+
+
+def waits_and_payments(events: DataFrame) -> DataFrame:
+    """The event of each order that starts a ``wait``, and of each ``payment``; a match has both."""
+    is_order, lapses = F.col("order").isNotNull(), F.col("lapses")
+    # An order occurs twice: when it arrives, and when its wait would lapse.
+    occasions = F.explode(F.sequence(F.lit(0), is_order.cast("int")))
+    moments = events.where("order_id IS NOT NULL").withColumn("lapses", occasions)
+    in_time = [F.col("arrived_at") + lapses * WAIT, "lapses", "message_id", "topic"]
+    arrivals = {"orders": is_order.cast("int") - lapses, "payments": (~is_order).cast("int")}
+    counted = with_running_sums(moments, ["order_id"], in_time, arrivals)
+    places = counted.groupBy("order_id", F.struct(*events.columns).alias("event")).agg(
+        F.min("orders").alias("place"),
+        (F.max("orders") + 1).alias("next"),
+        F.min("payments").alias("payments"),
+        (F.max("payments") > F.min("payments")).alias("is_paid"),
     )
-    links = materialize(links)
-    below = descendants(links, "node", "successor", F.col("successor.place") > F.col("orders"))
-    roots = below.where("node.place = 1").select(F.col("root_id").alias("node"))
-    return links.join(roots, "node", "left_semi").select("message_id")
-
-
-def paid_orders(spells: DataFrame) -> DataFrame:
-    """The spells whose payment came in time, as rows of the fact table."""
-    return spells.where(F.col("ended.arrived_at") <= F.col("arrived_at") + WAIT).select(
-        F.col("ended.message_id").alias("payment_message_id"),
-        "order_id",
-        "order.*",
-        "ended.payment.*",
+    places = materialize(places)
+    orders, payments = places.where("event.order IS NOT NULL"), places.where("event.order IS NULL")
+
+    firsts = payments.select("order_id", F.col("next").alias("place"))
+    firsts = firsts.union(orders.where("place = 1").select(*_PLACE)).distinct()
+    waits = orders.join(_with_successors(firsts, orders), _PLACE, "left_semi")
+    # A paid wait meets the payment of that number. An unpaid one gets a number that none has.
+    number = F.expr("IF(is_paid, payments + 1, -place)").alias("payments")
+    return waits.select("order_id", number, F.col("event").alias("wait")).join(
+        payments.select("order_id", "payments", F.col("event").alias("payment")),
+        ["order_id", "payments"],
+        "full",
     )
 
 
+def _with_successors(waiting: DataFrame, orders: DataFrame) -> DataFrame:
+    """Add the places of all who take over after lapses. Each round doubles the length of a jump."""
+    targets = orders.select("order_id", F.col("place").alias("next"))
+    unpaid = orders.where("NOT is_paid").select(*_PLACE, "next")
+    jumps = materialize(unpaid.join(targets, ["order_id", "next"], "left_semi"))
+    while not jumps.isEmpty():
+        reached = jumps.join(waiting, _PLACE, "left_semi").select("order_id", "next")
+        onward = jumps.selectExpr("order_id", "place AS next", "next AS beyond")
+        doubled = jumps.join(onward, ["order_id", "next"]).selectExpr(*_PLACE, "beyond AS next")
+        rounds = (partial(materialize, rows) for rows in (waiting.union(reached), doubled))
+        waiting, jumps = run_together(orders.sparkSession, *rounds)
+    return waiting
+
+
+class _Ledger:
+    """The three outputs and the held events. Batch n is step 2n; step 2n + 1 ends a catch-up."""
+
+    def __init__(self, workspace: Workspace, events: DataFrame):
+        self.held = HeldRows(workspace, "waiting_orders", events.schema)
+        self.outputs = {name: _output(workspace, name) for name in OUTPUTS}
+
+    def take(self, batch: DataFrame, batch_id: int, is_live: bool) -> None:
+        """Settle a batch as far as it is complete, and put its other messages off."""
+        if any(2 * batch_id - 1 in output.numbers() for output in self.outputs.values()):
+            self.settle_the_rest()
+        if 2 * batch_id > self.held.step and (now := complete_until(batch, is_live)):
+            self._settle(2 * batch_id, batch.union(self.held.read()), now)
+
+    def settle_the_rest(self) -> None:
+        """Settle the messages that were put off, now that nothing before them is left to read."""
+        events = self.held.read()
+        if self.held.step % 2 == 0 and (now := complete_until(events, is_live=False)):
+            self._settle(self.held.step + 1, events, now)
+
+    def _settle(self, step: int, events: DataFrame, now: datetime) -> None:
+        is_due = F.col("arrived_at") <= moment(now)
+        settled = materialize(waits_and_payments(events.where(is_due)))
+        lapsed_at, is_unpaid = F.col("wait.arrived_at") + WAIT, F.col("payment").isNull()
+        belongs = {
+            "paid_orders": F.col("wait").isNotNull() & ~is_unpaid,
+            "lapsed_orders": is_unpaid & (lapsed_at < moment(now)),
+            "orphan_payments": F.col("wait").isNull(),
+        }
+
+        def append(name: str) -> None:
+            flat = settled.where(belongs[name]).select(
+                "order_id",
+                "wait.order.*",
+                "payment.payment.*",
+                "payment.arrived_at",
+                F.col("wait.message_id").alias("order_message_id"),
+                F.col("payment.message_id").alias("payment_message_id"),
+                F.col("wait.arrived_at").alias("waiting_since"),
+                lapsed_at.alias("lapsed_at"),
+            )
+            self.outputs[name].add(flat.select(*StructType.fromDDL(OUTPUTS[name]).names), step)
+
+        waiting = settled.where(is_unpaid & (lapsed_at >= moment(now))).select("wait.*")
+        appends = (partial(append, name) for name in OUTPUTS)
+        self.held.finish(step, waiting.union(events.where(~is_due)), *appends)
+
+
 @consumes(ORDERS, PAYMENTS, in_order=True)
 def order_payment_matching(messages: DataFrame, streams: Streams) -> Result:
-    """Append paid orders to the output ``paid_orders``, and carry unpaid ones until they lapse.
+    """Append to the ``OUTPUTS``, and hold unpaid orders until they lapse. Gives the paid orders.
 
-    On a live broker, messages from partitions that are ahead of the others are put off to a later
-    batch, so that no payment is judged before its order has been read.
+    On a live broker, messages from partitions that are ahead of the others are put off until those
+    have caught up or fallen idle, so that no payment is judged before its order has been read.
     """
-    spark, events = messages.sparkSession, order_events(messages)
-    facts = BatchFolder(spark, streams.workspace.output("paid_orders"))
-    waiting = BatchFolder(spark, streams.workspace.path("state", "waiting_orders"))
-
-    def match(batch: DataFrame, batch_id: int) -> None:
-        now = _clock(batch, is_live=streams.broker is not None)
-        if batch_id > 0:
-            carried = spark.read.schema(batch.schema).parquet(waiting.location(batch_id - 1))
-            batch = batch.union(carried)
-        is_due = F.col("arrived_at") <= now
-        spells = materialize(settle_spells(batch.where(is_due)))
-        unpaid = spells.where(F.col("ended").isNull() & (F.col("arrived_at") + WAIT >= now))
-        unsettled = batch.where(~is_due).unionByName(unpaid.drop("ended"), allowMissingColumns=True)
-        run_together(
-            spark,
-            lambda: facts.add(paid_orders(spells), batch_id),
-            lambda: waiting.add(unsettled, batch_id),
-        )
-
-    streams.for_each_batch("order_payment_matching", events, match, reused=True)
-    schema = paid_orders(events.withColumn("ended", F.struct(*ARRIVAL_ORDER, "payment"))).schema
-    return lambda: facts.read(schema)
-
-
-def _clock(events: DataFrame, is_live: bool) -> Column:
-    """The arrival time up to which a batch has left out no message.
-
-    A replayed batch is whole. A live one is whole only as far as its slowest partition has been
-    read; a partition that is missing from it had nothing to read.
-    """
-    partition = [F.col("payment").isNull(), partition_of("message_id")] if is_live else []
-    reached = events.groupBy(*partition).agg(F.max("arrived_at").alias("arrived_at"))
-    return moment(reached.agg(F.min("arrived_at")).first()[0] or datetime.min)
+    events, is_live = order_events(messages), streams.broker is not None
+    ledger = _Ledger(streams.workspace, events)
+
+    def paid_orders() -> DataFrame:
+        if is_live and streams.interval is None:
+            ledger.settle_the_rest()
+        return _stored(streams.workspace, "paid_orders")
+
+    take = partial(ledger.take, is_live=is_live)
+    streams.for_each_batch("order_payment_matching", events, take, reused=True)
+    return paid_orders
 
 
 def order_payment_state_join(
@@ -169,3 +189,36 @@ def order_payment_state_join(
     the fact table of paid orders.
     """
     return order_payment_matching.backfill(spark, data_dir, workspace)
+
+
+def unpaid_orders_lapsed(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+) -> DataFrame:
+    """List the streamed orders whose 15-minute wait ended without a payment.
+
+    A wait has lapsed once any later message of either topic has arrived, so the latest stay open.
+    An order that is sent again after its lapse waits anew, and may be listed again.
+    """
+    workspace = workspace or Workspace.fresh(spark)
+    order_payment_matching.backfill(spark, data_dir, workspace)
+    return _stored(workspace, "lapsed_orders")
+
+
+def orphan_payments(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+) -> DataFrame:
+    """List the streamed payments that found no waiting order: early, late, repeated or unknown.
+
+    Each payment with an order id is either here or among the paid orders.
+    """
+    workspace = workspace or Workspace.fresh(spark)
+    order_payment_matching.backfill(spark, data_dir, workspace)
+    return _stored(workspace, "orphan_payments")
+
+
+def _output(workspace: Workspace, name: str) -> BatchFolder:
+    return BatchFolder(workspace.spark, workspace.output(name))
+
+
+def _stored(workspace: Workspace, name: str) -> DataFrame:
+    return _output(workspace, name).read(OUTPUTS[name])

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.text import canonical_uuid
 from millrace.operators.dedup import last_per_key
+from millrace.operators.merge import MergeRule
 from millrace.sources.fields import ANY, TEXT, TIME
 from millrace.sources.topics import ARRIVAL_ORDER, Topic
 from millrace.streaming.jobs import consumes
@@ -49,19 +50,23 @@ def checked_shop_orders(messages: DataFrame) -> DataFrame:
     return checked.withColumns({**ids, **times}).withColumns(derived)
 
 
-@consumes(SHOP_ORDERS, in_order=True)
+@consumes(SHOP_ORDERS)
 def shop_orders(messages: DataFrame, streams: Streams) -> Result:
-    """Upsert valid orders into the table ``shop_orders``, and set invalid messages aside."""
+    """Upsert valid orders into the table ``shop_orders``, and set invalid messages aside.
+
+    Rows keep their message's place in arrival order, so messages may be read in any order.
+    """
     checked = checked_shop_orders(messages)
-    columns = SHOP_ORDER_KEYS + SHOP_ORDER_VALUES
+    columns = SHOP_ORDER_KEYS + SHOP_ORDER_VALUES + ARRIVAL_ORDER
     table = streams.workspace.table("shop_orders", SHOP_ORDER_KEYS)
     table.create(checked.select(*columns).schema)
 
     def upsert(orders: DataFrame, run: Run) -> None:
-        table.merge(last_per_key(orders, table.keys, ARRIVAL_ORDER).select(*columns), run)
+        latest = last_per_key(orders, table.keys, ARRIVAL_ORDER).select(*columns)
+        table.merge(latest, run, rule=MergeRule.latest_wins(ARRIVAL_ORDER))
 
     store_valid(streams, "shop_orders", checked, upsert)
-    return table.read
+    return lambda: table.read().drop(*ARRIVAL_ORDER)
 
 
 def shop_orders_keyed_store(

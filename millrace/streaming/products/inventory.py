@@ -1,9 +1,11 @@
 """The inventory table, kept by puts and deletes."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from millrace.operators.dedup import last_per_key
 from millrace.operators.merge import DELETED
+from millrace.session import materialize, run_together
 from millrace.sources.fields import INT, TEXT, TIME
 from millrace.sources.topics import ARRIVAL_ORDER, Topic
 from millrace.streaming.jobs import consumes
@@ -20,9 +22,13 @@ INVENTORY = Topic(
 )
 
 
-@consumes(INVENTORY, in_order=True)
+@consumes(INVENTORY)
 def inventory_state(messages: DataFrame, streams: Streams) -> Result:
-    """Keep the table ``inventory``: an addition sets a product's row and a removal deletes it."""
+    """Keep the table ``inventory``: an addition sets a product's row and a removal deletes it.
+
+    The table ``inventory_arrivals`` has the place of each product's last event, removals included,
+    so that an older event changes nothing however late it is read.
+    """
     events = (
         INVENTORY.records(messages)
         .where("event_type IN ('product_added', 'product_removed')")
@@ -32,10 +38,20 @@ def inventory_state(messages: DataFrame, streams: Streams) -> Result:
     )
     table = streams.workspace.table("inventory", ["product_id"])
     table.create(events.drop(*ARRIVAL_ORDER, DELETED).schema)
+    arrivals = streams.workspace.table("inventory_arrivals", table.keys)
+    arrivals.create(events.select(*table.keys, *ARRIVAL_ORDER).schema)
+    place = F.struct(*ARRIVAL_ORDER)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        final = last_per_key(batch, table.keys, ARRIVAL_ORDER).drop(*ARRIVAL_ORDER)
-        table.merge(final, Run("inventory", batch_id))
+        applied = arrivals.read().select(*table.keys, place.alias("applied"))
+        final = last_per_key(batch, table.keys, ARRIVAL_ORDER).join(applied, table.keys, "left")
+        newer = materialize(final.where(place >= F.coalesce("applied", place)).drop("applied"))
+        run = Run("inventory", batch_id)
+        run_together(
+            streams.workspace.spark,
+            lambda: table.merge(newer.drop(*ARRIVAL_ORDER), run),
+            lambda: arrivals.merge(newer.select(*table.keys, *ARRIVAL_ORDER), run),
+        )
 
     streams.for_each_batch("inventory", events, apply)
     return table.read

@@ -5,13 +5,13 @@ from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from millrace.files import BatchFolder
 from millrace.session import default_settings
 from millrace.sinks.exports import read_export, write_options
-from millrace.sources.topics import Broker, to_messages
+from millrace.sources.topics import Broker, from_messages, to_messages
 from millrace.warehouse.snapshots import Run
 from millrace.workspace import Workspace
 
@@ -21,13 +21,12 @@ Result = Callable[[], DataFrame]
 DEFAULT_INTERVAL = "10 seconds"
 
 # Unless the session chooses otherwise, state is kept off the heap, each batch uploads only its
-# changes, a write doesn't look its key up first, and a join has one store per partition, not four.
+# changes, and a write doesn't look its key up first.
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 
@@ -82,8 +81,20 @@ class Streams:
             sent = partial(self.broker.retained, self.workspace.spark, topic)
         else:
             sent = self.append(topic, messages)
-        row = F.from_json(F.col("value").cast("string"), rows.schema).alias("row")
-        return lambda: sent().select(row).select("row.*")
+        return lambda: from_messages(sent(), rows.schema)
+
+    def publish_batch(self, topic: str, rows: DataFrame, key: str, batch_id: int) -> None:
+        """Like ``publish``, for the rows that one batch has produced."""
+        if self.broker:
+            self.broker.send(to_messages(rows, key), topic)
+        else:
+            self._sent(topic).add(to_messages(rows, key), batch_id)
+
+    def published_batches(self, topic: str, schema: StructType) -> DataFrame:
+        """The rows that ``publish_batch`` has sent."""
+        if self.broker:
+            return from_messages(self.broker.retained(self.workspace.spark, topic), schema)
+        return from_messages(self._sent(topic).read("value string"), schema)
 
     def for_each_batch(
         self,
@@ -109,7 +120,7 @@ class Streams:
     def keep_current(self, name: str, totals: DataFrame, keys: list[str]) -> Result:
         """Keep a streaming aggregate as the table ``name``, complete after every batch.
 
-        A batch writes only the groups that it changed.
+        A batch merges only the groups that it changed.
         """
         table = self.workspace.table(name, keys)
         table.create(totals.schema)
@@ -138,6 +149,9 @@ class Streams:
         while self.queries:
             self.queries.pop().stop()
 
+    def _sent(self, topic: str) -> BatchFolder:
+        return BatchFolder(self.workspace.spark, self.workspace.output(topic))
+
     def _start(self, name: str, writer: DataStreamWriter) -> None:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = (

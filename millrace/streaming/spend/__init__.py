@@ -1,6 +1,6 @@
 """Running and windowed totals of what users spend."""
 
-from millrace.streaming.spend.merchants import merchant_totals_stream
+from millrace.streaming.spend.merchants import merchant_balances_from_feed, merchant_totals_stream
 from millrace.streaming.spend.totals import (
     user_totals_stream,
     user_window_totals_stream,
@@ -8,6 +8,7 @@ from millrace.streaming.spend.totals import (
 )
 
 __all__ = [
+    "merchant_balances_from_feed",
     "merchant_totals_stream",
     "user_totals_stream",
     "user_window_totals_stream",

@@ -3,15 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.files import BatchFolder
-from millrace.functions.numbers import MONEY, money_sum
-from millrace.operators.merge import add_totals
-from millrace.plans.wallet.ledger import batch_images
-from millrace.sources.tables import read_table
+from millrace.functions.numbers import MONEY, is_finite, money_sum
+from millrace.operators.changes import is_new_image
+from millrace.operators.merge import MergeRule, new, stored
+from millrace.plans.wallet.ledger import capture_payment_changes
+from millrace.sources.tables import bytes_per_batch, read_table
 from millrace.streaming.runner import Result, Streams
 from millrace.warehouse.snapshots import Run
 from millrace.workspace import Workspace
 
+BALANCE_KEYS = ["merchant_id", "transaction_status"]
+
 
 def merchant_sums(images: DataFrame) -> DataFrame:
     """What new images of payments add to each merchant's sales, refunds and net total."""
@@ -29,35 +31,68 @@ def merchant_sums(images: DataFrame) -> DataFrame:
     )
 
 
-def start_merchant_totals(images: DataFrame, streams: Streams) -> Result:
-    """Add each batch of a stream of new payment images to the table ``merchant_totals``, once.
+def balance_changes(changes: DataFrame) -> DataFrame:
+    """By how many transactions and how much each merchant's statuses change, where they do."""
+    sign = F.when(is_new_image(), 1).otherwise(-1)
+    amount = F.when(is_finite("transaction_amount"), sign * F.col("transaction_amount"))
+    steps = changes.withColumn("amount", amount).groupBy(*BALANCE_KEYS).agg(
+        F.sum(sign).alias("transactions"),
+        F.zeroifnull(money_sum("amount")).cast(MONEY).alias("total_amount"),
+    )
+    return steps.where("transactions != 0 OR total_amount != 0")
+
 
-    The inserts and postimages of the payment table's change feed are such a stream.
-    """
+def start_merchant_totals(changes: DataFrame, streams: Streams) -> Result:
+    """Add the new images in each batch of the payment changes to ``merchant_totals``, once."""
+    images = changes.where(is_new_image())
     totals = streams.workspace.table("merchant_totals", ["merchant_id"])
     totals.create(merchant_sums(images).schema)
+    rule = MergeRule.adding(["total_sales", "total_refunds", "net_sales"])
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        grown = add_totals(totals.read(), merchant_sums(batch), totals.keys)
-        totals.overwrite(grown, Run("changes", batch_id))
+        totals.merge(merchant_sums(batch), Run("changes", batch_id), rule=rule)
 
     streams.for_each_batch("merchant_totals", images, add)
     return totals.read
 
 
+def start_merchant_balances(changes: DataFrame, streams: Streams) -> Result:
+    """Apply each batch of whole commits of the payment changes to ``merchant_balances``, once."""
+    balances = streams.workspace.table("merchant_balances", BALANCE_KEYS)
+    balances.create(balance_changes(changes).schema)
+    is_emptied = stored("transactions") + new("transactions") == 0
+    rule = MergeRule.adding(["transactions", "total_amount"], remove_when=is_emptied)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        balances.merge(balance_changes(batch), Run("changes", batch_id), rule=rule)
+
+    streams.for_each_batch("merchant_balances", changes, apply)
+    return balances.read
+
+
 def merchant_totals_stream(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None
 ) -> DataFrame:
     """Keep each merchant's sales, refunds and net total current from the payment change stream.
 
-    Each new batch of writes is published as one commit of new images, and these are consumed as a
+    New batches are merged into the payment table, and its stored change feed is consumed as a
     stream. Old images are never subtracted. Refunds are negative, so a payment that is completed
     and later refunded nets to zero. Returns the totals.
     """
     workspace = workspace or Workspace.fresh(spark)
-    images = batch_images(read_table(spark, data_dir, "wallet_transactions")).select(
-        "batch_no", "merchant_id", "transaction_amount", "transaction_status"
-    )
-    commits = BatchFolder(spark, workspace.path("changes", "payment_images"), "batch_no")
-    commits.add_all(images)
-    return Streams.catching_up(workspace).run(start_merchant_totals, commits.stream(images.schema))
+    feed = capture_payment_changes(workspace, read_table(spark, data_dir, "wallet_transactions"))
+    changes = feed.stream(bytes_per_batch(spark))
+    return Streams.catching_up(workspace).run(start_merchant_totals, changes)
+
+
+def merchant_balances_from_feed(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None
+) -> DataFrame:
+    """Keep how many payments each merchant has in each status now, and what they come to.
+
+    The summary follows the payment table's stored change feed alone: a new image enters its group,
+    an old image leaves its own, and an emptied group goes. Null and non-finite amounts count as 0.
+    """
+    workspace = workspace or Workspace.fresh(spark)
+    feed = capture_payment_changes(workspace, read_table(spark, data_dir, "wallet_transactions"))
+    return Streams.catching_up(workspace).run(start_merchant_balances, feed.stream())

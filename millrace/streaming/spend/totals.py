@@ -1,5 +1,7 @@
 """Spending per user: in all, and in three-minute windows of event time."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,7 +39,7 @@ def user_window_totals(messages: DataFrame, streams: Streams) -> Result:
     return streams.keep_current("user_window_totals", totals, ["user_id", "window_start"])
 
 
-@consumes(SPEND, in_order=True)
+@consumes(SPEND, in_order=True, slice_span=timedelta(days=3))
 def closed_user_windows(messages: DataFrame, streams: Streams) -> Result:
     """Append each window to the output ``closed_user_windows`` when it closes, and forget it."""
     totals = (
@@ -81,6 +83,7 @@ def user_window_watermark_stream(
     """Emit each user's three-minute spending total once, allowing ten minutes of lateness.
 
     State stays bounded; in return a later message may be left out, and the windows of the last ten
-    minutes are still open and not in the result.
+    minutes are still open and not in the result. The archive is taken three days of arrivals at a
+    time, however many messages those hold.
     """
     return closed_user_windows.backfill(spark, data_dir, workspace)

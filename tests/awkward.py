@@ -123,6 +123,15 @@ def add_delivery(source: str, destination: Path, early: bool) -> None:
         pq.write_table(table.filter(is_early if early else ~is_early), folder / f"{early}.parquet")
 
 
+def add_stragglers(source: str, destination: Path, early: bool) -> None:
+    """Like ``add_delivery``, but the second file has rows of every day, batch and moment."""
+    for name in GROWING:
+        table, folder = pq.read_table(f"{source}/{name}.parquet"), destination / f"{name}.parquet"
+        folder.mkdir(parents=True, exist_ok=True)
+        chosen = [(row % 3 > 0) == early for row in range(len(table))]
+        pq.write_table(table.filter(chosen), folder / f"{early}.parquet")
+
+
 def _with_odd_field(text: str | None, chance: random.Random) -> str | None:
     """A JSON record with one field, at any depth, replaced. Other text stays as it is."""
     try:

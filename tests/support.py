@@ -5,6 +5,7 @@ import math
 import os
 from collections.abc import Iterable
 from datetime import date, datetime, timedelta
+from itertools import count
 from pathlib import Path
 
 import duckdb
@@ -41,6 +42,8 @@ def interrupt(*_):
 
 def data_folder(scale: str) -> str:
     """One of the sample data folders below ``TEST_DATA_DIR``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -61,10 +64,12 @@ def frame(spark: SparkSession, schema: str, values: Iterable[tuple]) -> DataFram
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)
 
 
-def message_log(spark: SparkSession, *messages: tuple, first_id: int = 1) -> DataFrame:
+def message_log(
+    spark: SparkSession, *messages: tuple, first_id: int = 1, ids: Iterable[int] | None = None
+) -> DataFrame:
     """A log of ``(topic, minutes after START, payload)``. A dict is sent as JSON."""
     table = []
-    for message_id, (topic, minutes, payload) in enumerate(messages, start=first_id):
+    for message_id, (topic, minutes, payload) in zip(ids or count(first_id), messages):
         content = (None, payload) if isinstance(payload, bytes) else (_text(payload), None)
         table.append((message_id, topic, START + timedelta(minutes=minutes), None, *content))
     return frame(spark, MESSAGE_SCHEMA, table)

@@ -9,7 +9,8 @@ import pytest
 from millrace import Workspace
 from millrace.cli import all_jobs
 from millrace.plain_sql import sql_for
-from tests.awkward import add_delivery
+from millrace.streaming.jobs import OUT_OF_ORDER
+from tests.awkward import add_delivery, add_stragglers
 from tests.concurrently import started_cases
 from tests.support import assert_matches_sql, data_folder
 
@@ -18,6 +19,7 @@ RESUMABLE = [
     "broker_topic_connect",
     "campaign_events_by_os",
     "completed_orders_by_date",
+    "customer_conditional_merge",
     "external_store_write",
     "flight_route_insights",
     "food_order_payment_join",
@@ -27,6 +29,7 @@ RESUMABLE = [
     "large_orders_relay",
     "member_age_filter_stream",
     "member_cleaning_stream",
+    "merchant_balances_from_feed",
     "merchant_totals_stream",
     "message_ingest_restart",
     "news_articles_load",
@@ -47,6 +50,7 @@ RESUMABLE = [
     "travel_booking_fact",
     "travel_customer_history",
     "truck_trips_insert_once",
+    "unpaid_orders_lapsed",
     "user_totals_stream",
     "user_window_totals_stream",
     "wallet_change_feed",
@@ -54,16 +58,40 @@ RESUMABLE = [
     "wallet_transactions_upsert",
 ]
 
+# These also end as one full run does if rows turn up for days, batches or times that they are past.
+TAKE_STRAGGLERS = [
+    "external_store_write",
+    "inventory_state_stream",
+    "message_ingest_restart",
+    "news_articles_load",
+    "rental_customer_dimension",
+    "rental_fact_load",
+    "retail_sales_merge",
+    "schema_evolution_load",
+    "shop_orders_keyed_store",
+    "ticket_booking_insights",
+    "travel_booking_fact",
+    "travel_customer_history",
+    "truck_trips_insert_once",
+]
+# These have published what such rows would change, and say so.
+REFUSE_STRAGGLERS = {
+    "customer_conditional_merge": "is past batch",
+    "food_order_payment_join": OUT_OF_ORDER,
+    "merchant_totals_stream": "is past batch",
+    "user_window_watermark_stream": OUT_OF_ORDER,
+}
+
 
 @pytest.fixture(scope="module")
 def reruns(request, spark, tmp_path_factory):
     jobs, scratch, sample = all_jobs(), tmp_path_factory.mktemp("reruns"), data_folder("sf0.001")
 
-    def rerun(name: str) -> None:
-        session, data = spark.newSession(), scratch / name / "data"
-        workspace = Workspace(session, str(scratch / name / "workspace"))
+    def rerun(name: str, add=add_stragglers) -> None:
+        session, data = spark.newSession(), scratch / add.__name__ / name / "data"
+        workspace = Workspace(session, str(data.with_name("workspace")))
         for early in (True, False):
-            add_delivery(sample, data, early)
+            add(sample, data, early)
             jobs[name](session, str(data), workspace)
         assert_matches_sql(jobs[name](session, str(data), workspace), sql_for(jobs[name]), sample)
 
@@ -71,6 +99,18 @@ def reruns(request, spark, tmp_path_factory):
         yield outcomes
 
 
+@pytest.mark.parametrize("add", [add_delivery])
 @pytest.mark.parametrize("name", RESUMABLE)
-def test_job_carries_on(request, reruns, name):
+def test_job_carries_on(request, reruns, name, add):
     reruns[request.node.nodeid].result()
+
+
+@pytest.mark.parametrize("name", TAKE_STRAGGLERS)
+def test_job_takes_stragglers(request, reruns, name):
+    reruns[request.node.nodeid].result()
+
+
+@pytest.mark.parametrize("name", REFUSE_STRAGGLERS)
+def test_job_refuses_stragglers(request, reruns, name):
+    with pytest.raises(Exception, match=REFUSE_STRAGGLERS[name]):
+        reruns[request.node.nodeid].result()

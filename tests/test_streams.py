@@ -4,46 +4,63 @@ import json
 import random
 from collections import Counter
 from datetime import timedelta
+from itertools import batched, count
 
 import pytest
 
 from millrace.functions.times import EPOCH
 from millrace.operators import skew
-from millrace.sources.tables import stream_table
 from millrace.sources.topics import Broker
-from millrace.streaming.log import broker_topic_connect
+from millrace.streaming.jobs import OUT_OF_ORDER
+from millrace.streaming.log import broker_topic_connect, message_ingest_restart
 from millrace.streaming.logistics.trips import truck_trips, truck_trips_of_vehicle
+from millrace.streaming.members import member_age_filter_stream
 from millrace.streaming.members.records import member_age_filter, member_cleaning
 from millrace.streaming.orders import purchase_event_routing, shop_orders_rejected
 from millrace.streaming.orders.events import Route, item_counts, large_orders
-from millrace.streaming.orders.food import busy_order_ids, food_payment_matching
+from millrace.streaming.orders.food import food_events, food_payment_matching
 from millrace.streaming.orders.matching import (
     order_events,
     order_payment_matching,
-    paid_orders,
-    settle_spells,
+    waits_and_payments,
 )
+from millrace.streaming.orders.shop import shop_orders
 from millrace.streaming.products.inventory import inventory_state
 from millrace.streaming.products.prices import product_prices
 from millrace.streaming.runner import Streams
 from millrace.streaming.spend.totals import closed_user_windows, user_totals
+from millrace.streaming.state import HeldRows
 from tests.support import START, interrupt, local, message_log, rows
 
 DAY = 24 * 60
 
 
 def replay(job, workspace, messages, slices=1):
-    log = message_log(workspace.spark, *messages)
-    return job.replay(log, workspace, job.subscription(), slices)
+    """Archive the messages in parts by their arrival order, and run the job after each part."""
+    numbered = sorted(enumerate(messages, start=1), key=lambda entry: entry[1][1])
+    for part in batched(numbered, -(-len(numbered) // slices)):
+        result = deliver(job, workspace, dict(part))
+    return result
+
+
+def deliver(job, workspace, messages):
+    """Add one file of messages, given by their ids, to the archive, and run the job."""
+    log = message_log(workspace.spark, *messages.values(), ids=messages)
+    log.coalesce(1).write.mode("append").parquet(workspace.path("data", "topic_messages.parquet"))
+    return job.backfill(workspace.spark, workspace.path("data"), workspace)
+
+
+def held(workspace, name, events):
+    return HeldRows(workspace, name, events(message_log(workspace.spark)).schema).read()
 
 
 def output(workspace, name):
     return workspace.spark.read.parquet(workspace.output(name))
 
 
-def state(workspace, name, **options):
+def state(workspace, name):
     checkpoint = workspace.path("checkpoints", name)
-    return workspace.spark.read.load(checkpoint, "statestore", **options)
+    return workspace.spark.read.load(checkpoint, "statestore")
 
 
 def random_orders_and_payments(count, minutes, orders_per_payment):
@@ -54,57 +71,102 @@ def random_orders_and_payments(count, minutes, orders_per_payment):
 
 
 def matched_one_by_one(messages):
-    """Pairs of payment and order, each known by its amount."""
-    waiting, pairs = {}, []
+    """Pairs of payment and order, lapsed orders and orphans, each message known by its amount."""
+    waiting, pairs, lapsed, orphans = {}, [], [], []
     for topic, minute, payload in sorted(messages, key=lambda message: message[1]):
         order_id, amount = payload["order_id"], payload["amount"]
-        if order_id in waiting and minute > waiting[order_id][0] + 15:
-            del waiting[order_id]
+        over = [name for name, (since, _) in waiting.items() if minute > since + 15]
+        lapsed += [waiting.pop(name)[1:] for name in over]
         if topic == "orders" and order_id is not None:
             waiting.setdefault(order_id, (minute, amount))
         elif order_id in waiting:
             pairs.append((amount, waiting.pop(order_id)[1]))
-    return sorted(pairs)
+        elif order_id is not None:
+            orphans.append((amount,))
+    return sorted(pairs), sorted(lapsed), sorted(orphans)
 
 
 @pytest.mark.parametrize("slices", [1, 4])
 def test_orders_and_payments_match_as_they_would_one_by_one(workspace, slices):
     messages = random_orders_and_payments(400, 400, orders_per_payment=3)
     paid = replay(order_payment_matching, workspace, messages, slices)
-    assert rows(paid, "payment_amount", "order_amount") == matched_one_by_one(messages)
+    assert matched_one_by_one(messages) == (
+        rows(paid, "payment_amount", "order_amount"),
+        rows(output(workspace, "lapsed_orders"), "order_amount"),
+        rows(output(workspace, "orphan_payments"), "payment_amount"),
+    )
 
 
-def test_spells_that_are_too_long_to_gather_give_the_same_matches(spark):
+def test_long_successions_of_lapses_give_the_same_matches(spark):
     messages = random_orders_and_payments(600, 600, orders_per_payment=25)
-    spells = settle_spells(order_events(message_log(spark, *messages)), max_gathered=6)
-    paid = paid_orders(spells)
-    assert rows(paid, "payment_amount", "order_amount") == matched_one_by_one(messages)
+    paid = waits_and_payments(order_events(message_log(spark, *messages))).dropna()
+    pairs = rows(paid, "payment.payment.payment_amount", "wait.order.order_amount")
+    assert pairs == matched_one_by_one(messages)[0]
+
+
+def catch_up_live(workspace, *batches):
+    """Run the matching as if on a broker that hands over the given batches."""
+    spark, folder, ids = workspace.spark, workspace.path("live"), count(0, 1 << 20)
+    for batch in batches:
+        messages = [(topic, minute, {"order_id": name}) for topic, minute, name in batch]
+        log = message_log(spark, *messages, ids=ids)
+        log.coalesce(1).write.mode("append").parquet(folder)
+    stream = spark.readStream.schema(log.schema).option("maxFilesPerTrigger", 1).parquet(folder)
+    streams = Streams(workspace, None, Broker("never contacted"))
+    return streams.run(order_payment_matching.start, stream)
 
 
-def test_a_live_payment_that_is_read_before_its_order_waits_for_it(spark, workspace, inputs):
+def test_a_live_payment_that_is_read_before_its_order_waits_for_it(workspace):
     # The payments' partition is further along than the orders' when the first batch is cut.
     first = [("orders", 0, "a"), ("payments", 5, "b")]
-    streams = Streams(workspace, None, Broker("never contacted"))
-    for batch in (first, [("orders", 3, "b")], [("orders", 9, "c")]):
-        log = message_log(spark, *((topic, at, {"order_id": name}) for topic, at, name in batch))
-        messages = stream_table(spark, inputs(log=log), "log")
-        paid = streams.run(order_payment_matching.start, messages)
+    paid = catch_up_live(workspace, first, [("orders", 3, "b")], [("orders", 9, "c")])
     assert rows(paid, "order_id") == [("b",)]
 
 
-def test_only_orders_that_still_wait_are_remembered(spark, workspace):
+def test_a_lone_live_order_and_its_payment_match_when_the_job_has_caught_up(workspace):
+    paid = catch_up_live(workspace, [("orders", 0, "a"), ("payments", 5, "a")])
+    assert rows(paid, "order_id") == [("a",)]
+    assert rows(held(workspace, "waiting_orders", order_events)) == []
+
+
+def test_a_wait_lapses_only_once_the_clock_is_past_it_even_by_a_malformed_message(workspace):
+    first = {1: ("orders", 0, {"order_id": "a"}), 2: ("payments", 15, "{")}
+    deliver(order_payment_matching, workspace, first)
+    assert rows(output(workspace, "lapsed_orders")) == []
+    deliver(order_payment_matching, workspace, {3: ("payments", 16, "{")})
+    lapsed = rows(output(workspace, "lapsed_orders"), "order_id", "waiting_since", "lapsed_at")
+    assert lapsed == [("a", START, START + timedelta(minutes=15))]
+
+
+def test_an_ordered_job_takes_a_message_of_its_last_moment_and_refuses_an_older_one(workspace):
+    deliver(order_payment_matching, workspace, {1: ("orders", 5, {"order_id": "a"})})
+    same_moment = {2: ("payments", 5, {"order_id": "a"}), 3: ("another topic", 0, "{}")}
+    assert rows(deliver(order_payment_matching, workspace, same_moment), "order_id") == [("a",)]
+    with pytest.raises(Exception, match=f"message 4 {OUT_OF_ORDER}"):
+        deliver(order_payment_matching, workspace, {4: ("orders", 4, {"order_id": "a"})})
+
+
+def test_the_raw_table_gets_messages_of_the_last_moment_and_of_late_files(spark, inputs, workspace):
+    for first_id, minutes in ((1, [0, 9]), (3, [9, 10]), (5, [1])):
+        log = message_log(spark, *(("any", minute, "x") for minute in minutes), first_id=first_id)
+        summary = message_ingest_restart(spark, inputs(topic_messages=log), workspace)
+    assert rows(summary, "messages", "distinct_messages") == [(5, 5)]
+
+
+def test_only_orders_that_still_wait_are_remembered(workspace):
     arrivals = [("orders", 0, "lapsed"), ("orders", 1, "waiting"), ("orders", 2, "paid")]
     arrivals.append(("payments", 16, "paid"))
     messages = [(topic, minute, {"order_id": name}) for topic, minute, name in arrivals]
     replay(order_payment_matching, workspace, messages)
-    remembered = spark.read.parquet(workspace.path("state", "waiting_orders"))
+    remembered = held(workspace, "waiting_orders", order_events)
     assert rows(remembered, "order_id") == [("waiting",)]
 
 
-@pytest.mark.parametrize("knows_history", [False, True])
+@pytest.mark.parametrize("sampled_share", [0.0, 1.0], ids=["plain", "salted"])
 def test_food_orders_meet_each_payment_within_a_day_and_are_then_forgotten(
-    spark, workspace, monkeypatch, knows_history
+    workspace, monkeypatch, sampled_share
 ):
+    monkeypatch.setattr(skew, "SAMPLED_SHARE", sampled_share)
     chance, events = random.Random(13), []
     for _ in range(160):
         minute, delay = DAY // 2 * chance.randrange(20), chance.choice([0, 5, DAY, DAY + 1])
@@ -129,14 +191,10 @@ def test_food_orders_meet_each_payment_within_a_day_and_are_then_forgotten(
         if order_id == paid_id and abs(ordered_at - paid_at) <= DAY
     ]
     messages = [message(*event) for event in events]
-    if knows_history:
-        monkeypatch.setattr(skew, "SAMPLED_SHARE", 1.0)
-        for topic in food_payment_matching.topics:
-            assert busy_order_ids(workspace, topic, message_log(spark, *messages)).pieces
     pairs = replay(food_payment_matching, workspace, messages, slices=3)
     assert rows(pairs, "order_message_id", "payment_message_id") == expected
-    remembered = state(workspace, "paid_food_orders", joinSide="left")
-    assert rows(remembered, "value.order_time")[0][0] >= START + timedelta(days=7)
+    remembered = held(workspace, "food_messages", food_events)
+    assert rows(remembered, "event_time")[0][0] >= START + timedelta(days=7)
 
 
 def test_closed_windows_count_all_punctual_messages_and_are_forgotten(workspace):
@@ -153,9 +211,9 @@ def test_closed_windows_count_all_punctual_messages_and_are_forgotten(workspace)
         newest = max(newest, spent_at)
 
     closed = rows(replay(closed_user_windows, workspace, messages, slices=3))
-    counts = Counter({(user, start): count for user, start, _, count, _ in closed})
+    counts = Counter({(user, start): number for user, start, _, number, _ in closed})
     assert len(counts) == len(closed) and counts <= everything
-    assert all(total == 2 * count for *_, count, total in closed)
+    assert all(total == 2 * number for *_, number, total in closed)
     due = [window for window in punctual if window[1] < newest - timedelta(minutes=13)]
     assert all(counts[window] >= punctual[window] for window in due)
     assert state(workspace, "closed_user_windows").count() <= len(everything) - len(due)
@@ -167,14 +225,14 @@ def test_a_batch_that_comes_again_after_a_crash_is_not_counted_twice(workspace):
     # Without its commit record the batch looks as if the job had died just after writing it.
     for record in local(workspace.path("checkpoints", "user_totals", "commits")).glob("*1*"):
         record.unlink()
-    assert rows(replay(user_totals, workspace, messages)) == [("a", 111)]
+    assert rows(deliver(user_totals, workspace, {3: messages[2]})) == [("a", 111)]
 
 
 def test_a_job_refuses_to_count_the_same_messages_from_another_source(spark, workspace, inputs):
     message = ("spend", 0, {"user_id": "a", "amount": 1})
     user_totals.backfill(spark, inputs(topic_messages=message_log(spark, message)), workspace)
-    with pytest.raises(ValueError, match="not a replay"):
-        replay(user_totals, workspace, [message])
+    with pytest.raises(ValueError, match="not a broker"):
+        broker_topic_connect(spark, "", workspace, job="user_totals", broker=Broker("never used"))
 
 
 def test_a_failing_query_stops_the_others(spark, workspace, inputs):
@@ -202,6 +260,28 @@ def test_inventory_follows_arrival_order_across_batches(workspace):
     assert rows(stock, "product_id", "quantity") == [("a", 7)]
 
 
+def test_inventory_events_count_by_their_arrival_however_late_their_file_lands(workspace):
+    def event(verb, name, minute):
+        product = {"product_id": name}
+        return "inventory", minute, {"event_type": f"product_{verb}", "product": product}
+
+    deliver(inventory_state, workspace, {3: event("added", "a", 5), 4: event("added", "b", 5)})
+    deliver(inventory_state, workspace, {5: event("removed", "a", 5)})
+    late = {1: event("added", "a", 0), 2: event("removed", "b", 5), 6: event("added", "c", 0)}
+    assert rows(deliver(inventory_state, workspace, late), "product_id") == [("b",), ("c",)]
+
+
+def test_a_late_file_can_bring_the_first_trip_but_not_undo_a_later_order_status(workspace):
+    order = {"order_id": "a" * 32, "customer_id": "b" * 32}
+    order["order_purchase_timestamp"] = "2024-03-01 10:00:00"
+    for minute in (5, 1):
+        sent = {minute: ("trips", minute, {"booking_id": "7"})}
+        sent[minute + 1] = ("shop_orders", minute, {**order, "order_status": f"at {minute}"})
+        trips = deliver(truck_trips, workspace, sent)
+        orders = shop_orders.backfill(workspace.spark, workspace.path("data"), workspace)
+    assert (rows(trips, "message_id"), rows(orders, "order_status")) == ([(1,)], [("at 5",)])
+
+
 def test_a_booking_keeps_its_first_valid_trip(workspace):
     trips = [{"booking_id": 7}, {"booking_id": "7", "vehicle_no": "V"}, {"booking_id": "7"}, "{"]
     replay(truck_trips, workspace, [("trips", n, trip) for n, trip in enumerate(trips)], slices=2)
@@ -267,14 +347,22 @@ def test_half_prices_round_the_exact_float_with_ties_to_even(workspace):
     assert prices == [(1, 6.49), (2, 5.12), (3, 10.25), (4, None)]
 
 
-def test_a_rehearsal_keeps_to_the_starting_position_and_the_rate(spark, inputs, workspace):
-    def rehearse(*minutes):
-        log = message_log(spark, *(("any", minute, "x") for minute in minutes), first_id=minutes[0])
-        settings = {"job": "raw_messages", "start_from": "latest", "messages_per_batch": 2}
-        stored = broker_topic_connect(spark, inputs(topic_messages=log), workspace, **settings)
-        return rows(stored, "message_id")
+def test_a_position_or_rate_without_a_broker_is_refused(spark):
+    with pytest.raises(ValueError, match="need a broker"):
+        broker_topic_connect(spark, "", start_from="latest")
+
+
+def test_the_age_filter_follows_the_archive_at_the_callers_interval(spark, inputs, monkeypatch):
+    def wait_for_two_rounds(streams):
+        (query,) = streams.queries
+        query.processAllAvailable()
+        inputs(topic_messages=message_log(spark, ("members", 1, {"age": 26}), first_id=3))
+        query.processAllAvailable()
+        triggers.append(query._jsq.streamingQuery().trigger().toString())
 
-    assert rehearse(1, 2) == []
-    assert rehearse(3, 4, 5, 6) == [(3,), (4,), (5,), (6,)]
-    slices = spark.read.parquet(workspace.path("replay", "raw_messages")).groupBy("until").count()
-    assert rows(slices, "count") == [(2,), (2,)]
+    monkeypatch.setattr(Streams, "wait", wait_for_two_rounds)
+    members = [("members", 0, {"age": 25}), ("members", 0, '{"age": 1, "age": 30}')]
+    data, triggers = inputs(topic_messages=message_log(spark, *members)), []
+    older = member_age_filter_stream(spark, data, follow=True, interval="250 milliseconds")
+    assert rows(older, "message_id", "age") == [(2, 30), (3, 26)]
+    assert triggers == ["ProcessingTimeTrigger(250)"]
