@@ -1,9 +1,13 @@
 """Reach, coverage and deduplication of the raw ad events."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.nulls import all_filled
+from millrace.operators.skew import HotKeys
+from millrace.session import run_together
 from millrace.sinks.exports import export_in_bounded_files
 from millrace.sources.tables import read_table
 from millrace.workspace import Workspace
@@ -44,8 +48,18 @@ def campaign_reach_approx(
 
 
 def store_distinct_events(events: DataFrame, path: str, max_file_bytes: int) -> DataFrame:
-    """Overwrite a folder with one copy of each event, partitioned by date, and read it back."""
-    distinct = events.distinct().withColumn("event_date", F.to_date("event_time"))
+    """Overwrite a folder with one copy of each event, partitioned by date, and read it back.
+
+    One shuffle, by date and a share of the date's rows, brings copies together and leaves each task
+    few dates to write. A row with very many copies is thinned out before it is shuffled.
+    """
+    dated = events.withColumn("event_date", F.to_date("event_time"))
+    samples = (partial(HotKeys.sampled, dated, keys) for keys in (["event_date"], events.columns))
+    dates, copied = run_together(events.sparkSession, *samples)
+    if copied.pieces:
+        dated = dated.where(~copied.is_hot()).union(dated.where(copied.is_hot()).distinct())
+    shared_out = dated.withColumn("share", dates.piece(F.xxhash64(*events.columns)))
+    distinct = shared_out.repartition("event_date", "share").distinct().drop("share")
     return export_in_bounded_files(distinct, path, ["event_date"], max_file_bytes)
 
 

@@ -1,22 +1,21 @@
 """Output folders: exports that can be read back exactly, reports, and partition overwrites."""
 
-import math
 import re
 import uuid
 from collections.abc import Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from millrace.files import UNNAMED_PARTITION
+from millrace.files import UNNAMED_PARTITION, Files
 from millrace.functions.times import ISO_TIMES
 from millrace.session import materialize
 
-MAX_REPORT_ROWS_PER_FILE = 5_000_000
-
 # A first, generous guess at what one value takes up in a Parquet file.
 _BYTES_PER_VALUE = 16
+_FILES_CUT_AT_ONCE = 10_000
 
 _CSV = {
     "header": "true",
@@ -92,21 +91,23 @@ def overwrite_named_partition(
     export(rows.drop(*named), f"{path}/{folder}", file_format, partition_by[len(named) :])
 
 
-def export_sorted(rows: DataFrame, path: str, order: Sequence[Column | str]) -> None:
-    """Overwrite a sorted CSV report with a header. The rows are read twice.
+def export_sorted(
+    rows: DataFrame, path: str, order: Sequence[Column | str], files: int = 1
+) -> None:
+    """Overwrite a sorted CSV report with a header, from rows that are already computed.
 
-    A report is a single file. Only one that is too long for one task is cut into files that follow
-    each other in order.
+    It is a single file at any size, unless the caller asks for several that follow each other.
     """
-    files = math.ceil(rows.count() / MAX_REPORT_ROWS_PER_FILE)
     parts = rows.repartitionByRange(files, *order) if files > 1 else rows.coalesce(1)
     export(parts.sortWithinPartitions(*order), path, "csv")
 
 
-def write_report(rows: DataFrame, path: str, order: Sequence[Column | str]) -> DataFrame:
+def write_report(
+    rows: DataFrame, path: str, order: Sequence[Column | str], files: int = 1
+) -> DataFrame:
     """Compute rows once, write them with ``export_sorted``, and return them."""
     report = materialize(rows)
-    export_sorted(report, path, order)
+    export_sorted(report, path, order, files)
     return report
 
 
@@ -116,20 +117,24 @@ def export_in_bounded_files(
     """Overwrite a Parquet folder with files of at most the given size, and read it back.
 
     The rows are not rebalanced. Spark limits files by rows, so the limit is a guess that is checked
-    afterwards. If a file turns out too large, the folder is written again with a limit that follows
-    from that file. Only a file of a single row may stay too large.
+    afterwards. Those of the new files that turn out too large are cut up, and no others. Only a
+    file of a single row may stay too large.
     """
+    reader = rows.sparkSession.read.schema(rows.schema).option("basePath", path)
     limit = max(1, max_file_bytes // (_BYTES_PER_VALUE * len(rows.columns)))
+    export(rows, path, partition_by=partition_by, rebalance=False, maxRecordsPerFile=limit)
     while True:
-        export(rows, path, partition_by=partition_by, rebalance=False, maxRecordsPerFile=limit)
-        stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+        stored = reader.parquet(path)
         files = stored.select("_metadata.file_path", "_metadata.file_size")
-        too_large = files.where(F.col("file_size") > max_file_bytes).groupBy(*files.columns).count()
-        fitting_rows = F.min(F.col("count") / F.col("file_size") * max_file_bytes)
-        (fitting,) = too_large.where("count > 1").agg(fitting_rows).first()
-        if fitting is None:
+        sizes = files.where(F.col("file_size") > max_file_bytes).groupBy(*files.columns).count()
+        too_large = sizes.where("count > 1").take(_FILES_CUT_AT_ONCE)
+        if not too_large:
             return stored.select(*rows.columns)
-        limit = max(1, int(fitting) // 2)
+        limit = max(1, min(count * max_file_bytes // size for _, size, count in too_large) // 2)
+        paths = [unquote(file.file_path) for file in too_large]
+        writer = reader.parquet(*paths).write.option("maxRecordsPerFile", limit)
+        writer.parquet(path, "append", list(partition_by))
+        Files(rows.sparkSession).discard(paths)
 
 
 def _partition_folder(name: str, value: object) -> str:

@@ -1,4 +1,7 @@
-"""Exports to a shared folder, each with a manifest that says which files belong to it."""
+"""Exports to a shared folder, each with a manifest that says which files belong to it.
+
+A manifest is a table of JSON lines, so the files' names never have to be gathered in one place.
+"""
 
 import uuid
 
@@ -7,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from millrace.files import Files, Journal
+from millrace.functions.text import unescaped
 from millrace.sinks.exports import read_export
 
 
@@ -23,24 +27,51 @@ def unload(rows: DataFrame, folder: str, by: str, single_file: bool = False) ->
     batch = f"files-{uuid.uuid4().hex}"
     placed = lines.repartition("export") if single_file else lines
     placed.write.partitionBy("export").text(f"{folder}/{batch}")
+    _files_below(spark, [f"{folder}/{batch}"]).write.json(f"{folder}/manifests/{batch}")
     for name in files.names(f"{folder}/{batch}"):
-        parts = [f"{batch}/{name}/{part}" for part in files.names(f"{folder}/{batch}/{name}")]
-        manifests = Journal(spark, f"{folder}/manifests/{name}")
-        manifests.append({"columns": rows.columns, "files": parts})
+        Journal(spark, f"{folder}/current/{name}").append({"columns": rows.columns, "batch": batch})
 
 
-def listed_files(spark: SparkSession, folder: str) -> list[str]:
-    """The files in the current manifest of every export in the folder."""
-    manifests = (
-        Journal(spark, f"{folder}/manifests/{name}").latest()
-        for name in Files(spark).names(f"{folder}/manifests")
-    )
-    return [f"{folder}/{file}" for manifest in manifests if manifest for file in manifest["files"]]
+def listed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Each ``file``, relative to the folder, that the current manifest of an export lists."""
+    return _listed(spark, folder, _current_exports(spark, folder))
 
 
 def reload(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """The rows of the listed files. Whatever else lies in the folder is ignored."""
-    return read_export(spark, listed_files(spark, folder), schema, "csv", header="false")
+    exports = _current_exports(spark, folder)
+    paths, listed = [f"{folder}/{export}" for export in exports], _listed(spark, folder, exports)
+    present = _files_below(spark, paths)
+    if missing := listed.join(present, "file", "left_anti").take(1):
+        raise FileNotFoundError(f"{folder}/{missing[0].file} is in a manifest, but not there")
+    rows = read_export(spark, paths, schema, "csv", header="false")
+    strays = present.join(listed, "file", "left_anti")
+    if strays.isEmpty():
+        return rows
+    traced = rows.withColumn("_file", _relative(unescaped(F.col("_metadata.file_path"))))
+    return traced.join(strays.toDF("_file"), "_file", "left_anti").drop("_file")
+
+
+def _current_exports(spark: SparkSession, folder: str) -> list[str]:
+    """The folder of each value's latest export."""
+    names = Files(spark).names(f"{folder}/current")
+    entries = {name: Journal(spark, f"{folder}/current/{name}").latest() for name in names}
+    return [f"{entry['batch']}/{name}" for name, entry in entries.items() if entry]
+
+
+def _listed(spark: SparkSession, folder: str, exports: list[str]) -> DataFrame:
+    manifests = sorted({f"{folder}/manifests/{export.partition('/')[0]}" for export in exports})
+    listed = spark.read.json(manifests, "file string")
+    return listed.where(F.substring_index("file", "/", 2).isin(exports))
+
+
+def _files_below(spark: SparkSession, folders: list[str]) -> DataFrame:
+    found = spark.read.load(folders, "binaryFile", recursiveFileLookup=True)
+    return found.select(_relative(F.col("path")).alias("file"))
+
+
+def _relative(path: Column) -> Column:
+    return F.substring_index(path, "/", -3)
 
 
 def _quoted(column: StructField) -> Column:

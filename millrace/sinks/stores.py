@@ -17,6 +17,9 @@ from millrace.warehouse.versioned import VersionedTable
 class Store(ABC):
     """Somewhere that holds tables by name."""
 
+    def check_can_upsert(self) -> None:
+        """Raise unless an upsert replaces rows, so that a job can stop before it sends any."""
+
     @abstractmethod
     def overwrite(self, table: str, rows: DataFrame) -> None:
         """Replace the table's contents."""
@@ -62,16 +65,23 @@ class FolderStore(Store):
 
 @dataclass
 class ConnectorStore(Store):
-    """A document store or keyed store, in which writing an existing key replaces its row.
+    """Whatever a Spark connector writes to. ``table_option`` is its option for the table's name.
 
-    ``table_option`` is the connector's option for the table or collection, and ``key_option`` its
-    option for the identifying fields, if the store doesn't know them itself.
+    It can upsert only if the caller declares that writing an existing key replaces its row: by
+    naming the connector's ``key_option`` for the identifying fields, or as ``keyed`` if the store
+    knows its keys itself.
     """
 
     connector: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     table_option: str = "table"
     key_option: str | None = None
+    keyed: bool = False
+
+    @override
+    def check_can_upsert(self) -> None:
+        if not (self.keyed or self.key_option):
+            raise ValueError(f"{self.connector} isn't declared as keyed, so it would only append")
 
     def _save(self, table: str, rows: DataFrame, mode: str, **extra: str) -> None:
         options = {**self.options, self.table_option: table, **extra}
@@ -87,6 +97,7 @@ class ConnectorStore(Store):
 
     @override
     def upsert(self, table: str, rows: DataFrame, keys: Sequence[str]) -> None:
+        self.check_can_upsert()
         identity = {self.key_option: ",".join(keys)} if self.key_option else {}
         self._save(table, rows, "append", **identity)
 
@@ -105,6 +116,7 @@ class SqlWarehouse(ConnectorStore):
 
     connector: str = "jdbc"
     table_option: str = "dbtable"
+    keyed: bool = True
     execute: Callable[[str], object] = field(kw_only=True)
     quote: str = field(default='"', kw_only=True)
 

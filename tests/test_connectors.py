@@ -145,6 +145,15 @@ def test_a_connector_overwrites_and_appends(spark, workspace):
     assert rows(store.read(spark, table)) == [(0,), (0,), (1,)]
 
 
+def test_a_connector_that_would_only_append_is_sent_nothing(spark, workspace, monkeypatch):
+    store = ConnectorStore("parquet", table_option="path")
+    monkeypatch.setattr(store, "_save", interrupt)
+    with pytest.raises(ValueError, match="only append"):
+        store.upsert("numbers", spark.range(1), ["id"])
+    with pytest.raises(ValueError, match="only append"):
+        external_store_write(spark, data_folder("sf0.001"), workspace, store=store)
+
+
 def test_a_failed_upsert_does_not_make_the_log_be_appended_twice(spark, workspace, monkeypatch):
     data = data_folder("sf0.001")
     with monkeypatch.context() as patch, pytest.raises(Interrupted):

@@ -11,6 +11,7 @@ from millrace.operators.skew import HotKeys
 from millrace.sinks import exports
 from millrace.sinks.manifests import listed_files, reload, unload
 from millrace.sources.incremental import BEGINNING, HighWaterMark
+from millrace.sources.lines import located_lines, with_line_index
 from millrace.warehouse.buckets import bucketed_left_join, store_bucketed
 from tests.support import Interrupted, frame, interrupt, local, physical_plan, rows
 
@@ -46,10 +47,33 @@ def test_an_unload_is_reloaded_exactly_and_only_by_its_manifests(spark, workspac
     folder = workspace.output("shared")
     unload(odd_rows.withColumn("a", F.expr("IF(part = 1, 'stale', a)")), folder, "part")
     unload(odd_rows.where("part = 1"), folder, "part", single_file=True)
-    listed = listed_files(spark, folder)
+    listed = [f"{folder}/{file}" for (file,) in rows(listed_files(spark, folder))]
     local(listed[0]).with_name("stray.csv").write_text('"stray"\n')
     assert len([file for file in listed if "=1/" in file]) == 1
     assert rows(reload(spark, folder, odd_rows.schema)) == rows(odd_rows)
+    local(listed[0]).unlink()
+    with pytest.raises(FileNotFoundError):
+        reload(spark, folder, odd_rows.schema)
+
+
+def test_a_catalog_table_never_drops_a_column_silently(spark, workspace):
+    database, wider = workspace.database, frame(spark, "id string, note string", [("b", "new")])
+    database.replace("notes", spark.range(1))
+    with pytest.raises(ValueError, match="no column note"):
+        database.append("notes", wider)
+    assert rows(database.replace("notes", wider)) == [("b", "new")]
+
+
+def test_lines_know_their_place_in_files_that_many_tasks_read(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    session.conf.set("spark.sql.files.openCostInBytes", "1")
+    lines = [(name, n) for name, size in (("a", 900), ("b", 3), ("c", 40)) for n in range(size)]
+    for name in "abc":
+        (tmp_path / name).write_text("".join(f"{n % 50}\n" for own, n in lines if own == name))
+    placed = with_line_index(located_lines(session.read.text(str(tmp_path))), across_files=True)
+    expected = [(serial, n, str(n % 50)) for serial, (_, n) in enumerate(lines)]
+    assert rows(placed, "serial", "line_index", "body") == expected
 
 
 def test_overwriting_partitions_leaves_the_other_files_untouched(spark, workspace):
@@ -69,10 +93,9 @@ def test_overwriting_partitions_leaves_the_other_files_untouched(spark, workspac
     assert data_files(f"{folder}/country=d/year=1") == untouched
 
 
-@pytest.mark.parametrize("limit, files", [(100, 1), (40, 3)])
-def test_a_report_is_one_sorted_file_unless_it_is_long(spark, workspace, monkeypatch, limit, files):
-    monkeypatch.setattr(exports, "MAX_REPORT_ROWS_PER_FILE", limit)
-    exports.write_report(spark.range(100), workspace.output("report"), [F.desc("id")])
+@pytest.mark.parametrize("options, files", [({}, 1), ({"files": 3}, 3)])
+def test_a_report_is_one_sorted_file_unless_more_are_asked_for(spark, workspace, options, files):
+    exports.write_report(spark.range(100), workspace.output("report"), [F.desc("id")], **options)
     contents = [file.read_text().split() for file in data_files(workspace.output("report"))]
     assert [lines[0] for lines in contents] == ["id"] * files
     assert [int(line) for lines in contents for line in lines[1:]] == list(range(99, -1, -1))
@@ -87,6 +110,15 @@ def test_files_stay_within_their_size_even_if_rows_are_wide(spark, workspace):
     assert rows(stored) == rows(wide)
 
 
+def test_only_oversized_files_are_cut_up(spark, workspace):
+    noise = F.concat(*(F.sha2(F.expr(f"string(id * 9 + {n})"), 512) for n in range(9)))
+    halves = spark.range(0, 400, numPartitions=1).withColumn("half", F.expr("id % 2"))
+    mixed = halves.withColumn("text", F.when(F.col("half") == 1, noise))
+    stored = exports.export_in_bounded_files(mixed, workspace.output("mixed"), ["half"], 40_000)
+    narrow, wide = (data_files(workspace.output(f"mixed/half={half}")) for half in (0, 1))
+    assert len(narrow) == 1 < len(wide) and rows(stored) == rows(mixed)
+
+
 def test_an_interrupted_load_is_finished_before_newer_files_are_taken(workspace):
     landing, loads = workspace.landing("feed"), []
     (local(landing.inbox) / "first").write_text("1")
