@@ -1,4 +1,6 @@
-"""Every job that has a SQL statement returns what that statement does, by a plan that scales."""
+"""Every job that has a SQL statement returns what that statement does, by plans that scale."""
+
+from collections import defaultdict
 
 import pytest
 
@@ -10,17 +12,40 @@ from tests.support import assert_matches_sql, physical_plan
 
 JOBS = {name: job for name, job in all_jobs().items() if sql_for(job)}
 UNSCALABLE_OPERATORS = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"]
+CASE_SETTING = "millrace.test.case"
+
+
+@pytest.fixture(scope="module")
+def computed(spark):
+    """By session, each DataFrame that is written, checkpointed or collected: those do the work."""
+    frames, kind = defaultdict(list), type(spark.range(0))
+
+    def noting(action):
+        def noted(rows, *arguments):
+            frames[rows.sparkSession.conf.get(CASE_SETTING, None)].append(rows)
+            return action(rows, *arguments)
+
+        return noted
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(kind, "checkpoint", noting(kind.checkpoint))
+        patch.setattr(kind, "collect", noting(kind.collect))
+        patch.setattr(kind, "write", property(noting(kind.write.fget)))
+        yield frames
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, tmp_path_factory):
+def comparisons(request, spark, tmp_path_factory, computed):
     folders = write_variants(tmp_path_factory.mktemp("variants"))
 
     def compare(name: str, data: str) -> None:
-        result = JOBS[name](spark.newSession(), folders[data])
-        assert_matches_sql(result, sql_for(JOBS[name]), folders[data])
-        plan = physical_plan(result)
-        assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]
+        # The sessions that streams make for their batches inherit the setting.
+        session, case = spark.newSession(), f"{name} on {data}"
+        session.conf.set(CASE_SETTING, case)
+        assert_matches_sql(JOBS[name](session, folders[data]), sql_for(JOBS[name]), folders[data])
+        frames = computed.pop(case)
+        plans = "".join(map(physical_plan, frames if data == "awkward" else frames[-1:]))
+        assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plans]
 
     with started_cases(request, compare) as outcomes:
         yield outcomes
