@@ -70,7 +70,7 @@ def message_log(
     """A log of ``(topic, minutes after START, payload)``. A dict is sent as JSON."""
     table = []
     for message_id, (topic, minutes, payload) in zip(ids or count(first_id), messages):
-        content = (None, payload) if isinstance(payload, bytes) else (_text(payload), None)
+        content = (None, payload) if isinstance(payload, bytes) else (as_text(payload), None)
         table.append((message_id, topic, START + timedelta(minutes=minutes), None, *content))
     return frame(spark, MESSAGE_SCHEMA, table)
 
@@ -78,7 +78,7 @@ def message_log(
 def landed_lines(spark: SparkSession, *lines: tuple, first_id: int = 1) -> DataFrame:
     """An archive of ``(feed, day of March, body)``. A dict is delivered as JSON."""
     table = [
-        (record_id, feed, f"{feed}_{number}", day(number), record_id, _text(body))
+        (record_id, feed, f"{feed}_{number}", day(number), record_id, as_text(body))
         for record_id, (feed, number, body) in enumerate(lines, start=first_id)
     ]
     return frame(spark, LINE_SCHEMA, table)
@@ -117,7 +117,8 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
-def _text(content: dict | str | None) -> str | None:
+def as_text(content: dict | str | None) -> str | None:
+    """A dict as JSON, and anything else as it is."""
     return json.dumps(content) if isinstance(content, dict) else content
 
 
