@@ -8,7 +8,7 @@ import json
 import logging
 import pkgutil
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,23 +37,23 @@ def all_jobs() -> dict[str, Job]:
     return {name: getattr(area, name) for area in areas for name in area.__all__}
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with a subcommand for each job."""
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
+    """A parser with a subcommand for each of the jobs, or of ``all_jobs``."""
     parser = argparse.ArgumentParser(
         prog="millrace",
         description="Run a millrace job. @FILE reads more arguments from a file, one per line.",
         fromfile_prefix_chars="@",
     )
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         text = inspect.getdoc(job).replace("``", "")
         _add_options(commands.add_parser(name, help=text.split("\n")[0], description=text), job)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> int:
     """Run the job that the arguments name. Returns the exit status, which is 1 if it failed."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, output, file_format = (options.pop(name) for name in ("_job", "output", "output_format"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     log.setLevel(logging.INFO)
