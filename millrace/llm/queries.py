@@ -20,6 +20,19 @@ from millrace.llm.web.warc import normalize_archives, read_archives, with_revisi
 from millrace.sources.tables import read_table
 from millrace.workspace import Workspace
 
+__all__ = [
+    "approximate_neighbours",
+    "archived_pages",
+    "document_languages",
+    "document_likelihoods",
+    "document_secrets",
+    "document_tokens",
+    "exact_neighbours",
+    "near_duplicate_groups",
+    "page_texts",
+    "training_batches",
+]
+
 QUANTIZATION_STEPS = 64
 
 
