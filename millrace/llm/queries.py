@@ -5,14 +5,13 @@ from pyspark.sql import functions as F
 
 from millrace.llm.dedup.minhash import CirculantMinHash
 from millrace.llm.dedup.near_duplicates import near_duplicates
-from millrace.llm.frames import text_of
 from millrace.llm.language import fit_language_model, identify_language
 from millrace.llm.lm.scoring import fit_corpus_model, score_texts
 from millrace.llm.search.approximate import approximate_top_k, build_index
 from millrace.llm.search.exact import exact_top_k
 from millrace.llm.search.vectors import is_finite
 from millrace.llm.secrets.scanning import fit_secret_model, scan_secrets
-from millrace.llm.tokens.encoding import decode, encode
+from millrace.llm.tokens.encoding import encode
 from millrace.llm.tokens.packing import pack_in_buckets, with_token_counts
 from millrace.llm.tokens.pieces import Pieces, read_model
 from millrace.llm.web.extraction import extract_main_text, infer_wrappers
@@ -65,14 +64,8 @@ def approximate_neighbours(
 def document_tokens(spark: SparkSession, data_dir: str, *, model: str | None = None) -> DataFrame:
     """Encode every document with a SentencePiece model, and say whether it decodes to its text."""
     docs, pieces = read_table(spark, data_dir, "documents"), Pieces(read_model(model))
-    fingerprint = F.xxhash64(text_of("text"))
-    keyed = docs.select(F.struct("doc_id", fingerprint.alias("original")).alias("key"), "text")
-    return decode(encode(keyed, pieces, id_column="key"), pieces).select(
-        "key.doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        "ids",
-        (fingerprint == F.col("key.original")).alias("round_trip"),
-    )
+    n_tokens = F.size("ids").cast("long").alias("n_tokens")
+    return encode(docs, pieces).select("doc_id", n_tokens, "ids", "round_trip")
 
 
 def training_batches(spark: SparkSession, data_dir: str, *, model: str | None = None) -> DataFrame:

@@ -10,10 +10,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from millrace.llm.arrays import as_lists, row_sums, text_slices, utf8_bytes
+from millrace.llm.arrays import as_lists, row_sums, slices, text_slices
 from millrace.llm.frames import text_of, with_text_columns
 from millrace.llm.tokens.lattice import Lattice, best_states, transfer_matrix
 from millrace.llm.tokens.pieces import Pieces
@@ -25,6 +27,9 @@ CHUNK_CHARS = 1 << 12
 
 # Distinct words are searched in lattices of about this size.
 LATTICE_BYTES = 1 << 17
+IDS_AT_ONCE = 1 << 18
+
+ENCODED_COLUMNS = "ids array<int>, round_trip boolean"
 
 
 def encode(
@@ -35,29 +40,32 @@ def encode(
     giant_bytes: int = GIANT_BYTES,
     chunk_chars: int = CHUNK_CHARS,
 ) -> DataFrame:
-    """Per row: its id, of any type, and the ``ids`` of the pieces of its whole text.
+    """Per row: its id, the ``ids`` of its whole text, and as ``round_trip`` if they decode to it.
 
-    The ids don't depend on ``giant_bytes`` or ``chunk_chars``. A null or empty text has none, and
-    no start or end token is added. Of equal unigram scores the longer last piece wins. Every row is
-    encoded, whether its id is null or repeated, and other columns are ignored.
+    The ids don't depend on ``giant_bytes`` or ``chunk_chars``. A null text is an empty one and has
+    none, and no start or end token is added. Of equal unigram scores the longer last piece wins.
+    Every row is encoded, whether its id is null or repeated, and other columns are ignored.
     """
     if chunk_chars < pieces.longest:
         raise ValueError(f"a chunk has to hold the longest piece, of {pieces.longest} characters")
     texts = docs.select(F.col(id_column).alias("id"), text_of(text_column).alias("text"))
     is_giant = F.octet_length("text") > giant_bytes
+    schema = StructType([texts.schema["id"], *StructType.fromDDL(ENCODED_COLUMNS)])
 
-    def whole(part: pa.Array) -> list:
-        return [_best_ids(pieces, pieces.normalize(part))]
-
-    ordinary = texts.where(~is_giant)
-    ordinary = with_text_columns(ordinary, "text", whole, "ids array<int>", SHARED_WORDS_BYTES)
-    encoded = ordinary.drop("text").union(_scan(texts.where(is_giant), pieces, chunk_chars))
+    def in_one_chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in slices(pc.binary_length(batch["text"]).to_numpy(), SHARED_WORDS_BYTES):
+                ids = _best_ids(pieces, pieces.normalize(batch["text"][rows]))
+                is_same = pc.equal(_spelled(pieces, ids), batch["text"][rows])
+                yield pa.record_batch([batch["id"][rows], ids, is_same], schema.names)
 
+    scanned = _scan(texts.where(is_giant), pieces, chunk_chars)
+    encoded = texts.where(~is_giant).mapInArrow(in_one_chunk, schema).union(scanned)
     ids = F.col("ids")
     if not len(pieces.byte_ids):
         # Without byte pieces, a run of unknown characters is one token.
         ids = F.filter(ids, lambda n, i: (n != pieces.unknown) | ~n.eqNullSafe(F.get("ids", i - 1)))
-    return encoded.select(F.col("id").alias(id_column), ids.alias("ids"))
+    return encoded.select(F.col("id").alias(id_column), ids.alias("ids"), "round_trip")
 
 
 def decode(rows: DataFrame, pieces: Pieces, ids_column: str = "ids") -> DataFrame:
@@ -66,22 +74,25 @@ def decode(rows: DataFrame, pieces: Pieces, ids_column: str = "ids") -> DataFram
     A null list gives null. Control tokens spell nothing, a null or foreign id spells what the
     unknown piece does, and bytes that aren't UTF-8 become the replacement character.
     """
-    surfaces, unknown, prefix = pieces.surfaces, pieces.unknown, pieces.prefix
 
     @F.arrow_udf("string")
     def spelled(lists: pa.Array) -> pa.Array:
-        texts = []
-        for row in lists:
-            if row.is_valid:
-                ids = row.values.fill_null(unknown).to_numpy()
-                known = np.where((ids >= 0) & (ids < len(surfaces)), ids, unknown)
-                text = utf8_bytes(surfaces.take(known))[0].tobytes().decode(errors="replace")
-            texts.append(text.removeprefix(prefix) if row.is_valid else None)
-        return pa.array(texts, pa.string())
+        return pc.if_else(lists.is_valid(), _spelled(pieces, lists), None)
 
     return rows.withColumn("text", spelled(ids_column))
 
 
+def _spelled(pieces: Pieces, lists: pa.Array) -> pa.Array:
+    sizes, parts = lists.value_lengths().fill_null(0).to_numpy(), [pa.array([], pa.string())]
+    for rows in slices(sizes, IDS_AT_ONCE):
+        ids = lists[rows].flatten().fill_null(pieces.unknown).to_numpy()
+        known = np.where((ids >= 0) & (ids < len(pieces.surfaces)), ids, pieces.unknown)
+        joined = pc.binary_join(as_lists(pieces.surfaces.take(known), sizes[rows]), b"").to_pylist()
+        texts = (raw.decode(errors="replace").removeprefix(pieces.prefix) for raw in joined)
+        parts.append(pa.array(texts, pa.string()))
+    return pa.concat_arrays(parts)
+
+
 def _scan(texts: DataFrame, pieces: Pieces, chunk_chars: int) -> DataFrame:
     """Encode texts chunk by chunk. A group is one text's matrices or ids, which its size bounds."""
 
@@ -99,12 +110,12 @@ def _scan(texts: DataFrame, pieces: Pieces, chunk_chars: int) -> DataFrame:
         return [_best_ids(pieces, part)]
 
     chunk = "chunks array<struct<window string, left long, right long>>"
-    numbered = texts.withColumn("row", F.monotonically_increasing_id())
+    marks = {"row": F.monotonically_increasing_id(), "original": F.xxhash64("text")}
     # Stored before it is spread, so that a task that runs again can't number the rows differently.
     chunks = materialize(
-        with_text_columns(numbered, "text", cut, chunk)
-        .select("row", "id", F.posexplode("chunks").alias("place", "chunk"))
-        .select("row", "id", F.col("place").cast("long"), "chunk.*")
+        with_text_columns(texts.withColumns(marks), "text", cut, chunk)
+        .select(*marks, "id", F.posexplode("chunks").alias("place", "chunk"))
+        .select(*marks, "id", F.col("place").cast("long"), "chunk.*")
     ).repartition(shuffle_partitions(texts.sparkSession), "row", "place")
 
     matrices = chunks.select("row", "place", transfer("window", "left", "right").alias("transfer"))
@@ -114,12 +125,13 @@ def _scan(texts: DataFrame, pieces: Pieces, chunk_chars: int) -> DataFrame:
     owned = F.expr("substring(window, int(left + skip + 1), int(right + overhang - left - skip))")
     stretches = chunks.join(settled, ["row", "place"]).withColumn("text", owned)
     in_order = F.sort_array(F.collect_list(F.struct("place", "ids")))
-    return (
+    whole = (
         with_text_columns(stretches, "text", trace, "ids array<int>", SHARED_WORDS_BYTES)
-        .groupBy("row")
+        .groupBy(*marks)
         .agg(F.first("id").alias("id"), F.flatten(in_order["ids"]).alias("ids"))
-        .drop("row")
     )
+    is_same = marks["original"] == F.col("original")
+    return decode(whole, pieces).select("id", "ids", is_same.alias("round_trip"))
 
 
 def _chunks(text: str, size: int, margin: int) -> Iterator[dict]:

@@ -45,7 +45,8 @@ class Lattice:
         With ``first_lengths``, each string's path has to begin with the piece of that length.
         """
         size = len(self.points) + 1
-        totals = self.pieces.scores[self.piece]
+        # The type of an unpickled array is a copy of NumPy's own, for which "at" is far slower.
+        totals = self.pieces.scores.view(np.float64)[self.piece]
         if first_lengths is not None:
             required = np.zeros(size, np.int64)
             required[self.bounds[:-1]] = first_lengths

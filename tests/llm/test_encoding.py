@@ -40,7 +40,7 @@ def pieces():
 def test_chunked_ids_are_the_librarys_and_decode_to_the_text(spark, pieces, chunk_chars):
     docs = documents(spark, enumerate(AWKWARD), "ids", "row", "window")
     encoded = encode(docs, pieces, giant_bytes=0, chunk_chars=chunk_chars)
-    expected = [(n, pieces.processor.encode(text), text) for n, text in enumerate(AWKWARD)]
+    expected = [(n, pieces.processor.encode(text), True, text) for n, text in enumerate(AWKWARD)]
     assert rows(decode(encoded, pieces)) == expected
 
 
@@ -66,19 +66,20 @@ def test_a_unigram_model_gets_the_best_sum_of_scores(spark):
     encoded = encode(documents(spark, enumerate(AWKWARD)), unigram, giant_bytes=0, chunk_chars=45)
     library = unigram.processor
     scores = {library.id_to_piece(n): library.get_score(n) for n in range(259, len(library))}
-    for (_, ids), text in zip(rows(encoded), AWKWARD, strict=True):
+    for (_, ids, round_trip), text in zip(rows(encoded), AWKWARD, strict=True):
         # Unknown characters become byte pieces, which score 0. The library adds in 32 bits, so its
         # own path can be worse than the best.
         total, expected = unigram.scores[ids].sum(), library.encode(text)
         assert total == best_sum(library.normalize(text), scores, unknown=0)
         assert total >= unigram.scores[expected].sum()
         assert library.decode(ids) == library.decode(expected)
+        assert round_trip == (library.decode(ids) == text)
 
 
 def test_a_giant_text_and_odd_rows_are_each_encoded(spark, pieces):
     giant = " ".join(made_up_words(random.Random(10), 60_000, "etaoinshr"))
     docs = [(1, giant), (1, giant), (2, None), (3, "same"), (3, "same"), (None, giant[:70_000])]
-    expected = [(doc_id, pieces.processor.encode(text or "")) for doc_id, text in docs]
+    expected = [(doc_id, pieces.processor.encode(text or ""), True) for doc_id, text in docs]
     assert rows(encode(documents(spark, docs), pieces)) == expected
     assert rows(encode(documents(spark, []), pieces)) == []
 
