@@ -151,7 +151,8 @@ class LogBilinear:
         width = gradients.shape[1]
         cells = (slots[rows, None] * width + np.arange(width)).ravel()
         sums = np.zeros((len(touched), width), np.float32)
-        np.add.at(sums.ravel(), cells, gradients.ravel())
+        # The type of an unpickled array is a copy of NumPy's own, for which "at" is far slower.
+        np.add.at(sums.ravel(), cells, gradients.ravel().view(np.float32))
         state = self.state.take(touched, axis=0)
         state[:, -1] += np.einsum("ij,ij->i", sums, sums) / width
         state[:, :-1] += sums * (LEARNING_RATE / np.sqrt(state[:, -1:]))
