@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from millrace.llm.arrays import as_lists, offsets, row_sums, text_slices
 from millrace.llm.frames import text_of, with_text_columns
 from millrace.llm.lm.log_bilinear import LogBilinear
-from millrace.llm.words import END, Words, split_words, word_counts
+from millrace.llm.words import END, Words, is_among_most_frequent, split_words, word_counts
 from millrace.session import materialize, shuffle_partitions
 
 END_TOKEN, RARE_TOKEN, FIRST_WORD_TOKEN = range(3)
@@ -68,7 +68,7 @@ def fit_corpus_model(
     texts, tokens, distinct = (total or 0 for total in totals.first())
 
     is_short = ~is_end & (F.octet_length("word") <= LONGEST_FREQUENT_WORD)
-    is_frequent = is_short & (F.col("count") > _cutoff(counts.where(is_short), frequent_words))
+    is_frequent = is_short & is_among_most_frequent(counts.where(is_short), frequent_words)
     frequent = counts.where(is_frequent).toArrow()
     frequent = frequent.sort_by([("count", "descending"), ("word", "ascending")])
 
@@ -116,15 +116,6 @@ def score_texts(
     )
 
 
-def _cutoff(counts: DataFrame, most: int) -> int:
-    """The least count that at most ``most`` words exceed."""
-    histogram = counts.groupBy("count").agg(F.count("*")).orderBy(F.desc("count"))
-    for count, words in histogram.take(most + 1):
-        if (most := most - words) < 0:
-            return count
-    return 0
-
-
 def _ranks(words: Words, known: pa.Array) -> np.ndarray:
     """Each word's place among the ``known`` ones, or their number if it isn't one of them."""
     places = pc.index_in(known, words.distinct).fill_null(-1).to_numpy()

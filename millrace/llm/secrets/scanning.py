@@ -15,7 +15,8 @@ from millrace.llm.secrets import candidates
 from millrace.llm.secrets.candidates import Candidate, candidates_in, features
 from millrace.llm.secrets.forest import Forest
 from millrace.llm.secrets.starter import starter_findings
-from millrace.llm.words import word_counts
+from millrace.llm.words import is_among_most_frequent, word_counts
+from millrace.session import materialize
 
 REDACTED = "[REDACTED]"
 CANDIDATES_AT_ONCE = 2048
@@ -52,12 +53,13 @@ def fit_secret_model(
     """Train on at most ``max_findings`` labelled findings; without any, on the starter set.
 
     Findings have the columns of ``list_candidates`` and a boolean ``is_secret``. Those without a
-    value or label are ignored, and a repeated one counts once. The dictionary is the
-    ``dictionary_words`` most frequent plain words, counted over all of ``docs``.
+    value or label are ignored, and a repeated one counts once. The dictionary is up to
+    ``dictionary_words`` of the most frequent plain words, counted over all of ``docs``.
     """
     plain = rf"^\p{{L}}{{{candidates.SHORTEST_WORD},{candidates.LONGEST_WORD}}}\z"
-    counts = word_counts(docs, text_column).where(F.col("word").rlike(plain))
-    words = [row.word for row in counts.orderBy(F.desc("count"), "word").take(dictionary_words)]
+    counts = materialize(word_counts(docs, text_column).where(F.col("word").rlike(plain)))
+    frequent = counts.where(is_among_most_frequent(counts, dictionary_words))
+    words = [row.word for row in frequent.collect()]
     listed = candidates.SECRET_WORDS + candidates.HARMLESS_WORDS + candidates.DUMMY_WORDS
     dictionary = frozenset(words + listed)
 

@@ -6,7 +6,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.arrays import offsets, row_sums, text_slices, utf8_bytes
@@ -65,3 +65,15 @@ def word_counts(docs: DataFrame, text_column: str = "text") -> DataFrame:
     texts = docs.select(text_of(text_column).alias("text"))
     partial = texts.mapInArrow(counted, "word string, n_sum long")
     return partial.groupBy("word").agg(F.sum("n_sum").alias("count"))
+
+
+def is_among_most_frequent(counts: DataFrame, most: int) -> Column:
+    """Whether a ``count`` is above the least that at most ``most`` of the counted words exceed.
+
+    It comes from a histogram of the counts, and not from each task's top words.
+    """
+    histogram = counts.groupBy("count").agg(F.count("*"))
+    for count, words in histogram.orderBy(F.desc("count")).take(most + 1):
+        if (most := most - words) < 0:
+            return F.col("count") > count
+    return F.lit(True)
