@@ -65,8 +65,8 @@ def build_index(
     A large partition is split into blocks, and an index of no rows finds nothing.
     """
     data = _non_zero(data, id_column, vector_column)
-    dimensions = data.agg(F.max(F.size("vector"))).first()[0] or 1
-    drawn = sample_of(data, max_sample + trial_queries)
+    count, dimensions = data.agg(F.count("*"), F.expr("coalesce(max(size(vector)), 1)")).first()
+    drawn = sample_of(data, count, max_sample + trial_queries)
     trials = drawn.slice(0, min(trial_queries, len(drawn) // 4))
     sample = np.unique(as_matrix(drawn["vector"][len(trials) :], dimensions), axis=0)
     partitions = max(1, min(partitions, len(sample) // SAMPLE_ROWS_PER_PARTITION))

@@ -61,7 +61,7 @@ def exact_top_k(
         return ranked(no_rows(data.sparkSession, StructType.fromDDL(hit_schema(data))), k)
 
     block_rows = max(QUERY_BLOCK_SHARE, block_components // dimensions)
-    centres = _centres(data, min(MAX_CELLS, -(-count // block_rows)), dimensions)
+    centres = _centres(data, count, min(MAX_CELLS, -(-count // block_rows)), dimensions)
     placed = _in_cells(data, centres)
     cells = _covering_balls(placed, centres)
     data_trees, blocks = _trees(placed, centres.shape, block_rows, DATA_LEAF, k)
@@ -92,9 +92,10 @@ def exact_top_k(
     return ranked(at_home.union(abroad).select(F.inline("hits")), k)
 
 
-def _centres(data: DataFrame, cells: int, dimensions: int) -> np.ndarray:
+def _centres(data: DataFrame, count: int, cells: int, dimensions: int) -> np.ndarray:
     """Far-apart vectors of a sample. They decide where rows go, and never what is found."""
-    sample = as_matrix(sample_of(data, cells * SAMPLE_PER_CELL)["vector"], dimensions).astype(float)
+    drawn = as_matrix(sample_of(data, count, cells * SAMPLE_PER_CELL)["vector"], dimensions)
+    sample = drawn.astype(np.float64) if len(drawn) else np.zeros((1, dimensions))
     return sample[[0, *farthest_first(sample - sample[0], reach=0, most=cells - 1)[0]]]
 
 

@@ -52,9 +52,10 @@ def without_surplus_copies(
     return ids[order], vectors[order]
 
 
-def sample_of(vectors: DataFrame, size: int) -> pa.Table:
-    """At most ``size`` rows, chosen by their hash."""
-    return vectors.orderBy(F.xxhash64("id", "vector")).limit(size).toArrow()
+def sample_of(vectors: DataFrame, count: int, size: int) -> pa.Table:
+    """At most ``size`` of ``count`` rows, chosen by their hash. Hardly more leave the tasks."""
+    draw = F.pmod(F.xxhash64("id", "vector"), F.lit(1 << 52)) / (1 << 52)
+    return vectors.where(draw * count < 1.2 * size + 50).orderBy(draw).limit(size).toArrow()
 
 
 @dataclass(frozen=True)
