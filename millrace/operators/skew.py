@@ -1,6 +1,5 @@
 """Finding the keys that hold too many rows for one task, and splitting them."""
 
-import math
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import groupby
@@ -39,16 +38,11 @@ class HotKeys:
     @classmethod
     def counted(cls, counts: DataFrame, keys: Sequence[str]) -> Self:
         """The hot keys of rows that have been counted by their keys already, as ``count``."""
-        partitions = shuffle_partitions(counts.sparkSession)
-        totals = counts.select(F.xxhash64(*keys).alias("hash"), "count").rollup("hash").sum("count")
-        # Beside the grand total, no more keys than this can be above the threshold.
-        largest = dict(totals.orderBy(F.desc("sum(count)")).take(int(partitions / HOT_SIZE) + 1))
-        partition = largest.pop(None, 0) / partitions
-        pieces = {
-            key: math.ceil(count / (PIECE_SIZE * partition))
-            for key, count in largest.items()
-            if count > max(1, HOT_SIZE * partition)
-        }
+        totals = counts.groupBy(F.xxhash64(*keys).alias("hash")).agg(F.sum("count").alias("rows"))
+        partition = totals.agg(F.sum("rows")).scalar() / shuffle_partitions(counts.sparkSession)
+        # The threshold alone leaves at most two keys for each partition.
+        hot = totals.where(F.col("rows") > F.greatest(F.lit(1), HOT_SIZE * partition))
+        pieces = dict(hot.select("hash", F.ceil(F.col("rows") / partition / PIECE_SIZE)).collect())
         return cls(keys, pieces)
 
     def is_hot(self) -> Column:
