@@ -12,12 +12,15 @@ MENU_LINK_SHARE = 0.7
 # A part of a page with less of its parent's prose than this is not where the article is.
 MINOR_SHARE = 0.2
 
+SUBHEADINGS = ("h2", "h3")
+
 
 class Extractor:
     """Applies one wrapper to pages. What the wrapper lacks is judged by the page alone."""
 
     def __init__(self, wrapper: Term | None):
         self._wrapper = wrapper
+        self._pages = wrapper.pages if wrapper else 0
         self._host_prose = _prose(wrapper) if wrapper else {}
 
     def main_text(self, page: str) -> str:
@@ -63,19 +66,39 @@ class Extractor:
             alike = [part for part in parts if self._slots[part] is self._slots[best]]
             return [inner for part in alike for inner in self._article(part)]
 
-        running = [part for part in parts if part.tag in FLOW and self._weight(part)]
+        body = self._body(parts, best, minor)
+        earlier = [at for at in range(body[0]) if self._weight(parts[at])]
+        heads = [at for at in earlier if parts[at].has_headline]
+        heads = heads or [at for at in earlier[-1:] if parts[at].tag in SUBHEADINGS]
+        lead = parts[max(heads, default=body[0]) : body[0]]
+        if len(body) == 1 and best.tag not in FLOW:
+            return lead + self._article(best)
+        return lead + parts[body[0] : body[-1] + 1]
+
+    def _body(self, parts: list[Element], best: Element, minor: float) -> list[int]:
+        """The places of the part with the most prose, and of those that carry on its text."""
+        running = [part for part in parts if part.tag in FLOW and part.tag not in SUBHEADINGS]
         has_own_text = any(part is best or self._weight(part) >= minor for part in running)
 
-        def is_body(part: Element) -> bool:
+        def carries_on(part: Element) -> bool:
             if part.tag in FLOW:
-                return has_own_text and self._weight(part) > 0
-            return self._slots[part] is self._slots[best] or part.tag == best.tag == "section"
-
-        body = [at for at, part in enumerate(parts) if part is best or is_body(part)]
-        heads = [at for at in range(body[0]) if parts[at].has_headline and self._weight(parts[at])]
-        if len(body) == 1 and best.tag not in FLOW:
-            return parts[max(heads, default=body[0]) : body[0]] + self._article(best)
-        return parts[max(heads, default=body[0]) : body[-1] + 1]
+                return has_own_text
+            slot = self._slots[part]
+            if slot is self._slots[best] or part.tag == best.tag == "section":
+                return True
+            # A part that every page has exactly once plays a role of its own.
+            if slot.pages >= TEMPLATE_PAGES and not (slot.optional or slot.repeated):
+                return False
+            return part.label == best.label or self._shape(part) == self._shape(best)
+
+        is_body = (part is best or (self._weight(part) and carries_on(part)) for part in parts)
+        return [at for at, belongs in enumerate(is_body) if belongs]
+
+    def _shape(self, element: Element) -> tuple:
+        """What to compare an element by: its label, unless its host never uses that name again."""
+        if self._slots[element].pages > 1 or self._pages < TEMPLATE_PAGES:
+            return (element.label,)
+        return element.tag, *(child.tag for child in element.children[:1])
 
     def _without_responses(self, parts: list[Element]) -> list[Element]:
         """Leave out lists of records that follow an article's own paragraphs, such as comments."""

@@ -32,6 +32,8 @@ LAYOUTS = {
         <div class="v">{comments}</div><div class="y">All rights reserved.</div>""",
     "no names": """<div>{menu}</div><div><p>We always say this.</p></div><div><h1>{title}</h1>
         <div>{body}</div><div>{comments}</div></div><div><p>{noise}</p></div>""",
+    "subheading": """<div>{menu}</div><div class="m"><h2>{title}</h2>
+        <div class="t">{body}</div></div>""",
     "table": """<form><table><tr><td>{menu}<td><h1>{title}</h1>{body}<td>{noise}</table></form>""",
 }
 
@@ -88,6 +90,16 @@ def test_a_wrapper_matches_its_pages_and_finds_the_articles_of_unseen_ones(name)
     assert [Extractor(wrapper).main_text(page) for page, _ in pages] == [text for _, text in pages]
 
 
+def test_an_article_in_several_parts_is_kept_whole_without_the_links_between_them():
+    part, advert = '<div class="p"><p>{} goes on.</p></div>', '<div class="q"><a>Buy {}</a></div>'
+
+    def page(*texts):
+        return "".join(part.format(text) + advert.format(text) for text in texts)
+
+    wrapper = wrapper_of([page("a"), page("b", "c"), page("d", "e", "f")])
+    assert Extractor(wrapper).main_text(page("g", "h")) == "g goes on.\nh goes on."
+
+
 def test_only_other_pages_show_that_a_text_is_template():
     page = '<div><h1>{0}</h1><p>About {0}.</p><div class="x">Tell a friend.</div><p>{0}!</p></div>'
     wrapper = wrapper_of(map(page.format, "ABC"))
