@@ -44,7 +44,8 @@ _CANDIDATE = re.compile(
         (?: (?:[^-]|-(?!----))*+ -----END[A-Z ]+----- | (?:\s+[A-Za-z0-9+/=]{{16,}})* ))
     | :// [^\s:/@]*+ : ([^\s/@]++) (?=@)
     | (?: :=|=>|=|:(?!//) ) [ \t]*+ (?:(?:Bearer|Basic)\ )?+
-        (?: "([^\s":]{{6,}}+)" | '([^\s':]{{6,}}+)' | (?!\w+://)([^\s"'&,;]{{6,}}(?<![.)])) )
+        (?: "([^\s":]{{6,}}+)" | '([^\s':]{{6,}}+)'
+          | (?! \w++ (?:://|=[\w"']) ) ([^\s"'&,;]{{6,}}(?<![.)])) )
     | (?<![\w+/-]) (?= {_PREFIXES} | [A-Za-z_+/-]*+[0-9] )
         ( [A-Za-z0-9_+/-]{{16,}}+ (?:\.[A-Za-z0-9_-]{{8,}}+)*+ (?:={{1,2}}(?![\w"'=]))? )
     """,

@@ -38,6 +38,7 @@ def test_credentials_are_redacted_and_look_alikes_stay(spark, model):
     leaks = [
         ('é token = "{}" then', drawn(HEX, 40)),
         ("and password={} on", drawn(HEX, 18)),
+        ("Settings: password={}", drawn(MIXED, 12)),
         ("use {}, please", "AKIA" + drawn(string.ascii_uppercase, 16)),
         ("cloned with {}.", "ghp_" + drawn(MIXED, 36)),
         ('{{"apiKey": "{}"}}', drawn(MIXED, 32)),
