@@ -81,14 +81,14 @@ class LanguageModel:
 def fit_language_model(
     docs: DataFrame,
     max_examples: int = 24_000,
-    precision: float = 0.99,
+    least_score: float = 0.6,
     text_column: str = "text",
     label_column: str = "lang",
 ) -> LanguageModel:
     """Learn from at most ``max_examples`` excerpts, shared equally among the languages.
 
-    The excerpts of a fifth of the texts are kept apart to calibrate the probabilities, and to set
-    the rejection threshold so that accepted answers reach ``precision``. The languages' priors come
+    The excerpts of a fifth of the texts are kept apart to calibrate the probabilities, so that an
+    accepted answer is right with a chance of at least ``least_score``. The languages' priors come
     from all rows. Rows without a label or a letter teach nothing; if no row is left, the model
     answers ``und`` to everything. The same rows give the same model, however they are partitioned.
     """
@@ -111,9 +111,9 @@ def fit_language_model(
     is_apart &= np.isin(labels, labels[~is_apart])
 
     weights = _train(texts.filter(~is_apart), labels[~is_apart], len(languages))
-    model = LanguageModel(languages, np.log(prior), *weights)
+    model = LanguageModel(languages, np.log(prior), *weights, least_score=least_score)
     checked = is_apart if is_apart.any() else ~is_apart
-    return _calibrated(model, texts.filter(checked), labels[checked], precision)
+    return _calibrated(model, texts.filter(checked), labels[checked])
 
 
 def identify_language(
@@ -121,10 +121,10 @@ def identify_language(
 ) -> DataFrame:
     """Add ``lang_pred``, its probability ``score``, and ``rejected``, from each whole text alone.
 
-    An answer is rejected if its score is below the calibrated threshold, or if the text is mostly
-    of subwords that training never saw, as in another script. A null text or one without a letter
-    is ``und`` with score 0, and rejected. Ties go to the first language by name. Every row is
-    answered, repeated or not, and columns with the names of the new ones are replaced.
+    An answer is rejected if its calibrated score is below the model's least, or if the text is
+    mostly of subwords that training never saw, as in another script. A null text or one without a
+    letter is ``und`` with score 0, and rejected. Ties go to the first language by name. Every row
+    is answered, repeated or not, and columns with the names of the new ones are replaced.
     """
     schema = "lang_pred string, score double, rejected boolean"
     return with_text_columns(docs, text_column, model.predict, schema)
@@ -205,29 +205,21 @@ def _train(texts: pa.Array, labels: np.ndarray, classes: int) -> tuple[np.ndarra
     return np.ascontiguousarray((embeddings @ basis).T), output, is_seen
 
 
-def _calibrated(
-    model: LanguageModel, texts: pa.Array, labels: np.ndarray, precision: float
-) -> LanguageModel:
-    """Fit the temperature by likelihood, and then the thresholds for rejection."""
+def _calibrated(model: LanguageModel, texts: pa.Array, labels: np.ndarray) -> LanguageModel:
+    """Fit the temperature by likelihood, and the familiarity below which a text is foreign.
+
+    Some excerpts, such as quotations, aren't in their document's language. Their share is fitted
+    too, since they would otherwise make the model doubt every text.
+    """
     parts = [model.evidence(part) for part in text_slices(texts)]
     logits, sizes, familiarity = map(np.concatenate, zip(*parts))
-    weights = np.exp(model.log_prior)[labels] / np.bincount(labels)[labels]
+    priors = np.exp(model.log_prior)[labels]
+    weights, strays = priors / np.bincount(labels)[labels], np.geomspace(1e-4, 0.5, 12)[:, None]
 
     def loss(trial: LanguageModel) -> float:
         truth = trial.probabilities(logits, sizes)[np.arange(len(labels)), labels]
-        return -weights @ np.log(truth + 1e-4)
+        return -(np.log((1 - strays) * truth + strays * priors) @ weights).max()
 
-    grid = itertools.product(np.geomspace(0.02, 20, 31), np.linspace(0, 1, 5))
+    grid = itertools.product(np.geomspace(0.005, 20, 31), np.linspace(0, 1, 5))
     model = min((replace(model, sharpness=a, growth=b) for a, b in grid), key=loss)
-
-    chances = model.probabilities(logits, sizes)
-    order = np.argsort(-chances.max(axis=1), kind="stable")
-    right = np.cumsum((weights * (chances.argmax(axis=1) == labels))[order])
-    is_precise = right >= precision * np.cumsum(weights[order])
-    # If every answer can be accepted, the sample says nothing against lower scores.
-    least = 0 if is_precise[-1] else chances.max(axis=1)[order][is_precise].min(initial=precision)
-    return replace(
-        model,
-        least_score=max(model.least_score, float(least)),
-        least_familiarity=float(np.median(familiarity)) / 3,
-    )
+    return replace(model, least_familiarity=float(np.median(familiarity)) / 3)
