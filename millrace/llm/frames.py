@@ -10,6 +10,19 @@ from pyspark.sql.types import StructType
 
 from millrace.llm.arrays import SLICE_BYTES, text_slices
 
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 6 << 20
+
+
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """Have the rows' session send Python a few megabytes at a time, unless it has chosen a size.
+
+    Spark's own limit is meant for narrow rows. With whole documents, the copies of a batch on both
+    sides take hundreds of megabytes outside the heap.
+    """
+    if rows.sparkSession.conf.get(BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(BATCH_SETTING, BATCH_BYTES)
+    return rows
+
 
 def text_of(column: str) -> Column:
     """A text column as valid UTF-8, with null read as the empty text."""
@@ -38,7 +51,7 @@ def with_text_columns(
 
     # The mark keeps the optimizer from copying the call into a later filter.
     call = F.arrow_udf(computed, result).asNondeterministic()
-    return with_fields(rows, call(text_of(column)), result.names)
+    return with_fields(in_small_batches(rows), call(text_of(column)), result.names)
 
 
 def with_fields(rows: DataFrame, struct: Column, names: Sequence[str]) -> DataFrame:

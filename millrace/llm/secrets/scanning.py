@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from millrace.llm.frames import text_of, with_fields
+from millrace.llm.frames import in_small_batches, text_of, with_fields
 from millrace.llm.secrets import candidates
 from millrace.llm.secrets.candidates import Candidate, candidates_in, features
 from millrace.llm.secrets.forest import Forest
@@ -111,7 +111,7 @@ def scan_secrets(
         return pa.array(rows, kind)
 
     call = scan.asNondeterministic()(text_of(text_column), text_of(path_column))
-    return with_fields(docs, call, result.names)
+    return with_fields(in_small_batches(docs), call, result.names)
 
 
 def redact_secrets(

@@ -1,7 +1,7 @@
 """Training batches from length buckets whose boundaries minimise padding."""
 
-from collections.abc import Mapping
-from itertools import pairwise
+from collections.abc import Iterable, Mapping
+from itertools import batched, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +27,7 @@ def with_token_counts(docs: DataFrame, model: bytes, text_column: str = "text")
         opens = np.zeros(len(words.codes), bool)
         opens[offsets(words.counts)[:-1][words.counts > 0]] = True
         # Only a text's first word gets the prefix, so the others are measured behind a stand-in.
-        later = [f"a{word}" for word in words.distinct.to_pylist()]
+        later = (f"a{word}" for word in words.distinct.to_pylist())
         sizes = _sizes(processor, later)[words.codes] - _sizes(processor, ["a"])
         sizes[opens] = _sizes(processor, words.distinct.take(words.codes[opens]).to_pylist())
         return [row_sums(sizes, words.counts) + 1]
@@ -116,5 +116,6 @@ def pack_in_buckets(
     )
 
 
-def _sizes(processor: SentencePieceProcessor, texts: list[str]) -> np.ndarray:
-    return np.fromiter(map(len, processor.encode(texts, num_threads=1)), np.int64)
+def _sizes(processor: SentencePieceProcessor, texts: Iterable[str]) -> np.ndarray:
+    encoded = (processor.encode(list(some), num_threads=1) for some in batched(texts, 4096))
+    return np.fromiter(map(len, chain.from_iterable(encoded)), np.int64)

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.frames import text_of
+from millrace.llm.frames import in_small_batches, text_of
 from millrace.llm.web.main_text import Extractor
 from millrace.llm.web.markup import parse
 from millrace.llm.web.wrappers import Term, expression_of, merge, trimmed
@@ -40,7 +40,7 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
 
     schema = "host string, wrapper string"
     hosted = pages.select(_host().alias("host"), text_of("html").alias("html")).where("host != ''")
-    wrappers = hosted.mapInArrow(from_pages, schema)
+    wrappers = in_small_batches(hosted).mapInArrow(from_pages, schema)
     for keys in (["host", F.pmod(F.xxhash64("wrapper"), F.lit(MERGE_GROUPS))], ["host"]):
         in_order = wrappers.repartition(*keys).sortWithinPartitions("host", "wrapper")
         wrappers = in_order.mapInArrow(from_wrappers, schema)
@@ -69,7 +69,8 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
     rows = pages.select("page_id", "url", text_of("html").alias("html"), _host().alias("host"))
     known = broadcast_if_small(wrappers, F.octet_length("host") + F.octet_length("wrapper"))
     text = main_text.asNondeterministic()("wrapper", "html")
-    extracted = rows.join(known, "host", "left").select("page_id", "url", text.alias("text"))
+    wrapped = in_small_batches(rows).join(known, "host", "left")
+    extracted = wrapped.select("page_id", "url", text.alias("text"))
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 

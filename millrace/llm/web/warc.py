@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from millrace.llm.frames import text_of
+from millrace.llm.frames import in_small_batches, text_of
 from millrace.llm.web.records import RECORD_END, Header, new_file, open_file, payload_digest
 from millrace.session import materialize, shuffle_partitions
 
@@ -156,7 +156,7 @@ def _map_rows(rows: DataFrame, work, columns: str) -> DataFrame:
         given = (row.as_py() for batch in batches for row in batch.to_struct_array())
         return (pa.RecordBatch.from_pylist(found, schema) for found in work(given))
 
-    return rows.mapInArrow(run, columns)
+    return in_small_batches(rows).mapInArrow(run, columns)
 
 
 def _write_response(stream: BinaryIO, page: dict, date: str) -> dict:

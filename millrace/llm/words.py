@@ -1,6 +1,7 @@
 """Texts as sequences of words, so that work on a word is done once for all its occurrences."""
 
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -10,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.arrays import offsets, row_sums, text_slices, utf8_bytes
-from millrace.llm.frames import text_of
+from millrace.llm.frames import in_small_batches, text_of
 
 # Stands for the end of a text among the words, none of which is empty.
 END = ""
@@ -54,17 +55,16 @@ def word_counts(docs: DataFrame, text_column: str = "text") -> DataFrame:
     """Each ``word`` of all texts with its ``count``; ``END`` counts the texts themselves."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            parts = [pa.table({"word": [END], "n": [len(batch)]})]
-            for words in map(split_words, text_slices(batch["text"])):
-                counts = np.bincount(words.codes, minlength=len(words.distinct))
-                parts.append(pa.table({"word": words.distinct, "n": counts}))
-            grouped = pa.concat_tables(parts).group_by("word", use_threads=False)
-            yield from grouped.aggregate([("n", "sum")]).select(["word", "n_sum"]).to_batches()
-
-    texts = docs.select(text_of(text_column).alias("text"))
-    partial = texts.mapInArrow(counted, "word string, n_sum long")
-    return partial.groupBy("word").agg(F.sum("n_sum").alias("count"))
+        parts = (text_slices(batch["text"], SHARED_WORDS_BYTES) for batch in batches)
+        for texts in chain.from_iterable(parts):
+            words = split_words(texts)
+            counts = np.bincount(words.codes, minlength=len(words.distinct))
+            yield pa.record_batch({"word": words.distinct, "n": counts})
+            yield pa.record_batch({"word": [END], "n": [len(texts)]})
+
+    texts = in_small_batches(docs).select(text_of(text_column).alias("text"))
+    partial = texts.mapInArrow(counted, "word string, n long")
+    return partial.groupBy("word").agg(F.sum("n").alias("count"))
 
 
 def is_among_most_frequent(counts: DataFrame, most: int) -> Column:
