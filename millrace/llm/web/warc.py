@@ -4,8 +4,8 @@ An archive that was compressed as one gzip stream can only be read from its star
 inflates that stream once and writes each record as a gzip member of its own, with a sidecar file of
 offsets; any record can then be fetched alone, and one archive can be read by many tasks.
 
-Payloads never pass through a shuffle. Archives are listed in DataFrames and not on the driver, and
-a list only names files that were finished.
+Payloads never pass through a shuffle. Lists of archives are DataFrames of any length, and a list
+only names files that were finished.
 """
 
 import gzip
