@@ -55,10 +55,10 @@ class Files:
         found = (status.getPath().getName() for status in system.listStatus(target))
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
-    def discard(self, files: Iterable[str]) -> None:
-        """Delete single files that the caller has itself just written and then superseded."""
-        for system, target in map(self._open, files):
-            system.delete(target, False)
+    def discard(self, paths: Iterable[str]) -> None:
+        """Delete files or folders that the caller has itself made in this run, and is done with."""
+        for system, target in map(self._open, paths):
+            system.delete(target, True)
 
     def move(self, source: str, destination: str) -> None:
         """Rename a file or folder. Refuses to replace anything."""

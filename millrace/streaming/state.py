@@ -1,29 +1,30 @@
 """Rows that a streaming job holds from one batch to the next, as Parquet that any join can read."""
 
+import uuid
 from collections.abc import Callable
 from datetime import datetime
 from functools import partial
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from millrace.files import Journal
+from millrace.files import Files, Journal
 from millrace.session import no_rows, run_together
 from millrace.workspace import Workspace
 
 
 class HeldRows:
-    """Each step of a job puts rows into a slot, which is held until a given time and then reused.
+    """Each step of a job puts rows into a new slot, which is held until a given time.
 
-    Storage thus doesn't grow with the number of steps. A step never writes to a slot that it reads,
-    so one that fails can be repeated.
+    A step that fails changes nothing and can be repeated. A run deletes those of its own slots that
+    it releases, so storage doesn't grow with the number of steps.
     """
 
     def __init__(self, workspace: Workspace, name: str, schema: StructType):
         self._spark, self._schema = workspace.spark, schema
         self._folder = workspace.path("state", name)
         self._journal = Journal(self._spark, f"{self._folder}/journal")
+        self._own_slots: set[str] = set()
 
     @property
     def step(self) -> int:
@@ -49,12 +50,12 @@ class HeldRows:
 
         Without times, the rows take the place of all that were held.
         """
-        slots = self._latest()["slots"]
-        free = next(slot for slot in map(str, count()) if slot not in slots)
-        hold = partial(rows.write.parquet, self._path(free), "overwrite")
-        run_together(self._spark, hold, *writes)
-        kept = {slot: end for slot, end in slots.items() if end > now.isoformat()}
-        self._journal.append({"step": step, "slots": {**kept, free: until.isoformat()}})
+        new = uuid.uuid4().hex
+        run_together(self._spark, partial(rows.write.parquet, self._path(new)), *writes)
+        kept = {slot: end for slot, end in self._latest()["slots"].items() if end > now.isoformat()}
+        self._journal.append({"step": step, "slots": {**kept, new: until.isoformat()}})
+        Files(self._spark).discard(map(self._path, self._own_slots - kept.keys()))
+        self._own_slots = self._own_slots & kept.keys() | {new}
 
     def _latest(self) -> dict:
         return self._journal.latest() or {"step": -1, "slots": {}}

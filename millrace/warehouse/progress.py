@@ -65,7 +65,8 @@ class Backlog:
 
     def to_redo(self, since: Delivery | None = None) -> list[Delivery]:
         """All deliveries, or those from ``since`` on, provided that the source still has them."""
-        redone = sorted(one for one in {*self.sizes, *self.loaded} if not since or one >= since)
+        known = {*self.sizes, *self.loaded}
+        redone = sorted(one for one in known if since is None or one >= since)
         for one in redone:
             if self.sizes.get(one, 0) < self.loaded.get(one, 0):
                 raise LateDelivery(f"{one} has to be loaded again, but rows of it are gone")

@@ -189,7 +189,8 @@ class VersionedTable:
         if any(_bucket_of(folder) != _ALL_KEYS for folder in touched):
             rows = materialize(rows)
             touched = self._touched(state, rows)
-        self._commit(state, "merge", touched, self._rewrite(state, touched, rows, rule), runs)
+        written = self._rewrite(state, touched, rows, rule, F.lit(state.next_version))
+        self._commit(state, "merge", touched, written, runs)
 
     def merge_batches(
         self,
@@ -205,22 +206,24 @@ class VersionedTable:
         or below the current version raise ``LateDelivery``.
         """
         self._require_keys()
-        if not backlog.is_in_order:
-            raise LateDelivery(f"the table at {self.root} is past batch {backlog.due[0]}")
         if not backlog.due:
             return
+        last = self.snapshot()
+        if last.version is not None and backlog.due[0] <= last.version:
+            raise LateDelivery(f"the table at {self.root} is past batch {backlog.due[0]}")
         due = rows.where(F.col(batch).isin(backlog.due))
-        state, due, rule = _for_merging(self.snapshot(), due, rule, batch)
-        stage = f"{self.root}/staged"
-        due.write.parquet(stage, "overwrite", batch)
+        state, due, rule = _for_merging(last, due, rule, batch)
+        stage = f"{self.root}/staged/{uuid.uuid4().hex}"
+        due.write.partitionBy(batch).parquet(stage)
         staged = self.spark.read.schema(due.schema).parquet(stage)
         buckets = dict(staged.groupBy(batch).agg(F.collect_set(self._bucket())).collect())
         for number in backlog.due:
             own = staged.where(F.col(batch) == number)
             touched = self._touched(state, own, buckets.get(number, []))
-            written = self._rewrite(state, touched, own, rule, number)
+            written = self._rewrite(state, touched, own, rule, F.col(batch).cast("int"))
             stamp = {"version": number, "committed_at": commit_time and commit_time(number)}
             state = self._commit(state, "merge", touched, written, backlog.runs([number]), **stamp)
+        self._files.discard([stage])
 
     def _require_keys(self) -> None:
         if not self.keys:
@@ -275,17 +278,11 @@ class VersionedTable:
         return [folder for folder in state.folders if _bucket_of(folder) in reached]
 
     def _rewrite(
-        self,
-        state: Snapshot,
-        folders: list[str],
-        rows: DataFrame,
-        rule: MergeRule,
-        version: int | None = None,
+        self, state: Snapshot, folders: list[str], rows: DataFrame, rule: MergeRule, version: Column
     ) -> list[str]:
         """Write what the rows in some folders become in a merge."""
-        stamp = F.lit(state.next_version if version is None else version)
         target = self.scan(state, folders).withColumn(_BUCKET, self._bucket())
-        source = rows.withColumns({MERGED_IN: stamp, _BUCKET: self._bucket()})
+        source = rows.withColumns({MERGED_IN: version, _BUCKET: self._bucket()})
         if self.unique:
             outcome = merged(target, source, self.keys, rule, (self.buckets, _BUCKET))
         else:

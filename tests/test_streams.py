@@ -121,6 +121,7 @@ def test_a_live_payment_that_is_read_before_its_order_waits_for_it(workspace):
     first = [("orders", 0, "a"), ("payments", 5, "b")]
     paid = catch_up_live(workspace, first, [("orders", 3, "b")], [("orders", 9, "c")])
     assert rows(paid, "order_id") == [("b",)]
+    assert len(list(local(workspace.path("state", "waiting_orders")).glob("slot-*"))) == 1
 
 
 def test_a_lone_live_order_and_its_payment_match_when_the_job_has_caught_up(workspace):
