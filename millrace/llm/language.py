@@ -75,7 +75,8 @@ class LanguageModel:
         is_judged = has_letter & self.is_seen.any()
         names = np.where(is_judged, np.array(self.languages)[chances.argmax(axis=1)], UNDETERMINED)
         scores = chances.max(axis=1) * is_judged
-        return [names, scores, (scores < self.least_score) | (familiarity < self.least_familiarity)]
+        is_doubted = (scores < self.least_score) | (familiarity < self.least_familiarity)
+        return [names, scores, ~has_letter | (is_judged & is_doubted)]
 
 
 def fit_language_model(
@@ -125,6 +126,8 @@ def identify_language(
     mostly of subwords that training never saw, as in another script. A null text or one without a
     letter is ``und`` with score 0, and rejected. Ties go to the first language by name. Every row
     is answered, repeated or not, and columns with the names of the new ones are replaced.
+
+    A model that learned from nothing has no ground for doubt, and rejects only letterless texts.
     """
     schema = "lang_pred string, score double, rejected boolean"
     return with_text_columns(docs, text_column, model.predict, schema)

@@ -65,9 +65,10 @@ def test_dropping_leaves_columns_of_any_name_alone(spark, model):
     assert rows(drop_rejected(docs, model)) == [(None, "abba baab", "own", "own")]
 
 
-def test_without_examples_nothing_is_recognised(spark):
+def test_without_examples_nothing_is_recognised_and_no_prose_is_lost(spark):
     nothing = documents(spark, []).withColumn("lang", F.lit("north"))
     model = fit_language_model(nothing)
     assert rows(identify_language(nothing, model)) == []
-    named = identify_language(documents(spark, [(1, "word")]), model)
-    assert rows(named, "lang_pred", "rejected") == [("und", True)]
+    named = identify_language(documents(spark, [(1, "word"), (2, "123"), (3, None)]), model)
+    assert rows(named, "lang_pred", "score") == [("und", 0.0)] * 3
+    assert rows(named, "doc_id", "rejected") == [(1, False), (2, True), (3, True)]
