@@ -22,7 +22,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop the documents that a model learned from the labelled ones rejects.
 
     Null and letterless texts go. A missing label or id doesn't matter, and repeated rows stay or go
-    together. Without any label nothing can be recognised, and everything goes.
+    together. Without any label nothing can be judged, and every text with a letter stays.
     """
     return drop_rejected(docs, fit_language_model(docs))
 
