@@ -53,13 +53,16 @@ def build_index(
     k: int,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
-    partitions: int = 64,
+    min_partitions: int = 64,
     max_sample: int = 16_000,
     trial_queries: int = 400,
     block_components: int = BLOCK_COMPONENTS,
 ) -> PartitionIndex:
     """Fit on at most ``max_sample`` rows, index all, and measure recall on ``trial_queries`` more.
 
+    Beyond ``min_partitions`` there is a partition for each block's worth of rows, so that a probe
+    doesn't grow with the data, as far as the sample has enough rows to learn them from.
+
     A row takes no part if its id or vector is null, or the vector is empty, zero or has a null or
     non-finite component; a short vector counts as filled up with zeros. Other columns are ignored.
     A large partition is split into blocks, and an index of no rows finds nothing.
@@ -68,8 +71,11 @@ def build_index(
     count, dimensions = data.agg(F.count("*"), F.expr("coalesce(max(size(vector)), 1)")).first()
     drawn = sample_of(data, count, max_sample + trial_queries)
     trials = drawn.slice(0, min(trial_queries, len(drawn) // 4))
-    sample = np.unique(as_matrix(drawn["vector"][len(trials) :], dimensions), axis=0)
-    partitions = max(1, min(partitions, len(sample) // SAMPLE_ROWS_PER_PARTITION))
+    fitted_on = drawn["vector"].slice(len(trials), max_sample)
+    sample = np.unique(as_matrix(fitted_on, dimensions), axis=0)
+    block_rows = max(1, block_components // dimensions)
+    wanted = max(min_partitions, count // block_rows)
+    partitions = max(1, min(wanted, len(sample) // SAMPLE_ROWS_PER_PARTITION))
     router = Router.fit(sample if len(sample) else np.ones((1, dimensions)), partitions)
 
     @F.arrow_udf("long")
@@ -77,7 +83,7 @@ def build_index(
         return pa.array(router.logits(as_matrix(vectors, dimensions)).argmax(axis=1))
 
     placed = materialize(data.withColumn("cell", partition_of("vector")))
-    blocks = Blocks.counted(placed, partitions, max(1, block_components // dimensions))
+    blocks = Blocks.counted(placed, partitions, block_rows)
     trial_rows = trials["id"].to_numpy(), as_matrix(trials["vector"], dimensions)
     recalls = _measured_recalls(placed, router, *trial_rows, k)
     return PartitionIndex(placed, blocks, router, dimensions, k, recalls)

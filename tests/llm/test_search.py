@@ -129,6 +129,16 @@ def test_clustered_data_needs_few_probes_and_a_hot_partition_is_split(spark):
     assert len(found & {(hit[0], hit[2]) for hit in by_brute_force(data[:40], data, 5)}) >= 180
 
 
+def test_partitions_multiply_with_the_rows_as_far_as_the_sample_allows(spark):
+    def partitions(count):
+        data = table(spark, list(enumerate(clustered(count).tolist())))
+        index = build_index(data, 5, min_partitions=2, max_sample=320, block_components=6 * 100)
+        assert index.blocks.rows.sum() == count
+        return len(index.blocks.rows)
+
+    assert [partitions(count) for count in (500, 2000)] == [5, 10]
+
+
 def test_graph_parts_are_balanced_and_cut_few_edges():
     random, circles = np.random.default_rng(9), neighbour_graph(clustered(800, 16, 32), 8)
     labels = balanced_partition(circles, random.random((800, 8)), random)
