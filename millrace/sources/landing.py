@@ -3,6 +3,7 @@
 import logging
 import posixpath
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,9 @@ log = logging.getLogger(__name__)
 
 Load = Callable[[list[str], Run], object]
 
+# A move mostly waits for the file system, above all on an object store.
+MOVES_AT_ONCE = 32
+
 
 class LandingFolder:
     """An inbox of files that wait to be loaded, and an archive of those that have been.
@@ -58,13 +62,19 @@ class LandingFolder:
         if claim["step"] == "claimed":
             load(claim["paths"], Run(f"{posixpath.basename(self.root)} inbox", claim["number"]))
             self._loads.append({**claim, "step": "loaded"})
-        for path in claim["paths"]:
-            archived = f"{self.root}/archive/load-{claim['number']}/{posixpath.basename(path)}"
-            if not self._files.exists(archived):
-                self._files.move(path, archived)
+        self._archive(claim["paths"], f"{self.root}/archive/load-{claim['number']}")
         self._loads.append({**claim, "step": "archived"})
         log.info("loaded and archived %d entries of %s", len(claim["paths"]), self.inbox)
 
+    def _archive(self, paths: list[str], folder: str) -> None:
+        """Move entries into a folder, many at a time, except those that an earlier try moved."""
+        self._files.make_folder(folder)
+        done = set(self._files.names(folder))
+        left = [path for path in paths if posixpath.basename(path) not in done]
+        places = [f"{folder}/{posixpath.basename(path)}" for path in left]
+        with ThreadPoolExecutor(MOVES_AT_ONCE) as pool:
+            list(pool.map(self._files.move, left, places))
+
     def stream(self) -> DataFrame:
         """Each line of each file that reaches the inbox, once. See ``located_lines``."""
         limit = {"maxBytesPerTrigger": bytes_per_batch(self.spark)}

@@ -7,6 +7,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from millrace.files import Files
 from millrace.operators.skew import HotKeys
 from millrace.sinks import exports
 from millrace.sinks.manifests import listed_files, reload, unload
@@ -119,6 +120,24 @@ def test_only_oversized_files_are_cut_up(spark, workspace):
     assert len(narrow) == 1 < len(wide) and rows(stored) == rows(mixed)
 
 
+def test_archiving_that_stops_halfway_is_finished_without_loading_again(workspace, monkeypatch):
+    landing, loads, move = workspace.landing("feed"), [], Files.move
+    names = [f"file-{n:03d}" for n in range(100)]
+    for name in names:
+        (local(landing.inbox) / name).write_text(name)
+
+    def failing(files, source, destination):
+        (interrupt if source.endswith(names[50]) else move)(files, source, destination)
+
+    with monkeypatch.context() as patch, pytest.raises(Interrupted):
+        patch.setattr(Files, "move", failing)
+        landing.load_arrivals(lambda paths, run: loads.append(len(paths)))
+    landing.load_arrivals(interrupt)
+    archived = local(landing.root).glob("archive/*/*")
+    assert sorted(file.read_text() for file in archived) == names
+    assert loads == [100] and landing.waiting() == []
+
+
 def test_an_interrupted_load_is_finished_before_newer_files_are_taken(workspace):
     landing, loads = workspace.landing("feed"), []
     (local(landing.inbox) / "first").write_text("1")
