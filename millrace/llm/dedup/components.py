@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from millrace.operators.joins import salted_join
 from millrace.session import materialize
 
 
@@ -19,10 +20,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     return links.drop("moved")
 
 
-def relabel(rows: DataFrame, components: DataFrame, column: str) -> DataFrame:
-    """Replace the nodes in ``column`` by the smallest nodes of their components."""
+def relabel(
+    rows: DataFrame, components: DataFrame, column: str, skewed_like: DataFrame | None = None
+) -> DataFrame:
+    """Replace the nodes in ``column`` by the smallest nodes of their components.
+
+    If a node may stand in very many rows, ``skewed_like`` is a stored table with the same hot ones.
+    """
     renamed = components.select(F.col("node").alias(column), "parent")
-    joined = rows.join(renamed, column, "left")
+    if skewed_like is None:
+        joined = rows.join(renamed, column, "left")
+    else:
+        joined = salted_join(rows, renamed, [column], "left", skewed_like)
     return joined.withColumn(column, F.coalesce("parent", column)).drop("parent")
 
 
@@ -31,7 +40,8 @@ def _closer_to_roots(links: DataFrame) -> DataFrame:
     lowest = F.min("parent").over(Window.partitionBy("node"))
     ranked = links.select("node", "parent", lowest.alias("lowest")).distinct()
     above = ranked.where("parent = lowest").selectExpr("node AS lowest", "lowest AS above")
-    return ranked.join(above, "lowest", "left").select(
+    parents = links.select(F.col("parent").alias("lowest"))
+    return salted_join(ranked, above, ["lowest"], "left", keys_from=parents).select(
         F.coalesce(F.nullif("parent", "lowest"), "node").alias("node"),
         F.coalesce("above", "lowest").alias("parent"),
         F.expr("parent != lowest OR above IS NOT NULL").alias("moved"),

@@ -8,6 +8,8 @@ compares the texts, and returns only links that join what was apart. There are t
    joins a group of copies of any size in linear work.
 2. In the buckets that still hold several components, each tile meets every tile with a document
    of another component, so that no candidate link is lost.
+
+A large group makes its digest, buckets, anchor and root hot keys, so the joins on those are salted.
 """
 
 import hashlib
@@ -23,12 +25,14 @@ from millrace.llm.dedup.components import connected_components, relabel
 from millrace.llm.dedup.minhash import CirculantMinHash
 from millrace.llm.frames import text_of, with_text_columns
 from millrace.llm.words import split_words
-from millrace.operators.joins import broadcast_if_small
+from millrace.operators.joins import broadcast_if_small, salted_join
 from millrace.operators.windows import with_running_sums
 from millrace.session import materialize, shuffle_partitions
 
 TILE_BYTES = 4 << 20
 PARTS_PER_TILE = 4
+# Tiles are hashed to tasks, so it takes several for each to even out their loads.
+TILES_PER_TASK = 8
 # What a document weighs besides its text, which bounds the documents in a tile too.
 DOCUMENT_BYTES = 1024
 
@@ -58,22 +62,24 @@ def near_duplicates(
     originals = linkable.groupBy("digest").agg(
         F.min("node").alias("parent"), F.first("buckets").alias("buckets")
     )
-    copies = linkable.join(originals.drop("buckets"), "digest").where("node > parent")
+    copies = salted_join(linkable.select("digest", "node"), originals.drop("buckets"), ["digest"])
 
     banded = originals.select(F.col("parent").alias("node"), F.explode("buckets").alias("bucket"))
-    members = _in_mixed_buckets(banded.withColumn("component", F.col("node")))
+    stored_keys = linkable.select(F.explode("buckets").alias("bucket"))
+    members = _in_mixed_buckets(banded.withColumn("component", F.col("node")), stored_keys)
     candidates = _candidates(members, signed)
     wanted = broadcast_if_small(candidates.select("node"), F.lit(16))
     stored_texts = materialize(texts.join(wanted, "node", "left_semi").distinct())
     links_at = partial(_links, texts=stored_texts, scheme=scheme, percent=percent)
 
     anchored = links_at(_anchor_meetings(candidates, tile_bytes))
-    groups = connected_components(anchored.union(copies.select("node", "parent")))
+    groups = connected_components(anchored.union(copies.where("node > parent").drop("digest")))
     result = relabel(signed.selectExpr("node doc_id", "n_shingles", "node root"), groups, "root")
-    members = _in_mixed_buckets(relabel(members.drop("leader"), groups, "component"))
+    members = _in_mixed_buckets(relabel(members.drop("leader"), groups, "component"), members)
     if not members.isEmpty():
         remaining = links_at(_remaining_meetings(members, candidates, tile_bytes))
-        result = relabel(result, connected_components(remaining), "root")
+        roots = groups.select(F.col("parent").alias("root"))
+        result = relabel(result, connected_components(remaining), "root", skewed_like=roots)
     return result.select(
         "doc_id",
         "n_shingles",
@@ -118,12 +124,16 @@ def _signed(texts: DataFrame, scheme: CirculantMinHash) -> DataFrame:
     return with_text_columns(weighed, "text", sign, schema).drop("text")
 
 
-def _in_mixed_buckets(members: DataFrame) -> DataFrame:
-    """The members of buckets with several components, of which the smallest is ``leader``."""
+def _in_mixed_buckets(members: DataFrame, stored_keys: DataFrame) -> DataFrame:
+    """The members of buckets with several components, of which the smallest is ``leader``.
+
+    The hot buckets are looked for in ``stored_keys``, which is cheaper to read than the members.
+    """
     extent = members.groupBy("bucket").agg(
         F.min("component").alias("leader"), F.max("component").alias("last")
     )
-    return materialize(members.join(extent.where("leader < last").drop("last"), "bucket"))
+    mixed = extent.where("leader < last").drop("last")
+    return materialize(salted_join(members, mixed, ["bucket"], keys_from=stored_keys))
 
 
 def _candidates(members: DataFrame, signed: DataFrame) -> DataFrame:
@@ -136,9 +146,11 @@ def _candidates(members: DataFrame, signed: DataFrame) -> DataFrame:
 
 def _anchor_meetings(candidates: DataFrame, tile_bytes: int) -> DataFrame:
     """Hash the anchors into tiles. One with many followers is split, and goes to each part."""
-    tiles = 1 + (candidates.agg(F.sum("weight")).first()[0] or 0) // tile_bytes
-    parts = F.ceil(PARTS_PER_TILE * F.sum("weight") / tile_bytes).alias("parts")
-    followers = candidates.join(candidates.groupBy("anchor").agg(parts), "anchor")
+    total = candidates.agg(F.sum("weight")).first()[0] or 1
+    tasks = shuffle_partitions(candidates.sparkSession)
+    tiles = max(1 + total // tile_bytes, TILES_PER_TASK * tasks)
+    parts = F.ceil(F.sum("weight") / total * (PARTS_PER_TILE * tiles)).alias("parts")
+    followers = salted_join(candidates, candidates.groupBy("anchor").agg(parts), ["anchor"])
     tile = F.pmod(F.xxhash64("anchor", F.pmod(F.xxhash64("node"), "parts")), F.lit(tiles))
     both = followers.select(tile.alias("tile"), F.explode(F.array("node", "anchor")).alias("node"))
     return both.distinct().withColumns({"component": F.col("node"), "partner": F.col("tile")})

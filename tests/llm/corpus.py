@@ -5,9 +5,11 @@ import re
 import string
 from collections.abc import Iterable
 
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.operators import skew
 from tests.support import frame
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -24,6 +26,21 @@ def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(_LOWER))
 
 
+def watch_salted_keys(monkeypatch: pytest.MonkeyPatch) -> set[str]:
+    """Let a few rows make a key hot. The set fills with the columns whose hot keys are split."""
+    salted, scatter = set(), skew.HotKeys.scatter
+
+    def watched(hot: skew.HotKeys, rows: DataFrame, name: str) -> DataFrame:
+        if max(hot.pieces.values(), default=1) > 1:
+            salted.update(hot.keys)
+        return scatter(hot, rows, name)
+
+    monkeypatch.setattr(skew.HotKeys, "scatter", watched)
+    for name, value in {"SAMPLED_SHARE": 1.0, "HOT_SIZE": 0.01, "PIECE_SIZE": 0.01}.items():
+        monkeypatch.setattr(skew, name, value)
+    return salted
+
+
 def made_up_words(chance: random.Random, count: int, letters: str = "abcdefghij") -> list[str]:
     """Random words of two to seven letters."""
     return ["".join(chance.choices(letters, k=chance.randint(2, 7))) for _ in range(count)]

@@ -11,7 +11,7 @@ from millrace.llm.dedup.minhash import CirculantMinHash
 from millrace.llm.dedup.near_duplicates import drop_near_duplicates, near_duplicates
 from millrace.llm.queries import near_duplicate_groups
 from millrace.plain_sql import sql_for
-from tests.llm.corpus import documents, made_up_words, words_of
+from tests.llm.corpus import documents, made_up_words, watch_salted_keys, words_of
 from tests.support import assert_matches_sql, data_folder, frame, rows
 
 
@@ -50,6 +50,13 @@ def test_groups_equal_those_of_all_pairs(spark, width, tile_bytes):
     assert rows(found) == by_all_pairs(docs, width)
 
 
+def test_every_key_that_a_large_group_makes_hot_is_split(spark, monkeypatch):
+    salted, docs = watch_salted_keys(monkeypatch), list(enumerate(tangled_texts()))
+    found = near_duplicates(documents(spark, docs), CirculantMinHash(2))
+    assert rows(found) == by_all_pairs(docs, 2)
+    assert salted == {"digest", "bucket", "anchor", "lowest", "root"}
+
+
 def test_the_job_matches_its_sql(spark):
     data = data_folder("sf0.01")
     assert_matches_sql(near_duplicate_groups(spark, data), sql_for(near_duplicate_groups), data)
