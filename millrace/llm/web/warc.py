@@ -28,6 +28,7 @@ from pyspark.sql.types import StructType
 
 from millrace.llm.frames import in_small_batches, text_of
 from millrace.llm.web.records import RECORD_END, Header, new_file, open_file, payload_digest
+from millrace.operators.joins import salted_join
 from millrace.session import materialize, shuffle_partitions
 
 ARCHIVE_BYTES, ARCHIVE_RECORDS = 1 << 30, 50_000
@@ -92,7 +93,7 @@ def with_revisits(catalogue: DataFrame, min_bytes: int = 0) -> DataFrame:
     )
     is_revisit = F.col("record_id") != F.col("keeper.record_id")
     revisit = F.when(is_revisit, F.struct("record_id", "keeper"))
-    joined = catalogue.join(shared.where("records > 1"), "payload_digest", "left")
+    joined = salted_join(catalogue, shared.where("records > 1"), ["payload_digest"], "left")
     # A list is bounded by the records of one archive.
     return joined.groupBy("path").agg(F.collect_list(revisit).alias("revisits"))
 

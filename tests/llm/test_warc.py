@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from millrace.llm.queries import archived_pages
 from millrace.llm.web import warc
+from tests.llm.corpus import watch_salted_keys
 from tests.support import frame, local, rows
 
 PAGE_COLUMNS = "page_id long, url string, html string"
@@ -44,6 +45,14 @@ def test_the_largest_page_id_keeps_each_payload(spark, inputs):
     ]
 
 
+def test_a_payload_on_a_third_of_the_pages_is_split_and_kept_once(spark, inputs, monkeypatch):
+    salted = watch_salted_keys(monkeypatch)
+    pages = [(n, None, f"page {n}" if n % 3 else "not found") for n in range(60)]
+    found = archived_pages(spark, inputs(pages=frame(spark, PAGE_COLUMNS, pages)))
+    expected = [(n, None if n % 3 or n == 57 else 57) for n in range(60)]
+    assert rows(found, "page_id", "refers_to") == expected and salted == {"payload_digest"}
+
+
 def test_payloads_come_back_from_many_files_and_small_ones_are_all_kept(
     spark, workspace, monkeypatch
 ):
