@@ -3,12 +3,8 @@
 from collections.abc import Iterator
 
 from millrace.llm.web.markup import FLOW, TEXT, Element, parse
-from millrace.llm.web.wrappers import Term, align, expression_of
+from millrace.llm.web.wrappers import MENU_LINK_SHARE, TEMPLATE_ARTICLES, Term, align, expression_of
 
-# A text that is the same on this many pages, and never differs, belongs to the template.
-TEMPLATE_PAGES = 3
-# A slot with this share of its characters in links is a menu.
-MENU_LINK_SHARE = 0.7
 # A part of a page with less of its parent's prose than this is not where the article is.
 MINOR_SHARE = 0.2
 
@@ -20,7 +16,7 @@ class Extractor:
 
     def __init__(self, wrapper: Term | None):
         self._wrapper = wrapper
-        self._pages = wrapper.pages if wrapper else 0
+        self._articles = len(wrapper.articles) if wrapper else 0
         self._host_prose = _prose(wrapper) if wrapper else {}
 
     def main_text(self, page: str) -> str:
@@ -28,12 +24,13 @@ class Extractor:
         root = parse(page)
         expression = expression_of(root)
         self._page_prose = _prose(expression)
-        # A host whose pages are all the same has no slots, and is read like a single page.
+        # A page in which the wrapper finds nothing but template is read on its own.
         for wrapper in (self._wrapper, None):
             self._slots = {}
             self._match(expression, wrapper)
-            if blocks := [text for part in self._article(root) for text in self._blocks(part)]:
-                return "\n".join(blocks)
+            blocks = [block for part in self._article(root) for block in self._blocks(part)]
+            if any(map(self._weight, blocks)):
+                return "\n".join(block.text for block in blocks)
         return ""
 
     def _match(self, own: Term, known: Term | None) -> None:
@@ -69,6 +66,7 @@ class Extractor:
         body = self._body(parts, best, minor)
         earlier = [at for at in range(body[0]) if self._weight(parts[at])]
         heads = [at for at in earlier if parts[at].has_headline]
+        heads = heads or [at for at in range(body[0]) if _is_headline_of(best, parts[at])]
         heads = heads or [at for at in earlier[-1:] if parts[at].tag in SUBHEADINGS]
         lead = parts[max(heads, default=body[0]) : body[0]]
         if len(body) == 1 and best.tag not in FLOW:
@@ -86,8 +84,8 @@ class Extractor:
             slot = self._slots[part]
             if slot is self._slots[best] or part.tag == best.tag == "section":
                 return True
-            # A part that every page has exactly once plays a role of its own.
-            if slot.pages >= TEMPLATE_PAGES and not (slot.optional or slot.repeated):
+            # A part that every article has exactly once plays a role of its own.
+            if len(slot.articles) >= TEMPLATE_ARTICLES and not (slot.optional or slot.repeated):
                 return False
             return part.label == best.label or self._shape(part) == self._shape(best)
 
@@ -96,7 +94,7 @@ class Extractor:
 
     def _shape(self, element: Element) -> tuple:
         """What to compare an element by: its label, unless its host never uses that name again."""
-        if self._slots[element].pages > 1 or self._pages < TEMPLATE_PAGES:
+        if len(self._slots[element].articles) > 1 or self._articles < TEMPLATE_ARTICLES:
             return (element.label,)
         return element.tag, *(child.tag for child in element.children[:1])
 
@@ -111,13 +109,30 @@ class Extractor:
             for child in element.children
         )
 
-    def _blocks(self, element: Element) -> Iterator[str]:
-        if element.is_furniture or not self._weight(element):
+    def _blocks(self, element: Element, in_headline: bool = False) -> Iterator[Element]:
+        """The texts in a part of the article. Its headline stays even if all articles share it."""
+        in_headline = in_headline or element.tag == "h1"
+        is_kept = in_headline or element.has_headline or self._weight(element)
+        if element.is_furniture or not is_kept:
             return
         if element.tag == TEXT:
-            yield element.text
+            yield element
         for child in element.children:
-            yield from self._blocks(child)
+            yield from self._blocks(child, in_headline)
+
+
+def _is_headline_of(body: Element, earlier: Element) -> bool:
+    """Whether a part heads the prose beside it, as opposed to naming the site above an article."""
+    if body.tag in FLOW:
+        return earlier.has_headline
+    has_own = body.has_headline or any(child.tag in SUBHEADINGS for child in body.children[:1])
+    return earlier.tag == "h1" and not has_own
+
+
+def _is_template(term: Term, root: Term) -> bool:
+    """Whether a text never differs, comes with different articles, and is on most pages."""
+    recurs = len(term.articles) >= TEMPLATE_ARTICLES and 2 * term.pages > root.pages
+    return term.constant is not None and recurs
 
 
 def _prose(root: Term) -> dict[Term, int]:
@@ -126,9 +141,8 @@ def _prose(root: Term) -> dict[Term, int]:
 
     def add_up(term: Term, in_headline: bool) -> int:
         in_headline = in_headline or term.label.partition(".")[0] == "h1"
-        is_template = term.constant is not None and term.pages >= TEMPLATE_PAGES
         is_menu = term.link_chars >= MENU_LINK_SHARE * term.chars and not in_headline
-        own = 0 if is_template or is_menu else term.chars
+        own = 0 if is_menu or _is_template(term, root) else term.chars
         inside = () if term.is_furniture else (own, *(add_up(t, in_headline) for t in term.body))
         totals[term] = sum(inside)
         return totals[term]

@@ -24,13 +24,19 @@ FLOW_GROUP = "(flow)"
 LIST_LENGTH = 4
 SQUARE_WIDTHS = (2, 3)
 
+# It takes this many different articles to show what belongs to a template.
+TEMPLATE_ARTICLES = 3
+# A slot with this share of its characters in links is a menu.
+MENU_LINK_SHARE = 0.7
+
 
 @dataclass(eq=False)
 class Term:
     """An element around a ``body``, a group of terms, or a text, with what was seen in its place.
 
     ``constant`` is the checksum of a text that has never differed. ``elements`` are the parts of
-    the page from which an expression was made, and are not kept once it is merged.
+    the page from which an expression was made, and are not kept once it is merged. ``articles``
+    has an entry for each different article that came with the term, up to ``TEMPLATE_ARTICLES``.
     """
 
     label: str
@@ -42,6 +48,7 @@ class Term:
     chars: int = 0
     link_chars: int = 0
     constant: int | None = None
+    articles: Sequence[int] = ()
     elements: list[Element] = field(default_factory=list)
 
     def walk(self) -> Iterator[Self]:
@@ -56,7 +63,7 @@ class Term:
 
         def listed(term: Term) -> list:
             flags = map(int, (term.is_furniture, term.optional, term.repeated))
-            seen = term.pages, term.chars, term.link_chars, term.constant
+            seen = term.pages, term.chars, term.link_chars, term.constant, term.articles
             return [term.label, [listed(inner) for inner in term.body], *flags, *seen]
 
         return json.dumps(listed(self), separators=(",", ":"))
@@ -81,15 +88,16 @@ class Term:
         return inside + ("", "?", "+", "*")[self.optional + 2 * self.repeated]
 
 
-def expression_of(element: Element) -> Term:
+def expression_of(element: Element, articles: Sequence[int] = ()) -> Term:
     """The expression of one page. Only evident lists repeat, and furniture matches any content."""
-    term = Term(element.label, [], element.is_furniture, elements=[element])
+    articles = articles or (zlib.crc32(_marked_text(element).encode()),)
+    term = Term(element.label, [], element.is_furniture, articles=articles, elements=[element])
     if element.tag == TEXT:
         term.chars, term.link_chars = len(element.text), element.link_chars
         term.constant = zlib.crc32(element.text.encode())
     elif not element.is_furniture:
         for is_flow, children in groupby(element.children, lambda child: child.tag in FLOW):
-            terms = [expression_of(child) for child in children]
+            terms = [expression_of(child, articles) for child in children]
             term.body += [_running_text(terms)] if is_flow else _with_lists(terms)
     return term
 
@@ -102,6 +110,10 @@ def merge(wrapper: Term, other: Term, same_page: bool = False) -> Term:
     wrapper.chars += other.chars
     wrapper.link_chars += other.link_chars
     wrapper.constant = wrapper.constant if wrapper.constant == other.constant else None
+    if len(wrapper.articles) < TEMPLATE_ARTICLES:
+        seen = sorted({*wrapper.articles, *other.articles})
+        # Once there are enough, only their number matters, which is shorter to store.
+        wrapper.articles = seen if len(seen) < TEMPLATE_ARTICLES else [*range(TEMPLATE_ARTICLES)]
     if same_page:
         wrapper.elements += other.elements
     orders = _labels(wrapper.body), _labels(other.body)
@@ -150,6 +162,23 @@ def trimmed(wrapper: Term, most: int) -> Term:
     return wrapper
 
 
+def _marked_text(element: Element) -> str:
+    """What copies of an article share: the prose of the part that is marked as it, or else all."""
+    text = _plain_text(element)
+    for part in () if element.tag == "article" else element.children:
+        is_marked = part.has_landmark or (part.has_headline and part.paragraphs)
+        if is_marked and not part.is_furniture:
+            if (part.has_landmark and part.has_headline) or 2 * len(_plain_text(part)) > len(text):
+                return _marked_text(part)
+    return text
+
+
+def _plain_text(element: Element) -> str:
+    if element.is_furniture or element.link_chars > MENU_LINK_SHARE * len(element.text):
+        return ""
+    return element.text or "\n".join(filter(None, map(_plain_text, element.children)))
+
+
 def _labels(terms: Sequence[Term]) -> list[str]:
     return [term.label for term in terms]
 
@@ -171,7 +200,8 @@ def _as_one(run: list[Term]) -> Term:
 
 
 def _square(terms: list[Term]) -> Term:
-    return Term(f"{GROUP}{' '.join(_labels(terms))})", terms, pages=terms[0].pages)
+    label = f"{GROUP}{' '.join(_labels(terms))})"
+    return Term(label, terms, pages=terms[0].pages, articles=terms[0].articles)
 
 
 def _with_lists(terms: list[Term]) -> list[Term]:

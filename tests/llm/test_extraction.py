@@ -108,6 +108,50 @@ def test_only_other_pages_show_that_a_text_is_template():
         assert Extractor(blind).main_text(page.format("D")) == "D\nAbout D.\nTell a friend.\nD!"
 
 
+@pytest.mark.parametrize("copies", [2, 3, 40])
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<article><h1>T</h1><p>{a}</p><p>{b}</p></article>",
+        "<div>Visit {n}</div><article><h1>T</h1><h2>{a}</h2><p>{b}</p><aside>{n}</aside></article>",
+        '<h1>T</h1><div class="p"><p>{a}</p></div><div class="p"><p>{b}</p></div>',
+    ],
+    ids=["same page", "other surroundings", "several parts"],
+)
+def test_copies_of_an_article_are_read_like_one(page, copies):
+    pages = [page.format(a="It begins.", b="It ends.", n=n) for n in range(copies)]
+    assert set(map(Extractor(wrapper_of(pages)).main_text, pages)) == {"T\nIt begins.\nIt ends."}
+
+
+def test_a_quotation_that_a_few_articles_share_is_not_template():
+    page, quoted = "<article><h1>T{0}</h1><p>a{0}</p>{1}</article>", "<blockquote>q</blockquote>"
+    pages = [page.format(n, quoted * (n < 3)) for n in range(10)]
+    assert Extractor(wrapper_of(pages)).main_text(pages[0]) == "T0\na0\nq"
+
+
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        ("<article><h1>Diary</h1><p>Day {0}</p><div>Tell a friend.</div>", "Diary\nDay 1"),
+        ("<div><h1>Diary</h1><div><p>Day {0}</p></div></div>", "Diary\nDay 1"),
+        ("<h1>Site</h1><div><h2>Entry {0}</h2><p>It was day {0}</p>", "Entry 1\nIt was day 1"),
+    ],
+)
+def test_a_shared_headline_stays_unless_it_names_the_site(page, text):
+    assert Extractor(wrapper_of(map(page.format, range(5)))).main_text(page.format(1)) == text
+
+
+def test_copies_in_different_tasks_count_once(spark):
+    page = "<article><h1>T{0}</h1><p>a{0}</p>{1}<p>b</p><div>Tell a friend.</div></article>"
+    copied = page.format("", "<h2>h</h2><blockquote>q</blockquote><pre>c</pre>")
+    pages = [(copied, "T\na\nh\nq\nc\nb")] * 9
+    pages += [(page.format(n, ""), f"T{n}\na{n}\nb") for n in range(4)]
+    listed = [(n, "//site.example", source) for n, (source, _) in enumerate(pages)]
+    table = frame(spark, PAGE_COLUMNS, listed).repartition(5)
+    found = extract_main_text(table, infer_wrappers(table))
+    assert rows(found, "page_id", "text") == [(n, text) for n, (_, text) in enumerate(pages)]
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
