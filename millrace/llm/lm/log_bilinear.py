@@ -3,6 +3,8 @@
 The embeddings of the preceding tokens, each through its position's matrix, add up to a predicted
 vector. A token is chosen in two steps, first its frequency class and then the token in that class,
 so that exact normalisation takes two small matrix products and not one over the vocabulary.
+Less frequent tokens stand in their class as bundles, and a third step chooses within the bundle,
+which keeps the classes of a large vocabulary small. Every token has vectors of its own.
 
 An outcome's logit is its unigram log-probability plus the product of its vector with the predicted
 one. The unigram distribution is also the noise, and an untrained model equals it.
@@ -19,6 +21,8 @@ CLASS_NOISE, TOKEN_NOISE = 32, 1
 LEARNING_RATE = 0.2
 TOKENS_PER_STEP = 2048
 TOKENS_PER_PRODUCT = 16_384
+# The first tokens are entries of a class on their own, and the others in bundles of this size.
+SINGLE_TOKENS, BUNDLE = 16_384, 32
 
 
 class LogBilinear:
@@ -31,14 +35,24 @@ class LogBilinear:
     def __init__(self, counts: np.ndarray, context: int, dimensions: int, classes: int):
         self.context = context
         self.tokens = len(counts)
+        self.singles = min(self.tokens, SINGLE_TOKENS)
+        padding = (self.singles - self.tokens) % BUNDLE
+        bundles = np.pad(counts[self.singles :], (0, padding)).reshape(-1, BUNDLE)
+        counts = np.append(counts[: self.singles], bundles.sum(axis=1))
+        self.entries = len(counts)
+        entries = np.arange(self.entries, dtype=np.min_scalar_type(self.entries))
+        self.entry_of = entries.repeat(np.where(entries < self.singles, 1, BUNDLE))
         mass = offsets(np.ceil(np.sqrt(counts)))
         self.class_of = np.unique(mass[:-1] * classes // mass[-1], return_inverse=True)[1]
         class_counts = np.bincount(self.class_of, counts)
 
-        # The outcomes are the tokens and then the classes. A choice is a stretch of them.
-        self.choices = [*runs(self.class_of), slice(self.tokens, self.tokens + len(class_counts))]
+        # The outcomes are the entries, the classes and the bundles' members. A choice is a stretch.
+        self.classes = slice(self.entries, self.entries + len(class_counts))
+        self.choices = [*runs(self.class_of), self.classes]
         noise = np.append(counts / class_counts[self.class_of], class_counts / counts.sum())
-        self.log_noise = np.log(noise).astype(np.float32)
+        noise = np.append(noise, bundles / counts[self.singles :, None])
+        # The floor keeps the logits of the last bundle's padding finite.
+        self.log_noise = np.log(np.maximum(noise, 1e-30)).astype(np.float32)
         self.noise_ends = np.cumsum(noise)
 
         self.first_outcome = self.tokens + 1
@@ -51,6 +65,13 @@ class LogBilinear:
         # Every token moves the position matrices, so they start with smaller steps.
         self.state[self.first_position :, -1] = TOKENS_PER_STEP
 
+    def __getstate__(self) -> dict:
+        return {**vars(self), "state": packed(self.state), "width": self.state.shape[1]}
+
+    def __setstate__(self, stored: dict) -> None:
+        state = unpacked(stored["state"], stored.pop("width"))
+        vars(self).update(stored, state=state)
+
     def train(self, tokens: np.ndarray, lengths: np.ndarray, random: np.random.Generator) -> None:
         """Take one pass, in random order, over texts of the given lengths."""
         order = random.permutation(len(tokens))
@@ -62,30 +83,33 @@ class LogBilinear:
         result = np.zeros(len(tokens))
         vectors = self.state[self.first_outcome : self.first_position, :-1].copy()
         vectors[:, -1] += self.log_noise
+        bundles = vectors[self.classes.stop :].reshape(-1, BUNDLE, vectors.shape[1])
         order = np.arange(len(tokens))
         for places, contexts, targets in self._batches(tokens, lengths, order, TOKENS_PER_PRODUCT):
             predicted = self._predict(contexts)[1]
             total = np.zeros(len(places), np.float32)
-            for rows, choice, chosen in self._decisions(targets):
+            for rows, choice, chosen in self._decisions(self.entry_of[targets]):
                 outcomes = self.choices[choice]
                 logits = vectors[outcomes] @ predicted[rows].T
-                logits -= logits.max(axis=0)
-                total[rows] += logits[chosen - outcomes.start, np.arange(len(chosen))]
-                total[rows] -= np.log(np.exp(logits, out=logits).sum(axis=0))
+                total[rows] += _log_chances(logits, chosen - outcomes.start)
+            rows = np.flatnonzero(targets >= self.singles)
+            bundle, member = np.divmod(targets[rows] - self.singles, BUNDLE)
+            logits = bundles.take(bundle, axis=0) @ predicted[rows, :, None]
+            total[rows] += _log_chances(logits[:, :, 0].T.copy(), member)
             result[places] = total
         return result
 
     def _batches(
         self, tokens: np.ndarray, lengths: np.ndarray, order: np.ndarray, size: int
     ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Places, contexts and targets, sorted by target. A start token precedes each text."""
+        """Places, contexts and targets, sorted by entry. A start token precedes each text."""
         at = ranges(offsets(lengths + self.context)[:-1] + self.context, lengths)
         room = len(tokens) + self.context * len(lengths)
         padded = np.full(room, self.tokens, np.min_scalar_type(self.tokens))
         padded[at] = tokens
         for start in range(0, len(order), size):
             places = order[start : start + size]
-            places = places[np.argsort(padded[at[places]], kind="stable")]
+            places = places[np.argsort(self.entry_of[tokens[places]], kind="stable")]
             contexts = padded[at[places, None] - np.arange(1, self.context + 1)]
             yield places, contexts, tokens[places]
 
@@ -96,20 +120,25 @@ class LogBilinear:
         predicted[:, -1] = 1
         return embedded, predicted
 
-    def _decisions(self, targets: np.ndarray) -> Iterator[tuple[slice, int, np.ndarray]]:
+    def _decisions(self, entries: np.ndarray) -> Iterator[tuple[slice, int, np.ndarray]]:
         """The rows that face each choice of several outcomes, and the outcomes that they take."""
-        classes = self.class_of[targets]
-        yield slice(None), len(self.choices) - 1, self.tokens + classes
+        classes = self.class_of[entries]
+        yield slice(None), len(self.choices) - 1, self.entries + classes
         for rows in runs(classes):
             outcomes = self.choices[classes[rows.start]]
             if outcomes.stop - outcomes.start > 1:
-                yield rows, classes[rows.start], targets[rows]
+                yield rows, classes[rows.start], entries[rows]
 
     def _step(self, contexts: np.ndarray, targets: np.ndarray, random: np.random.Generator) -> None:
-        """Get better at telling the true class, and the true token in it, from noise."""
+        """Get better at telling the true class, entry and member of a bundle from noise."""
         embedded, predicted = self._predict(contexts)
-        back = self._contrast_classes(predicted, self.class_of[targets])
-        back += self._contrast_tokens(predicted, targets, random)
+        entries = self.entry_of[targets]
+        back = self._contrast_classes(predicted, self.class_of[entries])
+        back += self._contrast_within(predicted, self.class_of[entries], entries, random)
+        if len(rows := np.flatnonzero(targets >= self.singles)):
+            members = targets[rows] - self.singles
+            choices, outcomes = len(self.choices) + members // BUNDLE, self.classes.stop + members
+            back[rows] += self._contrast_within(predicted[rows], choices, outcomes, random)
         back[:, -1] = 0
         to_inputs = back @ self.state[self.first_position :, :-1].T
         self._ascend(contexts.ravel(), to_inputs.reshape(contexts.size, -1))
@@ -120,21 +149,25 @@ class LogBilinear:
 
         Classes are so few that each serves as noise, weighted by how often it would be drawn.
         """
-        rows = np.arange(self.first_outcome + self.tokens, self.first_position)
+        rows = self.first_outcome + np.arange(self.classes.start, self.classes.stop)
         vectors, true = self.state[rows, :-1], (np.arange(len(classes)), classes)
         chances = _chance_of_data(predicted @ vectors.T, CLASS_NOISE)
-        errors = chances * (-CLASS_NOISE * np.exp(self.log_noise[self.tokens :]))
+        errors = chances * (-CLASS_NOISE * np.exp(self.log_noise[self.classes]))
         errors[true] += 1 - chances[true]
         self._ascend(rows, errors.T @ predicted)
         return errors @ vectors
 
-    def _contrast_tokens(
-        self, predicted: np.ndarray, targets: np.ndarray, random: np.random.Generator
+    def _contrast_within(
+        self,
+        predicted: np.ndarray,
+        choices: np.ndarray,
+        outcomes: np.ndarray,
+        random: np.random.Generator,
     ) -> np.ndarray:
-        """Train the tokens' vectors against noise from their own classes, likewise."""
-        draws = self.class_of[targets] + random.random((TOKEN_NOISE, len(targets)))
-        noise = np.searchsorted(self.noise_ends[: self.tokens - 1], draws)
-        rows = self.first_outcome + np.vstack([targets, noise])
+        """Train the outcomes' vectors against noise from their own class or bundle, likewise."""
+        draws = choices + random.random((TOKEN_NOISE, len(outcomes)))
+        noise = np.searchsorted(self.noise_ends[:-1], draws)
+        rows = self.first_outcome + np.vstack([outcomes, noise])
         vectors = self.state.take(rows, axis=0)[:, :, :-1]
         errors = -_chance_of_data(np.einsum("kij,ij->ki", vectors, predicted), TOKEN_NOISE)
         errors[0] += 1
@@ -159,6 +192,32 @@ class LogBilinear:
         self.state[touched] = state
 
 
+def packed(rows: np.ndarray) -> bytes:
+    """Rows of a state as they travel: vectors in half precision, and the unbounded sums in full."""
+    stored = np.empty(len(rows), _packed_row(rows.shape[1]))
+    stored["vector"], stored["sum"] = rows[:, :-1], rows[:, -1]
+    return stored.tobytes()
+
+
+def unpacked(stored: bytes, width: int) -> np.ndarray:
+    """The rows that were ``packed``."""
+    fields = np.frombuffer(stored, _packed_row(width))
+    rows = np.empty((len(fields), width), np.float32)
+    rows[:, :-1], rows[:, -1] = fields["vector"], fields["sum"]
+    return rows
+
+
+def _packed_row(width: int) -> np.dtype:
+    return np.dtype([("vector", "f2", (width - 1,)), ("sum", "f4")])
+
+
+def _log_chances(logits: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """The log-probability of the chosen row in each column of logits, which are used up."""
+    logits -= logits.max(axis=0)
+    own = logits[chosen, np.arange(len(chosen))]
+    return own - np.log(np.exp(logits, out=logits).sum(axis=0))
+
+
 def _chance_of_data(products: np.ndarray, noise_samples: int) -> np.ndarray:
     """The posterior that an outcome is the true one and not one of the noise samples."""
     odds = np.exp(np.minimum(products, 30))

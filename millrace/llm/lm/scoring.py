@@ -2,8 +2,9 @@
 
 A text's tokens are its words and then one end. Word counts are exact and stay in a table: only the
 most frequent are sent to the tasks, and the others are joined. The neural model has a token for
-each of the very most frequent words and one for all the rest, whose probability is shared out by
-their smoothed counts, so that probabilities sum to 1 over the vocabulary and one unknown word.
+each word that it takes to cover a given share of the corpus, however many those are, and one for
+all the rest, whose probability is shared out by their smoothed counts, so that probabilities sum to
+1 over the vocabulary and one unknown word.
 """
 
 import copy
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from millrace.llm.arrays import as_lists, offsets, row_sums, text_slices
 from millrace.llm.frames import text_of, with_text_columns
-from millrace.llm.lm.log_bilinear import LogBilinear
+from millrace.llm.lm.log_bilinear import LogBilinear, packed, unpacked
 from millrace.llm.words import END, Words, is_among_most_frequent, split_words, word_counts
 from millrace.session import materialize, shuffle_partitions
 
@@ -48,16 +49,20 @@ class CorpusModel:
 def fit_corpus_model(
     docs: DataFrame,
     text_column: str = "text",
-    network_words: int = 16_000,
+    network_words: int | None = None,
     frequent_words: int = 200_000,
     context: int = 3,
     dimensions: int = 16,
     classes: int = 48,
     folds: int = 3,
     epochs: int = 1,
+    coverage: float = 0.9,
 ) -> CorpusModel:
     """Count all words, and train the network on every token ``epochs`` times.
 
+    The network knows the most frequent words that make up ``coverage`` of the running words, and
+    those that tie with them, except words that occur once. ``network_words`` sets a number instead.
+
     The texts are dealt into ``folds`` by their hash. For one fold after the other, each task trains
     a copy of the network on its texts and the copies are averaged, so the network depends a little
     on how the rows are partitioned. A null text is an empty one, and a repeated row counts again.
@@ -68,7 +73,10 @@ def fit_corpus_model(
     texts, tokens, distinct = (total or 0 for total in totals.first())
 
     is_short = ~is_end & (F.octet_length("word") <= LONGEST_FREQUENT_WORD)
-    is_frequent = is_short & is_among_most_frequent(counts.where(is_short), frequent_words)
+    if network_words is None:
+        network_words = _words_covering(counts.where(is_short), coverage * (tokens - texts))
+    sent_words = max(frequent_words, network_words)
+    is_frequent = is_short & is_among_most_frequent(counts.where(is_short), sent_words)
     frequent = counts.where(is_frequent).toArrow()
     frequent = frequent.sort_by([("count", "descending"), ("word", "ascending")])
 
@@ -116,6 +124,17 @@ def score_texts(
     )
 
 
+def _words_covering(counts: DataFrame, tokens: float) -> int:
+    """How many of the most frequent repeated words, with ties, it takes to make up the tokens."""
+    histogram = counts.where(F.col("count") > 1).groupBy("count").agg(F.count("*"))
+    needed = 0
+    for count, words in sorted(histogram.collect(), reverse=True):
+        if tokens <= 0:
+            break
+        needed, tokens = needed + words, tokens - count * words
+    return needed
+
+
 def _ranks(words: Words, known: pa.Array) -> np.ndarray:
     """Each word's place among the ``known`` ones, or their number if it isn't one of them."""
     places = pc.index_in(known, words.distinct).fill_null(-1).to_numpy()
@@ -132,6 +151,7 @@ def _tokens(ranks: np.ndarray, counts: np.ndarray, network: LogBilinear) -> np.n
 
 def _mean_change(texts: DataFrame, network: LogBilinear, known: pa.Array, seed: int) -> np.ndarray:
     """How a pass over its texts changes a task's network, averaged by the tasks' tokens."""
+    shapes = [part.shape for part in np.array_split(network.state, STATE_PARTS)]
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, weight = copy.deepcopy(network), 0
@@ -142,29 +162,38 @@ def _mean_change(texts: DataFrame, network: LogBilinear, known: pa.Array, seed:
                 own.train(tokens, words.counts + 1, random)
                 weight += len(tokens)
         if weight:
-            parts = np.array_split((own.state - network.state).ravel(), STATE_PARTS)
+            own.state -= network.state
+            parts = np.array_split(own.state, STATE_PARTS)
             yield from (_change_row(part, weight, change) for part, change in enumerate(parts))
 
     def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, weight = 0.0, 0
+        total, weight = None, 0
         for row in (row for batch in batches for row in batch.to_pylist()):
-            total += row["weight"] * np.frombuffer(row["change"], np.float32).astype(np.float64)
+            total = np.zeros(shapes[row["part"]]) if total is None else total
+            _add_change(total, row["rows"], row["change"], row["weight"])
             weight += row["weight"]
         yield _change_row(row["part"], weight, total / weight)
 
-    schema = "part long, weight long, change binary"
+    schema = "part long, weight long, rows binary, change binary"
     changes = texts.mapInArrow(train, schema)
     by_part = changes.repartition(shuffle_partitions(texts.sparkSession), "part").groupBy("part")
-    means = sorted(by_part.applyInArrow(average, schema).collect())
-    if not means:
-        return np.zeros_like(network.state)
-    whole = np.frombuffer(b"".join(mean.change for mean in means), np.float32)
-    return whole.reshape(network.state.shape)
+    whole = np.zeros_like(network.state)
+    parts = np.array_split(whole, STATE_PARTS)
+    for mean in by_part.applyInArrow(average, schema).collect():
+        _add_change(parts[mean.part], mean.rows, mean.change)
+    return whole
 
 
 def _change_row(part: int, weight: int, change: np.ndarray) -> pa.RecordBatch:
-    stored = change.astype(np.float32).tobytes()
-    return pa.record_batch({"part": [part], "weight": [weight], "change": [stored]})
+    """The rows that changed in a part, so that a task sends nothing for words it hasn't met."""
+    is_changed = change.any(axis=1)
+    stored = {"rows": [np.packbits(is_changed).tobytes()], "change": [packed(change[is_changed])]}
+    return pa.record_batch({"part": [part], "weight": [weight], **stored})
+
+
+def _add_change(part: np.ndarray, rows: bytes, change: bytes, weight: int = 1) -> None:
+    is_changed = np.unpackbits(np.frombuffer(rows, np.uint8), count=len(part)).view(bool)
+    part[is_changed] += weight * unpacked(change, part.shape[1]).astype(part.dtype)
 
 
 def _scorer(model: CorpusModel):

@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from millrace.llm.lm import log_bilinear
 from millrace.llm.lm.log_bilinear import LogBilinear
 from millrace.llm.lm.scoring import fit_corpus_model, score_texts
 from millrace.llm.queries import document_likelihoods
@@ -75,6 +76,25 @@ def test_noise_contrast_learns_a_pattern_and_probabilities_stay_normalised():
     assert np.exp(logs).sum() == pytest.approx(1, abs=1e-5) and logs.argmax() == 17
 
 
+def test_the_network_knows_as_many_words_as_cover_the_corpus(spark):
+    common, rare = (" ".join(f"{kind}{n}" for n in range(20_000)) for kind in "cr")
+    docs = documents(spark, enumerate([common] * 19 + [rare] * 2))
+    model = fit_corpus_model(docs, frequent_words=100, epochs=0)
+    assert model.network.tokens == 2 + 20_000
+
+
+def test_tokens_in_bundles_are_told_apart_by_their_context(monkeypatch):
+    monkeypatch.setattr(log_bilinear, "SINGLE_TOKENS", 5)
+    network = LogBilinear(np.full(45, 100), context=2, dimensions=16, classes=5)
+    cycle, lengths = np.arange(300_000) * 7 % 45, np.array([300_000])
+    network.train(cycle, lengths, np.random.default_rng(0))
+    assert np.exp(network.log_probabilities(cycle, lengths)[cycle >= 5].mean()) > 0.6
+
+    endings = np.array([[26, 33, last] for last in range(45)])
+    logs = network.log_probabilities(endings.ravel(), np.full(45, 3))[2::3]
+    assert np.exp(logs).sum() == pytest.approx(1, abs=1e-5) and logs.argmax() == 40
+
+
 def test_a_model_of_no_texts_knows_nothing(spark):
     model = fit_corpus_model(documents(spark, []), folds=1)
     assert rows(score_texts(documents(spark, []), model)) == []
