@@ -5,6 +5,7 @@ import re
 import zlib
 from collections import Counter
 from collections.abc import Iterator, Set
+from itertools import chain, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -28,6 +29,9 @@ HARMLESS_WORDS = """commit sha md hash checksum digest etag id uuid guid version
     file name host port date time order invoice card phone email isbn public fingerprint""".split()
 DUMMY_WORDS = """example sample dummy fake placeholder your change changeme here insert todo
     redacted none null true false required optional string value""".split()
+# These also name the entries of a map and the words of a text, so a phrase after them says little.
+AMBIGUOUS_WORDS = ["key", "token"]
+PASSPHRASE_WORDS = [word for word in SECRET_WORDS if word not in AMBIGUOUS_WORDS]
 # Words in the paths of tests and manuals, of settings, and of generated lists of checksums.
 PATH_KINDS = (
     "test tests spec fixtures mock example examples sample docs readme".split(),
@@ -51,6 +55,13 @@ _CANDIDATE = re.compile(
     """,
     re.VERBOSE,
 )
+_SCHEME = "(?:(?:Bearer|Basic) )?+"
+_ASSIGNMENT = re.compile(rf"(?::=|=>|==+(?=\s)|=|:(?!//))[ \t]*+{_SCHEME}")
+_REVERSED_KEY = re.compile(r"""[ \t]*+["'\]]*+([\w.-]*+)["']?(?P<listed>[?&,;({])?""")
+_QUOTED = re.compile(rf"""("{{3}}|'{{3}}|["'`]){_SCHEME}(?P<value>(?:\\.|(?!\1).)*+)\1""")
+_RUN = re.compile(r"""["']*+(?P<value>\S*)""")
+# In a query string or a like list of fields, a value ends where the next field begins.
+_FIELD = re.compile(r"""["']*+(?P<value>(?:(?![&,;]["']?[\w.-]++["']?[=:])\S)*+)""")
 _WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[^\W\dA-Z_]+")
 # The class of each byte: lower case, upper case, digit, or anything else.
 _CLASSES = np.array(
@@ -68,9 +79,12 @@ class Candidate(NamedTuple):
 
 
 def candidates_in(text: str, path: str) -> Iterator[tuple[int, Candidate]]:
-    """Key blocks, passwords in addresses, assigned values and long codes, each after its start."""
-    for match in _CANDIDATE.finditer(text):
-        start, end = match.span(match.lastindex)
+    """Key blocks, passwords in addresses, assigned values and long codes, each after its start.
+
+    The whole value of a key that names a secret comes before the candidates that lie within it.
+    """
+    spans = {match.span(match.lastindex) for match in _CANDIDATE.finditer(text)}
+    for start, end in sorted({*spans, *_named_values(text)}, key=lambda span: (span[0], -span[1])):
         before, after = text[max(0, start - CONTEXT_CHARS) : start], text[end : end + CONTEXT_CHARS]
         yield start, Candidate(path, before, text[start:end], after)
 
@@ -83,6 +97,8 @@ def features(candidate: Candidate, dictionary: Set[str]) -> list[float]:
         len(value),
         *_character_features(value),
         _coverage(value.lower(), dictionary),
+        value.count(" "),
+        _any_of(PASSPHRASE_WORDS, earlier[-2:]),
         value.startswith((*ISSUER_PREFIXES, KEY_BLOCK)),
         value.startswith(tuple("$<[{%(*")),
         *(_any_of(kind, _words(path)) for kind in PATH_KINDS),
@@ -99,6 +115,28 @@ def features(candidate: Candidate, dictionary: Set[str]) -> list[float]:
     ]
 
 
+def _named_values(text: str) -> Iterator[tuple[int, int]]:
+    """The quoted string or the run of non-space characters after each key that names a secret."""
+    keys = chain(_secret_keys(text), [(len(text), len(text), False)])
+    for (_, at, is_listed), (next_key, next_value, next_is_listed) in pairwise(keys):
+        if match := _QUOTED.match(text, at):
+            value = match["value"]
+        else:
+            end = next_key if next_is_listed else next_value
+            match = (_FIELD if is_listed else _RUN).match(text, at, max(at, end))
+            value = match["value"].rstrip(".,;)\"'")
+        if value:
+            yield match.start("value"), match.start("value") + len(value)
+
+
+def _secret_keys(text: str) -> Iterator[tuple[int, int, bool]]:
+    """Where each such key and its value start, and whether the key is one in a list of fields."""
+    for sign in _ASSIGNMENT.finditer(text):
+        key = _REVERSED_KEY.match(text[max(0, sign.start() - CONTEXT_CHARS) : sign.start()][::-1])
+        if any(word.endswith(tuple(SECRET_WORDS)) for word in _words(key[1][::-1])):
+            yield sign.start() - key.end(), sign.end(), bool(key["listed"])
+
+
 def _character_features(value: str) -> list[float]:
     """The shares of each class and of each transition between classes, and how random it looks."""
     codes = np.frombuffer(value.encode(), np.uint8)

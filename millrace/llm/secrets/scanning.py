@@ -1,5 +1,6 @@
 """Scanning texts for credentials: patterns propose candidates, and a random forest weeds them."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -86,7 +87,8 @@ def scan_secrets(
     A candidate that scores at least ``threshold`` is a secret. Spans count code points from 0, and
     exclude their end. ``redacted`` is the text with each secret replaced, and null if it has none.
     Texts are scanned whole; a null text or path is an empty one. Every row is answered, repeated or
-    not, and columns with the names of the new ones are replaced.
+    not, and columns with the names of the new ones are replaced. Secrets that overlap count as
+    one, with the best of their scores.
     """
     result = StructType.fromDDL(SCAN_COLUMNS)
     kind = to_arrow_type(result)
@@ -94,11 +96,11 @@ def scan_secrets(
     def scanned(text: str, path: str) -> tuple:
         found = list(candidates_in(text, path))
         scores = model.scores([candidate for _, candidate in found])
-        secrets = [
+        secrets = _united(
             (start, start + len(candidate.value), score)
             for (start, candidate), score in zip(found, scores)
             if score >= threshold
-        ]
+        )
         cuts = [0, *(place for secret in secrets for place in secret[:2]), len(text)]
         rest = (text[start:end] for start, end in zip(cuts[::2], cuts[1::2]))
         return len(found), len(secrets), secrets, REDACTED.join(rest) if secrets else None
@@ -153,3 +155,14 @@ def list_candidates(
         return pa.array(([(at, *one) for at, one in row] for row in found), to_arrow_type(listed))
 
     return docs.select(id_column, F.inline(search(text_of(text_column), text_of(path_column))))
+
+
+def _united(spans: Iterable[tuple[int, int, float]]) -> list[tuple[int, int, float]]:
+    """Scored spans in order of their starts, with those that overlap made into one."""
+    united = []
+    for start, end, score in spans:
+        if united and start < united[-1][1]:
+            start, earlier_end, earlier_score = united.pop()
+            end, score = max(end, earlier_end), max(score, earlier_score)
+        united.append((start, end, score))
+    return united

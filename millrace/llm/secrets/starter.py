@@ -14,10 +14,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.llm.secrets.candidates import (
+    AMBIGUOUS_WORDS,
     DUMMY_WORDS,
     HARMLESS_WORDS,
     ISSUER_PREFIXES,
     KEY_BLOCK,
+    PASSPHRASE_WORDS,
     PATH_KINDS,
     SECRET_WORDS,
     candidates_in,
@@ -27,6 +29,7 @@ HEX = "0123456789abcdef"
 UPPER = string.ascii_uppercase + string.digits
 MIXED = string.ascii_letters + string.digits
 ASSIGNMENTS = ("{}={}", "{} = {}", '{} = "{}"', "{}='{}'", "{}: {}", '"{}": "{}"')
+QUOTED_ASSIGNMENTS = tuple(form for form in ASSIGNMENTS if not form.endswith("}"))
 
 
 def starter_findings(spark: SparkSession, words: Sequence[str], count: int = 8000) -> DataFrame:
@@ -57,7 +60,7 @@ class _Author:
             break
 
     def credential(self) -> str:
-        match self.random.randrange(12):
+        match self.random.randrange(15):
             case 0 | 1 | 2:
                 key = self.issued_key()
                 return self.pick(key, key, self.assigned(SECRET_WORDS, key))
@@ -72,10 +75,14 @@ class _Author:
                 return f"{self.pick(named, self.pick(*SECRET_WORDS))} {self.random_code()}"
             case 6 | 7:
                 return self.assigned(SECRET_WORDS, self.password())
+            case 8:
+                return self.assigned(SECRET_WORDS, self.punctuated_password())
+            case 9 | 10:
+                return self.assigned(PASSPHRASE_WORDS, self.passphrase(), QUOTED_ASSIGNMENTS)
         return self.assigned(SECRET_WORDS, self.random_code())
 
     def look_alike(self) -> str:
-        match self.random.randrange(10):
+        match self.random.randrange(14):
             case 0 | 1:
                 value = self.pick(self.random_code(), self.identifier())
                 return self.assigned(HARMLESS_WORDS, value)
@@ -89,6 +96,12 @@ class _Author:
             case 6:
                 value = self.pick(self.word(), self.phrase(), self.identifier())
                 return self.assigned([self.word()], value)
+            case 7:
+                return self.assigned(SECRET_WORDS, self.prompt(), QUOTED_ASSIGNMENTS)
+            case 8 | 9:
+                return self.assigned(SECRET_WORDS, self.short_value())
+            case 10:
+                return self.assigned(AMBIGUOUS_WORDS, self.prose(), QUOTED_ASSIGNMENTS)
         return self.identifier()
 
     def issued_key(self) -> str:
@@ -104,6 +117,28 @@ class _Author:
         chosen = self.word().title() + self.code(string.digits + "!#", 2, 5)
         return self.pick(chosen, self.code(MIXED + "!#$%*", 8, 20), self.code(MIXED, 8, 20))
 
+    def punctuated_password(self) -> str:
+        marks = self.code(self.pick("&,;:", string.punctuation), 1, 3)
+        return self.code(MIXED, 2, 8) + "".join(mark + self.code(MIXED, 1, 8) for mark in marks)
+
+    def passphrase(self) -> str:
+        words = [self.word() for _ in range(self.random.randint(1, 5))]
+        words.append(self.pick(self.word(), self.word(), self.word(), self.password()))
+        return self.pick(str, str, str.capitalize, str.title)(" ".join(words))
+
+    def prompt(self) -> str:
+        """A message that asks for a credential, or says what is wrong with one."""
+        telling = [self.pick(*SECRET_WORDS), self.pick(*DUMMY_WORDS)]
+        words = [self.word() for _ in range(self.random.randint(1, 4))]
+        words += self.random.sample(telling, self.random.randint(1, 2))
+        self.random.shuffle(words)
+        return self.pick(str, str.capitalize)(" ".join(words))
+
+    def short_value(self) -> str:
+        """What follows a key in prose and code: a word, a variable, a number or a bracket."""
+        alphabet = self.pick(string.ascii_lowercase, string.digits, "{}[]|>-")
+        return self.pick(self.word(), self.word().title(), *[self.code(alphabet, 1, 3)] * 2)
+
     def stub(self) -> str:
         """What stands where a credential would: a placeholder, a mask or a variable."""
         name = self.pick(*"_-").join([self.pick(*DUMMY_WORDS), self.pick(*SECRET_WORDS)])
@@ -124,12 +159,13 @@ class _Author:
             f"https://{self.word()}.example/{self.phrase()}/{number}",
         )
 
-    def assigned(self, names: Sequence[str], value: str) -> str:
+    def assigned(self, names: Sequence[str], value: str, forms: Sequence[str] = ASSIGNMENTS) -> str:
         name = self.pick("", "", f"{self.word()}_") + self.pick(*names)
-        return self.pick(*ASSIGNMENTS).format(self.pick(name, name, name.upper()), value)
+        return self.pick(*forms).format(self.pick(name, name, name.upper()), value)
 
     def address(self, password: str) -> str:
-        return f"{self.pick('https', 'postgres')}://{self.word()}:{password}@{self.word()}.example"
+        url = f"{self.pick('https', 'postgres')}://{self.word()}:{password}@{self.word()}.example"
+        return self.pick(url, self.assigned(["url", "host", self.word()], url))
 
     def phrase(self) -> str:
         case = self.pick(str.lower, str.lower, str.title, str.upper)

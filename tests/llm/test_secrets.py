@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from millrace.llm.queries import document_secrets
+from millrace.llm.secrets.candidates import candidates_in
 from millrace.llm.secrets.forest import Forest
 from millrace.llm.secrets.scanning import (
     REDACTED,
@@ -63,6 +64,36 @@ def test_credentials_are_redacted_and_look_alikes_stay(spark, model):
     assert redacted == [(*doc, "own", "own", "own") for doc in enumerate(expected)]
 
 
+def test_values_with_spaces_and_separators_are_redacted_whole(spark, model):
+    # These passwords are made up for the test.
+    leaks = [
+        ('password = "{}" then', "correct horse battery"),
+        ("password={} then", "Xk3&9fLq2Zp"),
+        ("password={}, then", "Xk39fL;q2Zp"),
+        ("DB_PASSWORD: '{}'", "Xk3:9f,Lq2Zp"),
+        ("Server=db;Password={};Port=5432", "Xk3&9fLq2Zp"),
+        ("token=none&password={}", "Xk3,9fLq2Zp"),
+    ]
+    harmless = ['password = "Enter your password here"', "the key: a word", 'key = "first name"']
+    texts = [form.format(value) for form, value in leaks] + harmless
+    redacted = redact_secrets(documents(spark, enumerate(texts), "source"), model)
+    expected = [form.format(REDACTED) for form, _ in leaks] + harmless
+    assert rows(redacted, "doc_id", "text") == list(enumerate(expected))
+
+
+# These passwords are made up for the test.
+@pytest.mark.parametrize(
+    ("text", "values"),
+    [
+        ("pwd=X3k", ["X3k"]),
+        (r'{"secret": "a \" b", "title": "c d"}', [r"a \" b"]),
+        ("password=Xk39fL;q2=Zp", ["Xk39fL;q2=Zp", "Xk39fL"]),
+    ],
+)
+def test_any_value_of_a_key_that_names_a_secret_is_a_candidate(text, values):
+    assert [candidate.value for _, candidate in candidates_in(text, "")] == values
+
+
 def test_odd_rows_are_scanned_whole(spark, model):
     long = "🦜 plain words, 1 = 1: " * 100_000 + "a" * 200_000 + f" secret={drawn(HEX, 32)}"
     docs = [(1, long, None), (1, long, None), (2, None, "a"), (None, "", "")]
