@@ -97,9 +97,14 @@ def export_sorted(
     """Overwrite a sorted CSV report with a header, from rows that are already computed.
 
     It is a single file at any size, unless the caller asks for several that follow each other.
+    Either way many tasks sort it; the writer of a single file only strings their ranges together.
     """
-    parts = rows.repartitionByRange(files, *order) if files > 1 else rows.coalesce(1)
-    export(parts.sortWithinPartitions(*order), path, "csv")
+    if files > 1:
+        parts = rows.repartitionByRange(files, *order).sortWithinPartitions(*order)
+    else:
+        # Unless the ranges are stored first, coalescing pulls their sorts into the one task.
+        parts = materialize(rows.orderBy(*order)).coalesce(1)
+    export(parts, path, "csv")
 
 
 def write_report(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from millrace.files import Files
 from millrace.operators.skew import HotKeys
+from millrace.session import default_settings
 from millrace.sinks import exports
 from millrace.sinks.manifests import listed_files, reload, unload
 from millrace.sources.incremental import BEGINNING, HighWaterMark
@@ -102,6 +103,22 @@ def test_a_report_is_one_sorted_file_unless_more_are_asked_for(spark, workspace,
     assert [int(line) for lines in contents for line in lines[1:]] == list(range(99, -1, -1))
 
 
+def test_the_task_that_writes_a_single_file_does_not_sort(spark, workspace, monkeypatch):
+    plans, export = [], exports.export
+
+    def recording(parts, *arguments):
+        plans.append(physical_plan(parts))
+        export(parts, *arguments)
+
+    monkeypatch.setattr(exports, "export", recording)
+    scattered = spark.range(1000).select(F.expr("id * 7 % 1000 AS id"))
+    with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        exports.write_report(scattered, workspace.output("report"), ["id"])
+    (file,) = data_files(workspace.output("report"))
+    assert file.read_text().split() == ["id", *map(str, range(1000))]
+    assert "Coalesce 1" in plans[0] and "Sort" not in plans[0]
+
+
 def test_files_stay_within_their_size_even_if_rows_are_wide(spark, workspace):
     noise = F.concat(*(F.sha2(F.expr(f"string(id * 9 + {n})"), 512) for n in range(9)))
     numbers = spark.range(0, 400, numPartitions=2)
