global_running_total: find hot amounts without regrouping

Symptom: The job shuffles about six times the size of the orders table.
Evidence: The hot-key search regrouped counts that already had one row per amount, and read that shuffle twice; 150,000 orders took 17 MB written and 19 MB read in all.
Fix: HotKeys.counted can be told that its keys are unique and then only filters the counts; other callers keep their plan.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 408 -> 350 s, shuffle 0.94 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 996 -> 813 s, shuffle 4.31 -> 2.30 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 1.13 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 417 -> 352 s, shuffle 0.94 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -36,9 +36,16 @@ class HotKeys:
         return cls.counted(sample.withColumn("count", F.lit(1)), keys)
 
     @classmethod
-    def counted(cls, counts: DataFrame, keys: Sequence[str]) -> Self:
-        """The hot keys of rows that have been counted by their keys already, as ``count``."""
-        totals = counts.groupBy(F.xxhash64(*keys).alias("hash")).agg(F.sum("count").alias("rows"))
+    def counted(cls, counts: DataFrame, keys: Sequence[str], *, unique: bool = False) -> Self:
+        """The hot keys of rows that have been counted by their keys already, as ``count``.
+
+        If the keys are ``unique``, there is nothing to add up, and the counts aren't shuffled.
+        """
+        hashed = F.xxhash64(*keys).alias("hash")
+        if unique:
+            totals = counts.select(hashed, F.col("count").alias("rows"))
+        else:
+            totals = counts.groupBy(hashed).agg(F.sum("count").alias("rows"))
         partition = totals.agg(F.sum("rows")).scalar() / shuffle_partitions(counts.sparkSession)
         # The threshold alone leaves at most two keys for each partition.
         hot = totals.where(F.col("rows") > F.greatest(F.lit(1), HOT_SIZE * partition))

@@ -70,7 +70,7 @@ def global_running_total(spark: SparkSession, data_dir: str) -> DataFrame:
     running, hot = run_together(
         spark,
         lambda: with_running_sums(amounts, [], [-F.col("cents")], passed),
-        lambda: HotKeys.counted(amounts, ["cents"]),
+        lambda: HotKeys.counted(amounts, ["cents"], unique=True),
     )
     sums = with_range_sum(running, "cents", worth, below=100_00, above=200_00)
     place = F.row_number().over(Window.partitionBy("cents").orderBy("o_orderkey"))
