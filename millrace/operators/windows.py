global_running_total: take running totals from the range tiles

Symptom: The job still shuffles over five times the size of the orders table.
Evidence: The distinct amounts were shuffled for their running totals (3 MB) and again, widened by those, for the range total (5 MB), out of 15 MB for 150,000 orders.
Fix: Running sums cover one row per tile, and the range total's window adds the part inside a tile, so one shuffle of amount and count serves both.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 408 -> 350 s, shuffle 0.94 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 996 -> 813 s, shuffle 4.31 -> 2.30 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 1.13 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 417 -> 352 s, shuffle 0.94 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -13,10 +13,12 @@ from pyspark.sql.types import IntegralType
 
 from millrace.operators.chunks import CHUNK, IS_CUT, Order, cut_large_groups, sort_key
 from millrace.operators.joins import null_safe_join
+from millrace.session import shuffle_partitions
 
 # A tile of a range sum is this many ranges wide, so that a quarter of the points is copied.
 RANGES_PER_TILE = 4
 MAX_POINTS_PER_TILE = 5_000_000
+TILE = "_tile"
 
 Frame = tuple[int | None, int | None]
 
@@ -144,36 +146,64 @@ def with_ranks(
     )
 
 
+def range_tile(at: Column, below: int, above: int) -> Column:
+    """The start of the tile that a point belongs to in a range sum of this reach."""
+    return at - F.pmod(at, F.lit(_tile_width(below, above)).cast("bigint"))
+
+
 def with_range_sum(
-    points: DataFrame, axis: str, value: Column, below: int, above: int, name: str = "range_sum"
+    points: DataFrame,
+    axis: str,
+    value: Column,
+    below: int,
+    above: int,
+    name: str = "range_sum",
+    lower_in_tile: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Add the sum of ``value`` over the points from ``below`` under this one to ``above`` over it.
 
     ``axis`` is a unique, non-null integer column, so a stretch of it can only hold so many points.
     The axis is cut into tiles, each of which also gets a copy of the points within its reach.
+
+    The same shuffle also gives each value named in ``lower_in_tile`` its sum over the lower points
+    of the same ``range_tile``. The rows then keep their ``TILE``, by which they are partitioned.
     """
-    width = RANGES_PER_TILE * (below + 1 + above)
     if not isinstance(points.schema[axis].dataType, IntegralType):
         raise TypeError(f"a range sum needs an integer axis, which {axis} is not")
-    if width > MAX_POINTS_PER_TILE:
+    if _tile_width(below, above) > MAX_POINTS_PER_TILE:
         raise ValueError(f"a range of {below + above} holds too many values of {axis} for a task")
 
     def tile(offset: int) -> Column:
-        at = F.col(axis).cast("bigint") + offset
-        return at - F.pmod(at, F.lit(width))
+        return range_tile(F.col(axis).cast("bigint") + offset, below, above)
 
-    def sum_up_to(offset: int) -> Column:
-        in_tile = Window.partitionBy("_tile").orderBy(axis)
-        return F.sum("_value").over(in_tile.rangeBetween(Window.unboundedPreceding, offset))
+    def sum_up_to(offset: int, summand: Column | str = "_value") -> Column:
+        in_tile = Window.partitionBy(TILE).orderBy(axis)
+        return F.sum(summand).over(in_tile.rangeBetween(Window.unboundedPreceding, offset))
 
+    is_own = F.col(TILE) == tile(0)
+    lower = {
+        label: F.zeroifnull(sum_up_to(-1, F.when(is_own, summand)))
+        for label, summand in (lower_in_tile or {}).items()
+    }
     reached = F.explode(F.array_distinct(F.array(tile(-above), tile(below))))
-    return (
-        points.select("*", F.zeroifnull(value).alias("_value"), reached.alias("_tile"))
+    # Spark would merge partitions by their compressed size, and give a task far more to sort.
+    partitions = shuffle_partitions(points.sparkSession)
+    summed = (
+        points.withColumn(TILE, reached)
+        .repartition(partitions, TILE)
+        .sortWithinPartitions(TILE, axis)
+        # The values are worked out after the shuffle and the sort, which keeps their rows narrow.
+        .withColumn("_value", F.zeroifnull(value))
         # Spark sums a sliding frame anew for each row; two growing frames take one pass.
-        .withColumn(name, sum_up_to(above) - F.zeroifnull(sum_up_to(-below - 1)))
-        .where(F.col("_tile") == tile(0))
-        .drop("_value", "_tile")
+        .withColumns({name: sum_up_to(above) - F.zeroifnull(sum_up_to(-below - 1)), **lower})
+        .where(is_own)
+        .drop("_value")
     )
+    return summed if lower else summed.drop(TILE)
+
+
+def _tile_width(below: int, above: int) -> int:
+    return RANGES_PER_TILE * (below + 1 + above)
 
 
 def _rank_carry(cut: DataFrame, groups: Sequence[str], order: Order, sums: list[str]) -> DataFrame:

@@ -10,6 +10,8 @@ from millrace.functions.numbers import MONEY, cents, from_cents, is_finite, mone
 from millrace.operators.skew import HotKeys
 from millrace.operators.timelines import with_timeline_figures
 from millrace.operators.windows import (
+    TILE,
+    range_tile,
     with_frame_sums,
     with_position,
     with_range_sum,
@@ -61,18 +63,32 @@ def global_running_total(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The running total adds all amounts at or above an order's own. The range total adds those from
     100 below it to 200 above it. Both are worked out once per distinct amount, so the orders
-    themselves only have to be numbered within their amount.
+    themselves only have to be numbered within their amount. The running figures share the range
+    total's tiles: they add up the tiles down to an amount's own, less the lower amounts in that.
     """
     orders = _priced_orders(spark, data_dir, "o_orderkey")
     amounts = materialize(orders.groupBy("cents").count())
-    worth = F.col("cents") * F.col("count")
-    passed = {"running_sum": worth.cast("decimal(19,0)"), "orders_through": F.col("count")}
+    worth, reach = F.col("cents") * F.col("count"), {"below": 100_00, "above": 200_00}
+    tiles = amounts.groupBy(range_tile(F.col("cents"), **reach).alias(TILE)).agg(
+        F.sum(worth).alias("tile_sum"), F.sum("count").alias("tile_orders")
+    )
+    passed = {
+        "sum_through": F.col("tile_sum").cast("decimal(19,0)"),
+        "orders_through": F.col("tile_orders"),
+    }
     running, hot = run_together(
         spark,
-        lambda: with_running_sums(amounts, [], [-F.col("cents")], passed),
+        lambda: with_running_sums(materialize(tiles), [], [-F.col(TILE)], passed),
         lambda: HotKeys.counted(amounts, ["cents"], unique=True),
     )
-    sums = with_range_sum(running, "cents", worth, below=100_00, above=200_00)
+    lower = {"lower_sum": worth, "lower_orders": F.col("count")}
+    tiled = with_range_sum(amounts, "cents", worth, **reach, lower_in_tile=lower)
+    sums = tiled.join(running, TILE).select(
+        "cents",
+        (F.col("orders_through") - F.col("lower_orders") - F.col("count")).alias("orders_above"),
+        (F.col("sum_through") - F.col("lower_sum")).alias("running_sum"),
+        "range_sum",
+    )
     place = F.row_number().over(Window.partitionBy("cents").orderBy("o_orderkey"))
     placed = orders.where(~hot.is_hot()).withColumn("place_in_tie", place).join(sums, "cents")
     if hot.pieces:
@@ -82,7 +98,7 @@ def global_running_total(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.select(
         "o_orderkey",
         from_cents(F.col("cents")).alias("amount"),
-        (F.col("orders_through") - F.col("count") + F.col("place_in_tie")).alias("position"),
+        (F.col("orders_above") + F.col("place_in_tie")).alias("position"),
         *(from_cents(F.col(name), TOTAL).alias(name) for name in ("running_sum", "range_sum")),
     )
 

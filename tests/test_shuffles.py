@@ -7,8 +7,10 @@ from decimal import Decimal
 import pytest
 
 from millrace.operators.skew import HotKeys
+from millrace.operators.windows import RANGES_PER_TILE
+from millrace.plain_sql import sql_for
 from millrace.plans import sales
-from tests.support import frame, rows
+from tests.support import assert_matches_sql, frame, rows
 
 ORDERS = "o_orderkey bigint, o_totalprice double"
 
@@ -57,7 +59,15 @@ def test_the_running_total_moves_each_distinct_amount_only_a_few_times(spark, in
     cluster.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     orders = spark.range(5000).selectExpr("id AS o_orderkey", "id * 7.25D AS o_totalprice")
     assert len(rows(sales.global_running_total(cluster, inputs(orders=orders)))) == 5000
-    assert 5000 < shuffled("shuffleRecordsWritten") < 5.5 * 5000
+    assert 5000 < shuffled("shuffleRecordsWritten") < 4.5 * 5000
+
+
+def test_the_running_total_is_exact_at_the_edges_of_tiles_and_on_a_hot_amount(spark, inputs):
+    width = RANGES_PER_TILE * 300_01
+    edges = [tile * width + reach for tile in (-2, -1, 0, 1, 7) for reach in (-100_00, 0, 200_00)]
+    prices = [(edge + step) / 100 for edge in edges for step in (-1, 0, 0, 1)] + [width / 100] * 40
+    data, job = inputs(orders=frame(spark, ORDERS, enumerate(prices))), sales.global_running_total
+    assert_matches_sql(job(spark, data), sql_for(job), data)
 
 
 def test_the_running_total_counts_repeated_orders_and_skips_incomplete_ones(spark, inputs):

@@ -11,12 +11,15 @@ from millrace.operators import timelines
 from millrace.operators.chunks import CHUNK, MAX_CHUNKS, cut_large_groups, greatest_first
 from millrace.operators.timelines import FIGURES, NEIGHBOURS, with_timeline_figures
 from millrace.operators.windows import (
+    RANGES_PER_TILE,
+    TILE,
     with_frame_sums,
     with_position,
     with_range_sum,
     with_ranks,
     with_running_sums,
 )
+from millrace.session import shuffle_partitions
 from tests.support import START, frame, physical_plan, rows
 
 ROWS = 3000
@@ -110,6 +113,21 @@ def test_range_sums_equal_brute_force(spark, below, above):
     assert rows(summed, "at", "range_sum") == expected
 
 
+def test_sums_of_the_lower_points_in_a_tile_leave_out_the_copies(spark):
+    points, width = range(-100, 100, 3), RANGES_PER_TILE * 10
+    table = frame(spark, "at int", zip(points))
+    summed = with_range_sum(table, "at", F.lit(1), 4, 5, lower_in_tile={"lower": F.col("at")})
+    assert rows(summed, "at", TILE, "lower") == [
+        (at, at - at % width, sum(other for other in points if at - at % width <= other < at))
+        for at in points
+    ]
+
+
+def test_the_tiles_of_a_range_sum_stay_spread_over_the_shuffle_partitions(spark):
+    summed = with_range_sum(spark.range(ROWS), "id", F.lit(1), 4, 5)
+    assert summed.rdd.getNumPartitions() == shuffle_partitions(spark)
+
+
 def test_range_sums_refuse_tiles_without_a_bound(spark):
     points = frame(spark, "at int, exact double", [(1, 1.0)])
     with pytest.raises(TypeError):
