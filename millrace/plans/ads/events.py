campaign_names_per_place: shuffle names as short codes

Symptom: The job shuffles twice the size of the ad events table.
Evidence: Both of its shuffles carry a campaign's whole name for every place that saw it, 44 MB and 26 MB for 3 million events.
Fix: Names travel as small numbers and are spelled out after the last shuffle; beyond 32,768 names or 1 MiB of them nothing is broadcast and they stay text.
Effect: at 1 GB of input CPU 328 -> 319 s, shuffle 0.76 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.13 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 369 -> 302 MB; at 6 GB of input CPU 1261 -> 1134 s, shuffle 5.27 -> 3.31 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.76 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 503 -> 436 MB; with hot keys, at 1 GB of input CPU 292 -> 309 s, shuffle 0.66 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.12 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 268 -> 235 MB.

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.nulls import all_filled
+from millrace.operators.encoding import dictionary_encoded
 from millrace.operators.skew import HotKeys
 from millrace.session import run_together
 from millrace.sinks.exports import export_in_bounded_files
@@ -16,10 +17,12 @@ from millrace.workspace import Workspace
 def campaign_names_per_place(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the campaigns of each place that saw several, in descending order, joined by '<->'.
 
-    Events are counted per name first, so only a place's distinct names are gathered.
+    Events are counted per name first, so only a place's distinct names are gathered; gathering
+    them straight from the events would sort every event. The names are shuffled as short codes.
     """
-    per_name = read_table(spark, data_dir, "ad_events").groupBy("place_id", "campaign_name").count()
-    names = F.sort_array(F.collect_list("campaign_name"), asc=False)
+    events, decode = dictionary_encoded(read_table(spark, data_dir, "ad_events"), "campaign_name")
+    per_name = events.groupBy("place_id", "campaign_name").count()
+    names = F.sort_array(F.transform(F.collect_list("campaign_name"), decode), asc=False)
     per_place = per_name.groupBy("place_id").agg(
         F.sum("count").alias("events"),
         F.count("campaign_name").alias("campaign_count"),

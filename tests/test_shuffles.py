@@ -5,14 +5,17 @@ from collections.abc import Iterator
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
+from millrace.operators.encoding import MAX_DICTIONARY_BYTES, MAX_TEXTS, dictionary_encoded
 from millrace.operators.skew import HotKeys
 from millrace.operators.windows import RANGES_PER_TILE
 from millrace.plain_sql import sql_for
-from millrace.plans import sales
-from tests.support import assert_matches_sql, frame, rows
+from millrace.plans import ads, sales
+from tests.support import assert_matches_sql, frame, physical_plan, rows
 
 ORDERS = "o_orderkey bigint, o_totalprice double"
+EVENTS = "place_id string, campaign_name string"
 
 
 def exchanges(node) -> Iterator:
@@ -90,3 +93,48 @@ def test_a_price_that_is_no_number_takes_a_position_but_gives_no_row(spark, inpu
 
 def test_the_running_total_of_no_orders_is_empty(spark, inputs):
     assert rows(sales.global_running_total(spark, inputs(orders=frame(spark, ORDERS, [])))) == []
+
+
+def test_a_campaign_name_is_not_shuffled_for_each_of_its_places(spark, inputs, shuffled):
+    names = [letter * 200 for letter in "edcba"]
+    events = [(str(place), name) for place in range(200) for name in names]
+    listed = ads.campaign_names_per_place(spark, inputs(ad_events=frame(spark, EVENTS, events)))
+    assert [row[1:] for row in rows(listed)] == [(5, 5, "<->".join(names))] * 200
+    assert 0 < shuffled("dataSize") < sum(len(name) for _, name in events) / 2
+
+
+@pytest.mark.parametrize("length", [1, MAX_DICTIONARY_BYTES + 1])
+def test_campaigns_are_listed_alike_whether_or_not_they_fit_a_dictionary(spark, inputs, length):
+    seen = {
+        None: ["a", "a", None, "", "z" * length],
+        "": ["\uffff", "😀", "a ", "A", "a"],
+        "one name": ["a", "a", None],
+        "nameless": [None, None],
+    }
+    events = frame(spark, EVENTS, [(place, name) for place in seen for name in seen[place]])
+    assert rows(ads.campaign_names_per_place(spark, inputs(ad_events=events))) == [
+        ("", 5, 5, "😀<->\uffff<->a <->a<->A"),
+        (None, 5, 3, "z" * length + "<->a<->"),
+    ]
+
+
+@pytest.mark.parametrize("events", [[], [("p", None), (None, None)]])
+def test_no_place_is_listed_without_any_campaign_name(spark, inputs, events):
+    data = inputs(ad_events=frame(spark, EVENTS, events))
+    assert rows(ads.campaign_names_per_place(spark, data)) == []
+
+
+def test_broken_texts_come_back_from_their_codes_unchanged(spark):
+    # Made up for the test: two bytes that aren't UTF-8, and the character that would replace them.
+    digits = [("EFBFBD",), ("FE",), ("FF",), (None,)]
+    texts = frame(spark, "digits string", digits).selectExpr("string(unhex(digits)) AS text")
+    coded, decode = dictionary_encoded(texts, "text")
+    assert rows(coded.select(F.hex(decode(F.col("text"))))) == digits
+
+
+@pytest.mark.parametrize("count", [MAX_TEXTS, MAX_TEXTS + 1])
+def test_only_a_bounded_dictionary_is_broadcast(spark, count):
+    texts = spark.range(count).withColumn("text", F.col("id").cast("string"))
+    coded, decode = dictionary_encoded(texts, "text")
+    assert ("Broadcast" in physical_plan(coded)) == (count == MAX_TEXTS)
+    assert coded.where(decode(F.col("text")) == F.col("id").cast("string")).count() == count
